@@ -1,0 +1,120 @@
+"""Free capacity: how many more machines of one memory size each home cell could have started."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from campusmeter.functions.text import label_of
+from campusmeter.functions.times import epoch_seconds, moment, months_before
+from campusmeter.settings import DEFAULTS, Settings
+from campusmeter.sinks.store import Store
+from campusmeter.sources.responses import (
+    metric_documents,
+    metric_samples,
+    parse_metric_csv,
+    sample_time,
+    sample_value,
+    unreadable,
+)
+from campusmeter.sources.saved_files import accepted, rejected
+from campusmeter.sources.tables import read_table
+
+# The home cells as the metrics name them, and as the charts do.
+CELL_TITLES = {"home1": "Home 1", "home2": "Home 2", "home3": "Home 3", "private": "Private"}
+
+# A chart's line rises from a zero placed this long before its first sample.
+ANCHOR_LEAD_SECONDS = 1000
+
+_LOOK_BACK_MONTHS = {"year": 12, "sixMonths": 6, "threeMonths": 3}
+
+
+def look_back_start(now: datetime, look_back: str) -> datetime:
+    """Where a look-back begins. ``oneMonth`` is 31 days; the longer ones are calendar months."""
+    if look_back == "oneMonth":
+        return now - timedelta(days=31)
+    if look_back not in _LOOK_BACK_MONTHS:
+        raise ValueError(f"the look-back must be oneMonth, {', '.join(_LOOK_BACK_MONTHS)}, not {look_back!r}")
+    return months_before(now, _LOOK_BACK_MONTHS[look_back])
+
+
+def with_series_key(rows: DataFrame, memory_mb: int, titles: Mapping[str, str]) -> DataFrame:
+    """Keep the rows whose ``target`` is a titled cell's capacity for that size, adding the title."""
+    keys = {f"cell.{cell}.capacity_{memory_mb}": title for cell, title in titles.items()}
+    return rows.where(F.col("target").isin(*keys)).withColumn("series_key", label_of("target", keys))
+
+
+def chart_points(series: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Each series with samples in the range, and its ``points``: the anchor, then the samples that have a value."""
+    first, last = epoch_seconds(start), epoch_seconds(end)
+    in_range = F.filter("datapoints", lambda point: sample_time(point).between(first, last))
+    samples = F.transform(
+        in_range, lambda point: F.struct(sample_time(point).alias("epoch_s"), sample_value(point).alias("value"))
+    )
+    anchor = F.expr(f"named_struct('epoch_s', samples[0].epoch_s - {ANCHOR_LEAD_SECONDS}, 'value', 0D)")
+    points = F.concat(F.array(anchor), F.filter("samples", lambda sample: sample["value"].isNotNull()))
+    return series.withColumn("samples", samples).where("array_size(samples) > 0").withColumn("points", points)
+
+
+def _as_responses(charts: DataFrame) -> DataFrame:
+    """One row per file, with its series laid out for a charting library: ``key`` and ``[value, time]`` pairs."""
+    pairs = F.expr("transform(points, point -> array(CAST(point.value AS variant), CAST(point.epoch_s AS variant)))")
+    series = F.collect_list(F.struct("series_pos", F.col("series_key").alias("key"), pairs.alias("values")))
+    in_order = F.array_sort(series, lambda left, right: left["series_pos"] - right["series_pos"])
+    return charts.groupBy("file_id").agg(F.transform(in_order, lambda one: one.dropFields("series_pos")).alias("series"))
+
+
+def read_metric_json(spark: SparkSession, source: str, *, store: str | None = None) -> DataFrame:
+    """Saved JSON metric responses as one typed row per sample. Unreadable responses are listed."""
+    documents = metric_documents(read_table(spark, source, "saved_files"))
+    Store(spark, store).save("unreadable_metric_files", unreadable(documents))
+    return metric_samples(documents).drop("saved_at")
+
+
+def capacity_series_json(
+    spark: SparkSession,
+    source: str,
+    *,
+    store: str | None = None,
+    settings: Settings = DEFAULTS,
+    memory_mb: int = 768,
+    look_back: str = "year",
+    titles: Mapping[str, str] = CELL_TITLES,
+) -> DataFrame:
+    """Chart series of the home cells' free capacity. Gaps are left out rather than filled."""
+    documents = metric_documents(read_table(spark, source, "saved_files"))
+    listed = documents.select("file_id", F.posexplode_outer("document").alias("series_pos", "series"))
+    series = with_series_key(listed.select("file_id", "series_pos", "series.*"), memory_mb, titles)
+    cleaned = chart_points(series, look_back_start(settings.now, look_back), settings.now)
+    results = Store(spark, store)
+    charts = results.save("capacity_charts", cleaned.select("file_id", "series_pos", "series_key", "points"))
+    results.exports.json("capacity_series_json", _as_responses(charts))
+    points = charts.select("*", F.posexplode("points").alias("position", "point"))
+    return points.select("file_id", "series_pos", "position", "series_key", "point.*")
+
+
+def capacity_series_csv(
+    spark: SparkSession,
+    source: str,
+    *,
+    store: str | None = None,
+    settings: Settings = DEFAULTS,
+    memory_mb: int = 768,
+    look_back: str = "oneMonth",
+    titles: Mapping[str, str] = CELL_TITLES,
+) -> DataFrame:
+    """A headerless download of the home cells' free capacity, without empty samples. Bad lines are set aside."""
+    lines = parse_metric_csv(read_table(spark, source, "saved_files"))
+    recent = F.col("sampled_at").between(moment(look_back_start(settings.now, look_back)), moment(settings.now))
+    wanted = with_series_key(accepted(lines), memory_mb, titles).where(recent)
+    results = Store(spark, store)
+    samples, _ = results.save_all(
+        capacity_samples=wanted.select("file_id", "line_no", "series_key", "sampled_at", "value"),
+        capacity_sample_rejects=rejected(lines),
+    )
+    download = samples.select("series_key", "sampled_at", "value")
+    results.exports.csv("capacity_series_csv", download, download.columns, header=False)
+    return samples

@@ -1,0 +1,60 @@
+"""One statement per faculty across all the services."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from campusmeter.functions.numbers import total
+from campusmeter.operators.shaping import union_all, unpivot_labels
+from campusmeter.plans.attribution.people import read_with_directory
+from campusmeter.plans.cloud.hours import allocated_projects, project_hours
+from campusmeter.plans.cloud.quarterly import CLOUD_TABLES, hours_by_faculty, users_by_faculty
+from campusmeter.plans.hpc.newer_cluster import account_usage, faculty_usage
+from campusmeter.plans.hpc.older_cluster import faculty_minutes
+from campusmeter.plans.storage.statements import committee_quarters, faculty_shares
+from campusmeter.session import run_together
+from campusmeter.settings import DEFAULTS, FACULTIES, Settings
+from campusmeter.sinks.scratch import materialise
+from campusmeter.sinks.store import Store
+
+_KEY = ["quarter_label", "faculty"]
+_STORAGE_TABLES = ("storage_readings", "storage_requests", "storage_collections")
+
+
+def faculty_service_statement(
+    spark: SparkSession, source: str, *, store: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each faculty's last five quarters on the cloud, storage and both clusters.
+
+    Every figure is computed by the code of its own committee report, so the two always agree.
+    """
+    instances, projects, requests, accounts, jobs, files, *storage, directory = read_with_directory(
+        spark, source, settings, *CLOUD_TABLES, "hpc_jobs", "saved_files", *_STORAGE_TABLES
+    )
+    quarters = committee_quarters(settings)
+
+    def long_form(wide: DataFrame, measure: str) -> DataFrame:
+        numbered = wide.withColumn("period", quarters.grain.period(F.col("quarter_end")))
+        return quarters.labelled(unpivot_labels(numbered, ["period"], FACULTIES, "faculty", measure))
+
+    hours = project_hours(instances, allocated_projects(projects, requests, settings), quarters, settings)
+    older_cluster = quarters.labelled(faculty_minutes(jobs, accounts, directory, quarters))
+    figures = [
+        long_form(hours_by_faculty(hours, quarters), "cloud_hours"),
+        long_form(users_by_faculty(instances, accounts, directory, quarters, settings), "cloud_users"),
+        faculty_shares(*storage, directory, quarters).selectExpr(*_KEY, "used AS storage_gb"),
+        older_cluster.selectExpr(*_KEY, "minutes AS older_cluster_minutes"),
+        faculty_usage(account_usage(files, directory)).selectExpr(*_KEY, "hours AS newer_cluster_hours"),
+    ]
+    combined = union_all(run_together(spark, *(partial(materialise, figure) for figure in figures)))
+    measures = (total(each.name).cast(each.dataType).alias(each.name) for each in combined.schema if each.name not in _KEY)
+    reported = quarters.labelled(quarters.periods(spark))
+    rows = combined.join(reported, "quarter_label", "left_semi").groupBy(*_KEY).agg(*measures)
+
+    results = Store(spark, store)
+    statements = results.save("faculty_service_statement", rows)
+    results.exports.tsv("faculty_service_statement", statements, ["quarter_label"], by=["faculty"])
+    return statements

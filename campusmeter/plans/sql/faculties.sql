@@ -1,0 +1,2 @@
+-- One row per faculty.
+SELECT unnest(list_value{{faculty_names}}) AS faculty
