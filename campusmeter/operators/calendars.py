@@ -58,10 +58,6 @@ class Grain(Enum):
     def last_day(self, period: Column) -> Column:
         return F.date_sub(self.first_day(period + 1), 1)
 
-    def opening(self, period: Column) -> Column:
-        """The midnight that opens a period."""
-        return self.first_day(period).cast("timestamp_ntz")
-
 
 @dataclass(frozen=True)
 class Calendar:
@@ -97,6 +93,19 @@ class Calendar:
         """One row per period."""
         return spark.range(self.first, self.first + len(self), numPartitions=1).selectExpr("int(id) AS period")
 
+    def every_period(self, rows: DataFrame) -> DataFrame:
+        """Each of a few aggregated rows once for every ``period``."""
+        return self.covering(rows.withColumn("period", F.explode(F.sequence(F.lit(self.first), F.lit(self.last)))))
+
+    def opening(self, period: Column) -> Column:
+        """The midnight that opens one of the periods, or the period after the last."""
+        midnights = (f"TIMESTAMP_NTZ '{self.grain.begins(self.first + offset)}'" for offset in range(len(self) + 1))
+        return F.get(F.expr(f"array({', '.join(midnights)})"), period - self.first)
+
+    def covering(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``period`` is in the calendar."""
+        return rows.where(F.col("period").between(self.first, self.last))
+
     def from_period(self, rows: DataFrame, period: Column) -> DataFrame:
         """Give each row the ``period`` from which it has effect.
 

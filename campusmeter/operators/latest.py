@@ -1,18 +1,20 @@
 """The newest state of each key.
 
-These are aggregations rather than ranking windows: they shrink each task's rows before the shuffle,
-so neither a key with a long history nor a row repeated many times ends up in a single task.
+Each of these shrinks a task's rows before the shuffle, so neither a key with a long history nor a
+row repeated many times ends up in a single task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campusmeter.operators.joins import lookup
 
+_SALTS = 256
+
 
 def lowest_wins(number: str) -> Column:
     """A tie-breaker for ``last_per_key`` that prefers the lowest of whole numbers and cannot overflow."""
@@ -32,11 +34,25 @@ def rows_at_latest(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame
     return lookup(rows, latest, [*keys, time], "left_semi").select(*rows.columns)
 
 
-def sums_at_latest(rows: DataFrame, keys: Sequence[str], time: str, measures: Mapping[str, Column]) -> DataFrame:
+def sums_at_latest(
+    rows: DataFrame, keys: Sequence[str], time: str, measures: Mapping[str, Column], per: Sequence[str] = ()
+) -> DataFrame:
     """Per key, its greatest time and each measure summed over all the rows at that time.
 
-    A sum of only nulls is null: it does not bring back an earlier value.
+    ``per`` divides each key into a bounded number of groups, such as periods. A sum of only nulls
+    is null: it does not bring back an earlier value.
+
+    Each task passes on only its own latest rows, salted by task so that a heap of ties is summed in
+    parallel. The few sums that remain of a key then meet in one partition, which later windows over
+    the key reuse.
     """
-    at_each_time = rows.groupBy(*keys, time).agg(*(F.sum(value).alias(name) for name, value in measures.items()))
-    latest = (F.max_by(name, time).alias(name) for name in measures)
-    return at_each_time.groupBy(*keys).agg(F.max(time).alias(time), *latest)
+    group = [*keys, *per]
+
+    def latest_sums(candidates: DataFrame, *within: str) -> DataFrame:
+        place = F.rank().over(Window.partitionBy(*within).orderBy(F.desc(time)))
+        latest = candidates.withColumn("place", place).where("place = 1")
+        return latest.groupBy(*within, time).agg(*(F.sum(name).alias(name) for name in measures))
+
+    salt = (F.spark_partition_id() % _SALTS).alias("salt")
+    salted = rows.select(*group, time, salt, *(value.alias(name) for name, value in measures.items()))
+    return latest_sums(latest_sums(salted, *group, "salt").repartition(*keys), *group)

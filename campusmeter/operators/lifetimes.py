@@ -115,8 +115,8 @@ def seconds_within(start: Column, end: Column, now: datetime) -> Column:
 
 def vcpu_seconds(instances: DataFrame, keys: Sequence[str], calendar: Calendar, now: datetime) -> DataFrame:
     """Exact ``vcpu_seconds`` per key and period. A reversed lifetime adds a negative amount."""
-    period, grain = F.col("period"), calendar.grain
-    seconds = seconds_within(grain.opening(period), grain.opening(period + 1), now)
+    period = F.col("period")
+    seconds = seconds_within(calendar.opening(period), calendar.opening(period + 1), now)
     return (
         each_period(alive_spans(instances, calendar, OVERLAPS_PERIOD))
         .groupBy(*keys, "period")

@@ -32,7 +32,8 @@ def running_totals(
     brought_forward = (
         sliced.groupBy("group", "slice")
         .agg(*(F.sum(name).alias(name) for name in amounts))
-        .select("group", "slice", *(or_zero(F.sum(name).over(earlier_slices)).alias(f"{name}_before") for name in amounts))
+        .withColumns({f"{name}_before": or_zero(F.sum(name).over(earlier_slices)) for name in amounts})
+        .drop(*amounts)
     )
     so_far = Window.partitionBy("group", "slice").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     totals = ((F.col(f"{name}_before") + F.sum(name).over(so_far)).alias(name) for name in amounts)
@@ -42,7 +43,8 @@ def running_totals(
 def _with_slice(rows: DataFrame, order: str, slices: int) -> DataFrame:
     """Add a ``slice`` that rises with ``order``. Quantiles keep the slices even, whatever the values."""
     cuts = rows.approxQuantile(order, [step / slices for step in range(1, slices + 1)], 0.1 / slices)
-    return Bucketizer(splits=[-inf, *sorted(set(cuts) or {0.0}), inf], inputCol=order, outputCol="slice").transform(rows)
+    splits = [-inf, *sorted(set(cuts) or {0.0}), inf]
+    return Bucketizer(splits=splits, inputCol=order, outputCol="slice").transform(rows)
 
 
 def ordered_concat(

@@ -7,7 +7,7 @@ periods whether it owns one machine or a third of them. Set algebra on periods i
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,11 +27,9 @@ def with_masks(spans: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
-def merge_masks(masks: DataFrame, keys: Sequence[str], **conditions: Column) -> DataFrame:
-    """One row per key and block: the merged ``mask``, or else one merged mask per named condition."""
-    chosen = {name: F.when(condition, F.col("mask")).otherwise(0) for name, condition in conditions.items()}
-    merged = (F.bit_or(mask).alias(name) for name, mask in (chosen or {"mask": F.col("mask")}).items())
-    return masks.groupBy(*keys, "block").agg(*merged)
+def mask_where(condition: Column, mask: str = "mask") -> Column:
+    """The mask of the rows that meet a condition; no periods for the others."""
+    return F.when(condition, F.col(mask)).otherwise(0)
 
 
 def only_in(mask: Column, other: Column) -> Column:
@@ -39,25 +37,25 @@ def only_in(mask: Column, other: Column) -> Column:
     return mask.bitwiseAND(F.bitwise_not(other))
 
 
-def count_present(members: DataFrame, keys: Sequence[str], masks: Mapping[str, Column]) -> DataFrame:
-    """Per key and ``period`` with anyone present, the number of rows present under each named mask."""
-    bits = members.select(*keys, "block", *(mask.alias(name) for name, mask in masks.items())).withColumn(
-        "bit", F.expr("explode(sequence(0, 63))")
-    )
-    return (
-        bits.where(f"getbit({' | '.join(masks)}, bit) = 1")
-        .groupBy(*keys, F.expr("block + bit AS period"))
-        .agg(*(F.expr(f"sum(getbit({name}, bit)) AS {name}") for name in masks))
-    )
+def merge_masks(rows: DataFrame, keys: Sequence[str], /, **masks: Column) -> DataFrame:
+    """One row per key and block, with each named mask merged; by default, ``mask`` itself."""
+    merged = (F.bit_or(mask).alias(name) for name, mask in (masks or {"mask": F.col("mask")}).items())
+    return rows.groupBy(*keys, "block").agg(*merged)
 
 
-def count_distinct(masks: DataFrame, keys: Sequence[str], members: Mapping[str, Column]) -> DataFrame:
-    """Per key and ``period``, the number of distinct non-null values of each named expression.
+def count_present(members: DataFrame, keys: Sequence[str], /, **masks: Column) -> DataFrame:
+    """Per key and ``period``, the number of rows present under each named mask. Idle periods may be missing.
 
-    All the counts share one shuffle, partitioned by member.
+    Only the bits at which a mask switches on or off are aggregated, so a long run costs no more than a short one.
     """
-    values = F.posexplode(F.array(*(member.cast("string") for member in members.values())))
-    sightings = masks.select(*keys, "block", "mask", values.alias("measure", "member")).where("member IS NOT NULL")
-    distinct = merge_masks(sightings, [*keys, "measure", "member"])
-    own_mask = {name: F.expr(f"if(measure = {position}, mask, 0)") for position, name in enumerate(members)}
-    return count_present(distinct, keys, own_mask)
+    switches = " | ".join(f"({name} ^ shiftleft({name}, 1))" for name in masks)
+    changes = (
+        members.select(*keys, "block", *(mask.alias(name) for name, mask in masks.items()))
+        .selectExpr("*", f"{switches} AS switches")
+        .selectExpr("*", "explode(sequence(0, 63)) AS bit")
+        .where("getbit(switches, bit) = 1")
+        .groupBy(*keys, "block", "bit")
+        .agg(*(F.expr(f"sum(getbit({name}, bit) - getbit(shiftleft({name}, 1), bit)) AS {name}") for name in masks))
+    )
+    rest_of_block = changes.selectExpr("*", "explode(sequence(block + bit, block + 63)) AS period")
+    return rest_of_block.groupBy(*keys, "period").agg(*(F.sum(name).alias(name) for name in masks))

@@ -1,14 +1,14 @@
-"""Giving aggregated figures the shape of a report: zero-filled, pivoted, ranked or as shares."""
+"""Giving aggregated figures the shape of a report: zero-filled, pivoted or as shares."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from campusmeter.functions.numbers import percent_of, total
+from campusmeter.functions.numbers import percent_of
 from campusmeter.functions.text import label_of
 from campusmeter.operators.calendars import Calendar
 
@@ -19,31 +19,27 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def with_blanks(rows: DataFrame, calendar: Calendar, **domains: Sequence) -> DataFrame:
-    """Add a row of nulls for every period and combination of domain values, so that no group is missing."""
+    """The rows within the calendar, plus one of nulls for every period and combination of domain values."""
     blanks = calendar.periods(rows.sparkSession)
     for name, values in domains.items():
         blanks = blanks.withColumn(name, F.explode(F.lit(list(values))))
-    return union_all([rows, blanks])
+    return union_all([calendar.covering(rows), blanks])
 
 
 def zero_filled(rows: DataFrame, calendar: Calendar, measures: Sequence[str], **domains: Sequence) -> DataFrame:
     """Each measure's sum for every period and combination of domain values; 0 where nothing counts."""
-    grouped = with_blanks(rows, calendar, **domains).groupBy("period", *domains)
-    return grouped.agg(*(total(name).cast(rows.schema[name].dataType).alias(name) for name in measures))
+    types = dict(rows.dtypes)
+    sums = (F.expr(f"CAST(coalesce(sum(`{name}`), 0) AS {types[name]}) AS `{name}`") for name in measures)
+    return with_blanks(rows, calendar, **domains).groupBy("period", *domains).agg(*sums)
 
 
 def pivot_totals(
     rows: DataFrame, calendar: Calendar, category: str, labels: Sequence[str], measure: str, **domains: Sequence
 ) -> DataFrame:
     """Like ``zero_filled``, with the measure split into one column per label, named in lower case."""
-    return (
-        with_blanks(rows, calendar, **domains)
-        .groupBy("period", *domains)
-        .pivot(category, list(labels))
-        .agg(F.sum(measure).cast(rows.schema[measure].dataType))
-        .toDF("period", *domains, *(label.lower() for label in labels))
-        .fillna(0)
-    )
+    kind, value = F.col(category), F.col(measure)
+    columns = {label.lower(): F.when(kind == label, value) for label in labels}
+    return zero_filled(rows.withColumns(columns), calendar, list(columns), **domains)
 
 
 def unpivot_labels(
@@ -58,9 +54,3 @@ def unpivot_labels(
 def with_percent(rows: DataFrame, group: Sequence[str], measure: str) -> DataFrame:
     """Add each row's ``percent`` of its group's total. Meant for groups of a few aggregated rows."""
     return rows.withColumn("percent", percent_of(F.col(measure), F.sum(measure).over(Window.partitionBy(*group))))
-
-
-def top_k(rows: DataFrame, group: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
-    """The first ``k`` rows of each group. Each task keeps only its own first ``k`` before the shuffle."""
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= k).drop("place")

@@ -156,6 +156,7 @@ def cloud_allocation_links(spark: SparkSession, source: str) -> DataFrame:
     """Link projects, other than trials, to the original request that their JSON names."""
     projects, requests = read_tables(spark, source, "projects", "allocation_requests")
     named = keyed(projects).where(~F.col("display_name").ilike("pt-%"))
-    claims = named.select("project_id", "display_name", whole_number_member("extra", "allocation_id").alias("request_id"))
+    request_id = whole_number_member("extra", "allocation_id")
+    claims = named.select("project_id", "display_name", request_id.alias("request_id"))
     originals = requests.where("parent_request_id IS NULL").selectExpr("id AS request_id")
     return claims.join(originals, "request_id", "left_semi").select(*claims.columns)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusmeter.functions.text import mentions
+from campusmeter.functions.times import moment
 from campusmeter.operators import lifetimes
+from campusmeter.operators.calendars import Calendar
 from campusmeter.operators.lifetimes import alive_spans
-from campusmeter.operators.presence import count_present, merge_masks, with_masks
+from campusmeter.operators.presence import count_present, mask_where, merge_masks, with_masks
 from campusmeter.operators.shaping import union_all, zero_filled
 from campusmeter.operators.sweep import levels, span_changes
 from campusmeter.plans.cloud.common import LOAD, home_projects, machine_load
@@ -37,10 +41,46 @@ def alive_period_rules(spark: SparkSession, source: str, *, settings: Settings =
     quarters = settings.quarters
     spans = alive_spans(read_table(spark, source, "instances"), quarters, *PERIOD_RULES)
     load = levels(span_changes(spans, ["rule"], machine_load()), ["rule"], LOAD, quarters)
-    per_project = merge_masks(with_masks(spans.where("project_id IS NOT NULL"), quarters), ["rule", "project_id"])
-    projects = count_present(per_project, ["rule"], {"projects": F.col("mask")})
-    measures, rules = ["instances", "projects", "vcpus"], [rule.name for rule in PERIOD_RULES]
-    return quarters.labelled(zero_filled(union_all([load, projects]), quarters, measures, rule=rules))
+    rules = [rule.name for rule in PERIOD_RULES]
+    per_project = merge_masks(
+        with_masks(spans.where("project_id IS NOT NULL"), quarters),
+        ["project_id"],
+        **{rule: mask_where(F.col("rule") == rule) for rule in rules},
+    )
+    projects = count_present(per_project, [], **{rule: F.col(rule) for rule in rules})
+    figures = union_all([load, projects.unpivot("period", rules, "rule", "projects")])
+    return quarters.labelled(zero_filled(figures, quarters, ["instances", "projects", "vcpus"], rule=rules))
+
+
+def cloud_machines_on_day(
+    spark: SparkSession, source: str, *, settings: Settings = DEFAULTS, day: date | None = None
+) -> DataFrame:
+    """The machines behind one day's figures, by default yesterday's, and which daily meanings count each."""
+    day = day or settings.today - timedelta(1)
+    midnights = moment(day), moment(day + timedelta(1))
+    verdicts = (F.coalesce(rule.holds(*midnights), F.lit(False)).alias(rule.name) for rule in DAILY_RULES)
+    details = ["project_id", "cell_name", "vcpus", "created", "deleted", "active"]
+    machines = read_table(spark, source, "instances").where(lifetimes.TOUCHES_DAY.holds(*midnights))
+    return machines.select(F.col("id").alias("instance_id"), *details, *verdicts)
+
+
+def daily_differences(instances: DataFrame, copy: DataFrame, days: Calendar) -> DataFrame:
+    """The days on which two copies of the machine table disagree, with the machines and vCPUs that each has."""
+
+    def load(machines: DataFrame, prefix: str) -> DataFrame:
+        spans = alive_spans(machines, days, lifetimes.TOUCHES_DAY_BY_END_TIME)
+        daily = levels(span_changes(spans, ["rule"], machine_load()), ["rule"], LOAD, days)
+        return daily.withColumnsRenamed({name: prefix + name for name in LOAD})
+
+    measures = [*LOAD, *(f"copy_{name}" for name in LOAD)]
+    both = zero_filled(union_all([load(instances, ""), load(copy, "copy_")]), days, measures)
+    return days.dated(both.where("instances <> copy_instances OR vcpus <> copy_vcpus"), "report_date")
+
+
+def reconcile_copies(spark: SparkSession, source: str, *, copy: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The days on which a second source, such as a reporting replica, has other machines than this one."""
+    ours, theirs = (read_table(spark, place, "instances") for place in (source, copy))
+    return daily_differences(ours, theirs, settings.days)
 
 
 def reconcile_home_counts(spark: SparkSession, source: str, *, settings: Settings = DEFAULTS) -> DataFrame:

@@ -16,8 +16,9 @@ from campusmeter.operators.lifetimes import (
     Rule,
     alive_spans,
 )
-from campusmeter.operators.presence import count_present, merge_masks, only_in, with_masks
-from campusmeter.operators.shaping import pivot_totals, top_k, zero_filled
+from campusmeter.operators.presence import count_present, mask_where, merge_masks, only_in, with_masks
+from campusmeter.operators.ranking import top_k_per_period
+from campusmeter.operators.shaping import pivot_totals, zero_filled
 from campusmeter.operators.sweep import levels, span_changes, steps
 from campusmeter.plans.cloud.common import LOAD, faculty_projects, home_projects, keyed, machine_load, reported_faculty
 from campusmeter.plans.summaries import Summary
@@ -77,9 +78,9 @@ def users_by_location(instances: DataFrame, projects: DataFrame, days: Calendar,
     users = merge_masks(
         memberships.join(owners, "project_id", "left"),
         ["created_by"],
-        at_home=ours & in_home_cell,
-        elsewhere=ours & ~in_home_cell,
-        visiting=~ours & in_home_cell,
+        at_home=mask_where(ours & in_home_cell),
+        elsewhere=mask_where(ours & ~in_home_cell),
+        visiting=mask_where(~ours & in_home_cell),
     )
     at_home, elsewhere = F.col("at_home"), F.col("elsewhere")
     segments = {
@@ -88,7 +89,7 @@ def users_by_location(instances: DataFrame, projects: DataFrame, days: Calendar,
         "in_both": at_home.bitwiseAND(elsewhere),
         "others_at_home": F.col("visiting"),
     }
-    return days.dated(zero_filled(count_present(users, [], segments), days, list(segments)), "report_date")
+    return days.dated(zero_filled(count_present(users, [], **segments), days, list(segments)), "report_date")
 
 
 def largest_projects(
@@ -103,7 +104,7 @@ def largest_projects(
     changes = span_changes(alive_spans(instances, days, rule), ["project_id"], machine_load())
     names = home_projects(projects, settings).selectExpr("project_id", "display_name AS tenant_name")
     loads = steps(changes.join(names, "project_id", "left_semi"), ["project_id"], LOAD, days).where("instances > 0")
-    largest = top_k(each_period(loads), ["period"], [F.desc("vcpus"), F.asc("project_id")], count)
+    largest = top_k_per_period(loads, [F.desc("vcpus"), F.asc("project_id")], count)
     named = largest.join(names, "project_id").select("period", "project_id", "vcpus", "tenant_name")
     return days.dated(named, "report_date")
 
@@ -122,11 +123,9 @@ def private_cell_load(instances: DataFrame, projects: DataFrame, days: Calendar,
 
 def cores_by_funding(returns: DataFrame, days: Calendar) -> DataFrame:
     """Per day, the cores that the sites reported for each funding source. Nothing is carried forward."""
-    in_range = returns.withColumn("period", days.grain.period(F.col("day"))).where(
-        F.col("period").between(days.first, days.last)
-    )
+    dated = returns.withColumn("period", days.grain.period(F.col("day")))
     columns = {source: f"{source}_contribution" for source in FUNDING_SOURCES}
-    cores = pivot_totals(in_range, days, "source", FUNDING_SOURCES, "cores")
+    cores = pivot_totals(dated, days, "source", FUNDING_SOURCES, "cores")
     return days.dated(cores.withColumnsRenamed(columns), "report_date")
 
 

@@ -36,7 +36,7 @@ def daily_peaks(instances: DataFrame, days: Calendar) -> DataFrame:
 
 
 def _load_events(instances: DataFrame, days: Calendar) -> DataFrame:
-    """Each cell's net ``change`` ``at`` every midnight, launch and deletion; earlier ones fall on the first midnight."""
+    """Each cell's net ``change`` ``at`` every midnight, launch and deletion. Earlier events open the range."""
     opens, closes = moment(days.start), moment(days.end)
     created, deleted = F.col("created"), F.col("deleted")
     runs = ((deleted > created) & (deleted > opens)) | (deleted.isNull() & F.col("active"))
@@ -44,14 +44,8 @@ def _load_events(instances: DataFrame, days: Calendar) -> DataFrame:
         cell_label(), F.expr("stack(2, created, bigint(vcpus), deleted, -bigint(vcpus)) AS (at, change)")
     )
     changes = edges.where(F.col("at") < closes).withColumn("at", F.greatest("at", opens))
-    every_day = F.explode(F.sequence(F.lit(days.first), F.lit(days.last + 1)))
-    midnights = (
-        instances.select(cell_label())
-        .distinct()
-        .withColumn("period", every_day)
-        .select("cell", days.grain.opening(F.col("period")).alias("at"), F.lit(0).alias("change"))
-        .where((F.col("at") >= opens) & (F.col("at") < closes))
-    )
+    cell_days = days.every_period(instances.select(cell_label()).distinct())
+    midnights = cell_days.select("cell", days.opening(F.col("period")).alias("at"), F.lit(0).alias("change"))
     net = union_all([changes, midnights]).groupBy("cell", "at").agg(F.sum("change").alias("change"))
     return net.withColumn("period", days.grain.period(F.col("at")))
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campusmeter.functions.numbers import total
 from campusmeter.functions.times import SECONDS_PER_DAY, seconds_between
 from campusmeter.operators.calendars import clip
 from campusmeter.operators.clustering import cluster_shares
 from campusmeter.operators.lifetimes import ACTIVE_IN_PERIOD, alive_spans
-from campusmeter.operators.presence import count_distinct, merge_masks, with_masks
+from campusmeter.operators.presence import count_present, mask_where, merge_masks, with_masks
+from campusmeter.operators.shaping import union_all
 from campusmeter.plans.cloud.common import cell_label
 from campusmeter.settings import DEFAULTS, Settings
 from campusmeter.sinks.scratch import materialise
@@ -37,11 +39,17 @@ def approx_rolling_active_users(
     instances = read_table(spark, source, "instances").select("*", cell_label())
     spans = alive_spans(instances, days.latest(len(days) + window_days - 1), ACTIVE_IN_PERIOD)
     remembered = clip(spans.withColumn("last_period", F.col("last_period") + window_days - 1), days)
-    memberships = merge_masks(with_masks(remembered, days), ["cell", "project_id", "created_by"])
-    scoped = memberships.withColumn("cell", F.explode(F.array("cell", F.lit(None))))
-    # The constant member keeps the row of a day on which no machine names its user or its project.
-    members = {"users": F.col("created_by"), "projects": F.col("project_id"), "anything": F.lit(1)}
-    return days.dated(count_distinct(scoped, ["cell"], members).drop("anything"), "report_date")
+    machines = with_masks(remembered, days)
+
+    def counts(member: str, name: str) -> DataFrame:
+        per_cell = merge_masks(machines, ["cell", member])
+        members = union_all([per_cell, merge_masks(per_cell, [member])])
+        # A null member is not counted, but it still gives its cell a row on that day.
+        return count_present(members, ["cell"], seen=F.col("mask"), **{name: mask_where(F.isnotnull(member))})
+
+    both = union_all([counts("created_by", "users"), counts("project_id", "projects")])
+    totals = both.groupBy("period", "cell").agg(*(total(name).alias(name) for name in ("users", "projects", "seen")))
+    return days.dated(totals.where("seen > 0").drop("seen"), "report_date")
 
 
 def approx_lifetime_quantiles(spark: SparkSession, source: str) -> DataFrame:
@@ -78,7 +86,9 @@ def project_usage_clusters(
     )
     segments = cluster_shares(materialise(habits), "short_share", "long_share", clusters)
     centres = segments.groupBy("cluster").agg(
-        F.count("*").alias("projects"), F.avg("short_share").alias("short_share"), F.avg("long_share").alias("long_share")
+        F.count("*").alias("projects"),
+        F.avg("short_share").alias("short_share"),
+        F.avg("long_share").alias("long_share"),
     )
     Store(spark, store).save("project_usage_cluster_centres", centres)
     return segments

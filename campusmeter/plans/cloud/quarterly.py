@@ -13,7 +13,7 @@ from campusmeter.functions.text import mentions
 from campusmeter.functions.times import quarter_label
 from campusmeter.operators.calendars import Calendar, Grain
 from campusmeter.operators.lifetimes import ACTIVE_IN_PERIOD, CHANGED_OR_RUNNING, Rule, alive_spans
-from campusmeter.operators.presence import count_distinct, count_present, merge_masks, with_masks
+from campusmeter.operators.presence import count_present, mask_where, merge_masks, with_masks
 from campusmeter.operators.shaping import pivot_totals, union_all, unpivot_labels, with_percent, zero_filled
 from campusmeter.plans.attribution.people import Directory, read_with_directory
 from campusmeter.plans.cloud.common import is_home_project, keyed
@@ -53,23 +53,28 @@ def activity_counts(
     """
     rules = {rule.name: rule for rule in (all_projects_rule, ACTIVE_IN_PERIOD)}
     machines = with_masks(alive_spans(instances, quarters, *rules.values()), quarters)
-    memberships = (
-        merge_masks(machines, ["rule", "project_id", "created_by"])
-        .join(keyed(projects), "project_id", "left")
-        .join(_creators(accounts), "created_by", "left")
+    pairs = merge_masks(
+        machines,
+        ["project_id", "created_by"],
+        listed=mask_where(F.col("rule") == all_projects_rule.name),
+        mask=mask_where(F.col("rule") == ACTIVE_IN_PERIOD.name),
     )
-    project, active = F.col("project_id"), F.col("rule") == ACTIVE_IN_PERIOD.name
-    in_home_project = active & is_home_project(settings)
-    by_home_user = active & mentions("address", settings.home_marker)
-    members = {
-        "projects_active": F.when(F.col("rule") == all_projects_rule.name, project),
-        "home_projects_active": F.when(in_home_project & ~F.col("personal"), project),
-        "all_home_projects_active": F.when(in_home_project, project),
-        "home_participation": F.when(by_home_user, project),
-        "all_users_active": F.when(active, F.col("address")),
-        "home_users_active": F.when(by_home_user, F.col("created_by")),
-    }
-    return quarters.dated(zero_filled(count_distinct(memberships, [], members), quarters, list(members)), "quarter_end")
+    memberships = materialise(pairs.join(_creators(accounts), "created_by", "left"))
+    active, by_home_user = F.col("mask"), mask_where(mentions("address", settings.home_marker))
+    per_project = merge_masks(memberships, ["project_id"], listed=F.col("listed"), mask=active, ours=by_home_user)
+    project_counts = count_present(
+        per_project.where("project_id IS NOT NULL").join(keyed(projects), "project_id", "left"),
+        [],
+        projects_active=F.col("listed"),
+        home_projects_active=mask_where(is_home_project(settings) & ~F.col("personal")),
+        all_home_projects_active=mask_where(is_home_project(settings)),
+        home_participation=F.col("ours"),
+    )
+    people = memberships.where("address IS NOT NULL")
+    address_counts = count_present(merge_masks(people, ["address"]), [], all_users_active=active)
+    user_counts = count_present(merge_masks(people, ["created_by"], mask=by_home_user), [], home_users_active=active)
+    counts = union_all([project_counts, address_counts, user_counts])
+    return quarters.dated(zero_filled(counts, quarters, counts.columns[1:]), "quarter_end")
 
 
 def users_by_faculty(
@@ -80,7 +85,7 @@ def users_by_faculty(
     home_accounts = _creators(accounts).where(mentions("address", settings.home_marker))
     addresses = merge_masks(creators.join(home_accounts, "created_by"), ["address"])
     placed = directory.resolve(addresses, "address").select("person.faculty", "block", "mask")
-    users = count_present(placed, ["faculty"], {"users": F.col("mask")})
+    users = count_present(placed, ["faculty"], users=F.col("mask"))
     return quarters.dated(pivot_totals(users, quarters, "faculty", FACULTIES, "users"), "quarter_end")
 
 
@@ -132,7 +137,8 @@ def committee_sections(activity: DataFrame, users: DataFrame, hours: DataFrame)
         "hours": shares(hours),
     }
     rows = union_all(section.withColumn("section", F.lit(name)) for name, section in sections.items())
-    return rows.select(quarter_label(F.col("quarter_end")).alias("quarter_label"), "section", "label", "value", "percent")
+    quarter = quarter_label(F.col("quarter_end")).alias("quarter_label")
+    return rows.select(quarter, "section", "label", "value", "percent")
 
 
 def newest_quarter(table: DataFrame, first: date, last: date) -> DataFrame:

@@ -57,10 +57,12 @@ def cloud_yearly_vcpus(
     machines = each_period(alive_spans(instances, settings.years.latest(years), ACTIVE_BY_END_TIME))
     sizes = machines.groupBy(F.col("period").alias("year"), "project_id").agg(F.sum("vcpus").alias("vcpus"))
     attributed = sizes.where("vcpus > 0").join(directory.resolve_either(allocated, *CONTACTS), "project_id")
-    columns = ["year", "project_id", *PROJECT_DETAILS, "person.display_name AS attributed_to", "person.faculty", "vcpus"]
+    entries = attributed.selectExpr(
+        "year", "project_id", *PROJECT_DETAILS, "person.display_name AS attributed_to", "person.faculty", "vcpus"
+    )
 
     results = Store(spark, store)
-    listing = results.save("cloud_yearly_vcpus", attributed.selectExpr(*columns))
+    listing = results.save("cloud_yearly_vcpus", entries)
     totals = listing.groupBy("year").agg(
         F.count("*").alias("entries"), F.count_if(F.col("faculty") == UNKNOWN).alias("unknown_entries")
     )

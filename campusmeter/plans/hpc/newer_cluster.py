@@ -16,7 +16,7 @@ from campusmeter.sinks.scratch import materialise
 from campusmeter.sinks.store import Store
 from campusmeter.sources.cluster_exports import EXPORT_KINDS, ROSTER_FIELDS, parse_job_counts, parse_roster, parse_usage
 from campusmeter.sources.saved_files import accepted, of_kind, rejected
-from campusmeter.sources.tables import read_table
+from campusmeter.sources.tables import read_table, read_tables
 
 _LOGIN = ["quarter_label", "login"]
 _ACCOUNT = ["quarter_label", "account"]
@@ -46,7 +46,8 @@ def attribute_usage(usage: DataFrame, users: DataFrame, directory: Directory) ->
     decided_by = F.coalesce(
         F.when(is_course, "course"), "decided_by", F.when(override.isNotNull(), "override"), F.lit("unlisted")
     )
-    return lookup(usage, listed, _LOGIN).select(*usage.columns, faculty.alias("faculty"), decided_by.alias("decided_by"))
+    matched = lookup(usage, listed, _LOGIN)
+    return matched.select(*usage.columns, faculty.alias("faculty"), decided_by.alias("decided_by"))
 
 
 def account_usage(files: DataFrame, directory: Directory) -> DataFrame:
@@ -128,6 +129,31 @@ def hpc_read_usage(spark: SparkSession, source: str, *, store: str | None = None
     return accepted(lines)
 
 
+def hpc_read_job_counts(spark: SparkSession, source: str, *, store: str | None = None) -> DataFrame:
+    """The cluster's job-count exports as typed rows, with the bad lines set aside."""
+    lines = parse_job_counts(read_table(spark, source, "saved_files"))
+    Store(spark, store).save("hpc_job_count_rejects", rejected(lines))
+    return accepted(lines)
+
+
+def hpc_unlisted_logins(spark: SparkSession, source: str) -> DataFrame:
+    """Logins that used the cluster in a quarter whose rosters lack them, and any address the older cluster has.
+
+    Their minutes are reported as External until someone adds them to a roster or to the override list.
+    """
+    files, accounts = read_tables(spark, source, "saved_files", "user_accounts")
+    addresses = accounts.where("service = 'hpc' AND email <> ''").groupBy(F.col("username").alias("login"))
+    return (
+        accepted(parse_usage(files))
+        .groupBy(*_LOGIN)
+        .agg(F.sum("minutes").alias("minutes"))
+        .join(parse_roster(files).withColumnRenamed("username", "login"), _LOGIN, "left_anti")
+        .groupBy("login")
+        .agg(F.count("*").alias("quarters"), F.sum("minutes").alias("minutes"))
+        .join(addresses.agg(F.max_by("email", "id").alias("email")), "login", "left")
+    )
+
+
 def hpc_attribute_usage(
     spark: SparkSession, source: str, *, store: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

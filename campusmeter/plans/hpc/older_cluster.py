@@ -46,7 +46,8 @@ def attributed_usage(jobs: DataFrame, accounts: DataFrame, directory: Directory,
     """``quarterly_usage`` with each user's ``faculty``: the directory's, or failing that the typed department's."""
     users = with_department_faculty(directory.resolve(_reachable(accounts), "email"), directory.rules)
     faculty = F.coalesce(F.nullif("person.faculty", F.lit(UNKNOWN)), "text_faculty").alias("faculty")
-    return quarterly_usage(jobs, quarters, directory.settings).join(users.select("user_id", "email", faculty), "user_id")
+    usage = quarterly_usage(jobs, quarters, directory.settings)
+    return usage.join(users.select("user_id", "email", faculty), "user_id")
 
 
 def faculty_minutes(jobs: DataFrame, accounts: DataFrame, directory: Directory, quarters: Calendar) -> DataFrame:

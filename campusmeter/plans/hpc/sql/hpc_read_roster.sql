@@ -12,5 +12,5 @@ WITH records AS (
 SELECT quarter_label, fields[1] AS username, coalesce(fields[2], '') AS email,
        coalesce(fields[3], '') AS full_name, coalesce(fields[4], '') AS department
 FROM records
-WHERE username <> ''
-QUALIFY row_number() OVER (PARTITION BY quarter_label, username ORDER BY file_id DESC, line_no DESC) = 1
+WHERE fields[1] <> ''
+QUALIFY row_number() OVER (PARTITION BY quarter_label, fields[1] ORDER BY file_id DESC, line_no DESC) = 1

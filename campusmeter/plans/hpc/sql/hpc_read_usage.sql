@@ -10,4 +10,4 @@ WITH records AS (
 SELECT file_id, line_no, quarter_label, trim(fields[1], E' \t') AS account, trim(fields[2], E' \t') AS login,
        try_cast(trim(fields[3], E' \t') AS BIGINT) AS "minutes"
 FROM records
-WHERE login <> '' AND regexp_full_match(fields[3], '[ \t]*[0-9]{1,15}[ \t]*')
+WHERE trim(fields[2], E' \t') <> '' AND regexp_full_match(fields[3], '[ \t]*[0-9]{1,15}[ \t]*')

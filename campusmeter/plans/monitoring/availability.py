@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campusmeter.functions import html
-from campusmeter.functions.numbers import or_zero, total
+from campusmeter.functions.numbers import total
 from campusmeter.functions.times import MILLIS_PER_DAY, epoch_seconds, months_before, utc_day
 from campusmeter.operators.calendars import Calendar, Grain
 from campusmeter.operators.latest import last_per_key
@@ -52,17 +52,18 @@ def monthly_downtime(outages: DataFrame, months: Calendar) -> DataFrame:
         F.sum("down_ms").alias("down_ms"), F.sum("unplanned_ms").alias("unplanned_ms")
     )
     period = F.col("period")
+    this_month = period == F.col("affected")
     length = F.day(months.grain.last_day(period)).cast("long") * MILLIS_PER_DAY
     return (
-        affected.withColumn("period", F.explode(F.sequence(F.lit(months.first), F.lit(months.last))))
+        months.every_period(affected)
         .groupBy("service", "period")
-        .agg(*(total(F.when(period == F.col("affected"), F.col(name))).alias(name) for name in ("down_ms", "unplanned_ms")))
+        .agg(*(total(F.when(this_month, F.col(name))).alias(name) for name in ("down_ms", "unplanned_ms")))
         .select(
             "service",
             months.grain.first_day(period).alias("month"),
             "down_ms",
             "unplanned_ms",
-            (100 * (length - or_zero("down_ms")) / length).alias("availability"),
+            (100 * (length - F.col("down_ms")) / length).alias("availability"),
         )
     )
 
@@ -70,11 +71,12 @@ def monthly_downtime(outages: DataFrame, months: Calendar) -> DataFrame:
 def _daily_pieces(outages: DataFrame, months: Calendar) -> DataFrame:
     """Per service, day and start, how far outages reach. A service with none in the months keeps a row of nulls."""
     opens, closes = (1000 * epoch_seconds(day) for day in (months.start, months.end))
+    # Both functions skip nulls, which leaves an outage that lacks a start or an end with no length.
     clipped = outages.selectExpr(
         "service",
         "planned",
         f"greatest(least(start_ms, end_ms), {opens}L) AS begins",
-        f"least(greatest(start_ms, end_ms), {closes}L) AS ends",
+        f"least(greatest(start_ms, end_ms, {opens}L), {closes}L) AS ends",
     )
     days = f"if(begins < ends, sequence(int(begins div {MILLIS_PER_DAY}), int((ends - 1) div {MILLIS_PER_DAY})), NULL)"
     midnight = F.col("day").cast("long") * MILLIS_PER_DAY
@@ -125,7 +127,8 @@ def uptime_summary(spark: SparkSession, source: str) -> DataFrame:
     return (
         uptime_documents(read_table(spark, source, "saved_files"))
         .withColumn("report_floor", report_floor)
-        .select("file_id", "report_floor", F.posexplode(F.coalesce("document", F.array())).alias("service_pos", "entry"))
+        .select("file_id", "report_floor", F.posexplode_outer("document").alias("service_pos", "entry"))
+        .where("service_pos IS NOT NULL")
         .withColumn("service_floor", lowest_percent(F.col("entry")))
         .select("*", F.posexplode_outer("entry.cells").alias("cell_pos", "cell"))
         .selectExpr(

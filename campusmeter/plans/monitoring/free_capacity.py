@@ -64,7 +64,8 @@ def _as_responses(charts: DataFrame) -> DataFrame:
     pairs = F.expr("transform(points, point -> array(CAST(point.value AS variant), CAST(point.epoch_s AS variant)))")
     series = F.collect_list(F.struct("series_pos", F.col("series_key").alias("key"), pairs.alias("values")))
     in_order = F.array_sort(series, lambda left, right: left["series_pos"] - right["series_pos"])
-    return charts.groupBy("file_id").agg(F.transform(in_order, lambda one: one.dropFields("series_pos")).alias("series"))
+    unnumbered = F.transform(in_order, lambda one: one.dropFields("series_pos"))
+    return charts.groupBy("file_id").agg(unnumbered.alias("series"))
 
 
 def read_metric_json(spark: SparkSession, source: str, *, store: str | None = None) -> DataFrame:
@@ -74,6 +75,13 @@ def read_metric_json(spark: SparkSession, source: str, *, store: str | None = No
     return metric_samples(documents).drop("saved_at")
 
 
+def read_metric_csv(spark: SparkSession, source: str, *, store: str | None = None) -> DataFrame:
+    """Saved CSV metric responses as one typed row per sample that has a value. Bad lines are set aside."""
+    lines = parse_metric_csv(read_table(spark, source, "saved_files"))
+    Store(spark, store).save("metric_csv_rejects", rejected(lines))
+    return accepted(lines)
+
+
 def capacity_series_json(
     spark: SparkSession,
     source: str,
@@ -113,7 +121,7 @@ def capacity_series_csv(
     results = Store(spark, store)
     samples, _ = results.save_all(
         capacity_samples=wanted.select("file_id", "line_no", "series_key", "sampled_at", "value"),
-        capacity_sample_rejects=rejected(lines),
+        metric_csv_rejects=rejected(lines),
     )
     download = samples.select("series_key", "sampled_at", "value")
     results.exports.csv("capacity_series_csv", download, download.columns, header=False)

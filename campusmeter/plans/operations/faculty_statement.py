@@ -14,14 +14,13 @@ from campusmeter.plans.cloud.hours import allocated_projects, project_hours
 from campusmeter.plans.cloud.quarterly import CLOUD_TABLES, hours_by_faculty, users_by_faculty
 from campusmeter.plans.hpc.newer_cluster import account_usage, faculty_usage
 from campusmeter.plans.hpc.older_cluster import faculty_minutes
-from campusmeter.plans.storage.statements import committee_quarters, faculty_shares
+from campusmeter.plans.storage.statements import STORAGE_TABLES, committee_quarters, faculty_shares
 from campusmeter.session import run_together
 from campusmeter.settings import DEFAULTS, FACULTIES, Settings
 from campusmeter.sinks.scratch import materialise
 from campusmeter.sinks.store import Store
 
 _KEY = ["quarter_label", "faculty"]
-_STORAGE_TABLES = ("storage_readings", "storage_requests", "storage_collections")
 
 
 def faculty_service_statement(
@@ -32,7 +31,7 @@ def faculty_service_statement(
     Every figure is computed by the code of its own committee report, so the two always agree.
     """
     instances, projects, requests, accounts, jobs, files, *storage, directory = read_with_directory(
-        spark, source, settings, *CLOUD_TABLES, "hpc_jobs", "saved_files", *_STORAGE_TABLES
+        spark, source, settings, *CLOUD_TABLES, "hpc_jobs", "saved_files", *STORAGE_TABLES
     )
     quarters = committee_quarters(settings)
 
@@ -50,7 +49,7 @@ def faculty_service_statement(
         faculty_usage(account_usage(files, directory)).selectExpr(*_KEY, "hours AS newer_cluster_hours"),
     ]
     combined = union_all(run_together(spark, *(partial(materialise, figure) for figure in figures)))
-    measures = (total(each.name).cast(each.dataType).alias(each.name) for each in combined.schema if each.name not in _KEY)
+    measures = (total(name).cast(kind).alias(name) for name, kind in combined.dtypes if name not in _KEY)
     reported = quarters.labelled(quarters.periods(spark))
     rows = combined.join(reported, "quarter_label", "left_semi").groupBy(*_KEY).agg(*measures)
 

@@ -62,7 +62,9 @@ def _harvest_cloud(sources: Mapping[str, DataFrame], store: Store, settings: Set
 def _harvest_storage(sources: Mapping[str, DataFrame], store: Store, settings: Settings) -> Tables:
     store.save("product_findings", product_changes(sources["site_lookups"]))
     granted, measured = run_together(
-        store.spark, partial(_harvest_grants, sources, store, settings), partial(_harvest_gauges, sources, store, settings)
+        store.spark,
+        lambda: _harvest_grants(sources, store, settings),
+        lambda: _harvest_gauges(sources, store, settings),
     )
     return granted | measured
 

@@ -26,7 +26,9 @@ def freshness(name: str, table: DataFrame, since: date) -> DataFrame:
     """One row: how many of a table's rows are dated at or after a day, and whether that makes it ``stale``."""
     time = F.col(EVENT_TIMES[name]).cast("timestamp_ntz")
     counted = table.agg(
-        F.lit(name).alias("table_name"), F.count_if(time >= moment(since)).alias("rows_since"), F.max(time).alias("latest")
+        F.lit(name).alias("table_name"),
+        F.count_if(time >= moment(since)).alias("rows_since"),
+        F.max(time).alias("latest"),
     )
     return counted.withColumn("stale", F.col("rows_since") == 0)
 
@@ -41,11 +43,13 @@ def record_freshness(store: Store, tables: Mapping[str, DataFrame], since: date)
 
 def domain_changes(domain: str, found: DataFrame, expected: DataFrame) -> DataFrame:
     """The values in just one of two one-column frames: ``new`` if only found, ``missing`` if only expected."""
-    sides = [found.toDF("value").withColumn("status", F.lit("new")), expected.toDF("value").withColumn("status", F.lit("missing"))]
-    seen = union_all(sides).groupBy("value").agg(F.bool_or(F.col("status") == "new").alias("found"), F.bool_or(F.col("status") == "missing").alias("expected"))
-    return seen.where("found <> expected").select(
-        F.lit(domain).alias("domain"), "value", F.expr("if(found, 'new', 'missing') AS status")
-    )
+    sides = [
+        found.toDF("value").withColumn("found", F.lit(True)),
+        expected.toDF("value").withColumn("found", F.lit(False)),
+    ]
+    status = F.expr("CASE WHEN bool_and(found) THEN 'new' WHEN NOT bool_or(found) THEN 'missing' END AS status")
+    changes = union_all(sides).groupBy("value").agg(status).where("status IS NOT NULL")
+    return changes.select(F.lit(domain).alias("domain"), "*")
 
 
 def cell_changes(instances: DataFrame, lookups: DataFrame) -> DataFrame:

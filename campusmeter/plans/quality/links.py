@@ -40,7 +40,9 @@ def link_health(key: ForeignKey, children: DataFrame, parents: DataFrame) -> Dat
         children.selectExpr(f"{key.column} AS id", "1L AS children", "false AS known"),
         parents.selectExpr("id", "0L AS children", "true AS known"),
     ]
-    per_id = union_all(mentions).groupBy("id").agg(F.sum("children").alias("children"), F.bool_or("known").alias("known"))
+    per_id = (
+        union_all(mentions).groupBy("id").agg(F.sum("children").alias("children"), F.bool_or("known").alias("known"))
+    )
     counts = per_id.selectExpr(
         f"'{key.child}.{key.column}' AS child",
         "coalesce(sum(children) FILTER (WHERE id IS NULL), 0) AS null_rows",
@@ -69,7 +71,6 @@ def check_orphans(spark: SparkSession, source: str, *, store: str | None = None)
 
     orphans = flagged.where("has_users IS NULL")
     contacts = requests.selectExpr("project_id", "contact_email", "submit_date", "true AS has_request").distinct()
+    requested = contacts.join(orphans, "project_id", "left_semi")
     unrequested = orphans.join(requests.select("project_id").distinct(), "project_id", "left_anti")
-    return union_all(
-        [contacts.join(orphans, "project_id", "left_semi"), unrequested.selectExpr("project_id", "false AS has_request")]
-    )
+    return union_all([requested, unrequested.selectExpr("project_id", "false AS has_request")])

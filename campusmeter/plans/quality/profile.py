@@ -7,43 +7,57 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DataType, NumericType
 
 from campusmeter.functions.numbers import AMOUNT, or_zero, total
-from campusmeter.operators.shaping import union_all
+from campusmeter.operators.shaping import union_all, with_percent
 from campusmeter.sources.schemas import QUOTAS
 from campusmeter.sources.tables import read_tables
 
 PROFILED_TABLES = ("instances", "projects", "user_accounts", "storage_ledger", "storage_readings")
 
+# The columns that reports filter or group on, whose spellings and frequencies are worth a look.
+CATEGORIES = {
+    "instances": ("cell_name", "availability_zone", "active"),
+    "projects": ("organisation", "personal", "enabled"),
+    "storage_requests": ("institution_code", "faculty_code"),
+    "storage_ledger": ("product_code",),
+    "storage_readings": ("product_code",),
+}
+
 # The numeric columns whose sum means something.
 QUANTITIES = ("vcpus", "size_gb", "allocated_capacity", "used_capacity", *QUOTAS)
 
 
 def value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """How many ``rows`` hold each value of each column, with the value in one ``as_TYPE`` column per type.
+    """How many ``rows`` hold each ``value`` of each column; a numeric value is also given as a ``number``.
 
-    Each column is read once and nothing is converted to text. All of them share one shuffle, in which
-    a value that fills a third of a table is a single pre-counted row per task.
+    Each column is read once. Columns of one type share a shuffle, keyed by a small number and the
+    unconverted value, in which a value that fills a third of a table is one counted row per task.
     """
-    cells = []
+    names = [(name, column) for name, table in tables.items() for column in table.columns]
+    cells = defaultdict(list)
     for name, table in tables.items():
-        by_type = defaultdict(list)
-        for field in table.schema:
-            by_type[field.dataType.typeName()].append(field.name)
-        labelled = table.withColumn("table_name", F.lit(name))
-        cells += [labelled.unpivot("table_name", columns, "column_name", f"as_{kind}") for kind, columns in by_type.items()]
-    values = union_all(cells)
-    return values.groupBy(*values.columns).agg(F.count("*").alias("rows"))
+        for kind in dict.fromkeys(field.dataType for field in table.schema):
+            columns = [field.name for field in table.schema if field.dataType == kind]
+            numbered = ", ".join(f"{names.index((name, column))}, `{column}`" for column in columns)
+            cells[kind].append(table.selectExpr(f"stack({len(columns)}, {numbered}) AS (column_no, value)"))
+
+    def counted(kind: DataType) -> DataFrame:
+        counts = (
+            union_all(cells[kind])
+            .groupBy("column_no", "value")
+            .agg(F.count("*").alias("rows"), F.isnotnull("value").alias("filled"))
+        )
+        number = F.col("value") if isinstance(kind, NumericType) else F.lit(None)
+        return counts.withColumns({"number": number.try_cast(AMOUNT), "value": F.col("value").cast("string")})
+
+    table_names, column_names = (F.get(F.lit(list(part)), "column_no") for part in zip(*names))
+    return union_all(map(counted, cells)).withColumns({"table_name": table_names, "column_name": column_names})
 
 
 def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column: rows, nulls, distinct values, the rows of the commonest value, and a quantity's total."""
-    counts = value_counts(tables)
-    slots = [field for field in counts.schema if field.name.startswith("as_")]
-    filled = F.expr(" OR ".join(f"{slot.name} IS NOT NULL" for slot in slots))
-    numbers = [F.col(slot.name).cast(AMOUNT) for slot in slots if isinstance(slot.dataType, NumericType)]
-    quantity = F.when(F.col("column_name").isin(*QUANTITIES), F.coalesce(*numbers, F.lit(None).cast(AMOUNT)))
     # A table without rows has no values, but its columns are still reported.
     every_column = (
         table.sparkSession.range(1, numPartitions=1).select(
@@ -51,16 +65,16 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
         for name, table in tables.items()
     )
-    rows = F.col("rows")
+    rows, filled = F.col("rows"), F.col("filled")
     return (
-        union_all([counts, *every_column])
+        union_all([value_counts(tables), *every_column])
         .groupBy("table_name", "column_name")
         .agg(
             total(rows).alias("row_count"),
             total(F.when(~filled, rows)).alias("null_count"),
             F.count_if(filled).alias("distinct_count"),
             or_zero(F.max(F.when(filled, rows))).alias("top_count"),
-            F.sum(quantity * rows).cast(AMOUNT).alias("total"),
+            F.sum(F.when(F.col("column_name").isin(*QUANTITIES), F.col("number") * rows)).cast(AMOUNT).alias("total"),
         )
     )
 
@@ -68,3 +82,11 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 def profile_tables(spark: SparkSession, source: str) -> DataFrame:
     """Profile every column of the main source tables."""
     return profile(dict(zip(PROFILED_TABLES, read_tables(spark, source, *PROFILED_TABLES))))
+
+
+def profile_categories(spark: SparkSession, source: str) -> DataFrame:
+    """Every value of the category columns, null included, with its rows and its share of the table."""
+    tables = zip(CATEGORIES, read_tables(spark, source, *CATEGORIES))
+    counts = value_counts({name: table.select(*CATEGORIES[name]) for name, table in tables})
+    frequencies = counts.select("table_name", "column_name", "value", F.col("rows").alias("row_count"))
+    return with_percent(frequencies, ["table_name", "column_name"], "row_count")

@@ -53,8 +53,7 @@ def ungranted(capacity: DataFrame, allocated: DataFrame, days: Calendar, setting
         days.grain.period(F.col("report_date")).alias("period"),
         *(F.expr(f"bigint(capacity.`{name}` - allocated.`{name}`) AS `{name}`") for name in settings.families),
     )
-    in_range = headroom.where(F.col("period").between(days.first, days.last))
-    return days.dated(zero_filled(in_range, days, settings.families), "report_date")
+    return days.dated(zero_filled(headroom, days, settings.families), "report_date")
 
 
 def storage_capacity(

@@ -47,16 +47,16 @@ def home_requests(requests: DataFrame, settings: Settings) -> DataFrame:
 
 def by_family(amounts: DataFrame, measure: str, days: Calendar, settings: Settings) -> DataFrame:
     """Daily amounts as one row per day, with one column per product family."""
-    totals = pivot_totals(_within(amounts, measure, days), days, "family", settings.families, measure)
+    totals = pivot_totals(_typed(amounts, measure), days, "family", settings.families, measure)
     return days.dated(totals, "report_date")
 
 
 def by_faculty(amounts: DataFrame, measure: str, days: Calendar, settings: Settings) -> DataFrame:
     """Daily amounts as one row per day and ``scope``, a family or all of them, with one column per faculty."""
-    scoped = _within(amounts, measure, days).withColumn("scope", F.explode(F.array("family", F.lit(ALL_FAMILIES))))
+    scoped = _typed(amounts, measure).withColumn("scope", F.explode(F.array("family", F.lit(ALL_FAMILIES))))
     scopes = [*settings.families, ALL_FAMILIES]
     return days.dated(pivot_totals(scoped, days, "faculty", STORAGE_FACULTIES, measure, scope=scopes), "report_date")
 
 
-def _within(amounts: DataFrame, measure: str, days: Calendar) -> DataFrame:
-    return amounts.where(F.col("period").between(days.first, days.last)).withColumn(measure, F.col(measure).cast(AMOUNT))
+def _typed(amounts: DataFrame, measure: str) -> DataFrame:
+    return amounts.withColumn(measure, F.col(measure).cast(AMOUNT))

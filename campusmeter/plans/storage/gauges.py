@@ -55,7 +55,7 @@ def taken_before(readings: DataFrame, day: date) -> DataFrame:
 def latest_state(readings: DataFrame, measures: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
     """Per gauge, and per any further columns, the measures summed over the readings at the latest time."""
     values = {name: F.expr(_MEASURES[name]) for name in measures}
-    return sums_at_latest(readings.where(is_placed()), [*GAUGE, *per], "extraction_date", values)
+    return sums_at_latest(readings.where(is_placed()), GAUGE, "extraction_date", values, per)
 
 
 def use_on_closing_days(readings: DataFrame, periods: Calendar) -> DataFrame:
@@ -68,7 +68,9 @@ def use_on_closing_days(readings: DataFrame, periods: Calendar) -> DataFrame:
 
 def with_holder(rows: DataFrame, requests: DataFrame, settings: Settings) -> DataFrame:
     """Add the ``faculty`` of the home request that has the collection's own number; without one, External."""
-    holders = home_requests(requests, settings).select(F.col("id").alias("collection_id"), coded_faculty().alias("faculty"))
+    holders = home_requests(requests, settings).select(
+        F.col("id").alias("collection_id"), coded_faculty().alias("faculty")
+    )
     return rows.join(holders, "collection_id", "left").fillna({"faculty": EXTERNAL})
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusmeter.functions.times import moment, months_before
+from campusmeter.functions.times import SECONDS_PER_DAY, moment, months_before
 from campusmeter.plans.storage.common import GAUGE, of_reported_products
 from campusmeter.plans.storage.gauges import is_placed, taken_before
 from campusmeter.settings import DEFAULTS, Settings
@@ -25,11 +25,12 @@ def storage_growth_forecast(
     last_year = taken_before(readings, settings.today).where(
         F.col("extraction_date") >= moment(months_before(settings.today, 12))
     )
+    seconds_from_today = (F.col("extraction_date") - moment(settings.today)).cast("decimal(18,6)").cast("double")
     points = (
         last_year.where(is_placed() & F.isnotnull("used_capacity"))
         .groupBy(*GAUGE, "extraction_date")
         .agg(F.sum("used_capacity").alias("used"), F.sum("allocated_capacity").alias("provisioned"))
-        .withColumn("day", (F.col("extraction_date") - moment(settings.today)).cast("decimal(20,6)").cast("double") / 86400)
+        .withColumn("day", seconds_from_today / SECONDS_PER_DAY)
     )
     # A level series would otherwise get a slope of rounding noise.
     slope = F.when(F.min("used") == F.max("used"), 0.0).otherwise(F.regr_slope("used", "day"))

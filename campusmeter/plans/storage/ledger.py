@@ -89,11 +89,12 @@ def storage_home_totals(
     calendar = settings.quarters.latest(quarters)
     main_products = {product.family: product.code for product in settings.products if product.name == product.family}
     entries = ledger.where(F.isnotnull("last_modified") & F.col("product_code").isin(*main_products.values()))
+    applications = home_requests(requests, settings).selectExpr("id AS application_id", "true AS home")
     grants = (
         calendar.from_period(entries, calendar.grain.period(F.col("last_modified")))
         .groupBy("application_id", "product_code", "period")
         .agg(F.sum("size_gb").alias("granted"))
-        .join(home_requests(requests, settings).selectExpr("id AS application_id", "true AS home"), "application_id", "left")
+        .join(applications, "application_id", "left")
         .groupBy("product_code", "home", "period")
         .agg(F.sum("granted").alias("granted"))
     )

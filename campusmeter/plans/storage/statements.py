@@ -22,6 +22,8 @@ from campusmeter.settings import DEFAULTS, EXTERNAL, FACULTIES, UNKNOWN, Setting
 from campusmeter.sinks.store import Store
 from campusmeter.sources.tables import read_tables
 
+STORAGE_TABLES = ("storage_readings", "storage_requests", "storage_collections")
+
 # The committee sees the quarters that ended within this time: five of them, a year and a quarter.
 COMMITTEE_LOOK_BACK = timedelta(days=456)
 
@@ -49,9 +51,8 @@ def faculty_shares(
         .agg(F.max_by("faculty_code", "id").alias("faculty_code"))
         .select("collection_id", coded_faculty(central_services=EXTERNAL).alias("requested_by"))
     )
-    custodians = collections.select(
-        F.col("id").alias("collection_id"), F.try_element_at(_responsible_custodians(settings), F.lit(-1)).alias("latest")
-    ).select("collection_id", "latest.email_address", "latest.business_email_address")
+    latest = F.try_element_at(_responsible_custodians(settings), F.lit(-1))
+    custodians = collections.withColumn("latest", latest).selectExpr("id AS collection_id", "latest.*")
     by_custodian = directory.resolve_either(custodians, "email_address", "business_email_address")
     faculty = F.coalesce("requested_by", "person.faculty", F.lit(UNKNOWN))
     attributed = (
@@ -111,7 +112,7 @@ def storage_quarterly_share(
     spark: SparkSession, source: str, *, store: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The committee's storage report: each faculty's use and share in the last five quarters."""
-    sources = read_with_directory(spark, source, settings, "storage_readings", "storage_requests", "storage_collections")
+    sources = read_with_directory(spark, source, settings, *STORAGE_TABLES)
     results = Store(spark, store)
     shares = results.save("storage_quarterly_share", faculty_shares(*sources, committee_quarters(settings)))
     totals = shares.groupBy("quarter_label").agg(F.sum("used").alias("used"), F.sum("percent").alias("percent"))
@@ -127,7 +128,7 @@ def storage_yearly_statement(
     spark: SparkSession, source: str, *, store: str | None = None, settings: Settings = DEFAULTS, years: int = 4
 ) -> DataFrame:
     """Recent years' statements of granted and used storage per home collection, with custodian and faculty."""
-    sources = read_tables(spark, source, "storage_ledger", "storage_readings", "storage_requests", "storage_collections")
+    sources = read_tables(spark, source, "storage_ledger", *STORAGE_TABLES)
     results = Store(spark, store)
     rows = results.save("storage_yearly_statement", yearly_statements(*sources, settings.years.latest(years), settings))
     results.exports.csv("storage_yearly_statement", rows, ["faculty", "collection_id"], by=["year"])

@@ -22,7 +22,8 @@ from campusmeter.operators.shaping import union_all
 from campusmeter.sinks.folders import Folder, unique_name
 from campusmeter.sinks.scratch import materialise
 
-_UNDATED = "undated"
+# What Spark calls the folder of rows with a null partition value. A table that is not split has only this part.
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
 class UnknownTable(LookupError):
@@ -36,8 +37,7 @@ class Split(NamedTuple):
     grain: Grain
 
     def part(self) -> Column:
-        first_day = self.grain.first_day(self.grain.period(F.col(self.column)))
-        return F.coalesce(first_day.cast("string"), F.lit(_UNDATED)).alias("part")
+        return F.trunc(self.column, self.grain.name).alias("part")
 
     def parts_of(self, calendar: Calendar) -> list[str]:
         first, last = self.grain.number(calendar.start), self.grain.number(calendar.end - timedelta(1))
@@ -141,7 +141,8 @@ class StoredTable:
     def _parts_holding(self, rows: DataFrame, current: _Version) -> Collection[str]:
         if not self.split:
             return current.parts
-        return {part for (part,) in rows.select(self.split.part()).distinct().collect()}
+        first_days = rows.select(self.split.part()).distinct().selectExpr("string(part)")
+        return {first_day or _UNDATED for (first_day,) in first_days.collect()}
 
     def _rows(self, version: _Version, parts: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
@@ -154,7 +155,8 @@ class StoredTable:
         parts = {part: list(folders) for part, folders in current.parts.items() if part not in replaced}
         for part, folder in self._write(rows).items():
             parts.setdefault(part, []).append(folder)
-        version = _Version(current.number + 1, rows.schema.jsonValue(), parts, current.batch if batch is None else batch)
+        last_batch = current.batch if batch is None else batch
+        version = _Version(current.number + 1, rows.schema.jsonValue(), parts, last_batch)
         self._versions.publish_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
 
     def _write(self, rows: DataFrame) -> dict[str, str]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from campusmeter.functions.text import trim_blanks, whole_number
 from campusmeter.operators.latest import last_per_key
-from campusmeter.sources.saved_files import lines_of, of_kind, records_of
+from campusmeter.sources.saved_files import lines_of, of_kind, records_of, with_parsed
 
 EXPORT_KINDS = ("roster", "usage", "job_counts")
 ROSTER_FIELDS = ("username", "email", "full_name", "department")
@@ -37,10 +37,9 @@ def parse_usage(files: DataFrame) -> DataFrame:
     piped = F.col("header").contains("|")
     fields = F.when(piped, F.split("line", r"\|")).otherwise(F.split("line", ","))
     account, login, minutes = (trim_blanks(F.get("fields", position)) for position in range(3))
+    split = with_parsed(records_of(of_kind(files, "usage")), fields=fields)
     return (
-        records_of(of_kind(files, "usage"))
-        .withColumn("fields", fields)
-        .withColumns({"account": account, "login": login, "minutes": whole_number(minutes, _MAX_DIGITS)})
+        with_parsed(split, account=account, login=login, minutes=whole_number(minutes, _MAX_DIGITS))
         .where("login <> ''")
         .withColumn("reason", F.when(F.isnull("minutes"), "the minutes are not a whole number"))
         .select("file_id", "line_no", "quarter_label", "account", "login", "minutes", "line", "reason")
@@ -49,11 +48,10 @@ def parse_usage(files: DataFrame) -> DataFrame:
 
 def parse_job_counts(files: DataFrame) -> DataFrame:
     """One row per line of cluster, ``account``, empty jobs, ``jobs`` and share, separated by blanks."""
+    lines = lines_of(of_kind(files, "job_counts")).where((trim_blanks("line") != "") & ~F.col("line").startswith("#"))
+    split = with_parsed(lines, fields=F.regexp_extract_all("line", F.lit(r"[^ \t]+"), 0))
     return (
-        lines_of(of_kind(files, "job_counts"))
-        .where((trim_blanks("line") != "") & ~F.col("line").startswith("#"))
-        .withColumn("fields", F.split(trim_blanks("line"), r"[ \t]+"))
-        .withColumns({"account": F.get("fields", 1), "jobs": whole_number(F.get("fields", 3), _MAX_DIGITS)})
+        with_parsed(split, account=F.get("fields", 1), jobs=whole_number(F.get("fields", 3), _MAX_DIGITS))
         .withColumn("reason", F.when(F.isnull("jobs"), "the job count is not a whole number"))
         .select("file_id", "line_no", "quarter_label", "account", "jobs", "line", "reason")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from campusmeter.functions import html
 from campusmeter.functions.documents import strict_json
 from campusmeter.functions.text import decimal_number, iso_date, iso_time, whole_number
-from campusmeter.sources.saved_files import lines_of, of_kind
+from campusmeter.sources.saved_files import lines_of, of_kind, with_parsed
 
 FUNDING_SOURCES = ("national", "home", "co")
 
@@ -62,12 +62,11 @@ def parse_metric_csv(files: DataFrame) -> DataFrame:
         .when(F.isnull("value"), "the value is not a number")
     )
     target, time, value = (F.get("fields", position) for position in range(3))
-    return (
-        lines_of(of_kind(files, "metric_csv"))
-        .withColumn("fields", F.split("line", ","))
-        .where(~three_fields | (value != ""))
-        .withColumns({"target": target, "sampled_at": iso_time(time), "value": decimal_number(value)})
-        .select("file_id", "line_no", "target", "sampled_at", "value", "line", reason.alias("reason"))
+    split = with_parsed(lines_of(of_kind(files, "metric_csv")), fields=F.split("line", ","))
+    samples = split.where(~three_fields | (value != ""))
+    typed = with_parsed(samples, sampled_at=iso_time(time), value=decimal_number(value))
+    return typed.select(
+        "file_id", "line_no", target.alias("target"), "sampled_at", "value", "line", reason.alias("reason")
     )
 
 
@@ -81,13 +80,9 @@ def parse_capacity_returns(files: DataFrame) -> DataFrame:
         .when(F.isnull("cores"), "the cores are not a whole number")
     )
     day, source, cores = (F.get("fields", position) for position in range(3))
-    return (
-        lines_of(distinct)
-        .where("line_no > 1")
-        .withColumn("fields", F.split("line", ","))
-        .withColumns({"day": iso_date(day), "source": source, "cores": whole_number(cores, 9)})
-        .select("file_id", "line_no", "day", "source", "cores", "line", reason.alias("reason"))
-    )
+    split = with_parsed(lines_of(distinct).where("line_no > 1"), fields=F.split("line", ","))
+    typed = with_parsed(split, day=iso_date(day), source=source, cores=whole_number(cores, 9))
+    return typed.select("file_id", "line_no", "day", "source", "cores", "line", reason.alias("reason"))
 
 
 def parse_outages(files: DataFrame) -> DataFrame:

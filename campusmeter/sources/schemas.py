@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql.types import StructType
 
 QUOTAS = (
@@ -77,6 +79,7 @@ class SchemaMismatch(ValueError):
     """A source table does not have the declared columns and types."""
 
 
+@cache
 def declared_schema(table: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[table])
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StringType
 
 from campusmeter.session import run_together
 from campusmeter.sources.schemas import check_schema, declared_schema
@@ -13,9 +14,10 @@ from campusmeter.sources.schemas import check_schema, declared_schema
 MAX_DATABASE_CONNECTIONS = 32
 
 # The column whose range divides a database table among the connections. None of them is a key that
-# one project, user or collection can dominate.
+# one project, user or collection can dominate. Project ids are hexadecimal text.
 _SPLIT_COLUMNS = {
     "instances": "created",
+    "projects": "id",
     "allocation_requests": "id",
     "user_accounts": "id",
     "directory_entries": "entry_id",
@@ -45,25 +47,28 @@ def read_tables(spark: SparkSession, source: str, *names: str, allow_extra: bool
 
 
 def _read_database(spark: SparkSession, address: str, name: str) -> DataFrame:
-    def reader(**options: str | int) -> DataFrameReader:
+    """Read a table over several connections, each taking one range of its split column."""
+
+    def reader(**options: str) -> DataFrameReader:
         return spark.read.format("jdbc").options(url=address, preferTimestampNTZ="true", fetchsize=10_000, **options)
 
-    if name not in _SPLIT_COLUMNS:
-        return reader().jdbc(address, name, predicates=_hexadecimal_ranges("id"))
-    column = _SPLIT_COLUMNS[name]
+    whole = reader(dbtable=name).load()
+    check_schema(name, whole.schema)
+    split = next(field for field in whole.schema if field.name.lower() == _SPLIT_COLUMNS[name])
+    quote = "`" if address.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
+    column = f"{quote}{split.name}{quote}"
+    if isinstance(split.dataType, StringType):
+        return reader().jdbc(address, name, predicates=_ranges(column, [f"'{digit}'" for digit in "123456789abcdef"]))
+
     low, high = reader(query=f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {name}").load().first()
     if low is None:
-        return reader(dbtable=name).load()
+        return whole
     connections = min(spark.sparkContext.defaultParallelism, MAX_DATABASE_CONNECTIONS)
     cuts = sorted({low + (high - low) * step // connections for step in range(1, connections + 1)})
     literals = [str(cut) if isinstance(cut, int) else f"'{cut}'" for cut in cuts]
     return reader().jdbc(address, name, predicates=_ranges(column, literals))
 
 
-def _hexadecimal_ranges(column: str) -> list[str]:
-    return _ranges(column, [f"'{digit:x}'" for digit in range(1, 16)])
-
-
 def _ranges(column: str, cuts: list[str]) -> list[str]:
     """Conditions that share out every row exactly once, nulls included."""
     between = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(cuts, cuts[1:])]

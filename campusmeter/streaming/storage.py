@@ -31,7 +31,11 @@ def stream_storage_latest(
 
     def update(readings: DataFrame, batch: int) -> None:
         states = readings.where(is_placed()).selectExpr(
-            *GAUGE, "extraction_date AS last_read", "1 AS readings", "allocated_capacity AS provisioned", "used_capacity AS used"
+            *GAUGE,
+            "extraction_date AS last_read",
+            "1 AS readings",
+            "allocated_capacity AS provisioned",
+            "used_capacity AS used",
         )
         run_together(
             spark,

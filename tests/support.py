@@ -15,9 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from campusmeter.session import build_session
 from campusmeter.sources.schemas import SCHEMAS
 
 
+def local_session(checkpoints: Path) -> SparkSession:
+    """A session in a zone with daylight saving, so that any result that depends on the zone shows."""
+    options = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "Australia/Sydney",
+        "spark.checkpoint.dir": str(checkpoints),
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "ERROR",
+    }
+    return build_session("local[*]", options)
+
+
 def sample_source(name: str) -> str:
     """One of the folders of sample tables."""
     return str(Path(os.environ["TEST_DATA_DIR"], name))
