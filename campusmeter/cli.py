@@ -11,31 +11,24 @@ from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
-
 from campusmeter.jobs import JOBS
 from campusmeter.plans.operations.harvest import COMMANDS, harvest
 from campusmeter.session import build_session
-from campusmeter.settings import DEFAULTS, Product, Settings
+from campusmeter.settings import DEFAULTS, MissingStart, Product, Settings
 from campusmeter.sinks.store import Store
+from campusmeter.sinks.tables import UnknownTable
+from campusmeter.sources.schemas import SchemaMismatch
 from campusmeter.streaming.feed import Feed
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    if options.action == "list":
-        for name, job in JOBS.items():
-            print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
-        return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("campusmeter").setLevel(logging.INFO)
-    spark, settings = build_session(), _settings(options)
-    if options.action == "harvest":
-        store = Store(spark, options.store)
-        result = harvest(options.command, options.source, store, settings.start, settings.today, settings)
-    else:
-        result = _run_job(spark, options, settings)
-    result.show(options.show, truncate=60)
+    try:
+        options.action(options)
+    except (MissingStart, SchemaMismatch, UnknownTable) as refusal:
+        raise SystemExit(f"campusmeter: {refusal}") from refusal
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -49,11 +42,19 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--show", type=int, default=20, metavar="N", help="how many rows of the result to print")
 
     parser = argparse.ArgumentParser(prog="campusmeter", description="Usage accounting on Spark.")
-    actions = parser.add_subparsers(dest="action", required=True)
-    actions.add_parser("list", help="list the jobs")
+    actions = parser.add_subparsers(required=True)
+    actions.add_parser("list", help="list the jobs").set_defaults(action=_list_jobs)
+
+    superseded = actions.add_parser("superseded", help="list the data folders that a store no longer needs")
+    superseded.set_defaults(action=_list_superseded)
+    superseded.add_argument("store")
+
     nightly = actions.add_parser("harvest", parents=[shared], help="bring the stored tables up to date")
+    nightly.set_defaults(action=_harvest)
     nightly.add_argument("command", choices=COMMANDS)
+
     single = actions.add_parser("run", parents=[shared], help="run one job")
+    single.set_defaults(action=_run_job)
     single.add_argument("job", choices=JOBS, metavar="JOB")
     single.add_argument(
         "--with", dest="parameters", action="append", default=[], metavar="NAME=VALUE", help="a job parameter, in TOML"
@@ -74,13 +75,31 @@ def _settings(options: argparse.Namespace) -> Settings:
     return settings.on(options.today) if options.today else settings
 
 
-def _run_job(spark: SparkSession, options: argparse.Namespace, settings: Settings) -> DataFrame:
+def _list_jobs(_: argparse.Namespace) -> None:
+    for name, job in JOBS.items():
+        print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
+
+
+def _list_superseded(options: argparse.Namespace) -> None:
+    for folder in Store(build_session(), options.store).superseded_folders():
+        print(folder)
+
+
+def _harvest(options: argparse.Namespace) -> None:
+    settings, store = _settings(options), Store(build_session(), options.store)
+    digest = harvest(options.command, options.source, store, settings.start, settings.today, settings)
+    digest.show(options.show, truncate=False)
+
+
+def _run_job(options: argparse.Namespace) -> None:
     """Run a job. One that only answers a question has its answer stored under the job's name."""
-    job = JOBS[options.job]
+    job, settings = JOBS[options.job], _settings(options)
     accepted = inspect.signature(job).parameters
     parameters = tomllib.loads("\n".join(options.parameters))
     if "feed" in parameters:
         parameters["feed"] = Feed(**parameters["feed"])
     shared = {name: value for name, value in (("store", options.store), ("settings", settings)) if name in accepted}
-    result = job(spark, options.source, **shared, **parameters)
-    return result if "store" in accepted else Store(spark, options.store).save(options.job, result)
+    result = job(build_session(), options.source, **shared, **parameters)
+    if "store" not in accepted:
+        result = Store(result.sparkSession, options.store).save(options.job, result)
+    result.show(options.show, truncate=60)

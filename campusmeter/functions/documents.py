@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"columnNameOfCorruptRecord": "fault", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def strict_json(text: Column | str, shape: str) -> Column:
+def strict_json(text: Column | str, shape: str, malformed: Callable[[Column], Column] | None = None) -> Column:
     """The text parsed as the Spark type ``shape``, or null unless all of it is JSON of that shape.
 
     On its own ``from_json`` keeps the readable parts of a mistyped document, takes an object for an
     array and ignores what follows the first value. Parsed as the member of an enclosing object, the
     document must have the right type, and must end cleanly for the member after it to be reached.
+
+    ``malformed`` can reject a document for what a type cannot express, such as the length of a list.
     """
     enclosed = F.concat(F.lit('{"document":'), text, F.lit(',"closed":true}'))
     parsed = F.from_json(enclosed, f"document {shape}, closed boolean, fault string", _STRICT)
+    # Testing the result inside a one-item array lets it be mentioned several times but parsed once.
     sound = F.filter(F.array(parsed), lambda outer: outer["closed"] & outer["fault"].isNull())
+    if malformed:
+        sound = F.filter(sound, lambda outer: ~malformed(outer["document"]).eqNullSafe(True))
     return F.get(sound, 0)["document"]
 
 

@@ -1,62 +1,36 @@
 """k-means for points whose two coordinates are shares between 0 and 1.
 
 Such points fit a fixed grid. One aggregation reduces any number of them to the occupied cells of
-that grid, and the centres are fitted to the cells. Unlike iterating over the points themselves,
-this reads them once and gives the same clusters however they are partitioned.
+that grid, and the centres are fitted to the cells by weight, so the points are not read again for
+every iteration.
 """
 
 from __future__ import annotations
 
-import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Cells along each axis, which bounds the summary at 129 x 129 rows.
-_GRID = 128
-_ATTEMPTS = 10
-_MAX_ITERATIONS = 200
+_CELLS_PER_AXIS = 128
+# A fixed layout of the cells makes the random start the same on every run and on any cluster.
+_CELL_PARTITIONS = 2
 
 
 def cluster_shares(points: DataFrame, x: str, y: str, clusters: int) -> DataFrame:
     """Add the number of each point's ``cluster``, from 0. There are fewer clusters if there are too few places."""
-    # Sums of decimals do not depend on the order in which they are added.
-    means = (F.avg(F.col(axis).cast("decimal(13,12)")).cast("double").alias(axis) for axis in (x, y))
-    cells = points.groupBy(F.floor(F.col(x) * _GRID), F.floor(F.col(y) * _GRID)).agg(*means, F.count("*").alias("n"))
-    summary = np.array(sorted(cells.select(x, y, "n").collect()), dtype=float)
-    if not len(summary):
+    if points.isEmpty():
         return points.withColumn("cluster", F.lit(0))
-    centres = _fit(summary[:, :2], summary[:, 2], clusters)
+    # Sums of decimals do not depend on the order in which they are added.
+    mean = F.array(*(F.avg(F.col(axis).cast("decimal(13,12)")).cast("double") for axis in (x, y)))
+    cells = (
+        points.groupBy(F.struct(*(F.floor(F.col(axis) * _CELLS_PER_AXIS) for axis in (x, y))).alias("cell"))
+        .agg(array_to_vector(mean).alias("features"), F.count("*").alias("weight"))
+        .repartition(_CELL_PARTITIONS, "cell")
+        .sortWithinPartitions("cell")
+    )
+    model = KMeans(k=clusters, weightCol="weight", seed=0, initSteps=3, maxIter=100).fit(cells)
+    sizes = model.summary.clusterSizes
+    centres = sorted(centre.tolist() for centre, size in zip(model.clusterCenters(), sizes) if size)
     distances = F.array(*(F.hypot(F.col(x) - centre_x, F.col(y) - centre_y) for centre_x, centre_y in centres))
     return points.withColumn("cluster", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
-
-
-def _fit(places: np.ndarray, weights: np.ndarray, clusters: int) -> list[list[float]]:
-    """The tightest centres found from several repeatable starts, in ascending order."""
-    chance = np.random.default_rng(0)
-    fits = (_settle(_scatter(places, weights, clusters, chance), places, weights) for _ in range(_ATTEMPTS))
-    return sorted(min(fits, key=lambda centres: weights @ _squared_distances(places, centres).min(axis=1)).tolist())
-
-
-def _scatter(places: np.ndarray, weights: np.ndarray, clusters: int, chance: np.random.Generator) -> np.ndarray:
-    """k-means++ seeding: each further centre is likelier to fall far from those already chosen."""
-    centres, odds = [], weights
-    while len(centres) < clusters and odds.sum() > 0:
-        centres.append(chance.choice(places, p=odds / odds.sum()))
-        odds = weights * _squared_distances(places, np.array(centres)).min(axis=1)
-    return np.array(centres)
-
-
-def _settle(centres: np.ndarray, places: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Move each centre to the mean of its places until none moves. A centre left with no place is dropped."""
-    for _ in range(_MAX_ITERATIONS):
-        nearest = _squared_distances(places, centres).argmin(axis=1)
-        members = (nearest == cluster for cluster in np.unique(nearest))
-        moved = np.array([np.average(places[own], weights=weights[own], axis=0) for own in members])
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return centres
-
-
-def _squared_distances(places: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((places[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)

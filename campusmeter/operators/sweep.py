@@ -23,13 +23,14 @@ def span_changes(spans: DataFrame, keys: Sequence[str], weights: Mapping[str, Co
     return edges.groupBy(*keys, "period").agg(*(total(sign * weight).alias(name) for name, weight in weights.items()))
 
 
+def net_changes(changes: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """The changes summed to one row per key and ``period``."""
+    return changes.groupBy(*keys, "period").agg(*(total(name).alias(name) for name in measures))
+
+
 def steps(changes: DataFrame, keys: Sequence[str], measures: Sequence[str], calendar: Calendar) -> DataFrame:
     """Each key's levels as spans, one from each change to the next or to the calendar's end."""
-    net = (
-        changes.where(F.col("period") <= calendar.last)
-        .groupBy(*keys, "period")
-        .agg(*(total(name).alias(name) for name in measures))
-    )
+    net = net_changes(changes.where(F.col("period") <= calendar.last), keys, measures)
     so_far = Window.partitionBy(*keys).orderBy("period").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return until_next(net.withColumns({name: F.sum(name).over(so_far) for name in measures}), keys, calendar)
 

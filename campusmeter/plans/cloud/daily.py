@@ -19,7 +19,7 @@ from campusmeter.operators.lifetimes import (
 from campusmeter.operators.presence import count_present, mask_where, merge_masks, only_in, with_masks
 from campusmeter.operators.ranking import top_k_per_period
 from campusmeter.operators.shaping import pivot_totals, zero_filled
-from campusmeter.operators.sweep import levels, span_changes, steps
+from campusmeter.operators.sweep import levels, net_changes, span_changes, steps
 from campusmeter.plans.cloud.common import LOAD, faculty_projects, home_projects, keyed, machine_load, reported_faculty
 from campusmeter.plans.summaries import Summary
 from campusmeter.session import run_together
@@ -37,10 +37,15 @@ PRIVATE_CELL = Summary("cloud_private_cell", split=Grain.MONTH)
 CAPACITY = Summary("cloud_capacity")
 
 
+def faculty_changes(instances: DataFrame, projects: DataFrame, days: Calendar, settings: Settings) -> DataFrame:
+    """By how many ``instances`` and ``vcpus`` each faculty's holdings rose or fell in each ``period``."""
+    changes = span_changes(alive_spans(instances, days, HELD_ON_DAY), ["project_id"], machine_load())
+    return net_changes(changes.join(faculty_projects(projects, settings), "project_id"), ["faculty"], LOAD)
+
+
 def faculty_load(instances: DataFrame, projects: DataFrame, days: Calendar, settings: Settings) -> DataFrame:
     """The ``instances`` and ``vcpus`` that each faculty's projects held, per ``period``."""
-    changes = span_changes(alive_spans(instances, days, HELD_ON_DAY), ["project_id"], machine_load())
-    return levels(changes.join(faculty_projects(projects, settings), "project_id"), ["faculty"], LOAD, days)
+    return levels(faculty_changes(instances, projects, days, settings), ["faculty"], LOAD, days)
 
 
 def faculty_quota(projects: DataFrame, requests: DataFrame, days: Calendar, settings: Settings) -> DataFrame:

@@ -8,3 +8,4 @@ FROM (
         FROM {{json_entries}} WHERE kind = 'metric_json'
     )
 )
+QUALIFY bool_and(json_array_length(point) = 2) OVER (PARTITION BY file_id)

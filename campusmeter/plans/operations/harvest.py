@@ -26,7 +26,7 @@ from campusmeter.plans.storage import capacity, gauges, ledger
 from campusmeter.plans.storage.common import by_faculty, by_family
 from campusmeter.plans.summaries import Summary, refresh_all
 from campusmeter.session import run_together
-from campusmeter.settings import DEFAULTS, Settings
+from campusmeter.settings import DEFAULTS, MissingStart, Settings
 from campusmeter.sinks.scratch import materialise
 from campusmeter.sinks.store import Store
 from campusmeter.sources.rules import Rules
@@ -135,7 +135,7 @@ def harvest(
         raise ValueError(f"the command must be one of {', '.join(COMMANDS)}, not {command!r}")
     services = COMMANDS[command]
     if start is None and not all(table.table(store).version for service in services for table in service.daily_tables):
-        raise ValueError("the first harvest into a store needs a start date")
+        raise MissingStart("the first harvest into a store needs a start date")
     names = sorted({name for service in services for name in service.reads})
     sources = dict(zip(names, read_tables(store.spark, source, *names)))
     settings = replace(settings.on(today), start=start or _first_start(store))

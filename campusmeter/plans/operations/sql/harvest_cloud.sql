@@ -3,8 +3,8 @@ WITH attributed AS MATERIALIZED (
     SELECT p.* REPLACE (allocated_faculty AS assigned_faculty)
     FROM projects p LEFT JOIN {{attribute_projects}} a ON a.project_id = p.id
 )
-SELECT table_name, column_name, count(*) AS row_count, min(dated) AS first_date, max(dated) AS last_date,
-       sum(figure)::BIGINT AS total
+SELECT table_name, column_name, count(figure) AS row_count, min(dated) AS first_date, max(dated) AS last_date,
+       coalesce(sum(figure), 0)::BIGINT AS total
 FROM (
     WITH projects AS (FROM attributed)
     UNPIVOT (
@@ -22,4 +22,7 @@ FROM (
                           FROM {{cloud_quarterly_hours}}
     ) ON COLUMNS(* EXCLUDE (table_name, dated)) INTO NAME column_name VALUE figure
 )
+FULL JOIN (
+    VALUES ('cloud_top_projects', 'vcpus'), ('cloud_private_cell', 'instances'), ('cloud_private_cell', 'vcpus')
+) possibly_empty(table_name, column_name) USING (table_name, column_name)
 GROUP BY ALL

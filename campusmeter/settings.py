@@ -19,6 +19,10 @@ FACULTIES = ("ABP", EXTERNAL, "FBE", "FoA", "FoS", "MDHS", "MGSE", "MLS", "MSE",
 NAMED_FACULTIES = tuple(faculty for faculty in FACULTIES if faculty not in (EXTERNAL, UNKNOWN))
 
 
+class MissingStart(ValueError):
+    """A daily report has no stored day to resume from, and no day to start on."""
+
+
 class Product(NamedTuple):
     """A storage product that the reports cover."""
 
@@ -51,6 +55,9 @@ class Settings:
 
     home_institution: int = 2
     custodian_role: int = 293
+    # A collection's readings count toward the request that has the collection's own number, which is
+    # usually its first. Switch this on to use the latest home request made for the collection instead.
+    readings_follow_latest_request: bool = False
     # The ledger has dated its entries since this day, so undated ones are booked on it.
     undated_grant_day: date = date(2014, 11, 14)
     products: tuple[Product, ...] = (
@@ -75,7 +82,7 @@ class Settings:
     def days(self) -> Calendar:
         """The days from ``start`` through yesterday."""
         if self.start is None:
-            raise ValueError("a daily report needs a start date")
+            raise MissingStart("a daily report needs a start date")
         return Calendar.within(Grain.DAY, self.start, self.today)
 
     @property

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campusmeter.session import run_together
 from campusmeter.sinks.exports import Exports
+from campusmeter.sinks.folders import Folder
 from campusmeter.sinks.scratch import new_scratch_path
 from campusmeter.sinks.tables import Split, StoredTable, UnknownTable
 
@@ -41,3 +42,8 @@ class Store:
     def save_all(self, **tables: DataFrame) -> list[DataFrame]:
         """``save`` several independent tables side by side."""
         return run_together(self.spark, *(partial(self.save, name, rows) for name, rows in tables.items()))
+
+    def superseded_folders(self) -> list[str]:
+        """What a retention job may delete, at a time when no run is reading or writing the store."""
+        names = Folder(self.spark, f"{self.root}/tables").names("*")
+        return [folder for name in names for folder in self.table(name).superseded_folders()]

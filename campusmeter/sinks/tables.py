@@ -22,6 +22,8 @@ from campusmeter.operators.shaping import union_all
 from campusmeter.sinks.folders import Folder, unique_name
 from campusmeter.sinks.scratch import materialise
 
+MAX_FOLDERS_PER_PART = 30
+
 # What Spark calls the folder of rows with a null partition value. A table that is not split has only this part.
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
@@ -53,6 +55,9 @@ class _Version:
     # The last batch of a stream that the table includes.
     batch: int = -1
 
+    def includes(self, batch: int | None) -> bool:
+        return batch is not None and batch <= self.batch
+
 
 class StoredTable:
     """A table of the store.
@@ -98,10 +103,14 @@ class StoredTable:
         self._publish(current, rows, current.parts)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows without rewriting any."""
+        """Add rows. A part is rewritten only once appends have scattered it over many folders."""
         current = self._current()
-        if batch is None or batch > current.batch:
-            self._publish(current, rows, (), batch)
+        if current.includes(batch):
+            return
+        scattered = [part for part, folders in current.parts.items() if len(folders) >= MAX_FOLDERS_PER_PART]
+        if scattered:
+            rows = union_all([rows, self._rows(current, scattered)])
+        self._publish(current, rows, scattered, batch)
 
     def insert_absent(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key is not stored. A stored row is never changed."""
@@ -116,7 +125,7 @@ class StoredTable:
     ) -> None:
         """Replace the parts that ``rows`` fall in by ``combine(stored, rows)``; a new table gets ``rows``."""
         current = self._current()
-        if batch is not None and batch <= current.batch:
+        if current.includes(batch):
             return
         if not current.number:
             self._publish(current, rows, (), batch)
@@ -134,6 +143,12 @@ class StoredTable:
             rows = union_all([rows, self._rows(current, touched).where(outside)])
         self._publish(current, rows, touched)
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that hold none of the table any more, or whose write was never published."""
+        in_use = {folder.split("/")[1] for folders in self._current().parts.values() for folder in folders}
+        written = Folder(self.spark, f"{self.path}/data")
+        return [f"{written.path}/{name}" for name in written.names("*") if name not in in_use]
+
     def _current(self) -> _Version:
         newest = self._versions.last_path("*.json")
         return _Version(**json.loads(self._versions.read_text(newest.rsplit("/", 1)[1]))) if newest else _Version()

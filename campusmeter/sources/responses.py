@@ -30,7 +30,11 @@ def unreadable(documents: DataFrame) -> DataFrame:
 
 def metric_documents(files: DataFrame) -> DataFrame:
     """One row per JSON metric response. Its ``document`` lists the series, or is null if unreadable."""
-    return _documents(files, "metric_json", strict_json("body", _METRICS))
+
+    def has_unpaired_sample(document: Column) -> Column:
+        return F.exists(document["datapoints"], lambda points: F.exists(points, lambda point: F.array_size(point) != 2))
+
+    return _documents(files, "metric_json", strict_json("body", _METRICS, has_unpaired_sample))
 
 
 def sample_value(point: Column) -> Column:

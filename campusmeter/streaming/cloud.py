@@ -2,37 +2,48 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campusmeter.functions.times import seconds_between
+from campusmeter.operators.calendars import Calendar, Grain
+from campusmeter.operators.sweep import levels, net_changes
 from campusmeter.plans.cloud.common import LOAD, cell_label
-from campusmeter.plans.cloud.daily import faculty_load
+from campusmeter.plans.cloud.daily import faculty_changes
 from campusmeter.settings import DEFAULTS, Settings
 from campusmeter.sinks.store import Store
 from campusmeter.sources.tables import read_table
 from campusmeter.streaming.feed import CATCH_UP, Feed
 
+_ALL_DAYS = Calendar.within(Grain.DAY, date(1970, 1, 1), date.max)
+
 
 def stream_cloud_used(
     spark: SparkSession, source: str, *, store: str | None = None, settings: Settings = DEFAULTS, feed: Feed = CATCH_UP
 ) -> DataFrame:
     """Keep each faculty's daily machines and vCPUs current as machine records arrive.
 
-    Loads add up, so each batch goes through the nightly report's own code and is added to the table.
+    Each batch is reduced to daily rises and falls by the nightly report's own code, and these are
+    added to those stored. They have no last day, so the table also grows when only the date has moved on.
     """
     projects, results, days = read_table(spark, source, "projects"), Store(spark, store), settings.days
-    table = results.table("live_cloud_used")
+    changes, table = results.table("live_cloud_changes"), results.table("live_cloud_used")
 
-    def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        both = stored.unionByName(arrived).groupBy("report_date", "faculty")
-        return both.agg(*(F.sum(name).alias(name) for name in LOAD))
+    def publish() -> None:
+        load = levels(days.from_period(changes.read(), F.col("period")), ["faculty"], LOAD, days)
+        table.replace(days.dated(load.where("instances > 0"), "report_date"))
 
     def update(instances: DataFrame, batch: int) -> None:
-        load = faculty_load(instances, projects, days, settings).where("instances > 0")
-        table.merge(days.dated(load, "report_date"), add, batch)
+        arrived = faculty_changes(instances, projects, _ALL_DAYS, settings)
+        changes.merge(arrived, lambda stored, new: net_changes(stored.unionByName(new), ["faculty"], LOAD), batch)
+        publish()
 
+    version_before = table.version
     feed.follow(feed.read(spark, source, "instances"), results, "live_cloud_used", update)
+    if table.version == version_before:
+        publish()
     return table.read()
 
 

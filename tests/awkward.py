@@ -157,7 +157,7 @@ def _saved_files() -> list[tuple]:
         "job_counts": JOB_COUNTS,
         "capacity_csv": (CAPACITY_RETURN, CAPACITY_RETURN, ERROR_PAGE, None),
         "metric_csv": (METRIC_CSV, METRIC_CSV, ERROR_PAGE, None),
-        "metric_json": (metrics, overlapping, metrics[:-9], metrics + "]", "[]", None),
+        "metric_json": (metrics, overlapping, metrics[:-9], metrics + "]", _metrics([1]), "[]", None),
         "outage_json": (outages, outages, outages[:-1], ERROR_PAGE),
         "uptime_json": (uptimes, uptimes[1:-1], '[{"service": "c", "target": 101.5}]', "[]", None),
     }

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
+
 from campusmeter.cli import main
 from campusmeter.jobs import JOBS
 from tests.support import rows_of
@@ -31,3 +33,8 @@ def test_the_answer_of_a_job_that_writes_nothing_is_stored(awkward, store):
     main(["run", "cloud_find_allocations", "--source", awkward, "--store", store.root, *parameters])
     found = rows_of(store.read("cloud_find_allocations"), "chief_investigator", "contact_email")
     assert found and all("gus@far.example" in people for people in found)
+
+
+def test_a_refusal_is_a_message_rather_than_a_traceback(awkward, store):
+    with pytest.raises(SystemExit, match="needs a start date"):
+        main(["harvest", "cloud", "--source", awkward, "--store", store.root])

@@ -142,7 +142,7 @@ def test_bad_lines_are_set_aside_with_a_reason(runs, job, table, line_numbers):
 
 
 def test_unreadable_responses_are_listed_but_an_empty_one_is_not(runs):
-    assert len(runs("read_metric_json").stored("unreadable_metric_files")) == 3
+    assert len(runs("read_metric_json").stored("unreadable_metric_files")) == 4
 
 
 def test_counts_are_reported_beside_the_findings(runs):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from datetime import date, datetime
+from html.parser import HTMLParser
 
 import pytest
 
@@ -16,7 +17,7 @@ from campusmeter.sources.saved_files import accepted, load_files, rejected
 from campusmeter.sources.schemas import SchemaMismatch, check_schema
 from campusmeter.sources.tables import read_table
 from tests.awkward import ROSTERS, USAGE
-from tests.support import assert_same_table, frame, rows_of, saved, write_source
+from tests.support import assert_same_table, database, frame, rows_of, sample_source, saved, write_source
 
 
 def test_every_difference_from_the_declared_schema_is_named(spark):
@@ -42,7 +43,8 @@ def test_landing_again_replaces_the_copy_row_for_row(spark, runs):
     first = runs("scan_sources")
     assert_same_table(scan_sources(spark, first.source, store=first.store.root).toArrow(), first.result)
     for table in CONTROL_COLUMNS:
-        assert_same_table(first.store.read(f"landed_{table}").toArrow(), read_table(spark, first.source, table).toArrow())
+        original = read_table(spark, first.source, table)
+        assert_same_table(first.store.read(f"landed_{table}").toArrow(), original.toArrow())
 
 
 def test_a_copy_that_lost_a_row_is_refused(spark, awkward, store, monkeypatch):
@@ -65,7 +67,8 @@ def test_a_replica_that_missed_a_deletion_differs_from_that_day_on(spark, tmp_pa
 
 
 def test_rules_keep_their_order_and_are_bounded(spark):
-    rows = [(3, "research_prefix", "06", "FoS"), (2, "research_prefix", "06", "MSE"), (1, "research_prefix", "1", "VAS")]
+    prefixes = {3: ("06", "FoS"), 2: ("06", "MSE"), 1: ("1", "VAS")}
+    rows = [(number, "research_prefix", *rule) for number, rule in prefixes.items()]
     loaded = rules.Rules.load(frame(spark, "site_lookups", rows))
     assert list(loaded.research_prefix.items()) == [("1", "VAS"), ("06", "MSE")]
     too_many = spark.range(rules.MAX_RULES + 1).selectExpr(
@@ -118,6 +121,43 @@ def test_availability_is_read_from_untidy_html(spark, store, tmp_path):
     assert rows_of(store.read("pages_without_service_table")) == [(2,), (3,), (4,)]
 
 
+class PageOutline(HTMLParser):
+    """A page's titles, and the cell texts of its data tables' rows."""
+
+    def __init__(self, page: str):
+        super().__init__()
+        self.titles, self.tables, self.row, self.text = [], [], [], []
+        self.feed(page)
+
+    def handle_starttag(self, tag, attributes):
+        css_class = dict(attributes).get("class")
+        if css_class == "data":
+            self.tables.append([])
+        elif tag == "tr":
+            self.row = []
+            if css_class in ("dataOdd", "dataEven"):
+                self.tables[-1].append(self.row)
+        elif tag in ("td", "th") or css_class == "dataTitle":
+            self.text = []
+            (self.titles if css_class == "dataTitle" else self.row).append(self.text)
+
+    def handle_data(self, data):
+        self.text.append(data)
+
+
+def test_availability_agrees_with_an_html_parser(spark):
+    source, expected = sample_source("sf0.01"), {}
+    pages = database(source).sql("SELECT file_id, body FROM saved_files WHERE body LIKE '%Service State Breakdowns%'")
+    for file_id, body in pages.fetchall():
+        page = PageOutline(body)
+        title = ["Service State Breakdowns" in "".join(text) for text in page.titles].index(True)
+        for row in page.tables[title - 1]:
+            host, service, *states = ("".join(text) for text in row)
+            if len(states) == 5:
+                expected[file_id, service] = (file_id, service, host, *(state.split(" ")[0] for state in states[:4]))
+    assert expected and rows_of(extract_availability(spark, source)) == sorted(expected.values())
+
+
 def test_a_very_long_page_is_read_to_its_end(spark, tmp_path):
     rows = "".join(f"<tr class=dataOdd><td>host<td>service {number}{'<td>1%' * 5}" for number in range(5_000))
     page = f"<b class=dataTitle></b><b class=dataTitle>Service State Breakdowns</b><table class=data>{rows}</table>"

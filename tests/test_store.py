@@ -66,6 +66,18 @@ def test_a_replayed_batch_is_applied_once(spark, store):
     assert rows_of(table.read()) == [(0,), (1,)]
 
 
+def test_many_appends_are_gathered_and_the_old_folders_listed(spark, store, monkeypatch):
+    monkeypatch.setattr("campusmeter.sinks.tables.MAX_FOLDERS_PER_PART", 2)
+    table = store.table("numbers")
+    for number in range(3):
+        assert store.superseded_folders() == []
+        table.append(spark.range(number, number + 1))
+    superseded = store.superseded_folders()
+    assert rows_of(table.read()) == [(0,), (1,), (2,)]
+    assert len(superseded) == 2
+    assert not any(folder in path for folder in superseded for path in table.read().inputFiles())
+
+
 def test_an_empty_split_table_keeps_its_columns(store, notes):
     table = store.table("notes", BY_MONTH)
     table.replace(notes())

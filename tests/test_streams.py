@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from random import Random
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from campusmeter.jobs import JOBS
 from campusmeter.plans.definitions import definition
+from campusmeter.settings import DEFAULTS
 from campusmeter.sinks.folders import Folder
 from campusmeter.streaming.feed import Feed
 from tests.awkward import awkward_tables
@@ -16,7 +18,7 @@ from tests.support import assert_matches_sql, database, rows_of, write_table
 
 # Each job's source table and the table that it maintains.
 STREAMS = {
-    "stream_cloud_used": ("instances", "live_cloud_used"),
+    "stream_cloud_used": ("instances", "live_cloud_changes"),
     "stream_storage_latest": ("storage_readings", "latest_storage_readings"),
     "stream_hpc_monthly_usage": ("hpc_jobs", "hpc_monthly_usage"),
     "stream_metric_merge": ("saved_files", "metric_history"),
@@ -46,6 +48,12 @@ def test_a_batch_that_is_stopped_after_its_update_counts_once(spark, awkward, st
     assert_matches_sql(catch_up(), awkward, definition(job))
 
 
+def test_running_machines_carry_into_new_days_without_new_records(spark, awkward, store):
+    job = JOBS["stream_cloud_used"]
+    job(spark, awkward, store=store.root, settings=DEFAULTS.on(date(2017, 1, 1)))
+    assert_matches_sql(job(spark, awkward, store=store.root), awkward, definition("stream_cloud_used"))
+
+
 def test_a_late_launch_shortens_and_then_withdraws_a_silence(spark, awkward, store, tmp_path):
     def deliver(name, *launches):
         machines = [{"id": time, "created": f"2018-01-{time}", "active": True} for time in launches]
@@ -64,4 +72,4 @@ def test_unusable_rows_are_set_aside(runs):
     unplaced = tables.sql("FROM storage_readings WHERE collection_id + product_code IS NULL OR extraction_date IS NULL")
     assert len(readings.stored("unplaced_storage_readings")) == len(unplaced.fetchall())
     assert len(jobs.stored("hpc_undated_jobs")) == len(tables.sql("FROM hpc_jobs WHERE job_date IS NULL").fetchall())
-    assert len(runs("stream_metric_merge").stored("unreadable_metric_deliveries")) == 3
+    assert len(runs("stream_metric_merge").stored("unreadable_metric_deliveries")) == 4
