@@ -12,6 +12,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 from campusmeter.jobs import JOBS
+from campusmeter.plans.operations.downloads import DURATIONS, date_slice, export_slices
 from campusmeter.plans.operations.harvest import COMMANDS, harvest
 from campusmeter.session import build_session
 from campusmeter.settings import DEFAULTS, MissingStart, Product, Settings
@@ -49,6 +50,13 @@ def _parser() -> argparse.ArgumentParser:
     superseded.set_defaults(action=_list_superseded)
     superseded.add_argument("store")
 
+    download = actions.add_parser("export", help="export a slice of a stored daily or quarterly table as CSV")
+    download.set_defaults(action=_export)
+    download.add_argument("store")
+    download.add_argument("table")
+    download.add_argument("--duration", choices=DURATIONS, default="year", help="how far back from today")
+    download.add_argument("--on", type=date.fromisoformat, help="a single day instead")
+
     nightly = actions.add_parser("harvest", parents=[shared], help="bring the stored tables up to date")
     nightly.set_defaults(action=_harvest)
     nightly.add_argument("command", choices=COMMANDS)
@@ -85,6 +93,12 @@ def _list_superseded(options: argparse.Namespace) -> None:
         print(folder)
 
 
+def _export(options: argparse.Namespace) -> None:
+    store, name = Store(build_session(), options.store), "on" if options.on else options.duration
+    export_slices(store, options.table, {name: date_slice(DEFAULTS.on(date.today()), options.duration, options.on)})
+    print(store.exports.latest(f"{options.table}_{name}"))
+
+
 def _harvest(options: argparse.Namespace) -> None:
     settings, store = _settings(options), Store(build_session(), options.store)
     digest = harvest(options.command, options.source, store, settings.start, settings.today, settings)

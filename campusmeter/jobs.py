@@ -33,6 +33,7 @@ _ALL = (
     allocations.cloud_allocation_history,
     allocations.cloud_project_contacts,
     allocations.cloud_find_allocations,
+    allocations.cloud_reclaimable_allocations,
     allocations.cloud_allocation_links,
     communities.project_collaboration_groups,
     communities.faculty_propagation,
@@ -71,6 +72,7 @@ _ALL = (
     newer_cluster.hpc_unlisted_logins,
     newer_cluster.hpc_attribute_usage,
     newer_cluster.hpc_user_usage,
+    newer_cluster.hpc_faculty_hours,
     newer_cluster.hpc_job_total,
     newer_cluster.hpc_committee_report,
     older_cluster.hpc_yearly_users,
@@ -94,8 +96,10 @@ _ALL = (
     checks.check_freshness,
     checks.check_domain,
     checks.check_categories,
+    checks.check_repeats,
     checks.check_lifecycle,
     links.check_references,
+    links.check_collection_faculties,
     links.check_orphans,
     profile.profile_tables,
     profile.profile_categories,

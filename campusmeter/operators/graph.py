@@ -21,6 +21,8 @@ SMALL_GRAPH_EDGES = 100_000
 
 # A via with more nodes than this is a hub, whose nodes vote in blocs rather than one by one.
 HUB_SIZE = 32
+# A node lists its hubs, so only the largest are treated as such. The result is exact either way.
+MAX_HUBS = 1_000
 
 
 def connected_groups(links: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
@@ -93,7 +95,7 @@ def spread_labels(links: DataFrame, seeds: DataFrame, waves: int, hub_size: int
     In each wave an unlabelled node takes its labelled neighbours' commonest label, the least on a
     tie. Only the previous wave can vote: an earlier neighbour would have labelled the node already.
     """
-    shared = materialise(_shared_links(links, hub_size))
+    shared = materialise(_shared_links(materialise(links), hub_size))
     labelled = [seeds.select("node", "label", F.lit(0).alias("wave"))]
     for wave in range(1, waves + 1):
         voters = shared.join(labelled[-1], "node")
@@ -110,11 +112,16 @@ def spread_labels(links: DataFrame, seeds: DataFrame, waves: int, hub_size: int
 def _shared_links(links: DataFrame, hub_size: int) -> DataFrame:
     """The links whose via has other nodes, each with the node's hubs that are ``larger`` than that via.
 
-    Two nodes may share many vias but get one vote. It is cast through their largest shared hub if
-    they have one, which is the case exactly when their lists of larger hubs have nothing in common.
+    Two nodes may share many vias but get one vote. If they share any hub, it is cast through the
+    largest: the one hub at which their lists of larger hubs have nothing in common.
     """
     sizes = links.groupBy("via").agg(F.count("*").alias("size")).where("size > 1")
-    shared = lookup(links, sizes, "via", "inner").withColumn("hub", F.col("size") > hub_size)
+    largest = sizes.where(F.col("size") > hub_size).orderBy(F.desc("size"), "via").limit(MAX_HUBS)
+    shared = (
+        lookup(links, sizes, "via", "inner")
+        .join(largest.selectExpr("via", "true AS hub"), "via", "left")
+        .fillna({"hub": False})
+    )
     largest_first = F.sort_array(F.collect_list(F.struct("size", "via")), asc=False)["via"]
     hubs = shared.where("hub").groupBy("node").agg(largest_first.alias("hubs"))
     larger = "if(hub, slice(hubs, 1, int(array_position(hubs, via)) - 1), coalesce(hubs, array())) AS larger"
@@ -122,7 +129,7 @@ def _shared_links(links: DataFrame, hub_size: int) -> DataFrame:
 
 
 def _single_votes(undecided: DataFrame, voters: DataFrame) -> DataFrame:
-    """One vote from each neighbour with whom no hub is shared. A link meets at most ``hub_size`` voters."""
+    """One vote from each neighbour with whom no hub is shared."""
     others = voters.where("NOT hub").selectExpr("via", "node AS voter", "label", "larger AS theirs")
     met = undecided.where("NOT hub").join(others, "via").where("NOT arrays_overlap(larger, theirs)")
     return met.select("node", "voter", "label").distinct().selectExpr("node", "label", "1L AS votes")

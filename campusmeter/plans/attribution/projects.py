@@ -57,27 +57,30 @@ def derived_faculties(projects: DataFrame, requests: DataFrame, directory: Direc
 def assign_faculties(projects: DataFrame, requests: DataFrame, directory: Directory, store: Store) -> DataFrame:
     """Add the missing rows to the stored assignments, and return them all.
 
-    A faculty entered by hand is taken as it is. The others are derived, and marked as ``inserted``.
+    A faculty entered by hand is taken as it is. The others are ``derived``, and stored with their
+    evidence. ``inserted`` marks the derived rows that this run added.
     """
     evidence = ["for_code", "description", "chief_investigator", "contact_email"]
     derived = derived_faculties(projects, requests, directory)
     candidates = materialise(derived.select("project_id", "assigned_faculty", "derived_faculty", *evidence))
     by_hand = projects.where("assigned_faculty IS NOT NULL").selectExpr(
-        "id AS project_id", "assigned_faculty AS allocated_faculty", "false AS inserted"
+        "id AS project_id", "assigned_faculty AS allocated_faculty", "false AS derived"
     )
     by_rule = candidates.where("assigned_faculty IS NULL").selectExpr(
-        "project_id", "derived_faculty AS allocated_faculty", "true AS inserted", *evidence
+        "project_id", "derived_faculty AS allocated_faculty", "true AS derived", *evidence
     )
     counts = candidates.agg(
         F.count("*").alias("candidates"), F.count_if(F.col("derived_faculty") != UNKNOWN).alias("with_known_faculty")
     )
     assignments = store.table(ASSIGNMENTS)
+    this_run = assignments.version + 1
+    offered = union_all([by_hand, by_rule]).withColumn("added_in", F.lit(this_run))
     run_together(
         store.spark,
-        lambda: assignments.insert_absent(union_all([by_hand, by_rule]), ["project_id"]),
+        lambda: assignments.insert_absent(offered, ["project_id"]),
         lambda: store.save("project_faculty_counts", counts),
     )
-    return assignments.read()
+    return assignments.read().withColumn("inserted", F.col("derived") & (F.col("added_in") == this_run))
 
 
 def with_assignments(projects: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -99,7 +102,8 @@ def attribute_projects(
     """Give each approved home project a faculty, never changing an assignment that exists."""
     projects, requests, directory = read_with_directory(spark, source, settings, "projects", "allocation_requests")
     assignments = assign_faculties(projects, requests, directory, Store(spark, store))
-    return assignments.select("project_id", "allocated_faculty", "inserted", "for_code")
+    new_code = F.when(F.col("inserted"), F.col("for_code")).alias("for_code")
+    return assignments.select("project_id", "allocated_faculty", "inserted", new_code)
 
 
 def faculty_assignment_drift(

@@ -2,7 +2,8 @@
 -- of each pair of texts are first recoded as one ASCII character each.
 WITH missed AS (
     SELECT text, count(*) AS occurrences
-    FROM (SELECT department FROM user_accounts WHERE service = 'hpc' UNION ALL SELECT department FROM {{hpc_read_roster}}) t
+    FROM (SELECT department FROM user_accounts WHERE service = 'hpc'
+          UNION ALL SELECT department FROM {{hpc_read_roster}}) t
     JOIN {{department_faculties}} d ON d.department IS NOT DISTINCT FROM t.department
     WHERE matched_by = 'none' AND text <> ''
     GROUP BY text

@@ -4,11 +4,13 @@ WITH typed AS (
     FROM (SELECT department FROM user_accounts UNION SELECT department FROM {{hpc_read_roster}})
 ), matched AS (
     SELECT *,
-           (SELECT arg_min(label, lookup_id) FROM site_lookups WHERE kind = 'department_alias' AND code = text) AS by_alias,
+           (SELECT arg_min(label, lookup_id) FROM site_lookups
+            WHERE kind = 'department_alias' AND code = text) AS by_alias,
            (SELECT arg_min(label, lookup_id) FROM site_lookups
             WHERE kind = 'department_contains' AND contains(text, code)) AS by_fragment
     FROM typed
 )
 SELECT department, text, coalesce(by_alias, by_fragment, 'Unknown') AS text_faculty,
-       CASE WHEN by_alias IS NOT NULL THEN 'alias' WHEN by_fragment IS NOT NULL THEN 'fragment' ELSE 'none' END AS matched_by
+       CASE WHEN by_alias IS NOT NULL THEN 'alias' WHEN by_fragment IS NOT NULL THEN 'fragment'
+            ELSE 'none' END AS matched_by
 FROM matched

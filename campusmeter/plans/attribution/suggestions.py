@@ -1,4 +1,4 @@
-"""Suggestions for the cases that the rules miss. Staff review them; no rule or assignment is changed here."""
+"""Suggestions for the cases that the rules miss. Staff decide on them; no rule or assignment is changed here."""
 
 from __future__ import annotations
 

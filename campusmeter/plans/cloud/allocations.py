@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campusmeter.functions.alive import active_in_period
 from campusmeter.functions.classify import dominant_code
 from campusmeter.functions.documents import whole_number_member
+from campusmeter.functions.numbers import or_zero
 from campusmeter.functions.text import mentions
 from campusmeter.functions.times import moment
 from campusmeter.operators.calendars import Grain
@@ -160,3 +162,25 @@ def cloud_allocation_links(spark: SparkSession, source: str) -> DataFrame:
     claims = named.select("project_id", "display_name", request_id.alias("request_id"))
     originals = requests.where("parent_request_id IS NULL").selectExpr("id AS request_id")
     return claims.join(originals, "request_id", "left_semi").select(*claims.columns)
+
+
+def cloud_reclaimable_allocations(
+    spark: SparkSession, source: str, *, settings: Settings = DEFAULTS, idle_days: int = 90
+) -> DataFrame:
+    """Approved home projects that have been ``idle`` lately, or still run machines although ``expired``."""
+    instances, projects, requests = read_tables(spark, source, "instances", "projects", "allocation_requests")
+    lately = active_in_period(moment(settings.now - timedelta(idle_days)), moment(settings.now))
+    activity = (
+        instances.where(lately)
+        .groupBy("project_id")
+        .agg(F.expr("coalesce(sum(vcpus) FILTER (WHERE active), 0) AS running_vcpus"))
+    )
+    overstaying = (F.col("running_vcpus") > 0) & (F.col("end_date") < settings.today)
+    finding = F.when(F.isnull("running_vcpus"), "idle").when(overstaying, "expired")
+    return (
+        project_contacts(projects, requests, settings)
+        .join(activity, "project_id", "left")
+        .withColumns({"finding": finding, "running_vcpus": or_zero("running_vcpus")})
+        .where("finding IS NOT NULL")
+        .select("project_id", "finding", "faculty", "contact_email", "end_date", "quota_vcpus", "running_vcpus")
+    )

@@ -9,7 +9,8 @@ WITH sightings AS (
            bool_or(NOT ours AND home_cell) AS guest
     FROM sightings GROUP BY ALL
 )
-SELECT report_date, count(*) FILTER (here AND NOT away) AS at_home_only, count(*) FILTER (away AND NOT here) AS elsewhere_only,
+SELECT report_date, count(*) FILTER (here AND NOT away) AS at_home_only,
+       count(*) FILTER (away AND NOT here) AS elsewhere_only,
        count(*) FILTER (here AND away) AS in_both, count(*) FILTER (guest) AS others_at_home
 FROM {{report_days}} LEFT JOIN users USING (report_date)
 GROUP BY ALL

@@ -10,7 +10,7 @@ WITH figures AS (
     FROM figures
 ), sections AS (
     SELECT quarter_end, section, replace(upper(faculty), 'OTHER', 'SERVICES') AS label, amount,
-           coalesce(hundredths + (2 * left_over + hundredths % 2 > whole)::INTEGER, 0)::INTEGER * 0.01 AS share
+           {{even_percent}} AS share
     FROM divided
     UNION ALL
     SELECT quarter_end, 'projects', label, amount, NULL

@@ -5,7 +5,8 @@ SELECT *,
        coalesce(created < d AND (active OR deleted > e), false) AS whole_day,
        started OR ended OR whole_day AS touches,
        touches AND NOT (started AND (ended OR deleted IS NULL)) AS lasting,
-       coalesce((created < e AND (active OR deleted > e)) OR (created < d AND d < deleted AND deleted < e), false) AS held
+       coalesce((created < e AND (active OR deleted > e))
+                OR (created < d AND d < deleted AND deleted < e), false) AS held
 FROM instances
 JOIN {{report_days}} days
   ON least(created, deleted) <= e

@@ -1,5 +1,6 @@
 -- Daily machines at home by cell and by zone, and guests in home cells.
-SELECT report_date, count(*) FILTER (home_cell) AS by_cell, count(*) FILTER (availability_zone ILIKE '%home%') AS by_zone,
+SELECT report_date, count(*) FILTER (home_cell) AS by_cell,
+       count(*) FILTER (availability_zone ILIKE '%home%') AS by_zone,
        by_cell - by_zone AS difference, count(*) FILTER (home_cell AND availability_zone IS NULL) AS cell_without_zone,
        count(*) FILTER (home_cell AND guest) AS guest_instances,
        coalesce(sum(vcpus) FILTER (home_cell AND guest), 0)::BIGINT AS guest_vcpus

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from campusmeter.functions.numbers import quotient, total
 from campusmeter.functions.text import label_of
 from campusmeter.operators.joins import lookup
-from campusmeter.operators.shaping import union_all
+from campusmeter.operators.shaping import union_all, with_percent
 from campusmeter.plans.attribution.people import Directory, is_own_address, read_with_directory, with_department_faculty
 from campusmeter.session import run_together
 from campusmeter.settings import DEFAULTS, EXTERNAL, FACULTIES, UNKNOWN, Settings
@@ -189,6 +189,12 @@ def hpc_user_usage(
     return listing
 
 
+def hpc_faculty_hours(spark: SparkSession, source: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each faculty's minutes, usage rows and whole hours per quarter, with its share of the quarter's minutes."""
+    files, directory = read_with_directory(spark, source, settings, "saved_files")
+    return with_percent(faculty_usage(account_usage(files, directory)), ["quarter_label"], "minutes")
+
+
 def hpc_job_total(
     spark: SparkSession, source: str, *, store: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

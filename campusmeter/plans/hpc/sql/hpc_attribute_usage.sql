@@ -1,7 +1,8 @@
 -- Each usage row's faculty, and the rule that decided it.
 WITH decided AS (
     SELECT u.*, text_faculty, p.faculty AS directory_faculty,
-           (SELECT arg_min(label, lookup_id) FROM site_lookups WHERE kind = 'login_override' AND code = login) AS override,
+           (SELECT arg_min(label, lookup_id) FROM site_lookups
+            WHERE kind = 'login_override' AND code = login) AS override,
            CASE WHEN starts_with(account, 'comp') THEN 'course'
                 WHEN NOT contains(email, 'unihome') THEN 'address'
                 WHEN text_faculty <> 'Unknown' THEN 'department'

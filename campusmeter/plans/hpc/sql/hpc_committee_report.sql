@@ -1,12 +1,10 @@
 -- Hours and usage rows by faculty, and each quarter's totals.
-WITH used AS MATERIALIZED {{hpc_attribute_usage}}, by_faculty AS (
-    SELECT quarter_label, faculty, coalesce(sum("minutes"), 0)::BIGINT AS total, count(login) AS usage_rows
-    FROM (SELECT DISTINCT quarter_label, unnest(list_value{{faculty_names}}) AS faculty FROM used)
-    LEFT JOIN used USING (quarter_label, faculty)
-    GROUP BY ALL
-)
-SELECT quarter_label, 'hours' AS section, faculty AS label, total // 60 AS "value" FROM by_faculty
-UNION ALL SELECT quarter_label, 'projects', faculty, usage_rows FROM by_faculty
-UNION ALL SELECT quarter_label, 'totals', 'core_hours', sum("minutes")::BIGINT // 60 FROM used GROUP BY quarter_label
-UNION ALL SELECT DISTINCT quarter_label, 'totals', 'jobs', home_jobs
-          FROM by_faculty LEFT JOIN {{hpc_job_total}} USING (quarter_label)
+WITH figures AS MATERIALIZED {{hpc_faculty_hours}}
+SELECT quarter_label, 'hours' AS section, faculty AS label, "hours" AS "value" FROM figures
+UNION ALL
+SELECT quarter_label, 'projects', faculty, usage_rows FROM figures
+UNION ALL
+SELECT quarter_label, 'totals', 'core_hours', sum("minutes")::BIGINT // 60 FROM figures GROUP BY quarter_label
+UNION ALL
+SELECT DISTINCT quarter_label, 'totals', 'jobs', home_jobs
+FROM figures LEFT JOIN {{hpc_job_total}} USING (quarter_label)

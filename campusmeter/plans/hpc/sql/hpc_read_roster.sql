@@ -3,7 +3,8 @@ WITH records AS (
     SELECT file_id, line_no, quarter_label,
            list_transform(
                regexp_extract_all(line || ',', '[ \t]*("(?:[^"]|"")*"|[^,]*)[ \t]*,', 1),
-               lambda field: trim(CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END, E' \t')
+               lambda field: trim(CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"')
+                                       ELSE field END, E' \t')
            ) AS fields
     FROM (SELECT * REPLACE (CASE line_no WHEN 1 THEN ltrim(line, chr(65279)) ELSE line END AS line) FROM {{file_lines}})
     WHERE kind = 'roster' AND line <> '' AND line NOT LIKE '#%'

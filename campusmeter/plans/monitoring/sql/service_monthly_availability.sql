@@ -1,6 +1,7 @@
 -- Cuts each service's time at every outage's and month's edge, and adds up the stretches that an outage covers.
 WITH outages AS MATERIALIZED (
-    SELECT service, planned, least(start_ms, end_ms) AS low, greatest(start_ms, end_ms) AS high FROM {{reported_outages}}
+    SELECT service, planned, least(start_ms, end_ms) AS low, greatest(start_ms, end_ms) AS high
+    FROM {{reported_outages}}
 ), edges AS (
     SELECT service, unnest([low, high]) AS edge FROM outages
     UNION

@@ -18,7 +18,8 @@ from campusmeter.session import run_together
 from campusmeter.settings import DEFAULTS, Settings
 from campusmeter.sinks.store import Store
 
-_DURATION_MONTHS = {"oneMonth": 1, "threeMonths": 3, "sixMonths": 6}
+_DURATION_MONTHS = {"oneMonth": 1, "threeMonths": 3, "sixMonths": 6, "year": 12}
+DURATIONS = (*_DURATION_MONTHS, "all")
 
 
 def date_slice(settings: Settings, duration: str = "year", on: date | None = None) -> tuple[date, date]:
@@ -31,15 +32,16 @@ def date_slice(settings: Settings, duration: str = "year", on: date | None = Non
 
 
 def export_slices(store: Store, table: str, slices: Mapping[str, tuple[date, date]]) -> DataFrame:
-    """Export each named slice of a stored daily table as ``TABLE_SLICE``, and return what the files hold.
+    """Export each named slice of a daily or quarterly table as ``TABLE_SLICE``, and return what the files hold.
 
     Raises ``UnknownTable`` for a table that is not in the store.
     """
     stored = store.read(table)
+    date_column, next_column, *_ = stored.columns
 
     def export(name: str, first: date, last: date) -> DataFrame:
-        days = stored.where(F.col("report_date").between(first, last))
-        folder = store.exports.csv(f"{table}_{name}", days, stored.columns[:2])
+        days = stored.where(F.col(date_column).between(first, last))
+        folder = store.exports.csv(f"{table}_{name}", days, [date_column, next_column])
         return store.exports.read_csv(folder, stored.schema).select(F.lit(name).alias("slice_name"), "*")
 
     return union_all(run_together(store.spark, *(partial(export, name, *days) for name, days in slices.items())))
@@ -64,7 +66,7 @@ def report_export_csv(
     store: str | None = None,
     settings: Settings = DEFAULTS,
     ending: date = date(2018, 5, 31),
-    durations: Sequence[str] = ("oneMonth", "threeMonths", "sixMonths", "year", "all"),
+    durations: Sequence[str] = DURATIONS,
     on: date | None = date(2017, 3, 15),
 ) -> DataFrame:
     """Bring the table of vCPUs in use up to date, and export its slices up to ``ending`` as CSV downloads."""

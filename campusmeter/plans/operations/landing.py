@@ -10,17 +10,9 @@ from pyspark.sql import functions as F
 from campusmeter.functions.numbers import AMOUNT, total
 from campusmeter.operators.shaping import union_all
 from campusmeter.sinks.store import Store
-from campusmeter.sources.schemas import EVENT_TIMES
+from campusmeter.sources.schemas import CONTROL_COLUMNS, EVENT_TIMES
 from campusmeter.sources.tables import read_tables
 
-# For each large table, the column whose sum shows that values arrived as well as rows.
-CONTROL_COLUMNS = {
-    "instances": "vcpus",
-    "storage_ledger": "size_gb",
-    "storage_readings": "used_capacity",
-    "hpc_jobs": "cpu_usage",
-}
-
 
 class IncompleteCopy(RuntimeError):
     """A landed table's control totals differ from its source's."""

@@ -7,8 +7,11 @@ JOIN (UNPIVOT {{cloud_quarterly_hours}} ON COLUMNS(* EXCLUDE (quarter_end)) INTO
     USING (quarter_end, unit)
 JOIN (UNPIVOT {{cloud_quarterly_users}} ON COLUMNS(* EXCLUDE (quarter_end)) INTO NAME unit VALUE cloud_users)
     USING (quarter_end, unit)
-JOIN (UNPIVOT {{hpc_quarterly_faculty}} ON COLUMNS(* EXCLUDE (quarter_label)) INTO NAME unit VALUE older_cluster_minutes)
+JOIN (
+    UNPIVOT {{hpc_quarterly_faculty}} ON COLUMNS(* EXCLUDE (quarter_label)) INTO NAME unit VALUE older_cluster_minutes
+)
     USING (quarter_label, unit)
 LEFT JOIN (
-    SELECT quarter_label, lower(label) AS unit, "value" AS newer_cluster_hours FROM {{hpc_committee_report}} WHERE section = 'hours'
+    SELECT quarter_label, lower(label) AS unit, "value" AS newer_cluster_hours
+    FROM {{hpc_committee_report}} WHERE section = 'hours'
 ) USING (quarter_label, unit)

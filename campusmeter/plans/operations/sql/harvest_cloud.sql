@@ -9,9 +9,12 @@ FROM (
     WITH projects AS (FROM attributed)
     UNPIVOT (
         SELECT 'cloud_used' AS table_name, * RENAME (report_date AS dated) FROM {{cloud_used}}
-        UNION ALL BY NAME SELECT 'cloud_allocated' AS table_name, * RENAME (report_date AS dated) FROM {{cloud_allocated}}
-        UNION ALL BY NAME SELECT 'cloud_active_users' AS table_name, * RENAME (report_date AS dated) FROM {{cloud_active_users}}
-        UNION ALL BY NAME SELECT 'cloud_top_projects' AS table_name, report_date AS dated, vcpus FROM {{cloud_top_projects}}
+        UNION ALL BY NAME SELECT 'cloud_allocated' AS table_name, * RENAME (report_date AS dated)
+                          FROM {{cloud_allocated}}
+        UNION ALL BY NAME SELECT 'cloud_active_users' AS table_name, * RENAME (report_date AS dated)
+                          FROM {{cloud_active_users}}
+        UNION ALL BY NAME SELECT 'cloud_top_projects' AS table_name, report_date AS dated, vcpus
+                          FROM {{cloud_top_projects}}
         UNION ALL BY NAME SELECT 'cloud_private_cell' AS table_name, report_date AS dated, instances, vcpus
                           FROM {{cloud_private_cell}}
         UNION ALL BY NAME SELECT 'cloud_quarterly_activity' AS table_name, * RENAME (quarter_end AS dated)

@@ -4,6 +4,7 @@ SELECT table_name, column_name, count(*) AS row_count, min(report_date) AS first
 FROM (
     FROM {{storage_figures}}
     UNION ALL SELECT 'storage_capacity', DATE '2018-07-01', * FROM (UNPIVOT {{installed_capacity}} ON COLUMNS(*))
-    UNION ALL SELECT 'storage_unallocated', report_date, unnest(['computational', 'market', 'vault']), 0 FROM {{report_days}}
+    UNION ALL SELECT 'storage_unallocated', report_date, unnest(['computational', 'market', 'vault']), 0
+              FROM {{report_days}}
 )
 GROUP BY ALL

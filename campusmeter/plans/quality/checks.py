@@ -9,14 +9,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusmeter.functions.numbers import or_zero
+from campusmeter.functions.numbers import AMOUNT, or_zero, total
 from campusmeter.functions.times import moment, seconds_between
 from campusmeter.operators.shaping import union_all
 from campusmeter.plans.cloud.common import cell_label
 from campusmeter.plans.storage.common import FACULTY_CODES
 from campusmeter.settings import DEFAULTS, FACULTIES, Settings
 from campusmeter.sinks.store import Store
-from campusmeter.sources.schemas import EVENT_TIMES
+from campusmeter.sources.schemas import CONTROL_COLUMNS, EVENT_TIMES
 from campusmeter.sources.tables import read_table, read_tables
 
 log = logging.getLogger(__name__)
@@ -74,6 +74,16 @@ def unlisted_values(name: str, table: DataFrame, column: str, allowed: Sequence)
     )
 
 
+def repeated_rows(name: str, table: DataFrame) -> DataFrame:
+    """Per month with exact repeats, the ``extra_rows`` beyond each first copy and what they add to the total."""
+    repeats = table.groupBy(*table.columns).agg((F.count("*") - 1).alias("extra")).where("extra > 0")
+    month = F.trunc(F.col(EVENT_TIMES[name]).cast("date"), "month")
+    return repeats.groupBy(F.lit(name).alias("table_name"), month.alias("month")).agg(
+        F.sum("extra").alias("extra_rows"),
+        total(F.col("extra") * F.col(CONTROL_COLUMNS[name])).cast(AMOUNT).alias("extra_total"),
+    )
+
+
 def check_freshness(
     spark: SparkSession,
     source: str,
@@ -109,6 +119,12 @@ def check_categories(
     return Store(spark, store).save("category_findings", findings)
 
 
+def check_repeats(spark: SparkSession, source: str) -> DataFrame:
+    """Rows loaded more than once into the two tables without a key. The batch reports count every copy."""
+    names = ("storage_readings", "hpc_jobs")
+    return union_all(map(repeated_rows, names, read_tables(spark, source, *names)))
+
+
 def check_lifecycle(
     spark: SparkSession, source: str, *, store: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

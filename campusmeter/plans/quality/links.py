@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusmeter.operators.shaping import union_all
+from campusmeter.plans.storage.common import FACULTY_CODES, coded_faculty
+from campusmeter.settings import DEFAULTS, Settings
 from campusmeter.sinks.scratch import materialise
 from campusmeter.sinks.store import Store
 from campusmeter.sources.tables import read_tables
@@ -74,3 +76,30 @@ def check_orphans(spark: SparkSession, source: str, *, store: str | None = None)
     requested = contacts.join(orphans, "project_id", "left_semi")
     unrequested = orphans.join(requests.select("project_id").distinct(), "project_id", "left_anti")
     return union_all([requested, unrequested.selectExpr("project_id", "false AS has_request")])
+
+
+def check_collection_faculties(spark: SparkSession, source: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Collections whose requests name no faculty or several, so that the storage reports may each file them elsewhere.
+
+    A collection that only other institutions have requested is External and needs no faculty.
+    """
+    collections, requests = read_tables(spark, source, "storage_collections", "storage_requests")
+    elsewhere = F.col("institution_code") != settings.home_institution
+    named = F.when(F.col("faculty_code").isin(*FACULTY_CODES), coded_faculty())
+    claims = requests.groupBy("collection_id").agg(
+        F.count("*").alias("requests"),
+        F.count_if(elsewhere).alias("external_requests"),
+        F.sort_array(F.collect_set(named)).alias("faculties"),
+    )
+    finding = (
+        F.when(F.isnull("requests"), "no_request")
+        .when(F.array_size("faculties") > 1, "several_faculties")
+        .when((F.array_size("faculties") == 0) & (F.col("external_requests") < F.col("requests")), "no_faculty")
+    )
+    return (
+        collections.selectExpr("id AS collection_id", "name AS collection_name")
+        .join(claims, "collection_id", "left")
+        .withColumns({"finding": finding, "faculties": F.concat_ws(" ", "faculties")})
+        .where("finding IS NOT NULL")
+        .select("collection_id", "collection_name", "finding", "faculties")
+    )

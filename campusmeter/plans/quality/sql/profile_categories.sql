@@ -18,6 +18,5 @@ WITH counted AS (
            row_count * 10000 // whole AS hundredths, row_count * 10000 % whole AS left_over
     FROM counted
 )
-SELECT table_name, column_name, written AS "value", row_count,
-       ((hundredths + (2 * left_over + hundredths % 2 > whole)::INTEGER)::INTEGER * 0.01)::DECIMAL(5, 2) AS "percent"
+SELECT table_name, column_name, written AS "value", row_count, {{even_percent}} AS "percent"
 FROM divided

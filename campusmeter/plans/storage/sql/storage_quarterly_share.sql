@@ -1,7 +1,8 @@
 -- Each faculty's use and share as each of the last five quarters' last day began.
 WITH held AS (
     SELECT quarter_label, collection_id, sum(used_capacity) AS used
-    FROM {{gauge_readings}} JOIN {{report_quarters}} quarters ON extraction_date < quarter_end AND quarter_end <= superseded
+    FROM {{gauge_readings}}
+    JOIN {{report_quarters}} quarters ON extraction_date < quarter_end AND quarter_end <= superseded
     WHERE product IS NOT NULL
     GROUP BY ALL
     HAVING used > 0
@@ -28,6 +29,5 @@ WITH held AS (
            (used * 1000000)::HUGEINT // whole AS hundredths, (used * 1000000)::HUGEINT % whole AS left_over
     FROM totals
 )
-SELECT quarter_label, faculty, used::DECIMAL(25, 2) AS used,
-       (coalesce(hundredths + (2 * left_over + hundredths % 2 > whole)::INTEGER, 0)::INTEGER * 0.01)::DECIMAL(5, 2) AS "percent"
+SELECT quarter_label, faculty, used::DECIMAL(25, 2) AS used, {{even_percent}} AS "percent"
 FROM divided

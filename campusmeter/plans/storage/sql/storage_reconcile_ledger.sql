@@ -1,6 +1,7 @@
 -- Each gauge's latest readings against its balance.
 SELECT *, CASE WHEN last_read IS NULL THEN 'never_read' WHEN "granted" IS NULL THEN 'not_granted'
-               WHEN used > "granted" THEN 'over_used' WHEN provisioned <> "granted" THEN 'mismatch' ELSE 'ok' END AS status
+               WHEN used > "granted" THEN 'over_used' WHEN provisioned <> "granted" THEN 'mismatch'
+               ELSE 'ok' END AS status
 FROM (
     SELECT collection_id, product_code, coalesce(sum(size_gb), 0)::DECIMAL(25, 2) AS "granted"
     FROM {{ledger_entries}}

@@ -38,7 +38,7 @@ class Summary:
         return store.table(self.name, Split(self.date_column, self.split) if self.split else None)
 
     def pending(self, store: Store, settings: Settings) -> Calendar:
-        """The complete periods that a refresh has to compute, judged from the table itself.
+        """The complete periods that a refresh has to compute, according to the table itself.
 
         A daily table resumes *at* its last day, to pick up rows that reached the source just after
         that day was stored. A stored quarter has been reported to the committee and is final.

@@ -17,9 +17,12 @@ _SESSION_OPTIONS = {
     # small, and otherwise splits the partitions of hot join keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The reports share many stages; the default of 100 entries would have them compiled again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With one session per application, a class loader per session only slows the compiling of stages.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -74,6 +74,14 @@ EVENT_TIMES = {
     "hpc_jobs": "job_date",
 }
 
+# For the same tables, the column whose sum shows that values agree as well as row counts.
+CONTROL_COLUMNS = {
+    "instances": "vcpus",
+    "storage_ledger": "size_gb",
+    "storage_readings": "used_capacity",
+    "hpc_jobs": "cpu_usage",
+}
+
 
 class SchemaMismatch(ValueError):
     """A source table does not have the declared columns and types."""

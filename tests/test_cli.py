@@ -8,7 +8,7 @@ import pytest
 
 from campusmeter.cli import main
 from campusmeter.jobs import JOBS
-from tests.support import rows_of
+from tests.support import exported_rows, rows_of
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -38,3 +38,8 @@ def test_the_answer_of_a_job_that_writes_nothing_is_stored(awkward, store):
 def test_a_refusal_is_a_message_rather_than_a_traceback(awkward, store):
     with pytest.raises(SystemExit, match="needs a start date"):
         main(["harvest", "cloud", "--source", awkward, "--store", store.root])
+
+
+def test_one_day_of_a_stored_table_can_be_exported(runs, capsys):
+    main(["export", runs("cloud_quarterly_activity").store.root, "cloud_quarterly_activity", "--on", "2017-03-31"])
+    assert [line[0] for line in exported_rows(capsys.readouterr().out.strip())] == ["quarter_end", "2017-03-31"]

@@ -78,7 +78,8 @@ def test_assignments_stand_when_the_evidence_changes(spark, runs, tmp_path):
     first = runs("attribute_projects")
     assert any(row["inserted"] and row["allocated_faculty"] != "Unknown" for row in first.rows)
     without_directory = write_source(tmp_path, **awkward_tables() | {"directory_entries": []})
-    assert_same_table(attribute_projects(spark, without_directory, store=first.store.root).toArrow(), first.result)
+    unchanged = sorted((row["project_id"], row["allocated_faculty"], False, None) for row in first.rows)
+    assert rows_of(attribute_projects(spark, without_directory, store=first.store.root)) == unchanged
 
 
 def test_a_first_harvest_needs_a_start(awkward, store):

@@ -10,11 +10,11 @@ import pytest
 
 from campusmeter.plans.cloud.comparisons import reconcile_copies
 from campusmeter.plans.monitoring.availability import extract_availability
-from campusmeter.plans.operations.landing import CONTROL_COLUMNS, IncompleteCopy, scan_sources
+from campusmeter.plans.operations.landing import IncompleteCopy, scan_sources
 from campusmeter.sinks.store import Store
 from campusmeter.sources import cluster_exports, rules
 from campusmeter.sources.saved_files import accepted, load_files, rejected
-from campusmeter.sources.schemas import SchemaMismatch, check_schema
+from campusmeter.sources.schemas import CONTROL_COLUMNS, SchemaMismatch, check_schema
 from campusmeter.sources.tables import read_table
 from tests.awkward import ROSTERS, USAGE
 from tests.support import assert_same_table, database, frame, rows_of, sample_source, saved, write_source
