@@ -96,11 +96,12 @@ def spread_labels(links: DataFrame, seeds: DataFrame, waves: int, hub_size: int
     tie. Only the previous wave can vote: an earlier neighbour would have labelled the node already.
     """
     shared = materialise(_shared_links(materialise(links), hub_size))
+    ballots = [_single_votes] if shared.where("hub").isEmpty() else [_single_votes, _bloc_votes]
     labelled = [seeds.select("node", "label", F.lit(0).alias("wave"))]
     for wave in range(1, waves + 1):
         voters = shared.join(labelled[-1], "node")
         undecided = shared.join(union_all(labelled), "node", "left_anti")
-        votes = union_all([_single_votes(undecided, voters), _bloc_votes(undecided, voters)])
+        votes = union_all(ballot(undecided, voters) for ballot in ballots)
         tallies = votes.groupBy("node", "label").agg(F.sum("votes").alias("votes"))
         winners = tallies.groupBy("node").agg(F.min(F.struct(-F.col("votes"), "label"))["label"].alias("label"))
         labelled.append(materialise(winners.withColumn("wave", F.lit(wave))))

@@ -96,11 +96,11 @@ def alive_spans(instances: DataFrame, calendar: Calendar, *rules: Rule) -> DataF
         for rule in rules
         for first, last in rule.spans
     )
-    marked = instances.where(_near(calendar)).withColumns(marks)
+    marked = instances.where(may_count(calendar)).withColumns(marks)
     return clip(marked.select(*instances.columns, F.expr(f"inline(array({spans}))")), calendar)
 
 
-def _near(calendar: Calendar) -> Column:
+def may_count(calendar: Calendar) -> Column:
     """A plain condition that every rule implies. It reaches the scan, so a short report skips old files."""
     created, deleted = F.col("created"), F.col("deleted")
     start, end = moment(calendar.start), moment(calendar.end)

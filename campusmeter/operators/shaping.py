@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campusmeter.functions.numbers import percent_of
@@ -33,12 +33,17 @@ def zero_filled(rows: DataFrame, calendar: Calendar, measures: Sequence[str], **
     return with_blanks(rows, calendar, **domains).groupBy("period", *domains).agg(*sums)
 
 
+def label_columns(category: str, labels: Sequence[str], measure: str) -> dict[str, Column]:
+    """For each label, a column named in lower case that holds the measure on that label's rows only."""
+    kind, value = F.col(category), F.col(measure)
+    return {label.lower(): F.when(kind == label, value) for label in labels}
+
+
 def pivot_totals(
     rows: DataFrame, calendar: Calendar, category: str, labels: Sequence[str], measure: str, **domains: Sequence
 ) -> DataFrame:
-    """Like ``zero_filled``, with the measure split into one column per label, named in lower case."""
-    kind, value = F.col(category), F.col(measure)
-    columns = {label.lower(): F.when(kind == label, value) for label in labels}
+    """Like ``zero_filled``, with the measure split into one column per label."""
+    columns = label_columns(category, labels, measure)
     return zero_filled(rows.withColumns(columns), calendar, list(columns), **domains)
 
 

@@ -22,11 +22,10 @@ from campusmeter.operators.shaping import pivot_totals, zero_filled
 from campusmeter.operators.sweep import levels, net_changes, span_changes, steps
 from campusmeter.plans.cloud.common import LOAD, faculty_projects, home_projects, keyed, machine_load, reported_faculty
 from campusmeter.plans.summaries import Summary
-from campusmeter.session import run_together
 from campusmeter.settings import DEFAULTS, FACULTIES, UNKNOWN, Settings
+from campusmeter.sinks.parsed import save_parsed
 from campusmeter.sinks.store import Store
 from campusmeter.sources.responses import FUNDING_SOURCES, parse_capacity_returns
-from campusmeter.sources.saved_files import accepted, rejected
 from campusmeter.sources.tables import read_table, read_tables
 
 USED = Summary("cloud_used")
@@ -182,11 +181,6 @@ def cloud_capacity(
     spark: SparkSession, source: str, *, store: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Daily cores per funding source, from the sites' CSV returns. Invalid lines are set aside."""
-    lines = parse_capacity_returns(read_table(spark, source, "saved_files"))
     results = Store(spark, store)
-    capacity, _ = run_together(
-        spark,
-        lambda: CAPACITY.refresh(results, settings, lambda days, _: cores_by_funding(accepted(lines), days)),
-        lambda: results.save("cloud_capacity_rejects", rejected(lines)),
-    )
-    return capacity
+    returns = save_parsed(results, "cloud_capacity", parse_capacity_returns(read_table(spark, source, "saved_files")))
+    return CAPACITY.refresh(results, settings, lambda days, _: cores_by_funding(returns, days))

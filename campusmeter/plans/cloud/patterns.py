@@ -90,5 +90,5 @@ def project_usage_clusters(
         F.avg("short_share").alias("short_share"),
         F.avg("long_share").alias("long_share"),
     )
-    Store(spark, store).save("project_usage_cluster_centres", centres)
-    return segments
+    stored, _ = Store(spark, store).save_all(project_usage_clusters=segments, project_usage_cluster_centres=centres)
+    return stored

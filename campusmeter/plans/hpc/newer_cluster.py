@@ -12,6 +12,7 @@ from campusmeter.operators.shaping import union_all, with_percent
 from campusmeter.plans.attribution.people import Directory, is_own_address, read_with_directory, with_department_faculty
 from campusmeter.session import run_together
 from campusmeter.settings import DEFAULTS, EXTERNAL, FACULTIES, UNKNOWN, Settings
+from campusmeter.sinks.parsed import save_parsed
 from campusmeter.sinks.scratch import materialise
 from campusmeter.sinks.store import Store
 from campusmeter.sources.cluster_exports import EXPORT_KINDS, ROSTER_FIELDS, parse_job_counts, parse_roster, parse_usage
@@ -125,15 +126,13 @@ def hpc_read_roster(spark: SparkSession, source: str, *, store: str | None = Non
 def hpc_read_usage(spark: SparkSession, source: str, *, store: str | None = None) -> DataFrame:
     """The cluster's usage exports as typed rows, with the bad lines set aside."""
     lines = parse_usage(read_table(spark, source, "saved_files"))
-    Store(spark, store).save("hpc_usage_rejects", rejected(lines))
-    return accepted(lines)
+    return save_parsed(Store(spark, store), "hpc_usage", lines)
 
 
 def hpc_read_job_counts(spark: SparkSession, source: str, *, store: str | None = None) -> DataFrame:
     """The cluster's job-count exports as typed rows, with the bad lines set aside."""
     lines = parse_job_counts(read_table(spark, source, "saved_files"))
-    Store(spark, store).save("hpc_job_count_rejects", rejected(lines))
-    return accepted(lines)
+    return save_parsed(Store(spark, store), "hpc_job_count", lines)
 
 
 def hpc_unlisted_logins(spark: SparkSession, source: str) -> DataFrame:

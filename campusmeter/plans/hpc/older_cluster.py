@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from campusmeter.functions.numbers import quotient
 from campusmeter.functions.text import mentions
 from campusmeter.operators.calendars import Calendar, clip, each_period
-from campusmeter.operators.shaping import pivot_totals, union_all, unpivot_labels, zero_filled
+from campusmeter.operators.shaping import label_columns, union_all, unpivot_labels, zero_filled
 from campusmeter.plans.attribution.people import Directory, read_with_directory, with_department_faculty
 from campusmeter.settings import DEFAULTS, EXTERNAL, FACULTIES, UNKNOWN, Settings
-from campusmeter.sinks.scratch import materialise
 from campusmeter.sinks.store import Store
 from campusmeter.sources.tables import read_tables
 
@@ -88,11 +87,9 @@ def hpc_quarterly_faculty(
     jobs, accounts, directory = read_with_directory(spark, source, settings, "hpc_jobs", "user_accounts")
     quarters, results, counts = settings.quarters, Store(spark, store), ["active_users", "jobs"]
     jobs_per_day = jobs.groupBy("job_date").agg(F.count("*").alias("jobs"))
-    figures = materialise(
-        union_all([faculty_minutes(jobs, accounts, directory, quarters), _in_quarters(jobs_per_day, quarters)])
-    )
-    minutes = pivot_totals(figures, quarters, "faculty", FACULTIES, "minutes")
-    wide = minutes.join(zero_filled(figures, quarters, counts), "period")
+    figures = union_all([faculty_minutes(jobs, accounts, directory, quarters), _in_quarters(jobs_per_day, quarters)])
+    minutes = label_columns("faculty", FACULTIES, "minutes")
+    wide = zero_filled(figures.withColumns(minutes), quarters, [*minutes, *counts])
     report = results.save("hpc_quarterly_faculty", quarters.labelled(wide))
     lines = unpivot_labels(report, ["quarter_label"], [*FACULTIES, *counts], "label", "value")
     results.exports.tsv("hpc_quarterly_faculty", lines, [F.col("label").isin(counts), "label"], by=["quarter_label"])

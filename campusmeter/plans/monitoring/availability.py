@@ -13,7 +13,7 @@ from campusmeter.operators.latest import last_per_key
 from campusmeter.settings import DEFAULTS, Settings
 from campusmeter.sinks.scratch import materialise
 from campusmeter.sinks.store import Store
-from campusmeter.sources.responses import availability_documents, parse_outages, unreadable, uptime_documents
+from campusmeter.sources.responses import availability_documents, parse_outages, uptime_documents
 from campusmeter.sources.tables import read_table
 
 # A service's row has these cells, and a last one for time in an undetermined state.
@@ -92,8 +92,11 @@ def _daily_pieces(outages: DataFrame, months: Calendar) -> DataFrame:
 def extract_availability(spark: SparkSession, source: str, *, store: str | None = None) -> DataFrame:
     """Each service's state percentages from saved HTML reports. Pages without a service table are listed."""
     pages = materialise(availability_documents(read_table(spark, source, "saved_files")))
-    Store(spark, store).save("pages_without_service_table", unreadable(pages))
-    return service_states(pages)
+    states, _ = Store(spark, store).save_all(
+        service_states=service_states(pages),
+        pages_without_service_table=pages.where("document IS NULL").select("file_id"),
+    )
+    return states
 
 
 def outage_hours(spark: SparkSession, source: str, *, settings: Settings = DEFAULTS) -> DataFrame:

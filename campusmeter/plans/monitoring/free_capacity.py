@@ -5,22 +5,21 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusmeter.functions.text import label_of
 from campusmeter.functions.times import epoch_seconds, moment, months_before
 from campusmeter.settings import DEFAULTS, Settings
+from campusmeter.sinks.parsed import save_parsed
 from campusmeter.sinks.store import Store
 from campusmeter.sources.responses import (
     metric_documents,
-    metric_samples,
     parse_metric_csv,
+    parse_metric_json,
     sample_time,
     sample_value,
-    unreadable,
 )
-from campusmeter.sources.saved_files import accepted, rejected
 from campusmeter.sources.tables import read_table
 
 # The home cells as the metrics name them, and as the charts do.
@@ -41,10 +40,9 @@ def look_back_start(now: datetime, look_back: str) -> datetime:
     return months_before(now, _LOOK_BACK_MONTHS[look_back])
 
 
-def with_series_key(rows: DataFrame, memory_mb: int, titles: Mapping[str, str]) -> DataFrame:
-    """Keep the rows whose ``target`` is a titled cell's capacity for that size, adding the title."""
-    keys = {f"cell.{cell}.capacity_{memory_mb}": title for cell, title in titles.items()}
-    return rows.where(F.col("target").isin(*keys)).withColumn("series_key", label_of("target", keys))
+def series_key(memory_mb: int, titles: Mapping[str, str]) -> Column:
+    """The title of a ``target`` that is a titled cell's capacity for that size; null for any other."""
+    return label_of("target", {f"cell.{cell}.capacity_{memory_mb}": title for cell, title in titles.items()})
 
 
 def chart_points(series: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -70,16 +68,14 @@ def _as_responses(charts: DataFrame) -> DataFrame:
 
 def read_metric_json(spark: SparkSession, source: str, *, store: str | None = None) -> DataFrame:
     """Saved JSON metric responses as one typed row per sample. Unreadable responses are listed."""
-    documents = metric_documents(read_table(spark, source, "saved_files"))
-    Store(spark, store).save("unreadable_metric_files", unreadable(documents))
-    return metric_samples(documents).drop("saved_at")
+    samples = parse_metric_json(read_table(spark, source, "saved_files")).drop("saved_at")
+    return save_parsed(Store(spark, store), "metric_json", samples)
 
 
 def read_metric_csv(spark: SparkSession, source: str, *, store: str | None = None) -> DataFrame:
     """Saved CSV metric responses as one typed row per sample that has a value. Bad lines are set aside."""
     lines = parse_metric_csv(read_table(spark, source, "saved_files"))
-    Store(spark, store).save("metric_csv_rejects", rejected(lines))
-    return accepted(lines)
+    return save_parsed(Store(spark, store), "metric_csv", lines)
 
 
 def capacity_series_json(
@@ -95,8 +91,9 @@ def capacity_series_json(
     """Chart series of the home cells' free capacity. Gaps are left out rather than filled."""
     documents = metric_documents(read_table(spark, source, "saved_files"))
     listed = documents.select("file_id", F.posexplode_outer("document").alias("series_pos", "series"))
-    series = with_series_key(listed.select("file_id", "series_pos", "series.*"), memory_mb, titles)
-    cleaned = chart_points(series, look_back_start(settings.now, look_back), settings.now)
+    series = listed.select("file_id", "series_pos", "series.*").withColumn("series_key", series_key(memory_mb, titles))
+    charted = series.where("series_key IS NOT NULL")
+    cleaned = chart_points(charted, look_back_start(settings.now, look_back), settings.now)
     results = Store(spark, store)
     charts = results.save("capacity_charts", cleaned.select("file_id", "series_pos", "series_key", "points"))
     results.exports.json("capacity_series_json", _as_responses(charts))
@@ -117,11 +114,11 @@ def capacity_series_csv(
     """A headerless download of the home cells' free capacity, without empty samples. Bad lines are set aside."""
     lines = parse_metric_csv(read_table(spark, source, "saved_files"))
     recent = F.col("sampled_at").between(moment(look_back_start(settings.now, look_back)), moment(settings.now))
-    wanted = with_series_key(accepted(lines), memory_mb, titles).where(recent)
+    keyed = lines.withColumn("series_key", series_key(memory_mb, titles))
+    relevant = keyed.where(F.isnotnull("reason") | (F.isnotnull("series_key") & recent))
     results = Store(spark, store)
-    samples, _ = results.save_all(
-        capacity_samples=wanted.select("file_id", "line_no", "series_key", "sampled_at", "value"),
-        metric_csv_rejects=rejected(lines),
+    samples = save_parsed(results, "capacity_series", relevant).select(
+        "file_id", "line_no", "series_key", "sampled_at", "value"
     )
     download = samples.select("series_key", "sampled_at", "value")
     results.exports.csv("capacity_series_csv", download, download.columns, header=False)

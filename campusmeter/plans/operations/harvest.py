@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType
 
+from campusmeter.operators.calendars import Calendar
+from campusmeter.operators.lifetimes import may_count
 from campusmeter.operators.shaping import union_all
 from campusmeter.plans.attribution.people import Directory
 from campusmeter.plans.attribution.projects import assign_faculties, with_assignments
@@ -24,9 +26,9 @@ from campusmeter.plans.cloud.quarterly import CLOUD_TABLES, quarterly_reports
 from campusmeter.plans.quality.checks import cell_changes, product_changes, record_freshness
 from campusmeter.plans.storage import capacity, gauges, ledger
 from campusmeter.plans.storage.common import by_faculty, by_family
-from campusmeter.plans.summaries import Summary, refresh_all
+from campusmeter.plans.summaries import Summary, furthest_behind, refresh_all
 from campusmeter.session import run_together
-from campusmeter.settings import DEFAULTS, MissingStart, Settings
+from campusmeter.settings import DEFAULTS, Settings
 from campusmeter.sinks.scratch import materialise
 from campusmeter.sinks.store import Store
 from campusmeter.sources.rules import Rules
@@ -34,37 +36,47 @@ from campusmeter.sources.tables import read_tables
 
 RUN_LOG = "harvest_runs"
 
+_FEW_DAYS = 92
+
 Tables = dict[Summary, DataFrame]
 
 
-def _harvest_cloud(sources: Mapping[str, DataFrame], store: Store, settings: Settings) -> Tables:
+def _harvest_cloud(sources: Mapping[str, DataFrame], days: Calendar, store: Store, settings: Settings) -> Tables:
     instances, projects, requests, accounts = (sources[name] for name in CLOUD_TABLES)
     lookups = sources["site_lookups"]
-    rules, *_ = run_together(
+    machines, rules, *_ = run_together(
         store.spark,
+        lambda: _machines_for(instances, days),
         lambda: Rules.load(lookups),
-        lambda: record_freshness(store, {"instances": instances}, daily.USED.pending(store, settings).start),
+        lambda: record_freshness(store, {"instances": instances}, days.start),
         lambda: store.save("cell_findings", cell_changes(instances, lookups)),
     )
     directory = Directory(sources["directory_entries"], rules, settings)
     attributed = with_assignments(projects, assign_faculties(projects, requests, directory, store))
     reports = {
-        daily.PRIVATE_CELL: partial(daily.private_cell_load, instances, attributed),
-        daily.TOP_PROJECTS: partial(daily.largest_projects, instances, projects),
-        daily.ACTIVE_USERS: partial(daily.users_by_location, instances, projects),
-        daily.USED: partial(daily.vcpus_in_use, instances, attributed),
+        daily.PRIVATE_CELL: partial(daily.private_cell_load, machines, attributed),
+        daily.TOP_PROJECTS: partial(daily.largest_projects, machines, projects),
+        daily.ACTIVE_USERS: partial(daily.users_by_location, machines, projects),
+        daily.USED: partial(daily.vcpus_in_use, machines, attributed),
         daily.ALLOCATED: partial(daily.vcpus_granted, attributed, requests),
         **quarterly_reports(instances, attributed, requests, accounts, directory, store),
     }
     return refresh_all(store, settings, reports)
 
 
-def _harvest_storage(sources: Mapping[str, DataFrame], store: Store, settings: Settings) -> Tables:
+def _machines_for(instances: DataFrame, days: Calendar) -> DataFrame:
+    """The few machines that matter to a few days lie all over the table, so pick them out once for all reports."""
+    if len(days) > _FEW_DAYS:
+        return instances
+    return materialise(instances.where(may_count(days)).drop("id", "availability_zone"))
+
+
+def _harvest_storage(sources: Mapping[str, DataFrame], days: Calendar, store: Store, settings: Settings) -> Tables:
     store.save("product_findings", product_changes(sources["site_lookups"]))
     granted, measured = run_together(
         store.spark,
         lambda: _harvest_grants(sources, store, settings),
-        lambda: _harvest_gauges(sources, store, settings),
+        lambda: _harvest_gauges(sources, days, store, settings),
     )
     return granted | measured
 
@@ -81,15 +93,14 @@ def _harvest_grants(sources: Mapping[str, DataFrame], store: Store, settings: Se
     return tables | {capacity.CAPACITY: installed} | refresh_all(store, settings, {capacity.UNALLOCATED: headroom})
 
 
-def _harvest_gauges(sources: Mapping[str, DataFrame], store: Store, settings: Settings) -> Tables:
-    """Four tables from one pass over the readings, reaching back as far as the one most behind."""
+def _harvest_gauges(sources: Mapping[str, DataFrame], days: Calendar, store: Store, settings: Settings) -> Tables:
+    """Four tables from one pass over the readings."""
     layouts = {
         gauges.USED: (by_family, "used"),
         gauges.UNUSED: (by_family, "unused"),
         gauges.USED_BY_FACULTY: (by_faculty, "used"),
         gauges.UNUSED_BY_FACULTY: (by_faculty, "unused"),
     }
-    days = max(run_together(store.spark, *(partial(summary.pending, store, settings) for summary in layouts)), key=len)
     readings, requests = sources["storage_readings"], sources["storage_requests"]
     amounts = materialise(gauges.faculty_levels(readings, requests, ["used", "unused"], days, settings))
     reports = {summary: partial(layout, amounts, measure) for summary, (layout, measure) in layouts.items()}
@@ -99,7 +110,7 @@ def _harvest_gauges(sources: Mapping[str, DataFrame], store: Store, settings: Se
 class _Service(NamedTuple):
     reads: Sequence[str]
     daily_tables: Sequence[Summary]
-    run: Callable[[Mapping[str, DataFrame], Store, Settings], Tables]
+    run: Callable[[Mapping[str, DataFrame], Calendar, Store, Settings], Tables]
 
 
 _CLOUD = _Service(
@@ -128,27 +139,26 @@ def harvest(
 ) -> DataFrame:
     """Harvest ``cloud``, ``storage`` or ``all`` through the day before ``today``, and return the ``digest``.
 
-    ``start`` is the first day of tables that do not exist yet, so only a first run needs it. A
-    missing start or a source that is not as declared stops the run before anything is written.
+    ``start`` is the first day of tables that have no rows yet. Before anything is written, a first
+    run without it raises ``MissingStart``, and a source that is not as declared ``SchemaMismatch``.
     """
     if command not in COMMANDS:
         raise ValueError(f"the command must be one of {', '.join(COMMANDS)}, not {command!r}")
     services = COMMANDS[command]
-    if start is None and not all(table.table(store).version for service in services for table in service.daily_tables):
-        raise MissingStart("the first harvest into a store needs a start date")
+    settings = replace(settings.on(today), start=start or _first_start(store))
+    pending = [furthest_behind(store, settings, service.daily_tables) for service in services]
     names = sorted({name for service in services for name in service.reads})
     sources = dict(zip(names, read_tables(store.spark, source, *names)))
-    settings = replace(settings.on(today), start=start or _first_start(store))
 
     tables: Tables = {}
-    for service in services:
-        tables |= service.run(sources, store, settings)
+    for service, days in zip(services, pending):
+        tables |= service.run(sources, days, store, settings)
     _record_run(store, command, source, start, settings)
     return digest(tables)
 
 
 def _first_start(store: Store) -> date | None:
-    """Where earlier runs began, for a table that exists but has no row to resume from."""
+    """Where earlier runs began, for a table that still has no row to resume from."""
     runs = store.table(RUN_LOG)
     return runs.read().agg(F.min("start")).first()[0] if runs.version else None
 
@@ -165,7 +175,7 @@ def _record_run(store: Store, command: str, source: str, start: date | None, set
         F.lit(settings.rebuild_days).alias("rebuild_days"),
         F.current_timestamp().alias("finished_at"),
     )
-    runs.upsert(entry, ["run"])
+    runs.append(entry)
 
 
 def digest(tables: Tables) -> DataFrame:

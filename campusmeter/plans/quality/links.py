@@ -69,13 +69,14 @@ def check_orphans(spark: SparkSession, source: str, *, store: str | None = None)
     defaults = accounts.selectExpr("default_project AS project_id", "true AS has_users").distinct()
     flagged = materialise(projects.selectExpr("id AS project_id").join(defaults, "project_id", "left"))
     counts = flagged.selectExpr("count(has_users) AS with_users", "count_if(has_users IS NULL) AS without_users")
-    Store(spark, store).save("orphan_project_counts", counts)
 
     orphans = flagged.where("has_users IS NULL")
     contacts = requests.selectExpr("project_id", "contact_email", "submit_date", "true AS has_request").distinct()
     requested = contacts.join(orphans, "project_id", "left_semi")
     unrequested = orphans.join(requests.select("project_id").distinct(), "project_id", "left_anti")
-    return union_all([requested, unrequested.selectExpr("project_id", "false AS has_request")])
+    listing = union_all([requested, unrequested.selectExpr("project_id", "false AS has_request")])
+    stored, _ = Store(spark, store).save_all(orphan_projects=listing, orphan_project_counts=counts)
+    return stored
 
 
 def check_collection_faculties(spark: SparkSession, source: str, *, settings: Settings = DEFAULTS) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
@@ -65,3 +65,9 @@ def refresh_all(store: Store, settings: Settings, reports: Mapping[Summary, Repo
     """Refresh independent tables side by side, each from its own last period."""
     refreshes = (partial(summary.refresh, store, settings, report) for summary, report in reports.items())
     return dict(zip(reports, run_together(store.spark, *refreshes)))
+
+
+def furthest_behind(store: Store, settings: Settings, summaries: Iterable[Summary]) -> Calendar:
+    """The pending days of whichever daily table has the most, which include those of all the others."""
+    calendars = run_together(store.spark, *(partial(summary.pending, store, settings) for summary in summaries))
+    return max(calendars, key=len)

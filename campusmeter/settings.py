@@ -82,7 +82,7 @@ class Settings:
     def days(self) -> Calendar:
         """The days from ``start`` through yesterday."""
         if self.start is None:
-            raise MissingStart("a daily report needs a start date")
+            raise MissingStart("a daily report with no stored day to resume from needs a start date")
         return Calendar.within(Grain.DAY, self.start, self.today)
 
     @property

@@ -20,7 +20,6 @@ from pyspark.sql.types import StructType
 from campusmeter.operators.calendars import Calendar, Grain
 from campusmeter.operators.shaping import union_all
 from campusmeter.sinks.folders import Folder, unique_name
-from campusmeter.sinks.scratch import materialise
 
 MAX_FOLDERS_PER_PART = 30
 
@@ -123,14 +122,16 @@ class StoredTable:
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: int | None = None
     ) -> None:
-        """Replace the parts that ``rows`` fall in by ``combine(stored, rows)``; a new table gets ``rows``."""
+        """Replace the parts that ``rows`` fall in by ``combine(stored, rows)``; a new table gets ``rows``.
+
+        A split table reads ``rows`` twice, first to find those parts, so costly rows should be materialised.
+        """
         current = self._current()
         if current.includes(batch):
             return
         if not current.number:
             self._publish(current, rows, (), batch)
             return
-        rows = materialise(rows) if self.split else rows
         touched = self._parts_holding(rows, current)
         self._publish(current, combine(self._rows(current, touched), rows), touched, batch)
 

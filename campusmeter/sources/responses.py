@@ -23,11 +23,6 @@ def _documents(files: DataFrame, kind: str, document: Column) -> DataFrame:
     return of_kind(files, kind).select("file_id", "saved_at", document.alias("document"))
 
 
-def unreadable(documents: DataFrame) -> DataFrame:
-    """The ``file_id`` of each response that gave no document."""
-    return documents.where("document IS NULL").select("file_id")
-
-
 def metric_documents(files: DataFrame) -> DataFrame:
     """One row per JSON metric response. Its ``document`` lists the series, or is null if unreadable."""
 
@@ -47,13 +42,17 @@ def sample_time(point: Column) -> Column:
     return F.get(point, 1).try_cast("long")
 
 
-def metric_samples(documents: DataFrame) -> DataFrame:
-    """One row per sample, with the positions of its series in the file and of itself in the series."""
+def parse_metric_json(files: DataFrame) -> DataFrame:
+    """One row per sample, with its series' position in the file and its own in the series; one per unreadable file."""
+    reason = F.when(F.isnull("document"), "the body is not a complete JSON list of series")
     return (
-        documents.select("file_id", "saved_at", F.posexplode_outer("document").alias("series_pos", "series"))
-        .select("*", "series.target", F.posexplode("series.datapoints").alias("point_pos", "point"))
+        metric_documents(files)
+        .withColumn("reason", reason)
+        .select("file_id", "saved_at", "reason", F.posexplode_outer("document").alias("series_pos", "series"))
+        .select("*", "series.target", F.posexplode_outer("series.datapoints").alias("point_pos", "point"))
+        .where("point_pos IS NOT NULL OR reason IS NOT NULL")
         .withColumns({"epoch_s": sample_time(F.col("point")), "value": sample_value(F.col("point"))})
-        .select("file_id", "series_pos", "point_pos", "target", "epoch_s", "value", "saved_at")
+        .select("file_id", "series_pos", "point_pos", "target", "epoch_s", "value", "saved_at", "reason")
     )
 
 

@@ -75,11 +75,12 @@ def with_parsed(lines: DataFrame, **columns: Column) -> DataFrame:
     return lines.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
-def accepted(lines: DataFrame) -> DataFrame:
-    """The parsed lines that can be used."""
-    return lines.where("reason IS NULL").drop("line", "reason")
+def accepted(parsed: DataFrame) -> DataFrame:
+    """The parsed rows that can be used."""
+    return parsed.where("reason IS NULL").drop("line", "reason")
 
 
-def rejected(lines: DataFrame) -> DataFrame:
-    """The parsed lines that cannot be used: where they are, what they say and what is wrong."""
-    return lines.where("reason IS NOT NULL").select("file_id", "line_no", "line", "reason")
+def rejected(parsed: DataFrame) -> DataFrame:
+    """The lines or whole files that cannot be used: where they are and what is wrong."""
+    evidence = [name for name in ("file_id", "line_no", "line", "reason") if name in parsed.columns]
+    return parsed.where("reason IS NOT NULL").select(*evidence)

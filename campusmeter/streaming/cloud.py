@@ -70,5 +70,5 @@ def stream_launch_silences(
         .groupBy(cell_label(), F.col("created").cast("date").alias("day"))
         .agg(F.min("created").alias("earliest"), F.max("created").alias("latest"))
     )
-    feed.follow(launch_days, results, "launch_silences", lambda days, _: table.replace(silences(days)), mode="complete")
+    feed.follow_totals(launch_days, results, "launch_silences", lambda days: table.replace(silences(days)))
     return table.read()

@@ -6,10 +6,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from campusmeter.sinks.store import Store
 from campusmeter.sources.schemas import declared_schema
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SMALL_STATE_PARTITIONS = "4"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -29,20 +33,36 @@ class Feed:
         reader = spark.readStream.schema(declared_schema(table)).option("maxBytesPerTrigger", self.bytes_per_batch)
         return reader.parquet(path)
 
-    def follow(
-        self, rows: DataFrame, store: Store, name: str, update: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> None:
+    def follow(self, rows: DataFrame, store: Store, name: str, update: Callable[[DataFrame, int], None]) -> None:
         """Call ``update`` with each batch and its number, resuming after the last batch finished under ``name``.
 
         A batch that was cut short is delivered again with the same number and the same rows.
         """
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{store.root}/streams/{name}")
-        query = writer.trigger(**trigger).foreachBatch(update).start()
+        _wait_for(self._writer(rows, store, name).foreachBatch(update).start())
+
+    def follow_totals(self, totals: DataFrame, store: Store, name: str, update: Callable[[DataFrame], None]) -> None:
+        """Call ``update`` with the whole of a small running aggregation after each batch."""
+        writer = self._writer(totals, store, name).outputMode("complete").foreachBatch(lambda rows, _: update(rows))
+        # A stream keeps one state store per shuffle partition, going by the setting when it starts.
+        conf = totals.sparkSession.conf
+        usual = conf.get(_SHUFFLE_PARTITIONS)
+        conf.set(_SHUFFLE_PARTITIONS, _SMALL_STATE_PARTITIONS)
         try:
-            query.awaitTermination()
+            query = writer.start()
         finally:
-            query.stop()
+            conf.set(_SHUFFLE_PARTITIONS, usual)
+        _wait_for(query)
+
+    def _writer(self, rows: DataFrame, store: Store, name: str) -> DataStreamWriter:
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        return rows.writeStream.trigger(**trigger).option("checkpointLocation", f"{store.root}/streams/{name}")
+
+
+def _wait_for(query: StreamingQuery) -> None:
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 CATCH_UP = Feed()

@@ -9,9 +9,11 @@ from campusmeter.functions.times import SECONDS_PER_DAY, utc_day
 from campusmeter.operators.calendars import Grain
 from campusmeter.operators.latest import last_per_key
 from campusmeter.session import run_together
+from campusmeter.sinks.scratch import materialise
 from campusmeter.sinks.store import Store
 from campusmeter.sinks.tables import Split
-from campusmeter.sources.responses import metric_documents, metric_samples, unreadable
+from campusmeter.sources.responses import parse_metric_json
+from campusmeter.sources.saved_files import accepted, rejected
 from campusmeter.streaming.feed import CATCH_UP, Feed
 
 
@@ -32,13 +34,13 @@ def stream_metric_merge(
     set_aside = results.table("unreadable_metric_deliveries")
 
     def update(files: DataFrame, batch: int) -> None:
-        documents = metric_documents(files)
-        samples = metric_samples(documents).dropna(subset=["target", "epoch_s", "value"])
+        parsed = materialise(parse_metric_json(files))
+        samples = accepted(parsed).dropna(subset=["target", "epoch_s", "value"])
         arrived = _winners(samples).withColumn("sampled_on", utc_day(F.col("epoch_s"), SECONDS_PER_DAY))
         run_together(
             spark,
             lambda: history.merge(arrived, lambda stored, new: _winners(stored.unionByName(new)), batch),
-            lambda: set_aside.append(unreadable(documents), batch),
+            lambda: set_aside.append(rejected(parsed), batch),
         )
 
     feed.follow(feed.read(spark, source, "saved_files"), results, "metric_history", update)

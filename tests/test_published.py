@@ -130,7 +130,7 @@ def test_quarters_with_a_missing_export_are_reported(runs):
     ("job", "table", "line_numbers"),
     [
         ("cloud_capacity", "cloud_capacity_rejects", [4, 5, 6, 7, 8]),
-        ("capacity_series_csv", "metric_csv_rejects", [1, 6, 6, 7, 7]),
+        ("capacity_series_csv", "capacity_series_rejects", [1, 6, 6, 7, 7]),
         ("hpc_read_usage", "hpc_usage_rejects", [9, 9, 10, 10, 11, 11, 12, 12]),
         ("hpc_job_total", "hpc_job_count_rejects", [6, 7, 8]),
     ],
@@ -142,7 +142,7 @@ def test_bad_lines_are_set_aside_with_a_reason(runs, job, table, line_numbers):
 
 
 def test_unreadable_responses_are_listed_but_an_empty_one_is_not(runs):
-    assert len(runs("read_metric_json").stored("unreadable_metric_files")) == 4
+    assert len(runs("read_metric_json").stored("metric_json_rejects")) == 4
 
 
 def test_counts_are_reported_beside_the_findings(runs):

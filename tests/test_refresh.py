@@ -96,6 +96,11 @@ def test_a_harvest_stops_on_a_changed_source_before_writing(store, tmp_path):
     assert not Path(store.root).exists()
 
 
+def test_a_nightly_cloud_harvest_adds_up_to_a_full_one(awkward, store, runs):
+    harvest("cloud", awkward, store, DEFAULTS.start, date(2018, 6, 30))
+    assert_same_table(harvest("cloud", awkward, store, None, DEFAULTS.today).toArrow(), runs("harvest_cloud").result)
+
+
 def test_a_stopped_harvest_is_finished_by_running_it_again(awkward, store, runs, monkeypatch):
     harvest("storage", awkward, store, DEFAULTS.start, date(2018, 1, 1))
     publish = Folder.publish_text

@@ -15,7 +15,7 @@ from campusmeter.operators.joins import lookup
 from campusmeter.plans.cloud import daily
 from campusmeter.plans.storage import gauges
 from campusmeter.settings import DEFAULTS
-from campusmeter.sources.responses import metric_documents, metric_samples, parse_metric_csv
+from campusmeter.sources.responses import parse_metric_csv, parse_metric_json
 from campusmeter.sources.saved_files import accepted
 from campusmeter.sources.tables import read_table, read_tables
 
@@ -72,7 +72,7 @@ def test_superseded_readings_are_dropped_before_the_first_shuffle(spark, awkward
 
 def test_saved_files_are_parsed_once(spark, awkward, plan_of):
     files = read_table(spark, awkward, "saved_files")
-    assert plan_of(metric_samples(metric_documents(files)), "simple").count("from_json(") == 1
+    assert plan_of(parse_metric_json(files), "simple").count("from_json(") == 1
     assert plan_of(accepted(parse_metric_csv(files)), "simple").count("split(line") == 1
 
 
