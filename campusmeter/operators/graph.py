@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campusmeter.operators.joins import lookup
@@ -27,6 +27,7 @@ MAX_HUBS = 1_000
 
 def connected_groups(links: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
     """Each ``node`` with its group's least node as ``group_id``, and the group's number of ``nodes`` and ``vias``."""
+    links = materialise(links)
     anchors = links.groupBy("via").agg(F.min("node").alias("anchor"))
     # Tying every node to the least node of each of its vias connects the same groups with one edge per link.
     stars = materialise(lookup(links, anchors, "via", "inner").select("node", "anchor"))
@@ -52,9 +53,7 @@ def _components(edges: DataFrame, small_graph_edges: int) -> DataFrame:
     """
     passes: list[DataFrame] = []
     while not passes or edges.count() > small_graph_edges:
-        around = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-        leader = F.min_by("neighbour", F.xxhash64("neighbour", F.lit(len(passes))))
-        leaders = materialise(around.groupBy("node").agg(leader.alias("leader")))
+        leaders = materialise(_leaders(edges, seed=len(passes)))
         merged = edges.join(leaders.toDF("a", "from_a"), "a").join(leaders.toDF("b", "from_b"), "b")
         remaining = merged.selectExpr("least(from_a, from_b) AS a", "greatest(from_a, from_b) AS b").where("a <> b")
         edges = materialise(remaining.distinct())
@@ -67,6 +66,16 @@ def _components(edges: DataFrame, small_graph_edges: int) -> DataFrame:
     return labels
 
 
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with its ``leader``: whichever of itself and its neighbours has the least hash."""
+
+    def ticket(node: str) -> Column:
+        return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), F.col(node).alias("holder"))
+
+    around = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    return around.groupBy("node").agg(F.least(ticket("node"), F.min(ticket("neighbour")))["holder"].alias("leader"))
+
+
 def _union_find(edges: DataFrame) -> DataFrame:
     """Each node of a graph of checked size, beside the root of its component."""
 

@@ -1,6 +1,6 @@
 """The reports, one package per subject.
 
-A module holds two kinds of function. *Transformations* take DataFrames and return a lazy DataFrame.
+A module holds two kinds of function. *Transformations* take DataFrames and return a DataFrame.
 *Jobs* take ``(spark, source)``, read the source tables, apply the transformations, write whatever
 the report publishes to ``store`` and return the report.
 

@@ -10,6 +10,7 @@ from campusmeter.functions.numbers import or_zero
 from campusmeter.operators.shaping import union_all
 from campusmeter.plans.attribution.people import Directory, read_with_directory
 from campusmeter.plans.cloud.allocations import project_contacts, research_code
+from campusmeter.plans.cloud.common import ASSIGNMENTS, with_assignments
 from campusmeter.plans.cloud.hours import charged_hours
 from campusmeter.session import run_together
 from campusmeter.settings import DEFAULTS, OTHER, UNKNOWN, Settings
@@ -18,8 +19,6 @@ from campusmeter.sinks.store import Store
 from campusmeter.sources.rules import Rules
 from campusmeter.sources.tables import read_tables
 
-ASSIGNMENTS = "project_faculties"
-
 
 def research_faculty(code: Column, rules: Rules) -> Column:
     """The faculty that a field-of-research code belongs to."""
@@ -83,12 +82,6 @@ def assign_faculties(projects: DataFrame, requests: DataFrame, directory: Direct
     return assignments.read().withColumn("inserted", F.col("derived") & (F.col("added_in") == this_run))
 
 
-def with_assignments(projects: DataFrame, assignments: DataFrame) -> DataFrame:
-    """The projects, with the stored assignment in place of the faculty entered by hand."""
-    faculties = assignments.selectExpr("project_id AS id", "allocated_faculty AS assigned_faculty")
-    return projects.drop("assigned_faculty").join(faculties, "id", "left")
-
-
 def classify_research_codes(spark: SparkSession, source: str) -> DataFrame:
     """Every allocation request's dominant research code, and the faculty of that code."""
     requests, lookups = read_tables(spark, source, "allocation_requests", "site_lookups")
@@ -113,7 +106,9 @@ def faculty_assignment_drift(
     instances, projects, requests, directory = read_with_directory(
         spark, source, settings, "instances", "projects", "allocation_requests"
     )
-    drifted = derived_faculties(projects, requests, directory).where("assigned_faculty <> derived_faculty")
+    results = Store(spark, store)
+    derived = derived_faculties(with_assignments(projects, results), requests, directory)
+    drifted = derived.where("assigned_faculty <> derived_faculty")
     quarterly = charged_hours(instances, settings.quarters, settings)
     hours = quarterly.groupBy("project_id").agg(F.sum("vcpu_hours").alias("hours"))
     findings = drifted.join(hours, "project_id", "left").select(
@@ -122,4 +117,4 @@ def faculty_assignment_drift(
         "derived_faculty",
         or_zero("hours").alias("hours_affected"),
     )
-    return Store(spark, store).save("faculty_assignment_drift", findings)
+    return results.save("faculty_assignment_drift", findings)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +23,8 @@ MAX_EDITS = 3
 
 # Project ids are hexadecimal, so these last digits hold out a quarter of the labelled projects.
 _HELD_OUT_ID = r"[0-3]\z"
-# Words are hashed into this many counters, which fixes the model's size whatever the vocabulary.
-_WORD_SLOTS = 1 << 15
-_SMOOTHING = 0.1
+# The model knows the commonest words, which fixes its size however many projects there are.
+_VOCABULARY_SIZE = 100_000
 _MODEL = "project_faculty_model"
 
 
@@ -74,13 +73,19 @@ def train_faculty_model(training: DataFrame) -> PipelineModel | None:
         return None
     indexer = StringIndexer(inputCol="faculty", outputCol="label", stringOrderType="alphabetAsc").fit(training)
     stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_SLOTS, binary=True),
-        NaiveBayes(smoothing=_SMOOTHING),
+        CountVectorizerModel.from_vocabulary(_vocabulary(training), inputCol="words", outputCol="features"),
+        NaiveBayes(),
         IndexToString(inputCol="prediction", outputCol="predicted_faculty", labels=indexer.labelsArray[0]),
     ]
     return Pipeline(stages=stages).fit(indexer.transform(training))
 
 
+def _vocabulary(training: DataFrame) -> list[str]:
+    """Ties are broken by spelling, so that training again gives the same model. It must not be empty."""
+    counts = training.select(F.explode("words").alias("word")).groupBy("word").count()
+    return [row.word for row in counts.orderBy(F.desc("count"), "word").take(_VOCABULARY_SIZE)] or [""]
+
+
 def predict_faculties(examples: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Add the ``predicted_faculty`` and the model's ``confidence`` in it; both are null without a model."""
     if model is None:

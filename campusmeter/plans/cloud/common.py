@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from campusmeter.functions.text import mentions
 from campusmeter.settings import FACULTIES, UNKNOWN, Settings
+from campusmeter.sinks.store import Store
 
 LOAD = ("instances", "vcpus")
 
+# The stored table of each project's faculty, which ``attribute_projects`` maintains.
+ASSIGNMENTS = "project_faculties"
+
 
 def machine_load() -> dict[str, Column]:
     """What one machine adds to each measure of ``LOAD``."""
@@ -27,6 +31,19 @@ def reported_faculty() -> Column:
     return F.when(assigned.isin(*FACULTIES), assigned).otherwise(UNKNOWN).alias("faculty")
 
 
+def with_assignments(projects: DataFrame, store: Store) -> DataFrame:
+    """The projects, with any stored assignment in place of the faculty entered by hand.
+
+    Every job that writes figures by faculty does this, so all the tables of a store agree.
+    """
+    assignments = store.table(ASSIGNMENTS)
+    if not assignments.version:
+        return projects
+    stored = assignments.read().selectExpr("project_id AS id", "allocated_faculty")
+    faculty = F.coalesce("allocated_faculty", "assigned_faculty")
+    return projects.join(stored, "id", "left").withColumn("assigned_faculty", faculty).drop("allocated_faculty")
+
+
 def keyed(projects: DataFrame) -> DataFrame:
     """The projects, with their key named as in the tables that point to them."""
     return projects.withColumnRenamed("id", "project_id")

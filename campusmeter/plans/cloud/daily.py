@@ -20,7 +20,15 @@ from campusmeter.operators.presence import count_present, mask_where, merge_mask
 from campusmeter.operators.ranking import top_k_per_period
 from campusmeter.operators.shaping import pivot_totals, zero_filled
 from campusmeter.operators.sweep import levels, net_changes, span_changes, steps
-from campusmeter.plans.cloud.common import LOAD, faculty_projects, home_projects, keyed, machine_load, reported_faculty
+from campusmeter.plans.cloud.common import (
+    LOAD,
+    faculty_projects,
+    home_projects,
+    keyed,
+    machine_load,
+    reported_faculty,
+    with_assignments,
+)
 from campusmeter.plans.summaries import Summary
 from campusmeter.settings import DEFAULTS, FACULTIES, UNKNOWN, Settings
 from campusmeter.sinks.parsed import save_parsed
@@ -138,7 +146,9 @@ def cloud_used(
 ) -> DataFrame:
     """Daily vCPUs in use by home projects, by faculty."""
     instances, projects = read_tables(spark, source, "instances", "projects")
-    return USED.refresh(Store(spark, store), settings, partial(vcpus_in_use, instances, projects))
+    results = Store(spark, store)
+    report = partial(vcpus_in_use, instances, with_assignments(projects, results))
+    return USED.refresh(results, settings, report)
 
 
 def cloud_allocated(
@@ -149,7 +159,9 @@ def cloud_allocated(
     Stored days are the only record of past quotas, so they are rebuilt only under ``rebuild_days``.
     """
     projects, requests = read_tables(spark, source, "projects", "allocation_requests")
-    return ALLOCATED.refresh(Store(spark, store), settings, partial(vcpus_granted, projects, requests))
+    results = Store(spark, store)
+    report = partial(vcpus_granted, with_assignments(projects, results), requests)
+    return ALLOCATED.refresh(results, settings, report)
 
 
 def cloud_active_users(
@@ -174,7 +186,9 @@ def cloud_private_cell(
 ) -> DataFrame:
     """Daily machines and vCPUs per project in the private cell."""
     instances, projects = read_tables(spark, source, "instances", "projects")
-    return PRIVATE_CELL.refresh(Store(spark, store), settings, partial(private_cell_load, instances, projects))
+    results = Store(spark, store)
+    report = partial(private_cell_load, instances, with_assignments(projects, results))
+    return PRIVATE_CELL.refresh(results, settings, report)
 
 
 def cloud_capacity(

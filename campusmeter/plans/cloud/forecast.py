@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from campusmeter.operators.calendars import Calendar, Grain
 from campusmeter.operators.shaping import zero_filled
+from campusmeter.plans.cloud.common import with_assignments
 from campusmeter.plans.cloud.daily import faculty_load
 from campusmeter.settings import DEFAULTS, FACULTIES, Settings
 from campusmeter.sinks.scratch import materialise
@@ -90,9 +91,11 @@ def cloud_demand_forecast(
     next_quarter = Calendar.within(Grain.QUARTER, settings.today, settings.today).first
     horizon = (Grain.QUARTER.begins(next_quarter + 1) - settings.today).days
 
-    load = zero_filled(faculty_load(instances, projects, history, settings), history, ["vcpus"], faculty=FACULTIES)
+    results = Store(spark, store)
+    held = faculty_load(instances, with_assignments(projects, results), history, settings)
+    load = zero_filled(held, history, ["vcpus"], faculty=FACULTIES)
     forecasts = forecasts_from_every_day(materialise(load), horizon)
-    forecast, _ = Store(spark, store).save_all(
+    forecast, _ = results.save_all(
         cloud_demand_forecast=with_ranges(forecasts, coverage), cloud_demand_backtest=backtest_errors(forecasts)
     )
     return forecast

@@ -16,7 +16,7 @@ from campusmeter.operators.lifetimes import ACTIVE_IN_PERIOD, CHANGED_OR_RUNNING
 from campusmeter.operators.presence import count_present, mask_where, merge_masks, with_masks
 from campusmeter.operators.shaping import pivot_totals, union_all, unpivot_labels, with_percent, zero_filled
 from campusmeter.plans.attribution.people import Directory, read_with_directory
-from campusmeter.plans.cloud.common import is_home_project, keyed
+from campusmeter.plans.cloud.common import is_home_project, keyed, with_assignments
 from campusmeter.plans.cloud.hours import allocated_projects, project_hours
 from campusmeter.plans.summaries import Report, Summary, refresh_all
 from campusmeter.settings import DEFAULTS, FACULTIES, NAMED_FACULTIES, OTHER, Settings
@@ -98,7 +98,8 @@ def hours_report(instances: DataFrame, projects: DataFrame, requests: DataFrame,
     """The report for ``HOURS``. It first stores the projects left out, so no published quarter lacks them."""
 
     def report(quarters: Calendar, settings: Settings) -> DataFrame:
-        charged = project_hours(instances, allocated_projects(projects, requests, settings), quarters, settings)
+        allocated = allocated_projects(with_assignments(projects, store), requests, settings)
+        charged = project_hours(instances, allocated, quarters, settings)
         hours = materialise(charged.select("period", "project_id", "project_name", "assigned_faculty", "vcpu_hours"))
         left_out = hours.where(F.isnull("assigned_faculty") | ~F.col("assigned_faculty").isin(*FACULTIES))
         HOURS_LEFT_OUT.table(store).replace_periods(quarters.dated(left_out, "quarter_end"), "quarter_end", quarters)

@@ -17,7 +17,6 @@ from campusmeter.plans.cloud.allocations import CONTACTS
 from campusmeter.plans.cloud.hours import PROJECT_DETAILS, allocated_projects, project_hours
 from campusmeter.session import run_together
 from campusmeter.settings import DEFAULTS, OTHER, UNKNOWN, Settings
-from campusmeter.sinks.scratch import materialise
 from campusmeter.sinks.store import Store
 
 # The hours listing is finer than the faculties: it names an institute's band, and calls Other "Staff".
@@ -105,8 +104,10 @@ def cloud_yearly_hours_by_cell(
     years = Calendar.within(Grain.YEAR, settings.history_start, settings.today)
     hours = project_hours(instances, with_candidate_faculties(allocated, directory), years, settings, ["cell_name"])
     details = ["year", "project_id", "cell_name", *PROJECT_DETAILS]
-    entries = materialise(hours.withColumnRenamed("period", "year").select(*details, "faculties", "vcpu_hours"))
+    of_all_faculties = hours.withColumnRenamed("period", "year").select(*details, "faculties", "vcpu_hours")
 
+    results = Store(spark, store)
+    entries = results.save("cloud_yearly_cell_hours", of_all_faculties)
     in_faculty = F.array_contains("faculties", faculty)
     listing = entries.where(in_faculty).select(*details, F.lit(faculty).alias("faculty"), "vcpu_hours")
     totals = entries.groupBy("year").agg(
@@ -114,5 +115,5 @@ def cloud_yearly_hours_by_cell(
         total(F.when(in_faculty, F.col("vcpu_hours"))).alias("vcpu_hours"),
         F.count_if(F.col("faculties") == F.lit([UNKNOWN])).alias("entries_without_faculty"),
     )
-    _export(Store(spark, store), "cloud_yearly_hours_by_cell", listing, ["project_name", "cell_name"], totals)
+    _export(results, "cloud_yearly_hours_by_cell", listing, ["project_name", "cell_name"], totals)
     return listing

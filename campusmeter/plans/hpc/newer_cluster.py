@@ -119,24 +119,24 @@ def committee_sections(faculties: DataFrame, jobs: DataFrame) -> DataFrame:
 
 
 def hpc_read_roster(spark: SparkSession, source: str, *, store: str | None = None) -> DataFrame:
-    """The cluster's untidy user lists as one clean row per quarter and username."""
+    """The newer cluster's untidy user lists as one clean row per quarter and username."""
     return Store(spark, store).save("hpc_roster", parse_roster(read_table(spark, source, "saved_files")))
 
 
 def hpc_read_usage(spark: SparkSession, source: str, *, store: str | None = None) -> DataFrame:
-    """The cluster's usage exports as typed rows, with the bad lines set aside."""
+    """The newer cluster's usage exports as typed rows, with the bad lines set aside."""
     lines = parse_usage(read_table(spark, source, "saved_files"))
     return save_parsed(Store(spark, store), "hpc_usage", lines)
 
 
 def hpc_read_job_counts(spark: SparkSession, source: str, *, store: str | None = None) -> DataFrame:
-    """The cluster's job-count exports as typed rows, with the bad lines set aside."""
+    """The newer cluster's job-count exports as typed rows, with the bad lines set aside."""
     lines = parse_job_counts(read_table(spark, source, "saved_files"))
     return save_parsed(Store(spark, store), "hpc_job_count", lines)
 
 
 def hpc_unlisted_logins(spark: SparkSession, source: str) -> DataFrame:
-    """Logins that used the cluster in a quarter whose rosters lack them, and any address the older cluster has.
+    """Logins on the newer cluster that their quarter's rosters lack, with any address the older cluster has.
 
     Their minutes are reported as External until someone adds them to a roster or to the override list.
     """
@@ -156,7 +156,7 @@ def hpc_unlisted_logins(spark: SparkSession, source: str) -> DataFrame:
 def hpc_attribute_usage(
     spark: SparkSession, source: str, *, store: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Every usage row with its faculty. The users whose record decided a row are listed per quarter."""
+    """Every usage row of the newer cluster with its faculty, and each quarter's list of attributed users."""
     files, directory = read_with_directory(spark, source, settings, "saved_files")
     results = Store(spark, store)
     users = materialise(roster_faculties(parse_roster(files), directory))
@@ -170,13 +170,13 @@ def hpc_attribute_usage(
 def hpc_user_usage(
     spark: SparkSession, source: str, *, store: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Every usage row with its user's name, address and directory faculty. Unknown logins are set aside."""
+    """The newer cluster's usage rows with name, address and directory faculty. Unknown logins are set aside."""
     files, directory = read_with_directory(spark, source, settings, "saved_files")
     usage, results = accepted(parse_usage(files)), Store(spark, store)
     users = directory.resolve(parse_roster(files), "email").selectExpr(
         "quarter_label", "username AS login", "full_name", "email", "person.faculty"
     )
-    matched = materialise(lookup(usage, users, _LOGIN))
+    matched = results.save("hpc_usage_with_users", lookup(usage, users, _LOGIN))
     listing = matched.where("faculty IS NOT NULL").select(
         "file_id", "line_no", *_LOGIN, "full_name", "email", "faculty", "minutes"
     )
@@ -189,7 +189,7 @@ def hpc_user_usage(
 
 
 def hpc_faculty_hours(spark: SparkSession, source: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each faculty's minutes, usage rows and whole hours per quarter, with its share of the quarter's minutes."""
+    """Each faculty's quarterly minutes, usage rows and whole hours on the newer cluster, with its share."""
     files, directory = read_with_directory(spark, source, settings, "saved_files")
     return with_percent(faculty_usage(account_usage(files, directory)), ["quarter_label"], "minutes")
 
@@ -197,7 +197,7 @@ def hpc_faculty_hours(spark: SparkSession, source: str, *, settings: Settings =
 def hpc_job_total(
     spark: SparkSession, source: str, *, store: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each quarter's jobs, overall and for the accounts that have a home user. Bad lines are set aside."""
+    """The newer cluster's quarterly jobs, overall and for accounts with a home user. Bad lines are set aside."""
     files, directory = read_with_directory(spark, source, settings, "saved_files")
     totals, _ = Store(spark, store).save_all(
         hpc_job_total=job_totals(files, account_usage(files, directory)),
@@ -209,7 +209,7 @@ def hpc_job_total(
 def hpc_committee_report(
     spark: SparkSession, source: str, *, store: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The committee's report, from the three kinds of raw export to hours, project counts and job totals."""
+    """The committee's report on the newer cluster, from raw exports to hours, project counts and job totals."""
     files, directory = read_with_directory(spark, source, settings, "saved_files")
     results = Store(spark, store)
     accounts, _ = results.save_all(

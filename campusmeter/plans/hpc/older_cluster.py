@@ -61,7 +61,7 @@ def faculty_minutes(jobs: DataFrame, accounts: DataFrame, directory: Directory,
 def hpc_yearly_users(
     spark: SparkSession, source: str, *, store: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Yearly CPU minutes and memory per user, over all projects, with name and faculty."""
+    """Yearly CPU minutes and memory per user of the older cluster, over all projects, with name and faculty."""
     jobs, accounts, directory = read_with_directory(spark, source, settings, "hpc_jobs", "user_accounts")
     usage = _per_user(jobs.where("job_date IS NOT NULL").withColumn("period", F.year("job_date")))
     rows = usage.join(directory.resolve(_reachable(accounts), "email"), "user_id").selectExpr(
@@ -74,7 +74,7 @@ def hpc_yearly_users(
 
 
 def hpc_quarterly_users(spark: SparkSession, source: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Quarterly CPU minutes and memory per user, in home and collaborative projects."""
+    """Quarterly CPU minutes and memory per user of the older cluster, in home and collaborative projects."""
     jobs, accounts = read_tables(spark, source, "hpc_jobs", "user_accounts")
     usage = quarterly_usage(jobs, settings.quarters, settings).join(_reachable(accounts), "user_id")
     return settings.quarters.labelled(usage.selectExpr("period", "user_id", "email", "department", *_USAGE))
@@ -83,7 +83,7 @@ def hpc_quarterly_users(spark: SparkSession, source: str, *, settings: Settings
 def hpc_quarterly_faculty(
     spark: SparkSession, source: str, *, store: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The committee's report: each quarter's CPU minutes by faculty, active users, and jobs of all projects."""
+    """The committee's report on the older cluster: quarterly CPU minutes by faculty, active users and all jobs."""
     jobs, accounts, directory = read_with_directory(spark, source, settings, "hpc_jobs", "user_accounts")
     quarters, results, counts = settings.quarters, Store(spark, store), ["active_users", "jobs"]
     jobs_per_day = jobs.groupBy("job_date").agg(F.count("*").alias("jobs"))
@@ -99,7 +99,7 @@ def hpc_quarterly_faculty(
 def hpc_unattributed(
     spark: SparkSession, source: str, *, store: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The addresses behind the Unknown and External minutes, split into students, staff and outsiders."""
+    """The addresses behind the older cluster's Unknown and External minutes: students, staff and outsiders."""
     jobs, accounts, directory = read_with_directory(spark, source, settings, "hpc_jobs", "user_accounts")
     category = (
         F.when(F.col("faculty") == EXTERNAL, "external")

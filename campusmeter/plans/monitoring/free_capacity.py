@@ -20,6 +20,7 @@ from campusmeter.sources.responses import (
     sample_time,
     sample_value,
 )
+from campusmeter.sources.saved_files import with_parsed
 from campusmeter.sources.tables import read_table
 
 # The home cells as the metrics name them, and as the charts do.
@@ -54,7 +55,7 @@ def chart_points(series: DataFrame, start: datetime, end: datetime) -> DataFrame
     )
     anchor = F.expr(f"named_struct('epoch_s', samples[0].epoch_s - {ANCHOR_LEAD_SECONDS}, 'value', 0D)")
     points = F.concat(F.array(anchor), F.filter("samples", lambda sample: sample["value"].isNotNull()))
-    return series.withColumn("samples", samples).where("array_size(samples) > 0").withColumn("points", points)
+    return with_parsed(series, samples=samples).where("array_size(samples) > 0").withColumn("points", points)
 
 
 def _as_responses(charts: DataFrame) -> DataFrame:

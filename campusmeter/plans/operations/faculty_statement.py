@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from campusmeter.functions.numbers import total
 from campusmeter.operators.shaping import union_all, unpivot_labels
 from campusmeter.plans.attribution.people import read_with_directory
+from campusmeter.plans.cloud.common import with_assignments
 from campusmeter.plans.cloud.hours import allocated_projects, project_hours
 from campusmeter.plans.cloud.quarterly import CLOUD_TABLES, hours_by_faculty, users_by_faculty
 from campusmeter.plans.hpc.newer_cluster import account_usage, faculty_usage
@@ -33,13 +34,14 @@ def faculty_service_statement(
     instances, projects, requests, accounts, jobs, files, *storage, directory = read_with_directory(
         spark, source, settings, *CLOUD_TABLES, "hpc_jobs", "saved_files", *STORAGE_TABLES
     )
-    quarters = committee_quarters(settings)
+    quarters, results = committee_quarters(settings), Store(spark, store)
 
     def long_form(wide: DataFrame, measure: str) -> DataFrame:
         numbered = wide.withColumn("period", quarters.grain.period(F.col("quarter_end")))
         return quarters.labelled(unpivot_labels(numbered, ["period"], FACULTIES, "faculty", measure))
 
-    hours = project_hours(instances, allocated_projects(projects, requests, settings), quarters, settings)
+    allocated = allocated_projects(with_assignments(projects, results), requests, settings)
+    hours = project_hours(instances, allocated, quarters, settings)
     older_cluster = quarters.labelled(faculty_minutes(jobs, accounts, directory, quarters))
     figures = [
         long_form(hours_by_faculty(hours, quarters), "cloud_hours"),
@@ -53,7 +55,6 @@ def faculty_service_statement(
     reported = quarters.labelled(quarters.periods(spark))
     rows = combined.join(reported, "quarter_label", "left_semi").groupBy(*_KEY).agg(*measures)
 
-    results = Store(spark, store)
     statements = results.save("faculty_service_statement", rows)
     results.exports.tsv("faculty_service_statement", statements, ["quarter_label"], by=["faculty"])
     return statements

@@ -20,8 +20,9 @@ from campusmeter.operators.calendars import Calendar
 from campusmeter.operators.lifetimes import may_count
 from campusmeter.operators.shaping import union_all
 from campusmeter.plans.attribution.people import Directory
-from campusmeter.plans.attribution.projects import assign_faculties, with_assignments
+from campusmeter.plans.attribution.projects import assign_faculties
 from campusmeter.plans.cloud import daily
+from campusmeter.plans.cloud.common import with_assignments
 from campusmeter.plans.cloud.quarterly import CLOUD_TABLES, quarterly_reports
 from campusmeter.plans.quality.checks import cell_changes, product_changes, record_freshness
 from campusmeter.plans.storage import capacity, gauges, ledger
@@ -36,6 +37,7 @@ from campusmeter.sources.tables import read_tables
 
 RUN_LOG = "harvest_runs"
 
+# Beyond about a quarter, so many machines are relevant that copying them out saves nothing.
 _FEW_DAYS = 92
 
 Tables = dict[Summary, DataFrame]
@@ -44,22 +46,22 @@ Tables = dict[Summary, DataFrame]
 def _harvest_cloud(sources: Mapping[str, DataFrame], days: Calendar, store: Store, settings: Settings) -> Tables:
     instances, projects, requests, accounts = (sources[name] for name in CLOUD_TABLES)
     lookups = sources["site_lookups"]
-    machines, rules, *_ = run_together(
+    directory = Directory(sources["directory_entries"], Rules.load(lookups), settings)
+    machines, *_ = run_together(
         store.spark,
         lambda: _machines_for(instances, days),
-        lambda: Rules.load(lookups),
-        lambda: record_freshness(store, {"instances": instances}, days.start),
+        lambda: record_freshness(store, {"instances": instances}, daily.USED.pending(store, settings).start),
         lambda: store.save("cell_findings", cell_changes(instances, lookups)),
+        lambda: assign_faculties(projects, requests, directory, store),
     )
-    directory = Directory(sources["directory_entries"], rules, settings)
-    attributed = with_assignments(projects, assign_faculties(projects, requests, directory, store))
+    attributed = with_assignments(projects, store)
     reports = {
         daily.PRIVATE_CELL: partial(daily.private_cell_load, machines, attributed),
         daily.TOP_PROJECTS: partial(daily.largest_projects, machines, projects),
         daily.ACTIVE_USERS: partial(daily.users_by_location, machines, projects),
         daily.USED: partial(daily.vcpus_in_use, machines, attributed),
         daily.ALLOCATED: partial(daily.vcpus_granted, attributed, requests),
-        **quarterly_reports(instances, attributed, requests, accounts, directory, store),
+        **quarterly_reports(instances, projects, requests, accounts, directory, store),
     }
     return refresh_all(store, settings, reports)
 
@@ -108,6 +110,8 @@ def _harvest_gauges(sources: Mapping[str, DataFrame], days: Calendar, store: Sto
 
 
 class _Service(NamedTuple):
+    """One service's part of the harvest. ``run`` is given the days that its daily tables need between them."""
+
     reads: Sequence[str]
     daily_tables: Sequence[Summary]
     run: Callable[[Mapping[str, DataFrame], Calendar, Store, Settings], Tables]

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from campusmeter.functions.numbers import AMOUNT, total
 from campusmeter.operators.shaping import union_all
 from campusmeter.sinks.store import Store
-from campusmeter.sources.schemas import CONTROL_COLUMNS, EVENT_TIMES
-from campusmeter.sources.tables import read_tables
+from campusmeter.sources.schemas import CONTROL_COLUMNS, EVENT_TIMES, SCHEMAS
+from campusmeter.sources.tables import landed_name, read_tables
 
 
 class IncompleteCopy(RuntimeError):
@@ -19,7 +19,7 @@ class IncompleteCopy(RuntimeError):
 
 
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and month, the number of rows and the control column's sum. Undated rows have a null month."""
+    """Per large table and month, its rows and the control column's sum. Undated rows have a null month."""
 
     def monthly(name: str, rows: DataFrame) -> DataFrame:
         month = F.trunc(F.col(EVENT_TIMES[name]).cast("date"), "month")
@@ -28,7 +28,7 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
         return counted.select(F.lit(name).alias("table_name"), "*")
 
-    return union_all(monthly(name, rows) for name, rows in tables.items())
+    return union_all(monthly(name, tables[name]) for name in CONTROL_COLUMNS)
 
 
 def compare_totals(source_totals: DataFrame, copy_totals: DataFrame) -> DataFrame:
@@ -41,15 +41,16 @@ def compare_totals(source_totals: DataFrame, copy_totals: DataFrame) -> DataFram
     )
 
 
-def scan_sources(spark: SparkSession, source: str, *, store: str | None = None) -> DataFrame:
-    """Copy the large tables unchanged to ``landed_NAME``, and prove month by month that nothing was lost.
+def scan_sources(spark: SparkSession, source: str, *, store: str | None = None, everything: bool = False) -> DataFrame:
+    """Copy the large tables unchanged into the store, and prove month by month that nothing was lost.
 
+    With ``everything`` the other tables are copied too, and ``landed:STORE`` can be any job's source.
     Returns the copy's control totals. Raises ``IncompleteCopy`` if the source's differ, as they do
     when it changes during the extract; a rerun replaces the copy.
     """
-    originals = dict(zip(CONTROL_COLUMNS, read_tables(spark, source, *CONTROL_COLUMNS, allow_extra=False)))
-    landing = Store(spark, store)
-    copies = dict(zip(originals, landing.save_all(**{f"landed_{name}": rows for name, rows in originals.items()})))
+    names, landing = SCHEMAS if everything else CONTROL_COLUMNS, Store(spark, store)
+    originals = dict(zip(names, read_tables(spark, source, *names, allow_extra=False)))
+    copies = dict(zip(names, landing.save_all(**{landed_name(name): originals[name] for name in names})))
     source_totals, copy_totals = landing.save_all(
         source_control_totals=control_totals(originals), landed_control_totals=control_totals(copies)
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
-from datetime import timedelta
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,7 +55,10 @@ class _Version:
     batch: int = -1
 
     def includes(self, batch: int | None) -> bool:
-        return batch is not None and batch <= self.batch
+        if batch is not None and batch < self.batch:
+            # Only the last batch is ever replayed. Skipping older numbers would silently lose new rows.
+            raise ValueError(f"batch {batch} follows batch {self.batch}: the stream's progress was reset")
+        return batch == self.batch
 
 
 class StoredTable:
@@ -88,13 +91,14 @@ class StoredTable:
         current = self._current()
         return self._rows(current, self._parts_holding(rows, current)) if current.number else rows.limit(0)
 
-    def greatest(self, column: str):
-        """The greatest value of a column; None for an empty or missing table."""
+    def greatest(self, column: str) -> date | None:
+        """The greatest value of a date column; None for an empty or missing table."""
         current = self._current()
         parts = sorted(current.parts)
         if self.split and self.split.column == column:
             parts = [part for part in parts if part != _UNDATED][-1:]
-        return self._rows(current, parts).agg(F.max(column)).first()[0] if parts else None
+        top = self._rows(current, parts).select(column).orderBy(F.desc(column)).first() if parts else None
+        return top[column] if top else None
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""

@@ -49,7 +49,8 @@ def parse_metric_json(files: DataFrame) -> DataFrame:
         metric_documents(files)
         .withColumn("reason", reason)
         .select("file_id", "saved_at", "reason", F.posexplode_outer("document").alias("series_pos", "series"))
-        .select("*", "series.target", F.posexplode_outer("series.datapoints").alias("point_pos", "point"))
+        .select("*", "series.*")
+        .select("*", F.posexplode_outer("datapoints").alias("point_pos", "point"))
         .where("point_pos IS NOT NULL OR reason IS NOT NULL")
         .withColumns({"epoch_s": sample_time(F.col("point")), "value": sample_value(F.col("point"))})
         .select("file_id", "series_pos", "point_pos", "target", "epoch_s", "value", "saved_at", "reason")

@@ -67,12 +67,12 @@ def _numbered(files: DataFrame, lines: Column) -> DataFrame:
     return exploded.where("line <> ''").withColumn("line_no", F.col("line_no") + 1)
 
 
-def with_parsed(lines: DataFrame, **columns: Column) -> DataFrame:
+def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are costly to compute, once per row.
 
     Added as a plain projection, each would be computed again for every mention in a later filter.
     """
-    return lines.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Opening source tables. A source is a folder of ``NAME.parquet`` tables or a ``jdbc:`` address."""
+"""Opening source tables.
+
+A source is a folder of ``NAME.parquet`` tables, a ``jdbc:`` address, or ``landed:`` followed by the
+store into which ``scan_sources`` has copied another source.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +12,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StringType
 
 from campusmeter.session import run_together
+from campusmeter.sinks.store import Store
 from campusmeter.sources.schemas import check_schema, declared_schema
 
 # More parallel reads than this would overload a source database rather than speed up the scan.
@@ -31,10 +36,17 @@ _SPLIT_COLUMNS = {
 }
 
 
+def landed_name(name: str) -> str:
+    """What a store calls its copy of a source table."""
+    return f"landed_{name}"
+
+
 def read_table(spark: SparkSession, source: str, name: str, *, allow_extra: bool = True) -> DataFrame:
     """The declared columns of a source table. Raises ``SchemaMismatch`` before any row is read."""
     if source.startswith("jdbc:"):
         table = _read_database(spark, source, name)
+    elif source.startswith("landed:"):
+        table = Store(spark, source.removeprefix("landed:")).read(landed_name(name))
     else:
         table = spark.read.parquet(f"{source}/{name}.parquet")
     check_schema(name, table.schema, allow_extra=allow_extra)

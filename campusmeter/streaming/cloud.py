@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from campusmeter.functions.times import seconds_between
 from campusmeter.operators.calendars import Calendar, Grain
 from campusmeter.operators.sweep import levels, net_changes
-from campusmeter.plans.cloud.common import LOAD, cell_label
+from campusmeter.plans.cloud.common import LOAD, cell_label, with_assignments
 from campusmeter.plans.cloud.daily import faculty_changes
 from campusmeter.settings import DEFAULTS, Settings
 from campusmeter.sinks.store import Store
@@ -36,7 +36,7 @@ def stream_cloud_used(
         table.replace(days.dated(load.where("instances > 0"), "report_date"))
 
     def update(instances: DataFrame, batch: int) -> None:
-        arrived = faculty_changes(instances, projects, _ALL_DAYS, settings)
+        arrived = faculty_changes(instances, with_assignments(projects, results), _ALL_DAYS, settings)
         changes.merge(arrived, lambda stored, new: net_changes(stored.unionByName(new), ["faculty"], LOAD), batch)
         publish()
 

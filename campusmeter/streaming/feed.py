@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -13,6 +15,7 @@ from campusmeter.sources.schemas import declared_schema
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SMALL_STATE_PARTITIONS = "4"
+_SETTING_LOCK = Lock()
 
 
 @dataclass(frozen=True)
@@ -43,14 +46,8 @@ class Feed:
     def follow_totals(self, totals: DataFrame, store: Store, name: str, update: Callable[[DataFrame], None]) -> None:
         """Call ``update`` with the whole of a small running aggregation after each batch."""
         writer = self._writer(totals, store, name).outputMode("complete").foreachBatch(lambda rows, _: update(rows))
-        # A stream keeps one state store per shuffle partition, going by the setting when it starts.
-        conf = totals.sparkSession.conf
-        usual = conf.get(_SHUFFLE_PARTITIONS)
-        conf.set(_SHUFFLE_PARTITIONS, _SMALL_STATE_PARTITIONS)
-        try:
+        with _few_shuffle_partitions(totals.sparkSession):
             query = writer.start()
-        finally:
-            conf.set(_SHUFFLE_PARTITIONS, usual)
         _wait_for(query)
 
     def _writer(self, rows: DataFrame, store: Store, name: str) -> DataStreamWriter:
@@ -58,6 +55,18 @@ class Feed:
         return rows.writeStream.trigger(**trigger).option("checkpointLocation", f"{store.root}/streams/{name}")
 
 
+@contextmanager
+def _few_shuffle_partitions(spark: SparkSession) -> Iterator[None]:
+    """A stream keeps one state store per shuffle partition, going by the session's setting as it starts."""
+    with _SETTING_LOCK:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, _SMALL_STATE_PARTITIONS)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+
 def _wait_for(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()

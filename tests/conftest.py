@@ -10,6 +10,24 @@ from tests.runs import Runs
 from tests.support import local_session, sample_source, write_source
 
 
+def pytest_collection_modifyitems(items):
+    """Let the tests that wait for shared runs go last, so that the others proceed in the meantime."""
+    items.sort(key=_uses_runs)
+
+
+def _uses_runs(test) -> bool:
+    return "runs" in test.fixturenames
+
+
+@pytest.fixture(scope="session", autouse=True)
+def start_runs_early(request):
+    """Start the runs that the selected tests name in their ``job`` and ``source`` parameters."""
+    for test in filter(_uses_runs, request.session.items):
+        parameters = test.callspec.params if hasattr(test, "callspec") else {}
+        if {"job", "source"} <= parameters.keys():
+            request.getfixturevalue("runs").start(parameters["job"], parameters["source"])
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     return local_session(tmp_path_factory.mktemp("checkpoints"))
@@ -27,11 +45,7 @@ def awkward(spark, tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def runs(spark, awkward, request):
-    """Starts at once the runs that the selected tests name in their ``job`` and ``source`` parameters."""
-    with Runs(spark, {"awkward": awkward, "sample": sample_source("sf0.001")}) as started:
-        for test in request.session.items:
-            parameters = test.callspec.params if hasattr(test, "callspec") else {}
-            if "runs" in test.fixturenames and {"job", "source"} <= parameters.keys():
-                started.start(parameters["job"], parameters["source"])
-        yield started
+def runs(spark, awkward):
+    started = Runs(spark, {"awkward": awkward, "sample": sample_source("sf0.001")})
+    yield started
+    started.shutdown(cancel_futures=True)

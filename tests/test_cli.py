@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -18,6 +20,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_every_job_is_documented():
+    documented = re.findall(r"^\| `(\w+)`", (Path(__file__).parents[1] / "docs/jobs.md").read_text(), re.MULTILINE)
+    assert sorted(documented) == sorted(JOBS)
+
+
 def test_a_site_can_define_its_own_products(awkward, store, tmp_path):
     settings = tmp_path / "site.toml"
     settings.write_text('start = 2018-01-01\nproducts = [{code = 7, family = "scratch", name = "scratch"}]')

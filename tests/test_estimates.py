@@ -84,6 +84,8 @@ def test_held_out_labels_are_not_learnt(spark, tmp_path):
     ]
     learnt = learn_project_faculty(spark, write_source(tmp_path / "some", projects=projects))
     assert set(rows_of(learnt.where("role = 'test'"), "predicted_faculty")) == {("MDHS",)}
+    wordless = write_source(tmp_path / "wordless", projects=[projects[0] | {"description": "7"}])
+    assert rows_of(learn_project_faculty(spark, wordless)) == [("a9", "train", "MDHS", 1.0)]
     untrained = learn_project_faculty(spark, write_source(tmp_path / "none", projects=projects[2:]))
     assert set(rows_of(untrained, "predicted_faculty", "confidence")) == {(None, None)}
 

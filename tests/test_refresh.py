@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from campusmeter.operators.calendars import Grain
 from campusmeter.plans.attribution.projects import attribute_projects
 from campusmeter.plans.cloud.allocations import allocation_sync
+from campusmeter.plans.cloud.daily import cloud_used
 from campusmeter.plans.operations.harvest import RUN_LOG, harvest
 from campusmeter.plans.storage.capacity import storage_capacity, storage_unallocated
 from campusmeter.plans.summaries import Summary
@@ -101,6 +102,13 @@ def test_a_nightly_cloud_harvest_adds_up_to_a_full_one(awkward, store, runs):
     assert_same_table(harvest("cloud", awkward, store, None, DEFAULTS.today).toArrow(), runs("harvest_cloud").result)
 
 
+def test_a_single_job_keeps_the_faculties_that_the_harvest_assigned(spark, runs):
+    harvested = runs("harvest_cloud")
+    before = rows_of(harvested.store.read("cloud_used"))
+    assert before != rows_of(runs("cloud_used").store.read("cloud_used"))
+    assert rows_of(cloud_used(spark, harvested.source, store=harvested.store.root)) == before
+
+
 def test_a_stopped_harvest_is_finished_by_running_it_again(awkward, store, runs, monkeypatch):
     harvest("storage", awkward, store, DEFAULTS.start, date(2018, 1, 1))
     publish = Folder.publish_text

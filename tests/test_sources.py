@@ -14,7 +14,7 @@ from campusmeter.plans.operations.landing import IncompleteCopy, scan_sources
 from campusmeter.sinks.store import Store
 from campusmeter.sources import cluster_exports, rules
 from campusmeter.sources.saved_files import accepted, load_files, rejected
-from campusmeter.sources.schemas import CONTROL_COLUMNS, SchemaMismatch, check_schema
+from campusmeter.sources.schemas import SCHEMAS, SchemaMismatch, check_schema
 from campusmeter.sources.tables import read_table
 from tests.awkward import ROSTERS, USAGE
 from tests.support import assert_same_table, database, frame, rows_of, sample_source, saved, write_source
@@ -41,10 +41,11 @@ def test_a_database_is_read_in_parallel_without_losing_a_row(spark, awkward, tab
 
 def test_landing_again_replaces_the_copy_row_for_row(spark, runs):
     first = runs("scan_sources")
-    assert_same_table(scan_sources(spark, first.source, store=first.store.root).toArrow(), first.result)
-    for table in CONTROL_COLUMNS:
-        original = read_table(spark, first.source, table)
-        assert_same_table(first.store.read(f"landed_{table}").toArrow(), original.toArrow())
+    again = scan_sources(spark, first.source, store=first.store.root, everything=True)
+    assert_same_table(again.toArrow(), first.result)
+    for table in SCHEMAS:
+        copy, original = (read_table(spark, source, table) for source in (f"landed:{first.store.root}", first.source))
+        assert_same_table(copy.toArrow(), original.toArrow())
 
 
 def test_a_copy_that_lost_a_row_is_refused(spark, awkward, store, monkeypatch):

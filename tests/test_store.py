@@ -63,6 +63,8 @@ def test_a_replayed_batch_is_applied_once(spark, store):
     for batch in (0, 0, 1, 1):
         table.append(spark.range(batch, batch + 1), batch)
     table.merge(spark.range(5), lambda stored, rows: stored.union(rows), batch=1)
+    with pytest.raises(ValueError, match="progress was reset"):
+        table.append(spark.range(5), 0)
     assert rows_of(table.read()) == [(0,), (1,)]
 
 
