@@ -53,6 +53,7 @@ _ALL = (
     hours.cloud_hours_subtotals,
     hours.cloud_cohort_usage,
     hours.cloud_project_timeline,
+    hours.cloud_lifetime_listing,
     load.cloud_burst_headroom,
     load.cloud_peak_vcpus,
     load.cloud_quota_breaches,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusmeter.functions.alive import overlaps_period
-from campusmeter.functions.numbers import nearest_hour, total
+from campusmeter.functions.numbers import nearest_hour, or_zero, total
 from campusmeter.functions.text import label_of, mentions, or_empty
 from campusmeter.functions.times import clock_text, moment
 from campusmeter.operators.calendars import Calendar
@@ -147,3 +147,25 @@ def cloud_project_timeline(
     launch_day = F.col("created").cast("date")
     timelines = ordered_concat(lifetimes, ["project_id"], F.col("span"), ["created", "id"], launch_day, " | ")
     return timelines.withColumnsRenamed({"items": "instances", "text": "spans"})
+
+
+def cloud_lifetime_listing(
+    spark: SparkSession,
+    source: str,
+    *,
+    store: str | None = None,
+    settings: Settings = DEFAULTS,
+    start: date = date(2017, 1, 1),
+    end: date = date(2017, 4, 1),
+) -> DataFrame:
+    """The lifetimes behind each project's hours as one line per machine, which suits a project of any size."""
+    opens, closes = moment(start), moment(end)
+    charged = read_table(spark, source, "instances").where(overlaps_period(opens, closes))
+    charge = or_zero("vcpus") * seconds_within(opens, closes, settings.now)
+    lines = clipped_lifetimes(charged, start, end).select(
+        "project_id", F.col("id").alias("instance_id"), "created", "span", "vcpus", charge.alias("vcpu_seconds")
+    )
+    results = Store(spark, store)
+    listing = results.save("cloud_lifetime_listing", lines)
+    results.exports.csv("cloud_lifetime_listing", listing, ["project_id", "created", "instance_id"])
+    return listing

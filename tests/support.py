@@ -26,8 +26,6 @@ def local_session(checkpoints: Path) -> SparkSession:
         "spark.sql.session.timeZone": "Australia/Sydney",
         "spark.checkpoint.dir": str(checkpoints),
         "spark.driver.memory": "4g",
-        # Hundreds of tiny queries spend more on optimising generated code than on running it.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
