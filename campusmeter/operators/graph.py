@@ -67,17 +67,21 @@ def _components(edges: DataFrame, small_graph_edges: int) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each ``node`` with its ``leader``: whichever of itself and its neighbours has the least hash."""
+    """Each ``node`` with its ``leader``: whichever of itself and its neighbours has the least hash.
+
+    Seed 0 goes by the nodes themselves instead, which collapses every star onto its anchor at once.
+    """
 
     def ticket(node: str) -> Column:
-        return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), F.col(node).alias("holder"))
+        drawn = F.xxhash64(node, F.lit(seed)) if seed else F.lit(0)
+        return F.struct(drawn.alias("hash"), F.col(node).alias("holder"))
 
     around = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
     return around.groupBy("node").agg(F.least(ticket("node"), F.min(ticket("neighbour")))["holder"].alias("leader"))
 
 
 def _union_find(edges: DataFrame) -> DataFrame:
-    """Each node of a graph of checked size, beside the root of its component."""
+    """A ``component`` label for each ``node`` of a graph whose size has been checked."""
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parents, schema = {}, None
@@ -95,7 +99,7 @@ def _union_find(edges: DataFrame) -> DataFrame:
         if parents:
             yield pa.record_batch([list(parents), [root(node) for node in parents]], schema=schema)
 
-    return edges.coalesce(1).mapInArrow(label, edges.schema)
+    return edges.coalesce(1).mapInArrow(label, edges.schema).toDF("node", "component")
 
 
 def spread_labels(links: DataFrame, seeds: DataFrame, waves: int, hub_size: int = HUB_SIZE) -> DataFrame:

@@ -32,8 +32,8 @@ def approx_rolling_active_users(
 ) -> DataFrame:
     """Per day, the distinct users and projects active in the last 30 days, per cell and, with no cell, overall.
 
-    An estimate would serve, but the counts are exact: lengthening each span by the window and merging
-    bit masks costs less than building a sketch for every day and merging thirty of them.
+    An estimate would serve, but the counts are exact. Each span is lengthened by the window and merged
+    as bit masks, whereas daily sketches would need every machine expanded to its days.
     """
     days = settings.days
     instances = read_table(spark, source, "instances").select("*", cell_label())

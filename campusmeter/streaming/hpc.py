@@ -34,7 +34,9 @@ def stream_hpc_monthly_usage(
     set_aside = results.table("hpc_undated_jobs")
 
     def count_new(dated: DataFrame, batch: int) -> None:
-        new = materialise(dated.distinct().subtract(counted.read_beside(dated)))
+        # Narrowing by job id first lets a small batch filter the stored records instead of shuffling them.
+        namesakes = counted.read_beside(dated).join(dated.select("job_id").distinct(), "job_id", "left_semi")
+        new = materialise(dated.distinct().subtract(namesakes.select(*dated.columns)))
         additions = new.selectExpr(
             "trunc(job_date, 'month') AS month", "project_id", "1 AS jobs", "cpu_usage AS cpu_seconds", "mem AS max_mem"
         )

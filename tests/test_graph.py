@@ -42,8 +42,9 @@ def test_groups_of_a_chain_a_hub_and_loners(spark, small_graph_edges):
     assert Counter(rows_of(groups, "group_id", "nodes", "vias")) == sizes
 
 
-@pytest.mark.parametrize("hub_size", [1, 6])
-def test_a_neighbour_votes_once_through_any_mix_of_hubs_and_small_vias(spark, hub_size):
+@pytest.mark.parametrize(("hub_size", "max_hubs"), [(1, 1_000), (6, 1_000), (6, 2)])
+def test_a_neighbour_votes_once_through_any_mix_of_hubs_and_small_vias(spark, monkeypatch, hub_size, max_hubs):
+    monkeypatch.setattr("campusmeter.operators.graph.MAX_HUBS", max_hubs)
     chance = Random(4)
     nodes = [f"n{number:03}" for number in range(150)]
     hubs = {(node, via) for via, size in enumerate([50, 40, 40, 12, 9]) for node in chance.sample(nodes[:70], size)}
