@@ -50,3 +50,12 @@ def test_a_refusal_is_a_message_rather_than_a_traceback(awkward, store):
 def test_one_day_of_a_stored_table_can_be_exported(runs, capsys):
     main(["export", runs("cloud_quarterly_activity").store.root, "cloud_quarterly_activity", "--on", "2017-03-31"])
     assert [line[0] for line in exported_rows(capsys.readouterr().out.strip())] == ["quarter_end", "2017-03-31"]
+
+
+def test_superseded_folders_are_listed_but_left_in_place(spark, store, capsys):
+    earlier = store.save("numbers", spark.range(1))
+    store.save("numbers", spark.range(2))
+    main(["superseded", store.root])
+    (folder,) = capsys.readouterr().out.splitlines()
+    assert all(folder in path for path in earlier.inputFiles())
+    assert rows_of(earlier) == [(0,)]
