@@ -1,18 +1,19 @@
 """Next quarter's demand for vCPUs, to guide hardware purchases.
 
 Machines that exist today mostly still exist tomorrow, so a faculty's load behaves like a random
-walk with drift: the forecast is the last known load plus the past year's average daily growth. The
-ranges are not assumed but measured, by making the same forecast from every day of the last two
-years and seeing how far off it was at each distance.
+walk with drift: the forecast is the last known load plus the past year's average daily growth,
+discounted as far as that growth could be chance. The ranges are not assumed but measured, by making
+the same forecast from every day of the last two years and seeing how far off it was at each distance.
 """
 
 from __future__ import annotations
 
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from campusmeter.functions.numbers import or_zero
 from campusmeter.operators.calendars import Calendar, Grain
 from campusmeter.operators.shaping import zero_filled
 from campusmeter.plans.cloud.common import with_assignments
@@ -24,6 +25,20 @@ from campusmeter.sources.tables import read_tables
 
 TREND_DAYS = 365
 BACKTEST_DAYS = 730
+_SWING_DAYS = 30
+
+
+def _with_growth(load: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Add the daily ``growth`` over the past year, shrunk toward 0 if monthly swings alone could add up to it."""
+    changes = load.withColumns(
+        {
+            "gain": (F.col("vcpus") - F.lag("vcpus", TREND_DAYS).over(in_order)).cast("double"),
+            "swing": F.col("vcpus") - F.lag("vcpus", _SWING_DAYS).over(in_order),
+        }
+    )
+    signal = F.pow("gain", 2)
+    noise = F.var_pop("swing").over(in_order.rowsBetween(_SWING_DAYS - TREND_DAYS, 0)) * TREND_DAYS / _SWING_DAYS
+    return changes.withColumn("growth", F.col("gain") / TREND_DAYS * or_zero(F.try_divide(signal, signal + noise)))
 
 
 def forecasts_from_every_day(load: DataFrame, horizon: int) -> DataFrame:
@@ -32,11 +47,11 @@ def forecasts_from_every_day(load: DataFrame, horizon: int) -> DataFrame:
     ``load`` has the ``vcpus`` of every ``faculty`` and ``period``, so a window holds one row per day.
     """
     in_order = Window.partitionBy("faculty").orderBy("period")
-    origins = load.select(
+    origins = _with_growth(load, in_order).select(
         "faculty",
         F.col("period").alias("origin"),
         F.col("vcpus").alias("level"),
-        ((F.col("vcpus") - F.lag("vcpus", TREND_DAYS).over(in_order)) / TREND_DAYS).alias("growth"),
+        "growth",
         F.collect_list("vcpus").over(in_order.rowsBetween(1, horizon)).alias("outcomes"),
     )
     return (
