@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from campusmeter.operators.joins import lookup
+from campusmeter.sinks.scratch import materialise
 
 _SALTS = 256
 
@@ -29,9 +29,14 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 
 def rows_at_latest(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """All the rows at each key's greatest time, ties and repeats included. Null keys and times are dropped."""
-    latest = rows.groupBy(*keys).agg(F.max(time).alias(time))
-    return lookup(rows, latest, [*keys, time], "left_semi").select(*rows.columns)
+    """All the rows at each key's greatest time, ties and repeats included. Null keys and times are dropped.
+
+    The latest rows of each salt are candidates. Only their times are compared, so ties stay spread out.
+    """
+    salted_key = [*keys, "salt"]
+    candidates = materialise(_latest(_salted(rows.dropna(subset=[*keys, time])), salted_key, time))
+    winning_salts = _latest(candidates.select(*salted_key, time).distinct(), keys, time)
+    return candidates.join(winning_salts, salted_key, "left_semi").select(*rows.columns)
 
 
 def sums_at_latest(
@@ -42,17 +47,25 @@ def sums_at_latest(
     ``per`` divides each key into a bounded number of groups, such as periods. A sum of only nulls
     is null: it does not bring back an earlier value.
 
-    Each task passes on only its own latest rows, salted by task so that a heap of ties is summed in
-    parallel. The few sums that remain of a key then meet in one partition, which later windows over
-    the key reuse.
+    Each salt is summed on its own. The few sums that remain of a key then meet in one partition,
+    which later windows over the key reuse.
     """
     group = [*keys, *per]
 
-    def latest_sums(candidates: DataFrame, *within: str) -> DataFrame:
-        place = F.rank().over(Window.partitionBy(*within).orderBy(F.desc(time)))
-        latest = candidates.withColumn("place", place).where("place = 1")
+    def latest_sums(candidates: DataFrame, within: Sequence[str]) -> DataFrame:
+        latest = _latest(candidates, within, time)
         return latest.groupBy(*within, time).agg(*(F.sum(name).alias(name) for name in measures))
 
-    salt = (F.spark_partition_id() % _SALTS).alias("salt")
-    salted = rows.select(*group, time, salt, *(value.alias(name) for name, value in measures.items()))
-    return latest_sums(latest_sums(salted, *group, "salt").repartition(*keys), *group)
+    values = rows.select(*group, time, *(value.alias(name) for name, value in measures.items()))
+    return latest_sums(latest_sums(_salted(values), [*group, "salt"]).repartition(*keys), group)
+
+
+def _salted(rows: DataFrame) -> DataFrame:
+    """Salt by input task. Unlike a hash of the row this separates exact repeats, yet a retry gives the same salt."""
+    return rows.withColumn("salt", F.spark_partition_id() % _SALTS)
+
+
+def _latest(rows: DataFrame, within: Sequence[str], time: str) -> DataFrame:
+    """The rows at each group's greatest time. Spark discards each task's older rows before the shuffle."""
+    place = F.rank().over(Window.partitionBy(*within).orderBy(F.desc(time)))
+    return rows.withColumn("place", place).where("place = 1").drop("place")

@@ -99,16 +99,12 @@ def allocation_sync(
 
 def allocation_daily_changes(spark: SparkSession, source: str) -> DataFrame:
     """Each project's last request versions of each day, ties included. A change at midnight is on both days."""
-    requests = _approved(read_table(spark, source, "allocation_requests"))
+    details = ["project_id", "contact_email", "modified_time"]
+    requests = _approved(read_table(spark, source, "allocation_requests")).selectExpr("id AS request_id", *details)
     modified = F.col("modified_time")
     days = F.explode(F.sequence(Grain.DAY.earliest_period(modified), Grain.DAY.period(modified)))
-    return rows_at_latest(requests.withColumn("period", days), ["project_id", "period"], "modified_time").select(
-        Grain.DAY.first_day(F.col("period")).alias("report_date"),
-        F.col("id").alias("request_id"),
-        "project_id",
-        "contact_email",
-        "modified_time",
-    )
+    changes = rows_at_latest(requests.withColumn("period", days), ["project_id", "period"], "modified_time")
+    return changes.select(Grain.DAY.first_day(F.col("period")).alias("report_date"), *requests.columns)
 
 
 def cloud_allocation_history(spark: SparkSession, source: str, *, settings: Settings = DEFAULTS) -> DataFrame:
