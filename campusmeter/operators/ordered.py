@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from campusmeter.functions.numbers import or_zero
 
+# Finer quantiles would cost more to find than their slices save.
+_MAX_SLICES = 4_096
+
 
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: str, amounts: Mapping[str, Column], slices: int | None = None
@@ -22,9 +25,9 @@ def running_totals(
     """Add each amount's sum over the key's rows up to and including this one. Null amounts add nothing.
 
     ``order`` is a numeric column that is never null and unique within a key; null keys form a group
-    of their own. By default there are as many slices as the cluster has cores.
+    of their own. By default there are a few slices for each shuffle partition.
     """
-    slices = slices or rows.sparkSession.sparkContext.defaultParallelism
+    slices = slices or min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SLICES)
     sliced = _with_slice(rows, order, slices).withColumns(
         {"group": F.struct(*keys), **{name: or_zero(amount) for name, amount in amounts.items()}}
     )
@@ -42,7 +45,7 @@ def running_totals(
 
 def _with_slice(rows: DataFrame, order: str, slices: int) -> DataFrame:
     """Add a ``slice`` that rises with ``order``. Quantiles keep the slices even, whatever the values."""
-    cuts = rows.approxQuantile(order, [step / slices for step in range(1, slices + 1)], 0.1 / slices)
+    cuts = rows.approxQuantile(order, [step / slices for step in range(1, slices + 1)], 0.25 / slices)
     splits = [-inf, *sorted(set(cuts) or {0.0}), inf]
     return Bucketizer(splits=splits, inputCol=order, outputCol="slice").transform(rows)
 

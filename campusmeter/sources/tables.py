@@ -9,14 +9,15 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import StringType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from campusmeter.session import run_together
 from campusmeter.sinks.store import Store
 from campusmeter.sources.schemas import check_schema, declared_schema
 
 # More parallel reads than this would overload a source database rather than speed up the scan.
-MAX_DATABASE_CONNECTIONS = 32
+DATABASE_CONNECTIONS = 16
 
 # The column whose range divides a database table among the connections. None of them is a key that
 # one project, user or collection can dominate. Project ids are hexadecimal text.
@@ -44,7 +45,7 @@ def landed_name(name: str) -> str:
 def read_table(spark: SparkSession, source: str, name: str, *, allow_extra: bool = True) -> DataFrame:
     """The declared columns of a source table. Raises ``SchemaMismatch`` before any row is read."""
     if source.startswith("jdbc:"):
-        table = _read_database(spark, source, name)
+        table = _with_lists(_read_database(spark, source, name), name)
     elif source.startswith("landed:"):
         table = Store(spark, source.removeprefix("landed:")).read(landed_name(name))
     else:
@@ -65,7 +66,7 @@ def _read_database(spark: SparkSession, address: str, name: str) -> DataFrame:
         return spark.read.format("jdbc").options(url=address, preferTimestampNTZ="true", fetchsize=10_000, **options)
 
     whole = reader(dbtable=name).load()
-    check_schema(name, whole.schema)
+    check_schema(name, _with_lists(whole, name).schema)
     split = next(field for field in whole.schema if field.name.lower() == _SPLIT_COLUMNS[name])
     quote = "`" if address.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
     column = f"{quote}{split.name}{quote}"
@@ -75,12 +76,19 @@ def _read_database(spark: SparkSession, address: str, name: str) -> DataFrame:
     low, high = reader(query=f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {name}").load().first()
     if low is None:
         return whole
-    connections = min(spark.sparkContext.defaultParallelism, MAX_DATABASE_CONNECTIONS)
-    cuts = sorted({low + (high - low) * step // connections for step in range(1, connections + 1)})
+    cuts = sorted({low + (high - low) * step // DATABASE_CONNECTIONS for step in range(1, DATABASE_CONNECTIONS)})
     literals = [str(cut) if isinstance(cut, int) else f"'{cut}'" for cut in cuts]
     return reader().jdbc(address, name, predicates=_ranges(column, literals))
 
 
+def _with_lists(table: DataFrame, name: str) -> DataFrame:
+    """Most databases have no list types, so a column declared as a list may be stored as JSON text."""
+    texts = {column.lower() for column, kind in table.dtypes if kind == "string"}
+    lists = [field for field in declared_schema(name) if isinstance(field.dataType, ArrayType) and field.name in texts]
+    parsed = {field.name: F.from_json(field.name, field.dataType, {"mode": "FAILFAST"}) for field in lists}
+    return table.withColumns(parsed)
+
+
 def _ranges(column: str, cuts: list[str]) -> list[str]:
     """Conditions that share out every row exactly once, nulls included."""
     between = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(cuts, cuts[1:])]

@@ -27,6 +27,7 @@ def stream_cloud_used(
 
     Each batch is reduced to daily rises and falls by the nightly report's own code, and these are
     added to those stored. They have no last day, so the table also grows when only the date has moved on.
+    The feed must deliver each machine once: a record is added, never treated as a correction of an earlier one.
     """
     projects, results, days = read_table(spark, source, "projects"), Store(spark, store), settings.days
     changes, table = results.table("live_cloud_changes"), results.table("live_cloud_used")

@@ -7,6 +7,7 @@ from datetime import date, datetime
 from html.parser import HTMLParser
 
 import pytest
+from pyspark.sql import functions as F
 
 from campusmeter.plans.cloud.comparisons import reconcile_copies
 from campusmeter.plans.monitoring.availability import extract_availability
@@ -26,11 +27,12 @@ def test_every_difference_from_the_declared_schema_is_named(spark):
         check_schema("storage_requests", table.schema, allow_extra=False)
 
 
-@pytest.mark.parametrize("table", ["storage_readings", "hpc_jobs", "projects"])
+@pytest.mark.parametrize("table", ["storage_readings", "hpc_jobs", "projects", "storage_collections"])
 def test_a_database_is_read_in_parallel_without_losing_a_row(spark, awkward, table):
     address = f"jdbc:derby:memory:{table};create=true"
     rows = read_table(spark, awkward, table)
-    writer = rows.coalesce(1).write
+    as_json = {column: F.to_json(column) for column, kind in rows.dtypes if kind.startswith("array")}
+    writer = rows.withColumns(as_json).coalesce(1).write
     if table == "projects":
         writer = writer.option("createTableColumnTypes", "id VARCHAR(64)")
     writer.jdbc(address, table)
