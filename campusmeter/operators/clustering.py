@@ -29,7 +29,8 @@ def cluster_shares(points: DataFrame, x: str, y: str, clusters: int) -> DataFram
         .repartition(_CELL_PARTITIONS, "cell")
         .sortWithinPartitions("cell")
     )
-    model = KMeans(k=clusters, weightCol="weight", seed=0, initSteps=3, maxIter=100).fit(cells)
+    # The block solver fails when there are fewer cells than clusters.
+    model = KMeans(k=clusters, weightCol="weight", solver="row", seed=0, initSteps=3, maxIter=100).fit(cells)
     sizes = model.summary.clusterSizes
     centres = sorted(centre.tolist() for centre, size in zip(model.clusterCenters(), sizes) if size)
     distances = F.array(*(F.hypot(F.col(x) - centre_x, F.col(y) - centre_y) for centre_x, centre_y in centres))

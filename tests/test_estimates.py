@@ -60,6 +60,7 @@ def test_usage_clusters_are_tight_and_each_project_is_in_its_nearest(runs, job,
 def test_there_are_no_more_clusters_than_places(spark):
     points = frame(spark, "x double, y double", [(1.0, 0.0), (0.0, 1.0), (1.0, 0.0)])
     assert rows_of(cluster_shares(points, "x", "y", 4)) == [(0.0, 1.0, 0), (1.0, 0.0, 1), (1.0, 0.0, 1)]
+    assert rows_of(cluster_shares(points.where("y = 1"), "x", "y", 4)) == [(0.0, 1.0, 0)]
     assert rows_of(cluster_shares(points.limit(0), "x", "y", 4)) == []
 
 
