@@ -6,63 +6,58 @@ One ``via`` can link most of the nodes, so the pairs of nodes that share it are
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campusmeter.operators.joins import lookup
+from campusmeter.operators.joins import lookup, spread_join
 from campusmeter.operators.shaping import union_all
 from campusmeter.sinks.scratch import materialise
 
-# Contraction hands over to one task once no more edges than this are left: a few megabytes.
-SMALL_GRAPH_EDGES = 100_000
-
 # A via with more nodes than this is a hub, whose nodes vote in blocs rather than one by one.
 HUB_SIZE = 32
 # A node lists its hubs, so only the largest are treated as such. The result is exact either way.
 MAX_HUBS = 1_000
 
 
-def connected_groups(links: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def connected_groups(links: DataFrame) -> DataFrame:
     """Each ``node`` with its group's least node as ``group_id``, and the group's number of ``nodes`` and ``vias``."""
     links = materialise(links)
     anchors = links.groupBy("via").agg(F.min("node").alias("anchor"))
     # Tying every node to the least node of each of its vias connects the same groups with one edge per link.
-    stars = materialise(lookup(links, anchors, "via", "inner").select("node", "anchor"))
-    components = _components(stars.selectExpr("anchor AS a", "node AS b").where("a <> b"), small_graph_edges)
+    stars = materialise(spread_join(links, anchors, "via", "inner").select("node", "anchor"))
     members = materialise(
         stars.groupBy("node")
         .agg(F.count_if(F.col("node") == F.col("anchor")).alias("anchored"))
-        .join(components, "node", "left")
+        .join(components(stars.selectExpr("anchor AS a", "node AS b").where("a <> b")), "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("nodes"), F.sum("anchored").alias("vias")
     )
-    return lookup(members, groups, "component", "inner").select("node", "group_id", "nodes", "vias")
+    return spread_join(members, groups, "component", "inner").select("node", "group_id", "nodes", "vias")
 
 
-def _components(edges: DataFrame, small_graph_edges: int) -> DataFrame:
-    """A ``component`` label for each ``node`` that has an edge.
+def components(edges: DataFrame) -> DataFrame:
+    """A ``component`` label, one of its own nodes, for each ``node`` of the edges ``a``-``b``.
 
     This is randomised contraction (Boegeholz, Brand and Todor, "In-database connected component
     analysis", 2020). Each node merges into the neighbour with the least hash, which shrinks any
-    graph, even a long chain, by a constant factor in expectation, so the passes are logarithmic.
+    graph, even a long chain, by a constant factor in expectation. The passes go on until no edge is
+    left, and their number is logarithmic.
     """
     passes: list[DataFrame] = []
-    while not passes or edges.count() > small_graph_edges:
+    while not passes or not edges.isEmpty():
         leaders = materialise(_leaders(edges, seed=len(passes)))
-        merged = edges.join(leaders.toDF("a", "from_a"), "a").join(leaders.toDF("b", "from_b"), "b")
-        remaining = merged.selectExpr("least(from_a, from_b) AS a", "greatest(from_a, from_b) AS b").where("a <> b")
+        for end in ("a", "b"):
+            edges = spread_join(edges, leaders.toDF(end, f"from_{end}"), end, "inner")
+        remaining = edges.selectExpr("least(from_a, from_b) AS a", "greatest(from_a, from_b) AS b").where("a <> b")
         edges = materialise(remaining.distinct())
         passes.append(leaders)
 
-    labels = _union_find(edges)
+    labels = passes.pop().toDF("node", "component")
     for leaders in reversed(passes):
-        inherited = leaders.join(labels.toDF("leader", "component"), "leader", "left")
-        labels = inherited.selectExpr("node", "coalesce(component, leader) AS component")
+        inherited = spread_join(leaders, labels.toDF("leader", "component"), "leader")
+        labels = materialise(inherited.selectExpr("node", "coalesce(component, leader) AS component"))
     return labels
 
 
@@ -80,28 +75,6 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return around.groupBy("node").agg(F.least(ticket("node"), F.min(ticket("neighbour")))["holder"].alias("leader"))
 
 
-def _union_find(edges: DataFrame) -> DataFrame:
-    """A ``component`` label for each ``node`` of a graph whose size has been checked."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents, schema = {}, None
-
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            schema = batch.schema
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parents[root(a)] = root(b)
-        if parents:
-            yield pa.record_batch([list(parents), [root(node) for node in parents]], schema=schema)
-
-    return edges.coalesce(1).mapInArrow(label, edges.schema).toDF("node", "component")
-
-
 def spread_labels(links: DataFrame, seeds: DataFrame, waves: int, hub_size: int = HUB_SIZE) -> DataFrame:
     """The ``label`` of every ``node`` within reach of the seeds, and the ``wave`` that gave it, 0 for a seed.
 

@@ -5,14 +5,58 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A hot key is cut into slices this many times smaller than an even task, so that they spread evenly.
+_SLICES_PER_TASK = 8
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join to a dimension that was just aggregated to one row per key.
+    """Join rows that were already reduced to a few per key to a dimension aggregated to one per key.
 
-    Adaptive execution splits a hot key's partition over many tasks only when both sides reach the
+    Adaptive execution splits an uneven partition over many tasks only when both sides reach the
     join straight from a shuffle. An aggregated dimension is already partitioned by its key and
-    would skip that shuffle, pinning the hot key to one task; rebalancing it first lifts the pin. A
-    dimension that Spark measures to be small is still broadcast.
+    would skip that shuffle; rebalancing it first lifts the pin. A dimension that Spark measures to
+    be small is still broadcast. Where one key may hold much of ``rows``, use ``spread_join``.
     """
     return rows.join(dimension.hint("rebalance"), keys if isinstance(keys, str) else list(keys), how)
+
+
+def spread_join(rows: DataFrame, dimension: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
+    """An inner, left, semi or anti join in which no key of ``rows``, null included, overloads a task.
+
+    A dimension within the session's broadcast threshold is broadcast, and ``rows`` stay where they
+    are. Beyond it, the keys of ``rows`` are counted first. The rows of each hot key are dealt over
+    as many salts as its share needs, and only that key's dimension rows are repeated for each salt.
+    ``rows`` is then read twice, so materialise it if it is costly.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    if _fits_broadcast(dimension):
+        return rows.join(dimension, keys, how)
+
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    hot = F.broadcast(_hot_keys(rows.select(key_hash.alias("_key"))))
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        return side.join(hot, key_hash == F.col("_key"), "left").drop("_key")
+
+    # The partition number separates identical rows; unlike a random number, it is the same on a retry.
+    content = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    drawn = F.pmod(F.xxhash64(F.spark_partition_id(), *content), F.col("_salts"))
+    dealt = with_salts(rows).withColumn("_salt", F.when(F.col("_salts").isNull(), 0).otherwise(drawn))
+    repeated = with_salts(dimension).withColumn("_salt", F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))"))
+    return dealt.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Whether the planner's size for a table, which errs on the large side, allows it to broadcast it."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
+def _hot_keys(keys: DataFrame) -> DataFrame:
+    """The ``_salts`` of each ``_key`` that would fill over half a task: at most two keys per shuffle partition."""
+    tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = keys.groupBy("_key").count()
+    tasks_filled = F.col("count") / counts.agg(F.sum("count")).scalar() * tasks
+    return counts.where(tasks_filled > 0.5).select("_key", F.ceil(tasks_filled * _SLICES_PER_TASK).alias("_salts"))

@@ -27,11 +27,11 @@ def _local_folder() -> TemporaryDirectory:
     return TemporaryDirectory(prefix="campusmeter-", ignore_cleanup_errors=True)
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, *, compression: str | None = None) -> DataFrame:
     """Compute the rows once and cut their lineage.
 
     Unlike a checkpoint, a Parquet table can be pruned by column and tells the planner its true size.
     """
     path = new_scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

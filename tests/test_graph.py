@@ -32,12 +32,11 @@ def spread_by_hand(links: set[tuple], seeds: dict[str, str], waves: int) -> dict
     return labels
 
 
-@pytest.mark.parametrize("small_graph_edges", [0, 1_000])
-def test_groups_of_a_chain_a_hub_and_loners(spark, small_graph_edges):
+def test_groups_of_a_chain_a_hub_and_loners(spark):
     chain = [(f"chain{step + end:02}", step) for step in range(40) for end in (0, 1)]
     hub = [(f"hub{number:03}", 100) for number in range(200)]
     links = frame(spark, "node string, via long", [*chain, *hub, ("loner", 200), ("loner", 201), ("Loner", 202)])
-    groups = connected_groups(links, small_graph_edges)
+    groups = connected_groups(links)
     sizes = {("chain00", 41, 40): 41, ("hub000", 200, 1): 200, ("loner", 1, 2): 1, ("Loner", 1, 1): 1}
     assert Counter(rows_of(groups, "group_id", "nodes", "vias")) == sizes
 
