@@ -6,18 +6,13 @@ One ``via`` can link most of the nodes, so the pairs of nodes that share it are
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from campusmeter.operators.joins import lookup, spread_join
+from campusmeter.operators.joins import spread_join
 from campusmeter.operators.shaping import union_all
 from campusmeter.sinks.scratch import materialise
 
-# A via with more nodes than this is a hub, whose nodes vote in blocs rather than one by one.
-HUB_SIZE = 32
-# A node lists its hubs, so only the largest are treated as such. The result is exact either way.
-MAX_HUBS = 1_000
-
 
 def connected_groups(links: DataFrame) -> DataFrame:
     """Each ``node`` with its group's least node as ``group_id``, and the group's number of ``nodes`` and ``vias``."""
@@ -75,63 +70,68 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return around.groupBy("node").agg(F.least(ticket("node"), F.min(ticket("neighbour")))["holder"].alias("leader"))
 
 
-def spread_labels(links: DataFrame, seeds: DataFrame, waves: int, hub_size: int = HUB_SIZE) -> DataFrame:
+def spread_labels(links: DataFrame, seeds: DataFrame, waves: int) -> DataFrame:
     """The ``label`` of every ``node`` within reach of the seeds, and the ``wave`` that gave it, 0 for a seed.
 
     In each wave an unlabelled node takes its labelled neighbours' commonest label, the least on a
     tie. Only the previous wave can vote: an earlier neighbour would have labelled the node already.
     """
-    shared = materialise(_shared_links(materialise(links), hub_size))
-    ballots = [_single_votes] if shared.where("hub").isEmpty() else [_single_votes, _bloc_votes]
-    labelled = [seeds.select("node", "label", F.lit(0).alias("wave"))]
-    for wave in range(1, waves + 1):
-        voters = shared.join(labelled[-1], "node")
-        undecided = shared.join(union_all(labelled), "node", "left_anti")
-        votes = union_all(ballot(undecided, voters) for ballot in ballots)
-        tallies = votes.groupBy("node", "label").agg(F.sum("votes").alias("votes"))
-        winners = tallies.groupBy("node").agg(F.min(F.struct(-F.col("votes"), "label"))["label"].alias("label"))
-        labelled.append(materialise(winners.withColumn("wave", F.lit(wave))))
-        if labelled[-1].isEmpty():
-            break
+    electorate = Electorate(links)
+    labelled = [materialise(seeds.select("node", "label", F.lit(0).alias("wave")))]
+    while len(labelled) <= waves and not labelled[-1].isEmpty():
+        tallies = electorate.votes(labelled[-1], union_all(labelled)).groupBy("node", "label").sum("votes")
+        winners = tallies.groupBy("node").agg(F.min(F.struct(-F.col("sum(votes)"), "label"))["label"].alias("label"))
+        labelled.append(materialise(winners.withColumn("wave", F.lit(len(labelled)))))
     return union_all(labelled)
 
 
-def _shared_links(links: DataFrame, hub_size: int) -> DataFrame:
-    """The links whose via has other nodes, each with the node's hubs that are ``larger`` than that via.
+class Electorate:
+    """Counts each node's distinct neighbours by label, without listing the pairs that a popular via makes.
 
-    Two nodes may share many vias but get one vote. If they share any hub, it is cast through the
-    largest: the one hub at which their lists of larger hubs have nothing in common.
+    Voters are tallied per via. One who shares two vias with a node is then counted twice, so the
+    tallies of pairs of vias are subtracted, those of triples added, and so on. Taking a node's vias
+    from the most popular down, the one of rank ``r`` costs ``2 ** r`` such subsets. Those for which
+    that is less than meeting the via's nodes one by one are the node's ``tallied`` vias. Every link
+    thus costs the lesser of the two, and the work is linear while nodes have few popular vias each.
     """
-    sizes = links.groupBy("via").agg(F.count("*").alias("size")).where("size > 1")
-    largest = sizes.where(F.col("size") > hub_size).orderBy(F.desc("size"), "via").limit(MAX_HUBS)
-    shared = (
-        lookup(links, sizes, "via", "inner")
-        .join(largest.selectExpr("via", "true AS hub"), "via", "left")
-        .fillna({"hub": False})
-    )
-    largest_first = F.sort_array(F.collect_list(F.struct("size", "via")), asc=False)["via"]
-    hubs = shared.where("hub").groupBy("node").agg(largest_first.alias("hubs"))
-    larger = "if(hub, slice(hubs, 1, int(array_position(hubs, via)) - 1), coalesce(hubs, array())) AS larger"
-    return lookup(shared, hubs, "node").selectExpr("node", "via", "hub", larger)
-
-
-def _single_votes(undecided: DataFrame, voters: DataFrame) -> DataFrame:
-    """One vote from each neighbour with whom no hub is shared."""
-    others = voters.where("NOT hub").selectExpr("via", "node AS voter", "label", "larger AS theirs")
-    met = undecided.where("NOT hub").join(others, "via").where("NOT arrays_overlap(larger, theirs)")
-    return met.select("node", "voter", "label").distinct().selectExpr("node", "label", "1L AS votes")
-
-
-def _bloc_votes(undecided: DataFrame, voters: DataFrame) -> DataFrame:
-    """Votes cast through hubs. A hub's nodes with the same larger hubs are alike, so they are counted as one bloc."""
-    listeners = undecided.where("hub")
-    blocs = voters.where("hub").groupBy("via", F.col("larger").alias("theirs"), "label").count()
-    heard = (
-        listeners.select("via", "larger")
-        .distinct()
-        .join(blocs, "via")
-        .where("NOT arrays_overlap(larger, theirs)")
-        .groupBy("via", "larger", "label")
-        .agg(F.sum("count").alias("votes"))
-    )
-    return listeners.join(heard, ["via", "larger"]).select("node", "label", "votes")
+
+    def __init__(self, links: DataFrame):
+        links = materialise(links)
+        sized = materialise(spread_join(links, links.groupBy("via").count().where("count > 1"), "via", "inner"))
+        rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "via"))
+        # No count reaches 2^63. Saying so lets each task discard a busy node's other vias before the shuffle.
+        cheap = sized.withColumn("rank", rank).where("rank <= 63").where("shiftleft(1L, rank - 1) < count")
+        self._nodes = materialise(cheap.groupBy("node").agg(F.sort_array(F.collect_list("via")).alias("tallied")))
+        listed = spread_join(sized.drop("count"), self._nodes, "node", "inner")
+        self._links = materialise(listed.withColumn("singly", ~F.array_contains("tallied", F.col("via"))))
+        choices = "explode(sequence(1L, shiftleft(1L, size(tallied)) - 1)) AS choice"
+        self._subsets = materialise(
+            self._nodes.select("tallied")
+            .distinct()
+            .selectExpr("tallied", choices)
+            .selectExpr("tallied", "filter(tallied, (via, bit) -> getbit(choice, bit) = 1) AS subset")
+        )
+
+    def votes(self, voters: DataFrame, decided: DataFrame) -> DataFrame:
+        """Rows whose ``votes`` add up to the neighbouring voters per ``label``, for each ``node`` not ``decided``."""
+        singles = self.meetings(voters, decided).where("NOT arrays_overlap(tallied, theirs)")
+        once = singles.select("node", "voter", "label").distinct().selectExpr("node", "label", "1L AS votes")
+        heard = self.corrections(voters).groupBy("tallied", "label").agg(F.sum("votes").alias("votes"))
+        listeners = self._nodes.join(decided, "node", "left_anti")
+        return once.unionByName(spread_join(listeners, materialise(heard), "tallied", "inner").drop("tallied"))
+
+    def corrections(self, voters: DataFrame) -> DataFrame:
+        """For each list of ``tallied`` vias, the signed ``votes`` of each of its subsets."""
+        blocs = self._nodes.join(voters, "node").groupBy("tallied", "label").count()
+        tallies = blocs.join(self._subsets, "tallied").groupBy("subset", "label").agg(F.sum("count").alias("count"))
+        heard = spread_join(self._subsets, materialise(tallies), "subset", "inner")
+        return heard.selectExpr("tallied", "label", "if(size(subset) % 2 = 1, count, -count) AS votes")
+
+    def meetings(self, voters: DataFrame, decided: DataFrame) -> DataFrame:
+        """Each undecided ``node`` with each ``voter`` at a via that one of the two does not tally."""
+        listeners = self._links.join(decided, "node", "left_anti")
+        speakers = materialise(
+            self._links.join(voters, "node").selectExpr("via", "node AS voter", "label", "tallied AS theirs", "singly")
+        )
+        calling = spread_join(listeners.where("NOT singly"), speakers.where("singly").drop("singly"), "via", "inner")
+        return calling.unionByName(spread_join(speakers.drop("singly"), listeners.where("singly"), "via", "inner"))

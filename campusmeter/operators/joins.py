@@ -7,35 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campusmeter.sinks.scratch import materialise
+
 # A hot key is cut into slices this many times smaller than an even task, so that they spread evenly.
 _SLICES_PER_TASK = 8
 
 
-def lookup(rows: DataFrame, dimension: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows that were already reduced to a few per key to a dimension aggregated to one per key.
-
-    Adaptive execution splits an uneven partition over many tasks only when both sides reach the
-    join straight from a shuffle. An aggregated dimension is already partitioned by its key and
-    would skip that shuffle; rebalancing it first lifts the pin. A dimension that Spark measures to
-    be small is still broadcast. Where one key may hold much of ``rows``, use ``spread_join``.
-    """
-    return rows.join(dimension.hint("rebalance"), keys if isinstance(keys, str) else list(keys), how)
-
-
 def spread_join(rows: DataFrame, dimension: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
     """An inner, left, semi or anti join in which no key of ``rows``, null included, overloads a task.
 
     A dimension within the session's broadcast threshold is broadcast, and ``rows`` stay where they
-    are. Beyond it, the keys of ``rows`` are counted first. The rows of each hot key are dealt over
+    are. Beyond it, the keys of ``rows`` are counted at once. The rows of each hot key are dealt over
     as many salts as its share needs, and only that key's dimension rows are repeated for each salt.
-    ``rows`` is then read twice, so materialise it if it is costly.
+    The keys are then computed twice, so materialise ``rows`` if they are costly.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if _fits_broadcast(dimension):
         return rows.join(dimension, keys, how)
 
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    hot = F.broadcast(_hot_keys(rows.select(key_hash.alias("_key"))))
+    hot = F.broadcast(materialise(_hot_keys(rows.select(key_hash.alias("_key")))))
 
     def with_salts(side: DataFrame) -> DataFrame:
         return side.join(hot, key_hash == F.col("_key"), "left").drop("_key")

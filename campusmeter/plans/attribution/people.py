@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusmeter.functions.classify import label_by_band, label_by_fragment
-from campusmeter.functions.text import label_of, or_empty, trim_blanks
-from campusmeter.operators.joins import lookup
+from campusmeter.functions.text import or_empty, trim_blanks
+from campusmeter.operators.joins import spread_join
 from campusmeter.settings import DEFAULTS, EXTERNAL, UNKNOWN, Settings
 from campusmeter.sources.rules import Rules
 from campusmeter.sources.tables import read_tables
@@ -35,7 +35,8 @@ class Directory:
             faculties[0].alias("faculty"), faculties.alias("faculties"), F.col("listed_name").alias("display_name")
         )
         keyed = rows.withColumn("listed_address", F.when(own, F.lower(address)))
-        return lookup(keyed, self._listings, "listed_address").select(*rows.columns, person.alias(into))
+        # All outsiders and blanks share the null key, which this join spreads like any other hot one.
+        return spread_join(keyed, self._listings, "listed_address").select(*rows.columns, person.alias(into))
 
     def resolve_either(self, rows: DataFrame, address: str, fallback: str, *, any_faculty: bool = False) -> DataFrame:
         """Add the ``person`` of ``address``, or that of ``fallback`` where the faculty is Unknown.
@@ -88,16 +89,12 @@ def department_text(department: Column | str) -> Column:
 
 def with_department_faculty(rows: DataFrame, rules: Rules) -> DataFrame:
     """Add the ``text_faculty`` of the ``department`` column, and whether it was ``matched_by`` alias or fragment."""
-    text = F.col("department_text")
-    matches = {
-        "by_alias": label_of(text, rules.department_alias),
-        "by_fragment": label_by_fragment(text, rules.department_contains),
-    }
+    aliases = rules.department_alias.selectExpr("code AS department_text", "label AS by_alias")
     matched_by = F.when(F.isnotnull("by_alias"), "alias").when(F.isnotnull("by_fragment"), "fragment").otherwise("none")
     faculty = F.coalesce("by_alias", "by_fragment", F.lit(UNKNOWN))
     return (
-        rows.withColumn("department_text", department_text("department"))
-        .withColumns(matches)
+        spread_join(rows.withColumn("department_text", department_text("department")), aliases, "department_text")
+        .withColumn("by_fragment", label_by_fragment(F.col("department_text"), rules.department_contains))
         .select(*rows.columns, faculty.alias("text_faculty"), matched_by.alias("matched_by"))
     )
 

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
+from itertools import starmap
+from math import log
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusmeter.functions.text import label_of
+from campusmeter.functions.numbers import or_zero
+from campusmeter.operators.joins import spread_join
 from campusmeter.plans.attribution.people import department_text, with_department_faculty
-from campusmeter.session import run_together
 from campusmeter.settings import NAMED_FACULTIES
-from campusmeter.sinks.folders import unique_name
+from campusmeter.sinks.scratch import materialise
 from campusmeter.sinks.store import Store
 from campusmeter.sources.cluster_exports import parse_roster
 from campusmeter.sources.rules import Rules
@@ -23,25 +22,38 @@ MAX_EDITS = 3
 
 # Project ids are hexadecimal, so these last digits hold out a quarter of the labelled projects.
 _HELD_OUT_ID = r"[0-3]\z"
-# The model knows the commonest words, which fixes its size however many projects there are.
-_VOCABULARY_SIZE = 100_000
 _MODEL = "project_faculty_model"
+# Every project has this word once, so its counts are the faculties' numbers of training projects.
+_EVERY_PROJECT = ""
 
 
 def with_nearest_alias(texts: DataFrame, rules: Rules) -> DataFrame:
-    """Add the alias within ``MAX_EDITS`` of each ``department``, its faculty and the distance; the first wins ties."""
-    aliases = F.lit(list(rules.department_alias)).cast("array<string>")
-
-    def match(alias: Column, position: Column) -> Column:
-        distance = F.levenshtein("department", alias, MAX_EDITS)
-        found = F.struct(distance.alias("distance"), position.alias("position"), alias.alias("alias"))
-        return F.when(distance >= 0, found)
-
-    return texts.withColumn("nearest", F.array_min(F.transform(aliases, match))).select(
-        *texts.columns,
-        F.col("nearest.alias").alias("nearest_alias"),
-        label_of("nearest.alias", rules.department_alias).alias("faculty"),
-        "nearest.distance",
+    """Add the alias within ``MAX_EDITS`` of each ``department``, its faculty and the distance; the first wins ties.
+
+    Cut into one piece more than there are edits, an alias keeps a piece intact and near its place.
+    Texts and aliases are joined on such pieces, so not every pair is compared.
+    """
+
+    def piece_of(text: str, shift: Column) -> Column:
+        start, end = (F.floor(F.col("length") * (F.col("number") + step) / (MAX_EDITS + 1)) for step in (0, 1))
+        return F.substring(text, F.greatest(start + shift, F.lit(0)) + 1, end - start)
+
+    def around(centre: Column) -> Column:
+        return F.explode(F.sequence(centre - MAX_EDITS, centre + MAX_EDITS))
+
+    numbers, key = F.explode(F.sequence(F.lit(0), F.lit(MAX_EDITS))), ["length", "number", "piece"]
+    aliases = rules.department_alias.withColumn("length", F.length("code")).withColumn("number", numbers)
+    probes = (
+        texts.select("department", around(F.length("department")).alias("length"))
+        .withColumn("number", numbers)
+        .withColumn("shift", around(F.lit(0)))
+        .select("department", "length", "number", piece_of("department", F.col("shift")).alias("piece"))
+    )
+    pairs = spread_join(probes, aliases.withColumn("piece", piece_of("code", F.lit(0))), key, "inner")
+    close = pairs.withColumn("distance", F.levenshtein("department", "code", MAX_EDITS)).where("distance >= 0")
+    nearest = close.groupBy("department").agg(F.min(F.struct("distance", "lookup_id", "code", "label")).alias("best"))
+    return texts.join(nearest, "department", "left").selectExpr(
+        *texts.columns, "best.code AS nearest_alias", "best.label AS faculty", "best.distance"
     )
 
 
@@ -52,7 +64,8 @@ def department_alias_suggestions(spark: SparkSession, source: str, *, store: str
     typed = accounts.where("service = 'hpc'").select("department").union(parse_roster(files).select("department"))
     texts = typed.groupBy(department_text("department").alias("department")).agg(F.count("*").alias("occurrences"))
     missed = with_department_faculty(texts, rules).where("matched_by = 'none' AND department <> ''")
-    suggestions = results.save("department_alias_suggestions", with_nearest_alias(missed.select(*texts.columns), rules))
+    nearest = with_nearest_alias(materialise(missed.select(*texts.columns)), rules)
+    suggestions = results.save("department_alias_suggestions", nearest)
     results.exports.csv("department_alias_suggestions", suggestions, [F.desc("occurrences"), "department"])
     return suggestions
 
@@ -67,31 +80,45 @@ def project_examples(projects: DataFrame) -> DataFrame:
     )
 
 
-def train_faculty_model(training: DataFrame) -> PipelineModel | None:
-    """Naive Bayes over the words that a project uses; None if there is nothing to learn from."""
-    if training.isEmpty():
-        return None
-    indexer = StringIndexer(inputCol="faculty", outputCol="label", stringOrderType="alphabetAsc").fit(training)
-    stages = [
-        CountVectorizerModel.from_vocabulary(_vocabulary(training), inputCol="words", outputCol="features"),
-        NaiveBayes(),
-        IndexToString(inputCol="prediction", outputCol="predicted_faculty", labels=indexer.labelsArray[0]),
-    ]
-    return Pipeline(stages=stages).fit(indexer.transform(training))
+def train_faculty_model(training: DataFrame) -> DataFrame:
+    """A naive Bayes model as a table: every ``word`` with its ``counts`` under each of the named faculties."""
+    uses = training.select("faculty", F.explode(F.array_append("words", _EVERY_PROJECT)).alias("word"))
+    counts = F.array(*(F.count_if(F.col("faculty") == faculty) for faculty in NAMED_FACULTIES))
+    return uses.groupBy("word").agg(counts.alias("counts"))
 
 
-def _vocabulary(training: DataFrame) -> list[str]:
-    """Ties are broken by spelling, so that training again gives the same model. It must not be empty."""
-    counts = training.select(F.explode("words").alias("word")).groupBy("word").count()
-    return [row.word for row in counts.orderBy(F.desc("count"), "word").take(_VOCABULARY_SIZE)] or [""]
+def predict_faculties(examples: DataFrame, model: DataFrame) -> DataFrame:
+    """Add the ``predicted_faculty`` and the model's ``confidence`` in it; both are null if it has learnt nothing.
 
+    Counts are smoothed by adding one, words never seen in training are ignored, and ties go to the first faculty.
+    """
+    is_word = F.col("word") != _EVERY_PROJECT
 
-def predict_faculties(examples: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add the ``predicted_faculty`` and the model's ``confidence`` in it; both are null without a model."""
-    if model is None:
+    def totals(condition: Column) -> Column:
+        return F.array(*(F.sum(F.when(condition, F.get("counts", slot))) for slot in range(len(NAMED_FACULTIES))))
+
+    vocabulary, projects, words = model.agg(F.count_if(is_word), totals(~is_word), totals(is_word)).first()
+    learnt = {faculty: slot for slot, faculty in enumerate(NAMED_FACULTIES) if projects[slot]}
+    if not learnt:
         return examples.selectExpr("*", "string(NULL) AS predicted_faculty", "double(NULL) AS confidence")
-    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    return model.transform(examples).select(*examples.columns, "predicted_faculty", confidence)
+
+    uses = spread_join(examples.select("project_id", F.explode("words").alias("word")), model, "word", "inner")
+    # Sums of decimals do not depend on the order in which they are added.
+    logs = {name: F.log1p(F.get("counts", slot)).cast("decimal(14,12)") for name, slot in learnt.items()}
+    support = (F.sum(value).alias(name) for name, value in logs.items())
+    evidence = uses.groupBy("project_id").agg(F.count("*").alias("known"), *support)
+
+    def log_odds(faculty: str, slot: int) -> Column:
+        per_word = log(max((words[slot] or 0) + vocabulary, 1))
+        return log(projects[slot] + 1) + or_zero(faculty).cast("double") - or_zero("known") * per_word
+
+    all_odds, best = F.array(*starmap(log_odds, learnt.items())), F.array_max("odds")
+    scored = examples.join(evidence, "project_id", "left").withColumn("odds", all_odds)
+    return scored.select(
+        *examples.columns,
+        F.element_at(F.lit(list(learnt)), F.array_position("odds", best).cast("int")).alias("predicted_faculty"),
+        (1 / F.aggregate("odds", F.lit(0.0), lambda so_far, odds: so_far + F.exp(odds - best))).alias("confidence"),
+    )
 
 
 def accuracy_against_baseline(predictions: DataFrame) -> DataFrame:
@@ -111,17 +138,6 @@ def accuracy_against_baseline(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _save_model(store: Store, model: PipelineModel) -> None:
-    """The table names the model's folder only once all of the model is in it."""
-    folder = f"models/{unique_name()}"
-    model.save(f"{store.root}/{folder}")
-    store.save(_MODEL, store.spark.range(1, numPartitions=1).select(F.lit(folder).alias("folder")))
-
-
-def _load_model(store: Store) -> PipelineModel:
-    return PipelineModel.load(f"{store.root}/{store.read(_MODEL).first()['folder']}")
-
-
 def learn_project_faculty(
     spark: SparkSession, source: str, *, store: str | None = None, retrain: bool = True
 ) -> DataFrame:
@@ -130,10 +146,9 @@ def learn_project_faculty(
     With ``retrain`` off, the model that an earlier run left in the store does the scoring.
     """
     examples, results = project_examples(read_table(spark, source, "projects")), Store(spark, store)
-    model = train_faculty_model(examples.where("role = 'train'")) if retrain else _load_model(results)
-    steps = [lambda: results.save("project_faculty_suggestions", predict_faculties(examples, model).drop("words"))]
-    if retrain and model:
-        steps.append(lambda: _save_model(results, model))
-    predictions = run_together(spark, *steps)[0]
+    if retrain:
+        results.save(_MODEL, train_faculty_model(examples.where("role = 'train'")))
+    predicted = predict_faculties(examples, results.read(_MODEL)).drop("words")
+    predictions = results.save("project_faculty_suggestions", predicted)
     results.save("project_faculty_accuracy", accuracy_against_baseline(predictions))
     return predictions.drop("faculty")

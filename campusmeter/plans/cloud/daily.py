@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusmeter.operators.calendars import Calendar, Grain, each_period
+from campusmeter.operators.joins import spread_join
 from campusmeter.operators.lifetimes import (
     HELD_ON_DAY,
     RAN_WHOLE_DAY,
@@ -88,7 +89,7 @@ def users_by_location(instances: DataFrame, projects: DataFrame, days: Calendar,
     owners = home_projects(projects, settings).selectExpr("project_id", "true AS home_project")
     ours, in_home_cell = F.isnotnull("home_project"), F.col("in_home_cell")
     users = merge_masks(
-        memberships.join(owners, "project_id", "left"),
+        spread_join(memberships, owners, "project_id"),
         ["created_by"],
         at_home=mask_where(ours & in_home_cell),
         elsewhere=mask_where(ours & ~in_home_cell),

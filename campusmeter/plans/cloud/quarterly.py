@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from campusmeter.functions.text import mentions
 from campusmeter.functions.times import quarter_label
 from campusmeter.operators.calendars import Calendar, Grain
+from campusmeter.operators.joins import spread_join
 from campusmeter.operators.lifetimes import ACTIVE_IN_PERIOD, CHANGED_OR_RUNNING, Rule, alive_spans
 from campusmeter.operators.presence import count_present, mask_where, merge_masks, with_masks
 from campusmeter.operators.shaping import pivot_totals, union_all, unpivot_labels, with_percent, zero_filled
@@ -59,7 +60,7 @@ def activity_counts(
         listed=mask_where(F.col("rule") == all_projects_rule.name),
         mask=mask_where(F.col("rule") == ACTIVE_IN_PERIOD.name),
     )
-    memberships = materialise(pairs.join(_creators(accounts), "created_by", "left"))
+    memberships = materialise(spread_join(pairs, _creators(accounts), "created_by"))
     active, by_home_user = F.col("mask"), mask_where(mentions("address", settings.home_marker))
     per_project = merge_masks(memberships, ["project_id"], listed=F.col("listed"), mask=active, ours=by_home_user)
     project_counts = count_present(

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusmeter.functions.numbers import quotient, total
-from campusmeter.functions.text import label_of
-from campusmeter.operators.joins import lookup
+from campusmeter.operators.joins import spread_join
 from campusmeter.operators.shaping import union_all, with_percent
 from campusmeter.plans.attribution.people import Directory, is_own_address, read_with_directory, with_department_faculty
 from campusmeter.session import run_together
@@ -15,7 +14,14 @@ from campusmeter.settings import DEFAULTS, EXTERNAL, FACULTIES, UNKNOWN, Setting
 from campusmeter.sinks.parsed import save_parsed
 from campusmeter.sinks.scratch import materialise
 from campusmeter.sinks.store import Store
-from campusmeter.sources.cluster_exports import EXPORT_KINDS, ROSTER_FIELDS, parse_job_counts, parse_roster, parse_usage
+from campusmeter.sources.cluster_exports import (
+    EXPORT_KINDS,
+    ROSTER_FIELDS,
+    parse_job_counts,
+    parse_roster,
+    parse_usage,
+    parse_usage_with_totals,
+)
 from campusmeter.sources.saved_files import accepted, of_kind, rejected
 from campusmeter.sources.tables import read_table, read_tables
 
@@ -30,7 +36,7 @@ def roster_faculties(roster: DataFrame, directory: Directory) -> DataFrame:
     faculty = F.when(outsider, EXTERNAL).when(typed_clearly, F.col("text_faculty")).otherwise(F.col("person.faculty"))
     decided_by = F.when(outsider, "address").when(typed_clearly, "department").otherwise("directory")
     evidence = with_department_faculty(directory.resolve(roster, "email"), directory.rules)
-    return evidence.select(*roster.columns, faculty.alias("faculty"), decided_by.alias("decided_by"))
+    return materialise(evidence.select(*roster.columns, faculty.alias("faculty"), decided_by.alias("decided_by")))
 
 
 def attribute_usage(usage: DataFrame, users: DataFrame, directory: Directory) -> DataFrame:
@@ -42,24 +48,26 @@ def attribute_usage(usage: DataFrame, users: DataFrame, directory: Directory) ->
     settings = directory.settings
     listed = users.selectExpr("quarter_label", "username AS login", "faculty", "decided_by")
     is_course = F.col("account").startswith(settings.course_account_prefix)
-    override = label_of("login", directory.rules.login_override)
+    overrides = directory.rules.login_override.selectExpr("code AS login", "label AS override")
+    override = F.col("override")
     faculty = F.coalesce(F.when(is_course, settings.course_faculty), "faculty", override, F.lit(EXTERNAL))
     decided_by = F.coalesce(
         F.when(is_course, "course"), "decided_by", F.when(override.isNotNull(), "override"), F.lit("unlisted")
     )
-    matched = lookup(usage, listed, _LOGIN)
+    matched = spread_join(spread_join(usage, listed, _LOGIN), overrides, "login")
     return matched.select(*usage.columns, faculty.alias("faculty"), decided_by.alias("decided_by"))
 
 
+def login_usage(files: DataFrame) -> DataFrame:
+    """Per quarter, account and login, the ``minutes`` used and the number of ``usage_rows``."""
+    lines = accepted(parse_usage(files)).groupBy(*_ACCOUNT, "login")
+    return lines.agg(F.sum("minutes").alias("minutes"), F.count("*").alias("usage_rows"))
+
+
 def account_usage(files: DataFrame, directory: Directory) -> DataFrame:
     """Per quarter, account and faculty, the ``minutes`` used and the number of ``usage_rows``."""
-    per_login = (
-        accepted(parse_usage(files))
-        .groupBy(*_ACCOUNT, "login")
-        .agg(F.sum("minutes").alias("minutes"), F.count("*").alias("usage_rows"))
-    )
     return (
-        attribute_usage(per_login, roster_faculties(parse_roster(files), directory), directory)
+        attribute_usage(login_usage(files), roster_faculties(parse_roster(files), directory), directory)
         .groupBy(*_ACCOUNT, "faculty")
         .agg(F.sum("minutes").alias("minutes"), F.sum("usage_rows").alias("usage_rows"))
     )
@@ -135,31 +143,66 @@ def hpc_read_job_counts(spark: SparkSession, source: str, *, store: str | None =
     return save_parsed(Store(spark, store), "hpc_job_count", lines)
 
 
-def hpc_unlisted_logins(spark: SparkSession, source: str) -> DataFrame:
+def hpc_unlisted_logins(spark: SparkSession, source: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Logins on the newer cluster that their quarter's rosters lack, with any address the older cluster has.
 
-    Their minutes are reported as External until someone adds them to a roster or to the override list.
+    ``external_minutes`` are those of their ``minutes`` that neither a course account nor the override
+    list claims. They are reported as External until someone adds the login to a roster or to that list.
     """
-    files, accounts = read_tables(spark, source, "saved_files", "user_accounts")
+    files, accounts, directory = read_with_directory(spark, source, settings, "saved_files", "user_accounts")
     addresses = accounts.where("service = 'hpc' AND email <> ''").groupBy(F.col("username").alias("login"))
+    users = roster_faculties(parse_roster(files), directory)
+    external = total(F.when(F.col("decided_by") == "unlisted", F.col("minutes"))).alias("external_minutes")
     return (
-        accepted(parse_usage(files))
+        attribute_usage(login_usage(files), users, directory)
         .groupBy(*_LOGIN)
-        .agg(F.sum("minutes").alias("minutes"))
-        .join(parse_roster(files).withColumnRenamed("username", "login"), _LOGIN, "left_anti")
+        .agg(F.sum("minutes").alias("minutes"), external)
+        .join(users.withColumnRenamed("username", "login"), _LOGIN, "left_anti")
         .groupBy("login")
-        .agg(F.count("*").alias("quarters"), F.sum("minutes").alias("minutes"))
+        .agg(F.count("*").alias("quarters"), *(F.sum(name).alias(name) for name in ("minutes", "external_minutes")))
         .join(addresses.agg(F.max_by("email", "id").alias("email")), "login", "left")
     )
 
 
+def hpc_roster_unattributed(spark: SparkSession, source: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """The roster addresses behind the newer cluster's Unknown and External totals, with each one's minutes."""
+    files, directory = read_with_directory(spark, source, settings, "saved_files")
+    users = roster_faculties(parse_roster(files), directory).where(F.col("faculty").isin(UNKNOWN, EXTERNAL))
+    return (
+        accepted(parse_usage(files))
+        .where(~F.col("account").startswith(settings.course_account_prefix))
+        .groupBy(*_LOGIN)
+        .agg(F.sum("minutes").alias("minutes"))
+        .join(users.withColumnRenamed("username", "login"), _LOGIN)
+        .groupBy("faculty", "email")
+        .agg(F.count_distinct("quarter_label").alias("quarters"), F.sum("minutes").alias("minutes"))
+    )
+
+
+def hpc_reconcile_totals(spark: SparkSession, source: str, *, store: str | None = None) -> DataFrame:
+    """Each account's total in a usage export against its users' lines, which are what the committee report counts."""
+    lines, results = parse_usage_with_totals(read_table(spark, source, "saved_files")), Store(spark, store)
+    is_total = F.col("login") == ""
+    reported, used = F.sum(F.when(is_total, F.col("minutes"))), total(F.when(~is_total, F.col("minutes")))
+    compared = lines.groupBy("file_id", "account", "quarter_label").agg(
+        reported.alias("reported_minutes"),
+        used.alias("user_minutes"),
+        (reported - used).alias("difference"),
+        F.count("reason").alias("unreadable_lines"),
+    )
+    accounts = results.save("hpc_reconcile_totals", compared)
+    sums = (total(name).alias(name) for name in ("reported_minutes", "user_minutes", "unreadable_lines"))
+    results.save("hpc_quarterly_reported_minutes", accounts.groupBy("quarter_label").agg(*sums))
+    return accounts
+
+
 def hpc_attribute_usage(
     spark: SparkSession, source: str, *, store: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every usage row of the newer cluster with its faculty, and each quarter's list of attributed users."""
     files, directory = read_with_directory(spark, source, settings, "saved_files")
     results = Store(spark, store)
-    users = materialise(roster_faculties(parse_roster(files), directory))
+    users = roster_faculties(parse_roster(files), directory)
     usage = results.save("hpc_attributed_usage", attribute_usage(accepted(parse_usage(files)), users, directory))
     seen = usage.where("decided_by <> 'course'").selectExpr("quarter_label", "login AS username").distinct()
     attributed = users.join(seen, seen.columns, "left_semi").select("quarter_label", *ROSTER_FIELDS, "faculty")
@@ -176,7 +219,7 @@ def hpc_user_usage(
     users = directory.resolve(parse_roster(files), "email").selectExpr(
         "quarter_label", "username AS login", "full_name", "email", "person.faculty"
     )
-    matched = results.save("hpc_usage_with_users", lookup(usage, users, _LOGIN))
+    matched = results.save("hpc_usage_with_users", spread_join(usage, materialise(users), _LOGIN))
     listing = matched.where("faculty IS NOT NULL").select(
         "file_id", "line_no", *_LOGIN, "full_name", "email", "faculty", "minutes"
     )

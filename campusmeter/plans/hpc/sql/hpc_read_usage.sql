@@ -1,13 +1,2 @@
 -- The usage lines that name a login and a whole number of minutes.
-WITH records AS (
-    SELECT file_id, line_no, quarter_label,
-           string_split(line, CASE WHEN contains(first(line) OVER file, '|') THEN '|' ELSE ',' END) AS fields
-    FROM {{file_lines}}
-    WHERE kind = 'usage' AND line <> '' AND line NOT LIKE '#%'
-    WINDOW file AS (PARTITION BY file_id ORDER BY line_no)
-    QUALIFY row_number() OVER file > 1
-)
-SELECT file_id, line_no, quarter_label, trim(fields[1], E' \t') AS account, trim(fields[2], E' \t') AS login,
-       try_cast(trim(fields[3], E' \t') AS BIGINT) AS "minutes"
-FROM records
-WHERE trim(fields[2], E' \t') <> '' AND regexp_full_match(fields[3], '[ \t]*[0-9]{1,15}[ \t]*')
+FROM {{usage_lines}} WHERE login <> '' AND "minutes" IS NOT NULL

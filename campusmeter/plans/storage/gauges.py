@@ -13,7 +13,7 @@ from campusmeter.functions.numbers import AMOUNT
 from campusmeter.functions.text import label_of
 from campusmeter.functions.times import moment
 from campusmeter.operators.calendars import Calendar, each_period
-from campusmeter.operators.joins import lookup
+from campusmeter.operators.joins import spread_join
 from campusmeter.operators.latest import rows_at_latest, sums_at_latest
 from campusmeter.operators.shaping import union_all
 from campusmeter.operators.sweep import levels, state_changes, until_next
@@ -71,11 +71,10 @@ def with_holder(rows: DataFrame, requests: DataFrame, settings: Settings) -> Dat
     """Add the ``faculty`` of the home request that each row's collection is held under; without one, External."""
     ours = home_requests(requests, settings).withColumn("faculty", coded_faculty())
     if settings.readings_follow_latest_request:
-        latest = ours.groupBy("collection_id").agg(F.max_by("faculty", "id").alias("faculty"))
-        held = lookup(rows, latest, "collection_id")
+        holders = ours.groupBy("collection_id").agg(F.max_by("faculty", "id").alias("faculty"))
     else:
-        held = rows.join(ours.selectExpr("id AS collection_id", "faculty"), "collection_id", "left")
-    return held.fillna({"faculty": EXTERNAL})
+        holders = ours.selectExpr("id AS collection_id", "faculty")
+    return spread_join(rows, holders, "collection_id").fillna({"faculty": EXTERNAL})
 
 
 def _daily_changes(readings: DataFrame, measures: Sequence[str], days: Calendar, settings: Settings) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from campusmeter.functions.numbers import AMOUNT
 from campusmeter.operators.calendars import Calendar
+from campusmeter.operators.joins import spread_join
 from campusmeter.operators.ordered import running_totals
 from campusmeter.operators.shaping import with_blanks
 from campusmeter.operators.sweep import levels
@@ -47,7 +48,7 @@ def _with_applicant(entries: DataFrame, requests: DataFrame, settings: Settings,
     applications = requests.selectExpr("id AS application_id", "institution_code", "faculty_code")
     elsewhere = F.col("institution_code") != settings.home_institution
     faculty = F.when(elsewhere, EXTERNAL).otherwise(coded_faculty(central_services))
-    return entries.join(applications, "application_id", "left").withColumn("faculty", faculty)
+    return spread_join(entries, applications, "application_id").withColumn("faculty", faculty)
 
 
 def balance_by_family(ledger: DataFrame, days: Calendar, settings: Settings) -> DataFrame:
@@ -117,21 +118,18 @@ def storage_ledger_history(
     amounts = {"position": F.lit(1), "balance": F.col("size_gb")}
     entries = running_totals(of_reported_products(ledger, settings), GAUGE, "id", amounts)
     names = collections.selectExpr("id AS collection_id", "name AS collection_name")
-    history = (
-        _with_applicant(entries, requests, settings, central_services="US")
-        .join(names, "collection_id", "left")
-        .selectExpr(
-            "id AS entry_id",
-            *GAUGE,
-            "int(position) AS position",
-            "size_gb",
-            f"CAST(balance AS {AMOUNT}) AS balance",
-            "creation_date",
-            "last_modified",
-            "collection_name",
-            "institution_code",
-            "faculty",
-        )
+    applied = _with_applicant(entries, requests, settings, central_services="US")
+    history = spread_join(applied, names, "collection_id").selectExpr(
+        "id AS entry_id",
+        *GAUGE,
+        "int(position) AS position",
+        "size_gb",
+        f"CAST(balance AS {AMOUNT}) AS balance",
+        "creation_date",
+        "last_modified",
+        "collection_name",
+        "institution_code",
+        "faculty",
     )
     results = Store(spark, store)
     stored = results.save("storage_ledger_history", history)

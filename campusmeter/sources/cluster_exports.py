@@ -15,13 +15,17 @@ ROSTER_FIELDS = ("username", "email", "full_name", "department")
 _MAX_DIGITS = 15
 
 
+def _records(files: DataFrame, kind: str) -> DataFrame:
+    """A leading byte-order mark is dropped first, so that a comment behind it is still a comment."""
+    return records_of(of_kind(files, kind).withColumn("body", F.regexp_replace("body", r"\A\uFEFF", "")))
+
+
 def parse_roster(files: DataFrame) -> DataFrame:
     """One row per quarter and username. The record in the highest file, on its latest line, wins whole."""
-    unmarked = of_kind(files, "roster").withColumn("body", F.regexp_replace("body", r"\A\uFEFF", ""))
     schema = ", ".join(f"{name} string" for name in ROSTER_FIELDS)
     record = F.from_csv("line", schema, {"escape": '"', "ignoreLeadingWhiteSpace": "true"})
     records = (
-        records_of(unmarked)
+        _records(files, "roster")
         .select("quarter_label", "file_id", "line_no", F.inline(F.array(record)))
         .withColumns({name: trim_blanks(name) for name in ROSTER_FIELDS})
         .where("username <> ''")
@@ -30,17 +34,21 @@ def parse_roster(files: DataFrame) -> DataFrame:
 
 
 def parse_usage(files: DataFrame) -> DataFrame:
-    """One row per line that names a login; lines without one are the accounts' totals.
+    """The rows of ``parse_usage_with_totals`` that name a login."""
+    return parse_usage_with_totals(files).where("login <> ''")
+
+
+def parse_usage_with_totals(files: DataFrame) -> DataFrame:
+    """One row per line of account, login and minutes. A line with an empty login is an account's total.
 
     A file is separated by pipes if its header has one, and by commas otherwise.
     """
     piped = F.col("header").contains("|")
     fields = F.when(piped, F.split("line", r"\|")).otherwise(F.split("line", ","))
     account, login, minutes = (trim_blanks(F.get("fields", position)) for position in range(3))
-    split = with_parsed(records_of(of_kind(files, "usage")), fields=fields)
+    split = with_parsed(_records(files, "usage"), fields=fields)
     return (
         with_parsed(split, account=account, login=login, minutes=whole_number(minutes, _MAX_DIGITS))
-        .where("login <> ''")
         .withColumn("reason", F.when(F.isnull("minutes"), "the minutes are not a whole number"))
         .select("file_id", "line_no", "quarter_label", "account", "login", "minutes", "line", "reason")
     )

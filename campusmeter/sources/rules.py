@@ -2,33 +2,37 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, fields
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rules are hand-written configuration and are compiled into query plans, so their number is bounded.
-MAX_RULES = 10_000
+_EXACT_KINDS = ("department_alias", "login_override")
+_PATTERN_KINDS = ("department_contains", "department_band", "research_prefix")
 
 
 @dataclass(frozen=True)
 class Rules:
-    """For each kind of rule, its codes and their faculties in the order in which they are tried."""
+    """For each kind of rule, its codes and their faculties.
 
-    department_alias: dict[str, str] = field(default_factory=dict)
-    department_contains: dict[str, str] = field(default_factory=dict)
-    department_band: dict[str, str] = field(default_factory=dict)
-    research_prefix: dict[str, str] = field(default_factory=dict)
-    login_override: dict[str, str] = field(default_factory=dict)
+    Exact matches grow with the number of people, so they are tables of ``code``, ``label`` and
+    ``lookup_id`` to join with. Patterns describe the university's structure; they are listed in the
+    order in which they are tried, to be compiled into expressions.
+    """
+
+    department_alias: DataFrame
+    login_override: DataFrame
+    department_contains: dict[str, str]
+    department_band: dict[str, str]
+    research_prefix: dict[str, str]
 
     @classmethod
     def load(cls, lookups: DataFrame) -> Rules:
         """Read the rules. Where a code is listed twice, the lower ``lookup_id`` wins."""
-        kinds: dict[str, dict[str, str]] = {kind.name: {} for kind in fields(cls)}
-        listed = lookups.where(F.col("kind").isin(*kinds)).orderBy("lookup_id").select("kind", "code", "label")
-        rows = listed.take(MAX_RULES + 1)
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"site_lookups holds more than {MAX_RULES} rules")
-        for kind, code, label in rows:
-            kinds[kind].setdefault(code, label)
-        return cls(**kinds)
+        first = [F.min_by("label", "lookup_id").alias("label"), F.min("lookup_id").alias("lookup_id")]
+        exact = {kind: lookups.where(F.col("kind") == kind).groupBy("code").agg(*first) for kind in _EXACT_KINDS}
+        patterns: dict[str, dict[str, str]] = {kind: {} for kind in _PATTERN_KINDS}
+        listed = lookups.where(F.col("kind").isin(*patterns)).select("lookup_id", "kind", "code", "label")
+        for _, kind, code, label in sorted(listed.collect()):
+            patterns[kind].setdefault(code, label)
+        return cls(**exact, **patterns)

@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from campusmeter.operators.graph import connected_groups, spread_labels
+from campusmeter.operators.graph import Electorate, connected_groups, spread_labels
 from campusmeter.settings import NAMED_FACULTIES
 from tests.support import database, frame, rows_of
 
@@ -41,9 +41,7 @@ def test_groups_of_a_chain_a_hub_and_loners(spark):
     assert Counter(rows_of(groups, "group_id", "nodes", "vias")) == sizes
 
 
-@pytest.mark.parametrize(("hub_size", "max_hubs"), [(1, 1_000), (6, 1_000), (6, 2)])
-def test_a_neighbour_votes_once_through_any_mix_of_hubs_and_small_vias(spark, monkeypatch, hub_size, max_hubs):
-    monkeypatch.setattr("campusmeter.operators.graph.MAX_HUBS", max_hubs)
+def test_a_neighbour_votes_once_through_any_mix_of_hubs_and_small_vias(spark):
     chance = Random(4)
     nodes = [f"n{number:03}" for number in range(150)]
     hubs = {(node, via) for via, size in enumerate([50, 40, 40, 12, 9]) for node in chance.sample(nodes[:70], size)}
@@ -53,11 +51,28 @@ def test_a_neighbour_votes_once_through_any_mix_of_hubs_and_small_vias(spark, mo
         frame(spark, "node string, via long", hubs | small),
         frame(spark, "node string, label string", seeds.items()),
         waves=2,
-        hub_size=hub_size,
     )
     assert {node: (label, wave) for node, label, wave in rows_of(labels)} == spread_by_hand(hubs | small, seeds, 2)
 
 
+def joined_rows(links) -> int:
+    """The rows that one wave's joins make when every second node votes."""
+    voters = links.select("node").distinct().where("node % 2 = 0").selectExpr("node", "'A' AS label")
+    electorate = Electorate(links)
+    return electorate.meetings(voters, voters).count() + electorate.corrections(voters).count()
+
+
+def test_any_number_of_popular_vias_costs_one_row_each(spark):
+    assert joined_rows(spark.range(1_100 * 400).selectExpr("id AS node", "id div 400 AS via")) == 1_100
+
+
+@pytest.mark.parametrize("nodes", [2_000, 8_000])
+def test_nodes_with_five_popular_vias_cost_at_most_their_subsets(spark, nodes):
+    chance = Random(nodes)
+    links = [(node, via) for node in range(nodes) for via in (-1, *chance.sample(range(100), 4))]
+    assert joined_rows(frame(spark, "node long, via long", links)) <= 31 * nodes
+
+
 @pytest.mark.parametrize("source", ["awkward", "sample"])
 @pytest.mark.parametrize("job", ["faculty_propagation"])
 def test_faculties_spread_over_known_projects_only(runs, job, source):

@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campusmeter.jobs import JOBS
-from campusmeter.operators.joins import lookup
+from campusmeter.operators.joins import spread_join
+from campusmeter.plans.attribution.people import read_with_directory
 from campusmeter.plans.cloud import daily
 from campusmeter.plans.storage import gauges
 from campusmeter.settings import DEFAULTS
 from campusmeter.sources.responses import parse_metric_csv, parse_metric_json
 from campusmeter.sources.saved_files import accepted
 from campusmeter.sources.tables import read_table, read_tables
+from tests.support import rows_of
 
 
 @pytest.fixture
@@ -76,14 +78,36 @@ def test_saved_files_are_parsed_once(spark, awkward, plan_of):
     assert plan_of(accepted(parse_metric_csv(files)), "simple").count("split(line") == 1
 
 
-def test_a_hot_key_is_split_when_its_dimension_is_too_large_to_broadcast(spark, plan_of):
+@pytest.fixture(scope="module")
+def unaided(spark):
+    """A session in which neither a broadcast nor adaptive execution can rescue a join."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    numbers = session.range(60_000, numPartitions=8)
-    facts = numbers.selectExpr("if(id % 20 = 0, id, 0) AS key", "md5(string(id)) AS note")
-    dimension = session.range(1_000).groupBy(F.expr("id div 2 AS key")).count()
-    joined = lookup(facts, dimension, "key")
-    assert joined.toArrow().num_rows == 60_000
-    assert "skew=true" in plan_of(joined, "simple")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    return session
+
+
+def largest_share(rows: DataFrame, *needed: str) -> float:
+    sizes = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), *map(F.count, needed)).collect()
+    return max(size[1] for size in sizes) / sum(size[1] for size in sizes)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_spread_join_returns_what_a_plain_one_does(unaided, how):
+    facts = unaided.range(3_000, numPartitions=4).selectExpr("int(elt(int(1 + id % 3), 0, NULL, id % 50)) AS key", "id")
+    dimension = unaided.range(60).selectExpr("nullif(id div 2, 7) AS key", "id AS note")
+    assert rows_of(spread_join(facts, dimension, "key", how)) == rows_of(facts.join(dimension, "key", how))
+
+
+def test_identical_readings_of_a_hot_collection_are_spread(unaided):
+    readings = unaided.range(60_000, numPartitions=24).selectExpr("if(id % 3 = 0, 0, id) AS collection_id")
+    requests = unaided.range(1_000).selectExpr("id", "2 AS institution_code", "1 AS faculty_code")
+    assert largest_share(gauges.with_holder(readings, requests, DEFAULTS), "faculty") < 0.15
+
+
+def test_outside_addresses_are_spread(unaided, awkward):
+    address = "concat(id, if(id % 3 = 0, '@far.example', '@unihome.example')) AS email"
+    (directory,) = read_with_directory(unaided, awkward, DEFAULTS)
+    resolved = directory.resolve(unaided.range(60_000, numPartitions=2).selectExpr(address), "email")
+    assert largest_share(resolved, "person.faculty") < 0.15
