@@ -1,9 +1,4 @@
-"""k-means for points whose two coordinates are shares between 0 and 1.
-
-Such points fit a fixed grid. One aggregation reduces any number of them to the occupied cells of
-that grid, and the centres are fitted to the cells by weight, so the points are not read again for
-every iteration.
-"""
+"""k-means for points in a plane, fitted to every distinct point by its weight."""
 
 from __future__ import annotations
 
@@ -12,25 +7,22 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_CELLS_PER_AXIS = 128
-# A fixed layout of the cells makes the random start the same on every run and on any cluster.
-_CELL_PARTITIONS = 2
+from campusmeter.sinks.scratch import materialise
+
+_PLACES_PER_TASK = 250_000
 
 
 def cluster_shares(points: DataFrame, x: str, y: str, clusters: int) -> DataFrame:
     """Add the number of each point's ``cluster``, from 0. There are fewer clusters if there are too few places."""
-    if points.isEmpty():
+    places = materialise(points.groupBy(x, y).agg(F.count("*").alias("weight")))
+    tasks = -(-places.count() // _PLACES_PER_TASK)
+    if not tasks:
         return points.withColumn("cluster", F.lit(0))
-    # Sums of decimals do not depend on the order in which they are added.
-    mean = F.array(*(F.avg(F.col(axis).cast("decimal(13,12)")).cast("double") for axis in (x, y)))
-    cells = (
-        points.groupBy(F.struct(*(F.floor(F.col(axis) * _CELLS_PER_AXIS) for axis in (x, y))).alias("cell"))
-        .agg(array_to_vector(mean).alias("features"), F.count("*").alias("weight"))
-        .repartition(_CELL_PARTITIONS, "cell")
-        .sortWithinPartitions("cell")
-    )
-    # The block solver fails when there are fewer cells than clusters.
-    model = KMeans(k=clusters, weightCol="weight", solver="row", seed=0, initSteps=3, maxIter=100).fit(cells)
+    # A layout that depends only on the data makes the random start the same on every run and on any cluster.
+    laid_out = places.repartition(tasks, x, y).sortWithinPartitions(x, y)
+    # The block solver fails when there are fewer places than clusters.
+    kmeans = KMeans(k=clusters, weightCol="weight", solver="row", seed=0, initSteps=3, maxIter=100, tol=0)
+    model = kmeans.fit(laid_out.withColumn("features", array_to_vector(F.array(x, y))))
     sizes = model.summary.clusterSizes
     centres = sorted(centre.tolist() for centre, size in zip(model.clusterCenters(), sizes) if size)
     distances = F.array(*(F.hypot(F.col(x) - centre_x, F.col(y) - centre_y) for centre_x, centre_y in centres))

@@ -13,7 +13,6 @@ from statistics import NormalDist
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from campusmeter.functions.numbers import or_zero
 from campusmeter.operators.calendars import Calendar, Grain
 from campusmeter.operators.shaping import zero_filled
 from campusmeter.plans.cloud.common import with_assignments
@@ -29,7 +28,7 @@ _SWING_DAYS = 30
 
 
 def _with_growth(load: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Add the daily ``growth`` over the past year, shrunk toward 0 if monthly swings alone could add up to it."""
+    """Add the daily ``growth`` over the past year, less the share of it that monthly swings alone could explain."""
     changes = load.withColumns(
         {
             "gain": (F.col("vcpus") - F.lag("vcpus", TREND_DAYS).over(in_order)).cast("double"),
@@ -38,7 +37,8 @@ def _with_growth(load: DataFrame, in_order: WindowSpec) -> DataFrame:
     )
     signal = F.pow("gain", 2)
     noise = F.var_pop("swing").over(in_order.rowsBetween(_SWING_DAYS - TREND_DAYS, 0)) * TREND_DAYS / _SWING_DAYS
-    return changes.withColumn("growth", F.col("gain") / TREND_DAYS * or_zero(F.try_divide(signal, signal + noise)))
+    credible = F.greatest(1 - F.try_divide(noise, signal), F.lit(0.0))
+    return changes.withColumn("growth", F.col("gain") / TREND_DAYS * credible)
 
 
 def forecasts_from_every_day(load: DataFrame, horizon: int) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pytest
@@ -64,6 +65,22 @@ def test_there_are_no_more_clusters_than_places(spark):
     assert rows_of(cluster_shares(points.limit(0), "x", "y", 4)) == []
 
 
+def test_four_close_points_form_four_clusters(spark):
+    points = frame(spark, "x double, y double", [(0.5 + x, 0.5 + y) for x in (1e-4, 2e-4) for y in (1e-4, 2e-4)])
+    assert rows_of(cluster_shares(points, "x", "y", 4), "cluster") == [(0,), (1,), (2,), (3,)]
+
+
+def test_the_rarest_of_over_100_000_words_decides_a_prediction(spark, tmp_path):
+    filler = " ".join(map("".join, product("abcdefghijk", repeat=5)))
+    examples = [("a9", filler, "ABP"), ("b9", f"{filler} zymurgy", "VAS"), ("c9", "Zymurgy", None)]
+    projects = [
+        {"id": project, "description": words, "assigned_faculty": faculty, "personal": False}
+        for project, words, faculty in examples
+    ]
+    learnt = learn_project_faculty(spark, write_source(tmp_path, projects=projects)).where("role = 'unlabelled'")
+    assert rows_of(learnt, "predicted_faculty", "confidence") == [("VAS", pytest.approx(2 / 3, abs=1e-4))]
+
+
 def test_learnt_faculties_beat_the_baseline_and_the_saved_model_scores_alike(spark, store):
     source = sample_source("sf0.01")
     trained = rows_of(learn_project_faculty(spark, source, store=store.root))
@@ -107,3 +124,10 @@ def test_the_forecast_of_a_held_out_quarter_is_close_and_mostly_within_its_range
     assert {row[:2] for row in forecast} == actual.keys()
     assert np.mean([low <= actual[day, faculty] <= high for day, faculty, _, low, high in forecast]) >= 0.75
     assert sum(abs(row[2] - actual[row[:2]]) for row in forecast) <= 0.2 * sum(actual.values())
+
+
+@pytest.mark.parametrize(("sample", "at_most"), [("sf0.1", 0.95), ("sf0.01", 1.03)])
+def test_the_forecast_beats_no_change_on_a_large_site_and_ties_on_a_noisy_one(spark, store, sample, at_most):
+    cloud_demand_forecast(spark, sample_source(sample), store=store.root)
+    errors = store.read("cloud_demand_backtest")
+    assert rows_of(errors, "sum(mean_error) / sum(no_change_mean_error)")[0][0] <= at_most
