@@ -16,18 +16,25 @@ def strict_json(text: Column | str, shape: str, malformed: Callable[[Column], Co
     On its own ``from_json`` keeps the readable parts of a mistyped document, takes an object for an
     array and ignores what follows the first value. Parsed as the member of an enclosing object, the
     document must have the right type, and must end cleanly for the member after it to be reached.
+    That member is named by the text's digest, which the text cannot forge, and no third may appear.
 
     ``malformed`` can reject a document for what a type cannot express, such as the length of a list.
     """
-    enclosed = F.concat(F.lit('{"document":'), text, F.lit(',"closed":true}'))
-    parsed = F.from_json(enclosed, f"document {shape}, closed boolean, fault string", _STRICT)
+    enclosed = F.concat(F.lit('{"document":'), text, F.lit(',"'), F.md5(text), F.lit('":0}'))
+    parsed = F.from_json(enclosed, f"document {shape}, fault string", _STRICT)
+    whole = F.json_object_keys(enclosed) == F.array(F.lit("document"), F.md5(text))
     # Testing the result inside a one-item array lets it be mentioned several times but parsed once.
-    sound = F.filter(F.array(parsed), lambda outer: outer["closed"] & outer["fault"].isNull())
+    sound = F.filter(F.array(parsed), lambda outer: outer["fault"].isNull() & whole)
     if malformed:
         sound = F.filter(sound, lambda outer: ~malformed(outer["document"]).eqNullSafe(True))
     return F.get(sound, 0)["document"]
 
 
+def is_not_text(value: Column) -> Column:
+    """Whether a member read as a variant is neither a string nor null. Read as a string, anything would pass."""
+    return ~F.schema_of_variant(value).isin("STRING", "VOID")
+
+
 def whole_number_member(text: Column | str, member: str) -> Column:
     """A JSON object's top-level member, if it is a whole number or a string of digits within 64 bits."""
     written = F.to_json(strict_json(text, f"struct<`{member}`: variant>")[member])

@@ -7,18 +7,32 @@ or over single characters, so a page of any length is matched without deep recur
 
 from __future__ import annotations
 
+import json
+from html.entities import html5, name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_REST_OF_TAG = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
+# A quote opens a value only straight after an equals sign; elsewhere it is an ordinary character.
+_VALUE = r"""=\s*+(?:"[^"]*+"|'[^']*+')?+"""
+_REST_OF_TAG = rf"(?:[^>=]++|{_VALUE})*+>"
 _ANY_TAG = rf"</?[A-Za-z]{_REST_OF_TAG}"
 _INNER_TABLE = r"<(?i:table)\b.*?</(?i:table)\s*>"
 
+# The JVM's decoder knows numbers and the names of HTML 4, so the names added since are first turned into numbers.
+_NEWER_ENTITIES = json.dumps(
+    {
+        f"&{name}": "".join(f"&#{ord(character)};" for character in text)
+        for name, text in html5.items()
+        if name.endswith(";") and name[:-1] not in name2codepoint
+    }
+)
+
 
 def _up_to_attribute(name: str) -> str:
     """Skips from a tag's name over other attributes to just after the attribute ``name``."""
     attribute = rf"\s(?i:{name})(?![\w-])"
-    return rf"""(?:(?!{attribute})[^>"']|"[^"]*+"|'[^']*+')*+{attribute}"""
+    return rf"(?:(?!{attribute})[^>=]|{_VALUE})*+{attribute}"
 
 
 def _start_tag(name: str, classes: tuple[str, ...]) -> str:
@@ -39,8 +53,13 @@ def without_comments(html: Column | str) -> Column:
 
 def text_of(html: Column) -> Column:
     """The text of a fragment: tags removed, entities decoded, nothing trimmed."""
-    bare = F.replace(F.regexp_replace(html, _ANY_TAG, ""), F.lit("&apos;"), F.lit("'"))
-    decoded = F.reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), bare)
+    bare, newer = F.regexp_replace(html, _ANY_TAG, ""), F.from_json(F.lit(_NEWER_ENTITIES), "map<string, string>")
+
+    def numbered(piece: Column) -> Column:
+        return F.coalesce(F.when(piece.startswith("&"), F.try_element_at(newer, piece)), piece)
+
+    known = F.array_join(F.transform(F.split(bare, "(?=&)|(?<=;)"), numbered), "")
+    decoded = F.reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), known)
     return F.when(html.contains("&"), decoded).otherwise(bare)
 
 

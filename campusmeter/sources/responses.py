@@ -2,34 +2,48 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campusmeter.functions import html
-from campusmeter.functions.documents import strict_json
+from campusmeter.functions.documents import is_not_text, strict_json
 from campusmeter.functions.text import decimal_number, iso_date, iso_time, whole_number
 from campusmeter.sources.saved_files import lines_of, of_kind, with_parsed
 
 FUNDING_SOURCES = ("national", "home", "co")
 
 # Samples are read as text: declared as numbers, a single "null" in quotes would spoil its whole file.
-_METRICS = "array<struct<target: string, datapoints: array<array<string>>>>"
-_OUTAGES = "array<struct<service: string, outages: array<struct<start: bigint, `end`: bigint, planned: boolean>>>>"
-_UPTIMES = """array<struct<service: string, national: double, target: double,
-                           cells: array<struct<name: string, uptime: double>>>>"""
+# Names are read as variants, so that an object or a number in their place shows.
+_METRICS = "array<struct<target: variant, datapoints: array<array<string>>>>"
+_OUTAGES = "array<struct<service: variant, outages: array<struct<start: bigint, `end`: bigint, planned: boolean>>>>"
+_UPTIMES = """array<struct<service: variant, national: double, target: double,
+                           cells: array<struct<name: variant, uptime: double>>>>"""
 
 
 def _documents(files: DataFrame, kind: str, document: Column) -> DataFrame:
     return of_kind(files, kind).select("file_id", "saved_at", document.alias("document"))
 
 
+def _named_lists(shape: str, name: str, items: str, is_faulty: Callable[[Column], Column]) -> Column:
+    """The ``body`` as entries that each have a name and a list of items; null if any entry or item is not one."""
+
+    def is_faulty_entry(entry: Column) -> Column:
+        return entry.isNull() | is_not_text(entry[name]) | F.exists(entry[items], is_faulty)
+
+    parsed = strict_json("body", shape, lambda document: F.exists(document, is_faulty_entry))
+    return parsed.cast(shape.replace("variant", "string"))
+
+
 def metric_documents(files: DataFrame) -> DataFrame:
     """One row per JSON metric response. Its ``document`` lists the series, or is null if unreadable."""
 
-    def has_unpaired_sample(document: Column) -> Column:
-        return F.exists(document["datapoints"], lambda points: F.exists(points, lambda point: F.array_size(point) != 2))
+    def is_no_sample(point: Column) -> Column:
+        untimed = F.isnotnull(F.get(point, 1)) & F.isnull(sample_time(point))
+        return point.isNull() | (F.array_size(point) != 2) | untimed
 
-    return _documents(files, "metric_json", strict_json("body", _METRICS, has_unpaired_sample))
+    return _documents(files, "metric_json", _named_lists(_METRICS, "target", "datapoints", is_no_sample))
 
 
 def sample_value(point: Column) -> Column:
@@ -76,7 +90,9 @@ def parse_metric_csv(files: DataFrame) -> DataFrame:
 
 def parse_capacity_returns(files: DataFrame) -> DataFrame:
     """One row per ``date,source,cores`` line. A return that was saved twice is read once."""
-    distinct = of_kind(files, "capacity_csv").groupBy("body").agg(F.min("file_id").alias("file_id"))
+    returns = of_kind(files, "capacity_csv").select("file_id", "body")
+    firsts = returns.groupBy(F.sha2("body", 256)).agg(F.min("file_id").alias("file_id"))
+    distinct = returns.join(firsts, "file_id", "left_semi")
     reason = (
         F.when(F.array_size("fields") != 3, "the line does not have three fields")
         .when(F.isnull("day"), "the date is not yyyy-MM-dd")
@@ -92,7 +108,7 @@ def parse_capacity_returns(files: DataFrame) -> DataFrame:
 def parse_outages(files: DataFrame) -> DataFrame:
     """One row per reported outage of a named service. A service without outages gives a row of nulls."""
     return (
-        _documents(files, "outage_json", strict_json("body", _OUTAGES))
+        _documents(files, "outage_json", _named_lists(_OUTAGES, "service", "outages", F.isnull))
         .select(F.inline_outer("document"))
         .where("service IS NOT NULL")
         .select("service", F.inline_outer("outages"))
@@ -102,7 +118,8 @@ def parse_outages(files: DataFrame) -> DataFrame:
 
 def uptime_documents(files: DataFrame) -> DataFrame:
     """One row per uptime response. Its ``document`` lists the services, or is null if unreadable."""
-    return _documents(files, "uptime_json", strict_json("body", _UPTIMES))
+    services = _named_lists(_UPTIMES, "service", "cells", lambda cell: cell.isNull() | is_not_text(cell["name"]))
+    return _documents(files, "uptime_json", services)
 
 
 def availability_documents(files: DataFrame) -> DataFrame:
