@@ -47,9 +47,9 @@ class Exports:
     def tsv(self, name: str, rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()) -> str:
         return self.csv(name, rows, order, by, separator="\t")
 
-    def json(self, name: str, rows: DataFrame) -> str:
+    def json(self, name: str, rows: DataFrame, by: Sequence[str] = ()) -> str:
         folder = self._new_folder(name)
-        rows.write.json(folder)
+        rows.write.partitionBy(*by).json(folder)
         return folder
 
     def latest(self, name: str) -> str:

@@ -6,12 +6,15 @@ import re
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from campusmeter.session import run_together
 from campusmeter.sinks.exports import Exports
 from campusmeter.sinks.folders import Folder
 from campusmeter.sinks.scratch import new_scratch_path
-from campusmeter.sinks.tables import Split, StoredTable, UnknownTable
+from campusmeter.sinks.tables import Buckets, Split, StoredTable, UnknownTable
+
+_LOG_PARTS = 1024
 
 
 class Store:
@@ -25,7 +28,7 @@ class Store:
         self.root = root or new_scratch_path(spark)
         self.exports = Exports(spark, f"{self.root}/exports")
 
-    def table(self, name: str, split: Split | None = None) -> StoredTable:
+    def table(self, name: str, split: Split | Buckets | None = None) -> StoredTable:
         if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
             raise UnknownTable(f"{name!r} is not the name of a table")
         return StoredTable(self.spark, f"{self.root}/tables/{name}", split)
@@ -43,6 +46,14 @@ class Store:
         """``save`` several independent tables side by side."""
         return run_together(self.spark, *(partial(self.save, name, rows) for name, rows in tables.items()))
 
+    def log_changes(self, name: str, changes: DataFrame, table: StoredTable) -> None:
+        """Add changes to a log, under the ``version`` that ``table`` is about to get.
+
+        If a run stops before publishing that version, the next run's entries replace its own.
+        """
+        entries = changes.withColumn("version", F.lit(table.version + 1))
+        self.table(name, Buckets(["version"], _LOG_PARTS)).upsert(entries, ["version"])
+
     def superseded_folders(self) -> list[str]:
         """What a retention job may delete, at a time when no run is reading or writing the store."""
         names = Folder(self.spark, f"{self.root}/tables").names("*")

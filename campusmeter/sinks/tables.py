@@ -45,6 +45,23 @@ class Split(NamedTuple):
         return [self.grain.begins(number).isoformat() for number in range(first, last + 1)]
 
 
+class Buckets(NamedTuple):
+    """Divides a large table into a fixed number of parts by a hash of its key."""
+
+    keys: Sequence[str]
+    buckets: int
+
+    def part(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).alias("part")
+
+
+class Draft(NamedTuple):
+    """A table's next content, written but seen by no reader until ``publish`` is called."""
+
+    rows: DataFrame
+    publish: Callable[[], None]
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
@@ -53,6 +70,8 @@ class _Version:
     parts: dict[str, list[str]] = field(default_factory=dict)
     # The last batch of a stream that the table includes.
     batch: int = -1
+    # How the rows were divided into those parts.
+    layout: str | None = None
 
     def includes(self, batch: int | None) -> bool:
         if batch is not None and batch < self.batch:
@@ -68,7 +87,7 @@ class StoredTable:
     includes that batch, so a batch replayed after a failure is counted once.
     """
 
-    def __init__(self, spark: SparkSession, path: str, split: Split | None = None):
+    def __init__(self, spark: SparkSession, path: str, split: Split | Buckets | None = None):
         self.spark = spark
         self.path = path
         self.split = split
@@ -95,7 +114,7 @@ class StoredTable:
         """The greatest value of a date column; None for an empty or missing table."""
         current = self._current()
         parts = sorted(current.parts)
-        if self.split and self.split.column == column:
+        if isinstance(self.split, Split) and self.split.column == column:
             parts = [part for part in parts if part != _UNDATED][-1:]
         top = self._rows(current, parts).select(column).orderBy(F.desc(column)).first() if parts else None
         return top[column] if top else None
@@ -105,6 +124,12 @@ class StoredTable:
         current = self._current()
         self._publish(current, rows, current.parts)
 
+    def draft(self, rows: DataFrame) -> Draft:
+        """Like ``replace`` in two steps, so that what was written can be checked before it is published."""
+        current = self._current()
+        version = self._next_version(current, rows, current.parts)
+        return Draft(self._rows(version, version.parts), lambda: self._record(version))
+
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows. A part is rewritten only once appends have scattered it over many folders."""
         current = self._current()
@@ -139,10 +164,22 @@ class StoredTable:
         touched = self._parts_holding(rows, current)
         self._publish(current, combine(self._rows(current, touched), rows), touched, batch)
 
+    def merge_keys(
+        self, rows: DataFrame, keys: Sequence[str], settle: Callable[[DataFrame], DataFrame], batch: int | None = None
+    ) -> None:
+        """A ``merge`` in which ``settle`` reduces ``rows`` and the stored rows of their keys. The rest pass it by."""
+
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            rivals, others = (stored.join(new, list(keys), how) for how in ("left_semi", "left_anti"))
+            return settle(rivals.unionByName(new)).unionByName(others)
+
+        self.merge(rows, combine, batch)
+
     def replace_periods(self, rows: DataFrame, column: str, calendar: Calendar) -> None:
         """Replace everything dated within the calendar by ``rows``, so that no stale row of a period survives."""
         current = self._current()
-        touched = set(current.parts).intersection(self.split.parts_of(calendar) if self.split else current.parts)
+        by_date = isinstance(self.split, Split)
+        touched = set(current.parts).intersection(self.split.parts_of(calendar) if by_date else current.parts)
         if touched:
             outside = (F.col(column) < calendar.start) | (F.col(column) >= calendar.end)
             rows = union_all([rows, self._rows(current, touched).where(outside)])
@@ -159,10 +196,11 @@ class StoredTable:
         return _Version(**json.loads(self._versions.read_text(newest.rsplit("/", 1)[1]))) if newest else _Version()
 
     def _parts_holding(self, rows: DataFrame, current: _Version) -> Collection[str]:
-        if not self.split:
+        """A table that was stored under another layout may hold the rows in any part."""
+        if not self.split or current.layout != repr(self.split):
             return current.parts
-        first_days = rows.select(self.split.part()).distinct().selectExpr("string(part)")
-        return {first_day or _UNDATED for (first_day,) in first_days.collect()}
+        names = rows.select(self.split.part()).distinct().selectExpr("string(part)")
+        return {name or _UNDATED for (name,) in names.collect()}
 
     def _rows(self, version: _Version, parts: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
@@ -172,11 +210,19 @@ class StoredTable:
         return self.spark.read.schema(schema).parquet(*folders)
 
     def _publish(self, current: _Version, rows: DataFrame, replaced: Collection[str], batch: int | None = None) -> None:
+        self._record(self._next_version(current, rows, replaced, batch))
+
+    def _next_version(
+        self, current: _Version, rows: DataFrame, replaced: Collection[str], batch: int | None = None
+    ) -> _Version:
         parts = {part: list(folders) for part, folders in current.parts.items() if part not in replaced}
+        layout = current.layout if parts else repr(self.split)
         for part, folder in self._write(rows).items():
             parts.setdefault(part, []).append(folder)
         last_batch = current.batch if batch is None else batch
-        version = _Version(current.number + 1, rows.schema.jsonValue(), parts, last_batch)
+        return _Version(current.number + 1, rows.schema.jsonValue(), parts, last_batch, layout)
+
+    def _record(self, version: _Version) -> None:
         self._versions.publish_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
@@ -185,7 +231,9 @@ class StoredTable:
         if not self.split:
             rows.write.parquet(f"{self.path}/{folder}")
             return {_UNDATED: folder}
-        rows.select("*", self.split.part()).write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        # Rebalancing gathers each part, so that not every task writes a file to it, yet still divides a large one.
+        gathered = rows.select("*", self.split.part()).hint("rebalance", "part")
+        gathered.write.partitionBy("part").parquet(f"{self.path}/{folder}")
         written = Folder(self.spark, f"{self.path}/{folder}").names("part=*")
         return {name.removeprefix("part="): f"{folder}/{name}" for name in written}
 

@@ -15,7 +15,7 @@ from campusmeter.plans.cloud.daily import faculty_changes
 from campusmeter.settings import DEFAULTS, Settings
 from campusmeter.sinks.store import Store
 from campusmeter.sources.tables import read_table
-from campusmeter.streaming.feed import CATCH_UP, Feed
+from campusmeter.streaming.feed import CATCH_UP, Feed, small_state_session
 
 _ALL_DAYS = Calendar.within(Grain.DAY, date(1970, 1, 1), date.max)
 
@@ -67,7 +67,7 @@ def stream_launch_silences(
     results = Store(spark, store)
     table = results.table("launch_silences")
     launch_days = (
-        feed.read(spark, source, "instances")
+        feed.read(small_state_session(spark), source, "instances")
         .groupBy(cell_label(), F.col("created").cast("date").alias("day"))
         .agg(F.min("created").alias("earliest"), F.max("created").alias("latest"))
     )

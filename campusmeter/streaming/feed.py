@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -13,9 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from campusmeter.sinks.store import Store
 from campusmeter.sources.schemas import declared_schema
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SMALL_STATE_PARTITIONS = "4"
-_SETTING_LOCK = Lock()
 
 
 @dataclass(frozen=True)
@@ -44,27 +40,23 @@ class Feed:
         _wait_for(self._writer(rows, store, name).foreachBatch(update).start())
 
     def follow_totals(self, totals: DataFrame, store: Store, name: str, update: Callable[[DataFrame], None]) -> None:
-        """Call ``update`` with the whole of a small running aggregation after each batch."""
+        """Call ``update`` with all of a running aggregation from a ``small_state_session`` after each batch."""
         writer = self._writer(totals, store, name).outputMode("complete").foreachBatch(lambda rows, _: update(rows))
-        with _few_shuffle_partitions(totals.sparkSession):
-            query = writer.start()
-        _wait_for(query)
+        _wait_for(writer.start())
 
     def _writer(self, rows: DataFrame, store: Store, name: str) -> DataStreamWriter:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return rows.writeStream.trigger(**trigger).option("checkpointLocation", f"{store.root}/streams/{name}")
 
 
-@contextmanager
-def _few_shuffle_partitions(spark: SparkSession) -> Iterator[None]:
-    """A stream keeps one state store per shuffle partition, going by the session's setting as it starts."""
-    with _SETTING_LOCK:
-        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, _SMALL_STATE_PARTITIONS)
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+def small_state_session(spark: SparkSession) -> SparkSession:
+    """A session of the same settings but few shuffle partitions, as a stream keeps one state store for each."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", _SMALL_STATE_PARTITIONS)
+    return session
 
 
 def _wait_for(query: StreamingQuery) -> None:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusmeter.functions.times import SECONDS_PER_DAY, utc_day
+from campusmeter.functions.times import SECONDS_PER_DAY, epoch_seconds, utc_day
 from campusmeter.operators.calendars import Grain
 from campusmeter.operators.latest import last_per_key
 from campusmeter.session import run_together
@@ -16,10 +18,14 @@ from campusmeter.sources.responses import parse_metric_json
 from campusmeter.sources.saved_files import accepted, rejected
 from campusmeter.streaming.feed import CATCH_UP, Feed
 
+_KEY = ("target", "epoch_s")
+# The history has one part per day. Samples outside these years share one, so junk times cannot multiply the parts.
+_CREDIBLE_EPOCHS = (epoch_seconds(date(2000, 1, 1)), epoch_seconds(date(2060, 1, 1)))
+
 
 def _winners(samples: DataFrame) -> DataFrame:
     """Per series and time, the last listed sample of the most recently saved file."""
-    return last_per_key(samples, ["target", "epoch_s"], ["saved_at", "file_id", "series_pos", "point_pos"])
+    return last_per_key(samples, _KEY, ["saved_at", "file_id", "series_pos", "point_pos"])
 
 
 def stream_metric_merge(
@@ -30,16 +36,17 @@ def stream_metric_merge(
     A gap in a newer file never erases a known value, and an older file that arrives late only fills gaps.
     """
     results = Store(spark, store)
-    history = results.table("metric_history", Split("sampled_on", Grain.QUARTER))
+    history = results.table("metric_history", Split("sampled_on", Grain.DAY))
     set_aside = results.table("unreadable_metric_deliveries")
 
     def update(files: DataFrame, batch: int) -> None:
         parsed = materialise(parse_metric_json(files))
         samples = accepted(parsed).dropna(subset=["target", "epoch_s", "value"])
-        arrived = _winners(samples).withColumn("sampled_on", utc_day(F.col("epoch_s"), SECONDS_PER_DAY))
+        day = F.when(F.col("epoch_s").between(*_CREDIBLE_EPOCHS), utc_day(F.col("epoch_s"), SECONDS_PER_DAY))
+        arrived = materialise(_winners(samples).withColumn("sampled_on", day))
         run_together(
             spark,
-            lambda: history.merge(arrived, lambda stored, new: _winners(stored.unionByName(new)), batch),
+            lambda: history.merge_keys(arrived, _KEY, _winners, batch),
             lambda: set_aside.append(rejected(parsed), batch),
         )
 

@@ -10,10 +10,14 @@ from campusmeter.operators.latest import sums_at_latest
 from campusmeter.plans.storage.common import GAUGE
 from campusmeter.plans.storage.gauges import is_placed
 from campusmeter.session import run_together
+from campusmeter.sinks.scratch import materialise
 from campusmeter.sinks.store import Store
+from campusmeter.sinks.tables import Buckets
 from campusmeter.streaming.feed import CATCH_UP, Feed
 
 _MEASURES = {"readings": "bigint", "provisioned": AMOUNT, "used": AMOUNT}
+# A batch rewrites only the buckets of the gauges that it has readings for.
+_BUCKETS = 32
 
 
 def _latest(states: DataFrame) -> DataFrame:
@@ -27,7 +31,8 @@ def stream_storage_latest(
 ) -> DataFrame:
     """Keep each gauge's latest state current from late, tied and repeated readings. Unplaced ones are set aside."""
     results = Store(spark, store)
-    gauges, set_aside = results.table("latest_storage_readings"), results.table("unplaced_storage_readings")
+    gauges = results.table("latest_storage_readings", Buckets(GAUGE, _BUCKETS))
+    set_aside = results.table("unplaced_storage_readings")
 
     def update(readings: DataFrame, batch: int) -> None:
         states = readings.where(is_placed()).selectExpr(
@@ -39,7 +44,7 @@ def stream_storage_latest(
         )
         run_together(
             spark,
-            lambda: gauges.merge(_latest(states), lambda stored, new: _latest(stored.unionByName(new)), batch),
+            lambda: gauges.merge_keys(materialise(_latest(states)), GAUGE, _latest, batch),
             lambda: set_aside.append(readings.where(~is_placed()), batch),
         )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from campusmeter.operators.calendars import Calendar, Grain
 from campusmeter.sinks.folders import Folder
 from campusmeter.sinks.scratch import materialise, new_scratch_path
-from campusmeter.sinks.tables import Split, UnknownTable
+from campusmeter.sinks.tables import Buckets, Split, UnknownTable
 from tests.support import exported_rows, frame, rows_of
 
 BY_MONTH = Split("day", Grain.MONTH)
@@ -43,6 +43,12 @@ def test_replaced_periods_keep_no_stale_rows(store, notes, split):
     assert rows_of(table.read(), "note") == [("kept",), ("new",)]
 
 
+def test_a_table_stored_under_another_layout_is_merged_whole(store, notes):
+    store.table("notes", BY_MONTH).replace(notes(("2018-01-01", "old"), ("2018-02-01", "kept")))
+    store.table("notes", Buckets(["day"], 4)).upsert(notes(("2018-01-01", "new")), ["day"])
+    assert rows_of(store.read("notes"), "note") == [("kept",), ("new",)]
+
+
 def test_inserting_never_changes_a_stored_row(store, notes):
     table = store.table("notes")
     table.insert_absent(notes(("2018-01-01", "first")), ["day"])

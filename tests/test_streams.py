@@ -12,7 +12,7 @@ from campusmeter.jobs import JOBS
 from campusmeter.plans.definitions import definition
 from campusmeter.settings import DEFAULTS
 from campusmeter.sinks.folders import Folder
-from campusmeter.streaming.feed import Feed
+from campusmeter.streaming.feed import Feed, small_state_session
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, database, rows_of, write_table
 
@@ -73,3 +73,20 @@ def test_unusable_rows_are_set_aside(runs):
     assert len(readings.stored("unplaced_storage_readings")) == len(unplaced.fetchall())
     assert len(jobs.stored("hpc_undated_jobs")) == len(tables.sql("FROM hpc_jobs WHERE job_date IS NULL").fetchall())
     assert len(runs("stream_metric_merge").stored("unreadable_metric_deliveries")) == 4
+
+
+def test_a_one_row_batch_rewrites_one_part(spark, awkward, store, tmp_path):
+    def deliver(name, readings):
+        write_table(tmp_path / "inbox" / name, "storage_readings", readings)
+        feed = Feed(inbox=str(tmp_path / "inbox"))
+        return set(JOBS["stream_storage_latest"](spark, awkward, store=store.root, feed=feed).inputFiles())
+
+    before = deliver("1.parquet", [(collection, 1, "2018-01-01", 9, 1) for collection in range(500)])
+    after = deliver("2.parquet", [(7, 1, "2018-01-02", 9, 2)])
+    assert (len(before), len(before - after), len(after - before)) == (32, 1, 1)
+
+
+def test_a_stateful_stream_has_settings_of_its_own(spark):
+    names = ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone")
+    settings = [tuple(map(session.conf.get, names)) for session in (small_state_session(spark), spark)]
+    assert settings == [("4", "Australia/Sydney"), ("8", "Australia/Sydney")]
