@@ -1,6 +1,6 @@
 """Order-dependent results over groups too large for one task.
 
-Both operators cut each group into slices of consecutive rows, work on the slices in parallel, and
+These operators cut each group into slices of consecutive rows, work on the slices in parallel, and
 then combine one row per slice.
 """
 
@@ -50,18 +50,24 @@ def _with_slice(rows: DataFrame, order: str, slices: int) -> DataFrame:
     return Bucketizer(splits=splits, inputCol=order, outputCol="slice").transform(rows)
 
 
-def ordered_concat(
-    rows: DataFrame, keys: Sequence[str], text: Column, order: Sequence[str], slice_of: Column, separator: str
+def ordered_pages(
+    rows: DataFrame, keys: Sequence[str], text: Column, order: Sequence[str], separator: str, tasks: int | None = None
 ) -> DataFrame:
-    """Per key, the number of ``items`` and their ``text`` joined in order, never cut short.
+    """Each key's texts joined in order, in pages: a rising ``page`` number, its ``items`` and its ``text``.
 
-    ``slice_of`` must not decrease along ``order``. Sorting is done per slice; the last step only
-    glues finished pieces together, which is as little as a single output value allows.
+    The rows are dealt into even ranges of key and order, so a page is no more than one task's share
+    however the rows cluster. By default there are as many ranges as Spark finds the data needs.
     """
+    ranges = [tasks, *keys, *order] if tasks else [*keys, *order]
+    dealt = rows.select(*keys, *order, text.alias("piece")).repartitionByRange(*ranges)
+    pages = dealt.withColumn("page", F.spark_partition_id()).groupBy(*keys, "page")
+    return pages.agg(F.count("*").alias("items"), _joined("piece", order, separator))
 
-    def joined(piece: Column, *position: str) -> Column:
-        pieces = F.sort_array(F.collect_list(F.struct(*position, piece.alias("piece"))))
-        return F.array_join(pieces["piece"], separator).alias("text")
 
-    sliced = rows.groupBy(*keys, slice_of.alias("slice")).agg(F.count("*").alias("items"), joined(text, *order))
-    return sliced.groupBy(*keys).agg(F.sum("items").alias("items"), joined(F.col("text"), "slice"))
+def join_pages(pages: DataFrame, keys: Sequence[str], separator: str) -> DataFrame:
+    """Per key, all the ``items`` and the whole ``text`` of its ``ordered_pages``, never cut short."""
+    return pages.groupBy(*keys).agg(F.sum("items").alias("items"), _joined("text", ["page"], separator))
+
+
+def _joined(piece: str, order: Sequence[str], separator: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, piece)))[piece], separator).alias("text")

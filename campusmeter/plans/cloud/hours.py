@@ -14,7 +14,7 @@ from campusmeter.functions.text import label_of, mentions, or_empty
 from campusmeter.functions.times import clock_text, moment
 from campusmeter.operators.calendars import Calendar
 from campusmeter.operators.lifetimes import seconds_within, vcpu_seconds
-from campusmeter.operators.ordered import ordered_concat
+from campusmeter.operators.ordered import join_pages, ordered_pages
 from campusmeter.plans.cloud.allocations import CONTACTS, current_allocations, research_code
 from campusmeter.plans.cloud.common import home_projects, is_home_project, keyed
 from campusmeter.settings import DEFAULTS, Settings
@@ -140,13 +140,21 @@ def cloud_cohort_usage(
 
 
 def cloud_project_timeline(
-    spark: SparkSession, source: str, *, start: date = date(2017, 1, 1), end: date = date(2017, 4, 1)
+    spark: SparkSession,
+    source: str,
+    *,
+    store: str | None = None,
+    start: date = date(2017, 1, 1),
+    end: date = date(2017, 4, 1),
 ) -> DataFrame:
-    """Each project's machine lifetimes from ``start`` up to ``end`` as one text in launch order, for auditing."""
+    """Each project's machine lifetimes from ``start`` up to ``end`` as one text in launch order, for auditing.
+
+    What is stored are the text's pages, which can be read in turn even where it is too long for one value.
+    """
     lifetimes = clipped_lifetimes(read_table(spark, source, "instances"), start, end)
-    launch_day = F.col("created").cast("date")
-    timelines = ordered_concat(lifetimes, ["project_id"], F.col("span"), ["created", "id"], launch_day, " | ")
-    return timelines.withColumnsRenamed({"items": "instances", "text": "spans"})
+    pages = ordered_pages(lifetimes, ["project_id"], F.col("span"), ["created", "id"], " | ")
+    stored = Store(spark, store).save("cloud_project_timeline_pages", pages)
+    return join_pages(stored, ["project_id"], " | ").withColumnsRenamed({"items": "instances", "text": "spans"})
 
 
 def cloud_lifetime_listing(
@@ -158,11 +166,11 @@ def cloud_lifetime_listing(
     start: date = date(2017, 1, 1),
     end: date = date(2017, 4, 1),
 ) -> DataFrame:
-    """The lifetimes behind each project's hours as one line per machine, which suits a project of any size."""
+    """The spans of the projects' timelines as one line per machine, with what each is charged."""
     opens, closes = moment(start), moment(end)
-    charged = read_table(spark, source, "instances").where(overlaps_period(opens, closes))
-    charge = or_zero("vcpus") * seconds_within(opens, closes, settings.now)
-    lines = clipped_lifetimes(charged, start, end).select(
+    seconds = F.when(overlaps_period(opens, closes), seconds_within(opens, closes, settings.now))
+    charge = or_zero(F.col("vcpus") * seconds)
+    lines = clipped_lifetimes(read_table(spark, source, "instances"), start, end).select(
         "project_id", F.col("id").alias("instance_id"), "created", "span", "vcpus", charge.alias("vcpu_seconds")
     )
     results = Store(spark, store)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from campusmeter.operators import latest, ordered, presence, ranking, shaping, sweep
 from campusmeter.operators.calendars import Calendar, Grain
+from campusmeter.sinks.scratch import materialise
 from tests.support import frame, rows_of
 
 DAYS = Calendar(Grain.DAY, 17_003, 17_202)
@@ -95,10 +96,11 @@ def test_running_totals_do_not_depend_on_the_slicing(spark, slices):
     assert rows_of(totals, "id", "balance") == expected
 
 
-def test_a_long_ordered_text_is_whole_and_in_order(spark):
-    numbers = spark.range(5_000, numPartitions=7).withColumn("key", F.lit(None).cast("int"))
-    joined = ordered.ordered_concat(numbers, ["key"], F.col("id").cast("string"), ["id"], F.expr("id div 300"), "|")
-    assert rows_of(joined) == [(None, 5_000, "|".join(map(str, range(5_000))))]
+def test_a_burst_at_one_moment_spans_even_pages_that_join_in_order(spark):
+    numbers = spark.range(5_000, numPartitions=7).selectExpr("int(NULL) AS key", "0 AS moment", "id")
+    pages = materialise(ordered.ordered_pages(numbers, ["key"], F.col("id").cast("string"), ["moment", "id"], "|", 12))
+    assert max(rows_of(pages, "items")) < (1_000,)
+    assert rows_of(ordered.join_pages(pages, ["key"], "|")) == [(None, 5_000, "|".join(map(str, range(5_000))))]
 
 
 def test_a_pivot_has_every_period_and_label_and_can_be_undone(spark):
