@@ -12,7 +12,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 from campusmeter.jobs import JOBS
-from campusmeter.plans.operations.downloads import DURATIONS, date_slice, export_slices
+from campusmeter.plans.operations.downloads import CHARTED_TABLES, DURATIONS, date_slice, export_charts, export_slices
 from campusmeter.plans.operations.harvest import COMMANDS, harvest
 from campusmeter.session import build_session
 from campusmeter.settings import DEFAULTS, MissingStart, Product, Settings
@@ -57,6 +57,13 @@ def _parser() -> argparse.ArgumentParser:
     download.add_argument("--duration", choices=DURATIONS, default="year", help="how far back from today")
     download.add_argument("--on", type=date.fromisoformat, help="a single day instead")
 
+    charts = actions.add_parser("charts", help="publish the chart series of stored summary tables as JSON")
+    charts.set_defaults(action=_publish_charts)
+    charts.add_argument("store")
+    charts.add_argument("tables", nargs="*", default=CHARTED_TABLES, help="default: all that have a chart")
+    charts.add_argument("--duration", choices=DURATIONS, default="all", help="how far back from today")
+    charts.add_argument("--today", type=date.fromisoformat, default=date.today(), help="the last day shown")
+
     nightly = actions.add_parser("harvest", parents=[shared], help="bring the stored tables up to date")
     nightly.set_defaults(action=_harvest)
     nightly.add_argument("command", choices=COMMANDS)
@@ -99,6 +106,13 @@ def _export(options: argparse.Namespace) -> None:
     print(store.exports.latest(f"{options.table}_{name}"))
 
 
+def _publish_charts(options: argparse.Namespace) -> None:
+    store = Store(build_session(), options.store)
+    export_charts(store, options.tables, options.duration, DEFAULTS.on(options.today))
+    for table in options.tables:
+        print(store.exports.latest(f"{table}_chart"))
+
+
 def _harvest(options: argparse.Namespace) -> None:
     settings, store = _settings(options), Store(build_session(), options.store)
     digest = harvest(options.command, options.source, store, settings.start, settings.today, settings)

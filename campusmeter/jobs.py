@@ -1,6 +1,6 @@
 """Every job by name, for the command line and for schedulers. Each takes ``(spark, source)``."""
 
-from campusmeter.plans.attribution import people, projects, suggestions
+from campusmeter.plans.attribution import corrections, people, projects, suggestions
 from campusmeter.plans.cloud import (
     allocations,
     communities,
@@ -15,7 +15,7 @@ from campusmeter.plans.cloud import (
 )
 from campusmeter.plans.hpc import newer_cluster, older_cluster
 from campusmeter.plans.monitoring import availability, free_capacity
-from campusmeter.plans.operations import downloads, faculty_statement, harvest, landing
+from campusmeter.plans.operations import downloads, export_folder, faculty_statement, harvest, landing, replica
 from campusmeter.plans.quality import checks, links, profile
 from campusmeter.plans.storage import capacity, gauges, growth, ledger, statements
 from campusmeter.streaming import cloud, hpc, metrics, storage
@@ -26,6 +26,7 @@ _ALL = (
     projects.classify_research_codes,
     projects.attribute_projects,
     projects.faculty_assignment_drift,
+    corrections.apply_faculty_corrections,
     suggestions.department_alias_suggestions,
     suggestions.learn_project_faculty,
     allocations.allocation_sync,
@@ -40,7 +41,6 @@ _ALL = (
     comparisons.alive_daily_rules,
     comparisons.alive_period_rules,
     comparisons.cloud_machines_on_day,
-    comparisons.reconcile_copies,
     comparisons.reconcile_home_counts,
     daily.cloud_used,
     daily.cloud_allocated,
@@ -71,6 +71,8 @@ _ALL = (
     newer_cluster.hpc_read_usage,
     newer_cluster.hpc_read_job_counts,
     newer_cluster.hpc_unlisted_logins,
+    newer_cluster.hpc_roster_unattributed,
+    newer_cluster.hpc_reconcile_totals,
     newer_cluster.hpc_attribute_usage,
     newer_cluster.hpc_user_usage,
     newer_cluster.hpc_faculty_hours,
@@ -90,10 +92,14 @@ _ALL = (
     free_capacity.capacity_series_csv,
     downloads.report_export_csv,
     downloads.report_chart_series,
+    downloads.publish_charts,
     faculty_statement.faculty_service_statement,
     harvest.harvest_cloud,
     harvest.harvest_storage,
     landing.scan_sources,
+    export_folder.harvest_exports,
+    replica.reconcile_copies,
+    replica.replica_sync,
     checks.check_freshness,
     checks.check_domain,
     checks.check_categories,

@@ -18,7 +18,7 @@ from campusmeter.operators.calendars import Grain
 from campusmeter.operators.latest import last_per_key, lowest_wins, rows_at_latest
 from campusmeter.operators.shaping import union_all, zero_filled
 from campusmeter.operators.sweep import levels, state_changes
-from campusmeter.plans.cloud.common import faculty_projects, is_home_project, keyed
+from campusmeter.plans.cloud.common import faculty_projects, is_home_project, keyed, with_assignments
 from campusmeter.settings import DEFAULTS, FACULTIES, Settings
 from campusmeter.sinks.store import Store
 from campusmeter.sinks.tables import StoredTable
@@ -107,10 +107,13 @@ def allocation_daily_changes(spark: SparkSession, source: str) -> DataFrame:
     return changes.select(Grain.DAY.first_day(F.col("period")).alias("report_date"), *requests.columns)
 
 
-def cloud_allocation_history(spark: SparkSession, source: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def cloud_allocation_history(
+    spark: SparkSession, source: str, *, store: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Daily projects and granted cores by faculty, from the request version in force on each day."""
     projects, requests = read_tables(spark, source, "projects", "allocation_requests")
-    days, measures = settings.days, ["projects", "cores"]
+    days, measures, results = settings.days, ["projects", "cores"], Store(spark, store)
+    projects = with_assignments(projects, results)
     versions = days.from_period(
         requests.selectExpr("project_id", "id", "modified_time", "bigint(cores) AS cores"),
         days.grain.earliest_period(F.col("modified_time")),
@@ -118,7 +121,8 @@ def cloud_allocation_history(spark: SparkSession, source: str, *, settings: Sett
     in_force = last_per_key(versions, ["project_id", "period"], ["modified_time", lowest_wins("id")])
     attributed = in_force.join(faculty_projects(projects, settings), "project_id").withColumn("projects", F.lit(1))
     history = levels(state_changes(attributed, ["project_id"], measures), ["faculty"], measures, days)
-    return days.dated(zero_filled(history, days, measures, faculty=FACULTIES), "report_date")
+    daily = days.dated(zero_filled(history, days, measures, faculty=FACULTIES), "report_date")
+    return results.save("cloud_allocation_history", daily)
 
 
 def cloud_project_contacts(spark: SparkSession, source: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -161,22 +165,30 @@ def cloud_allocation_links(spark: SparkSession, source: str) -> DataFrame:
 
 
 def cloud_reclaimable_allocations(
-    spark: SparkSession, source: str, *, settings: Settings = DEFAULTS, idle_days: int = 90
+    spark: SparkSession, source: str, *, store: str | None = None, settings: Settings = DEFAULTS, idle_days: int = 90
 ) -> DataFrame:
-    """Approved home projects that have been ``idle`` lately, or still run machines although ``expired``."""
+    """Approved home projects that have been ``idle`` lately, or still run machines although ``expired``.
+
+    Only a project with a quota and a contact can be idle, and not if it was first requested within
+    the last ``idle_days``. An expired one is listed even if its quota has been withdrawn.
+    """
     instances, projects, requests = read_tables(spark, source, "instances", "projects", "allocation_requests")
-    lately = active_in_period(moment(settings.now - timedelta(idle_days)), moment(settings.now))
+    results, since = Store(spark, store), moment(settings.now - timedelta(idle_days))
     activity = (
-        instances.where(lately)
+        instances.where(active_in_period(since, moment(settings.now)))
         .groupBy("project_id")
-        .agg(F.expr("coalesce(sum(vcpus) FILTER (WHERE active), 0) AS running_vcpus"))
+        .agg(F.bool_or("active").alias("running"), F.expr("sum(vcpus) FILTER (WHERE active) AS running_vcpus"))
     )
-    overstaying = (F.col("running_vcpus") > 0) & (F.col("end_date") < settings.today)
-    finding = F.when(F.isnull("running_vcpus"), "idle").when(overstaying, "expired")
-    return (
-        project_contacts(projects, requests, settings)
+    first_requested = F.min(F.least(F.col("submit_date").cast("timestamp_ntz"), "modified_time"))
+    ages = requests.groupBy("project_id").agg((first_requested > since).alias("recent"))
+    idle = F.expr("running IS NULL AND recent IS NOT TRUE AND quota_instances > 0 AND contact_email IS NOT NULL")
+    finding = F.when(idle, "idle").when(F.col("running") & (F.col("end_date") < settings.today), "expired")
+    findings = (
+        faculty_projects(with_assignments(projects, results), settings)
+        .join(current_allocations(requests, "contact_email", "end_date").join(ages, "project_id"), "project_id")
         .join(activity, "project_id", "left")
         .withColumns({"finding": finding, "running_vcpus": or_zero("running_vcpus")})
         .where("finding IS NOT NULL")
         .select("project_id", "finding", "faculty", "contact_email", "end_date", "quota_vcpus", "running_vcpus")
     )
+    return results.save("cloud_reclaimable_allocations", findings)

@@ -20,6 +20,15 @@ def machine_load() -> dict[str, Column]:
     return {"instances": F.lit(1), "vcpus": F.col("vcpus")}
 
 
+def machine_places(settings: Settings) -> dict[str, Column]:
+    """What a machine's two location columns say about whether it is at home."""
+    return {
+        "home_cell": F.col("cell_name").isin(*settings.home_cells),
+        "home_zone": mentions("availability_zone", settings.home_marker),
+        "no_zone": F.isnull("availability_zone"),
+    }
+
+
 def cell_label() -> Column:
     """A machine's ``cell``. Null and empty names are both reported as ``NULL``."""
     return F.expr("coalesce(nullif(cell_name, ''), 'NULL') AS cell")

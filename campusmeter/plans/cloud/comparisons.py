@@ -7,15 +7,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusmeter.functions.text import mentions
 from campusmeter.functions.times import moment
 from campusmeter.operators import lifetimes
-from campusmeter.operators.calendars import Calendar
 from campusmeter.operators.lifetimes import alive_spans
 from campusmeter.operators.presence import count_present, mask_where, merge_masks, with_masks
 from campusmeter.operators.shaping import union_all, zero_filled
 from campusmeter.operators.sweep import levels, span_changes
-from campusmeter.plans.cloud.common import LOAD, home_projects, machine_load
+from campusmeter.plans.cloud.common import LOAD, home_projects, machine_load, machine_places
 from campusmeter.settings import DEFAULTS, Settings
 from campusmeter.sources.tables import read_table, read_tables
 
@@ -64,35 +62,10 @@ def cloud_machines_on_day(
     return machines.select(F.col("id").alias("instance_id"), *details, *verdicts)
 
 
-def daily_differences(instances: DataFrame, copy: DataFrame, days: Calendar) -> DataFrame:
-    """The days on which two copies of the machine table disagree, with the machines and vCPUs that each has."""
-
-    def load(machines: DataFrame, prefix: str) -> DataFrame:
-        spans = alive_spans(machines, days, lifetimes.TOUCHES_DAY_BY_END_TIME)
-        daily = levels(span_changes(spans, ["rule"], machine_load()), ["rule"], LOAD, days)
-        return daily.withColumnsRenamed({name: prefix + name for name in LOAD})
-
-    measures = [*LOAD, *(f"copy_{name}" for name in LOAD)]
-    both = zero_filled(union_all([load(instances, ""), load(copy, "copy_")]), days, measures)
-    return days.dated(both.where("instances <> copy_instances OR vcpus <> copy_vcpus"), "report_date")
-
-
-def reconcile_copies(spark: SparkSession, source: str, *, copy: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The days on which a second source, such as a reporting replica, has other machines than this one."""
-    ours, theirs = (read_table(spark, place, "instances") for place in (source, copy))
-    return daily_differences(ours, theirs, settings.days)
-
-
 def reconcile_home_counts(spark: SparkSession, source: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Daily machines at home by cell against those by zone, and what other organisations run in home cells."""
     instances, projects = read_tables(spark, source, "instances", "projects")
-    days = settings.days
-    in_home_cell = F.col("cell_name").isin(*settings.home_cells)
-    places = {
-        "home_cell": in_home_cell,
-        "home_zone": mentions("availability_zone", settings.home_marker),
-        "no_zone": F.isnull("availability_zone"),
-    }
+    days, places = settings.days, machine_places(settings)
     at_home = instances.withColumns(places).where("home_cell OR home_zone")
     spans = alive_spans(at_home, days, lifetimes.TOUCHES_DAY_BY_END_TIME)
     changes = (

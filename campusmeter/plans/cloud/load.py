@@ -11,9 +11,10 @@ from campusmeter.operators.calendars import Calendar
 from campusmeter.operators.lifetimes import HELD_ON_DAY, alive_spans
 from campusmeter.operators.shaping import union_all, zero_filled
 from campusmeter.operators.sweep import span_changes, steps
-from campusmeter.plans.cloud.common import cell_label, keyed
+from campusmeter.plans.cloud.common import cell_label, keyed, with_assignments
 from campusmeter.plans.cloud.daily import faculty_load, faculty_quota
 from campusmeter.settings import DEFAULTS, FACULTIES, Settings
+from campusmeter.sinks.store import Store
 from campusmeter.sources.tables import read_table, read_tables
 
 
@@ -79,10 +80,13 @@ def quota_breaches(instances: DataFrame, projects: DataFrame, days: Calendar) ->
     )
 
 
-def cloud_burst_headroom(spark: SparkSession, source: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def cloud_burst_headroom(
+    spark: SparkSession, source: str, *, store: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each faculty's daily gap between granted and used vCPUs, with utilisation and a 30-day mean of use."""
     instances, projects, requests = read_tables(spark, source, "instances", "projects", "allocation_requests")
-    days = settings.days
+    days, results = settings.days, Store(spark, store)
+    projects = with_assignments(projects, results)
     allocated = faculty_quota(projects, requests, days, settings).withColumnRenamed("quota_vcpus", "allocated")
     used = faculty_load(instances, projects, days, settings).withColumnRenamed("vcpus", "used")
     last_30_days = Window.partitionBy("faculty").orderBy("period").rowsBetween(-29, 0)
@@ -92,7 +96,7 @@ def cloud_burst_headroom(spark: SparkSession, source: str, *, settings: Settings
         "used_mean_30d": F.avg("used").over(last_30_days),
     }
     daily = zero_filled(union_all([allocated, used]), days, ["allocated", "used"], faculty=FACULTIES)
-    return days.dated(daily.withColumns(measures), "report_date")
+    return results.save("cloud_burst_headroom", days.dated(daily.withColumns(measures), "report_date"))
 
 
 def cloud_peak_vcpus(spark: SparkSession, source: str, *, settings: Settings = DEFAULTS) -> DataFrame:

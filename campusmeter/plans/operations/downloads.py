@@ -1,4 +1,4 @@
-"""Serving stored daily tables to people and to charts."""
+"""Serving stored daily and quarterly tables to people and to charts."""
 
 from __future__ import annotations
 
@@ -12,15 +12,35 @@ from pyspark.sql import functions as F
 from campusmeter.functions.times import MILLIS_PER_DAY, months_before
 from campusmeter.operators.shaping import union_all, unpivot_labels
 from campusmeter.plans.cloud import daily
-from campusmeter.plans.storage.common import STORAGE_FACULTIES
+from campusmeter.plans.operations.harvest import harvest, measure_columns
+from campusmeter.plans.storage.common import ALL_FAMILIES
 from campusmeter.plans.storage.gauges import storage_unused_by_faculty
 from campusmeter.session import run_together
-from campusmeter.settings import DEFAULTS, Settings
+from campusmeter.settings import DEFAULTS, FACULTIES, Settings
 from campusmeter.sinks.store import Store
+from campusmeter.sinks.tables import UnknownTable
 
 _DURATION_MONTHS = {"oneMonth": 1, "threeMonths": 3, "sixMonths": 6, "year": 12}
 DURATIONS = (*_DURATION_MONTHS, "all")
 
+# The harvested tables that have one row per period and scope, unlike the listings of projects.
+CHARTED_TABLES = (
+    "cloud_active_users",
+    "cloud_allocated",
+    "cloud_used",
+    "cloud_quarterly_activity",
+    "cloud_quarterly_hours",
+    "cloud_quarterly_users",
+    "storage_allocated",
+    "storage_allocated_by_faculty",
+    "storage_capacity",
+    "storage_unallocated",
+    "storage_unused",
+    "storage_unused_by_faculty",
+    "storage_used",
+    "storage_used_by_faculty",
+)
+
 
 def date_slice(settings: Settings, duration: str = "year", on: date | None = None) -> tuple[date, date]:
     """The first and last day of a slice that ends today. An unknown duration is a year; ``on`` overrides any."""
@@ -47,18 +67,62 @@ def export_slices(store: Store, table: str, slices: Mapping[str, tuple[date, dat
     return union_all(run_together(store.spark, *(partial(export, name, *days) for name, days in slices.items())))
 
 
-def chart_series(table: DataFrame, labels: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """A wide daily table as one series per label: UTC milliseconds, position in date order and whole value."""
-    series = [*by, "series_key"]
-    position = F.row_number().over(Window.partitionBy(*series).orderBy("report_date")) - 1
-    return unpivot_labels(table, ["report_date", *by], labels, "series_key", "value").select(
+def chart_series(table: DataFrame) -> DataFrame:
+    """A daily or quarterly table as one series per ``scope`` and measure: UTC milliseconds, position, whole value."""
+    date_column, series = table.columns[0], ["scope", "series_key"]
+    spellings = {faculty.lower(): faculty for faculty in FACULTIES}
+    labels = [spellings.get(name, name.capitalize()) for name in measure_columns(table)]
+    scoped = table if "scope" in table.columns else table.withColumn("scope", F.lit(ALL_FAMILIES))
+    position = F.row_number().over(Window.partitionBy(*series).orderBy(date_column)) - 1
+    return unpivot_labels(scoped, [date_column, "scope"], labels, "series_key", "value").select(
         *series,
-        (F.unix_date("report_date").cast("long") * MILLIS_PER_DAY).alias("epoch_ms"),
+        (F.unix_date(date_column).cast("long") * MILLIS_PER_DAY).alias("epoch_ms"),
         position.alias("position"),
         F.col("value").cast("long"),
     )
 
 
+def _as_charts(points: DataFrame) -> DataFrame:
+    """One row per series. It has one point per stored period, however large the sources are."""
+    values = F.sort_array(F.collect_list(F.array("epoch_ms", "value"))).alias("values")
+    return points.groupBy("scope", F.col("series_key").alias("key")).agg(values)
+
+
+def export_charts(store: Store, tables: Sequence[str], duration: str, settings: Settings) -> DataFrame:
+    """Export the series of stored tables as ``TABLE_chart``, one JSON folder per scope, and return their points.
+
+    The newest export of a name is the published one. Raises ``UnknownTable``, before anything is
+    written, for a table that has no chart or is not in the store.
+    """
+    if unknown := [name for name in tables if name not in CHARTED_TABLES]:
+        raise UnknownTable(f"no chart is drawn from {', '.join(unknown)}")
+    stored = {name: store.read(name) for name in tables}
+
+    def export(name: str) -> DataFrame:
+        periods = F.col(stored[name].columns[0]).between(*date_slice(settings, duration))
+        points = chart_series(stored[name].where(periods))
+        store.exports.json(f"{name}_chart", _as_charts(points), by=["scope"])
+        return points.select(F.lit(name).alias("table_name"), "*")
+
+    return union_all(run_together(store.spark, *(partial(export, name) for name in stored)))
+
+
+def publish_charts(
+    spark: SparkSession,
+    source: str,
+    *,
+    store: str | None = None,
+    settings: Settings = DEFAULTS,
+    tables: Sequence[str] = CHARTED_TABLES,
+    duration: str = "all",
+) -> DataFrame:
+    """Publish the chart series of the stored summary tables. A store that is still empty is harvested first."""
+    results = Store(spark, store)
+    if not any(results.table(name).version for name in CHARTED_TABLES):
+        harvest("all", source, results, settings.start, settings.today, settings)
+    return export_charts(results, tables, duration, settings)
+
+
 def report_export_csv(
     spark: SparkSession,
     source: str,
@@ -84,8 +148,6 @@ def report_chart_series(
     """Bring the table of unused storage by faculty up to date, and export it as JSON chart series."""
     results = Store(spark, store)
     table = storage_unused_by_faculty(spark, source, store=results.root, settings=settings)
-    points = chart_series(table, STORAGE_FACULTIES, by=["scope"])
-    # A series has one point per stored day, however large the sources are.
-    values = F.sort_array(F.collect_list(F.array("epoch_ms", "value"))).alias("values")
-    results.exports.json("report_chart_series", points.groupBy("scope", F.col("series_key").alias("key")).agg(values))
+    points = chart_series(table)
+    results.exports.json("report_chart_series", _as_charts(points))
     return points

@@ -37,9 +37,6 @@ from campusmeter.sources.tables import read_tables
 
 RUN_LOG = "harvest_runs"
 
-# Beyond about a quarter, so many machines are relevant that copying them out saves nothing.
-_FEW_DAYS = 92
-
 Tables = dict[Summary, DataFrame]
 
 
@@ -67,9 +64,7 @@ def _harvest_cloud(sources: Mapping[str, DataFrame], days: Calendar, store: Stor
 
 
 def _machines_for(instances: DataFrame, days: Calendar) -> DataFrame:
-    """The few machines that matter to a few days lie all over the table, so pick them out once for all reports."""
-    if len(days) > _FEW_DAYS:
-        return instances
+    """The machines that matter to the pending days lie all over the table, so pick them out once for all reports."""
     return materialise(instances.where(may_count(days)).drop("id", "availability_zone"))
 
 
@@ -187,8 +182,13 @@ def digest(tables: Tables) -> DataFrame:
     return union_all(_digest_of(summary, rows) for summary, rows in tables.items())
 
 
+def measure_columns(table: DataFrame) -> list[str]:
+    """The columns of a summary table that hold figures."""
+    return [field.name for field in table.schema if isinstance(field.dataType, (LongType, DecimalType))]
+
+
 def _digest_of(summary: Summary, rows: DataFrame) -> DataFrame:
-    measures = [field.name for field in rows.schema if isinstance(field.dataType, (LongType, DecimalType))]
+    measures = measure_columns(rows)
     totals = rows.selectExpr(
         "count(*) AS row_count",
         f"min({summary.date_column}) AS first_date",

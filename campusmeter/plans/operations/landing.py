@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusmeter.functions.numbers import AMOUNT, total
 from campusmeter.operators.shaping import union_all
+from campusmeter.session import run_together
 from campusmeter.sinks.store import Store
-from campusmeter.sources.schemas import CONTROL_COLUMNS, EVENT_TIMES, SCHEMAS
+from campusmeter.sinks.tables import Draft
+from campusmeter.sources.schemas import CONTROL_COLUMNS, EVENT_TIMES, REPLICA, SCHEMAS
 from campusmeter.sources.tables import landed_name, read_tables
 
 
 class IncompleteCopy(RuntimeError):
-    """A landed table's control totals differ from its source's."""
+    """A copy that was just written differs from its source."""
 
 
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -46,15 +49,22 @@ def scan_sources(spark: SparkSession, source: str, *, store: str | None = None,
 
     With ``everything`` the other tables are copied too, and ``landed:STORE`` can be any job's source.
     Returns the copy's control totals. Raises ``IncompleteCopy`` if the source's differ, as they do
-    when it changes during the extract; a rerun replaces the copy.
+    when it changes during the extract. Nothing is published until then, so the last copy stays in use.
     """
-    names, landing = SCHEMAS if everything else CONTROL_COLUMNS, Store(spark, store)
-    originals = dict(zip(names, read_tables(spark, source, *names, allow_extra=False)))
-    copies = dict(zip(names, landing.save_all(**{landed_name(name): originals[name] for name in names})))
-    source_totals, copy_totals = landing.save_all(
-        source_control_totals=control_totals(originals), landed_control_totals=control_totals(copies)
+    names = [name for name in SCHEMAS if name != REPLICA] if everything else CONTROL_COLUMNS
+    originals, landing = dict(zip(names, read_tables(spark, source, *names, allow_extra=False))), Store(spark, store)
+
+    def drafts(**tables: DataFrame) -> list[Draft]:
+        return run_together(spark, *(partial(landing.table(name).draft, rows) for name, rows in tables.items()))
+
+    copies = drafts(**{landed_name(name): rows for name, rows in originals.items()})
+    expected, landed = drafts(
+        source_control_totals=control_totals(originals),
+        landed_control_totals=control_totals({name: copy.rows for name, copy in zip(names, copies)}),
     )
-    difference = compare_totals(source_totals, copy_totals).where("rows_missing <> 0 OR total_missing <> 0").first()
+    difference = compare_totals(expected.rows, landed.rows).where("rows_missing <> 0 OR total_missing <> 0").first()
     if difference:
         raise IncompleteCopy(f"the copy differs from the source, for instance in {difference.asDict()}")
-    return copy_totals
+    for draft in (*copies, expected, landed):
+        draft.publish()
+    return landed.rows

@@ -66,6 +66,10 @@ SCHEMAS = {
         lookup_id bigint, kind string, code string, label string, capacity decimal(15,2)""",
 }
 
+# A reporting copy of the machine table, which may be stale. Only the jobs that compare the two need it.
+REPLICA = "instances_replica"
+SCHEMAS[REPLICA] = SCHEMAS["instances"]
+
 # The tables that grow every day, each with the column that dates its rows.
 EVENT_TIMES = {
     "instances": "created",

@@ -1,7 +1,8 @@
 """Opening source tables.
 
 A source is a folder of ``NAME.parquet`` tables, a ``jdbc:`` address, or ``landed:`` followed by the
-store into which ``scan_sources`` has copied another source.
+store into which ``scan_sources`` has copied another source. ``files:STORE|SOURCE`` is ``SOURCE``
+with the saved files that ``harvest_exports`` has loaded into ``STORE``.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ DATABASE_CONNECTIONS = 16
 # one project, user or collection can dominate. Project ids are hexadecimal text.
 _SPLIT_COLUMNS = {
     "instances": "created",
+    "instances_replica": "created",
     "projects": "id",
     "allocation_requests": "id",
     "user_accounts": "id",
@@ -42,9 +44,19 @@ def landed_name(name: str) -> str:
     return f"landed_{name}"
 
 
+def with_stored_files(source: str, store: Store) -> str:
+    """The same source, but for ``saved_files``, which come from the store."""
+    return f"files:{store.root}|{source}"
+
+
 def read_table(spark: SparkSession, source: str, name: str, *, allow_extra: bool = True) -> DataFrame:
     """The declared columns of a source table. Raises ``SchemaMismatch`` before any row is read."""
-    if source.startswith("jdbc:"):
+    if source.startswith("files:"):
+        store, _, other = source.removeprefix("files:").partition("|")
+        if name != "saved_files":
+            return read_table(spark, other, name, allow_extra=allow_extra)
+        table = Store(spark, store).read(name).drop("run")
+    elif source.startswith("jdbc:"):
         table = _with_lists(_read_database(spark, source, name), name)
     elif source.startswith("landed:"):
         table = Store(spark, source.removeprefix("landed:")).read(landed_name(name))

@@ -99,7 +99,7 @@ ROSTERS = (
     None,
 )
 USAGE = (
-    "# minutes\nAccount|Login|Used\nproj1||180\n proj1|ada|90\n proj1|bo |90\r\ncomp1|gus|59\nComp2|gus|61|extra\n"
+    "\ufeff# mins\nAccount|Login|Used\nproj1||180\n proj1|ada|90\n proj1|bo |90\r\ncomp1|gus|59\nComp2|gus|61|extra\n"
     "proj2|guest01|7\nproj2|ada|n/a\nproj2|ada\nproj2|ada|-4\nproj2|ada|1234567890123456\next1|Ada|5\next1|Ada|5",
     "\nAccount,Login,Used\nproj3,cy,000120\nproj|3,ada,1\n,bo,2\n",
     None,
@@ -208,7 +208,7 @@ def awkward_tables() -> dict[str, list]:
         addresses = {"email_address": ADDRESSES, "business_email_address": ADDRESSES}
         return mixed([{}] * count, role_code=(293, 293, 294), first_name=names, last_name=names, **addresses) or None
 
-    return {
+    tables = {
         "instances": mixed(
             [dict(zip(("id", "created", "deleted", "active"), (f"m{number}", *life))) for number, life in lifetimes],
             project_id=(*PROJECT_IDS, "purged", None),
@@ -286,3 +286,7 @@ def awkward_tables() -> dict[str, list]:
         "saved_files": _saved_files(),
         "site_lookups": LOOKUPS,
     }
+    machines = tables["instances"]
+    drifted = mixed(machines[1::4], deleted=MAYBE_TIMES, cell_name=("cloud!home1", "", None), vcpus=(1, None))
+    purged = [machine | {"id": machine["id"].upper()} for machine in machines[2::40]]
+    return tables | {"instances_replica": [*machines[::2], *drifted, *purged]}

@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 import os
-from datetime import date, datetime
+from datetime import datetime
 from html.parser import HTMLParser
 
 import pytest
 from pyspark.sql import functions as F
 
-from campusmeter.plans.cloud.comparisons import reconcile_copies
+from campusmeter.plans.attribution.people import classify_departments
 from campusmeter.plans.monitoring.availability import extract_availability
 from campusmeter.plans.operations.landing import IncompleteCopy, scan_sources
-from campusmeter.sinks.store import Store
+from campusmeter.sinks.tables import StoredTable
 from campusmeter.sources import cluster_exports, rules
 from campusmeter.sources.saved_files import accepted, load_files, rejected
-from campusmeter.sources.schemas import SCHEMAS, SchemaMismatch, check_schema
+from campusmeter.sources.schemas import CONTROL_COLUMNS, REPLICA, SCHEMAS, SchemaMismatch, check_schema
 from campusmeter.sources.tables import read_table
 from tests.awkward import ROSTERS, USAGE
 from tests.support import assert_same_table, database, frame, rows_of, sample_source, saved, write_source
@@ -45,40 +45,40 @@ def test_landing_again_replaces_the_copy_row_for_row(spark, runs):
     first = runs("scan_sources")
     again = scan_sources(spark, first.source, store=first.store.root, everything=True)
     assert_same_table(again.toArrow(), first.result)
-    for table in SCHEMAS:
+    for table in SCHEMAS.keys() - {REPLICA}:
         copy, original = (read_table(spark, source, table) for source in (f"landed:{first.store.root}", first.source))
         assert_same_table(copy.toArrow(), original.toArrow())
 
 
-def test_a_copy_that_lost_a_row_is_refused(spark, awkward, store, monkeypatch):
-    save = Store.save
+def test_a_copy_that_lost_a_row_is_refused_and_the_previous_one_stays(spark, awkward, store, monkeypatch):
+    previous, draft = sample_source("sf0.001"), StoredTable.draft
+    scan_sources(spark, previous, store=store.root)
 
-    def lossy_save(target, name, rows):
-        is_ours = (target.root, name) == (store.root, "landed_hpc_jobs")
-        return save(target, name, rows.where("job_id <> 100") if is_ours else rows)
+    def lossy_draft(table, rows):
+        is_ours = table.path == f"{store.root}/tables/landed_hpc_jobs"
+        return draft(table, rows.where("job_id <> 100") if is_ours else rows)
 
-    monkeypatch.setattr(Store, "save", lossy_save)
+    monkeypatch.setattr(StoredTable, "draft", lossy_draft)
     with pytest.raises(IncompleteCopy, match="hpc_jobs"):
         scan_sources(spark, awkward, store=store.root)
+    for table in CONTROL_COLUMNS:
+        copy, original = (read_table(spark, source, table) for source in (f"landed:{store.root}", previous))
+        assert_same_table(copy.toArrow(), original.toArrow())
 
 
-def test_a_replica_that_missed_a_deletion_differs_from_that_day_on(spark, tmp_path):
-    machine = {"id": "m", "vcpus": 4, "created": "2018-06-01", "active": True}
-    source = write_source(tmp_path / "source", instances=[machine | {"deleted": "2018-06-29 12:00"}])
-    replica = write_source(tmp_path / "replica", instances=[machine])
-    assert rows_of(reconcile_copies(spark, source, copy=replica)) == [(date(2018, 6, 30), 0, 0, 1, 4)]
-
-
-def test_rules_keep_their_order_and_are_bounded(spark):
+def test_rules_keep_their_order(spark):
     prefixes = {3: ("06", "FoS"), 2: ("06", "MSE"), 1: ("1", "VAS")}
     rows = [(number, "research_prefix", *rule) for number, rule in prefixes.items()]
     loaded = rules.Rules.load(frame(spark, "site_lookups", rows))
     assert list(loaded.research_prefix.items()) == [("1", "VAS"), ("06", "MSE")]
-    too_many = spark.range(rules.MAX_RULES + 1).selectExpr(
-        "id AS lookup_id", "'login_override' AS kind", "string(id) AS code", "'MSE' AS label"
-    )
-    with pytest.raises(ValueError, match="more than"):
-        rules.Rules.load(too_many)
+
+
+def test_any_number_of_aliases_classifies(spark, tmp_path):
+    aliases = [(number, "department_alias", f"unit {number}", "MSE") for number in range(10_000)]
+    aliases += [(10_000, "department_alias", "last", "VAS"), (10_001, "department_alias", "unit 7", "ABP")]
+    accounts = [{"id": n, "service": "hpc", "department": text} for n, text in enumerate(["Last", "unit 7", "unit"])]
+    classified = classify_departments(spark, write_source(tmp_path, site_lookups=aliases, user_accounts=accounts))
+    assert rows_of(classified, "user_id", "text_faculty") == [(0, "VAS"), (1, "MSE"), (2, "Unknown")]
 
 
 def test_rosters_are_read_from_files_on_disk(spark, tmp_path):
@@ -113,12 +113,14 @@ def test_availability_is_read_from_untidy_html(spark, store, tmp_path):
         <tr class="dataOdd"><td>replaced</td><td>queue &amp; mail</td>{states}
         <TR class='dataEven'><td></td><td><a href="?a=1&amp;b='>'"> caf&eacute;&#33;</a></td>{states}</TR>
         <tr class=dataOdd><td><table><tr><td>gate</td><td>&lt;1&gt;</td></tr></table><td>queue &#38; mail{states}
+        <tr class=dataOdd><td title=it's>&lpar;a&rpar; &amp;lt; &nope;<td lang=o'clock>5&percnt;&apos;{states}
         <tr class=dataOdd><td COLSPAN=2>Average<td>all{states}<tr class=dataOdd><td>short<td>row</tr>
         </TABLE></td></tr></table>"""
     untitled = '<div class="dataTitle">Service State Breakdowns</div><table class="data"></table>'
     source = write_source(tmp_path, saved_files=saved("availability_html", page, untitled, "<html>502</html>", None))
     assert rows_of(extract_availability(spark, source, store=store.root)) == [
         (1, " café!", "", "99.5%", "0.5%", "0%", "0%"),
+        (1, "5%'", "(a) &lt; &nope;", "99.5%", "0.5%", "0%", "0%"),
         (1, "queue & mail", "gate<1>", "99.5%", "0.5%", "0%", "0%"),
     ]
     assert rows_of(store.read("pages_without_service_table")) == [(2,), (3,), (4,)]
