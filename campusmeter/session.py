@@ -13,8 +13,7 @@ _CONCURRENT_ACTIONS = 8
 
 _SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
-    # No job forces a broadcast. Adaptive execution broadcasts a side once it has measured it as
-    # small, and otherwise splits the partitions of hot join keys.
+    # Adaptive execution broadcasts a side once it has measured it as small, and splits uneven partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
