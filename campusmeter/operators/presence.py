@@ -49,10 +49,11 @@ def count_present(members: DataFrame, keys: Sequence[str], /, **masks: Column) -
     Only the bits at which a mask switches on or off are aggregated, so a long run costs no more than a short one.
     """
     switches = " | ".join(f"({name} ^ shiftleft({name}, 1))" for name in masks)
+    past_last_switch = "if(switches < 0, 63, least(int(log2(switches | 1)) + 1, 63))"
     changes = (
         members.select(*keys, "block", *(mask.alias(name) for name, mask in masks.items()))
         .selectExpr("*", f"{switches} AS switches")
-        .selectExpr("*", "explode(sequence(0, 63)) AS bit")
+        .selectExpr("*", f"explode(sequence(0, {past_last_switch})) AS bit")
         .where("getbit(switches, bit) = 1")
         .groupBy(*keys, "block", "bit")
         .agg(*(F.expr(f"sum(getbit({name}, bit) - getbit(shiftleft({name}, 1), bit)) AS {name}") for name in masks))
