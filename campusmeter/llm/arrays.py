@@ -45,6 +45,14 @@ def changes(values: np.ndarray) -> np.ndarray:
     return changed
 
 
+def runs(marked: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The half-open spans of consecutive marked values. None crosses from one row into the next."""
+    continues = np.zeros(len(marked) + 1, bool)
+    continues[1:-1] = marked[1:] & marked[:-1]
+    continues[offsets] = False
+    return np.flatnonzero(marked & ~continues[:-1]), np.flatnonzero(marked & ~continues[1:]) + 1
+
+
 def covered(lengths: np.ndarray) -> np.ndarray:
     """Which positions lie in a span, given the length of the span that starts at each, 0 for none."""
     positions = np.arange(len(lengths))

@@ -19,7 +19,18 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campusmeter.llm.arrays import GOLDEN, changes, merge_spans, offsets_of, owners_at, ranges, row_sums, scramble
+from campusmeter.llm.arrays import (
+    GOLDEN,
+    changes,
+    merge_spans,
+    offsets_of,
+    owners,
+    owners_at,
+    ranges,
+    row_sums,
+    runs,
+    scramble,
+)
 from campusmeter.llm.frames import (
     ROW_KEY,
     SLAB_BYTES,
@@ -73,8 +84,8 @@ def cut_repeats(
     of a document. Spans are maximal, half-open and in order; ``n_bytes`` and ``n_removed`` count
     bytes. With ``whole_characters`` a span grows to the characters it cuts, so the remainder is text.
 
-    An anchor with over ``max_segments`` segments is sorted in several parts. Their distinct segments
-    then meet in another pass, in which each window is its own anchor, so the result is exact.
+    An anchor with over ``max_segments`` segments is sorted in several parts. Their distinct windows
+    then meet in another pass, in which each is its own anchor, so the result is exact.
 
     A null text is empty, a text shorter than ``min_bytes`` loses nothing, and a long one is searched
     whole. Rows with null or equal ids are separate documents, so repeated rows repeat each other. An
@@ -124,7 +135,8 @@ def _repeated_spans(regions: DataFrame, window: int, max_segments: int) -> DataF
     """Spans, which may overlap, that together cover exactly the repeated windows."""
     spans: list[DataFrame] = []
     while not spans or not regions.isEmpty():
-        search = _Search(window, anchor=window if spans else -(-window // 4), seed=len(spans))
+        # An anchor starts as a quarter of a window, and each pass leaves an eighth as much outside it.
+        search = _Search(window, anchor=window - 3 * window // 4 // 8 ** len(spans), seed=len(spans))
         findings = materialise(_search_pass(regions, search, max_segments))
         spans.append(findings.where("data IS NULL").drop("data"))
         regions = findings.where("data IS NOT NULL").selectExpr(*ROW_KEY, "start AS base", "data")
@@ -132,7 +144,7 @@ def _repeated_spans(regions: DataFrame, window: int, max_segments: int) -> DataF
 
 
 def _search_pass(regions: DataFrame, search: _Search, max_segments: int) -> DataFrame:
-    """Repeated spans, and the ``data`` of the segments that have still to meet those of other parts."""
+    """Repeated spans, and the ``data`` of the windows that have still to meet those of other parts."""
     listed = map_batches(
         regions, partial(_list_segments, search=search), "anchor long, id long, mark int, base long, number int"
     )
@@ -221,7 +233,7 @@ def _shared_segments(batches: Iterable[pa.RecordBatch], search: _Search) -> Iter
             "anchor": anchors,
             "start": slab["base"].to_numpy()[region] + firsts - regions.offsets[region],
             "data": [regions.raw[first:end] for first, end in zip(firsts.tolist(), ends.tolist())],
-            **{name: slab[name].take(region) for name in ROW_KEY},
+            **_keys(slab, region),
         }
 
 
@@ -239,27 +251,38 @@ def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _search_groups(batches: Iterable[pa.RecordBatch], search: _Search) -> Iterator[Columns]:
     for rows in _whole_groups(batches):
-        content = numbered(Texts.of(rows["data"]))[0]
+        content, distinct = numbered(Texts.of(rows["data"]))
         _, holders, copies = np.unique(content, return_index=True, return_counts=True)
-        # Two copies of a segment show the suffix array all that more of them would.
-        entries = np.concatenate([holders, holders[copies > 1]])
-        entered = Texts.of(rows["data"].take(entries))
-        windows = _repeated_windows(entered, rows["anchor"].to_numpy()[entries], search)
-        # Moving each entry one byte further from the last keeps their spans from touching.
-        moved, entry_starts = windows + owners_at(entered.offsets, windows), offsets_of(entered.lengths + 1)
-        starts, ends = merge_spans(moved, moved + search.window)
-
-        first_span = np.searchsorted(starts, entry_starts)
-        span_counts = np.diff(first_span)[content]
-        span, row = ranges(first_span[content], span_counts), np.repeat(np.arange(len(rows)), span_counts)
-        shift = (rows["start"].to_numpy() - entry_starts[content])[row]
-        yield {"start": starts[span] + shift, "end": ends[span] + shift, **{key: rows[key].take(row) for key in ROW_KEY}}
-        unfinished = holders[rows["part"].to_numpy()[holders] >= 0]
-        yield {name: rows[name].take(unfinished) for name in (*ROW_KEY, "start", "data")}
-
-
-def _repeated_windows(segments: Texts, anchors: np.ndarray, search: _Search) -> np.ndarray:
-    """Where the windows start that occur twice among the segments of an anchor.
+        segments, bases = Texts.of(distinct), rows["start"].to_numpy()
+        repeated, earliest = _classify_windows(segments, rows["anchor"].to_numpy()[holders], copies, search)
+
+        segment, starts, ends = _stretches(repeated, segments, search.window)
+        span_counts = np.bincount(segment, minlength=len(holders))[content]
+        span, row = ranges(np.searchsorted(segment, content), span_counts), owners(offsets_of(span_counts))
+        yield {"start": bases[row] + starts[span], "end": bases[row] + ends[span], **_keys(rows, row)}
+
+        # The other parts of a crowded anchor need to see each distinct window only once.
+        earliest &= np.repeat(rows["part"].to_numpy()[holders] >= 0, segments.lengths)
+        segment, starts, ends = _stretches(earliest, segments, search.window)
+        data = [distinct[number].as_py()[start:end] for number, start, end in zip(segment, starts, ends)]
+        yield {"start": bases[holders[segment]] + starts, "data": data, **_keys(rows, holders[segment])}
+
+
+def _keys(rows: pa.RecordBatch, chosen: np.ndarray) -> Columns:
+    return {name: rows[name].take(chosen) for name in ROW_KEY}
+
+
+def _stretches(marked: np.ndarray, segments: Texts, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The segment of each run of marked windows, and the span of bytes within it that the run covers."""
+    starts, ends = runs(marked, segments.offsets)
+    segment = owners_at(segments.offsets, starts)
+    return segment, starts - segments.offsets[segment], ends - segments.offsets[segment] + window - 1
+
+
+def _classify_windows(
+    segments: Texts, anchors: np.ndarray, copies: np.ndarray, search: _Search
+) -> tuple[np.ndarray, np.ndarray]:
+    """By their first bytes, the windows that occur twice, counting ``copies``, and the earliest of each content.
 
     The suffix array is built over blocks of bytes, on a grid laid through the anchor. Equal windows
     meet that grid after the same number of leading bytes. They are therefore in one interval of
@@ -274,7 +297,7 @@ def _repeated_windows(segments: Texts, anchors: np.ndarray, search: _Search) ->
     blocks = sliding_window_view(padded[block:], block)[position] * (np.arange(block, dtype=np.uint8) < filled)
     order = sort_by_lyndon_groups(np.unique(_as_strings(np.hstack([blocks, filled])), return_inverse=True)[1])
     order = order[after[order] > window - block]
-    position, before, after = position[order], before[order], after[order]
+    position, before, after, weight = position[order], before[order], after[order], copies[segment[order]]
     shared = _shared_prefixes(sliding_window_view(padded[block:], window)[position])
     shared = np.minimum(shared, np.minimum(after, np.roll(after, 1)))
 
@@ -282,15 +305,17 @@ def _repeated_windows(segments: Texts, anchors: np.ndarray, search: _Search) ->
     by_lead = np.argsort(_as_strings(leads))
     shared_lead, lead_rank = _shared_prefixes(leads[by_lead]), np.argsort(by_lead)
 
-    repeated = np.zeros(len(segments.raw), bool)
+    repeated, earliest = np.zeros((2, len(segments.raw)), bool)
     for lead in range(block):
         whole = np.flatnonzero((before >= lead) & (after >= window - lead))
         interval = np.cumsum(shared < window - lead)[whole]
         names = interval * (len(order) + 1) + np.cumsum(shared_lead < lead)[lead_rank[whole]]
         by_name = np.argsort(names, kind="stable")
-        opens = changes(names[by_name])
-        repeated[position[whole[by_name[~(opens & np.roll(opens, -1))]]] - lead] = True
-    return np.flatnonzero(repeated)
+        suffixes, firsts = whole[by_name], np.flatnonzero(changes(names[by_name]))
+        starts, twice = position[suffixes] - lead, np.add.reduceat(weight[suffixes], firsts) > 1
+        repeated[starts[np.repeat(twice, np.diff(firsts, append=len(starts)))]] = True
+        earliest[np.minimum.reduceat(starts, firsts)] = True
+    return repeated, earliest
 
 
 def _grid(segments: Texts, anchors: np.ndarray, search: _Search, block: int) -> tuple[np.ndarray, np.ndarray]:

@@ -9,7 +9,7 @@ import pytest
 
 from campusmeter.llm.frames import SLAB_BYTES
 from campusmeter.llm.queries import repeated_substrings
-from campusmeter.llm.substring_dedup import cut_repeats, drop_repeats
+from campusmeter.llm.substring_dedup import _search_pass, cut_repeats, drop_repeats
 from tests.llm.corpus import SAMPLE, documents, in_order, odd_documents, prose, sample_documents
 from tests.support import rows_of, sample_source
 
@@ -81,3 +81,15 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_the_sample(spark):
     assert rows_of(repeated_substrings(spark, sample_source(SAMPLE))) == cut_by_hand(sample_documents(), 400)
+
+
+def test_a_passage_in_most_documents_sends_only_its_distinct_windows_to_the_second_pass(spark, monkeypatch):
+    rows, passes = [(number, f"{number}:{prose('common', 12)}:{number}") for number in range(600)], []
+
+    def recorded(*arguments):
+        passes.append(_search_pass(*arguments))
+        return passes[-1]
+
+    monkeypatch.setattr("campusmeter.llm.substring_dedup._search_pass", recorded)
+    assert rows_of(cut_repeats(documents(spark, rows), 40, max_segments=200), *DIGEST) == cut_by_hand(rows, 40)
+    assert len(passes) == 2 and passes[1].count() < passes[0].count()
