@@ -232,7 +232,8 @@ def _remaining_seats(tiled: DataFrame, labels: DataFrame) -> DataFrame:
     probing = outsiders.withColumns({"outer": _tile("outer_tiles", seed=2), "probes": F.lit(True)})
     indexed = present.withColumn("outer", across("outer_tiles"))
     seats = probing.unionByName(indexed.withColumns({"inner": _tile("tiles", seed=3), "probes": F.lit(False)}))
-    return seats.selectExpr("pivot", "outer * tiles + inner AS cell", "node", "label", "probes")
+    # Once their size is known, a few seats can go to the sets instead of all the sets being shuffled again.
+    return materialise(seats.selectExpr("pivot", "outer * tiles + inner AS cell", "node", "label", "probes"))
 
 
 def _join_cells(seats: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
