@@ -86,7 +86,7 @@ def cut_pieces(
                 "ids": Texts(ids.astype("<u4").tobytes(), 4 * offsets_of(lengths)).arrow(),
             }
 
-    texts = carried.rows.selectExpr(f"bigint({carried[doc_id]}) AS doc_id", f"{carried[text]} AS text")
+    texts = carried.rows.selectExpr(f"bigint({carried[doc_id]}) AS doc_id", f"make_valid_utf8({carried[text]}) AS text")
     return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 

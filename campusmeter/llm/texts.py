@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from campusmeter.llm.arrays import offsets_of
+from campusmeter.llm.arrays import offsets_of, runs
 
 
 def byte_class(pattern: bytes) -> bytes:
@@ -70,12 +70,7 @@ class Words(NamedTuple):
     @classmethod
     def of(cls, texts: Texts, alphabet: bytes) -> Words:
         """The longest runs of the alphabet's bytes in each text."""
-        inside = texts.matches(alphabet)
-        continues = np.zeros(len(inside) + 1, bool)
-        continues[1:-1] = inside[1:] & inside[:-1]
-        continues[texts.offsets] = False
-        starts = np.flatnonzero(inside & ~continues[:-1])
-        ends = np.flatnonzero(inside & ~continues[1:]) + 1
+        starts, ends = runs(texts.matches(alphabet), texts.offsets)
         letters = texts.raw.translate(None, bytes(byte for byte in range(256) if not alphabet[byte]))
         return cls(Texts(letters, offsets_of(ends - starts)), np.searchsorted(starts, texts.offsets))
 
@@ -86,10 +81,15 @@ class Words(NamedTuple):
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word that is the same in every task."""
         numbers, vocabulary = numbered(self.spellings)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary.to_pylist()), np.uint64, len(vocabulary))[numbers]
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(vocabulary)), np.uint64, len(vocabulary))[numbers]
 
 
 def numbered(texts: Texts) -> tuple[np.ndarray, pa.Array]:
     """A number for each text, shared by equal texts only, and the distinct texts in order of first appearance."""
     encoded = texts.arrow().dictionary_encode()
     return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
+
+
+def as_bytes(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
+    """Like ``to_pylist`` for a binary column, which takes twenty times as long."""
+    return column.to_numpy(zero_copy_only=False).tolist()

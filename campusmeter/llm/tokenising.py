@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import json
-from itertools import chain, repeat
+from itertools import chain, compress, repeat
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from campusmeter.llm.arrays import offsets_of, ranges
-from campusmeter.llm.texts import Texts, byte_class, numbered
+from campusmeter.llm.texts import Texts, as_bytes, byte_class, numbered
 
 # The memory of encoded words starts afresh when it holds this many tokens, which keeps it below about 100 MB.
 _REMEMBERED_TOKENS = 1 << 21
+_WORDS_PER_CALL = 256
 
 _GAPS = byte_class(rb"[ \n]")
-# The first bytes of characters that are certainly not white space. All that is not ASCII starts with C2 or E1 to E3.
+# The first bytes of characters that are certainly not white space, which outside ASCII starts with C2 or E1 to E3.
 _VISIBLE = byte_class(rb"[\x21-\x7E\xC3-\xE0\xE4-\xF4]")
 
 
@@ -30,8 +33,16 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._openers = _word_openers(json.loads(definition))
-        self._forget()
+        settings = json.loads(definition)
+        self._by_words = _is_plain_byte_level(settings)
+        if self._by_words:
+            added = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
+            # An added token ends the text before it, which changes how the white space there is split.
+            reserved = {content[0] for content in added.values()}
+            self._openers = bytes(_VISIBLE[byte] and byte not in reserved for byte in range(256))
+            spellings = {number: token for token, number in settings["model"]["vocab"].items()} | added
+            self._token_bytes = np.array([len(spellings.get(number, "")) for number in range(max(spellings) + 1)])
+            self._forget()
 
     def _forget(self) -> None:
         self._known: dict[bytes, int] = {}
@@ -39,41 +50,54 @@ class Encoder:
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts in a row, and the offset at which each text's begin."""
-        cuts = np.zeros(len(texts.raw) + 1, bool)
-        cuts[:-2] = texts.matches(_GAPS)[:-1] & texts.matches(self._openers)[1:]
-        cuts[texts.offsets - 1] = False
+        if not self._by_words:
+            return self._encode_whole(texts)
+        cuts = self._word_starts(texts)
         cuts[texts.offsets] = True
         words = Texts(texts.raw, np.flatnonzero(cuts))
         numbers, vocabulary = numbered(words)
-        entries = self._entries(vocabulary.to_pylist())
+        entries = self._entries(vocabulary)
         starts, counts = self._offsets[entries][numbers], (self._offsets[entries + 1] - self._offsets[entries])[numbers]
         return self._ids[ranges(starts, counts)], offsets_of(counts)[np.searchsorted(words.offsets, texts.offsets)]
 
-    def _entries(self, vocabulary: list[bytes]) -> np.ndarray:
+    def _encode_whole(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        strings = [raw.decode() for raw in as_bytes(texts.arrow())]
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(np.fromiter(map(len, ids), np.int64))
+
+    def _word_starts(self, texts: Texts) -> np.ndarray:
+        """The places, the end included, at which a text can be cut or another text put before it."""
+        starts = np.zeros(len(texts.raw) + 1, bool)
+        starts[:-2] = texts.matches(_GAPS)[:-1] & texts.matches(self._openers)[1:]
+        starts[texts.offsets - 1] = False
+        return starts
+
+    def _entries(self, vocabulary: pa.Array) -> np.ndarray:
         """Where each of some distinct words is in the memory, after encoding those that were not."""
         if len(self._ids) > _REMEMBERED_TOKENS:
             self._forget()
-        entries = np.fromiter(map(self._known.get, vocabulary, repeat(-1)), np.int64, len(vocabulary))
-        missing = np.flatnonzero(entries < 0)
-        entries[missing] = len(self._known) + np.arange(len(missing))
-        new = [vocabulary[index] for index in missing.tolist()]
-        self._known.update(zip(new, entries[missing].tolist()))
-
-        strings = [word.decode(errors="replace") for word in new]
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-        ends = len(self._ids) + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))
-        self._offsets = np.append(self._offsets, ends)
-        self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(ids), np.uint32))
+        words = as_bytes(vocabulary)
+        entries = np.fromiter(map(self._known.get, words, repeat(-1)), np.int64, len(words))
+        missing = entries < 0
+        entries[missing] = len(self._known) + np.arange(missing.sum())
+        self._known.update(zip(compress(words, missing.tolist()), entries[missing].tolist()))
+
+        # A call costs as much as a word, so the new words are strung together and parted again by their bytes.
+        new = Texts.of(vocabulary.filter(missing))
+        joined = self._word_starts(new)[new.offsets]
+        joined[::_WORDS_PER_CALL] = False
+        ids, _ = self._encode_whole(Texts(new.raw, new.offsets[~joined]))
+        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), new.offsets[1:])
+        self._ids, self._offsets = np.append(self._ids, ids), np.append(self._offsets, len(self._ids) + ends)
         return entries
 
 
-def _word_openers(definition: dict) -> bytes:
-    """The bytes before whose leading gap a text may be cut without changing its tokens."""
-    splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens") or []
-    plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    spans_gaps = any(token["lstrip"] or token["rstrip"] or {" ", "\n"} & set(token["content"]) for token in added)
-    if not plain or spans_gaps or definition.get("normalizer"):
-        return bytes(256)
-    # An added token ends the text before it, which changes how the white space there is split.
-    reserved = {token["content"].encode()[0] for token in added}
-    return bytes(_VISIBLE[byte] and byte not in reserved for byte in range(256))
+def _is_plain_byte_level(settings: dict) -> bool:
+    """Whether the tokenizer only splits by the usual pattern and merges bytes, so that its tokens spell the text."""
+    splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
+    if splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True) or model.get("type") != "BPE":
+        return False
+    extras = [splitter["add_prefix_space"], settings.get("normalizer"), set(ByteLevel.alphabet()) - set(model["vocab"])]
+    extras += [model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
+    extras += [each["lstrip"] or each["rstrip"] or {*" \n"} & {*each["content"]} for each in settings["added_tokens"]]
+    return not any(extras)
