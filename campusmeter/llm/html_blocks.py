@@ -8,8 +8,8 @@ from html import unescape
 from typing import NamedTuple
 from zlib import crc32
 
-# What the markup says of a block: nothing, that it is in the article, or that it is page furniture.
-UNMARKED, ARTICLE, FURNITURE = 0, 1, 2
+# What the markup says of a block: nothing, that it is a main heading, that it is in the article, or page furniture.
+UNMARKED, TITLE, ARTICLE, FURNITURE = range(4)
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -21,7 +21,9 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
 # HTML elements: those that hold blocks, those that are one, those without an end tag, and those that are no content.
-_CONTAINERS = frozenset("article aside body center details dialog div fieldset footer form header html main nav section".split())
+_CONTAINERS = frozenset(
+    "article aside body center details dialog div fieldset footer form header html main nav section".split()
+)
 _PARAGRAPHS = frozenset(
     "address blockquote br caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li menu ol p pre summary "
     "table tbody td tfoot th thead tr ul".split()
@@ -138,6 +140,8 @@ def _opened(parent: _Element, tag: str, attributes: str, breaks: bool) -> _Eleme
         zone = FURNITURE
     elif zone == UNMARKED and tag == "article":
         zone = ARTICLE
+    elif zone == UNMARKED and tag == "h1":
+        zone = TITLE
 
     slot = parent.slot
     if tag in _CONTAINERS or breaks and words:

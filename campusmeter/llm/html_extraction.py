@@ -9,7 +9,6 @@ Savasere, Omiecinski and Navathe, 1995). The result is the same however a host i
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,17 +19,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from campusmeter.llm.arrays import covered, offsets_of, owners, ranges, row_sums, scramble, window_hashes
+from campusmeter.llm.arrays import changes, offsets_of, owners, ranges, row_sums, scramble, window_hashes
 from campusmeter.llm.frames import Carried, Columns, with_computed
-from campusmeter.llm.html_blocks import ARTICLE, UNMARKED, Block, split_blocks
+from campusmeter.llm.html_blocks import ARTICLE, TITLE, UNMARKED, Block, split_blocks
 from campusmeter.llm.suffix_arrays import sort_by_doubling
 from campusmeter.llm.texts import NON_BLANK, Texts, Words
 from campusmeter.llm.url_filter import url_host
 from campusmeter.operators.joins import spread_join
 from campusmeter.sinks.scratch import materialise
 
-# A block is in the container that holds most of its page's text, beside it, or ruled out by its markup.
-_BODY, _BESIDE, _RULED_OUT = 0, 1, 2
+# The markup vouches for a block as the title or part of the article, leaves it open, or rules it out.
+_VOUCHED, _OPEN, _RULED_OUT = 0, 1, 2
 
 # A part has enough pages to show a host's boilerplate this often, so that chance repeats are seldom nominated.
 _SIGHTINGS_PER_PART = 4
@@ -45,10 +44,11 @@ class Boilerplate:
     """A block is boilerplate if widespread phrases of ``min_tokens`` cover ``covered_percent`` of its words.
 
     A phrase is widespread on at least ``min_pages`` and ``percent`` of its host's pages. Articles
-    quote each other and are copied, so within a page's body the higher ``body_`` limits apply.
+    quote each other and are copied, so within a page's *body* the higher ``body_`` limits apply. That
+    is the place in the markup with the most words, a word counting the less the more pages have it.
     """
 
-    min_tokens: int = 6
+    min_tokens: int = 5
     covered_percent: int = 80
     min_pages: int = 2
     percent: float = 1.0
@@ -77,10 +77,11 @@ def extract_main_text(
 
     Blocks that the host repeats (see ``Boilerplate``) are removed, whatever their markup. Repetition
     cannot reveal what is on one page only, such as a reader's comment, so blocks that the markup
-    calls furniture, or leaves outside a marked article, go as well. If most of a page's body is
-    repeated, the page is a copy and keeps it. The other blocks are joined in order by line feeds,
-    with references decoded and white space collapsed. Parts hold about ``part_bytes`` of HTML, or a
-    few hundred pages if that is more.
+    calls furniture, or leaves outside a marked article, go as well. Without a marked article, the
+    title and the unbroken run of unique blocks around the body stay. If most of a page's body is
+    repeated, the page is a copy and keeps it. The blocks are joined in order by line feeds, with
+    references decoded and white space collapsed. Parts hold about ``part_bytes`` of HTML, or a few
+    hundred pages if that is more.
 
     Null or empty HTML gives an empty text, and a long page is read whole. Pages without a host count
     as one host. Of two equally full containers the first is the body. Repeated rows are pages like
@@ -151,13 +152,9 @@ def _parse(column: pa.Array) -> Columns:
 
 
 def _roles(blocks: list[Block]) -> bytes:
-    zone = ARTICLE if any(block.zone == ARTICLE for block in blocks) else UNMARKED
-    sizes = Counter()
-    for block in blocks:
-        if block.zone == zone:
-            sizes[block.slot] += len(block.text)
-    body = max(sizes, key=sizes.get, default=None)
-    return bytes(_RULED_OUT if block.zone != zone else _BODY if block.slot == body else _BESIDE for block in blocks)
+    has_article = any(block.zone == ARTICLE for block in blocks)
+    roles = {ARTICLE: _VOUCHED} if has_article else {TITLE: _VOUCHED, UNMARKED: _OPEN}
+    return bytes(roles.get(block.zone, _RULED_OUT) for block in blocks)
 
 
 def _host_rows(part: pa.Table, **columns: np.ndarray) -> pa.Table:
@@ -171,10 +168,14 @@ def _blocks(part: pa.Table) -> tuple[pa.Array, np.ndarray]:
     return pc.split_pattern(part["blocks"].combine_chunks(), "\n").flatten(), Texts.of(part["roles"]).offsets
 
 
+def _slots(part: pa.Table) -> np.ndarray:
+    return np.frombuffer(Texts.of(part["slots"]).raw, np.uint32)
+
+
 def _stream(part: pa.Table) -> _Stream:
     texts, block_offsets = _blocks(part)
     words = Words.of(Texts.of(texts), NON_BLANK)
-    marks = scramble(np.frombuffer(Texts.of(part["slots"]).raw, np.uint32).astype(np.uint64) + np.uint64(1))
+    marks = scramble(_slots(part).astype(np.uint64) + np.uint64(1))
     sizes = words.counts + 2
     tokens, places = np.repeat(marks, sizes), ranges(offsets_of(sizes)[:-1] + 1, words.counts)
     tokens[places] = words.hashes()
@@ -216,22 +217,44 @@ def _strip(part: pa.Table, widespread: pa.Table, boilerplate: Boilerplate) -> Co
     stream, (texts, block_offsets) = _stream(part), _blocks(part)
     roles, sizes = Texts.of(part["roles"]).data, np.diff(stream.word_offsets)
     places, found = _find(stream, widespread["phrase"], boilerplate.min_tokens)
-    seen = np.zeros(len(stream.tokens), np.int64)
-    seen[places] = widespread["seen"].to_numpy()[found]
+    # For each token, the most pages that any phrase over it is on.
+    seen, pages_with = np.ones(len(stream.tokens), np.int64), widespread["seen"].to_numpy()[found]
+    for shift in range(boilerplate.min_tokens):
+        seen[places + shift] = np.maximum(seen[places + shift], pages_with)
+    seen = seen[stream.word_places]
 
     def repeated_on(least: str) -> np.ndarray:
-        under_phrase = covered(np.where(seen >= part[least][0].as_py(), boilerplate.min_tokens, 0))
-        covered_words = row_sums(under_phrase[stream.word_places], stream.word_offsets)
+        covered_words = row_sums(seen >= max(part[least][0].as_py(), 2), stream.word_offsets)
         return 100 * covered_words >= boilerplate.covered_percent * sizes
 
-    in_body = roles == _BODY
+    own_words = row_sums(1 / seen, stream.word_offsets, np.float64)
+    in_body = _in_body(_slots(part), own_words, roles != _RULED_OUT, block_offsets)
     from_body = in_body & repeated_on("body_least")
     is_copy = 2 * row_sums(sizes * from_body, block_offsets) > row_sums(sizes * in_body, block_offsets)
     repeated = np.where(in_body, from_body & ~is_copy[owners(block_offsets)], repeated_on("least"))
-    kept = ~repeated & (roles != _RULED_OUT)
+    usable = ~repeated & (roles != _RULED_OUT)
+    kept = usable & ((roles == _VOUCHED) | _around_body(usable, in_body, block_offsets))
     runs = pa.ListArray.from_arrays(offsets_of(row_sums(kept, block_offsets)).astype(np.int32), texts.filter(kept))
     return {
         "text": pc.binary_join(runs, pa.scalar("\n", texts.type)),
         "n_blocks": np.diff(block_offsets),
         "n_repeated": row_sums(repeated, block_offsets),
     }
+
+
+def _in_body(slots: np.ndarray, weights: np.ndarray, eligible: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Which eligible blocks are in their page's heaviest slot, or the first of several."""
+    places = owners(offsets)[eligible] << 32 | slots[eligible]
+    distinct, first_block, place = np.unique(places, return_index=True, return_inverse=True)
+    ranked = np.lexsort((first_block, -np.bincount(place, weights[eligible]), distinct >> 32))
+    in_body = np.zeros(len(slots), bool)
+    in_body[eligible] = np.isin(place, ranked[changes(distinct[ranked] >> 32)])
+    return in_body
+
+
+def _around_body(usable: np.ndarray, in_body: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Which blocks lie between two of their page's body, or reach the body over usable blocks only."""
+    page, body_before = owners(offsets), offsets_of(in_body)
+    amid_body = (body_before[1:] > body_before[offsets[page]]) & (body_before[:-1] < body_before[offsets[page + 1]])
+    run = np.cumsum(~(usable | amid_body) | changes(page))
+    return np.isin(run, run[in_body])

@@ -22,7 +22,7 @@ PAGES = "page_id long, url string, html string"
         ("<title>t</title><script>a='</p><p>x'</script><style>p{}</style><!-- <p>c --><p>a", ["a"]),
         ("<p title='a > b' lang=it's>a</div></b><td>b<script>never closed", ["a", "b"]),
         ("<nav><ul><li>m<li>n</nav><p>a<button>b</button> c<div class='top-ad'><div>x</div>y</div>z", ["a c", "z"]),
-        ("<div class='has-sidebar'><p>a<p hidden>b<p>c</div><div><a href=/>Home</a> | <a href=/x>More</a></div>", ["a", "c"]),
+        ("<div class='has-sidebar'><p>a<p hidden>b<p>c</div><p><a href=/>Home</a> | <a href=/x>More</a>", ["a", "c"]),
         ("<header>h</header><article><header><h1>t</h1></header><section id=comments><article>r", ["t"]),
         ("<p>&#" + "9" * 5000 + ";<a href='cut off", ["\ufffd"]),
     ],
@@ -54,6 +54,17 @@ def test_repetition_alone_finds_boilerplate_however_the_host_is_divided(spark, p
     assert rows_of(extracted, "page_id", "text") == [*expected, (200, "\n".join(elsewhere))]
 
 
+def test_a_short_article_is_told_from_long_boilerplate_and_unmarked_comments(spark):
+    def page(number: int) -> str:
+        opening = f"<h1>{prose('site', 2)}</h1><div><h1>{prose(number, 3)}</h1></div>"
+        replies = f"<div class='z'><h3>Responses</h3><div><p>{prose(-number, 9)}</div></div>"
+        return opening + plain_page([prose(100 + number, 12)], [prose("about us", 35)]) + replies
+
+    pages = frame(spark, PAGES, [(number, "http://a.example/", page(number)) for number in range(1, 7)])
+    expected = [(number, f"{prose(number, 3)}\n{prose(100 + number, 12)}") for number in range(1, 7)]
+    assert rows_of(extract_main_text(pages), "page_id", "text") == expected
+
+
 def test_odd_rows(spark):
     long_text, copied = prose("long", 160_000), prose("copied", 30)
     rows = [(1, None, None), (2, "http://a.example", ""), (None, "no host", f"<p>{long_text}"), (3, None, "just text")]
