@@ -18,15 +18,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campusmeter.llm.arrays import GOLDEN, offsets_of, owners, row_sums, scramble
+from campusmeter.llm.arrays import GOLDEN, offsets_of, owners, owners_at, row_sums, scramble
 from campusmeter.llm.frames import Columns, map_batches
 from campusmeter.llm.texts import Words
 
-# The bytes of history that each predictor sees. Beyond the first few, history stops at the gap before the word.
-_ORDERS = (0, 1, 2, 3, 5, 7)
+# An event's lowest byte is the one to code, and the next six are its history. Beyond the first few,
+# history stops at the gap before the word. The top byte tells the alphabet of the text so far.
+_HISTORY = 6
 _ACROSS_WORDS = 3
 
-# The gate is the bit's number and how often each of the two longest contexts was seen, in these steps.
+# Each predictor's bytes of history, and whether it sees the alphabet.
+_PREDICTORS = ((1, False), (2, True), (3, True), (4, True), (6, False))
+
+# The gate is the bit's number and how often each of the last two contexts was seen, in these steps.
 _EVIDENCE_STEPS = (1, 2, 4, 16, 128)
 _GATES = 8 * (len(_EVIDENCE_STEPS) + 1) ** 2
 
@@ -35,7 +39,7 @@ _MAX_LOG_ODDS = 12
 _KNOTS = 2 * _MAX_LOG_ODDS + 2
 
 _PRIOR_COUNT = np.float32(0.2)
-_LEARNING_RATE = 0.04
+_LEARNING_RATE = 0.06
 _EVENTS_PER_STEP = 256
 _EVENTS_PER_LEARNER = 1 << 17
 _EVENTS_AT_ONCE = 4096
@@ -43,7 +47,7 @@ _MEMO_BITS = 21
 
 
 class Mixer(NamedTuple):
-    """A trained model. Its size is fixed by the number of slots: 8 bytes each."""
+    """A trained model. A slot of ``counts`` holds its zeros and its ones as the top halves of two 32-bit floats."""
 
     counts: np.ndarray
     weights: np.ndarray
@@ -52,8 +56,8 @@ class Mixer(NamedTuple):
     @classmethod
     def untrained(cls, counts: np.ndarray) -> Mixer:
         """With equal weights for the predictors, no bias and no refinement."""
-        weights = np.zeros((_GATES, len(_ORDERS) + 1), np.float32)
-        weights[:, :-1] = 1 / len(_ORDERS)
+        weights = np.zeros((_GATES, len(_PREDICTORS) + 1), np.float32)
+        weights[:, :-1] = 1 / len(_PREDICTORS)
         return cls(counts, weights, np.zeros(256 * _KNOTS, np.float32))
 
 
@@ -83,15 +87,27 @@ def events_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
     size = len(stream) - 7
     in_word, seen = np.ones(size, bool), np.full(size, _ACROSS_WORDS, np.uint8)
-    for back in range(1, 7):
+    for back in range(1, _HISTORY):
         in_word &= letters[7 - back : -back]
         if back >= _ACROSS_WORDS:
             seen += in_word
     masks = np.array([2 ** (8 * (count + 1)) - 1 for count in range(8)], np.uint64)
     events = np.ndarray(size, ">u8", stream, strides=1) & masks[seen]
+    events.view(np.uint8)[7::8] = _alphabets(stream, ends)[6:-1]
     return np.delete(events, padding - 7), offsets_of(coded)
 
 
+def _alphabets(stream: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A byte for the highest character outside ASCII up to each place of a text, which soon settles by language."""
+    places = np.flatnonzero(stream[:-1] >= 0xC0) + 1
+    characters = stream[places - 1].astype(np.int64) << 8 | stream[places]
+    places, characters = np.append(places, offsets[:-1]), np.append(characters, np.zeros_like(offsets[:-1]))
+    order = np.argsort(places, kind="stable")
+    highest = np.maximum.accumulate(owners_at(offsets, places[order]) << 16 | characters[order]) & 0xFFFF
+    lasting = np.diff(places[order], prepend=0, append=len(stream))
+    return np.repeat(np.append(0, highest % 251).astype(np.uint8), lasting)
+
+
 def fit_mixer(events: DataFrame, slot_bits: int) -> Mixer:
     """Train on a table of each distinct ``event`` with its ``count``.
 
@@ -153,13 +169,13 @@ class Coder:
 
 def _slots(events: np.ndarray, slot_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each bit of the events: its value, the bits of its byte before it behind a 1, and each predictor's slot."""
-    so_far = ((events & np.uint64(255) | np.uint64(256))[:, None] >> np.arange(7, -1, -1, dtype=np.uint64))
+    so_far = (events & np.uint64(255) | np.uint64(256))[:, None] >> np.arange(7, -1, -1, dtype=np.uint64)
     partial = so_far >> np.uint64(1)
-    masks = np.array([2 ** (8 * (order + 1)) - 256 for order in _ORDERS], np.uint64)
-    contexts = scramble(events[:, None] & masks | np.array(_ORDERS, np.uint64) + np.uint64(1))
+    masks = np.array([256 ** (order + 1) - 256 | 255 * alphabet << 56 for order, alphabet in _PREDICTORS], np.uint64)
+    contexts = scramble(events[:, None] & masks | np.arange(1, len(masks) + 1, dtype=np.uint64))
     slots = contexts[:, None, :] + partial[:, :, None] * GOLDEN >> np.uint64(64 - slot_bits)
     bits = (so_far & np.uint64(1)).astype(bool)
-    return bits.ravel(), partial.view(np.int64).ravel(), slots.view(np.int64).reshape(-1, len(_ORDERS))
+    return bits.ravel(), partial.view(np.int64).ravel(), slots.view(np.int64).reshape(-1, len(_PREDICTORS))
 
 
 def _count_bits(events: DataFrame, slot_bits: int) -> np.ndarray:
@@ -174,7 +190,7 @@ def _count_bits(events: DataFrame, slot_bits: int) -> np.ndarray:
             for start in range(0, len(batch), _EVENTS_AT_ONCE):
                 part = batch.slice(start, _EVENTS_AT_ONCE)
                 bits, _, slots = _slots(part["event"].to_numpy().view(np.uint64), slot_bits)
-                weights = np.repeat(part["count"].to_numpy(), 8 * len(_ORDERS))
+                weights = np.repeat(part["count"].to_numpy(), 8 * len(_PREDICTORS))
                 np.add.at(table, (2 * slots + bits[:, None]).ravel(), weights)
         for stripe, counts in enumerate(() if table is None else table.reshape(stripes, -1)):
             used = np.flatnonzero(counts)
@@ -185,24 +201,25 @@ def _count_bits(events: DataFrame, slot_bits: int) -> np.ndarray:
         for batch in batches:
             for places, counts in zip(batch["places"], batch["counts"]):
                 total[np.frombuffer(places.as_buffer(), np.int32)] += np.frombuffer(counts.as_buffer(), np.int64)
-        yield pa.record_batch({"stripe": [key[0].as_py()], "counts": [total.astype(np.float32).tobytes()]})
+        zeros, ones = total.astype(np.float32).view(np.uint32).reshape(-1, 2).T >> 16
+        yield pa.record_batch({"stripe": [key[0].as_py()], "counts": [(zeros << 16 | ones).tobytes()]})
 
     tallies = map_batches(events, tally, "stripe long, places binary, counts binary")
     merged = tallies.groupBy("stripe").applyInArrow(merge, "stripe long, counts binary").toArrow()
-    table = np.zeros((stripes, stripe_size), np.float32)
+    table = np.zeros((stripes, stripe_size // 2), np.uint32)
     for stripe, counts in zip(merged["stripe"].to_pylist(), merged["counts"]):
-        table[stripe] = np.frombuffer(counts.as_buffer(), np.float32)
-    return table.reshape(-1, 2)
+        table[stripe] = np.frombuffer(counts.as_buffer(), np.uint32)
+    return table.ravel()
 
 
 def _predict(model: Mixer, events: np.ndarray, *, unseen: bool = False) -> _Prediction:
     """The log-odds of a 1 for each bit. ``unseen`` takes the bit itself out of the counts, as if it were new."""
     bits, partial, slots = _slots(events, len(model.counts).bit_length() - 1)
-    counts = model.counts.take(slots, axis=0)
-    zeros, ones = counts[..., 0], counts[..., 1]
+    counts = model.counts.take(slots)
+    zeros, ones = (counts & 0xFFFF0000).view(np.float32), (counts << 16).view(np.float32)
     if unseen:
         zeros, ones = zeros - ~bits[:, None], ones - bits[:, None]
-    inputs = np.ones((len(bits), len(_ORDERS) + 1), np.float32)
+    inputs = np.ones((len(bits), len(_PREDICTORS) + 1), np.float32)
     inputs[:, :-1] = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT))
 
     gates = np.arange(len(bits)) % 8

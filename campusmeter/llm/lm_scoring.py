@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 from math import log10
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from campusmeter.llm.arrays import offsets_of, row_sums
 from campusmeter.llm.context_mixing import Coder, Mixer, events_of, fit_mixer
 from campusmeter.llm.frames import Carried, Columns, lists, map_batches, slabs
-from campusmeter.llm.texts import NON_BLANK, Texts, Words, numbered
+from campusmeter.llm.texts import NON_BLANK, Texts, Words, as_bytes, numbered
 from campusmeter.operators.joins import spread_join
 from campusmeter.sinks.scratch import materialise
 
@@ -38,7 +39,7 @@ class LanguageModel:
     distinct_tokens: int
 
 
-def train_language_model(docs: DataFrame, *, slot_bits: int = 22, text: str = "text") -> LanguageModel:
+def train_language_model(docs: DataFrame, *, slot_bits: int = 23, text: str = "text") -> LanguageModel:
     """Learn from every whole text, in one scan. The mixer hashes its contexts into ``2 ** slot_bits`` slots.
 
     Words are runs without ASCII white space, A-Z in lower case, and an end token closes each text. A
@@ -48,7 +49,8 @@ def train_language_model(docs: DataFrame, *, slot_bits: int = 22, text: str = "t
     if not 8 <= slot_bits <= 26:
         raise ValueError("slot_bits must be between 8 and 26")
     carried = Carried(docs)
-    tallies = map_batches(carried.rows.selectExpr(f"{carried[text]} AS text"), _tally, "word binary, event long, count long")
+    texts = carried.rows.selectExpr(f"{carried[text]} AS text")
+    tallies = map_batches(texts, _tally, "word binary, event long, count long")
     counts = materialise(tallies.groupBy("word", "event").agg(F.sum("count").alias("count")))
     # The row with neither a word nor an event counts the end tokens.
     tokens = counts.where("event IS NULL")
@@ -68,23 +70,24 @@ def score_documents(
     ``base_score`` is the log10 probability under add-one smoothed token counts, with one more count
     for the unknown token, and ``n_known`` counts the tokens seen in training.
 
-    Words that make up at least one in ``common_words`` training tokens, which cannot be more than
-    that many, are broadcast. The counts of all others are fetched by a join, so both scores are whole.
+    Short words that make up at least one in ``common_words`` training tokens, which cannot be more
+    than that many, are broadcast. The counts of all others are fetched by a join, so none is left out.
 
     A null or empty text is just the end token, and a long one is scored whole. Rows are scored alone,
     whether their ids are null, equal or distinct. An empty table gives none. Other columns are ignored.
     """
     carried, context = Carried(docs), docs.sparkSession.sparkContext
     is_common = (F.col("count") >= -(-model.tokens // common_words)) & (F.length("word") <= 32)
-    common, mixer = context.broadcast(model.vocabulary.where(is_common).toArrow()), context.broadcast(tuple(model.mixer))
+    common = context.broadcast(model.vocabulary.where(is_common).toArrow())
+    mixer = context.broadcast(tuple(model.mixer))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         coder = Coder(Mixer(*mixer.value))
-        known = dict(zip(common.value["word"].to_pylist(), common.value["count"].to_numpy().tolist()))
+        known = dict(zip(as_bytes(common.value["word"]), common.value["count"].to_numpy().tolist()))
         for slab in slabs(batches, "text"):
             words = _words(slab)
             numbers, vocabulary = numbered(words.spellings)
-            counts = np.array([known.get(word, 0) for word in vocabulary.to_pylist()], np.int64)
+            counts = np.fromiter(map(known.get, as_bytes(vocabulary), repeat(0)), np.int64, len(vocabulary))
             rare = (counts == 0)[numbers]
             n_rare = row_sums(rare, words.offsets)
             events, offsets = events_of(words)
@@ -101,7 +104,7 @@ def score_documents(
     texts = carried.rows.selectExpr(f"bigint({carried[doc_id]}) AS doc_id", f"{carried[text]} AS text")
     partial = materialise(map_batches(texts, score, _PARTIAL_SCORES).withColumn("row", F.monotonically_increasing_id()))
     fetched = spread_join(partial.select("row", F.explode("rare").alias("word")), model.vocabulary, "word", "inner")
-    rest = fetched.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
+    rest = fetched.groupBy("row").agg(F.expr("count(*) AS n_rare"), F.expr("sum(log10(count + 1)) AS log_rare"))
 
     n_tokens = F.col("n_words") + 1
     numerators = F.col("log_counts") + F.coalesce("log_rare", F.lit(0.0)) + log10(model.documents + 1)

@@ -13,7 +13,7 @@ from campusmeter.llm.context_mixing import Coder, Mixer, events_of
 from campusmeter.llm.lm_scoring import score_documents, train_language_model
 from campusmeter.llm.queries import language_model_scores
 from campusmeter.llm.texts import NON_BLANK, Texts, Words
-from tests.llm.corpus import SAMPLE, documents, in_order, lower, odd_documents, sample_documents, words_of
+from tests.llm.corpus import documents, in_order, lower, odd_documents, sample_documents, words_of
 from tests.support import rows_of, sample_source
 
 BASE = ("doc_id", "n_tokens", "n_known", "base_score")
@@ -26,10 +26,12 @@ def tokens(text: str | None) -> list[str | None]:
 def assert_base_scores(scores, training: list[tuple], rows: list[tuple]) -> None:
     counts = Counter(token for _, text in training for token in tokens(text))
     total = counts.total() + len(counts) + 1
-    expected = in_order(
-        (doc_id, len(own), sum(token in counts for token in own), sum(log10((counts[token] + 1) / total) for token in own))
-        for doc_id, own in ((doc_id, tokens(text)) for doc_id, text in rows)
-    )
+
+    def by_hand(own: list) -> tuple:
+        known = sum(token in counts for token in own)
+        return len(own), known, sum(log10((counts[token] + 1) / total) for token in own)
+
+    expected = in_order((doc_id, *by_hand(tokens(text))) for doc_id, text in rows)
     assert rows_of(scores, *BASE) == [(*row[:3], pytest.approx(row[3])) for row in expected]
 
 
@@ -57,7 +59,13 @@ def test_rare_and_common_words_both_count_in_odd_rows(spark, model, training):
 def test_an_event_is_a_byte_with_the_history_it_may_see():
     spelt = [int(event).to_bytes(8, "big").lstrip(b"\0") for event in events("Abcdefghi\t jk", "", "l")]
     assert spelt[:5] == [b"\n\n\na", b"\n\nab", b"\nabc", b"\nabcd", b"\nabcde"]
-    assert spelt[9:] == [b"cdefghi ", b"hi j", b"i jk", b" jk ", b"jk \n", b"\n\n\n\n", b"\n\n\nl", b"\n\nl ", b"\nl \n"]
+    assert spelt[9:14] == [b"defghi ", b"hi j", b"i jk", b" jk ", b"jk \n"]
+    assert spelt[14:] == [b"\n\n\n\n", b"\n\n\nl", b"\n\nl ", b"\nl \n"]
+
+
+def test_the_alphabet_follows_the_highest_character_already_coded_in_the_same_text():
+    e_acute, u_umlaut = 0xC3A9 % 251, 0xC3BC % 251
+    assert (events("aéüé", "b") >> np.uint64(56)).tolist() == [0, 0, 0, e_acute, e_acute, *[u_umlaut] * 4, 0, 0, 0]
 
 
 def test_the_next_bytes_probabilities_add_up_to_one(model):
@@ -81,10 +89,10 @@ def test_empty_tables(spark):
     assert rows_of(scores, *BASE, "bits_per_byte") == [(1, 3, 0, 0.0, pytest.approx(8))]
 
 
-def test_the_sample_is_scored_by_models_of_its_training_share(spark):
-    scores, rows = language_model_scores(spark, sample_source(SAMPLE)), sample_documents()
+def test_the_mixer_beats_the_baseline_on_the_held_out_share_of_the_sample(spark):
+    scores, rows = language_model_scores(spark, sample_source("sf0.1")), sample_documents("sf0.1")
     training = [row for row in rows if crc32(str(row[0]).encode()) % 7 != 2]
     assert_base_scores(scores, training, rows)
     trained_on = sum(len(tokens(text)) for _, text in training)
     assert rows_of(scores.where("NOT held_out"), "doc_id", "train_tokens") == [(row[0], trained_on) for row in training]
-    assert rows_of(scores.where("held_out"), "avg(bits_per_byte)")[0][0] < 3
+    assert rows_of(scores.where("held_out"), "sum(score) > sum(base_score)") == [(True,)]
