@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +60,13 @@ _FINDINGS = "id long, mark int, start long, end long, data binary"
 _RESULT = "n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, remainder binary"
 
 
+class Quotation(NamedTuple):
+    """A repeated span of no more than this many words and no more than this many bytes is left in place."""
+
+    words: int = 0
+    size: int = 0
+
+
 @dataclass(frozen=True)
 class _Search:
     """One pass: the bytes in a window and in an anchor, and the seed of its hashes."""
@@ -72,6 +80,7 @@ def cut_repeats(
     docs: DataFrame,
     min_bytes: int = 400,
     *,
+    spare: Quotation = Quotation(),
     whole_characters: bool = False,
     max_segments: int = 4096,
     doc_id: str = "doc_id",
@@ -83,9 +92,10 @@ def cut_repeats(
     document or the same one, overlaps included. Every occurrence goes, and no match crosses the end
     of a document. Spans are maximal, half-open and in order; ``n_bytes`` and ``n_removed`` count
     bytes. With ``whole_characters`` a span grows to the characters it cuts, so the remainder is text.
+    By default no span is short enough to ``spare``.
 
     An anchor with over ``max_segments`` segments is sorted in several parts. Their distinct windows
-    then meet in another pass, in which each is its own anchor, so the result is exact.
+    then meet in further passes, under ever longer anchors, so the result is exact.
 
     A null text is empty, a text shorter than ``min_bytes`` loses nothing, and a long one is searched
     whole. Rows with null or equal ids are separate documents, so repeated rows repeat each other. An
@@ -100,14 +110,20 @@ def cut_repeats(
     found = spans.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("found"))
 
     def cut(slab: pa.RecordBatch) -> Columns:
-        return _cut(Texts.of(slab[source]), slab["found"], whole_characters)
+        return _cut(Texts.of(slab[source]), slab["found"], spare, whole_characters)
 
     result = with_computed(keyed.join(found, ROW_KEY, "left"), source, cut, _RESULT)
     return carried.restore(result, *column_names(_RESULT))
 
 
 def drop_repeats(
-    docs: DataFrame, min_bytes: int = 400, *, doc_id: str = "doc_id", text: str = "text", length: str | None = None
+    docs: DataFrame,
+    min_bytes: int = 400,
+    *,
+    spare: Quotation = Quotation(),
+    doc_id: str = "doc_id",
+    text: str = "text",
+    length: str | None = None,
 ) -> DataFrame:
     """The same columns, with the repeats of ``cut_repeats`` taken out of each text in whole characters.
 
@@ -116,10 +132,11 @@ def drop_repeats(
     """
     carried = Carried(docs)
     source = carried[text]
-    cut = cut_repeats(carried.rows, min_bytes, whole_characters=True, doc_id=carried[doc_id], text=source)
+    cut = cut_repeats(carried.rows, min_bytes, spare=spare, whole_characters=True, doc_id=carried[doc_id], text=source)
     touched, remainder = F.col("n_removed") > 0, F.col("remainder").cast("string")
     edits = {source: remainder} | ({carried[length]: F.length(remainder)} if length else {})
-    edited = {name: F.when(touched, new.cast(cut.schema[name].dataType)).otherwise(cut[name]) for name, new in edits.items()}
+    types = dict(cut.dtypes)
+    edited = {name: F.when(touched, new.cast(types[name])).otherwise(F.col(name)) for name, new in edits.items()}
     return carried.restore(cut.where(~touched | remainder.rlike(r"\S")).withColumns(edited))
 
 
@@ -152,10 +169,10 @@ def _search_pass(regions: DataFrame, search: _Search, max_segments: int) -> Data
     anchors = listed.groupBy("anchor").agg(F.count("*").alias("count"), *places)
     lone = (F.col("count") == 1) & (F.col("number") >= 0)
     # One pass over the anchors gives both exceptions: each region's lone segments, and each crowded anchor.
-    subject = [*(F.when(lone, F.col(name)).alias(name) for name in _REGION), F.when(~lone, F.col("anchor")).alias("anchor")]
+    subject = {name: F.when(lone, F.col(name)) for name in _REGION} | {"anchor": F.when(~lone, F.col("anchor"))}
     exceptions = materialise(
         anchors.where(lone | (F.col("count") > max_segments))
-        .select(*subject, "number", "count")
+        .withColumns(subject)
         .repartition(*_REGION, "anchor")
         .groupBy(*_REGION, "anchor")
         .agg(F.collect_list("number").alias("lone"), F.ceil(F.max("count") / max_segments).alias("parts"))
@@ -342,7 +359,7 @@ def _shared_prefixes(rows: np.ndarray) -> np.ndarray:
     return differs.argmax(axis=1)
 
 
-def _cut(texts: Texts, found: pa.ListArray, whole_characters: bool) -> Columns:
+def _cut(texts: Texts, found: pa.ListArray, spare: Quotation, whole_characters: bool) -> Columns:
     row = found.value_parent_indices().to_numpy()
     starts, ends = (bound.to_numpy() + texts.offsets[row] for bound in found.flatten().flatten())
     if whole_characters:
@@ -354,7 +371,11 @@ def _cut(texts: Texts, found: pa.ListArray, whole_characters: bool) -> Columns:
     # Moving each text one byte further from the last keeps their spans from touching.
     moved_offsets = offsets_of(texts.lengths + 1)
     starts, ends = merge_spans(starts + row, ends + row)
-    row, first_span = owners_at(moved_offsets, starts), np.searchsorted(starts, moved_offsets)
+    row = owners_at(moved_offsets, starts)
+    short = np.flatnonzero(ends - starts <= spare.size)
+    words = [len(texts.raw[start:end].split()) for start, end in zip((starts - row)[short], (ends - row)[short])]
+    starts, ends, row = (np.delete(values, short[np.less_equal(words, spare.words)]) for values in (starts, ends, row))
+    first_span = np.searchsorted(starts, moved_offsets)
     removed = row_sums(ends - starts, first_span)
     gaps = zip([0, *(ends - row).tolist()], [*(starts - row).tolist(), len(texts.raw)])
     remainder = Texts(b"".join(texts.raw[start:end] for start, end in gaps), offsets_of(texts.lengths - removed))

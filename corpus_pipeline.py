@@ -16,7 +16,7 @@ from campusmeter.llm.jaccard_join import drop_near_duplicates
 from campusmeter.llm.packing import cut_pieces, pack_pieces
 from campusmeter.llm.quality import drop_low_quality
 from campusmeter.llm.queries import default_tokenizer_file, read_corpus
-from campusmeter.llm.substring_dedup import drop_repeats
+from campusmeter.llm.substring_dedup import Quotation, drop_repeats
 from campusmeter.sinks.scratch import materialise
 
 
@@ -31,11 +31,13 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every passage of 400 bytes that occurs twice, repeated rows included, and drop what is left wordless.
+    """Cut passages of 400 bytes or over 50 words that occur twice, and drop the documents left wordless.
 
-    ``n_chars`` is recounted where a text changes. Null, empty and short texts pass unchanged.
+    Passages are made of repeats of 200 bytes or more, and repeated rows repeat each other. ``n_chars``
+    is recounted where a text changes. Null, empty and short texts pass unchanged.
     """
-    return drop_repeats(docs, length="n_chars" if "n_chars" in docs.columns else None)
+    length = "n_chars" if "n_chars" in docs.columns else None
+    return drop_repeats(docs, min_bytes=200, spare=Quotation(words=50, size=399), length=length)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

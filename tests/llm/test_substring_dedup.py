@@ -9,7 +9,7 @@ import pytest
 
 from campusmeter.llm.frames import SLAB_BYTES
 from campusmeter.llm.queries import repeated_substrings
-from campusmeter.llm.substring_dedup import _search_pass, cut_repeats, drop_repeats
+from campusmeter.llm.substring_dedup import Quotation, _search_pass, cut_repeats, drop_repeats
 from tests.llm.corpus import SAMPLE, documents, in_order, odd_documents, prose, sample_documents
 from tests.support import rows_of, sample_source
 
@@ -71,10 +71,17 @@ def test_dropping_keeps_whole_characters_and_the_other_columns(spark):
     rows = [(1, f"one é{shared}é end"), (2, f"two ©{shared}è end"), (3, f" {shared}\n"), (4, None), (5, "")]
     docs = documents(spark, rows, "n_removed").selectExpr("*", "-1 AS size")
     kept = drop_repeats(docs, 30, length="size")
-    assert rows_of(kept, "doc_id", "text", "size") == [(1, "one  end", 8), (2, "two  end", 8), (4, None, -1), (5, "", -1)]
+    assert rows_of(kept, "text", "size") == [(None, -1), ("", -1), ("one  end", 8), ("two  end", 8)]
     assert kept.dtypes == docs.dtypes
 
 
+def test_a_span_is_spared_only_if_short_in_both_words_and_bytes(spark):
+    passages = ["aaa bbb ccc", "dd ee ff gg", "hijklmnopqrs"]
+    rows = [(number, f"{number}{passages[number % 3]}{number}") for number in range(6)]
+    kept = drop_repeats(documents(spark, rows), 8, spare=Quotation(words=3, size=11))
+    assert rows_of(kept, "text") == [("0aaa bbb ccc0",), ("11",), ("22",), ("3aaa bbb ccc3",), ("44",), ("55",)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert cut_repeats(documents(spark, [])).collect() == []
 
