@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from campusmeter.llm.packing import cut_pieces, pack_pieces
 from campusmeter.llm.quality import judge_quality
 from campusmeter.llm.sharding import assign_shards
 from campusmeter.llm.substring_dedup import cut_repeats
-from campusmeter.llm.url_filter import RULE_SCHEMA, judge_urls
+from campusmeter.llm.url_filter import judge_urls
 
 SHARDS = 40
 
@@ -61,7 +62,8 @@ def _texts(spark: SparkSession, source: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Allow or block each page, naming the site ``rule`` or else the ``pattern`` that decided."""
     pages = read_corpus(spark, source, "pages").select("page_id", "url")
-    judged = judge_urls(pages, spark.createDataFrame(URL_RULES, RULE_SCHEMA))
+    rules = spark.createDataFrame(pa.table(list(zip(*URL_RULES)), names=["kind", "action", "rule"]))
+    judged = judge_urls(pages, rules)
     rule, pattern = (F.when(F.col("rule_kind") == kind, F.col("rule")) for kind in ("site", "pattern"))
     return judged.select("page_id", "host", "path", rule.alias("rule"), "verdict", pattern.alias("pattern"))
 

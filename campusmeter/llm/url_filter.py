@@ -53,7 +53,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, url: str = "url", default:
     tokens = F.array_union(F.regexp_extract_all(lowered, F.lit(_TOKEN), 0), F.array(F.lit(_ANY_URL)))
     requests = rows.select("address").distinct().withColumn("token", F.explode(tokens))
 
-    candidates = spread_join(requests, index_rules(rules, requests.groupBy("token").count()), "token", "inner")
+    candidates = spread_join(requests, index_rules(rules, requests.select("token")), "token", "inner")
     is_site = F.col("kind") == "site"
     subject = F.when(is_site, F.concat(url_host("address"), url_path("address"))).otherwise(lowered)
     precedence = F.struct(is_site, F.length("rule"), F.col("action") == "allow", "rule", "kind", "action")
@@ -69,8 +69,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, url: str = "url", default:
     return carried.restore(spread_join(rows, materialise(winners), "address").withColumns(added), *added)
 
 
-def index_rules(rules: DataFrame, token_counts: DataFrame) -> DataFrame:
-    """Each usable rule once, with its ``regex`` and the ``token`` of its own that has the lowest ``count`` of URLs."""
+def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
+    """Each usable rule once, with its ``regex`` and the ``token`` of its own that is rarest among the URLs'."""
     usable = rules.select("kind", "action", "rule").where("kind IN ('site', 'pattern') AND action <> '' AND rule <> ''")
     host, path = ascii_lower(F.substring_index("rule", "/", 1)), F.regexp_extract("rule", "(?s)/.*", 0)
     site = F.struct(
@@ -85,9 +85,11 @@ def index_rules(rules: DataFrame, token_counts: DataFrame) -> DataFrame:
     )
     compiled = usable.distinct().withColumn("parts", F.when(F.col("kind") == "site", site).otherwise(pattern))
     enclosed = F.regexp_extract_all("parts.literals", F.lit(_ENCLOSED_TOKEN), 0)
-    choices = compiled.select("kind", "action", "rule", "parts.regex", F.explode_outer(enclosed).alias("token"))
+    offered = compiled.select("kind", "action", "rule", "parts.regex", F.explode_outer(enclosed).alias("token"))
+    choices = materialise(offered.fillna({"token": _ANY_URL}))
+    counts = materialise(url_tokens.groupBy("token").count().join(choices, "token", "left_semi"))
     rarest = F.min(F.struct(F.coalesce("count", F.lit(0)), "token"))["token"]
-    counted = spread_join(choices.fillna({"token": _ANY_URL}), token_counts, "token")
+    counted = spread_join(choices, counts, "token")
     return materialise(counted.groupBy("kind", "action", "rule", "regex").agg(rarest.alias("token")))
 
 

@@ -1,6 +1,7 @@
 """URL filters, against trying every rule on every URL. All addresses are made up."""
 
 import re
+from collections import Counter
 from random import Random
 
 from campusmeter.llm.definitions import URL_VERDICTS_SQL
@@ -10,6 +11,7 @@ from tests.llm.corpus import in_order, lower, sample_tables, with_clashing
 from tests.support import assert_same_table, frame, rows_of, sample_source
 
 PAGES = "page_id long, url string"
+WILDCARDS = {"*": ".*", "^": r"([^a-z0-9]|\Z)"}
 
 
 def judge(url: str | None, rules: list[tuple]) -> tuple:
@@ -20,7 +22,7 @@ def judge(url: str | None, rules: list[tuple]) -> tuple:
         if kind == "site":
             site, slash, folder = rule.partition("/")
             return f".{host}".endswith(f".{lower(site)}") and path.startswith(slash + folder)
-        regex = "".join({"*": ".*", "^": r"([^a-z0-9]|\Z)"}.get(char) or re.escape(char) for char in lower(rule.strip("*")))
+        regex = "".join(WILDCARDS.get(char) or re.escape(char) for char in lower(rule.strip("*")))
         return bool(re.search(regex, lower(url or ""), re.DOTALL))
 
     fitting = [(kind == "site", len(rule), act == "allow", rule, act) for kind, act, rule in rules if fits(kind, rule)]
@@ -34,11 +36,14 @@ def test_the_index_loses_no_rule(spark):
         return "".join(chance.choices(pieces, k=chance.randint(1, most)))
 
     def site() -> str:
-        return made_of(["a.", "ab.", "B.", "é."], 2) + chance.choice(["org", "com"]) + made_of(["/", "/en", "1", "", "/E+"], 3)
+        host = made_of(["a.", "ab.", "B.", "é."], 2) + chance.choice(["org", "com"])
+        return host + made_of(["/", "/en", "1", "", "/E+"], 3)
 
     rules = [("site", chance.choice(["allow", "block"]), site()) for _ in range(25)]
-    rules += [("pattern", chance.choice(["allow", "block"]), made_of([*"*^/.(\\?", "en", "ab", "1"], 4) + "1") for _ in range(40)]
-    urls = [made_of(["http://", "://", "", "x://u@"], 1) + site() + made_of(["", "?q=/en/", "#1", "\n"], 1) for _ in range(500)]
+    patterns = [made_of([*"*^/.(\\?", "en", "ab", "1"], 4) + "1" for _ in range(40)]
+    rules += [("pattern", chance.choice(["allow", "block"]), pattern) for pattern in patterns]
+    openings, endings = ["http://", "://", "", "x://u@"], ["", "?q=/en/", "#1", "\n"]
+    urls = [chance.choice(openings) + site() + chance.choice(endings) for _ in range(2000)]
     urls += [None, "", "http://", "http://a.org/" + "x" * 200_000 + "/en.1"]
     rows = [*enumerate(urls), (None, urls[0]), (0, urls[0])]
     unusable = [(None, "block", "org/"), ("site", None, "org/"), ("site", "block", None), ("pattern", "block", "")]
@@ -50,9 +55,10 @@ def test_the_index_loses_no_rule(spark):
 
 
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
-    rules = [("site", "block", "shop.example.org/en/rare"), ("pattern", "block", "rare*/en/"), ("pattern", "block", "ads")]
-    counts = frame(spark, "token string, count long", [("shop", 5), ("example", 90), ("org", 70), ("en", 40), ("rare", 1)])
-    filed = rows_of(index_rules(frame(spark, RULE_SCHEMA, rules), counts), "rule", "token")
+    rules = [("site", "block", "shop.example.org/en/rare")]
+    rules += [("pattern", "block", "rare*/en/"), ("pattern", "block", "ads")]
+    tokens = frame(spark, "token string", zip(Counter(shop=5, example=90, org=70, en=40, rare=1).elements()))
+    filed = rows_of(index_rules(frame(spark, RULE_SCHEMA, rules), tokens), "rule", "token")
     assert filed == [("ads", ""), ("rare*/en/", "en"), ("shop.example.org/en/rare", "shop")]
 
 
