@@ -42,7 +42,7 @@ class Overlap:
 def flag_contamination(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap(), *, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Every row with ``contaminated``, the ``n_items`` it leaks, and the worst one's ``item_id``, ``coverage``, ``tiles``.
+    """Every row with ``contaminated``, the ``n_items`` it leaks, and the worst: ``item_id``, ``coverage``, ``tiles``.
 
     ``benchmark`` has ``item_id`` and ``text``, and may be of any size. Words are runs of letters and
     digits, A-Z in lower case, so punctuation and layout hide nothing. A *seed* is a run of
@@ -120,8 +120,8 @@ def _describe_items(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[C
 
 def _seed_filter(items: DataFrame) -> np.ndarray:
     bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in _BIT_SHIFTS)
-    placed = items.selectExpr("explode(seeds) AS seed").selectExpr(f"seed & {_FILTER_WORDS - 1} AS word", f"{bits} AS bits")
-    filled = placed.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    words = items.selectExpr("explode(seeds) AS seed").groupBy(F.expr(f"seed & {_FILTER_WORDS - 1} AS word"))
+    filled = words.agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
     table = np.zeros(_FILTER_WORDS, np.int64)
     table[filled["word"].to_numpy()] = filled["bits"].to_numpy()
     return table

@@ -48,7 +48,7 @@ class Carried:
 
 def row_key(doc_id: str, text: str) -> dict[str, Column]:
     """Two non-null columns by which findings return to their document, even if its id is null or used twice."""
-    return {"id": F.coalesce(F.col(doc_id).cast("long"), F.xxhash64(text)), "mark": F.hash(text)}
+    return {"id": F.coalesce(F.col(doc_id).try_cast("long"), F.xxhash64(text)), "mark": F.hash(text)}
 
 
 def ascii_lower(text: Column | str) -> Column:

@@ -78,7 +78,8 @@ def drop_near_duplicates(
 
 def _group(rows: DataFrame, doc_id: str, text: str, similarity: Similarity, tile_shingles: int) -> DataFrame:
     """Each document's key and size, with the ``first`` document and the ``component_size`` of its group."""
-    docs = rows.withColumns(row_key(doc_id, text)).selectExpr(*ROW_KEY, f"bigint({doc_id}) AS doc_id", f"{text} AS text")
+    keyed = rows.withColumns(row_key(doc_id, text))
+    docs = keyed.selectExpr(*ROW_KEY, f"bigint({doc_id}) AS doc_id", f"{text} AS text")
     census = materialise(map_batches(docs, partial(_take_census, similarity=similarity), _CENSUS))
     members = census.where("cell IS NULL")
     commonness = rows.sparkSession.sparkContext.broadcast(_commonness(census.where("cell IS NOT NULL")))

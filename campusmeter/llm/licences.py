@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campusmeter.llm.arrays import owners_at
+from campusmeter.llm.arrays import owners_at, runs
 from campusmeter.llm.frames import Carried, Columns, with_computed
 from campusmeter.llm.licence_templates import TEMPLATES
 from campusmeter.llm.suffix_automaton import SuffixAutomaton
@@ -37,7 +37,7 @@ class Chaining:
 
 
 class _Chain(NamedTuple):
-    """Matches with one template, from word ``start`` of the text up to ``end``, and up to ``reached`` of the template."""
+    """Matches with one template, from word ``start`` to ``end`` of the text and up to ``reached`` of the template."""
 
     start: int
     end: int
@@ -108,10 +108,7 @@ class _Scanner:
         """
         numbers, vocabulary = numbered(words.spellings)
         known = pc.index_in(vocabulary, self._vocabulary).fill_null(-1).to_numpy()[numbers]
-        continues = np.zeros(len(known) + 1, bool)
-        continues[1:-1] = (known[1:] >= 0) & (known[:-1] >= 0)
-        continues[words.offsets] = False
-        starts, ends = np.flatnonzero((known >= 0) & ~continues[:-1]), np.flatnonzero((known >= 0) & ~continues[1:]) + 1
+        starts, ends = runs(known >= 0, words.offsets)
         long_enough = ends - starts >= min(self._least)
         starts, ends = starts[long_enough], ends[long_enough]
         rows = owners_at(words.offsets, starts)
@@ -119,7 +116,7 @@ class _Scanner:
             yield row, first, known[start:end].tolist()
 
     def _match(self, run: list[int], first: int, matches: dict[int, dict[tuple[int, int], int]]) -> None:
-        """Record, for each template, the length of every maximal match under its starts in the text and the template."""
+        """Record, per template, each maximal match's length under its starts in the text and the template."""
         shortest = min(self._least)
         for end, (state, length) in enumerate(self._automaton.matching_statistics(run), first + 1):
             if length < shortest:

@@ -60,8 +60,8 @@ def assign_shards(
     carried = Carried(rows)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slice_bits = max(min(32 * tasks, _MOST_SLICES) // shards, 2).bit_length() - 1
-    hashed = carried.rows.withColumns({"key": F.xxhash64(carried[key or doc_id]), "ticket": F.xxhash64(carried[doc_id])})
-    placed = hashed.withColumns(
+    hashes = {"key": F.xxhash64(carried[key or doc_id]), "ticket": F.xxhash64(carried[doc_id])}
+    placed = carried.rows.withColumns(hashes).withColumns(
         {"shard": jump_shard(F.col("key"), shards), "slice": F.shiftright("ticket", 64 - slice_bits)}
     )
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("slice")) - F.col("count")

@@ -23,8 +23,8 @@ def test_matching_statistics_name_the_longest_match_and_all_its_places(texts, st
     for end, (state, length) in enumerate(automaton.matching_statistics(stream.encode()), 1):
         found = [size for size in range(end + 1) if any(stream[end - size : end] in text for text in texts)]
         assert length == max(found, default=0)
-        match = stream[end - length : end]
-        places = [(n, stop) for n, text in enumerate(texts) for stop in range(len(text) + 1) if text[:stop].endswith(match)]
+        stops = [(number, stop) for number, text in enumerate(texts) for stop in range(len(text) + 1)]
+        places = [(number, stop) for number, stop in stops if texts[number][:stop].endswith(stream[end - length : end])]
         assert automaton.ends[state] == (places if length else [])
 
 
@@ -41,7 +41,8 @@ def base_by_hand(text: str | None) -> tuple:
 
 
 def test_every_place_of_a_base_phrase_is_counted(spark, tmp_path):
-    tricky = ["CC-BY-NC cc_by_nc cc cc by nc", "under the MIT", "license", "under the MIT licenses", "écc by nc", NOTICES[1][1]]
+    tricky = ["CC-BY-NC cc_by_nc cc cc by nc", "under the MIT", "license", "under the MIT licenses", "écc by nc"]
+    tricky += [wording for _, wording in NOTICES]
     rows = [*sample_documents(), *enumerate(tricky, 1000), *odd_documents(), (2000, prose(1, 200_000) + " cc by nc")]
     documents(spark, rows, "findings").write.parquet(str(tmp_path / "documents.parquet"))
     found = licence_findings(spark, str(tmp_path))

@@ -56,9 +56,10 @@ def test_odd_rows_survive_the_round_trip(spark):
     pieces = cut_pieces(documents(spark, rows, "piece"), default_tokenizer_file(), 256)
     packed = pack_pieces(with_clashing(pieces, "offset"), Capacity(tokens=256), pool_pieces=500)
     sequences = dict(rows_of(assemble_sequences(packed), "sequence_id", "ids"))
+    places = rows_of(packed, "doc_id", "piece", "start", "length", "sequence_id", "offset")
     found = [
         (*piece, length, crc32(sequences[sequence][4 * offset : 4 * (offset + length)]))
-        for *piece, length, sequence, offset in rows_of(packed, "doc_id", "piece", "start", "length", "sequence_id", "offset")
+        for *piece, length, sequence, offset in places
     ]
     assert in_order(found) == pieces_by_hand(rows, 256)
     assert max(sequence_lengths(rows_of(packed, "sequence_id", "offset", "length"))) == 256

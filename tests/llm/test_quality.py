@@ -5,7 +5,16 @@ from random import Random
 
 from campusmeter.llm.quality import QualityLimits, drop_low_quality, judge_quality
 from campusmeter.llm.queries import quality_verdicts
-from tests.llm.corpus import CLASHING, documents, in_order, odd_documents, prose, sample_documents, sample_tables, words_of
+from tests.llm.corpus import (
+    CLASHING,
+    documents,
+    in_order,
+    odd_documents,
+    prose,
+    sample_documents,
+    sample_tables,
+    words_of,
+)
 from tests.support import rows_of, sample_source
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "repeated_chars", "base_failed")

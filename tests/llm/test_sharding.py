@@ -32,7 +32,8 @@ def assert_gapless(places):
 def test_jumps_match_for_any_key(spark, shards):
     keys = spark.range(500).selectExpr("xxhash64(id) AS key")
     keys = keys.union(frame(spark, "key long", [(0,), (-1,), (2**63 - 1,), (-(2**63),), (2**32 - 1,)]))
-    assert all(shard == jump(key, shards) for key, shard in keys.select("key", jump_shard(F.col("key"), shards)).collect())
+    placed = keys.select("key", jump_shard(F.col("key"), shards)).collect()
+    assert all(shard == jump(key, shards) for key, shard in placed)
 
 
 def test_every_odd_row_gets_a_slot_and_growth_moves_rows_only_to_the_new_shard(spark):
