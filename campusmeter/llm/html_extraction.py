@@ -194,7 +194,10 @@ def _repeated_phrases(stream: _Stream, width: int, least: int) -> np.ndarray:
 
     firsts = np.flatnonzero(shared < width)
     sizes = np.diff(firsts, append=len(order))
-    firsts, sizes = firsts[sizes >= max(least, 2)], sizes[sizes >= max(least, 2)]
+    firsts, sizes = firsts[sizes >= least], sizes[sizes >= least]
+    page_ends = np.flatnonzero(symbols < 0)
+    whole = order[firsts] + width <= page_ends[np.searchsorted(page_ends, order[firsts])]
+    firsts, sizes = firsts[whole], sizes[whole]
     seen = _distinct_pages(owners(offsets_of(sizes)), stream.page[origin[order[ranges(firsts, sizes)]]], len(sizes))
     return window_hashes(stream.tokens, width)[origin[order[firsts[seen >= least]]]].view(np.int64)
 

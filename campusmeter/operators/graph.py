@@ -1,6 +1,6 @@
 """Graphs in which nodes are neighbours when they share something.
 
-The input is always ``links``: distinct pairs of ``node`` and ``via``, the thing that may be shared.
+They are given as ``links``: distinct pairs of ``node`` and ``via``, the thing that may be shared.
 One ``via`` can link most of the nodes, so the pairs of nodes that share it are never all listed.
 """
 

@@ -63,7 +63,9 @@ def faculty_quota(projects: DataFrame, requests: DataFrame, days: Calendar, sett
     """
     last_changes = requests.groupBy("project_id").agg(F.max("modified_time").alias("changed"))
     quotas = faculty_projects(projects, settings).join(last_changes, "project_id", "left")
-    granted = days.from_period(quotas, days.grain.earliest_period(F.col("changed")))
+    counted = quotas.where(F.col("enabled") | settings.disabled_quota_counts)
+    filled = counted.fillna({"quota_vcpus": settings.missing_quota_vcpus})
+    granted = days.from_period(filled, days.grain.earliest_period(F.col("changed")))
     return levels(granted, ["faculty"], ["quota_vcpus"], days)
 
 

@@ -13,6 +13,7 @@ from campusmeter.functions.numbers import nearest_hour, or_zero, total
 from campusmeter.functions.text import label_of, mentions, or_empty
 from campusmeter.functions.times import clock_text, moment
 from campusmeter.operators.calendars import Calendar
+from campusmeter.operators.joins import spread_join
 from campusmeter.operators.lifetimes import seconds_within, vcpu_seconds
 from campusmeter.operators.ordered import join_pages, ordered_pages
 from campusmeter.plans.cloud.allocations import CONTACTS, current_allocations, research_code
@@ -42,8 +43,9 @@ def charged_hours(instances: DataFrame, periods: Calendar, settings: Settings, b
 
 def allocated_projects(projects: DataFrame, requests: DataFrame, settings: Settings) -> DataFrame:
     """The home projects that have an allocation, with its name, people and research code."""
-    allocations = current_allocations(requests, *PROJECT_DETAILS, research_code().alias("for_code"))
-    return allocations.join(home_projects(projects, settings).select("project_id", "assigned_faculty"), "project_id")
+    ours = home_projects(projects, settings).select("project_id", "assigned_faculty")
+    relevant = spread_join(requests, ours, "project_id", "left_semi")
+    return current_allocations(relevant, *PROJECT_DETAILS, research_code().alias("for_code")).join(ours, "project_id")
 
 
 def project_hours(

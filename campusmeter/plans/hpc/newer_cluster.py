@@ -23,12 +23,17 @@ from campusmeter.sources.cluster_exports import (
     parse_usage_with_totals,
 )
 from campusmeter.sources.saved_files import accepted, of_kind, rejected
-from campusmeter.sources.tables import read_table, read_tables
+from campusmeter.sources.tables import read_table
 
 _LOGIN = ["quarter_label", "login"]
 _ACCOUNT = ["quarter_label", "account"]
 
 
+def cluster_exports(files: DataFrame) -> DataFrame:
+    """The cluster's exports, picked out once for a job that parses all three kinds."""
+    return materialise(files.where(F.col("kind").isin(*EXPORT_KINDS)))
+
+
 def roster_faculties(roster: DataFrame, directory: Directory) -> DataFrame:
     """Add each user's ``faculty``, and whether it was ``decided_by`` address, department or directory."""
     outsider = ~is_own_address("email", directory.settings)
@@ -87,11 +92,9 @@ def faculty_usage(accounts: DataFrame) -> DataFrame:
     )
 
 
-def job_totals(files: DataFrame, accounts: DataFrame) -> DataFrame:
+def job_totals(files: DataFrame, job_counts: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per quarter with a job-count file, all jobs and those of the accounts that have a home user."""
-    per_account = (
-        parse_job_counts(files).groupBy(*_ACCOUNT).agg(F.sum("jobs").alias("jobs"), F.count("reason").alias("rejects"))
-    )
+    per_account = job_counts.groupBy(*_ACCOUNT).agg(F.sum("jobs").alias("jobs"), F.count("reason").alias("rejects"))
     home_accounts = accounts.groupBy(*_ACCOUNT).agg(F.bool_or(F.col("faculty") != EXTERNAL).alias("home"))
     exported_quarters = of_kind(files, "job_counts").select("quarter_label")
     return (
@@ -242,9 +245,12 @@ def hpc_job_total(
 ) -> DataFrame:
     """The newer cluster's quarterly jobs, overall and for accounts with a home user. Bad lines are set aside."""
     files, directory = read_with_directory(spark, source, settings, "saved_files")
+    files = cluster_exports(files)
+    job_counts, accounts = run_together(
+        spark, lambda: materialise(parse_job_counts(files)), lambda: account_usage(files, directory)
+    )
     totals, _ = Store(spark, store).save_all(
-        hpc_job_total=job_totals(files, account_usage(files, directory)),
-        hpc_job_count_rejects=rejected(parse_job_counts(files)),
+        hpc_job_total=job_totals(files, job_counts, accounts), hpc_job_count_rejects=rejected(job_counts)
     )
     return totals
 
@@ -254,11 +260,11 @@ def hpc_committee_report(
 ) -> DataFrame:
     """The committee's report on the newer cluster, from raw exports to hours, project counts and job totals."""
     files, directory = read_with_directory(spark, source, settings, "saved_files")
-    results = Store(spark, store)
+    files, results = cluster_exports(files), Store(spark, store)
     accounts, _ = results.save_all(
         hpc_account_usage=account_usage(files, directory), hpc_missing_exports=missing_exports(files)
     )
-    sections = committee_sections(faculty_usage(accounts), job_totals(files, accounts))
+    sections = committee_sections(faculty_usage(accounts), job_totals(files, parse_job_counts(files), accounts))
     report = results.save("hpc_committee_report", sections)
     results.exports.tsv("hpc_committee_report", report, ["quarter_label", "label"], by=["section"])
     return report

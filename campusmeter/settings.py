@@ -50,6 +50,9 @@ class Settings:
     own_address_marker: str = "unihome"
     home_cells: tuple[str, ...] = ("cloud!home1", "cloud!home2", "cloud!home3", "cloud!private")
     private_cell: str = "cloud!private"
+    # Whether the quota of a disabled project counts as granted, and what a project without a quota counts as.
+    disabled_quota_counts: bool = True
+    missing_quota_vcpus: int = 0
     # Chosen for a person who belongs to several faculties, unless the research code decides.
     preferred_faculty: str = "MDHS"
 

@@ -1,5 +1,7 @@
 """The five stages together, on a made-up corpus with one planted case for each."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -48,6 +50,16 @@ def test_each_stage_acts_on_its_own_case_only(spark, source):
     assert sorted(texts) == sorted(text for _, text in clean)
 
 
+@pytest.mark.parametrize(
+    ("position", "dropped_ids"), [(0, [None, 901, 902, 903, 907]), (1, [906]), (2, [906, 906]), (3, []), (4, [])]
+)
+def test_each_stage_takes_odd_rows_that_no_earlier_one_has_cleaned(spark, source, position, dropped_ids):
+    docs = documents(spark, odd_documents(), "piece").selectExpr("*", "bigint(NULL) AS n_chars")
+    result = corpus_pipeline.STAGES[position][1](spark, docs, source)
+    kept = rows_of(result.where("start = 0") if "start" in result.columns else result, "doc_id")
+    assert Counter(doc_id for (doc_id,) in kept) + Counter(dropped_ids) == Counter(row[0] for row in odd_documents())
+
+
 def test_an_empty_corpus_gives_no_sequence(spark, source):
     documents(spark, []).write.parquet(f"{source}/documents.parquet")
     assert corpus_pipeline.run(spark, source).collect() == []

@@ -8,7 +8,7 @@ from datetime import date, datetime
 from campusmeter.operators import lifetimes
 from campusmeter.plans.attribution.people import resolve_people
 from campusmeter.plans.attribution.projects import attribute_projects
-from campusmeter.plans.cloud.daily import largest_projects
+from campusmeter.plans.cloud.daily import cloud_allocated, largest_projects
 from campusmeter.plans.cloud.load import cloud_peak_vcpus, cloud_quota_breaches
 from campusmeter.plans.cloud.quarterly import activity_counts
 from campusmeter.plans.hpc.newer_cluster import hpc_committee_report
@@ -67,6 +67,14 @@ def test_a_running_machine_can_be_ranked_from_its_launch_day(spark, tmp_path):
     assert rows_of(from_launch, "day(report_date)") == [(4,), (5,)]
 
 
+def test_granted_quota_can_leave_out_disabled_projects_and_assume_a_missing_one(spark, tmp_path):
+    projects = [PROJECT | {"enabled": False}, PROJECT | {"id": "q", "enabled": True, "quota_vcpus": None}]
+    source = write_source(tmp_path, projects=projects)
+    strict = replace(FIVE_DAYS, disabled_quota_counts=False, missing_quota_vcpus=2)
+    assert rows_of(cloud_allocated(spark, source, settings=FIVE_DAYS), "unknown") == [(4,)] * 5
+    assert rows_of(cloud_allocated(spark, source, settings=strict), "unknown") == [(2,)] * 5
+
+
 def test_a_project_that_only_ran_through_a_quarter_can_be_counted_among_all(spark, tmp_path):
     source = write_source(tmp_path, instances=[machine(2, "2017-06-01", "2018-01-03")], projects=[PROJECT])
     tables = read_tables(spark, source, "instances", "projects", "user_accounts")
