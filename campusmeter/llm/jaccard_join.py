@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campusmeter.llm.arrays import changes, offsets_of, owners, ranges, row_sums
+from campusmeter.llm.bloom import sift
 from campusmeter.llm.frames import ROW_KEY, Carried, Columns, batch_builder, lists, map_batches, row_key, slabs
 from campusmeter.llm.rtree import CountTree
 from campusmeter.llm.shingles import COMMONNESS_CELLS, Sets, Similarity
@@ -68,12 +69,14 @@ def drop_near_duplicates(
     Of several rows with the same id and text, one stays, chosen by a hash of their other columns.
     """
     carried = Carried(docs)
-    members = _group(carried.rows, carried[doc_id], carried[text], similarity, TILE_SHINGLES)
+    members = materialise(_group(carried.rows, carried[doc_id], carried[text], similarity, TILE_SHINGLES))
+    keyed = carried.rows.withColumns(row_key(carried[doc_id], carried[text]))
+    contested, unique = sift(keyed, members.where("component_size > 1 OR n_shingles = 0"), ROW_KEY)
     firsts = members.where("id = first.id AND mark = first.mark").select(*ROW_KEY)
-    kept = carried.rows.withColumns(row_key(carried[doc_id], carried[text])).join(firsts, ROW_KEY, "left_semi")
     others = F.struct(*(name for name in carried.rows.columns if name != carried[text]))
-    twins = Window.partitionBy(*ROW_KEY).orderBy(F.xxhash64(others.cast("string")))
-    return carried.restore(kept.withColumn("turn", F.row_number().over(twins)).where("turn = 1"))
+    turn = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(F.xxhash64(others.cast("string"))))
+    winners = contested.withColumn("turn", turn).where("turn = 1").join(firsts.distinct(), ROW_KEY, "left_semi")
+    return carried.restore(winners.drop("turn").unionByName(unique))
 
 
 def _group(rows: DataFrame, doc_id: str, text: str, similarity: Similarity, tile_shingles: int) -> DataFrame:
@@ -160,7 +163,8 @@ def _candidate_sets(docs: DataFrame, members: DataFrame, similarity: Similarity,
     hopeful = counted.where("n_shingles > 0 AND shared >= least_shared")
     chosen = materialise(hopeful.groupBy("digest").agg(F.min("id").alias("id")).select("id"))
     schema = "digest binary, size long, least_shared long, signatures array<long>, shingles binary"
-    sets = map_batches(docs.join(chosen, "id", "left_semi"), describe, schema).where("size > 0")
+    possible, _ = sift(docs, chosen, ["id"])
+    sets = map_batches(possible.join(chosen, "id", "left_semi"), describe, schema).where("size > 0")
     return materialise(sets.withColumn("node", F.monotonically_increasing_id()))
 
 
