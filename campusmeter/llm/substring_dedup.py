@@ -32,6 +32,7 @@ from campusmeter.llm.arrays import (
     runs,
     scramble,
 )
+from campusmeter.llm.bloom import attach
 from campusmeter.llm.frames import (
     ROW_KEY,
     SLAB_BYTES,
@@ -107,12 +108,12 @@ def cut_repeats(
     source = carried[text]
     keyed = carried.rows.withColumns(row_key(carried[doc_id], source))
     spans = _repeated_spans(_regions(keyed, source, min_bytes), min_bytes, max_segments)
-    found = spans.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("found"))
+    found = materialise(spans.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("found")))
 
     def cut(slab: pa.RecordBatch) -> Columns:
         return _cut(Texts.of(slab[source]), slab["found"], spare, whole_characters)
 
-    result = with_computed(keyed.join(found, ROW_KEY, "left"), source, cut, _RESULT)
+    result = with_computed(attach(keyed, found, ROW_KEY), source, cut, _RESULT)
     return carried.restore(result, *column_names(_RESULT))
 
 
