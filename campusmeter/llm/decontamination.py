@@ -13,17 +13,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campusmeter.llm.arrays import changes, merge_spans, offsets_of, owners_at, ranges, window_hashes
+from campusmeter.llm.bloom import attach, filter_of, possible_members
 from campusmeter.llm.frames import ROW_KEY, Carried, Columns, lists, map_batches, row_key, slabs
 from campusmeter.llm.texts import ALPHANUMERIC, Texts, Words
 from campusmeter.llm.tiling import greedy_tiles
 from campusmeter.operators.joins import spread_join
 from campusmeter.sinks.scratch import materialise
 
-# The Bloom filter of the benchmark's seeds has this many 64-bit words, 16 MB, however large the benchmark is.
-_FILTER_WORDS = 1 << 21
-# Where in a seed the numbers of its two bits in a filter word lie.
-_BIT_SHIFTS = (32, 40)
-
 _TILES = "array<struct<item_word: long, doc_word: long, length: long>>"
 
 
@@ -67,7 +63,7 @@ def flag_contamination(
         "n_items": F.coalesce("leaks", F.lit(0)),
         **{name: F.col("worst")[name] for name in ("item_id", "coverage", "tiles")},
     }
-    return carried.restore(keyed.join(verdicts, ROW_KEY, "left").withColumns(added), *added)
+    return carried.restore(attach(keyed, verdicts, ROW_KEY).withColumns(added), *added)
 
 
 def drop_contaminated(
@@ -86,7 +82,8 @@ def _find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> Data
     described = map_batches(benchmark, describe, f"{id_field}, pattern array<long>, seeds array<long>")
     items = materialise(described.withColumn("item", F.monotonically_increasing_id()))
 
-    seed_filter = docs.sparkSession.sparkContext.broadcast(_seed_filter(items))
+    seeds = items.selectExpr("explode(seeds) AS seed")
+    seed_filter = docs.sparkSession.sparkContext.broadcast(filter_of(seeds, F.col("seed")))
     excerpt = partial(_take_excerpts, width=overlap.min_words, seed_filter=seed_filter)
     excerpts = materialise(
         map_batches(docs, excerpt, "id long, mark int, seeds array<long>, words array<long>, places array<long>")
@@ -118,23 +115,11 @@ def _describe_items(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[C
         }
 
 
-def _seed_filter(items: DataFrame) -> np.ndarray:
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in _BIT_SHIFTS)
-    words = items.selectExpr("explode(seeds) AS seed").groupBy(F.expr(f"seed & {_FILTER_WORDS - 1} AS word"))
-    filled = words.agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
-    table = np.zeros(_FILTER_WORDS, np.int64)
-    table[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return table
-
-
 def _take_excerpts(batches: Iterable[pa.RecordBatch], width: int, seed_filter: Broadcast) -> Iterator[Columns]:
     """The words of each document that lie in a possible seed, with their places. A 0 closes each stretch of them."""
     for slab in slabs(batches, "text"):
         words, hashes, seeds = _seeds(slab["text"], width)
-        stored = seed_filter.value[seeds & (_FILTER_WORDS - 1)]
-        hits = np.flatnonzero(stored)
-        for shift in _BIT_SHIFTS:
-            hits = hits[stored[hits] >> (seeds[hits] >> shift & 63) & 1 == 1]
+        hits = possible_members(seed_filter.value, seeds)
         hits = hits[hits + width <= words.offsets[owners_at(words.offsets, hits) + 1]]
         row = owners_at(words.offsets, hits)
         first_hits = np.flatnonzero(changes(row))
