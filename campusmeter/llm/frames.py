@@ -19,6 +19,9 @@ from campusmeter.llm.arrays import changes, offsets_of
 # Array work takes some tens of bytes of memory per byte of text, so it is done on this much text at a time.
 SLAB_BYTES = 1 << 20
 
+# Spark's setting for the size of the batches that it hands to Python.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # The columns of ``row_key``.
 ROW_KEY = ["id", "mark"]
 
@@ -92,7 +95,7 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields named columns."""
     build = batch_builder(schema)
-    return rows.mapInArrow(lambda batches: map(build, work(batches)), schema)
+    return _map_in_arrow(rows, lambda batches: map(build, work(batches)), schema)
 
 
 def with_computed(rows: DataFrame, text: str, compute: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
@@ -104,7 +107,18 @@ def with_computed(rows: DataFrame, text: str, compute: Callable[[pa.RecordBatch]
             added = build(compute(slab))
             yield pa.record_batch([*slab.columns, *added.columns], names=[*slab.schema.names, *added.schema.names])
 
-    return rows.mapInArrow(extend, StructType([*rows.schema, *StructType.fromDDL(schema)]))
+    return _map_in_arrow(rows, extend, StructType([*rows.schema, *StructType.fromDDL(schema)]))
+
+
+def _map_in_arrow(rows: DataFrame, work: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` on batches of two slabs. That becomes the session's batch size, unless it has chosen one.
+
+    Spark's default is 64 MB, of which every task keeps several copies outside the executor's heap.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, 2 * SLAB_BYTES)
+    return rows.mapInArrow(work, schema)
 
 
 def column_names(schema: str) -> list[str]:
