@@ -10,7 +10,7 @@ into 64 bits. So Spark can count events over the whole corpus, and each distinct
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campusmeter.llm.arrays import GOLDEN, offsets_of, owners, owners_at, row_sums, scramble
-from campusmeter.llm.frames import Columns, map_batches
+from campusmeter.llm.arrays import GOLDEN, changes, offsets_of, owners, owners_at, row_sums, scramble
 from campusmeter.llm.texts import Words
 
 # An event's lowest byte is the one to code, and the next six are its history. Beyond the first few,
@@ -44,6 +43,7 @@ _EVENTS_PER_STEP = 256
 _EVENTS_PER_LEARNER = 1 << 17
 _EVENTS_AT_ONCE = 4096
 _MEMO_BITS = 21
+_STRIPES = 64
 
 
 class Mixer(NamedTuple):
@@ -179,22 +179,14 @@ def _slots(events: np.ndarray, slot_bits: int) -> tuple[np.ndarray, np.ndarray,
 
 
 def _count_bits(events: DataFrame, slot_bits: int) -> np.ndarray:
-    """How many zeros and ones each slot has seen. Tasks sum into tables, which are merged in stripes."""
-    stripes = 64
-    stripe_size = (2 << slot_bits) // stripes
+    """How many zeros and ones each slot has seen. Each learner's events are summed, and then merged in stripes."""
+    stripe_size = (2 << slot_bits) // _STRIPES
 
-    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        table = None
-        for batch in batches:
-            table = np.zeros(2 << slot_bits, np.int64) if table is None else table
-            for start in range(0, len(batch), _EVENTS_AT_ONCE):
-                part = batch.slice(start, _EVENTS_AT_ONCE)
-                bits, _, slots = _slots(part["event"].to_numpy().view(np.uint64), slot_bits)
-                weights = np.repeat(part["count"].to_numpy(), 8 * len(_PREDICTORS))
-                np.add.at(table, (2 * slots + bits[:, None]).ravel(), weights)
-        for stripe, counts in enumerate(() if table is None else table.reshape(stripes, -1)):
-            used = np.flatnonzero(counts)
-            yield {"stripe": [stripe], "places": [used.astype(np.int32).tobytes()], "counts": [counts[used].tobytes()]}
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share = pa.Table.from_batches(list(batches))
+        sums = _sum_by_stripe(share["event"].to_numpy().view(np.uint64), share["count"].to_numpy(), slot_bits)
+        for stripe, (places, counts) in enumerate(sums):
+            yield pa.record_batch({"stripe": [stripe], "places": [places.tobytes()], "counts": [counts.tobytes()]})
 
     def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(stripe_size, np.int64)
@@ -204,14 +196,34 @@ def _count_bits(events: DataFrame, slot_bits: int) -> np.ndarray:
         zeros, ones = total.astype(np.float32).view(np.uint32).reshape(-1, 2).T >> 16
         yield pa.record_batch({"stripe": [key[0].as_py()], "counts": [(zeros << 16 | ones).tobytes()]})
 
-    tallies = map_batches(events, tally, "stripe long, places binary, counts binary")
+    tallies = events.groupBy("learner").applyInArrow(tally, "stripe long, places binary, counts binary")
     merged = tallies.groupBy("stripe").applyInArrow(merge, "stripe long, counts binary").toArrow()
-    table = np.zeros((stripes, stripe_size // 2), np.uint32)
+    table = np.zeros((_STRIPES, stripe_size // 2), np.uint32)
     for stripe, counts in zip(merged["stripe"].to_pylist(), merged["counts"]):
         table[stripe] = np.frombuffer(counts.as_buffer(), np.uint32)
     return table.ravel()
 
 
+def _sum_by_stripe(
+    events: np.ndarray, occurrences: np.ndarray, slot_bits: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each stripe of the counters, the places that some events touch and their totals, without a full table."""
+    # Each visit holds a counter's number above that of the event, so that sorting gathers a counter's events.
+    visits = np.empty((len(events), 8 * len(_PREDICTORS)), np.int64)
+    for start in range(0, len(events), _EVENTS_AT_ONCE):
+        bits, _, slots = _slots(events[start : start + _EVENTS_AT_ONCE], slot_bits)
+        visits[start : start + _EVENTS_AT_ONCE] = (2 * slots + bits[:, None]).reshape(-1, visits.shape[1]) << 32
+    visits |= np.arange(len(events))[:, None]
+    visits = visits.ravel()
+    visits.sort()
+
+    stripe_size = (2 << slot_bits) // _STRIPES
+    for stripe in np.split(visits, np.searchsorted(visits, np.arange(1, _STRIPES) * stripe_size << 32)):
+        firsts = np.flatnonzero(changes(stripe >> 32))
+        totals = row_sums(occurrences[stripe & 0xFFFFFFFF], np.append(firsts, len(stripe)))
+        yield ((stripe[firsts] >> 32) % stripe_size).astype(np.int32), totals
+
+
 def _predict(model: Mixer, events: np.ndarray, *, unseen: bool = False) -> _Prediction:
     """The log-odds of a 1 for each bit. ``unseen`` takes the bit itself out of the counts, as if it were new."""
     bits, partial, slots = _slots(events, len(model.counts).bit_length() - 1)

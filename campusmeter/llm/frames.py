@@ -58,11 +58,11 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def slabs(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """The rows in slices of about ``SLAB_BYTES`` of one column. A row is never split, however long."""
+def slabs(batches: Iterable[pa.RecordBatch], text: str, size: int = SLAB_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows in slices of about ``size`` bytes of one column. A row is never split, however long."""
     for batch in batches:
         filled = offsets_of(pc.binary_length(batch[text]).fill_null(0).to_numpy())
-        cuts = [*np.flatnonzero(changes(filled[:-1] // SLAB_BYTES)).tolist(), len(batch)]
+        cuts = [*np.flatnonzero(changes(filled[:-1] // size)).tolist(), len(batch)]
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
 
@@ -114,11 +114,18 @@ def _map_in_arrow(rows: DataFrame, work: Callable, schema: StructType | str) ->
     """``mapInArrow`` on batches of two slabs. That becomes the session's batch size, unless it has chosen one.
 
     Spark's default is 64 MB, of which every task keeps several copies outside the executor's heap.
+    Workers are reused, so what a task leaves with Arrow's and numpy's allocators is handed back.
     """
+
+    def work_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
     settings = rows.sparkSession.conf
     if settings.get(BATCH_BYTES_SETTING, None) is None:
         settings.set(BATCH_BYTES_SETTING, 2 * SLAB_BYTES)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(work_and_release, schema)
 
 
 def column_names(schema: str) -> list[str]:

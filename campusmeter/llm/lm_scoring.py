@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 
 from campusmeter.llm.arrays import offsets_of, row_sums
 from campusmeter.llm.context_mixing import Coder, Mixer, events_of, fit_mixer
-from campusmeter.llm.frames import Carried, Columns, lists, map_batches, slabs
+from campusmeter.llm.frames import SLAB_BYTES, Carried, Columns, lists, map_batches, slabs
 from campusmeter.llm.texts import NON_BLANK, Texts, Words, as_bytes, numbered
 from campusmeter.operators.joins import spread_join
 from campusmeter.sinks.scratch import materialise
 
 # A task sums its counts until this many rows have gathered, and then hands them on.
-_PENDING_ROWS = 1 << 21
+_PENDING_ROWS = 1 << 20
+
+# Scoring keeps several 64-bit values for every byte, so it takes less text at a time than other work does.
+_SCORED_BYTES = SLAB_BYTES // 4
 
 _PARTIAL_SCORES = (
     "doc_id long, n_words long, n_common long, log_counts double, rare array<binary>, bits double, n_bytes long"
@@ -84,7 +87,7 @@ def score_documents(
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         coder = Coder(Mixer(*mixer.value))
         known = dict(zip(as_bytes(common.value["word"]), common.value["count"].to_numpy().tolist()))
-        for slab in slabs(batches, "text"):
+        for slab in slabs(batches, "text", _SCORED_BYTES):
             words = _words(slab)
             numbers, vocabulary = numbered(words.spellings)
             counts = np.fromiter(map(known.get, as_bytes(vocabulary), repeat(0)), np.int64, len(vocabulary))
