@@ -1,24 +1,25 @@
 """A byte-level language model by logistic context mixing (Mahoney, "Adaptive weighing of context models", 2005).
 
-A byte is coded as eight bits. For each bit, several contexts of different lengths are hashed to
+A byte is coded as eight bits. For each bit, several contexts of different lengths give exact
 counts of the zeros and ones that followed them. Their log-odds are mixed by a set of weights that a
 gate chooses, and an adaptive map then refines the result.
 
 Everything about a byte depends only on its *event*: the byte and the context it may see, packed
 into 64 bits. So Spark can count events over the whole corpus, and each distinct one is worked out once.
+The counts are a Spark table that grows with the corpus. A task is sent only the contexts of its own events.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campusmeter.llm.arrays import GOLDEN, changes, offsets_of, owners, owners_at, row_sums, scramble
+from campusmeter.llm.arrays import GOLDEN, offsets_of, owners, owners_at, row_sums, scramble
 from campusmeter.llm.texts import Words
 
 # An event's lowest byte is the one to code, and the next six are its history. Beyond the first few,
@@ -29,6 +30,12 @@ _ACROSS_WORDS = 3
 # Each predictor's bytes of history, and whether it sees the alphabet.
 _PREDICTORS = ((1, False), (2, True), (3, True), (4, True), (6, False))
 
+# A context is the part of an event that a predictor sees, with the predictor's number in place of the byte to code.
+_CONTEXT_MASKS = np.array([256 ** (order + 1) - 256 | 255 * sees << 56 for order, sees in _PREDICTORS], np.uint64)
+
+# Events that agree in these four bytes of history go to one share, so that the longer contexts are sent only once.
+_SHARE_MASK = 0xFFFFFFFF00
+
 # The gate is the bit's number and how often each of the last two contexts was seen, in these steps.
 _EVIDENCE_STEPS = (1, 2, 4, 16, 128)
 _GATES = 8 * (len(_EVIDENCE_STEPS) + 1) ** 2
@@ -40,25 +47,23 @@ _KNOTS = 2 * _MAX_LOG_ODDS + 2
 _PRIOR_COUNT = np.float32(0.2)
 _LEARNING_RATE = 0.06
 _EVENTS_PER_STEP = 256
-_EVENTS_PER_LEARNER = 1 << 17
+_EVENTS_PER_SHARE = 1 << 17
 _EVENTS_AT_ONCE = 4096
 _MEMO_BITS = 21
-_STRIPES = 64
 
 
 class Mixer(NamedTuple):
-    """A trained model. A slot of ``counts`` holds its zeros and its ones as the top halves of two 32-bit floats."""
+    """What turns the counts of a bit's contexts into its probability: gated weights and the refining map."""
 
-    counts: np.ndarray
     weights: np.ndarray
     refinements: np.ndarray
 
     @classmethod
-    def untrained(cls, counts: np.ndarray) -> Mixer:
+    def untrained(cls) -> Mixer:
         """With equal weights for the predictors, no bias and no refinement."""
         weights = np.zeros((_GATES, len(_PREDICTORS) + 1), np.float32)
         weights[:, :-1] = 1 / len(_PREDICTORS)
-        return cls(counts, weights, np.zeros(256 * _KNOTS, np.float32))
+        return cls(weights, np.zeros(256 * _KNOTS, np.float32))
 
 
 class _Prediction(NamedTuple):
@@ -108,39 +113,58 @@ def _alphabets(stream: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.append(0, highest % 251).astype(np.uint8), lasting)
 
 
-def fit_mixer(events: DataFrame, slot_bits: int) -> Mixer:
-    """Train on a table of each distinct ``event`` with its ``count``.
+def count_contexts(events: DataFrame) -> DataFrame:
+    """Every ``context`` in a table of each distinct ``event`` with its ``count``, and its ``followers``.
+
+    A follower is a byte that came next, with the number of times above it. A context has at most 256.
+    """
+    followed = events.select(_contexts(), F.col("event").bitwiseAND(255).alias("byte"), "count")
+    totals = followed.groupBy("context", "byte").agg(F.sum("count").alias("count"))
+    return totals.groupBy("context").agg(F.expr("collect_list(shiftleft(count, 8) | byte) AS followers"))
+
+
+def fit_mixer(events: DataFrame, contexts: DataFrame) -> Mixer:
+    """Train on a table of each distinct ``event`` with its ``count``, and on that table's ``count_contexts``.
 
-    The predictors' counts are summed over all events. The weights and the refining map are then
-    learned online: the events are dealt to learners, each of which predicts and corrects its way
-    through its share in a fixed order, and their results are averaged. The model does not depend on
-    how the corpus is partitioned.
+    The weights and the refining map are learned online: the events are dealt to learners, each of
+    which predicts and corrects its way through its share in a fixed order, and their results are
+    averaged. The model does not depend on how the corpus is partitioned.
     """
-    learners = max(-(-events.count() // _EVENTS_PER_LEARNER), 1)
-    dealt = events.withColumn("learner", F.pmod(F.xxhash64("event"), F.lit(learners))).repartition(learners, "learner")
-    counts = _count_bits(dealt, slot_bits)
-    shared = events.sparkSession.sparkContext.broadcast(counts)
 
-    def learn(share: pa.Table) -> pa.Table:
-        learned = _learn_online(shared.value, share["event"].to_numpy().view(np.uint64), share["count"].to_numpy())
+    def learn(share: pa.Table, counts: np.ndarray) -> pa.Table:
+        learned = _learn_online(counts, share["event"].to_numpy().view(np.uint64), share["count"].to_numpy())
         values = np.append(learned.weights, learned.refinements).astype(float)
         return pa.table({"position": np.arange(len(values)), "value": values})
 
-    proposals = dealt.groupBy("learner").applyInArrow(learn, "position long, value double")
+    proposals = _map_shares(events, contexts, learn, "position long, value double")
     averages = proposals.groupBy("position").agg(F.avg("value").alias("value")).toArrow().sort_by("position")
-    shared.destroy()
-    model = Mixer.untrained(counts)
+    model = Mixer.untrained()
     if not len(averages):
         return model
     weights, refinements = np.split(averages["value"].to_numpy().astype(np.float32), [model.weights.size])
-    return Mixer(counts, weights.reshape(model.weights.shape), refinements)
+    return Mixer(weights.reshape(model.weights.shape), refinements)
+
+
+def event_bits(events: DataFrame, contexts: DataFrame, model: Mixer) -> DataFrame:
+    """Each ``event`` with the ``bits`` that the model needs for it. The events are read several times."""
+
+    def code(share: pa.Table, counts: np.ndarray) -> pa.Table:
+        own, needed = share["event"].to_numpy().view(np.uint64), np.empty(len(share), np.float32)
+        for start in range(0, len(own), _EVENTS_AT_ONCE):
+            some = slice(start, start + _EVENTS_AT_ONCE)
+            made = _predict(model, own[some], counts[some])
+            nats = np.log1p(np.exp(np.where(made.bits, -made.refined, made.refined)))
+            needed[some] = nats.reshape(-1, 8).sum(axis=1) / np.log(2)
+        return pa.table({"event": share["event"], "bits": needed})
+
+    return _map_shares(events.select("event"), contexts, code, "event long, bits float")
 
 
 class Coder:
-    """The bits that a model needs for each event, remembering the events it has met in a table of fixed size."""
+    """Looks events up in a sorted table of their bits, remembering those it has met. An event not in it gets NaN."""
 
-    def __init__(self, model: Mixer):
-        self._model = model
+    def __init__(self, events: np.ndarray, bits: np.ndarray):
+        self._listed, self._listed_bits = events, bits
         self._events, self._bits = np.zeros(1 << _MEMO_BITS, np.uint64), np.zeros(1 << _MEMO_BITS, np.float32)
         # Event 0 belongs in the first place, which must not look as if it already held it.
         self._events[0] = 1
@@ -148,14 +172,11 @@ class Coder:
     def bits(self, events: np.ndarray) -> np.ndarray:
         places = self._places(events)
         bits, missed = self._bits[places], np.flatnonzero(self._events[places] != events)
-        encoded = pa.array(events[missed]).dictionary_encode()
-        new = encoded.dictionary.to_numpy()
-        needed = np.empty(len(new), np.float32)
-        for start in range(0, len(new), _EVENTS_AT_ONCE):
-            made = _predict(self._model, new[start : start + _EVENTS_AT_ONCE])
-            nats = np.log1p(np.exp(np.where(made.bits, -made.refined, made.refined)))
-            needed[start : start + _EVENTS_AT_ONCE] = nats.reshape(-1, 8).sum(axis=1) / np.log(2)
-        bits[missed] = needed[encoded.indices.to_numpy()]
+        new, number = np.unique(events[missed], return_inverse=True)
+        first, end = (np.searchsorted(self._listed, new.view(np.int64), side) for side in ("left", "right"))
+        needed = np.full(len(new), np.nan, np.float32)
+        needed[first < end] = self._listed_bits[first[first < end]]
+        bits[missed] = needed[number]
         places = self._places(new)
         self._events[places] = new
         stored = self._events[places] == new
@@ -167,68 +188,60 @@ class Coder:
         return (events * GOLDEN >> np.uint64(64 - _MEMO_BITS)).view(np.int64)
 
 
-def _slots(events: np.ndarray, slot_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each bit of the events: its value, the bits of its byte before it behind a 1, and each predictor's slot."""
-    so_far = (events & np.uint64(255) | np.uint64(256))[:, None] >> np.arange(7, -1, -1, dtype=np.uint64)
-    partial = so_far >> np.uint64(1)
-    masks = np.array([256 ** (order + 1) - 256 | 255 * alphabet << 56 for order, alphabet in _PREDICTORS], np.uint64)
-    contexts = scramble(events[:, None] & masks | np.arange(1, len(masks) + 1, dtype=np.uint64))
-    slots = contexts[:, None, :] + partial[:, :, None] * GOLDEN >> np.uint64(64 - slot_bits)
-    bits = (so_far & np.uint64(1)).astype(bool)
-    return bits.ravel(), partial.view(np.int64).ravel(), slots.view(np.int64).reshape(-1, len(_PREDICTORS))
-
-
-def _count_bits(events: DataFrame, slot_bits: int) -> np.ndarray:
-    """How many zeros and ones each slot has seen. Each learner's events are summed, and then merged in stripes."""
-    stripe_size = (2 << slot_bits) // _STRIPES
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        share = pa.Table.from_batches(list(batches))
-        sums = _sum_by_stripe(share["event"].to_numpy().view(np.uint64), share["count"].to_numpy(), slot_bits)
-        for stripe, (places, counts) in enumerate(sums):
-            yield pa.record_batch({"stripe": [stripe], "places": [places.tobytes()], "counts": [counts.tobytes()]})
-
-    def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(stripe_size, np.int64)
-        for batch in batches:
-            for places, counts in zip(batch["places"], batch["counts"]):
-                total[np.frombuffer(places.as_buffer(), np.int32)] += np.frombuffer(counts.as_buffer(), np.int64)
-        zeros, ones = total.astype(np.float32).view(np.uint32).reshape(-1, 2).T >> 16
-        yield pa.record_batch({"stripe": [key[0].as_py()], "counts": [(zeros << 16 | ones).tobytes()]})
-
-    tallies = events.groupBy("learner").applyInArrow(tally, "stripe long, places binary, counts binary")
-    merged = tallies.groupBy("stripe").applyInArrow(merge, "stripe long, counts binary").toArrow()
-    table = np.zeros((_STRIPES, stripe_size // 2), np.uint32)
-    for stripe, counts in zip(merged["stripe"].to_pylist(), merged["counts"]):
-        table[stripe] = np.frombuffer(counts.as_buffer(), np.uint32)
-    return table.ravel()
-
-
-def _sum_by_stripe(
-    events: np.ndarray, occurrences: np.ndarray, slot_bits: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each stripe of the counters, the places that some events touch and their totals, without a full table."""
-    # Each visit holds a counter's number above that of the event, so that sorting gathers a counter's events.
-    visits = np.empty((len(events), 8 * len(_PREDICTORS)), np.int64)
-    for start in range(0, len(events), _EVENTS_AT_ONCE):
-        bits, _, slots = _slots(events[start : start + _EVENTS_AT_ONCE], slot_bits)
-        visits[start : start + _EVENTS_AT_ONCE] = (2 * slots + bits[:, None]).reshape(-1, visits.shape[1]) << 32
-    visits |= np.arange(len(events))[:, None]
-    visits = visits.ravel()
-    visits.sort()
-
-    stripe_size = (2 << slot_bits) // _STRIPES
-    for stripe in np.split(visits, np.searchsorted(visits, np.arange(1, _STRIPES) * stripe_size << 32)):
-        firsts = np.flatnonzero(changes(stripe >> 32))
-        totals = row_sums(occurrences[stripe & 0xFFFFFFFF], np.append(firsts, len(stripe)))
-        yield ((stripe[firsts] >> 32) % stripe_size).astype(np.int32), totals
-
-
-def _predict(model: Mixer, events: np.ndarray, *, unseen: bool = False) -> _Prediction:
+def _contexts() -> Column:
+    """A row for each predictor's ``context`` of the ``event``."""
+    masks = enumerate(_CONTEXT_MASKS.view(np.int64).tolist())
+    return F.explode(F.array(*(F.col("event").bitwiseAND(mask) + number for number, mask in masks))).alias("context")
+
+
+def _map_shares(
+    events: DataFrame, contexts: DataFrame, work: Callable[[pa.Table, np.ndarray], pa.Table], schema: str
+) -> DataFrame:
+    """Deal the events into shares, and apply ``work`` to each share and its ``_bit_counts``."""
+    shares = max(-(-events.count() // _EVENTS_PER_SHARE), 1)
+    dealt = events.withColumn("share", F.pmod(F.xxhash64(F.col("event").bitwiseAND(_SHARE_MASK)), F.lit(shares)))
+    fetched = dealt.select(_contexts(), "share").distinct().join(contexts, "context")
+
+    def work_and_release(share: pa.Table, known: pa.Table) -> pa.Table:
+        result = work(share, _bit_counts(share["event"].to_numpy().view(np.uint64), known))
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+        return result
+
+    together = dealt.groupBy("share").cogroup(fetched.toDF(*fetched.columns).groupBy("share"))
+    return together.applyInArrow(work_and_release, schema)
+
+
+def _bit_counts(events: np.ndarray, contexts: pa.Table) -> np.ndarray:
+    """By event, bit and predictor: the zeros and the ones that followed the context and the byte's earlier bits."""
+    counts = np.zeros((len(events), 8, len(_PREDICTORS), 2), np.float32)
+    for number, mask in enumerate(_CONTEXT_MASKS):
+        own = contexts.filter(contexts["context"].to_numpy() & 255 == number)
+        listed = own["followers"].combine_chunks()
+        followers, holders = listed.flatten().to_numpy(), listed.value_parent_indices().to_numpy()
+        seen = own["context"].to_numpy().view(np.uint64)[holders] & mask | (followers & 255).view(np.uint64)
+        order = np.argsort(seen)
+        seen, before = seen[order], offsets_of(followers[order] >> 8)
+
+        # The bytes that begin alike are a range of the sorted followers, which each further bit divides in two.
+        asked, place = np.unique(events & (mask | np.uint64(255)), return_inverse=True)
+        low = before[np.searchsorted(seen, asked & mask)]
+        high = before[np.searchsorted(seen, asked | np.uint64(255), "right")]
+        halves = np.empty((len(asked), 8, 2), np.float32)
+        for bit, shift in enumerate(np.arange(7, -1, -1, dtype=np.uint64)):
+            middle = before[np.searchsorted(seen, (asked >> shift | np.uint64(1)) << shift)]
+            halves[:, bit, 0], halves[:, bit, 1] = middle - low, high - middle
+            is_one = asked >> shift & np.uint64(1)
+            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+        counts[:, :, number] = halves[place]
+    return counts
+
+
+def _predict(model: Mixer, events: np.ndarray, counts: np.ndarray, *, unseen: bool = False) -> _Prediction:
     """The log-odds of a 1 for each bit. ``unseen`` takes the bit itself out of the counts, as if it were new."""
-    bits, partial, slots = _slots(events, len(model.counts).bit_length() - 1)
-    counts = model.counts.take(slots)
-    zeros, ones = (counts & 0xFFFF0000).view(np.float32), (counts << 16).view(np.float32)
+    so_far = ((events.view(np.int64) & 255 | 256)[:, None] >> np.arange(7, -1, -1)).ravel()
+    bits, partial = (so_far & 1).astype(bool), so_far >> 1
+    zeros, ones = np.moveaxis(counts.reshape(-1, len(_PREDICTORS), 2), -1, 0)
     if unseen:
         zeros, ones = zeros - ~bits[:, None], ones - bits[:, None]
     inputs = np.ones((len(bits), len(_PREDICTORS) + 1), np.float32)
@@ -248,7 +261,7 @@ def _predict(model: Mixer, events: np.ndarray, *, unseen: bool = False) -> _Pred
 
 def _learn_online(counts: np.ndarray, events: np.ndarray, occurrences: np.ndarray) -> Mixer:
     """One pass of gradient descent on the coding cost, with a step size that adapts to each parameter."""
-    model = Mixer.untrained(counts)
+    model = Mixer.untrained()
     weights, width = model.weights.ravel(), model.weights.shape[1]
     weight_history, refinement_history = np.ones(len(weights)), np.ones(len(model.refinements))
 
@@ -260,7 +273,7 @@ def _learn_online(counts: np.ndarray, events: np.ndarray, occurrences: np.ndarra
     order = np.argsort(scramble(events))
     for start in range(0, len(order), _EVENTS_PER_STEP):
         step = order[start : start + _EVENTS_PER_STEP]
-        made, times = _predict(model, events[step], unseen=True), np.repeat(occurrences[step], 8)
+        made, times = _predict(model, events[step], counts[step], unseen=True), np.repeat(occurrences[step], 8)
         error = times * (made.bits - 1 / (1 + np.exp(-made.mixed)))
         descend(weights, weight_history, made.gates[:, None] * width + np.arange(width), error[:, None] * made.inputs)
         error = times * (made.bits - 1 / (1 + np.exp(-made.refined)))

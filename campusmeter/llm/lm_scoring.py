@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campusmeter.llm.arrays import offsets_of, row_sums
-from campusmeter.llm.context_mixing import Coder, Mixer, events_of, fit_mixer
+from campusmeter.llm.context_mixing import Coder, Mixer, count_contexts, event_bits, events_of, fit_mixer
 from campusmeter.llm.frames import SLAB_BYTES, Carried, Columns, lists, map_batches, slabs
 from campusmeter.llm.texts import NON_BLANK, Texts, Words, as_bytes, numbered
 from campusmeter.operators.joins import spread_join
@@ -27,30 +27,34 @@ _PENDING_ROWS = 1 << 20
 _SCORED_BYTES = SLAB_BYTES // 4
 
 _PARTIAL_SCORES = (
-    "doc_id long, n_words long, n_common long, log_counts double, rare array<binary>, bits double, n_bytes long"
+    "doc_id long, n_words long, n_common long, log_counts double, rare array<binary>, "
+    "bits double, rare_events array<long>, n_bytes long"
 )
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``vocabulary`` is a table of every ``word`` with its ``count``. Totals include one end token per document."""
+    """Tables of every ``event`` and every ``word`` with its ``count``, and of every context with its followers.
+
+    Totals include one end token per document.
+    """
 
     mixer: Mixer
+    contexts: DataFrame
+    events: DataFrame
     vocabulary: DataFrame
     documents: int
     tokens: int
     distinct_tokens: int
 
 
-def train_language_model(docs: DataFrame, *, slot_bits: int = 23, text: str = "text") -> LanguageModel:
-    """Learn from every whole text, in one scan. The mixer hashes its contexts into ``2 ** slot_bits`` slots.
+def train_language_model(docs: DataFrame, *, text: str = "text") -> LanguageModel:
+    """Learn from every whole text, in one scan. Every word and every context keeps exact counts of its own.
 
     Words are runs without ASCII white space, A-Z in lower case, and an end token closes each text. A
     null text is empty, repeated rows count each time, and other columns are ignored. An empty table
     gives a model that knows no token and needs eight bits for every byte.
     """
-    if not 8 <= slot_bits <= 26:
-        raise ValueError("slot_bits must be between 8 and 26")
     carried = Carried(docs)
     texts = carried.rows.selectExpr(f"{carried[text]} AS text")
     tallies = map_batches(texts, _tally, "word binary, event long, count long")
@@ -58,13 +62,20 @@ def train_language_model(docs: DataFrame, *, slot_bits: int = 23, text: str = "t
     # The row with neither a word nor an event counts the end tokens.
     tokens = counts.where("event IS NULL")
     totals = tokens.selectExpr("sum(if(word IS NULL, count, 0))", "sum(count)", "count(*)").first()
-    mixer = fit_mixer(counts.where("event IS NOT NULL").select("event", "count"), slot_bits)
+    events = counts.where("event IS NOT NULL").select("event", "count")
+    contexts = materialise(count_contexts(events))
     vocabulary = tokens.where("word IS NOT NULL").select("word", "count")
-    return LanguageModel(mixer, vocabulary, *(total or 0 for total in totals))
+    return LanguageModel(fit_mixer(events, contexts), contexts, events, vocabulary, *(total or 0 for total in totals))
 
 
 def score_documents(
-    docs: DataFrame, model: LanguageModel, *, common_words: int = 1 << 21, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    model: LanguageModel,
+    *,
+    common_words: int = 1 << 21,
+    common_events: int = 1 << 21,
+    doc_id: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """For every row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``bits_per_byte``.
 
@@ -75,6 +86,8 @@ def score_documents(
 
     Short words that make up at least one in ``common_words`` training tokens, which cannot be more
     than that many, are broadcast. The counts of all others are fetched by a join, so none is left out.
+    Likewise the bits of at most ``common_events`` of the most frequent bytes in context are broadcast,
+    and those of all others, seen in training or not, are worked out by a join. Neither changes a score.
 
     A null or empty text is just the end token, and a long one is scored whole. Rows are scored alone,
     whether their ids are null, equal or distinct. An empty table gives none. Other columns are ignored.
@@ -82,10 +95,10 @@ def score_documents(
     carried, context = Carried(docs), docs.sparkSession.sparkContext
     is_common = (F.col("count") >= -(-model.tokens // common_words)) & (F.length("word") <= 32)
     common = context.broadcast(model.vocabulary.where(is_common).toArrow())
-    mixer = context.broadcast(tuple(model.mixer))
+    common_bits = context.broadcast(_common_bits(model, common_events))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        coder = Coder(Mixer(*mixer.value))
+        coder = Coder(*common_bits.value)
         known = dict(zip(as_bytes(common.value["word"]), common.value["count"].to_numpy().tolist()))
         for slab in slabs(batches, "text", _SCORED_BYTES):
             words = _words(slab)
@@ -94,13 +107,17 @@ def score_documents(
             rare = (counts == 0)[numbers]
             n_rare = row_sums(rare, words.offsets)
             events, offsets = events_of(words)
+            bits = coder.bits(events)
+            unlisted = np.flatnonzero(np.isnan(bits))
+            bits[unlisted] = 0
             yield {
                 "doc_id": slab["doc_id"],
                 "n_words": words.counts,
                 "n_common": words.counts - n_rare,
                 "log_counts": row_sums(np.log10(counts + 1)[numbers], words.offsets, np.float64),
                 "rare": lists(vocabulary.take(numbers[rare]), offsets_of(n_rare)),
-                "bits": row_sums(coder.bits(events), offsets, np.float64),
+                "bits": row_sums(bits, offsets, np.float64),
+                "rare_events": lists(events[unlisted].view(np.int64), np.searchsorted(unlisted, offsets)),
                 "n_bytes": np.diff(offsets),
             }
 
@@ -108,19 +125,32 @@ def score_documents(
     partial = materialise(map_batches(texts, score, _PARTIAL_SCORES).withColumn("row", F.monotonically_increasing_id()))
     fetched = spread_join(partial.select("row", F.explode("rare").alias("word")), model.vocabulary, "word", "inner")
     rest = fetched.groupBy("row").agg(F.expr("count(*) AS n_rare"), F.expr("sum(log10(count + 1)) AS log_rare"))
+    rare_events = partial.select("row", F.explode("rare_events").alias("event"))
+    coded = materialise(event_bits(materialise(rare_events.select("event").distinct()), model.contexts, model.mixer))
+    rare_bits = spread_join(rare_events, coded, "event", "inner").groupBy("row").agg(F.expr("sum(bits) AS rare_bits"))
 
+    all_bits = F.col("bits") + F.coalesce("rare_bits", F.lit(0.0))
     n_tokens = F.col("n_words") + 1
     numerators = F.col("log_counts") + F.coalesce("log_rare", F.lit(0.0)) + log10(model.documents + 1)
-    return partial.join(rest, "row", "left").select(
+    return partial.join(rest, "row", "left").join(rare_bits, "row", "left").select(
         "doc_id",
         n_tokens.alias("n_tokens"),
         (F.col("n_common") + F.coalesce("n_rare", F.lit(0)) + int(model.documents > 0)).alias("n_known"),
         (numerators - n_tokens * log10(model.tokens + model.distinct_tokens + 1)).alias("base_score"),
-        (-F.col("bits") * log10(2)).alias("score"),
-        (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
+        (-all_bits * log10(2)).alias("score"),
+        (all_bits / F.col("n_bytes")).alias("bits_per_byte"),
     )
 
 
+def _common_bits(model: LanguageModel, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``most`` of the most frequent training events, in order, and their bits. Ties are all in or all out."""
+    tied = model.events.groupBy("count").agg(F.expr("count(*) AS events")).toArrow().sort_by([("count", "descending")])
+    too_rare = tied["count"].to_numpy()[np.cumsum(tied["events"].to_numpy()) > most].max(initial=0)
+    common = model.events.where(F.col("count") > int(too_rare))
+    coded = event_bits(common, model.contexts, model.mixer).toArrow().sort_by("event")
+    return coded["event"].to_numpy(), coded["bits"].to_numpy()
+
+
 def _words(slab: pa.RecordBatch) -> Words:
     return Words.of(Texts.of(slab["text"]).lower(), NON_BLANK)
 

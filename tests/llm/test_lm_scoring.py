@@ -1,7 +1,8 @@
 """Scoring: the baseline against counting by hand, and the mixer on held-out text."""
 
 from collections import Counter
-from math import log10
+from dataclasses import replace
+from math import exp, log, log2, log10
 from random import Random
 from zlib import crc32
 
@@ -9,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from campusmeter.llm.context_mixing import Coder, Mixer, events_of
+from campusmeter.llm.context_mixing import Mixer, event_bits, events_of
 from campusmeter.llm.lm_scoring import score_documents, train_language_model
 from campusmeter.llm.queries import language_model_scores
 from campusmeter.llm.texts import NON_BLANK, Texts, Words
@@ -39,6 +40,19 @@ def events(*texts: str) -> np.ndarray:
     return events_of(Words.of(Texts.of(pa.array(texts)).lower(), NON_BLANK))[0]
 
 
+def bits_of(spark, model, asked: np.ndarray) -> np.ndarray:
+    distinct = spark.createDataFrame(pa.table({"event": np.unique(asked.view(np.int64))}))
+    coded = event_bits(distinct, model.contexts, model.mixer).toArrow().sort_by("event")
+    return coded["bits"].to_numpy()[np.searchsorted(coded["event"].to_numpy(), asked.view(np.int64))]
+
+
+def bit_contexts(event: int) -> list[tuple[str, list[tuple]]]:
+    """Each bit of an event's byte, with all that each of the five predictors sees of it."""
+    spelt, byte = event.to_bytes(8, "big"), f"{event & 255:08b}"
+    seen = [spelt[6:7], *(spelt[:1] + spelt[7 - order : 7] for order in (2, 3, 4)), spelt[1:7]]
+    return [(byte[place], [(context, byte[:place]) for context in seen]) for place in range(8)]
+
+
 @pytest.fixture(scope="module")
 def training():
     return sample_documents()[:150] + [row for row in odd_documents() if row[0] != 904]
@@ -46,7 +60,7 @@ def training():
 
 @pytest.fixture(scope="module")
 def model(spark, training):
-    return train_language_model(documents(spark, training, "event"), slot_bits=20)
+    return train_language_model(documents(spark, training, "event"))
 
 
 def test_rare_and_common_words_both_count_in_odd_rows(spark, model, training):
@@ -68,22 +82,55 @@ def test_the_alphabet_follows_the_highest_character_already_coded_in_the_same_te
     assert (events("aéüé", "b") >> np.uint64(56)).tolist() == [0, 0, 0, e_acute, e_acute, *[u_umlaut] * 4, 0, 0, 0]
 
 
-def test_the_next_bytes_probabilities_add_up_to_one(model):
-    for history in events(sample_documents()[0][1])[:40] >> np.uint64(8) << np.uint64(8):
-        bits = Coder(model.mixer).bits(history + np.arange(256, dtype=np.uint64))
+@pytest.mark.parametrize("common_events", [0, 1000, 1 << 21])
+def test_every_context_has_counts_of_its_own_however_few_events_are_broadcast(spark, model, training, common_events):
+    # The last text is made up, so that training has seen almost none of its contexts.
+    rows = [(1, training[0][1][:300]), (2, sample_documents()[160][1][:300]), (3, ""), (4, "qzx7#kj ЖЩЮ \0\0~^ " * 3)]
+    coded = [[bit for event in events(text).tolist() for bit in bit_contexts(event)] for _, text in rows]
+    needed, counts = {context for own in coded for _, contexts in own for context in contexts}, Counter()
+    for event, times in Counter(events(*(text for _, text in training)).tolist()).items():
+        for bit, contexts in bit_contexts(event):
+            for context in needed.intersection(contexts):
+                counts[context, bit] += times
+
+    def by_hand(bit: str, contexts: list[tuple]) -> float:
+        log_odds = sum(log((counts[context, "1"] + 0.2) / (counts[context, "0"] + 0.2)) for context in contexts) / 5
+        return log2(1 + exp(-log_odds if bit == "1" else log_odds))
+
+    expected = [(pytest.approx(8 * sum(by_hand(*bit) for bit in own) / len(own), rel=1e-5),) for own in coded]
+    evenly_mixed = replace(model, mixer=Mixer.untrained())
+    scores = score_documents(documents(spark, rows), evenly_mixed, common_events=common_events)
+    assert [row[1:] for row in rows_of(scores, "doc_id", "bits_per_byte")] == expected
+
+
+def test_unseen_contexts_borrow_no_counts(spark, model):
+    # Made-up texts that differ only in the order of three characters, none of which training has seen.
+    texts = [f"\1\1\1\1\1\1{middle}\1" for middle in ("\2\3\4", "\4\3\2", "\3\2\4")]
+    scores = rows_of(score_documents(documents(spark, list(enumerate(texts))), model), "score")
+    assert scores == [(pytest.approx(scores[0][0]),)] * 3
+
+
+def test_the_next_bytes_probabilities_add_up_to_one(spark, model):
+    histories = events(sample_documents()[0][1])[:40] >> np.uint64(8) << np.uint64(8)
+    for bits in bits_of(spark, model, histories[:, None] + np.arange(256, dtype=np.uint64)):
         assert np.exp2(-bits.astype(float)).sum() == pytest.approx(1, abs=1e-4)
 
 
-def test_learning_helps_on_held_out_text_and_scrambled_text_costs_more(model):
+def test_learning_helps_on_held_out_text(spark, model):
+    held_out = events(*(text for _, text in sample_documents()[150:]))
+    learned = bits_of(spark, model, held_out).mean()
+    assert learned < 0.95 * bits_of(spark, replace(model, mixer=Mixer.untrained()), held_out).mean()
+
+
+def test_scrambled_text_costs_more(spark, model):
     texts = [text for _, text in sample_documents()[150:]]
+    # The scrambled texts are made up for the test.
     scrambled = ["".join(Random(1).sample(text, len(text))) for text in texts]
-    learned = Coder(model.mixer).bits(events(*texts)).mean()
-    assert learned < 0.95 * Coder(Mixer.untrained(model.mixer.counts)).bits(events(*texts)).mean()
-    assert learned < 0.5 * Coder(model.mixer).bits(events(*scrambled)).mean()
+    assert bits_of(spark, model, events(*texts)).mean() < 0.5 * bits_of(spark, model, events(*scrambled)).mean()
 
 
 def test_empty_tables(spark):
-    untrained = train_language_model(documents(spark, []), slot_bits=10)
+    untrained = train_language_model(documents(spark, []))
     assert score_documents(documents(spark, []), untrained).collect() == []
     scores = score_documents(documents(spark, [(1, "two words")]), untrained)
     assert rows_of(scores, *BASE, "bits_per_byte") == [(1, 3, 0, 0.0, pytest.approx(8))]
