@@ -4,12 +4,15 @@ A page becomes a stream of tokens: the words of each block between two marks for
 markup. A *phrase* is a run of tokens of the least length that counts. A large host is dealt into
 parts. A phrase that is on enough of a host's pages is on a like share in at least one part, so the
 parts' suffix arrays nominate phrases, and those are then counted over the whole host (as in
-Savasere, Omiecinski and Navathe, 1995). The result is the same however a host is divided.
+Savasere, Omiecinski and Navathe, 1995). Outside the body a few pages suffice, and each may be in
+another part, so there a divided host counts every phrase. The result is the same however a host is divided.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from campusmeter.llm.arrays import changes, offsets_of, owners, ranges, row_sums, scramble, window_hashes
-from campusmeter.llm.frames import Carried, Columns, with_computed
+from campusmeter.llm.bloom import filter_of, possible_members
+from campusmeter.llm.frames import Carried, Columns, map_batches, slabs, with_computed
 from campusmeter.llm.html_blocks import ARTICLE, TITLE, UNMARKED, Block, split_blocks
 from campusmeter.llm.suffix_arrays import sort_by_doubling
 from campusmeter.llm.texts import NON_BLANK, Texts, Words
@@ -31,11 +35,12 @@ from campusmeter.sinks.scratch import materialise
 # The markup vouches for a block as the title or part of the article, leaves it open, or rules it out.
 _VOUCHED, _OPEN, _RULED_OUT = 0, 1, 2
 
-# A part has enough pages to show a host's boilerplate this often, so that chance repeats are seldom nominated.
-_SIGHTINGS_PER_PART = 4
+# A part has about this many pages or more, so that chance repeats are seldom nominated.
+_PAGES_PER_PART = 32
 
 _PART = ["host", "part"]
 _PARSED = "blocks string, slots binary, roles binary"
+_PARSED_FIELDS = pa.schema({"blocks": pa.string(), "slots": pa.binary(), "roles": pa.binary()})
 _RESULT = "text string, n_blocks long, n_repeated long"
 
 
@@ -43,15 +48,16 @@ _RESULT = "text string, n_blocks long, n_repeated long"
 class Boilerplate:
     """A block is boilerplate if widespread phrases of ``min_tokens`` cover ``covered_percent`` of its words.
 
-    A phrase is widespread on at least ``min_pages`` and ``percent`` of its host's pages. Articles
-    quote each other and are copied, so within a page's *body* the higher ``body_`` limits apply. That
-    is the place in the markup with the most words, a word counting the less the more pages have it.
+    A phrase is widespread on at least ``min_pages`` of its host's pages, however large the host, unless
+    a ``percent`` of them is asked for as well. Articles quote each other and are copied, so within a
+    page's *body* the higher ``body_`` limits apply. That is the place in the markup with the most
+    words, a word counting the less the more pages have it.
     """
 
     min_tokens: int = 5
     covered_percent: int = 80
     min_pages: int = 2
-    percent: float = 1.0
+    percent: float = 0.0
     body_min_pages: int = 5
     body_percent: float = 80.0
 
@@ -81,7 +87,7 @@ def extract_main_text(
     title and the unbroken run of unique blocks around the body stay. If most of a page's body is
     repeated, the page is a copy and keeps it. The blocks are joined in order by line feeds, with
     references decoded and white space collapsed. Parts hold about ``part_bytes`` of HTML, or a few
-    hundred pages if that is more.
+    dozen pages if that is more.
 
     Null or empty HTML gives an empty text, and a long page is read whole. Pages without a host count
     as one host. Of two equally full containers the first is the body. Repeated rows are pages like
@@ -94,34 +100,43 @@ def extract_main_text(
     sized = spread_join(hosted, materialise(_size_hosts(hosted, source, boilerplate, part_bytes)), "host", "inner")
     dealt = sized.withColumn("part", F.pmod(F.xxhash64(carried[url], source), F.col("parts")))
     parsed = with_computed(dealt, source, lambda slab: _parse(slab[source]), _PARSED).drop(source)
-    # The three steps below read the same shuffle, so pages are parsed and moved once.
+    # The three steps below read the same shuffle, so pages are moved once.
     parts = parsed.repartition(*_PART)
+    divided = dealt.where("parts > 1").select(F.col(source).alias("html"))
+    beside = map_batches(divided, partial(_phrases_beside_body, width=width), "phrase long")
+    always_counted = pages.sparkSession.sparkContext.broadcast(filter_of(beside, F.col("phrase")))
 
     def nominate(part: pa.Table) -> pa.Table:
-        least = -(-part["least"][0].as_py() * len(part) // part["pages"][0].as_py())
-        return _host_rows(part, phrase=_repeated_phrases(_stream(part), width, least))
+        limit = "body_least" if part["parts"][0].as_py() > 1 else "least"
+        least = -(-part[limit][0].as_py() * len(part) // part["pages"][0].as_py())
+        return _host_rows(part, "parts", phrase=_repeated_phrases(_stream(part), width, least))
 
     def count(part: pa.Table, nominated: pa.Table) -> pa.Table:
-        stream = _stream(part)
-        places, found = _find(stream, nominated["phrase"], width)
-        pages_with = _distinct_pages(found, stream.page[places], len(nominated))
-        return _host_rows(part, phrase=nominated["phrase"].to_numpy(), seen=pages_with)
+        stream, phrases = _stream(part), nominated["phrase"].to_numpy()
+        if part["parts"][0].as_py() > 1:
+            hashes = window_hashes(stream.tokens, width).view(np.int64)
+            phrases = np.union1d(phrases, hashes[possible_members(always_counted.value, hashes)])
+        places, found = _find(stream, pa.chunked_array([phrases]), width)
+        pages_with = _distinct_pages(found, stream.page[places], len(phrases))
+        return _host_rows(part, "part", "least", phrase=phrases[pages_with > 0], seen=pages_with[pages_with > 0])
 
     def strip(part: pa.Table, widespread: pa.Table) -> pa.Table:
         added = _strip(part, widespread, boilerplate)
         return pa.table({**{name: part[name] for name in kept_columns}, **added})
 
     def with_phrases(phrases: DataFrame):
-        sent = phrases.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-        return parts.groupBy(*_PART).cogroup(sent.toDF(*sent.columns).groupBy(*_PART))
+        return parts.groupBy(*_PART).cogroup(phrases.toDF(*phrases.columns).groupBy(*_PART))
 
     kept_columns = [name for name in carried.rows.columns if name != source]
-    phrase_schema = "host string, parts long, least long, phrase long"
-    nominees = parts.groupBy(*_PART).applyInArrow(nominate, phrase_schema).distinct()
-    counts = with_phrases(nominees).applyInArrow(count, f"{phrase_schema}, seen long")
-    totals = counts.groupBy("host", "parts", "least", "phrase").agg(F.sum("seen").alias("seen"))
+    nominees = parts.groupBy(*_PART).applyInArrow(nominate, "host string, parts long, phrase long").distinct()
+    sent = nominees.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    counts = with_phrases(sent).applyInArrow(count, "host string, part long, least long, phrase long, seen long")
+    # Each part has summed its own pages already, and a total returns only to the parts that hold the phrase.
+    by_phrase = counts.repartition("host", "phrase").groupBy("host", "least", "phrase")
+    totals = by_phrase.agg(F.sum("seen").alias("seen"), F.collect_list("part").alias("holders"))
+    widespread = totals.where("seen >= least").select("host", F.explode("holders").alias("part"), "phrase", "seen")
     schema = StructType([*parts.select(*kept_columns).schema, *StructType.fromDDL(_RESULT)])
-    stripped = with_phrases(totals.where("seen >= least")).applyInArrow(strip, schema)
+    stripped = with_phrases(widespread).applyInArrow(strip, schema)
     return carried.restore(stripped, "text", "n_blocks", "n_repeated")
 
 
@@ -132,12 +147,11 @@ def _size_hosts(pages: DataFrame, html: str, boilerplate: Boilerplate, part_byte
     def least(min_pages: int, percent: float) -> Column:
         return F.greatest(F.lit(min_pages), F.ceil(count * percent / 100))
 
-    anywhere = least(boilerplate.min_pages, boilerplate.percent)
     by_size = F.ceil(F.sum(F.coalesce(F.octet_length(html), F.lit(0)).cast("long") + 64) / part_bytes)
     return pages.groupBy("host").agg(
         count.alias("pages"),
-        F.greatest(F.lit(1), F.least(by_size, F.floor(anywhere / _SIGHTINGS_PER_PART))).alias("parts"),
-        anywhere.alias("least"),
+        F.greatest(F.lit(1), F.least(by_size, F.floor(count / _PAGES_PER_PART))).alias("parts"),
+        least(boilerplate.min_pages, boilerplate.percent).alias("least"),
         least(boilerplate.body_min_pages, boilerplate.body_percent).alias("body_least"),
     )
 
@@ -157,10 +171,23 @@ def _roles(blocks: list[Block]) -> bytes:
     return bytes(roles.get(block.zone, _RULED_OUT) for block in blocks)
 
 
-def _host_rows(part: pa.Table, **columns: np.ndarray) -> pa.Table:
-    """Findings about phrases, each with the figures of the part's host."""
+def _phrases_beside_body(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[Columns]:
+    """The phrases over any word that may lie outside its page's body. Only a page's one eligible slot cannot."""
+    for slab in slabs(batches, "html"):
+        pages = pa.table(_parse(slab["html"]), schema=_PARSED_FIELDS)
+        stream, roles = _stream(pages), Texts.of(pages["roles"])
+        page, eligible = owners(roles.offsets), roles.data != _RULED_OUT
+        choices = np.bincount(np.unique(page[eligible] << 32 | _slots(pages)[eligible]) >> 32, minlength=len(pages))
+        marked = np.zeros(len(stream.tokens), bool)
+        marked[stream.word_places] = np.repeat(~eligible | (choices[page] > 1), np.diff(stream.word_offsets))
+        before = offsets_of(marked)
+        yield {"phrase": np.unique(window_hashes(stream.tokens, width)[before[width:] > before[:-width]])}
+
+
+def _host_rows(part: pa.Table, *figures: str, **columns: np.ndarray) -> pa.Table:
+    """Findings about phrases, each with the part's host and some of its figures."""
     first = np.zeros(len(columns["phrase"]), np.int64)
-    return pa.table({**{name: part[name].take(first) for name in ("host", "parts", "least")}, **columns})
+    return pa.table({**{name: part[name].take(first) for name in ("host", *figures)}, **columns})
 
 
 def _blocks(part: pa.Table) -> tuple[pa.Array, np.ndarray]:

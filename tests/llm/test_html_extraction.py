@@ -54,6 +54,21 @@ def test_repetition_alone_finds_boilerplate_however_the_host_is_divided(spark, p
     assert rows_of(extracted, "page_id", "text") == [*expected, (200, "\n".join(elsewhere))]
 
 
+@pytest.mark.parametrize("part_bytes", [1, 1 << 30])
+def test_two_pages_make_a_notice_boilerplate_on_a_large_host(spark, part_bytes):
+    articles = [prose(number, 30) for number in range(1000)]
+    # One notice is on two pages and one on a single page. A teaser repeats the body of a page that has nothing else.
+    notice, lone, teaser = prose("notice", 8), prose("lone", 8), " ".join(articles[500].split()[5:15])
+    # A notice that is longer than the articles must not be taken for their body.
+    beside = {0: [notice], 1: [notice], 2: [lone], 3: [teaser]} | dict.fromkeys(range(4, 9), [prose("long", 60)])
+    rows = [(n, f"http://big.example/{n}", plain_page([text], beside.get(n, []))) for n, text in enumerate(articles)]
+    rows.append((1000, "http://small.example/", plain_page([articles[0]], [lone])))
+    expected = [(n, text, int(n in beside)) for n, text in enumerate(articles)] + [(1000, f"{lone}\n{articles[0]}", 0)]
+    expected[2] = (2, f"{lone}\n{articles[2]}", 0)
+    extracted = extract_main_text(frame(spark, PAGES, rows), part_bytes=part_bytes)
+    assert rows_of(extracted, "page_id", "text", "n_repeated") == expected
+
+
 def test_a_short_article_is_told_from_long_boilerplate_and_unmarked_comments(spark):
     def page(number: int) -> str:
         opening = f"<h1>{prose('site', 2)}</h1><div><h1>{prose(number, 3)}</h1></div>"
