@@ -33,11 +33,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 400 bytes or over 50 words that occur twice, and drop the documents left wordless.
 
-    Passages are made of repeats of 200 bytes or more, and repeated rows repeat each other. ``n_chars``
-    is recounted where a text changes. Null, empty and short texts pass unchanged.
+    Passages are made of repeats of 101 bytes or more, the least that 51 words can have, and repeated
+    rows repeat each other. ``n_chars`` is recounted where a text changes. Null, empty and short texts
+    pass unchanged.
     """
     length = "n_chars" if "n_chars" in docs.columns else None
-    return drop_repeats(docs, min_bytes=200, spare=Quotation(words=50, size=399), length=length)
+    return drop_repeats(docs, min_bytes=101, spare=Quotation(words=50, size=399), length=length)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

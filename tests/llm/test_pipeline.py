@@ -1,6 +1,7 @@
 """The five stages together, on a made-up corpus with one planted case for each."""
 
 from collections import Counter
+from string import ascii_letters
 
 import numpy as np
 import pytest
@@ -50,6 +51,19 @@ def test_each_stage_acts_on_its_own_case_only(spark, source):
     assert sorted(texts) == sorted(text for _, text in clean)
 
 
+def test_a_repeat_of_over_fifty_words_is_cut_however_short_they_are(spark, source):
+    shortest, numbers = " ".join(ascii_letters[:51]), " ".join(map(str, range(60)))
+    quotation = " ".join(map(str, range(100, 150)))
+    rows, expected = [], []
+    for passage, left in [(shortest, ""), (numbers, ""), (quotation, quotation)]:
+        for brackets in ("({})", "[{}]"):
+            text = f"{prose(len(rows), 30)} {brackets}"
+            expected.append((len(rows), text.format(left)))
+            rows.append((len(rows), text.format(passage)))
+    kept = corpus_pipeline.remove_repeated_passages(spark, documents(spark, rows), source)
+    assert rows_of(kept, "doc_id", "text") == expected
+
+
 @pytest.mark.parametrize(
     ("position", "dropped_ids"), [(0, [None, 901, 902, 903, 907]), (1, [906]), (2, [906, 906]), (3, []), (4, [])]
 )
