@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 # 2^64 divided by the golden ratio: an odd multiplier whose powers are spread evenly.
@@ -45,6 +47,18 @@ def changes(values: np.ndarray) -> np.ndarray:
     return changed
 
 
+def places_in_runs(values: np.ndarray) -> np.ndarray:
+    """How many equal values stand directly before each."""
+    positions = np.arange(len(values))
+    return positions - np.maximum.accumulate(positions * changes(values))
+
+
+def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive rows whose sizes add up to about ``limit``. A row is never split, however large."""
+    cuts = [*np.flatnonzero(changes(offsets_of(sizes)[:-1] // limit)).tolist(), len(sizes)]
+    return map(slice, cuts, cuts[1:])
+
+
 def runs(marked: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The half-open spans of consecutive marked values. None crosses from one row into the next."""
     continues = np.zeros(len(marked) + 1, bool)

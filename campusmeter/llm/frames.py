@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import chain, groupby
 from string import ascii_lowercase, ascii_uppercase
 from typing import Any
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from campusmeter.llm.arrays import changes, offsets_of
+from campusmeter.llm.arrays import changes, portions
 
 # Array work takes some tens of bytes of memory per byte of text, so it is done on this much text at a time.
 SLAB_BYTES = 1 << 20
@@ -42,6 +43,10 @@ class Carried:
             raise ValueError(f"no column {name!r} among {list(self._names.values())}")
         return min(found, key=lambda match: match[0])[1]
 
+    def pick(self, **columns: str) -> DataFrame:
+        """Only some of the caller's columns, under the operator's own names."""
+        return self.rows.select(*(F.col(self[given]).alias(own) for own, given in columns.items()))
+
     def restore(self, result: DataFrame, *added: str) -> DataFrame:
         """The caller's columns that ``result`` still has, then the added ones, which replace any of their names."""
         present = set(result.columns)
@@ -54,6 +59,11 @@ def row_key(doc_id: str, text: str) -> dict[str, Column]:
     return {"id": F.coalesce(F.col(doc_id).try_cast("long"), F.xxhash64(text)), "mark": F.hash(text)}
 
 
+def type_of(rows: DataFrame, column: str) -> str:
+    """A column's type as it is written in a schema."""
+    return rows.schema[column].dataType.simpleString()
+
+
 def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
@@ -61,10 +71,27 @@ def ascii_lower(text: Column | str) -> Column:
 def slabs(batches: Iterable[pa.RecordBatch], text: str, size: int = SLAB_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows in slices of about ``size`` bytes of one column. A row is never split, however long."""
     for batch in batches:
-        filled = offsets_of(pc.binary_length(batch[text]).fill_null(0).to_numpy())
-        cuts = [*np.flatnonzero(changes(filled[:-1] // size)).tolist(), len(batch)]
-        for start, end in zip(cuts, cuts[1:]):
-            yield batch.slice(start, end - start)
+        for rows in portions(pc.binary_length(batch[text]).fill_null(0).to_numpy(), size):
+            yield batch[rows]
+
+
+def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The batches in tables of about ``size`` bytes."""
+    held, filled = [], 0
+    for batch in batches:
+        held.append(batch)
+        filled += batch.nbytes
+        if filled >= size:
+            yield pa.Table.from_batches(held)
+            held, filled = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def bounded_sample(rows: DataFrame, total: int, size: int) -> DataFrame:
+    """At most ``size`` distinct ones of ``total`` rows. Their content alone decides which, and in what order."""
+    drawn = F.xxhash64(*rows.columns)
+    return rows.where(drawn % max(total // size, 1) == 0).distinct().orderBy(drawn).limit(size)
 
 
 def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
@@ -110,6 +137,31 @@ def with_computed(rows: DataFrame, text: str, compute: Callable[[pa.RecordBatch]
     return _map_in_arrow(rows, extend, StructType([*rows.schema, *StructType.fromDDL(schema)]))
 
 
+def map_cells(
+    rows: DataFrame, work: Callable[[pa.Table, Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Call ``work(residents, visitors)`` for each numbered ``cell`` that has rows which are no ``visitor``.
+
+    Only the residents are held in memory, so only they need a bound. Visitors stream past in batches.
+    """
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts = changes(batch["cell"].to_numpy()) | changes(batch["visitor"].to_numpy(zero_copy_only=False))
+            cuts = [*np.flatnonzero(starts).tolist(), len(batch)]
+            yield from (batch[start:end] for start, end in zip(cuts, cuts[1:]))
+
+    def each_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for _, of_cell in groupby(pieces(batches), lambda piece: piece["cell"][0].as_py()):
+            sides = groupby(of_cell, lambda piece: piece["visitor"][0].as_py())
+            only_visitors, residents = next(sides)
+            if not only_visitors:
+                held = pa.Table.from_batches(list(residents))
+                yield from work(held, chain.from_iterable(visitors for _, visitors in sides))
+
+    return map_batches(rows.repartition("cell").sortWithinPartitions("cell", "visitor"), each_cell, schema)
+
+
 def _map_in_arrow(rows: DataFrame, work: Callable, schema: StructType | str) -> DataFrame:
     """``mapInArrow`` on batches of two slabs. That becomes the session's batch size, unless it has chosen one.
 
