@@ -1,4 +1,4 @@
-"""What two of the queries return, stated in plain SQL for DuckDB. The tests compare the queries with these."""
+"""What some of the queries return, stated in plain SQL for DuckDB. The tests compare the queries with these."""
 
 URL_VERDICTS_SQL = r"""
 WITH parts AS (
@@ -52,3 +52,28 @@ WITH RECURSIVE worded AS (
 SELECT doc_id, n_shingles, min(reached) AS component_id, count(*) AS component_size
 FROM sizes JOIN reach USING (doc_id) GROUP BY ALL
 """
+
+BENCHMARK_RANKINGS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, NULL AS item_id, text FROM documents UNION ALL SELECT NULL, item_id, text FROM benchmark
+), terms AS MATERIALIZED (
+    SELECT doc_id, item_id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), counts AS (
+    SELECT doc_id, term, count(*) AS tf FROM terms WHERE doc_id IS NOT NULL GROUP BY ALL
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS documents, sum(tf) AS length FROM counts
+), postings AS (
+    SELECT doc_id, term, tf, sum(tf) OVER (PARTITION BY doc_id) AS n, count(*) OVER (PARTITION BY term) AS df
+    FROM counts
+), scores AS (
+    SELECT item_id, postings.doc_id,
+        sum(floor(1000 * ln((2 * documents + 2) / (2 * df + 1)))::BIGINT
+            * (1000000000 * tf // (1000 * tf + 8 * (100 - 75 + 75 * n * documents // length))))::BIGINT AS score
+    FROM terms JOIN postings USING (term), corpus WHERE item_id IS NOT NULL GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

@@ -1,7 +1,7 @@
 """Each operator applied with its production parameters to the whole tables of a source folder.
 
-The folder holds ``documents``, ``pages`` and ``benchmark`` as ``NAME.parquet``. These reports give
-digests in place of texts and token ids; the operators themselves return the real thing.
+The folder holds ``documents``, ``pages``, ``embeddings`` and ``benchmark`` as ``NAME.parquet``. Some reports
+give digests in place of texts and token ids; the operators themselves return the real thing.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from campusmeter.llm.decontamination import flag_contamination
 from campusmeter.llm.html_extraction import extract_main_text
 from campusmeter.llm.jaccard_join import near_duplicate_groups
+from campusmeter.llm.lexical_search import rank_documents
 from campusmeter.llm.licence_templates import PHRASES
 from campusmeter.llm.licences import scan_licences
 from campusmeter.llm.lm_scoring import score_documents, train_language_model
@@ -23,6 +24,7 @@ from campusmeter.llm.quality import judge_quality
 from campusmeter.llm.sharding import assign_shards
 from campusmeter.llm.substring_dedup import cut_repeats
 from campusmeter.llm.url_filter import judge_urls
+from campusmeter.llm.vector_search import build_index, nearest_neighbours
 
 SHARDS = 40
 
@@ -168,3 +170,15 @@ def licence_findings(spark: SparkSession, source: str) -> DataFrame:
             "score",
         )
     )
+
+
+def benchmark_rankings(spark: SparkSession, source: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    ranked = rank_documents(_texts(spark, source), read_corpus(spark, source, "benchmark"), query_id="item_id")
+    return ranked.withColumnRenamed("query_id", "item_id")
+
+
+def embedding_neighbours(spark: SparkSession, source: str) -> DataFrame:
+    """The twenty nearest other vectors of every vector whose id is divisible by 20."""
+    embeddings = read_corpus(spark, source, "embeddings")
+    return nearest_neighbours(build_index(embeddings), embeddings.where("vec_id % 20 = 0"))
