@@ -112,9 +112,18 @@ def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, source: str) -> DataFrame:
-    """What each document loses to repeats of 400 bytes, and a digest of what it keeps."""
+    """What each document loses to repeats of 400 bytes, and the ``text`` that it keeps.
+
+    The digest is of the remaining bytes. In the text, what is left of a character that was cut reads U+FFFD.
+    """
     return cut_repeats(_texts(spark, source)).selectExpr(
-        "doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(remainder, 256) AS kept_sha256"
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(remainder, 256) AS kept_sha256",
+        "n_removed > 0 AS has_repeats",
+        "make_valid_utf8(string(remainder)) AS text",
     )
 
 

@@ -87,7 +87,10 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_the_sample(spark):
-    assert rows_of(repeated_substrings(spark, sample_source(SAMPLE))) == cut_by_hand(sample_documents(), 400)
+    found = rows_of(repeated_substrings(spark, sample_source(SAMPLE)))
+    assert [row[:5] for row in found] == cut_by_hand(sample_documents(), 400)
+    for _, _, n_removed, _, digest, has_repeats, text in found:
+        assert has_repeats == (n_removed > 0) and ("\ufffd" in text or sha256(text.encode()).hexdigest() == digest)
 
 
 def test_a_passage_in_most_documents_sends_only_its_distinct_windows_to_the_second_pass(spark, monkeypatch):
