@@ -59,9 +59,9 @@ def row_key(doc_id: str, text: str) -> dict[str, Column]:
     return {"id": F.coalesce(F.col(doc_id).try_cast("long"), F.xxhash64(text)), "mark": F.hash(text)}
 
 
-def type_of(rows: DataFrame, column: str) -> str:
-    """A column's type as it is written in a schema."""
-    return rows.schema[column].dataType.simpleString()
+def declared(rows: DataFrame, *columns: str) -> str:
+    """Some columns with their types, as they are written in a schema."""
+    return ", ".join(f"{name} {rows.schema[name].dataType.simpleString()}" for name in columns)
 
 
 def ascii_lower(text: Column | str) -> Column:

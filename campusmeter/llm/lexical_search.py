@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campusmeter.llm.arrays import owners
-from campusmeter.llm.frames import Carried, Columns, gathered, map_batches, slabs, type_of
+from campusmeter.llm.frames import Carried, Columns, declared, gathered, map_batches, slabs
 from campusmeter.llm.norm_buckets import SparseVectors, top_products
 from campusmeter.llm.texts import ALPHANUMERIC, Texts, Words, numbered
 from campusmeter.operators.ordered import running_totals
@@ -120,7 +120,7 @@ def _search_block(corpus: DataFrame, queries: DataFrame, k: int, scoring: Bm25)
             asker = {name: names[name].take(best.query) for name in names.column_names}
             yield {**asker, "doc_id": held["doc_id"].take(best.member), "score": best.score}
 
-    schema = f"query long, query_id {type_of(queries, 'query_id')}, doc_id {type_of(corpus, 'doc_id')}, score long"
+    schema = f"{declared(queries, 'query', 'query_id')}, {declared(corpus, 'doc_id')}, score long"
     return map_batches(counted.where("length(axes) > 0"), search, schema)
 
 
@@ -147,7 +147,7 @@ def _count_terms(corpus: DataFrame, vocabulary: pa.Array) -> DataFrame:
             axes, counts = (Texts(each.astype(np.int32).tobytes(), 4 * offsets).arrow() for each in numbers)
             yield {"doc_id": slab["doc_id"], "length": words.counts, "axes": axes, "counts": counts}
 
-    schema = f"doc_id {type_of(corpus, 'doc_id')}, length long, axes binary, counts binary"
+    schema = f"{declared(corpus, 'doc_id')}, length long, axes binary, counts binary"
     return map_batches(corpus, count, schema).where("length > 0")
 
 

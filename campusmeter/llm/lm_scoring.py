@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from campusmeter.llm.arrays import offsets_of, row_sums
 from campusmeter.llm.context_mixing import Coder, Mixer, count_contexts, event_bits, events_of, fit_mixer
-from campusmeter.llm.frames import SLAB_BYTES, Carried, Columns, lists, map_batches, slabs
+from campusmeter.llm.frames import SLAB_BYTES, Carried, Columns, declared, lists, map_batches, slabs
 from campusmeter.llm.texts import NON_BLANK, Texts, Words, as_bytes, numbered
 from campusmeter.operators.joins import spread_join
 from campusmeter.sinks.scratch import materialise
@@ -27,7 +27,7 @@ _PENDING_ROWS = 1 << 20
 _SCORED_BYTES = SLAB_BYTES // 4
 
 _PARTIAL_SCORES = (
-    "doc_id long, n_words long, n_common long, log_counts double, rare array<binary>, "
+    "n_words long, n_common long, log_counts double, rare array<binary>, "
     "bits double, rare_events array<long>, n_bytes long"
 )
 
@@ -121,8 +121,9 @@ def score_documents(
                 "n_bytes": np.diff(offsets),
             }
 
-    texts = carried.rows.selectExpr(f"bigint({carried[doc_id]}) AS doc_id", f"{carried[text]} AS text")
-    partial = materialise(map_batches(texts, score, _PARTIAL_SCORES).withColumn("row", F.monotonically_increasing_id()))
+    texts = carried.pick(doc_id=doc_id, text=text)
+    scored = map_batches(texts, score, f"{declared(texts, 'doc_id')}, {_PARTIAL_SCORES}")
+    partial = materialise(scored.withColumn("row", F.monotonically_increasing_id()))
     fetched = spread_join(partial.select("row", F.explode("rare").alias("word")), model.vocabulary, "word", "inner")
     rest = fetched.groupBy("row").agg(F.expr("count(*) AS n_rare"), F.expr("sum(log10(count + 1)) AS log_rare"))
     rare_events = partial.select("row", F.explode("rare_events").alias("event"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from campusmeter.llm.arrays import offsets_of, owners, ranges
-from campusmeter.llm.frames import Carried, Columns, map_batches, slabs
+from campusmeter.llm.frames import Carried, Columns, declared, map_batches, slabs
 from campusmeter.llm.texts import Texts
 from campusmeter.llm.tokenising import Encoder
 from campusmeter.sinks.scratch import materialise
@@ -60,8 +60,8 @@ def cut_pieces(
     JSON format of the ``tokenizers`` library, is read where the job is submitted.
 
     A null or empty text is one piece of just ``end_id``, and a long one is tokenised whole. The id is
-    only passed on, so rows with null or equal ids each get their pieces. An empty table gives none.
-    Other columns are ignored.
+    only passed on, in its own type, so rows with null or equal ids each get their pieces. An empty
+    table gives none. Other columns are ignored.
     """
     carried = Carried(docs)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
@@ -86,8 +86,8 @@ def cut_pieces(
                 "ids": Texts(ids.astype("<u4").tobytes(), 4 * offsets_of(lengths)).arrow(),
             }
 
-    texts = carried.rows.selectExpr(f"bigint({carried[doc_id]}) AS doc_id", f"make_valid_utf8({carried[text]}) AS text")
-    return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
+    texts = carried.rows.selectExpr(f"{carried[doc_id]} AS doc_id", f"make_valid_utf8({carried[text]}) AS text")
+    return map_batches(texts, cut, f"{declared(texts, 'doc_id')}, piece int, start long, length long, ids binary")
 
 
 def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), *, pool_pieces: int = 8192) -> DataFrame:

@@ -26,16 +26,7 @@ from pyspark.sql import functions as F
 
 from campusmeter.llm.arrays import changes, offsets_of, owners, ranges, scramble
 from campusmeter.llm.centroids import CentroidGraph, balanced_centroids, closure, unit
-from campusmeter.llm.frames import (
-    Carried,
-    Columns,
-    bounded_sample,
-    gathered,
-    lists,
-    map_batches,
-    map_cells,
-    type_of,
-)
+from campusmeter.llm.frames import Carried, Columns, bounded_sample, declared, gathered, lists, map_batches, map_cells
 from campusmeter.llm.posting_lists import PostingLists
 from campusmeter.operators.ranking import top_k
 from campusmeter.sinks.scratch import materialise
@@ -117,7 +108,7 @@ def build_index(
             filed = lists(chosen[chosen >= 0], offsets_of((chosen >= 0).sum(axis=1)))
             yield {"id": batch["id"], "vector": batch["vector"], "lists": filed}
 
-    assigned = map_batches(usable, assign, f"{_declared(usable, 'id', 'vector')}, lists array<int>")
+    assigned = map_batches(usable, assign, f"{declared(usable, 'id', 'vector')}, lists array<int>")
     stored = materialise(assigned.withColumn("row", F.monotonically_increasing_id()))
     postings = stored.selectExpr("posexplode(lists) AS (choice, list)")
     counted = postings.groupBy("list").agg(F.expr("count_if(choice = 0)"), F.count("*")).toArrow()
@@ -183,10 +174,10 @@ def nearest_neighbours(
 
     members, askers = _keyed(index.vectors), _keyed(asked).withColumnsRenamed({"id": "query_id", "vector": "query"})
     seat = "key long, lists array<int>, cell long"
-    residents = map_batches(members, house, f"{_declared(members, 'id', 'vector', 'row')}, {seat}")
-    visitors = map_batches(askers, route, f"{_declared(askers, 'query_id', 'query')}, {seat}")
+    residents = map_batches(members, house, f"{declared(members, 'id', 'vector', 'row')}, {seat}")
+    visitors = map_batches(askers, route, f"{declared(askers, 'query_id', 'query')}, {seat}")
     seats = residents.unionByName(visitors, allowMissingColumns=True).withColumn("visitor", F.isnull("row"))
-    hit = f"{_declared(askers, 'query_id', 'key')}, {_declared(members, 'id', 'row')}, own boolean, score double"
+    hit = f"{declared(askers, 'query_id', 'key')}, {declared(members, 'id', 'row')}, own boolean, score double"
     return _ranked(map_cells(seats, scan, hit), k)
 
 
@@ -261,7 +252,7 @@ def _true_neighbours(index: VectorIndex, queries: np.ndarray, k: int) -> pa.Tabl
             yield {**member, "query": found.query, "score": found.score}
 
     members = _keyed(index.vectors)
-    found = map_batches(members, scan, f"{_declared(members, 'id', 'row', 'key', 'lists')}, query int, score double")
+    found = map_batches(members, scan, f"{declared(members, 'id', 'row', 'key', 'lists')}, query int, score double")
     nearest = top_k(found, ["query"], [F.desc("score"), F.asc_nulls_last("id"), F.asc("row")], k)
     return nearest.select("query", "key", "lists").toArrow()
 
@@ -276,10 +267,6 @@ def _keyed(vectors: DataFrame) -> DataFrame:
     return vectors.withColumn("key", F.xxhash64(F.col("id").cast("string"), F.col("vector").cast("array<double>")))
 
 
-def _declared(rows: DataFrame, *columns: str) -> str:
-    return ", ".join(f"{name} {type_of(rows, name)}" for name in columns)
-
-
 def _list_entries(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The row and the value of every entry of a list column."""
     return owners(offsets_of(pc.list_value_length(column).to_numpy())), pc.list_flatten(column).to_numpy()

@@ -1,12 +1,14 @@
 """Licence scans, against searching for each phrase. The edited notices are made up."""
 
 import re
+from itertools import product
+from random import Random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from campusmeter.llm.licence_templates import NOTICES
-from campusmeter.llm.licences import scan_licences
+from campusmeter.llm.licences import Chaining, scan_licences
 from campusmeter.llm.queries import licence_findings
 from campusmeter.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.corpus import documents, in_order, lower, odd_documents, prose, sample_documents
@@ -73,3 +75,35 @@ def test_matches_are_chained_across_edits_but_not_across_disorder_or_distance(sp
 
 def test_an_empty_table_stays_empty(spark):
     assert scan_licences(documents(spark, [])).collect() == []
+
+
+def fullest_chain(text: list[str], template: list[str], gap: int) -> int:
+    """The most words that any sequence of maximal matches covers, by trying them all."""
+    matches = []
+    for start, place in product(range(len(text)), range(len(template))):
+        length = next(n for n, pair in enumerate(zip([*text[start:], 0], [*template[place:], 1])) if len(set(pair)) > 1)
+        if length >= 3 and (not start or not place or text[start - 1] != template[place - 1]):
+            matches.append((start, place, length))
+
+    def after(end: int, reached: int) -> int:
+        near = [(at + n, to + n, n) for at, to, n in matches if at - end <= gap and to - reached <= gap]
+        onward = [min(n, at - end, to - reached) + after(at, to) for at, to, n in near if at > end and to > reached]
+        return max(onward, default=0)
+
+    return max((length + after(start + length, place + length) for start, place, length in matches), default=0)
+
+
+def test_the_best_chain_is_the_best_of_all_sequences_of_matches(spark):
+    chance, template, rows = Random(6), [f"w{number % 31}" for number in range(40)], []
+    for number in range(300):
+        text = list(template)
+        for _ in range(chance.randint(0, 5)):
+            cut, source = chance.randrange(len(text)), chance.randrange(40)
+            inserted = chance.choice([["noise"] * 8, template[source:]])[: chance.randrange(8)]
+            text[cut : cut + chance.randrange(7)] = inserted
+        rows.append((number, text))
+    docs = documents(spark, [(number, " ".join(text)) for number, text in rows])
+    scanned = scan_licences(docs, [("made-up", " ".join(template))], Chaining(max_gap=5, percent=60))
+    covered = [(number, fullest_chain(text, template, 5)) for number, text in rows]
+    assert rows_of(scanned, "doc_id", "score") == [(number, words / 40 * (words >= 24)) for number, words in covered]
+    assert len({words for _, words in covered}) > 20

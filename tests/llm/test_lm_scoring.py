@@ -2,7 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
-from math import exp, log, log2, log10
+from math import exp, floor, log, log2, log10
 from random import Random
 from zlib import crc32
 
@@ -10,12 +10,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from campusmeter.llm.context_mixing import Mixer, event_bits, events_of
+from campusmeter.llm.arrays import scramble
+from campusmeter.llm.context_mixing import Mixer, _learn_online, event_bits, events_of
 from campusmeter.llm.lm_scoring import score_documents, train_language_model
 from campusmeter.llm.queries import language_model_scores
 from campusmeter.llm.texts import NON_BLANK, Texts, Words
 from tests.llm.corpus import documents, in_order, lower, odd_documents, sample_documents, words_of
-from tests.support import rows_of, sample_source
+from tests.support import frame, rows_of, sample_source
 
 BASE = ("doc_id", "n_tokens", "n_known", "base_score")
 
@@ -116,6 +117,44 @@ def test_the_next_bytes_probabilities_add_up_to_one(spark, model):
         assert np.exp2(-bits.astype(float)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_learning_follows_the_gradient_bit_by_bit(monkeypatch):
+    monkeypatch.setattr("campusmeter.llm.context_mixing._EVENTS_PER_STEP", 16)
+    coded, times = np.unique(events(sample_documents()[0][1][:400]), return_counts=True)
+    counts = Counter()
+    for event, repeats in zip(coded.tolist(), times.tolist()):
+        counts.update({(context, bit): repeats for bit, contexts in bit_contexts(event) for context in contexts})
+
+    change, history = Counter(), Counter()
+    order = np.argsort(scramble(coded))
+    for step in np.split(order, range(16, len(order), 16)):
+        pulls = Counter()
+        for event, repeats in zip(coded[step].tolist(), times[step].tolist()):
+            for place, (bit, contexts) in enumerate(bit_contexts(event)):
+                others = [[counts[context, value] - (value == bit) for value in "01"] for context in contexts]
+                inputs = [*(log((ones + 0.2) / (zeros + 0.2)) for zeros, ones in others), 1]
+                longest, second = (sum(sum(seen) >= least for least in (1, 2, 4, 16, 128)) for seen in others[:-3:-1])
+                weights = [((place * 6 + longest) * 6 + second, number) for number in range(6)]
+                mixed = sum(inputs[:5]) / 5 + sum(change[weight] * value for weight, value in zip(weights, inputs))
+                below = int("1" + contexts[0][1], 2) * 26 + floor(mixed) + 12
+                knots = {below: 1 - mixed % 1, below + 1: mixed % 1}
+                refined = mixed + sum(change[knot] * share for knot, share in knots.items())
+                for log_odds, shares in ((mixed, dict(zip(weights, inputs))), (refined, knots)):
+                    error = repeats * (int(bit) - 1 / (1 + exp(-log_odds)))
+                    pulls.update({name: error * share for name, share in shares.items()})
+        for name, pull in pulls.items():
+            history[name] += pull**2
+            change[name] += 0.06 * pull / (1 + history[name]) ** 0.5
+
+    contexts = [context for event in coded.tolist() for _, own in bit_contexts(event) for context in own]
+    seen = [counts[context, bit] for context in contexts for bit in "01"]
+    learned = _learn_online(np.array(seen, np.float32).reshape(-1, 8, 5, 2), coded, times)
+    expected = Mixer.untrained()
+    for name, amount in change.items():
+        (expected.weights if isinstance(name, tuple) else expected.refinements)[name] += amount
+    assert learned.weights == pytest.approx(expected.weights, abs=1e-4)
+    assert learned.refinements == pytest.approx(expected.refinements, abs=1e-4) and learned.refinements.any()
+
+
 def test_learning_helps_on_held_out_text(spark, model):
     held_out = events(*(text for _, text in sample_documents()[150:]))
     learned = bits_of(spark, model, held_out).mean()
@@ -132,8 +171,8 @@ def test_scrambled_text_costs_more(spark, model):
 def test_empty_tables(spark):
     untrained = train_language_model(documents(spark, []))
     assert score_documents(documents(spark, []), untrained).collect() == []
-    scores = score_documents(documents(spark, [(1, "two words")]), untrained)
-    assert rows_of(scores, *BASE, "bits_per_byte") == [(1, 3, 0, 0.0, pytest.approx(8))]
+    scores = score_documents(frame(spark, "doc_id string, text string", [("a-1", "two words")]), untrained)
+    assert rows_of(scores, *BASE, "bits_per_byte") == [("a-1", 3, 0, 0.0, pytest.approx(8))]
 
 
 def test_the_mixer_beats_the_baseline_on_the_held_out_share_of_the_sample(spark):

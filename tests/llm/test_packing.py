@@ -1,6 +1,7 @@
 """Packing, by a round trip to the tokenizer's own ids."""
 
 from collections import defaultdict
+from math import hypot
 from pathlib import Path
 from random import Random
 from zlib import crc32
@@ -74,6 +75,27 @@ def test_every_capacity_holds(rule):
     assert counts.max() == 5 and costs[counts > 1].max() <= 4000 and len(counts) < 1.25 * lengths.sum() / 100
 
 
+@pytest.mark.parametrize("rule", ["residual_norm", "dot_product"])
+@pytest.mark.parametrize("weights", [(1, 1, 1), (1, 0.1, 3)])
+def test_each_piece_takes_the_best_of_all_the_sequences_that_it_fits(rule, weights):
+    lengths, full = np.random.default_rng(3).geometric(0.04, 300).clip(1, 100), (100, 6, 5000)
+    contents = defaultdict(list)
+
+    def room(held: list[int]) -> list[int]:
+        return [most - used for most, used in zip(full, (sum(held), len(held), sum(each**2 for each in held)))]
+
+    def misfit(held: list[int], length: int) -> float:
+        before, after = ([w * r / most for w, r, most in zip(weights, room(h), full)] for h in (held, [*held, length]))
+        if rule == "residual_norm":
+            return hypot(*after)
+        return -sum(free * (free - left) for free, left in zip(before, after)) / hypot(*before)
+
+    for length, chosen in zip(lengths.tolist(), best_fit(lengths, Capacity(100, 6, 0.5, rule, weights))[0].tolist()):
+        choices = {name: misfit(held, length) for name, held in contents.items() if min(room([*held, length])) >= 0}
+        assert choices[chosen] == pytest.approx(min(choices.values())) if choices else chosen not in contents
+        contents[chosen].append(length)
+
+
 def test_a_piece_takes_the_tightest_sequence_and_the_earlier_of_equals():
     assert best_fit(np.array([70, 40, 40, 15]), Capacity(100))[0].tolist() == [0, 1, 1, 1]
     assert best_fit(np.array([60, 60, 30, 30]), Capacity(100))[0].tolist() == [0, 1, 0, 1]
