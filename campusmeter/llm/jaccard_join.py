@@ -4,6 +4,7 @@ Signatures (see ``Similarity``) tell which sets could be similar at all, and bri
 *neighbourhoods* without losing a pair. In each, the sets are indexed as points of a ``CountTree``,
 and only the pairs that survive its bound are verified. Pairs already known to be connected are
 skipped, so a group of copies costs about one verification per member rather than one per pair.
+Texts that share a template, but each have too much of their own, never enter its neighbourhood.
 """
 
 from __future__ import annotations
@@ -19,7 +20,17 @@ from pyspark.sql import functions as F
 
 from campusmeter.llm.arrays import changes, offsets_of, owners, ranges, row_sums
 from campusmeter.llm.bloom import sift
-from campusmeter.llm.frames import ROW_KEY, Carried, Columns, batch_builder, lists, map_batches, row_key, slabs
+from campusmeter.llm.frames import (
+    ROW_KEY,
+    Carried,
+    Columns,
+    batch_builder,
+    declared,
+    lists,
+    map_batches,
+    row_key,
+    slabs,
+)
 from campusmeter.llm.rtree import CountTree
 from campusmeter.llm.shingles import COMMONNESS_CELLS, Sets, Similarity
 from campusmeter.llm.texts import Texts
@@ -31,10 +42,7 @@ from campusmeter.sinks.scratch import materialise
 TILE_SHINGLES = 1 << 18
 _SET_OVERHEAD = 64
 
-_CENSUS = (
-    "id long, mark int, doc_id long, digest binary, n_shingles long, n_signatures long, least_shared long, "
-    "cell int, repeats long"
-)
+_CENSUS = "digest binary, n_shingles long, n_signatures long, least_shared long, cell int, repeats long"
 
 
 def near_duplicate_groups(
@@ -54,7 +62,8 @@ def near_duplicate_groups(
 
     A null or wordless text has no shingle and is a group of its own; a long one is compared whole.
     Rows with null or equal ids are separate documents, so repeated rows are copies of each other. A
-    null id names a group only if it has no other. An empty table gives none. Other columns are ignored.
+    null id names a group only if it has no other. Ids keep their type. An empty table gives none. Other
+    columns are ignored.
     """
     carried = Carried(docs)
     members = _group(carried.rows, carried[doc_id], carried[text], similarity, tile_shingles)
@@ -74,7 +83,8 @@ def drop_near_duplicates(
     contested, unique = sift(keyed, members.where("component_size > 1 OR n_shingles = 0"), ROW_KEY)
     firsts = members.where("id = first.id AND mark = first.mark").select(*ROW_KEY)
     others = F.struct(*(name for name in carried.rows.columns if name != carried[text]))
-    turn = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(F.xxhash64(others.cast("string"))))
+    order = [F.asc_nulls_last(carried[doc_id]), F.xxhash64(others.cast("string"))]
+    turn = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(*order))
     winners = contested.withColumn("turn", turn).where("turn = 1").join(firsts.distinct(), ROW_KEY, "left_semi")
     return carried.restore(winners.drop("turn").unionByName(unique))
 
@@ -82,8 +92,9 @@ def drop_near_duplicates(
 def _group(rows: DataFrame, doc_id: str, text: str, similarity: Similarity, tile_shingles: int) -> DataFrame:
     """Each document's key and size, with the ``first`` document and the ``component_size`` of its group."""
     keyed = rows.withColumns(row_key(doc_id, text))
-    docs = keyed.selectExpr(*ROW_KEY, f"bigint({doc_id}) AS doc_id", f"{text} AS text")
-    census = materialise(map_batches(docs, partial(_take_census, similarity=similarity), _CENSUS))
+    docs = keyed.selectExpr(*ROW_KEY, f"{doc_id} AS doc_id", f"{text} AS text")
+    schema = f"{declared(docs, *ROW_KEY, 'doc_id')}, {_CENSUS}"
+    census = materialise(map_batches(docs, partial(_take_census, similarity=similarity), schema))
     members = census.where("cell IS NULL")
     commonness = rows.sparkSession.sparkContext.broadcast(_commonness(census.where("cell IS NOT NULL")))
     sets = _candidate_sets(docs.select("id", "text"), members, similarity, commonness)
@@ -148,6 +159,7 @@ def _candidate_sets(docs: DataFrame, members: DataFrame, similarity: Similarity,
                 "digest": sets.digests(),
                 "size": sets.sizes,
                 "least_shared": similarity.least_shared(sets.sizes),
+                "extension": similarity.extension(sets.sizes),
                 "signatures": lists(signatures.values.view(np.int64), signatures.offsets),
                 "shingles": sets.pack(),
             }
@@ -162,41 +174,56 @@ def _candidate_sets(docs: DataFrame, members: DataFrame, similarity: Similarity,
     )
     hopeful = counted.where("n_shingles > 0 AND shared >= least_shared")
     chosen = materialise(hopeful.groupBy("digest").agg(F.min("id").alias("id")).select("id"))
-    schema = "digest binary, size long, least_shared long, signatures array<long>, shingles binary"
+    schema = "digest binary, size long, least_shared long, extension long, signatures array<long>, shingles binary"
     possible, _ = sift(docs, chosen, ["id"])
     sets = map_batches(possible.join(chosen, "id", "left_semi"), describe, schema).where("size > 0")
     return materialise(sets.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _neighbourhoods(sets: DataFrame, tile_shingles: int) -> DataFrame:
-    """Each ``node`` under the ``pivot`` of every neighbourhood it must visit, and the ``tiles`` that one needs.
+def _visits(sets: DataFrame, percent: int) -> DataFrame:
+    """Each ``node`` under the ``pivot`` of every neighbourhood it could visit, and its ``largest_partner`` there.
 
     The holders of a signature go to its least node. Near copies share most signatures, and so make
-    the journey only a few times. Similar sets share ``least_shared`` signatures, so each may skip
-    one fewer than that of its commonest and still meet the other at their rarest.
+    the journey only a few times. The first few shingles that similar sets share, from ``least_shared``
+    up to ``extension`` of them, are signatures of both, and the sets need only meet at the rarest of
+    those. So each may skip one fewer than ``least_shared`` of its commonest. And of its shingles before
+    the one at which they meet, only the commoner can be shared, which limits the partner's size.
     """
-    postings = sets.select("node", "size", "least_shared", F.explode("signatures").alias("signature"))
+    signatures = F.posexplode("signatures").alias("place", "signature")
+    postings = sets.select("node", "size", "least_shared", "extension", signatures)
     blocks = postings.groupBy("signature").agg(F.count("*").alias("holders"), F.min("node").alias("pivot"))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "signature")
-    visits = materialise(
+    overlap = "size - place + least(place, rank - 1, extension - 1)"
+    return materialise(
         spread_join(postings, blocks.where("holders > 1"), "signature", "inner")
         .withColumn("rank", F.row_number().over(commonest_first))
         .where("rank >= least_shared")
-        .select("pivot", "node", "size")
-        .distinct()
+        .groupBy("pivot", "node", "size")
+        .agg(F.expr(f"max({overlap}) * {100 + percent} DIV {percent} - size AS largest_partner"))
     )
+
+
+def _neighbourhoods(sets: DataFrame, percent: int, tile_shingles: int) -> DataFrame:
+    """The visits that can lead to a link, and the ``tiles`` that their neighbourhood needs.
+
+    A set ``leads`` if it could be the smaller one of a pair there. Any other needs a leader that suits it.
+    """
+    visits = _visits(sets, percent).withColumn("leads", F.expr("largest_partner >= size"))
+    leaders = visits.where("leads").groupBy("pivot")
+    limits = leaders.agg(F.min("size").alias("smallest"), F.max("largest_partner").alias("largest"))
+    suited = spread_join(visits, limits, "pivot", "inner").where("size <= largest AND largest_partner >= smallest")
     tiles = F.least(F.ceil(F.sum(F.col("size") + _SET_OVERHEAD) / tile_shingles), F.floor(F.count("*") / 2))
-    sizes = materialise(visits.groupBy("pivot").agg(tiles.alias("tiles")).where("tiles > 0"))
-    return spread_join(visits.drop("size"), sizes, "pivot", "inner")
+    sizes = materialise(suited.groupBy("pivot").agg(tiles.alias("tiles")).where("tiles > 0"))
+    return spread_join(suited.select("pivot", "node", "leads"), sizes, "pivot", "inner")
 
 
 def _connect(sets: DataFrame, percent: int, tile_shingles: int) -> DataFrame:
     """The ``component`` of each ``node`` that has a link."""
-    visits = _neighbourhoods(sets, tile_shingles)
+    visits = _neighbourhoods(sets, percent, tile_shingles)
     # A large neighbourhood is dealt into tiles twice over, so that the links of its tiles hang together.
     second = F.when(F.col("tiles") > 1, F.col("tiles") + _tile("tiles", seed=1))
     seats = visits.withColumn("cell", F.explode(F.array_compact(F.array(_tile("tiles", seed=0), second))))
-    links = _join_cells(seats.selectExpr("pivot", "cell", "node", "node AS label", "true AS probes"), sets, percent)
+    links = _join_cells(seats.selectExpr("pivot", "cell", "node", "node AS label", "leads AS probes"), sets, percent)
     labels = components(links)
     tiled = visits.where("tiles > 1")
     if tiled.isEmpty():
@@ -212,20 +239,22 @@ def _tile(tiles: str, seed: int) -> Column:
 
 
 def _remaining_seats(tiled: DataFrame, labels: DataFrame) -> DataFrame:
-    """Cells in which every set outside its neighbourhood's largest component meets all the others there.
+    """Cells in which some sets of a neighbourhood meet all the others there.
 
-    The members of that component need not meet each other again, which is what keeps a huge group
-    of near copies from costing the square of its size.
+    Every missing link has a leader at one end, and a set outside the largest component at one end. So
+    either kind will do, and the scarcer is taken. That keeps a huge group of near copies, or a crowd
+    around a few leaders, from costing the square of its size.
     """
     label = F.coalesce("component", "node").alias("label")
-    visits = materialise(tiled.join(labels, "node", "left").select("pivot", "node", "tiles", label))
+    visits = materialise(tiled.join(labels, "node", "left").select("pivot", "node", "tiles", "leads", label))
     largest = F.max(F.struct("count", "label"))
-    outside = (F.sum("count") - largest["count"]) / F.sum("count")
+    outside, leading = F.sum("count") - largest["count"], F.sum("leaders")
+    outer_tiles = F.ceil(F.least(outside, leading) / F.sum("count") * F.max("tiles"))
     unsettled = (
         visits.groupBy("pivot", "tiles", "label")
-        .count()
+        .agg(F.count("*").alias("count"), F.count_if("leads").alias("leaders"))
         .groupBy("pivot")
-        .agg(largest["label"].alias("largest"), F.ceil(outside * F.max("tiles")).alias("outer_tiles"))
+        .agg(F.when(outside <= leading, largest["label"]).alias("settled"), outer_tiles.alias("outer_tiles"))
         .where("outer_tiles > 0")
     )
 
@@ -233,8 +262,8 @@ def _remaining_seats(tiled: DataFrame, labels: DataFrame) -> DataFrame:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(tiles) - 1))
 
     present = spread_join(visits, materialise(unsettled), "pivot", "inner")
-    outsiders = present.where("label <> largest").withColumn("inner", across("tiles"))
-    probing = outsiders.withColumns({"outer": _tile("outer_tiles", seed=2), "probes": F.lit(True)})
+    seekers = present.where("coalesce(label <> settled, leads)").withColumn("inner", across("tiles"))
+    probing = seekers.withColumns({"outer": _tile("outer_tiles", seed=2), "probes": F.lit(True)})
     indexed = present.withColumn("outer", across("outer_tiles"))
     seats = probing.unionByName(indexed.withColumns({"inner": _tile("tiles", seed=3), "probes": F.lit(False)}))
     # Once their size is known, a few seats can go to the sets instead of all the sets being shuffled again.
@@ -257,12 +286,14 @@ def _join_cells(seats: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _link(sets: Sets, labels: np.ndarray, probes: np.ndarray, percent: int) -> set[tuple[int, int]]:
     """Search one R-tree with each probing set, and tie every label to the least one it gets connected with."""
     sizes, count = sets.sizes, len(labels)
-    # With about two shingles to a group the bound is tight, yet far cheaper than a verification.
-    groups = max(len(sets.values) // count // 2, 1)
-    coordinates = owners(sets.offsets) * groups + (sets.values % np.uint64(groups)).view(np.int64)
-    points = np.bincount(coordinates, minlength=count * groups).astype(np.int32).reshape(count, groups)
-    tree = CountTree(points)
     numbers = pa.array(sets.values).dictionary_encode().indices.to_numpy()
+    shared = np.bincount(numbers)[numbers] > 1
+    # With about one shingle to a group the bound is tight, yet far cheaper than a verification.
+    groups = max(len(sets.values) // count, 1)
+    coordinates = owners(sets.offsets) * groups + (sets.values % np.uint64(groups)).view(np.int64)
+    points = np.bincount(coordinates[shared], minlength=count * groups).astype(np.int32).reshape(count, groups)
+    lone = sizes - points.sum(axis=1)
+    tree = CountTree(points, lone)
     holder = np.full(len(numbers), -1, np.int32)
 
     merged, unsearched = labels.copy(), np.ones(count, bool)
@@ -272,7 +303,7 @@ def _link(sets: Sets, labels: np.ndarray, probes: np.ndarray, percent: int) -> s
         if not wanted.any():
             continue
         holder[numbers[sets.offsets[probe] : sets.offsets[probe + 1]]] = probe
-        survivors, at_once = tree.search(points[probe], percent, wanted), 4
+        survivors, at_once = tree.search(points[probe], percent, wanted, lone[probe]), 4
         while len(survivors):
             tried, survivors = survivors[:at_once], survivors[at_once:]
             held = holder[numbers[ranges(sets.offsets[tried], sizes[tried])]] == probe

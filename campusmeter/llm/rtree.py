@@ -14,27 +14,31 @@ class CountTree:
     of the maxima. With a node's bounding box in place of a point, the same holds for every set
     below it (Zhang, Wu, Wang and Xing, "A transformation-based framework for KNN set similarity
     search", 2020). The tree is packed: node ``i`` has the children from ``i * _FAN_OUT`` on.
+
+    Tokens that no other set has add to the union only, so they are counted apart, as ``lone``.
     """
 
-    def __init__(self, points: np.ndarray):
+    def __init__(self, points: np.ndarray, lone: np.ndarray | int = 0):
         self._order = _packing_order(points, np.arange(len(points)))
         lows = highs = points[self._order]
-        self._levels = [(lows, highs)]
+        fewest_lone = np.broadcast_to(lone, len(points))[self._order]
+        self._levels = [(lows, highs, fewest_lone)]
         while len(lows) > _FAN_OUT:
             firsts = np.arange(0, len(lows), _FAN_OUT)
             lows, highs = np.minimum.reduceat(lows, firsts), np.maximum.reduceat(highs, firsts)
-            self._levels.append((lows, highs))
+            fewest_lone = np.minimum.reduceat(fewest_lone, firsts)
+            self._levels.append((lows, highs, fewest_lone))
 
-    def search(self, point: np.ndarray, percent: int, wanted: np.ndarray) -> np.ndarray:
+    def search(self, point: np.ndarray, percent: int, wanted: np.ndarray, lone: int = 0) -> np.ndarray:
         """Those of the ``wanted`` points whose bound reaches the similarity, the highest bound first."""
         nodes = np.zeros(1, np.int64)
-        for height, (lows, highs) in reversed(list(enumerate(self._levels))):
+        for height, (lows, highs, fewest_lone) in reversed(list(enumerate(self._levels))):
             nodes = (nodes[:, None] * _FAN_OUT + np.arange(_FAN_OUT)).ravel()
             nodes = nodes[nodes < len(lows)]
             if height == 0:
                 nodes = nodes[wanted[self._order[nodes]]]
             overlap = np.minimum(highs[nodes], point).sum(axis=1, dtype=np.int64)
-            union = np.maximum(lows[nodes], point).sum(axis=1, dtype=np.int64)
+            union = np.maximum(lows[nodes], point).sum(axis=1, dtype=np.int64) + fewest_lone[nodes] + lone
             hopeful = 100 * overlap >= percent * union
             nodes, bounds = nodes[hopeful], overlap[hopeful] / union[hopeful]
         return self._order[nodes[np.argsort(-bounds, kind="stable")]]

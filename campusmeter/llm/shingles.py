@@ -75,15 +75,16 @@ class Similarity:
         """Also the size of the smallest set that can be similar."""
         return -(-sizes * self.percent // 100)
 
-    def _extension(self, sizes: np.ndarray) -> np.ndarray:
+    def extension(self, sizes: np.ndarray) -> np.ndarray:
+        """How many of the first shingles that a set shares with a similar, larger one are signatures of both."""
         return np.minimum(2 + sizes // 32, self._least_overlap(sizes))
 
     def prefix_lengths(self, sizes: np.ndarray) -> np.ndarray:
-        return sizes - self._least_overlap(sizes) + self._extension(sizes)
+        return sizes - self._least_overlap(sizes) + self.extension(sizes)
 
     def least_shared(self, sizes: np.ndarray) -> np.ndarray:
         """How many signatures a set has in common with any similar one."""
-        return self._extension(self._least_overlap(sizes))
+        return self.extension(self._least_overlap(sizes))
 
     def signatures(self, sets: Sets, commonness: np.ndarray) -> Sets:
         """Each set's prefix in the order of commonness, then hash. Any table gives exact results."""

@@ -6,6 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from campusmeter.llm import jaccard_join
 from campusmeter.llm.definitions import NEAR_DUPLICATES_SQL
 from campusmeter.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from campusmeter.llm.queries import near_duplicates
@@ -56,6 +57,44 @@ def test_groups_are_exact_in_one_tile_or_many(spark, similarity, tile_shingles):
     assert rows_of(groups) == group_by_hand(rows, similarity)
 
 
+def templated(count: int, own_words=lambda number: 24) -> list[tuple[int, str]]:
+    """With 24 words of their own after the template, any two have a similarity of 0.76."""
+    template = prose("template", 160)
+    return [(number, f"{template} {prose(number, own_words(number))}") for number in range(count)]
+
+
+def test_templated_texts_on_both_sides_of_the_threshold(spark):
+    rows = templated(150, lambda number: 17 if number < 2 else 20 + number % 9)
+    rows += [(1000 + number, f"{text} {prose(-number, 15)}") for number, text in rows[::10]]
+    groups = near_duplicate_groups(documents(spark, rows), tile_shingles=2000)
+    assert rows_of(groups) == group_by_hand(rows, Similarity())
+
+
+def test_work_on_templated_texts_grows_in_proportion(spark, monkeypatch):
+    join_cells, seats = jaccard_join._join_cells, []
+    survivors = spark.sparkContext.accumulator(0)
+
+    class WatchedTree(CountTree):
+        def search(self, *given):
+            found = super().search(*given)
+            survivors.add(len(found))
+            return found
+
+    def work(rows: list[tuple], groups: int) -> tuple[int, int]:
+        seats.clear()
+        survivors.value = 0
+        found = near_duplicate_groups(documents(spark, rows), tile_shingles=1 << 15)
+        assert found.select("component_id").distinct().count() == groups
+        return sum(seats), survivors.value
+
+    monkeypatch.setattr(jaccard_join, "CountTree", WatchedTree)
+    monkeypatch.setattr(jaccard_join, "_join_cells", lambda *given: seats.append(given[0].count()) or join_cells(*given))
+    assert sum(work(templated(6000), groups=6000)) < 60
+    # The bare template is similar to each of them, so that none can be ruled out.
+    few, many = (work(templated(count, lambda number: 24 * bool(number)), groups=1) for count in (1500, 6000))
+    assert many[0] < 4.5 * few[0] and many[1] < 4.5 * few[1] < 20_000
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose("kept", 200), prose("other", 50)
     rows = [(7, text), (3, text + " more"), (None, text), (8, other), (8, other), (9, ""), (10, ""), (11, None)]
@@ -75,6 +114,9 @@ def test_the_tree_returns_exactly_the_points_whose_bound_is_high_enough():
     for point in points[:40]:
         hopeful = 100 * np.minimum(points, point).sum(axis=1) >= 80 * np.maximum(points, point).sum(axis=1)
         assert sorted(tree.search(point, 80, wanted)) == np.flatnonzero(hopeful & wanted).tolist()
+    lone = chance.integers(0, 4, 700)
+    hopeful = 100 * np.minimum(points, point).sum(axis=1) >= 70 * (np.maximum(points, point).sum(axis=1) + lone + 2)
+    assert sorted(CountTree(points, lone).search(point, 70, wanted, 2)) == np.flatnonzero(hopeful & wanted).tolist()
 
 
 def test_the_sample_matches_its_sql(spark):
