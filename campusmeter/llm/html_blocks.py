@@ -8,8 +8,9 @@ from html import unescape
 from typing import NamedTuple
 from zlib import crc32
 
-# What the markup says of a block: nothing, that it is a main heading, that it is in the article, or page furniture.
-UNMARKED, TITLE, ARTICLE, FURNITURE = range(4)
+# What a block is, and which kind of element around it declares content, if any.
+PROSE, HEADING, TITLE, LINKS = range(4)
+UNMARKED, MAIN, ARTICLE = range(3)
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -20,7 +21,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
-# HTML elements: those that hold blocks, those that are one, those without an end tag, and those that are no content.
+# HTML elements: those that hold blocks, those that are one, those without an end tag, those that show
+# no text, those that are usually page furniture, and those that stand for the whole page.
 _CONTAINERS = frozenset(
     "article aside body center details dialog div fieldset footer form header html main nav section".split()
 )
@@ -29,7 +31,10 @@ _PARAGRAPHS = frozenset(
     "table tbody td tfoot th thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select svg template".split())
+_TEXTLESS = frozenset("select svg template".split())
+_FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav".split())
+_PAGE_WIDE = frozenset("body form html main".split())
+_HEADINGS = {"h1": TITLE} | dict.fromkeys("h2 h3 h4 h5 h6".split(), HEADING)
 _SELF_CLOSING = ("/", " /", '"/', "'/")
 
 # Words in a class, id or role that announce page furniture.
@@ -39,6 +44,11 @@ _FURNITURE_WORDS = frozenset(
     "newsletter notice pagination popup promo related replies reply share sidebar social sponsor sponsored "
     "subscribe widget".split()
 )
+# Words that only name a shape or a part, so that "comment-list" still names comments.
+_SHAPE_WORDS = frozenset(
+    "area articles bar block body bottom box button buttons container content inner item items left links list "
+    "outer panel posts right section slot text thread top unit wrap wrapper".split()
+)
 # A class such as "has-sidebar" or "tag-social" describes the page, not the element.
 _DESCRIPTIVE = ("category-", "has-", "no-", "tag-", "with-")
 
@@ -46,12 +56,26 @@ _DESCRIPTIVE = ("category-", "has-", "no-", "tag-", "with-")
 _IMPLIED_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 
+# The blocks of an element: the number of its first, and that of the first after it.
+Span = list[int]
+
+
 class Block(NamedTuple):
-    """``slot`` names the chain of containers and classes around the text, which pages of one template share."""
+    """``slot`` names the chain of containers and classes around the text, which pages of one template share.
+
+    ``extent`` is the article that holds the block, or else its container. ``furniture`` is the nearest of
+    ``suspicions`` elements around it that call themselves furniture, and ``hint`` the nearest that only
+    mentions some, as "related-work" does. Whether they are is decided once the host's repeats are known.
+    """
 
     text: str
+    kind: int
     slot: int
     zone: int
+    extent: Span | None
+    furniture: Span | None
+    suspicions: int
+    hint: Span | None
 
 
 class _Element(NamedTuple):
@@ -59,14 +83,20 @@ class _Element(NamedTuple):
 
     tag: str
     holder: str
-    slot: int
-    zone: int
+    span: Span
+    hidden: bool = False
+    slot: int = 0
+    zone: int = UNMARKED
+    extent: Span | None = None
+    furniture: Span | None = None
+    suspicions: int = 0
+    hint: Span | None = None
 
 
 def split_blocks(html: str) -> list[Block]:
     """The non-empty blocks in page order, with references decoded and white space collapsed.
 
-    Comments, scripts and styles give no text. Missing and stray end tags are tolerated.
+    Comments, scripts, styles and hidden elements give no text. Missing and stray end tags are tolerated.
     """
     page = _Page()
     pieces = _MARKUP.split(html)
@@ -77,29 +107,34 @@ def split_blocks(html: str) -> list[Block]:
             page.add_tag(tag.lower(), bool(closing), attributes)
         if text:
             page.add_text(text)
-    page.end_block()
-    return page.blocks
+    return page.finish()
 
 
 class _Page:
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self._open, self._open_tags = [_Element("", "", 0, UNMARKED)], Counter()
+        self._open, self._open_tags = [_Element("", "", [0, 0])], Counter()
         self._texts: list[str] = []
         self._holder, self._only_links = self._open[0], True
 
     def add_text(self, text: str) -> None:
         # Inline furniture, such as a button within a paragraph, is left out of its block.
-        if self._open[-1].zone != FURNITURE or self._holder.zone == FURNITURE:
+        if not self._open[-1].hidden and self._open[-1].suspicions <= self._holder.suspicions:
             self._texts.append(_decoded(text) if "&" in text else text)
             self._only_links = self._only_links and (self._open_tags["a"] > 0 or not text.strip(" \t\r\n|/-·•»"))
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
-            is_menu = self._only_links and self._holder.zone == UNMARKED
-            self.blocks.append(Block(text, self._holder.slot, FURNITURE if is_menu else self._holder.zone))
+            _, holder, _, _, *place = self._holder
+            self.blocks.append(Block(text, LINKS if self._only_links else _HEADINGS.get(holder, PROSE), *place))
         self._texts, self._only_links = [], True
 
+    def finish(self) -> list[Block]:
+        self.end_block()
+        for element in self._open:
+            element.span[1] = len(self.blocks)
+        return self.blocks
+
     def add_tag(self, tag: str, closing: bool, attributes: str) -> None:
         breaks = tag in _PARAGRAPHS or tag in _CONTAINERS
         if breaks and self._texts:
@@ -111,7 +146,7 @@ class _Page:
                 self._close("p")
             if self._open[-1].holder in _IMPLIED_ENDS.get(tag, ()):
                 self._close(self._open[-1].holder)
-            self._open.append(_opened(self._open[-1], tag, attributes, breaks))
+            self._open.append(_opened(self._open[-1], tag, attributes, breaks, [len(self.blocks), 0]))
             self._open_tags[tag] += 1
         if breaks:
             self._holder = self._open[-1]
@@ -119,34 +154,44 @@ class _Page:
     def _close(self, tag: str) -> None:
         closed = None if self._open_tags[tag] else tag
         while closed != tag:
-            closed = self._open.pop().tag
+            closed, _, span, *_ = self._open.pop()
+            span[1] = len(self.blocks)
             self._open_tags[closed] -= 1
 
 
-def _opened(parent: _Element, tag: str, attributes: str, breaks: bool) -> _Element:
-    given = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())} if attributes else {}
-    labels = f"{given.get('class', '')} {given.get('id', '')} {given.get('role', '')}".split() if given else ()
-    words = {word for label in labels if not label.startswith(_DESCRIPTIVE) for word in re.findall("[a-z]+", label)}
-    hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
+def _opened(parent: _Element, tag: str, attributes: str, breaks: bool, span: Span) -> _Element:
+    _, holder, _, hidden, slot, zone, extent, furniture, suspicions, hint = parent
+    given = {} if tag in ("html", "body") else _attributes(attributes)
+    words, subjects = _label_words(f"{given.get('class', '')} {given.get('id', '')} {given.get('role', '')}")
+    hidden |= tag in _TEXTLESS or "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
+    is_header = tag == "header" or "header" in words
 
-    zone = parent.zone
     if tag == "main" or given.get("role") == "main":
-        zone = ARTICLE
-    elif tag in ("html", "body"):
-        words = set()
-    elif hidden or tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words):
-        zone = FURNITURE
-    elif zone == UNMARKED and (tag == "header" or "header" in words):
-        zone = FURNITURE
-    elif zone == UNMARKED and tag == "article":
-        zone = ARTICLE
-    elif zone == UNMARKED and tag == "h1":
-        zone = TITLE
-
-    slot = parent.slot
-    if tag in _CONTAINERS or breaks and words:
+        zone, furniture, suspicions, hint = max(zone, MAIN), None, 0, None
+    elif tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(subjects) or is_header and zone == UNMARKED:
+        furniture, suspicions = span, suspicions + 1
+    elif not _FURNITURE_WORDS.isdisjoint(words) or is_header and zone == MAIN:
+        hint = span
+    if tag in _CONTAINERS and zone != ARTICLE:
+        zone, extent = ARTICLE if tag == "article" else zone, None if tag in _PAGE_WIDE else span
+    if tag in _CONTAINERS or breaks and words or furniture is span:
         slot = crc32(" ".join([tag, *sorted(words)]).encode(), slot)
-    return _Element(tag, tag if breaks else parent.holder, slot, zone)
+    return _Element(tag, tag if breaks else holder, span, hidden, slot, zone, extent, furniture, suspicions, hint)
+
+
+def _attributes(written: str) -> dict[str, str]:
+    return {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(written.lower())} if written else {}
+
+
+def _label_words(labels: str) -> tuple[set[str], set[str]]:
+    """All the words of an element's labels, and the subject of each label: its last word that is no shape."""
+    words, subjects = set(), set()
+    for label in labels.split():
+        if not label.startswith(_DESCRIPTIVE):
+            spelt = re.findall("[a-z]+", label)
+            words.update(spelt)
+            subjects.update([word for word in spelt if word not in _SHAPE_WORDS][-1:])
+    return words, subjects
 
 
 def _decoded(text: str) -> str:

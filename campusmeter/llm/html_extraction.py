@@ -1,47 +1,46 @@
 """Main-text extraction: a suffix array over each host's pages finds the boilerplate that they share.
 
 A page becomes a stream of tokens: the words of each block between two marks for its place in the
-markup. A *phrase* is a run of tokens of the least length that counts. A large host is dealt into
-parts. A phrase that is on enough of a host's pages is on a like share in at least one part, so the
-parts' suffix arrays nominate phrases, and those are then counted over the whole host (as in
-Savasere, Omiecinski and Navathe, 1995). Outside the body a few pages suffice, and each may be in
-another part, so there a divided host counts every phrase. The result is the same however a host is divided.
+markup. A *phrase* is a run of tokens of the least length that counts, so a longer repeat is a chain
+of repeated phrases. A host is dealt into parts of bounded size. In a part's suffix array, each
+distinct phrase is one interval, whose pages are counted. The parts pass these counts on to be added
+up, and get back those of the phrases on several pages. The result is the same however a host is divided.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import json
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from campusmeter.llm.arrays import changes, offsets_of, owners, ranges, row_sums, scramble, window_hashes
-from campusmeter.llm.bloom import filter_of, possible_members
-from campusmeter.llm.frames import Carried, Columns, map_batches, slabs, with_computed
-from campusmeter.llm.html_blocks import ARTICLE, TITLE, UNMARKED, Block, split_blocks
+from campusmeter.llm.frames import Carried, Columns, batch_builder, column_names, with_computed
+from campusmeter.llm.html_article import Sharing, choose_article
+from campusmeter.llm.html_blocks import Block, split_blocks
 from campusmeter.llm.suffix_arrays import sort_by_doubling
-from campusmeter.llm.texts import NON_BLANK, Texts, Words
+from campusmeter.llm.texts import NON_BLANK, Texts, Words, as_bytes
 from campusmeter.llm.url_filter import url_host
 from campusmeter.operators.joins import spread_join
 from campusmeter.sinks.scratch import materialise
 
-# The markup vouches for a block as the title or part of the article, leaves it open, or rules it out.
-_VOUCHED, _OPEN, _RULED_OUT = 0, 1, 2
-
-# A part has about this many pages or more, so that chance repeats are seldom nominated.
-_PAGES_PER_PART = 32
-
 _PART = ["host", "part"]
-_PARSED = "blocks string, slots binary, roles binary"
-_PARSED_FIELDS = pa.schema({"blocks": pa.string(), "slots": pa.binary(), "roles": pa.binary()})
+# Some of a part's phrases with their counts. A host has as many buckets of phrases as it has parts.
+_COUNTS = "host string, part long, bucket long, counts binary"
 _RESULT = "text string, n_blocks long, n_repeated long"
+# Between tasks, a phrase is known by its bucket and by this many more bits of its hash.
+_FINGERPRINT_BITS = 48
 
 
 @dataclass(frozen=True)
@@ -49,9 +48,8 @@ class Boilerplate:
     """A block is boilerplate if widespread phrases of ``min_tokens`` cover ``covered_percent`` of its words.
 
     A phrase is widespread on at least ``min_pages`` of its host's pages, however large the host, unless
-    a ``percent`` of them is asked for as well. Articles quote each other and are copied, so within a
-    page's *body* the higher ``body_`` limits apply. That is the place in the markup with the most
-    words, a word counting the less the more pages have it.
+    a ``percent`` of them is asked for as well. Articles quote each other, so within a page's article
+    the higher ``body_`` limits apply.
     """
 
     min_tokens: int = 5
@@ -62,15 +60,6 @@ class Boilerplate:
     body_percent: float = 80.0
 
 
-class _Stream(NamedTuple):
-    """The tokens of a part's pages in a row, the page of each, and where each block's words are."""
-
-    tokens: np.ndarray
-    page: np.ndarray
-    word_places: np.ndarray
-    word_offsets: np.ndarray
-
-
 def extract_main_text(
     pages: DataFrame,
     boilerplate: Boilerplate = Boilerplate(),
@@ -81,13 +70,13 @@ def extract_main_text(
 ) -> DataFrame:
     """Every row with the main ``text`` in place of its HTML, its ``n_blocks``, and the ``n_repeated`` of them.
 
-    Blocks that the host repeats (see ``Boilerplate``) are removed, whatever their markup. Repetition
-    cannot reveal what is on one page only, such as a reader's comment, so blocks that the markup
-    calls furniture, or leaves outside a marked article, go as well. Without a marked article, the
-    title and the unbroken run of unique blocks around the body stay. If most of a page's body is
-    repeated, the page is a copy and keeps it. The blocks are joined in order by line feeds, with
-    references decoded and white space collapsed. Parts hold about ``part_bytes`` of HTML, or a few
-    dozen pages if that is more.
+    The page's body is where it has the most text that the host does not repeat (see ``html_article``).
+    The article around the body stays; without one, the title and the run of unique blocks around it.
+    From that, blocks that the host repeats (see ``Boilerplate``) are removed, unless they are on no more
+    pages than the body, so a copied page keeps its text. Repetition cannot reveal what is on one page
+    only, such as a reader's comment, so elements beside the body that call themselves furniture go as
+    well. The blocks are joined in order by line feeds, with references decoded and white space
+    collapsed. Parts hold about ``part_bytes`` of HTML, even if all of a host's rows are equal.
 
     Null or empty HTML gives an empty text, and a long page is read whole. Pages without a host count
     as one host. Of two equally full containers the first is the body. Repeated rows are pages like
@@ -95,196 +84,179 @@ def extract_main_text(
     same name.
     """
     carried = Carried(pages)
-    source, width = carried[html], boilerplate.min_tokens
-    hosted = carried.rows.withColumn("host", url_host(carried[url]))
-    sized = spread_join(hosted, materialise(_size_hosts(hosted, source, boilerplate, part_bytes)), "host", "inner")
-    dealt = sized.withColumn("part", F.pmod(F.xxhash64(carried[url], source), F.col("parts")))
-    parsed = with_computed(dealt, source, lambda slab: _parse(slab[source]), _PARSED).drop(source)
-    # The three steps below read the same shuffle, so pages are moved once.
-    parts = parsed.repartition(*_PART)
-    divided = dealt.where("parts > 1").select(F.col(source).alias("html"))
-    beside = map_batches(divided, partial(_phrases_beside_body, width=width), "phrase long")
-    always_counted = pages.sparkSession.sparkContext.broadcast(filter_of(beside, F.col("phrase")))
-
-    def nominate(part: pa.Table) -> pa.Table:
-        limit = "body_least" if part["parts"][0].as_py() > 1 else "least"
-        least = -(-part[limit][0].as_py() * len(part) // part["pages"][0].as_py())
-        return _host_rows(part, "parts", phrase=_repeated_phrases(_stream(part), width, least))
-
-    def count(part: pa.Table, nominated: pa.Table) -> pa.Table:
-        stream, phrases = _stream(part), nominated["phrase"].to_numpy()
-        if part["parts"][0].as_py() > 1:
-            hashes = window_hashes(stream.tokens, width).view(np.int64)
-            phrases = np.union1d(phrases, hashes[possible_members(always_counted.value, hashes)])
-        places, found = _find(stream, pa.chunked_array([phrases]), width)
-        pages_with = _distinct_pages(found, stream.page[places], len(phrases))
-        return _host_rows(part, "part", "least", phrase=phrases[pages_with > 0], seen=pages_with[pages_with > 0])
-
-    def strip(part: pa.Table, widespread: pa.Table) -> pa.Table:
-        added = _strip(part, widespread, boilerplate)
-        return pa.table({**{name: part[name] for name in kept_columns}, **added})
-
-    def with_phrases(phrases: DataFrame):
-        return parts.groupBy(*_PART).cogroup(phrases.toDF(*phrases.columns).groupBy(*_PART))
-
-    kept_columns = [name for name in carried.rows.columns if name != source]
-    nominees = parts.groupBy(*_PART).applyInArrow(nominate, "host string, parts long, phrase long").distinct()
-    sent = nominees.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    counts = with_phrases(sent).applyInArrow(count, "host string, part long, least long, phrase long, seen long")
-    # Each part has summed its own pages already, and a total returns only to the parts that hold the phrase.
-    by_phrase = counts.repartition("host", "phrase").groupBy("host", "least", "phrase")
-    totals = by_phrase.agg(F.sum("seen").alias("seen"), F.collect_list("part").alias("holders"))
-    widespread = totals.where("seen >= least").select("host", F.explode("holders").alias("part"), "phrase", "seen")
-    schema = StructType([*parts.select(*kept_columns).schema, *StructType.fromDDL(_RESULT)])
-    stripped = with_phrases(widespread).applyInArrow(strip, schema)
-    return carried.restore(stripped, "text", "n_blocks", "n_repeated")
+    kept_columns = [name for name in carried.rows.columns if name != carried[html]]
+    # Both steps below read this one shuffle, so pages are parsed and moved once.
+    parts = _parsed_parts(carried.rows, carried[url], carried[html], boilerplate, part_bytes).repartition(*_PART)
+    as_counts, as_result = batch_builder(_COUNTS), batch_builder(_RESULT)
 
+    def of_host(group: pa.Table, columns: Columns) -> pa.Table:
+        host = pa.repeat(group["host"][0], len(columns["counts"]))
+        return pa.Table.from_batches([as_counts({"host": host, **columns})])
 
-def _size_hosts(pages: DataFrame, html: str, boilerplate: Boilerplate, part_bytes: int) -> DataFrame:
-    """Each host's ``pages`` and ``parts``, and the ``least`` and ``body_least`` pages of a widespread phrase."""
-    count = F.count("*")
-
-    def least(min_pages: int, percent: float) -> Column:
-        return F.greatest(F.lit(min_pages), F.ceil(count * percent / 100))
-
-    by_size = F.ceil(F.sum(F.coalesce(F.octet_length(html), F.lit(0)).cast("long") + 64) / part_bytes)
-    return pages.groupBy("host").agg(
-        count.alias("pages"),
-        F.greatest(F.lit(1), F.least(by_size, F.floor(count / _PAGES_PER_PART))).alias("parts"),
-        least(boilerplate.min_pages, boilerplate.percent).alias("least"),
-        least(boilerplate.body_min_pages, boilerplate.body_percent).alias("body_least"),
-    )
-
+    def count(part: pa.Table) -> pa.Table:
+        return of_host(part, _count_phrases(part, boilerplate.min_tokens))
 
-def _parse(column: pa.Array) -> Columns:
-    pages = [split_blocks(raw.decode(errors="replace")) for raw in Texts.of(column).arrow().to_pylist()]
-    return {
-        "blocks": ["\n".join(block.text for block in blocks) or None for blocks in pages],
-        "slots": [np.array([block.slot for block in blocks], np.uint32).tobytes() for blocks in pages],
-        "roles": [_roles(blocks) for blocks in pages],
-    }
+    def add_up(bucket: pa.Table) -> pa.Table:
+        return of_host(bucket, _add_up(bucket))
 
+    def strip(part: pa.Table, totals: pa.Table) -> pa.Table:
+        added = as_result(_strip(part, totals, boilerplate))
+        return pa.table([*part.select(kept_columns).columns, *added.columns], [*kept_columns, *added.schema.names])
 
-def _roles(blocks: list[Block]) -> bytes:
-    has_article = any(block.zone == ARTICLE for block in blocks)
-    roles = {ARTICLE: _VOUCHED} if has_article else {TITLE: _VOUCHED, UNMARKED: _OPEN}
-    return bytes(roles.get(block.zone, _RULED_OUT) for block in blocks)
-
-
-def _phrases_beside_body(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[Columns]:
-    """The phrases over any word that may lie outside its page's body. Only a page's one eligible slot cannot."""
-    for slab in slabs(batches, "html"):
-        pages = pa.table(_parse(slab["html"]), schema=_PARSED_FIELDS)
-        stream, roles = _stream(pages), Texts.of(pages["roles"])
-        page, eligible = owners(roles.offsets), roles.data != _RULED_OUT
-        choices = np.bincount(np.unique(page[eligible] << 32 | _slots(pages)[eligible]) >> 32, minlength=len(pages))
-        marked = np.zeros(len(stream.tokens), bool)
-        marked[stream.word_places] = np.repeat(~eligible | (choices[page] > 1), np.diff(stream.word_offsets))
-        before = offsets_of(marked)
-        yield {"phrase": np.unique(window_hashes(stream.tokens, width)[before[width:] > before[:-width]])}
-
-
-def _host_rows(part: pa.Table, *figures: str, **columns: np.ndarray) -> pa.Table:
-    """Findings about phrases, each with the part's host and some of its figures."""
-    first = np.zeros(len(columns["phrase"]), np.int64)
-    return pa.table({**{name: part[name].take(first) for name in ("host", *figures)}, **columns})
-
-
-def _blocks(part: pa.Table) -> tuple[pa.Array, np.ndarray]:
-    """The texts of all the blocks, and the offset of each page's."""
-    return pc.split_pattern(part["blocks"].combine_chunks(), "\n").flatten(), Texts.of(part["roles"]).offsets
-
+    counts = parts.groupBy(*_PART).applyInArrow(count, _COUNTS)
+    totals = counts.groupBy("host", "bucket").applyInArrow(add_up, _COUNTS)
+    schema = StructType([*parts.select(*kept_columns).schema, *StructType.fromDDL(_RESULT)])
+    stripped = parts.groupBy(*_PART).cogroup(totals.groupBy(*_PART)).applyInArrow(strip, schema)
+    return carried.restore(stripped, *column_names(_RESULT))
 
-def _slots(part: pa.Table) -> np.ndarray:
-    return np.frombuffer(Texts.of(part["slots"]).raw, np.uint32)
 
+def _parsed_parts(pages: DataFrame, url: str, html: str, boilerplate: Boilerplate, part_bytes: int) -> DataFrame:
+    """The pages with compressed ``blocks`` in place of their HTML, their ``part``, and the figures of their host."""
+    # Each task has its own copy of this.
+    earlier = Counter()
 
-def _stream(part: pa.Table) -> _Stream:
-    texts, block_offsets = _blocks(part)
-    words = Words.of(Texts.of(texts), NON_BLANK)
-    marks = scramble(_slots(part).astype(np.uint64) + np.uint64(1))
-    sizes = words.counts + 2
-    tokens, places = np.repeat(marks, sizes), ranges(offsets_of(sizes)[:-1] + 1, words.counts)
-    tokens[places] = words.hashes()
-    return _Stream(tokens, np.repeat(owners(block_offsets), sizes), places, words.offsets)
+    def parse(slab: pa.RecordBatch) -> Columns:
+        turns = []
+        for row in slab["row_hash"].to_pylist():
+            # Equal rows go to the parts in turn. Being equal, they may arrive in another order on a retry.
+            turns.append(row // 2 + TaskContext.get().partitionId() + earlier[row])
+            earlier[row] += 1
+        split = (split_blocks(raw.decode(errors="replace")) for raw in as_bytes(Texts.of(slab[html]).arrow()))
+        compress = zstandard.ZstdCompressor().compress
+        blocks = [compress(json.dumps(each, ensure_ascii=False, separators=(",", ":")).encode()) for each in split]
+        return {"blocks": blocks, "part": np.array(turns) % slab["parts"].to_numpy()}
 
+    row_hash = F.xxhash64(F.struct(*pages.columns).cast("string"))
+    hosted = pages.withColumns({"host": url_host(url), "row_hash": row_hash})
+    sized = spread_join(hosted, materialise(_size_hosts(hosted, html, boilerplate, part_bytes)), "host", "inner")
+    return with_computed(sized, html, parse, "blocks binary, part long").drop(html, "row_hash")
 
-def _repeated_phrases(stream: _Stream, width: int, least: int) -> np.ndarray:
-    """The hashes of the phrases on at least ``least`` pages: each is an interval of the part's suffix array."""
-    pages = int(stream.page.max(initial=0)) + 1
-    places = np.arange(len(stream.tokens)) + stream.page
-    # Each page ends in a symbol of its own, so that no common prefix runs into the next.
-    symbols, origin = -1 - np.arange(len(places) + pages), np.zeros(len(places) + pages, np.int64)
-    symbols[places] = pa.array(stream.tokens).dictionary_encode().indices.to_numpy()
-    origin[places] = np.arange(len(places))
-    order, shared = sort_by_doubling(symbols)
 
-    firsts = np.flatnonzero(shared < width)
-    sizes = np.diff(firsts, append=len(order))
-    firsts, sizes = firsts[sizes >= least], sizes[sizes >= least]
-    page_ends = np.flatnonzero(symbols < 0)
-    whole = order[firsts] + width <= page_ends[np.searchsorted(page_ends, order[firsts])]
-    firsts, sizes = firsts[whole], sizes[whole]
-    seen = _distinct_pages(owners(offsets_of(sizes)), stream.page[origin[order[ranges(firsts, sizes)]]], len(sizes))
-    return window_hashes(stream.tokens, width)[origin[order[firsts[seen >= least]]]].view(np.int64)
+def _size_hosts(pages: DataFrame, html: str, boilerplate: Boilerplate, part_bytes: int) -> DataFrame:
+    """Each host's ``parts``, and the ``least`` and ``body_least`` pages of a widespread phrase."""
+    count = F.count("*")
 
+    def least(min_pages: int, percent: float) -> Column:
+        return F.greatest(F.lit(max(min_pages, 2)), F.ceil(count * percent / 100))
 
-def _distinct_pages(phrases: np.ndarray, pages: np.ndarray, phrase_count: int) -> np.ndarray:
-    """On how many pages each numbered phrase is, given the phrase and page of every sighting."""
-    return np.bincount(np.unique(pages * phrase_count + phrases) % max(phrase_count, 1), minlength=phrase_count)
+    by_size = F.ceil(F.sum(F.coalesce(F.octet_length(html), F.lit(0)).cast("long") + 64) / part_bytes)
+    return pages.groupBy("host").agg(
+        F.least(by_size, count).alias("parts"),
+        least(boilerplate.min_pages, boilerplate.percent).alias("least"),
+        least(boilerplate.body_min_pages, boilerplate.body_percent).alias("body_least"),
+    )
 
 
-def _find(stream: _Stream, phrases: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where any of the phrases starts within a page, and which one it is."""
-    found = pc.index_in(window_hashes(stream.tokens, width).view(np.int64), phrases.combine_chunks())
-    found = found.fill_null(-1).to_numpy()
-    places = np.flatnonzero(found >= 0)
-    places = places[stream.page[places] == stream.page[places + width - 1]]
-    return places, found[places]
+class _Stream(NamedTuple):
+    """The blocks of a part's pages, their tokens in a row, the page of each, and where each block's words are."""
 
+    blocks: list[Block]
+    block_offsets: np.ndarray
+    tokens: np.ndarray
+    page: np.ndarray
+    word_places: np.ndarray
+    word_offsets: np.ndarray
 
-def _strip(part: pa.Table, widespread: pa.Table, boilerplate: Boilerplate) -> Columns:
-    stream, (texts, block_offsets) = _stream(part), _blocks(part)
-    roles, sizes = Texts.of(part["roles"]).data, np.diff(stream.word_offsets)
-    places, found = _find(stream, widespread["phrase"], boilerplate.min_tokens)
-    # For each token, the most pages that any phrase over it is on.
-    seen, pages_with = np.ones(len(stream.tokens), np.int64), widespread["seen"].to_numpy()[found]
+    @classmethod
+    def of(cls, part: pa.Table) -> _Stream:
+        pages = list(map(json.loads, map(zstandard.ZstdDecompressor().decompress, as_bytes(part["blocks"]))))
+        blocks = [Block(*block) for blocks in pages for block in blocks]
+        words = Words.of(Texts.of(pa.array([block.text for block in blocks], pa.large_string())), NON_BLANK)
+        marks = scramble(np.array([block.slot + 1 for block in blocks], np.uint64))
+        sizes = words.counts + 2
+        tokens, places = np.repeat(marks, sizes), ranges(offsets_of(sizes)[:-1] + 1, words.counts)
+        tokens[places] = words.hashes()
+        block_offsets = offsets_of(list(map(len, pages)))
+        return cls(blocks, block_offsets, tokens, np.repeat(owners(block_offsets), sizes), places, words.offsets)
+
+    def phrases(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of the phrase at each token, and whether it ends on the same page."""
+        hashes = window_hashes(np.append(self.tokens, np.zeros(width - 1, np.uint64)), width)
+        return hashes, self.page == np.append(self.page, np.full(width - 1, -1))[width - 1 :]
+
+
+class _Counts(NamedTuple):
+    """Phrases by their ascending fingerprints, and on how many ``pages`` each is."""
+
+    phrases: np.ndarray
+    pages: np.ndarray
+
+    def pack(self) -> bytes:
+        """As differences, and grouped by the place of a byte in its number, a phrase takes under five bytes."""
+        numbers = np.column_stack([np.diff(self.phrases, prepend=0), self.pages])
+        return zstandard.compress(numbers.view(np.uint8).T.tobytes())
+
+    @classmethod
+    def unpack(cls, packed: bytes) -> _Counts:
+        numbers = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(16, -1).T.copy().view(np.int64)
+        return cls(np.cumsum(numbers[:, 0]), numbers[:, 1])
+
+    @classmethod
+    def joined(cls, many: list[_Counts]) -> _Counts:
+        return cls(*map(np.concatenate, zip(np.zeros((2, 0), np.int64), *many)))
+
+
+def _fingerprints(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - _FINGERPRINT_BITS)).view(np.int64)
+
+
+def _count_phrases(part: pa.Table, width: int) -> Columns:
+    """The part's distinct phrases with the number of its pages that have them, by bucket."""
+    stream, buckets = _Stream.of(part), part["parts"][0].as_py()
+    # The end of the part is a symbol of its own, which sorts first.
+    symbols = np.append(pa.array(stream.tokens).dictionary_encode().indices.to_numpy(), -1)
+    order, shared = (each[1:] for each in sort_by_doubling(symbols))
+    opens = shared < width
+    hashes, whole = stream.phrases(width)
+    sightings = np.sort(((np.cumsum(opens) - 1) * len(part) + stream.page[order])[whole[order]])
+    pages = np.bincount(sightings[changes(sightings)] // len(part), minlength=opens.sum())
+    # What a host's only part has on one page has nothing to be added to.
+    passed_on = pages > (buckets == 1)
+    hashes, pages = hashes[order[opens][passed_on]], pages[passed_on]
+
+    bucket, phrases = (hashes % np.uint64(buckets)).view(np.int64), _fingerprints(hashes)
+    dealt = np.lexsort((phrases, bucket))
+    firsts = np.flatnonzero(changes(bucket[dealt]))
+    counts = [_Counts(phrases[some], pages[some]).pack() for some in np.split(dealt, firsts)[1:]]
+    return {"part": np.full(len(firsts), part["part"][0].as_py()), "bucket": bucket[dealt[firsts]], "counts": counts}
+
+
+def _add_up(bucket: pa.Table) -> Columns:
+    """For each part that has phrases of this bucket which are on several pages, their totals over the host."""
+    by_part = [_Counts.unpack(packed) for packed in as_bytes(bucket["counts"])]
+    phrases, pages = _Counts.joined(by_part)
+    numbers = pa.array(phrases).dictionary_encode().indices.to_numpy()
+    totals = np.bincount(numbers, pages).astype(np.int64)[numbers]
+    repeated = np.flatnonzero(totals > 1)
+    sender = owners(offsets_of([len(counts.phrases) for counts in by_part]))[repeated]
+    firsts = np.flatnonzero(changes(sender))
+    counts = [_Counts(phrases[some], totals[some]).pack() for some in np.split(repeated, firsts)[1:]]
+    return {"part": bucket["part"].take(sender[firsts]), "counts": counts}
+
+
+def _strip(part: pa.Table, totals: pa.Table, boilerplate: Boilerplate) -> Columns:
+    stream = _Stream.of(part)
+    repeated = _Counts.joined([_Counts.unpack(packed) for packed in as_bytes(totals["counts"])])
+    blocks, sharing = iter(stream.blocks), _sharing(stream, repeated, boilerplate)
+    sizes, texts, repeats = np.diff(stream.block_offsets).tolist(), [], []
+    for size, *limits in zip(sizes, part["least"].to_pylist(), part["body_least"].to_pylist()):
+        page = list(islice(blocks, size))
+        kept, count = choose_article(page, list(islice(sharing, size)), *limits)
+        texts.append("\n".join(page[number].text for number in kept))
+        repeats.append(count)
+    return {"text": texts, "n_blocks": sizes, "n_repeated": repeats}
+
+
+def _sharing(stream: _Stream, repeated: _Counts, boilerplate: Boilerplate) -> Iterator[Sharing]:
+    """How much of each block the host repeats. A word is on as many pages as the commonest phrase over it."""
+    hashes, whole = stream.phrases(boilerplate.min_tokens)
+    found = pc.index_in(_fingerprints(hashes), pa.array(repeated.phrases)).fill_null(-1).to_numpy()
+    places = np.flatnonzero(whole & (found >= 0))
+    seen, pages = np.ones(len(stream.tokens), np.int64), repeated.pages[found[places]]
     for shift in range(boilerplate.min_tokens):
-        seen[places + shift] = np.maximum(seen[places + shift], pages_with)
-    seen = seen[stream.word_places]
-
-    def repeated_on(least: str) -> np.ndarray:
-        covered_words = row_sums(seen >= max(part[least][0].as_py(), 2), stream.word_offsets)
-        return 100 * covered_words >= boilerplate.covered_percent * sizes
-
-    own_words = row_sums(1 / seen, stream.word_offsets, np.float64)
-    in_body = _in_body(_slots(part), own_words, roles != _RULED_OUT, block_offsets)
-    from_body = in_body & repeated_on("body_least")
-    is_copy = 2 * row_sums(sizes * from_body, block_offsets) > row_sums(sizes * in_body, block_offsets)
-    repeated = np.where(in_body, from_body & ~is_copy[owners(block_offsets)], repeated_on("least"))
-    usable = ~repeated & (roles != _RULED_OUT)
-    kept = usable & ((roles == _VOUCHED) | _around_body(usable, in_body, block_offsets))
-    runs = pa.ListArray.from_arrays(offsets_of(row_sums(kept, block_offsets)).astype(np.int32), texts.filter(kept))
-    return {
-        "text": pc.binary_join(runs, pa.scalar("\n", texts.type)),
-        "n_blocks": np.diff(block_offsets),
-        "n_repeated": row_sums(repeated, block_offsets),
-    }
-
-
-def _in_body(slots: np.ndarray, weights: np.ndarray, eligible: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Which eligible blocks are in their page's heaviest slot, or the first of several."""
-    places = owners(offsets)[eligible] << 32 | slots[eligible]
-    distinct, first_block, place = np.unique(places, return_index=True, return_inverse=True)
-    ranked = np.lexsort((first_block, -np.bincount(place, weights[eligible]), distinct >> 32))
-    in_body = np.zeros(len(slots), bool)
-    in_body[eligible] = np.isin(place, ranked[changes(distinct[ranked] >> 32)])
-    return in_body
-
-
-def _around_body(usable: np.ndarray, in_body: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Which blocks lie between two of their page's body, or reach the body over usable blocks only."""
-    page, body_before = owners(offsets), offsets_of(in_body)
-    amid_body = (body_before[1:] > body_before[offsets[page]]) & (body_before[:-1] < body_before[offsets[page + 1]])
-    run = np.cumsum(~(usable | amid_body) | changes(page))
-    return np.isin(run, run[in_body])
+        seen[places + shift] = np.maximum(seen[places + shift], pages)
+    seen, offsets = seen[stream.word_places], stream.word_offsets
+    words, top = np.diff(offsets), seen.max(initial=0) + 1
+    enough = np.maximum(-(-words * boilerplate.covered_percent // 100), 1)
+    covering = np.sort(owners(offsets) * top + seen)[offsets[1:] - enough] % top
+    return map(Sharing, words.tolist(), row_sums(1 / seen, offsets, np.float64).tolist(), covering.tolist())

@@ -1,13 +1,19 @@
 """Main-text extraction, on made-up sites whose articles are known."""
 
 import re
+from collections import Counter
 from html import unescape
+from math import ceil
+from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from campusmeter.llm.html_blocks import FURNITURE, split_blocks
+from campusmeter.llm import html_extraction
+from campusmeter.llm.html_article import Sharing, choose_article
+from campusmeter.llm.html_blocks import LINKS, split_blocks
 from campusmeter.llm.html_extraction import Boilerplate, extract_main_text
-from campusmeter.llm.queries import main_texts
+from campusmeter.llm.queries import main_texts, read_corpus
 from tests.llm.corpus import CLASHING, in_order, prose, sample_tables, with_clashing
 from tests.support import frame, rows_of, sample_source
 
@@ -29,7 +35,7 @@ PAGES = "page_id long, url string, html string"
     ids=lambda value: str(value)[:24],
 )
 def test_blocks_of_untidy_markup(html, texts):
-    assert [block.text for block in split_blocks(html) if block.zone != FURNITURE] == texts
+    assert [block.text for block in split_blocks(html) if not block.furniture and block.kind != LINKS] == texts
 
 
 def plain_page(paragraphs: list[str], beside: list[str]) -> str:
@@ -80,6 +86,95 @@ def test_a_short_article_is_told_from_long_boilerplate_and_unmarked_comments(spa
     assert rows_of(extract_main_text(pages), "page_id", "text") == expected
 
 
+# In each layout T stands for the title, L for the lead and B for the body; C is a comment and X a teaser.
+LAYOUTS = [
+    "<div class='content-sidebar-wrap'><article><h1>T</h1><p>L<p>B</article><div class=sidebar>C</div></div>",
+    "<form><div><h1>T</h1><p>L<p>B</div><div id=comments><p>C<p>C</div></form>",
+    "<form><div class='content-sidebar-wrap'><div><h1>T</h1></div><div class=a>L</div><div class=b>B</div></div></form>",
+    "<article class='post comments-open'><h1>T</h1><p>L<p>B<ol class='comment-list'><li>C</ol></article>",
+    "<article><h1>T</h1><div class=widget><p>L<p>B<div class='user-comments'>C</div></div></article>",
+    "<article><h2 id='related-work'>T</h2><section id='social-history'>L</section><p>B</article>",
+    "<div><h1>T</h1><p>L<p>B</div><article>X</article>",
+    "<article><h1>T</h1><p>L<p>B</article><section id=comments><article>C C</article></section>",
+    "<main><header>X</header><ul><li><a href=/>X</a></ul><h1>T</h1><div>L</div><aside>X</aside><p>B</main>X",
+    "<main hidden>C</main><main><h1>T</h1><p>L<p>B<div class='share-us'>Tell all your friends</div></main>",
+]
+
+
+@pytest.mark.parametrize("pages_per_host", [1, 3])
+def test_the_body_is_found_whatever_its_wrappers_are_called(spark, pages_per_host):
+    rows, expected = [], []
+    for number, layout in enumerate(LAYOUTS * pages_per_host):
+        texts = {name: prose((number, name), words) for name, words in dict(T=4, L=12, B=50, C=90, X=9).items()}
+        html = re.sub("[TLBCX]", lambda name: texts[name[0]], layout)
+        rows.append((number, f"http://{number % len(LAYOUTS)}", f"<nav>Home</nav>{html}<footer>{prose('legal', 25)}"))
+        expected.append((number, "\n".join(texts[name] for name in "TLB")))
+    assert rows_of(extract_main_text(frame(spark, PAGES, rows)), "page_id", "text") == expected
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_a_copy_keeps_its_title_and_lead_and_a_quotation_stays(spark, tag):
+    rows, expected = [], []
+    for number in range(50):
+        title, lead, body = (prose((max(number, 1), words), words) for words in (6, 15, 60))
+        quote = prose("quote", 20) * (number in (7, 8))
+        article = f"<{tag}><div><h1>{title}</h1></div><p class=lead>{lead}<p>{body}<blockquote class=quote>{quote}"
+        rows.append((number, f"http://a.example/{number}", f"<div>{prose('motto', 7)}</div>{article}"))
+        expected.append((number, "\n".join(filter(None, [title, lead, body, quote]))))
+    assert rows_of(extract_main_text(frame(spark, PAGES, rows)), "page_id", "text") == expected
+
+
+def extract_by_hand(rows: list[tuple]) -> list[tuple]:
+    """Count every window of five tokens over the distinct pages of its host."""
+    pages = []
+    for page_id, host, html in rows:
+        blocks = split_blocks(html)
+        tokens = [token for block in blocks for token in (block.slot, *block.text.split(), block.slot)]
+        pages.append((page_id, host, blocks, [(host, *tokens[start : start + 5]) for start in range(len(tokens) - 4)]))
+    counts, sizes = Counter(window for *_, windows in pages for window in set(windows)), Counter(row[1] for row in rows)
+    extracted = []
+    for page_id, host, blocks, windows in pages:
+        sharing, first = [], 1
+        for block in blocks:
+            places = range(first, first + len(block.text.split()))
+            seen = [max(map(counts.get, windows[max(place - 4, 0) : place + 1]), default=1) for place in places]
+            covering = max(count for count in seen if 100 * sum(other >= count for other in seen) >= 80 * len(seen))
+            sharing.append(Sharing(len(seen), sum(1 / count for count in seen), covering))
+            first += len(seen) + 2
+        kept, repeats = choose_article(blocks, sharing, 2, max(5, ceil(sizes[host] * 80 / 100)))
+        extracted.append((page_id, "\n".join(blocks[number].text for number in kept), len(blocks), repeats))
+    return extracted
+
+
+@pytest.mark.parametrize("part_bytes", [3000, 1 << 30])
+def test_random_hosts_equal_counting_every_window(spark, part_bytes):
+    chance = Random(7)
+    stock = [prose(number, chance.randint(1, 9)) for number in range(60)]
+    openings = ["<p>", "<p>", "<div>", "</div>", "<div class=a>", "<h1>", "</h1>", "<article>", "</article>", "<aside>"]
+
+    def block() -> str:
+        pieces = (stock[min(int(chance.expovariate(0.1)), 59)] for _ in range(chance.randint(1, 3)))
+        return f"{chance.choice(openings)}{' '.join(pieces)} {prose(chance.random(), chance.choice([0, 0, 1, 8]))}"
+
+    def page() -> str:
+        return "".join(block() for _ in range(chance.randint(0, 8))) + f"<p>{prose('plea', 9)}" * (chance.random() < 0.9)
+
+    rows = [(number, f"http://{int(chance.paretovariate(1))}", page()) for number in range(400)]
+    extracted = extract_main_text(frame(spark, PAGES, rows), part_bytes=part_bytes)
+    assert rows_of(extracted, "page_id", "text", "n_blocks", "n_repeated") == extract_by_hand(rows)
+
+
+def test_ten_thousand_equal_pages_are_spread_and_parsed_once(spark, monkeypatch):
+    parses, dealt, deal = spark.sparkContext.accumulator(0), [], html_extraction._parsed_parts
+    monkeypatch.setattr(html_extraction, "split_blocks", lambda html: parses.add(1) or split_blocks(html))
+    monkeypatch.setattr(html_extraction, "_parsed_parts", lambda *given: dealt.append(deal(*given)) or dealt[0])
+    text = prose("mirrored", 40)
+    pages = frame(spark, PAGES, [(1, "http://a.example/", f"<nav>Home</nav><div>{text}</div>")] * 10_000)
+    assert rows_of(extract_main_text(pages, part_bytes=100_000), "text") == [(text,)] * 10_000
+    assert parses.value == 10_000
+    assert max(rows_of(dealt[0].groupBy("part").count(), "count"))[0] < 300
+
+
 def test_odd_rows(spark):
     long_text, copied = prose("long", 160_000), prose("copied", 30)
     rows = [(1, None, None), (2, "http://a.example", ""), (None, "no host", f"<p>{long_text}"), (3, None, "just text")]
@@ -94,10 +189,25 @@ def test_an_empty_table_stays_empty(spark):
     assert extract_main_text(frame(spark, PAGES, [])).collect() == []
 
 
-def test_the_sample_articles_come_back_whole(spark):
+def sample_articles() -> list[tuple]:
     expected = []
     for page_id, url, html in sample_tables("sf0.01").sql("FROM pages ORDER BY page_id").fetchall():
         blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", html)[1])
         text = "\n".join(filter(None, (" ".join(unescape(block).split()) for block in blocks)))
         expected.append((page_id, url, text, len(text)))
-    assert rows_of(main_texts(spark, sample_source("sf0.01")), "page_id", "url", "text", "n_chars") == expected
+    return expected
+
+
+def test_the_sample_articles_come_back_whole(spark):
+    extracted = main_texts(spark, sample_source("sf0.01"))
+    assert rows_of(extracted, "page_id", "url", "text", "n_chars") == sample_articles()
+
+
+def test_the_sample_articles_are_found_without_telling_tags(spark):
+    pages = read_corpus(spark, sample_source("sf0.01"), "pages")
+    plain = F.regexp_replace(F.regexp_replace("html", "(</?)(article|nav|footer)>", "$1div>"), ' class="ad"', "")
+    extracted = rows_of(extract_main_text(pages.withColumn("html", plain)), "page_id", "url", "text", "length(text)")
+    texts = [(found[2], wanted[2]) for found, wanted in zip(extracted, sample_articles(), strict=True)]
+    # A footer that no other page of its host resembles cannot be told from a last paragraph.
+    assert all(found.split("\n©")[0] == wanted for found, wanted in texts)
+    assert sum(found == wanted for found, wanted in texts) > 0.96 * len(texts)
