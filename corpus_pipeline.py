@@ -3,30 +3,43 @@
 Each stage is a function of ``(spark, docs, sf_dir)`` and works on all that the one before it kept.
 ``sf_dir`` is the source folder, which holds ``documents.parquet`` and ``benchmark.parquet``. All but
 the last stage return exactly the columns they were given, whatever their names, and an empty table
-passes through them all. Long texts are always processed whole.
+passes through them all. Long texts are always processed whole, and ids may be numbers or texts.
+
+``spark-submit corpus_pipeline.py SOURCE TARGET`` runs the stages and writes the sequences as shards.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusmeter.llm.decontamination import drop_contaminated
 from campusmeter.llm.jaccard_join import drop_near_duplicates
-from campusmeter.llm.packing import cut_pieces, pack_pieces
+from campusmeter.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from campusmeter.llm.quality import drop_low_quality
-from campusmeter.llm.queries import default_tokenizer_file, read_corpus
+from campusmeter.llm.queries import SHARDS, default_tokenizer_file, read_corpus
+from campusmeter.llm.sharding import assign_shards, write_shards
 from campusmeter.llm.substring_dedup import Quotation, drop_repeats
+from campusmeter.session import build_session
 from campusmeter.sinks.scratch import materialise
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat themselves or have under 20 words, as null and empty ones do. Copies all stay."""
+    """Drop documents that repeat themselves or have under 20 words, as null and empty ones do.
+
+    Each row is judged alone, so nothing can tie and copies all stay. One exactly at a limit stays too.
+    """
     return drop_low_quality(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id, nulls last, of each group of near copies or repeated rows. Wordless texts are no copies."""
+    """Keep the least id, nulls last, of each group of near copies or repeated rows. Wordless texts are no copies.
+
+    A tie between equal ids is broken by a hash of the rows, the same way in every run.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -35,19 +48,25 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     Passages are made of repeats of 101 bytes or more, the least that 51 words can have, and repeated
     rows repeat each other. ``n_chars`` is recounted where a text changes. Null, empty and short texts
-    pass unchanged.
+    pass unchanged. No occurrence is preferred to another: all of them go.
     """
     length = "n_chars" if "n_chars" in docs.columns else None
     return drop_repeats(docs, min_bytes=101, spare=Quotation(words=50, size=399), length=length)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row, repeated or not, that holds half of a benchmark item. Null and empty texts stay."""
+    """Drop every row, repeated or not, that holds half of a benchmark item. Null and empty texts stay.
+
+    Exactly half is enough, and it does not matter which of several equally covered items it is.
+    """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ``ids`` of each piece of every row, with its place in a sequence of 2048. A null text is empty."""
+    """The token ``ids`` of each piece of every row, with its place in a sequence of 2048. A null text is empty.
+
+    Of equally long pieces the lower id is placed first, and of equally good sequences it takes the earlier.
+    """
     packed = pack_pieces(cut_pieces(docs, default_tokenizer_file())).withColumn("ids_crc32", F.crc32("ids"))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
@@ -67,3 +86,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into shards of packed training sequences.")
+    parser.add_argument("source", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("target", help="a new folder for the shards")
+    parser.add_argument("--shards", type=int, default=SHARDS)
+    options = parser.parse_args(arguments)
+    sequences = materialise(assemble_sequences(run(build_session(), options.source)))
+    write_shards(assign_shards(sequences, options.shards, doc_id="sequence_id"), options.target)
+
+
+if __name__ == "__main__":
+    main()
