@@ -51,6 +51,15 @@ def test_each_stage_acts_on_its_own_case_only(spark, source):
     assert sorted(texts) == sorted(text for _, text in clean)
 
 
+def test_text_ids_pass_through_every_stage_into_shards(spark, source, tmp_path):
+    rows = [("b", prose(1, 90)), ("a", prose(1, 90)), ("7", prose(1, 90) + " too"), ("c", f"{prose(2, 30)} {PASSAGE}")]
+    rows += [("d", f"{PASSAGE} {prose(3, 30)}"), ("e", " ".join(ITEM)), ("g", prose(4, 40)), ("f", prose(4, 40))]
+    frame(spark, "doc_id string, text string", rows).write.parquet(f"{source}/documents.parquet")
+    corpus_pipeline.main([source, str(tmp_path / "training"), "--shards", "2"])
+    sequences = spark.read.parquet(str(tmp_path / "training"))
+    assert rows_of(sequences, "explode(doc_ids)") == [("7",), ("c",), ("d",), ("f",)]
+
+
 def test_a_repeat_of_over_fifty_words_is_cut_however_short_they_are(spark, source):
     shortest, numbers = " ".join(ascii_letters[:51]), " ".join(map(str, range(60)))
     quotation = " ".join(map(str, range(100, 150)))
