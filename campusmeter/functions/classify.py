@@ -1,41 +1,13 @@
-"""Ordered classification rules, compiled into expressions so that applying them needs no join."""
+"""Choosing among a request's weighted research codes."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _first_that_applies(rules: Iterable[tuple[Column, str]]) -> Column:
-    label = F.when(F.lit(False), "")
-    for applies, outcome in rules:
-        label = label.when(applies, outcome)
-    return label
-
-
-def label_by_fragment(text: Column, labels: Mapping[str, str]) -> Column:
-    """The label of the first listed fragment that occurs anywhere in the text; null without one."""
-    return _first_that_applies((text.contains(fragment), label) for fragment, label in labels.items())
-
-
-def label_by_prefix(text: Column, labels: Mapping[str, str]) -> Column:
-    """The label of the first listed prefix that begins the text, not of the longest; null without one."""
-    return _first_that_applies((text.startswith(prefix), label) for prefix, label in labels.items())
-
-
-def label_by_band(number: Column, labels: Mapping[str, str]) -> Column:
-    """The label of the band holding a number's first three digits; bands are keyed by their lowest digits.
-
-    Null if the number does not start with three digits or lies below every band.
-    """
-    digits = F.substring(number, 1, 3)
-    from_the_top = sorted(((lowest.zfill(3), label) for lowest, label in labels.items()), reverse=True)
-    band = _first_that_applies((digits >= lowest, label) for lowest, label in from_the_top)
-    return F.when(number.rlike(r"\A[0-9]{3}"), band)
-
-
 def dominant_code(codes: Sequence[Column], weights: Sequence[Column]) -> Column:
     """The code with the greatest weight. The first code loses ties, but wins when any weight is missing."""
     all_weighted = F.array_size(F.array_compact(F.array(*weights))) == len(weights)

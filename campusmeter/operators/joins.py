@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ def spread_join(rows: DataFrame, dimension: DataFrame, keys: str | Sequence[str]
     The keys are then computed twice, so materialise ``rows`` if they are costly.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    if _fits_broadcast(dimension):
+    if fits_broadcast(dimension, keys):
         return rows.join(dimension, keys, how)
 
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
@@ -39,10 +40,22 @@ def spread_join(rows: DataFrame, dimension: DataFrame, keys: str | Sequence[str]
     return dealt.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    """Whether the planner's size for a table, which errs on the large side, allows it to broadcast it."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is not among the others'. Null equals null."""
+    taken = others.select(F.struct(*keys).alias("taken_key"))
+    return rows.join(taken, F.struct(*keys) == F.col("taken_key"), "left_anti")
+
+
+def fits_broadcast(table: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether the planner would broadcast a table, by its own estimate of the size, which errs on the large side.
+
+    It is asked to explain a left join to the table, in which no other side can be broadcast. Nothing is read.
+    """
+    spark = table.sparkSession
+    trial = spark.range(2).toDF("_trial").join(table, F.col("_trial") == F.xxhash64(*keys), "left")
+    (plan,) = spark.sql("EXPLAIN SELECT * FROM {trial}", trial=trial).collect()[0]
+    outermost = re.search(r"\w+Join\b", plan)
+    return not outermost or outermost[0].startswith("Broadcast")
 
 
 def _hot_keys(keys: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusmeter.functions.classify import label_by_band, label_by_fragment
 from campusmeter.functions.text import or_empty, trim_blanks
 from campusmeter.operators.joins import spread_join
+from campusmeter.operators.rule_joins import label_by_band, label_by_fragment
 from campusmeter.settings import DEFAULTS, EXTERNAL, UNKNOWN, Settings
 from campusmeter.sources.rules import Rules
 from campusmeter.sources.tables import read_tables
@@ -61,9 +61,11 @@ def _listings(entries: DataFrame, rules: Rules) -> DataFrame:
         F.when(name.isNotNull(), F.struct("entry_id", name.alias("name"))).alias("naming"),
         F.posexplode_outer("department_numbers").alias("position", "number"),
     )
-    per_faculty = numbers.groupBy(
-        "listed_address", label_by_band(F.col("number"), rules.department_band).alias("faculty")
-    ).agg(F.min(F.struct("entry_id", "position")).alias("first_seen"), F.min("naming").alias("naming"))
+    per_faculty = (
+        label_by_band(numbers, "number", rules.department_band, "faculty")
+        .groupBy("listed_address", "faculty")
+        .agg(F.min(F.struct("entry_id", "position")).alias("first_seen"), F.min("naming").alias("naming"))
+    )
     in_order = F.sort_array(F.collect_list(F.when(F.isnotnull("faculty"), F.struct("first_seen", "faculty"))))
     return per_faculty.groupBy("listed_address").agg(
         F.when(F.count("faculty") > 0, in_order["faculty"]).alias("listed_faculties"),
@@ -92,11 +94,10 @@ def with_department_faculty(rows: DataFrame, rules: Rules) -> DataFrame:
     aliases = rules.department_alias.selectExpr("code AS department_text", "label AS by_alias")
     matched_by = F.when(F.isnotnull("by_alias"), "alias").when(F.isnotnull("by_fragment"), "fragment").otherwise("none")
     faculty = F.coalesce("by_alias", "by_fragment", F.lit(UNKNOWN))
-    return (
-        spread_join(rows.withColumn("department_text", department_text("department")), aliases, "department_text")
-        .withColumn("by_fragment", label_by_fragment(F.col("department_text"), rules.department_contains))
-        .select(*rows.columns, faculty.alias("text_faculty"), matched_by.alias("matched_by"))
-    )
+    typed = rows.withColumn("department_text", department_text("department"))
+    searched = label_by_fragment(typed, "department_text", rules.department_contains, "by_fragment")
+    matched = spread_join(searched, aliases, "department_text")
+    return matched.select(*rows.columns, faculty.alias("text_faculty"), matched_by.alias("matched_by"))
 
 
 def resolve_people(spark: SparkSession, source: str, *, settings: Settings = DEFAULTS) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusmeter.functions.classify import label_by_prefix
 from campusmeter.functions.numbers import or_zero
+from campusmeter.operators.rule_joins import label_by_prefix
 from campusmeter.operators.shaping import union_all
 from campusmeter.plans.attribution.people import Directory, read_with_directory
 from campusmeter.plans.cloud.allocations import project_contacts, research_code
@@ -20,9 +20,10 @@ from campusmeter.sources.rules import Rules
 from campusmeter.sources.tables import read_tables
 
 
-def research_faculty(code: Column, rules: Rules) -> Column:
-    """The faculty that a field-of-research code belongs to."""
-    return F.coalesce(label_by_prefix(code, rules.research_prefix), F.lit(UNKNOWN))
+def with_research_faculty(rows: DataFrame, rules: Rules) -> DataFrame:
+    """Add the ``research_faculty`` that each ``for_code`` belongs to."""
+    labelled = label_by_prefix(rows, "for_code", rules.research_prefix, "research_faculty")
+    return labelled.fillna({"research_faculty": UNKNOWN})
 
 
 def with_candidate_faculties(allocations: DataFrame, directory: Directory) -> DataFrame:
@@ -32,12 +33,9 @@ def with_candidate_faculties(allocations: DataFrame, directory: Directory) -> Da
     """
     listed = F.col("person.faculties")
     faculties = F.when(listed == F.lit([UNKNOWN]), F.array("research_faculty")).otherwise(listed)
-    return (
-        directory.resolve_either(allocations, "chief_investigator", "contact_email", any_faculty=True)
-        .withColumn("research_faculty", research_faculty(F.col("for_code"), directory.rules))
-        .withColumn("faculties", faculties)
-        .drop("person")
-    )
+    coded = with_research_faculty(allocations, directory.rules)
+    resolved = directory.resolve_either(coded, "chief_investigator", "contact_email", any_faculty=True)
+    return resolved.withColumn("faculties", faculties).drop("person")
 
 
 def derived_faculties(projects: DataFrame, requests: DataFrame, directory: Directory) -> DataFrame:
@@ -86,7 +84,7 @@ def classify_research_codes(spark: SparkSession, source: str) -> DataFrame:
     """Every allocation request's dominant research code, and the faculty of that code."""
     requests, lookups = read_tables(spark, source, "allocation_requests", "site_lookups")
     coded = requests.select(F.col("id").alias("request_id"), research_code().alias("for_code"))
-    return coded.withColumn("faculty", research_faculty(F.col("for_code"), Rules.load(lookups)))
+    return with_research_faculty(coded, Rules.load(lookups)).withColumnRenamed("research_faculty", "faculty")
 
 
 def attribute_projects(

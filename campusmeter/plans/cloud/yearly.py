@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusmeter.functions.numbers import total
+from campusmeter.functions.text import label_of
 from campusmeter.operators.calendars import Calendar, Grain, each_period
 from campusmeter.operators.lifetimes import ACTIVE_BY_END_TIME, alive_spans
 from campusmeter.plans.attribution.people import Directory, read_with_directory
@@ -32,10 +33,8 @@ def _read(spark: SparkSession, source: str, settings: Settings) -> tuple[DataFra
 
 
 def _with_listing_labels(directory: Directory) -> Directory:
-    bands = {
-        lowest: _INSTITUTE_BANDS.get(lowest, _LISTING_LABELS.get(faculty, faculty))
-        for lowest, faculty in directory.rules.department_band.items()
-    }
+    label = F.coalesce(label_of("code", _INSTITUTE_BANDS), label_of("label", _LISTING_LABELS), "label")
+    bands = directory.rules.department_band.withColumn("label", label)
     return Directory(directory.entries, replace(directory.rules, department_band=bands), directory.settings)
 
 

@@ -40,7 +40,7 @@ def roster_faculties(roster: DataFrame, directory: Directory) -> DataFrame:
     typed_clearly = F.col("text_faculty") != UNKNOWN
     faculty = F.when(outsider, EXTERNAL).when(typed_clearly, F.col("text_faculty")).otherwise(F.col("person.faculty"))
     decided_by = F.when(outsider, "address").when(typed_clearly, "department").otherwise("directory")
-    evidence = with_department_faculty(directory.resolve(roster, "email"), directory.rules)
+    evidence = directory.resolve(with_department_faculty(materialise(roster), directory.rules), "email")
     return materialise(evidence.select(*roster.columns, faculty.alias("faculty"), decided_by.alias("decided_by")))
 
 

@@ -43,7 +43,7 @@ def quarterly_usage(jobs: DataFrame, quarters: Calendar, settings: Settings) ->
 
 def attributed_usage(jobs: DataFrame, accounts: DataFrame, directory: Directory, quarters: Calendar) -> DataFrame:
     """``quarterly_usage`` with each user's ``faculty``: the directory's, or failing that the typed department's."""
-    users = with_department_faculty(directory.resolve(_reachable(accounts), "email"), directory.rules)
+    users = directory.resolve(with_department_faculty(_reachable(accounts), directory.rules), "email")
     faculty = F.coalesce(F.nullif("person.faculty", F.lit(UNKNOWN)), "text_faculty").alias("faculty")
     usage = quarterly_usage(jobs, quarters, directory.settings)
     return usage.join(users.select("user_id", "email", faculty), "user_id")

@@ -2,37 +2,31 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _EXACT_KINDS = ("department_alias", "login_override")
-_PATTERN_KINDS = ("department_contains", "department_band", "research_prefix")
 
 
 @dataclass(frozen=True)
 class Rules:
-    """For each kind of rule, its codes and their faculties.
-
-    Exact matches grow with the number of people, so they are tables of ``code``, ``label`` and
-    ``lookup_id`` to join with. Patterns describe the university's structure; they are listed in the
-    order in which they are tried, to be compiled into expressions.
-    """
+    """For each kind of rule, a table of ``code``, ``label`` and ``lookup_id`` to join with."""
 
     department_alias: DataFrame
     login_override: DataFrame
-    department_contains: dict[str, str]
-    department_band: dict[str, str]
-    research_prefix: dict[str, str]
+    department_contains: DataFrame
+    department_band: DataFrame
+    research_prefix: DataFrame
 
     @classmethod
     def load(cls, lookups: DataFrame) -> Rules:
-        """Read the rules. Where a code is listed twice, the lower ``lookup_id`` wins."""
-        first = [F.min_by("label", "lookup_id").alias("label"), F.min("lookup_id").alias("lookup_id")]
-        exact = {kind: lookups.where(F.col("kind") == kind).groupBy("code").agg(*first) for kind in _EXACT_KINDS}
-        patterns: dict[str, dict[str, str]] = {kind: {} for kind in _PATTERN_KINDS}
-        listed = lookups.where(F.col("kind").isin(*patterns)).select("lookup_id", "kind", "code", "label")
-        for _, kind, code, label in sorted(listed.collect()):
-            patterns[kind].setdefault(code, label)
-        return cls(**exact, **patterns)
+        """Where the code of an exact match is listed twice, only the rule with the lower ``lookup_id`` is kept."""
+
+        def of_kind(kind: str) -> DataFrame:
+            listed = lookups.where(F.col("kind") == kind).select("code", "label", "lookup_id")
+            first = [F.min_by("label", "lookup_id").alias("label"), F.min("lookup_id").alias("lookup_id")]
+            return listed.groupBy("code").agg(*first) if kind in _EXACT_KINDS else listed
+
+        return cls(*(of_kind(field.name) for field in fields(cls)))

@@ -89,18 +89,6 @@ def test_json_is_read_whole_or_not_at_all(apply):
     assert apply(lambda body: documents.strict_json(body, "array<struct<a: int>>"), ["string"], cases) == cases
 
 
-def test_the_first_listed_rule_wins_not_the_leftmost_or_longest(apply):
-    fragments, prefixes = {"clinic": "MDHS", "polymer": "MSE"}, {"06": "MSE", "0604": "MDHS"}
-    by_fragment = apply(lambda name: classify.label_by_fragment(name, fragments), ["string"], ["polymer clinic", "law"])
-    by_prefix = apply(lambda code: classify.label_by_prefix(code, prefixes), ["string"], ["060401", "106"])
-    assert by_fragment | by_prefix == {"polymer clinic": "MDHS", "law": None, "060401": "MSE", "106": None}
-
-
-def test_bands_go_by_the_first_three_digits(apply):
-    cases = {"4599": "MSE", "460H": "MGSE", "999": "MGSE", "399": None, "46": None, "TBA": None}
-    assert apply(lambda code: classify.label_by_band(code, {"460": "MGSE", "400": "MSE"}), ["string"], cases) == cases
-
-
 def test_the_first_research_code_loses_ties_but_wins_on_missing_weights(apply):
     cases = {(50, 50, 0): 2, (40, 20, 40): 3, (30, 30, 30): 2, (90, 5, 5): 1, (10, 90, None): 1}
     codes = [F.lit(code) for code in (1, 2, 3)]
