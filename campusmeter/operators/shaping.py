@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from campusmeter.functions.numbers import percent_of
 from campusmeter.functions.text import label_of
@@ -18,6 +19,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+
+
 def with_blanks(rows: DataFrame, calendar: Calendar, **domains: Sequence) -> DataFrame:
     """The rows within the calendar, plus one of nulls for every period and combination of domain values."""
     blanks = calendar.periods(rows.sparkSession)

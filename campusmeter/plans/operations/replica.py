@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from campusmeter.functions.numbers import total
 from campusmeter.operators.calendars import Calendar
+from campusmeter.operators.differences import Original, arrivals_and_removals, row_changes
 from campusmeter.operators.lifetimes import TOUCHES_DAY_BY_END_TIME, alive_spans
 from campusmeter.operators.shaping import union_all
 from campusmeter.operators.sweep import levels, span_changes
@@ -15,10 +16,12 @@ from campusmeter.plans.operations.landing import IncompleteCopy
 from campusmeter.settings import DEFAULTS, Settings
 from campusmeter.sinks.scratch import materialise
 from campusmeter.sinks.store import Store
+from campusmeter.sinks.tables import Draft
 from campusmeter.sources.schemas import REPLICA
 from campusmeter.sources.tables import read_table
 
 CHANGE_LOG = "replica_changes"
+_KEY = ["id"]
 
 
 def daily_counts(instances: DataFrame, days: Calendar, settings: Settings) -> DataFrame:
@@ -35,17 +38,6 @@ def daily_counts(instances: DataFrame, days: Calendar, settings: Settings) -> Da
     )
 
 
-def row_changes(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
-    """Each key whose rows differ, with the ``action`` that mends the copy and the ``old`` and ``new`` values."""
-    values = [name for name in source.columns if name != key]
-    new, old = (side.select(key, F.struct(*values).alias(name)) for side, name in ((source, "new"), (copy, "old")))
-    differing = (F.when(~F.col("old")[name].eqNullSafe(F.col("new")[name]), name) for name in sorted(values))
-    action = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "removed").otherwise("updated")
-    changed_columns = F.when(action == "updated", F.concat_ws(",", *differing))
-    unequal = new.join(old, key, "full").where(~F.col("old").eqNullSafe(F.col("new")))
-    return unequal.select(key, action.alias("action"), changed_columns.alias("changed_columns"), "old", "new")
-
-
 def reconcile_copies(
     spark: SparkSession,
     source: str,
@@ -72,20 +64,33 @@ def reconcile_copies(
 def replica_sync(spark: SparkSession, source: str, *, store: str | None = None) -> DataFrame:
     """Merge every inserted, changed and purged machine into the store's copy of the replica, and log the changes.
 
-    The first run starts from the source's replica. The merged copy is published only once it has been
-    read back and found equal to the machine table; otherwise ``IncompleteCopy`` is raised. Returns
-    this run's changes with each machine's new values, or for a removed one its last.
+    The first run starts from the source's replica. The two are compared by the digests of buckets of
+    machines; only the rows of differing buckets are joined, and only the changed ones are written. The
+    merged copy is published once it has been read back and all its digests match; otherwise
+    ``IncompleteCopy`` is raised. Returns this run's changes with each machine's new values, or for a
+    removed one its last.
     """
-    instances, results = read_table(spark, source, "instances"), Store(spark, store)
+    machines, results = Original(read_table(spark, source, "instances"), _KEY), Store(spark, store)
     table = results.table(REPLICA)
     if not table.version:
         table.replace(read_table(spark, source, REPLICA))
-    changes = materialise(row_changes(instances, table.read(), "id"))
-    untouched = table.read().join(changes, "id", "left_anti")
-    merged = table.draft(untouched.unionByName(changes.where("new IS NOT NULL").select("id", "new.*")))
-    if leftover := row_changes(instances, merged.rows, "id").first():
-        raise IncompleteCopy(f"the merged copy differs from the source, for instance in machine {leftover.id}")
-    results.log_changes(CHANGE_LOG, changes, table)
-    merged.publish()
+    if suspects := machines.suspects(table.read):
+        changes = materialise(row_changes(suspects(machines.rows), table.read(suspects), _KEY))
+        merged = table.patch(_KEY, *arrivals_and_removals(changes, _KEY))
+        _verify(machines, merged)
+        results.log_changes(CHANGE_LOG, changes, table)
+        merged.publish()
+        table.compact()
+    else:
+        changes = row_changes(machines.rows.limit(0), machines.rows.limit(0), _KEY)
+        if not results.table(CHANGE_LOG).version:
+            results.log_changes(CHANGE_LOG, changes, table)
     latest = changes.withColumn("latest", F.coalesce("new", "old"))
     return latest.selectExpr("id AS instance_id", "action", "changed_columns", "latest.*")
+
+
+def _verify(machines: Original, merged: Draft) -> None:
+    if suspects := machines.suspects(merged.read):
+        leftover = row_changes(suspects(machines.rows), merged.read(suspects), _KEY).first()
+        example = f"for instance in machine {leftover.id}" if leftover else "which changed during the run"
+        raise IncompleteCopy(f"the merged copy differs from the source, {example}")

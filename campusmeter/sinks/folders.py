@@ -7,6 +7,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# These show an upload only once it is complete, but rename by copying.
+_OBJECT_STORES = ("gs", "s3", "s3a")
+
 
 def unique_name() -> str:
     """A name that no other run will pick, and that sorts after the names picked before it."""
@@ -18,16 +21,29 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._jvm = spark._jvm
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         self._make_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._make_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _child(self, name: str):
         return self._make_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, percent-encoded."""
+        return self._files.makeQualified(self._make_path(self.path)).toUri().toASCIIString()
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
+    def size(self, name: str) -> int:
+        """The bytes in a file or under a sub-folder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def names(self, pattern: str) -> list[str]:
-        """The names of the entries that match a glob pattern, sorted."""
-        return [status.getPath().getName() for status in self._files.globStatus(self._child(pattern))]
+        """The entries that match a glob pattern, sorted, each by its path from this folder."""
+        found = (status.getPath().toString() for status in self._files.globStatus(self._child(pattern)))
+        return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in found]
 
     def last_path(self, pattern: str) -> str | None:
         """The path that sorts last among those that match a glob pattern."""
@@ -44,10 +60,33 @@ class Folder:
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that readers see whole or not at all. Raises ``FileExistsError`` if it is there."""
         draft, target = self._child(f"_draft-{unique_name()}"), self._child(name)
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        _write(self._files.create(draft, False), text)
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another run")
+
+    def update_text(self, name: str, text: str) -> None:
+        """Give a file new content in one step: readers see the old or the new, and never miss the file."""
+        draft, target = self._child(f"_draft-{unique_name()}"), self._child(name)
+        scheme = self._files.getUri().getScheme()
+        if scheme in _OBJECT_STORES:
+            _write(self._files.create(target, True), text)
+        elif scheme == "file":
+            # Hadoop's checksum would be a second file, which could not change in the same step.
+            plain = self._files.getRawFileSystem()
+            _write(plain.create(draft, False), text)
+            if not plain.rename(draft, target):
+                raise OSError(f"{self.path}/{name} could not be updated")
+        else:
+            _write(self._files.create(draft, False), text)
+            hadoop = self._jvm.org.apache.hadoop.fs
+            options = self._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+            context.rename(draft, target, options)
+
+
+def _write(stream, text: str) -> None:
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()

@@ -3,14 +3,16 @@
 Overwriting partitions in place deletes the old files before the new ones arrive. Here every change
 is written to a new folder and then published by one small numbered file, which lists the folders
 that make up the table. Readers follow the highest number. One run writes a table at a time.
+A change to a few keys is written as a patch (see ``patches``), whatever the size of the table.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date, timedelta
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,10 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from campusmeter.operators.calendars import Calendar, Grain
-from campusmeter.operators.shaping import union_all
+from campusmeter.operators.differences import Selection, every_row
+from campusmeter.operators.joins import without_keys
+from campusmeter.operators.shaping import no_rows, union_all
 from campusmeter.sinks.folders import Folder, unique_name
+from campusmeter.sinks.patches import as_patch, newest, patch_schema, patched, worth_merging
 
 MAX_FOLDERS_PER_PART = 30
+MAX_PATCHES = 16
+# Patches up to this size in all cost a reader little, however small the rest of the table is.
+_LIGHT_PATCH_BYTES = 64 << 20
 
 # What Spark calls the folder of rows with a null partition value. A table that is not split has only this part.
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
@@ -58,9 +66,13 @@ class Buckets(NamedTuple):
 class Draft(NamedTuple):
     """A table's next content, written but seen by no reader until ``publish`` is called."""
 
-    rows: DataFrame
+    read: Callable[[Selection], DataFrame]
     publish: Callable[[], None]
 
+    @property
+    def rows(self) -> DataFrame:
+        return self.read(every_row)
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -72,6 +84,13 @@ class _Version:
     batch: int = -1
     # How the rows were divided into those parts.
     layout: str | None = None
+    # Each patch's data folders by part, oldest first, and the key by which they replace rows.
+    patches: list[dict[str, str]] = field(default_factory=list)
+    keys: list[str] = field(default_factory=list)
+
+    @property
+    def patched_parts(self) -> set[str]:
+        return {part for patch in self.patches for part in patch}
 
     def includes(self, batch: int | None) -> bool:
         if batch is not None and batch < self.batch:
@@ -98,12 +117,16 @@ class StoredTable:
         """How many changes have been published; 0 for a table that does not exist."""
         return self._current().number
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later changes do not affect the returned frame."""
-        current = self._current()
-        if not current.number:
-            raise UnknownTable(f"no table is stored at {self.path}")
-        return self._rows(current, current.parts)
+    def read(self, selection: Selection = every_row) -> DataFrame:
+        """The table as it is now, or a selection of its keys. Later changes do not affect the returned frame."""
+        current = self._existing()
+        return self._rows(current, current.parts, selection)
+
+    def read_periods(self, column: str, calendar: Calendar) -> DataFrame:
+        """The rows dated within the calendar. Other parts are not opened."""
+        current = self._existing()
+        rows = self._rows(current, self._parts_within(calendar, current))
+        return rows.where((F.col(column) >= calendar.start) & (F.col(column) < calendar.end))
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows in the parts that ``rows`` fall in; none if the table does not exist."""
@@ -113,11 +136,12 @@ class StoredTable:
     def greatest(self, column: str) -> date | None:
         """The greatest value of a date column; None for an empty or missing table."""
         current = self._current()
-        parts = sorted(current.parts)
+        choices = [current.parts] if current.parts else []
         if isinstance(self.split, Split) and self.split.column == column:
-            parts = [part for part in parts if part != _UNDATED][-1:]
-        top = self._rows(current, parts).select(column).orderBy(F.desc(column)).first() if parts else None
-        return top[column] if top else None
+            # Patches may have emptied the last parts.
+            choices = [[part] for part in sorted(current.parts, reverse=True) if part != _UNDATED]
+        tops = (self._rows(current, parts).select(column).orderBy(F.desc(column)).first() for parts in choices)
+        return next((top[column] for top in tops if top), None)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -127,26 +151,63 @@ class StoredTable:
     def draft(self, rows: DataFrame) -> Draft:
         """Like ``replace`` in two steps, so that what was written can be checked before it is published."""
         current = self._current()
-        version = self._next_version(current, rows, current.parts)
-        return Draft(self._rows(version, version.parts), lambda: self._record(version))
+        return self._as_draft(self._next_version(current, rows, current.parts))
+
+    def patch(
+        self, keys: Sequence[str], rows: DataFrame, removed: DataFrame | None = None, batch: int | None = None
+    ) -> Draft:
+        """Draft the table with ``rows`` in place of those of their keys, and without the ``removed`` keys.
+
+        Only these are written. No key may be given twice, and the key must decide a row's part.
+        """
+        current = self._existing()
+        patch = as_patch(rows, removed, current.number + 1)
+        if current.layout != repr(self.split) or (current.patches and current.keys != list(keys)):
+            return self._as_draft(self._next_version(current, patched(self.read(), patch, keys), current.parts, batch))
+        folders = self._write(patch.to(patch_schema(StructType.fromJson(current.schema))))
+        parts, patches = dict.fromkeys(folders, []) | current.parts, [*current.patches, folders]
+        version = replace(current, number=current.number + 1, parts=parts, patches=patches, keys=list(keys))
+        return self._as_draft(version if batch is None else replace(version, batch=batch))
+
+    def compact(self) -> None:
+        """Merge the newest patches once there are many, and into the table once they rival it. No row changes."""
+        current, stored = self._current(), Folder(self.spark, self.path)
+        sizes = [sum(map(stored.size, patch.values())) for patch in current.patches]
+        if len(sizes) <= MAX_PATCHES and sum(sizes) <= _LIGHT_PATCH_BYTES:
+            return
+        parts = current.patched_parts
+        if 2 * sum(sizes) > sum(stored.size(folder) for part in parts for folder in current.parts[part]):
+            self._publish(current, self._rows(current, parts), parts)
+        elif len(sizes) > MAX_PATCHES:
+            count = worth_merging(sizes)
+            merged = newest(self._patches(replace(current, patches=current.patches[-count:]), parts), current.keys)
+            patches = [*current.patches[:-count], self._write(merged)]
+            self._record(replace(current, number=current.number + 1, patches=patches))
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows. A part is rewritten only once appends have scattered it over many folders."""
-        current = self._current()
+        """Add rows. Once appends have scattered a part over many folders, the newest of those are merged."""
+        current, stored = self._current(), Folder(self.spark, self.path)
         if current.includes(batch):
             return
-        scattered = [part for part, folders in current.parts.items() if len(folders) >= MAX_FOLDERS_PER_PART]
-        if scattered:
-            rows = union_all([rows, self._rows(current, scattered)])
-        self._publish(current, rows, scattered, batch)
+        # A patch would hide added rows that have one of its keys.
+        folded, kept, gathered = current.patched_parts, dict(current.parts), {}
+        for part, folders in current.parts.items():
+            if part in folded:
+                gathered[part] = folders
+            elif len(folders) >= MAX_FOLDERS_PER_PART:
+                count = worth_merging([stored.size(folder) for folder in folders])
+                kept[part], gathered[part] = folders[:-count], folders[-count:]
+        if gathered:
+            rows = union_all([rows, self._rows(replace(current, parts=gathered), gathered)])
+        self._publish(replace(current, parts=kept), rows, folded, batch)
 
     def insert_absent(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key is not stored. A stored row is never changed."""
-        self.append(_without_keys(rows, self.read(), keys) if self.version else rows)
+        self.append(without_keys(rows, self.read(), keys) if self.version else rows)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows, replacing the stored ones that have the same key."""
-        self.merge(rows, lambda stored, new: union_all([new, _without_keys(stored, new, keys)]))
+        self.merge(rows, lambda stored, new: union_all([new, without_keys(stored, new, keys)]))
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: int | None = None
@@ -167,19 +228,25 @@ class StoredTable:
     def merge_keys(
         self, rows: DataFrame, keys: Sequence[str], settle: Callable[[DataFrame], DataFrame], batch: int | None = None
     ) -> None:
-        """A ``merge`` in which ``settle`` reduces ``rows`` and the stored rows of their keys. The rest pass it by."""
+        """Patch the keys of ``rows`` with what ``settle`` makes of these and their stored rows: one row for each.
 
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            rivals, others = (stored.join(new, list(keys), how) for how in ("left_semi", "left_anti"))
-            return settle(rivals.unionByName(new)).unionByName(others)
-
-        self.merge(rows, combine, batch)
+        ``rows`` are read several times, so costly ones should be materialised. A new table gets them as they are.
+        """
+        current = self._current()
+        if current.includes(batch):
+            return
+        if not current.number:
+            self._publish(current, rows, (), batch)
+            return
+        parts = self._parts_holding(rows, current)
+        rivals = self._rows(current, parts, lambda stored: stored.join(rows, list(keys), "left_semi"))
+        self.patch(keys, settle(rivals.unionByName(rows)), batch=batch).publish()
+        self.compact()
 
     def replace_periods(self, rows: DataFrame, column: str, calendar: Calendar) -> None:
         """Replace everything dated within the calendar by ``rows``, so that no stale row of a period survives."""
         current = self._current()
-        by_date = isinstance(self.split, Split)
-        touched = set(current.parts).intersection(self.split.parts_of(calendar) if by_date else current.parts)
+        touched = self._parts_within(calendar, current)
         if touched:
             outside = (F.col(column) < calendar.start) | (F.col(column) >= calendar.end)
             rows = union_all([rows, self._rows(current, touched).where(outside)])
@@ -187,7 +254,9 @@ class StoredTable:
 
     def superseded_folders(self) -> list[str]:
         """The data folders that hold none of the table any more, or whose write was never published."""
-        in_use = {folder.split("/")[1] for folders in self._current().parts.values() for folder in folders}
+        current = self._current()
+        listed = [*current.parts.values(), *(patch.values() for patch in current.patches)]
+        in_use = {folder.split("/")[1] for folders in listed for folder in folders}
         written = Folder(self.spark, f"{self.path}/data")
         return [f"{written.path}/{name}" for name in written.names("*") if name not in in_use]
 
@@ -195,6 +264,16 @@ class StoredTable:
         newest = self._versions.last_path("*.json")
         return _Version(**json.loads(self._versions.read_text(newest.rsplit("/", 1)[1]))) if newest else _Version()
 
+    def _existing(self) -> _Version:
+        current = self._current()
+        if not current.number:
+            raise UnknownTable(f"no table is stored at {self.path}")
+        return current
+
+    def _parts_within(self, calendar: Calendar, current: _Version) -> Collection[str]:
+        by_date = isinstance(self.split, Split)
+        return set(current.parts).intersection(self.split.parts_of(calendar) if by_date else current.parts)
+
     def _parts_holding(self, rows: DataFrame, current: _Version) -> Collection[str]:
         """A table that was stored under another layout may hold the rows in any part."""
         if not self.split or current.layout != repr(self.split):
@@ -202,12 +281,24 @@ class StoredTable:
         names = rows.select(self.split.part()).distinct().selectExpr("string(part)")
         return {name or _UNDATED for (name,) in names.collect()}
 
-    def _rows(self, version: _Version, parts: Collection[str]) -> DataFrame:
+    def _rows(self, version: _Version, parts: Collection[str], selection: Selection = every_row) -> DataFrame:
         schema = StructType.fromJson(version.schema)
-        folders = [f"{self.path}/{folder}" for part in parts for folder in version.parts.get(part, ())]
+        rows = selection(self._scan([folder for part in parts for folder in version.parts.get(part, ())], schema))
+        if version.patched_parts.isdisjoint(parts):
+            return rows
+        return patched(rows, selection(self._patches(version, parts)), version.keys)
+
+    def _patches(self, version: _Version, parts: Collection[str]) -> DataFrame:
+        folders = [folder for patch in version.patches for part, folder in patch.items() if part in parts]
+        return self._scan(folders, patch_schema(StructType.fromJson(version.schema)))
+
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(each.dataType).alias(each.name) for each in schema))
-        return self.spark.read.schema(schema).parquet(*folders)
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def _as_draft(self, version: _Version) -> Draft:
+        return Draft(partial(self._rows, version, version.parts), partial(self._record, version))
 
     def _publish(self, current: _Version, rows: DataFrame, replaced: Collection[str], batch: int | None = None) -> None:
         self._record(self._next_version(current, rows, replaced, batch))
@@ -220,7 +311,9 @@ class StoredTable:
         for part, folder in self._write(rows).items():
             parts.setdefault(part, []).append(folder)
         last_batch = current.batch if batch is None else batch
-        return _Version(current.number + 1, rows.schema.jsonValue(), parts, last_batch, layout)
+        remaining = ({part: patch[part] for part in patch if part not in replaced} for patch in current.patches)
+        patches = [patch for patch in remaining if patch]
+        return _Version(current.number + 1, rows.schema.jsonValue(), parts, last_batch, layout, patches, current.keys)
 
     def _record(self, version: _Version) -> None:
         self._versions.publish_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
@@ -236,9 +329,3 @@ class StoredTable:
         gathered.write.partitionBy("part").parquet(f"{self.path}/{folder}")
         written = Folder(self.spark, f"{self.path}/{folder}").names("part=*")
         return {name.removeprefix("part="): f"{folder}/{name}" for name in written}
-
-
-def _without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is not among the others'. Null equals null."""
-    taken = others.select(F.struct(*keys).alias("taken_key"))
-    return rows.join(taken, F.struct(*keys) == F.col("taken_key"), "left_anti")

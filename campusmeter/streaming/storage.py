@@ -12,12 +12,9 @@ from campusmeter.plans.storage.gauges import is_placed
 from campusmeter.session import run_together
 from campusmeter.sinks.scratch import materialise
 from campusmeter.sinks.store import Store
-from campusmeter.sinks.tables import Buckets
 from campusmeter.streaming.feed import CATCH_UP, Feed
 
 _MEASURES = {"readings": "bigint", "provisioned": AMOUNT, "used": AMOUNT}
-# A batch rewrites only the buckets of the gauges that it has readings for.
-_BUCKETS = 32
 
 
 def _latest(states: DataFrame) -> DataFrame:
@@ -29,9 +26,12 @@ def _latest(states: DataFrame) -> DataFrame:
 def stream_storage_latest(
     spark: SparkSession, source: str, *, store: str | None = None, feed: Feed = CATCH_UP
 ) -> DataFrame:
-    """Keep each gauge's latest state current from late, tied and repeated readings. Unplaced ones are set aside."""
+    """Keep each gauge's latest state current from late, tied and repeated readings. Unplaced ones are set aside.
+
+    A batch writes one row for each gauge that it has readings for, however many gauges are stored.
+    """
     results = Store(spark, store)
-    gauges = results.table("latest_storage_readings", Buckets(GAUGE, _BUCKETS))
+    gauges = results.table("latest_storage_readings")
     set_aside = results.table("unplaced_storage_readings")
 
     def update(readings: DataFrame, batch: int) -> None:

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from campusmeter.session import build_session
+from campusmeter.sinks.tables import StoredTable
 from campusmeter.sources.schemas import SCHEMAS
 
 
@@ -113,6 +114,15 @@ def assert_matches_sql(result: DataFrame, source: str, statement: str) -> None:
     assert_same_table(result.toArrow(), database(source).sql(statement).to_arrow_table())
 
 
+def data_files(table: StoredTable) -> set[Path]:
+    """Every data file that was ever written for a table."""
+    return set(Path(table.path.removeprefix("file:")).glob("data/**/*.parquet"))
+
+
+def rows_written(table: StoredTable) -> int:
+    return sum(pq.read_metadata(path).num_rows for path in data_files(table))
+
+
 def exported_rows(folder: str, section: str = "", separator: str = ",") -> list[list[str]]:
     """The lines of an export's files in name order, headers included."""
     lines = []

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 
 from campusmeter.operators.calendars import Calendar, Grain
 from campusmeter.sinks.folders import Folder
+from campusmeter.sinks.patches import worth_merging
 from campusmeter.sinks.scratch import materialise, new_scratch_path
-from campusmeter.sinks.tables import Buckets, Split, UnknownTable
-from tests.support import exported_rows, frame, rows_of
+from campusmeter.sinks.tables import MAX_PATCHES, Buckets, Split, UnknownTable
+from tests.support import exported_rows, frame, rows_of, rows_written
 
 BY_MONTH = Split("day", Grain.MONTH)
 
@@ -86,6 +88,79 @@ def test_many_appends_are_gathered_and_the_old_folders_listed(spark, store, monk
     assert not any(folder in path for folder in superseded for path in table.read().inputFiles())
 
 
+def test_gathering_appends_leaves_a_large_old_folder_alone(spark, store, monkeypatch):
+    monkeypatch.setattr("campusmeter.sinks.tables.MAX_FOLDERS_PER_PART", 3)
+    table = store.table("numbers")
+    for size in (100_000, 1, 1, 1):
+        table.append(spark.range(size, numPartitions=1))
+    assert (table.read().count(), rows_written(table)) == (100_003, 100_005)
+
+
+@pytest.mark.parametrize("split", [None, BY_MONTH])
+def test_a_patch_writes_only_its_rows_and_later_changes_see_it(store, notes, split):
+    table = store.table("notes", split)
+    table.replace(notes(("2018-01-01", "kept"), ("2018-01-02", "old"), ("2018-02-01", "gone"), (None, "undated")))
+    draft = table.patch(["day"], notes(("2018-01-02", "new"), ("2018-03-01", "added")), notes(("2018-02-01",), (None,)))
+    assert rows_of(table.read(), "note") == [("gone",), ("kept",), ("old",), ("undated",)]
+    draft.publish()
+    assert rows_of(store.read("notes"), "note") == rows_of(draft.rows, "note") == [("added",), ("kept",), ("new",)]
+    assert (rows_written(table), table.greatest("day"), store.superseded_folders()) == (8, date(2018, 3, 1), [])
+
+    table.patch(["day"], notes(), notes(("2018-03-01",))).publish()
+    assert table.greatest("day") == date(2018, 1, 2)
+    second_day = Calendar.within(Grain.DAY, date(2018, 1, 2), date(2018, 1, 3))
+    table.replace_periods(notes(("2018-01-02", "newer")), "day", second_day)
+    table.append(notes(("2018-02-01", "back")))
+    assert rows_of(store.read("notes"), "note") == [("back",), ("kept",), ("newer",)]
+
+
+def test_a_patch_under_another_layout_rewrites_the_table(store, notes):
+    store.table("notes", BY_MONTH).replace(notes(("2018-01-01", "old"), ("2018-02-01", "kept")))
+    store.table("notes").patch(["day"], notes(("2018-01-01", "new"))).publish()
+    assert rows_of(store.read("notes"), "note") == [("kept",), ("new",)]
+
+
+def test_small_patches_are_merged_with_each_other_and_large_ones_with_the_table(spark, store, monkeypatch):
+    monkeypatch.setattr("campusmeter.sinks.tables.MAX_PATCHES", 2)
+    table, expected = store.table("numbers"), dict.fromkeys(range(50_000), 0)
+    table.replace(spark.range(50_000).withColumn("value", F.lit(0)))
+
+    def patch(value: int, keys: range, removed: int) -> None:
+        rows = spark.range(keys.start, keys.stop, numPartitions=1).withColumn("value", F.lit(value))
+        table.patch(["id"], rows, spark.range(removed, removed + 1, numPartitions=1)).publish()
+        table.compact()
+        expected.update(dict.fromkeys(keys, value))
+        del expected[removed]
+
+    for value in range(1, 5):
+        patch(value, range(10 - value, 20), removed=9 - value)
+    assert rows_of(table.read()) == sorted(expected.items()) and rows_written(table) < 50_100
+    patch(5, range(15, 60_000), removed=0)
+    assert rows_of(table.read()) == sorted(expected.items())
+    assert len({Path(path).parent for path in table.read().inputFiles()}) == 1
+
+
+def test_a_row_is_merged_only_a_few_times_in_many_writes():
+    sizes, rewritten = [], 0
+    for _ in range(100_000):
+        sizes.append(1)
+        if len(sizes) > MAX_PATCHES:
+            count = worth_merging(sizes)
+            sizes[-count:] = [sum(sizes[-count:])]
+            rewritten += sizes[-1]
+    assert rewritten < 10 * 100_000
+
+
+def test_an_updated_file_is_never_missing_or_cut_short(spark, tmp_path):
+    folder, texts = Folder(spark, str(tmp_path)), [str(number) * 50_000 for number in range(10)]
+    folder.update_text("index", texts[0])
+    with ThreadPoolExecutor(1) as pool:
+        updates = pool.submit(lambda: [folder.update_text("index", text) for text in texts])
+        while not updates.done():
+            assert (tmp_path / "index").read_text() in texts
+    assert updates.result() and folder.read_text("index") == texts[-1]
+
+
 def test_an_empty_split_table_keeps_its_columns(store, notes):
     table = store.table("notes", BY_MONTH)
     table.replace(notes())

@@ -14,7 +14,7 @@ from campusmeter.settings import DEFAULTS
 from campusmeter.sinks.folders import Folder
 from campusmeter.streaming.feed import Feed, small_state_session
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, database, rows_of, write_table
+from tests.support import assert_matches_sql, database, rows_of, rows_written, write_table
 
 # Each job's source table and the table that it maintains.
 STREAMS = {
@@ -75,15 +75,29 @@ def test_unusable_rows_are_set_aside(runs):
     assert len(runs("stream_metric_merge").stored("unreadable_metric_deliveries")) == 4
 
 
-def test_a_one_row_batch_rewrites_one_part(spark, awkward, store, tmp_path):
-    def deliver(name, readings):
-        write_table(tmp_path / "inbox" / name, "storage_readings", readings)
-        feed = Feed(inbox=str(tmp_path / "inbox"))
-        return set(JOBS["stream_storage_latest"](spark, awkward, store=store.root, feed=feed).inputFiles())
-
-    before = deliver("1.parquet", [(collection, 1, "2018-01-01", 9, 1) for collection in range(500)])
-    after = deliver("2.parquet", [(7, 1, "2018-01-02", 9, 2)])
-    assert (len(before), len(before - after), len(after - before)) == (32, 1, 1)
+def test_a_batch_writes_one_row_for_each_of_its_gauges(spark, awkward, store, tmp_path):
+    def deliver(name, step, day):
+        readings = spark.range(0, 1_000_000, step).selectExpr(
+            "id AS collection_id", "1 AS product_code", f"TIMESTAMP_NTZ '{day}' AS extraction_date"
+        )
+        readings.write.parquet(str(tmp_path / "inbox" / name))
+        return JOBS["stream_storage_latest"](spark, awkward, store=store.root, feed=Feed(inbox=f"{tmp_path}/inbox/*"))
+
+    deliver("1", 1, "2018-01-01")
+    gauges = deliver("2", 1_000, "2018-01-02")
+    assert rows_written(store.table("latest_storage_readings")) == 1_001_000
+    assert rows_of(gauges.groupBy("last_read").count(), "count") == [(1_000,), (999_000,)]
+
+
+def test_gauges_stay_right_across_compactions(spark, awkward, store, tmp_path, monkeypatch):
+    monkeypatch.setattr("campusmeter.sinks.tables.MAX_PATCHES", 1)
+    readings = awkward_tables()["storage_readings"]
+    for number in range(4):
+        write_table(tmp_path / "inbox" / f"{number}.parquet", "storage_readings", readings[number::4])
+    feed = Feed(inbox=str(tmp_path / "inbox"), bytes_per_batch=1)
+    gauges = JOBS["stream_storage_latest"](spark, awkward, store=store.root, feed=feed)
+    assert_matches_sql(gauges, awkward, definition("stream_storage_latest"))
+    assert store.table("latest_storage_readings").version == 5
 
 
 def test_a_stateful_stream_has_settings_of_its_own(spark):
