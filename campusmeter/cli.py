@@ -108,9 +108,8 @@ def _export(options: argparse.Namespace) -> None:
 
 def _publish_charts(options: argparse.Namespace) -> None:
     store = Store(build_session(), options.store)
-    export_charts(store, options.tables, options.duration, DEFAULTS.on(options.today))
-    for table in options.tables:
-        print(store.exports.latest(f"{table}_chart"))
+    export_charts(store, options.tables, *date_slice(DEFAULTS.on(options.today), options.duration))
+    print(store.charts.address)
 
 
 def _harvest(options: argparse.Namespace) -> None:

@@ -88,23 +88,42 @@ def _as_charts(points: DataFrame) -> DataFrame:
     return points.groupBy("scope", F.col("series_key").alias("key")).agg(values)
 
 
-def export_charts(store: Store, tables: Sequence[str], duration: str, settings: Settings) -> DataFrame:
-    """Export the series of stored tables as ``TABLE_chart``, one JSON folder per scope, and return their points.
+def export_charts(store: Store, tables: Sequence[str], first: date, last: date) -> None:
+    """Let the store's chart address give the series of exactly these tables, from the first to the last day.
 
-    The newest export of a name is the published one. Raises ``UnknownTable``, before anything is
-    written, for a table that has no chart or is not in the store.
+    Its index lists one JSON file for each table and scope. Tables that have not changed since the last
+    edition keep their files. Raises ``UnknownTable``, before anything is written, for a table that has
+    no chart or is not in the store.
     """
     if unknown := [name for name in tables if name not in CHARTED_TABLES]:
         raise UnknownTable(f"no chart is drawn from {', '.join(unknown)}")
-    stored = {name: store.read(name) for name in tables}
+    stored = {name: (store.table(name).version, store.read(name)) for name in tables}
+    days, previous = [first.isoformat(), last.isoformat()], store.charts.index()
+    reusable = previous["tables"] if previous and previous["days"] == days else {}
 
-    def export(name: str) -> DataFrame:
-        periods = F.col(stored[name].columns[0]).between(*date_slice(settings, duration))
-        points = chart_series(stored[name].where(periods))
-        store.exports.json(f"{name}_chart", _as_charts(points), by=["scope"])
-        return points.select(F.lit(name).alias("table_name"), "*")
+    def entry(name: str) -> dict:
+        version, rows = stored[name]
+        if name in reusable and reusable[name]["version"] == version:
+            return reusable[name]
+        points = chart_series(rows.where(F.col(rows.columns[0]).between(first, last)))
+        return {"version": version, "files": store.charts.write(name, _as_charts(points), by="scope")}
 
-    return union_all(run_together(store.spark, *(partial(export, name) for name in stored)))
+    entries = run_together(store.spark, *(partial(entry, name) for name in stored))
+    if (index := {"days": days, "tables": dict(zip(stored, entries))}) != previous:
+        store.charts.switch(index)
+
+
+def republish_charts(store: Store) -> None:
+    """Bring the published charts, if there are any, in line with their tables."""
+    if index := store.charts.index():
+        export_charts(store, list(index["tables"]), *map(date.fromisoformat, index["days"]))
+
+
+def published_points(store: Store) -> DataFrame:
+    """Every point that the store's chart address gives now."""
+    charts = store.charts.read("key string, values array<array<long>>", by="scope")
+    points = charts.selectExpr("table_name", "scope", "key AS series_key", "posexplode(values) AS (position, point)")
+    return points.selectExpr("* EXCEPT (point)", "point[0] AS epoch_ms", "point[1] AS value")
 
 
 def publish_charts(
@@ -116,11 +135,15 @@ def publish_charts(
     tables: Sequence[str] = CHARTED_TABLES,
     duration: str = "all",
 ) -> DataFrame:
-    """Publish the chart series of the stored summary tables. A store that is still empty is harvested first."""
+    """Publish the chart series of the stored summary tables at ``STORE/charts/index.json``, replacing what was there.
+
+    Returns the points as they are read back from that address. A store that is still empty is harvested first.
+    """
     results = Store(spark, store)
     if not any(results.table(name).version for name in CHARTED_TABLES):
         harvest("all", source, results, settings.start, settings.today, settings)
-    return export_charts(results, tables, duration, settings)
+    export_charts(results, tables, *date_slice(settings, duration))
+    return published_points(results)
 
 
 def report_export_csv(

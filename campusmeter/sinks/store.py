@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from campusmeter.session import run_together
 from campusmeter.sinks.exports import Exports
 from campusmeter.sinks.folders import Folder
+from campusmeter.sinks.publications import Publication
 from campusmeter.sinks.scratch import new_scratch_path
 from campusmeter.sinks.tables import Buckets, Split, StoredTable, UnknownTable
 
@@ -18,7 +20,7 @@ _LOG_PARTS = 1024
 
 
 class Store:
-    """Tables under ``tables/``, files for people under ``exports/`` and stream offsets under ``streams/``.
+    """Tables under ``tables/``, files for people under ``exports/`` and ``charts/``, offsets under ``streams/``.
 
     Without a ``root``, the store is a new, empty folder in the cluster's checkpoint folder.
     """
@@ -27,6 +29,7 @@ class Store:
         self.spark = spark
         self.root = root or new_scratch_path(spark)
         self.exports = Exports(spark, f"{self.root}/exports")
+        self.charts = Publication(spark, f"{self.root}/charts")
 
     def table(self, name: str, split: Split | Buckets | None = None) -> StoredTable:
         if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
@@ -51,10 +54,13 @@ class Store:
 
         If a run stops before publishing that version, the next run's entries replace its own.
         """
-        entries = changes.withColumn("version", F.lit(table.version + 1))
-        self.table(name, Buckets(["version"], _LOG_PARTS)).upsert(entries, ["version"])
+        self.add_to_log(name, changes.withColumn("version", F.lit(table.version + 1)), ["version"])
+
+    def add_to_log(self, name: str, entries: DataFrame, occasion: Sequence[str]) -> None:
+        """Add entries to a log, in place of any that have the same values in the ``occasion`` columns."""
+        self.table(name, Buckets(occasion, _LOG_PARTS)).upsert(entries, occasion)
 
     def superseded_folders(self) -> list[str]:
         """What a retention job may delete, at a time when no run is reading or writing the store."""
         names = Folder(self.spark, f"{self.root}/tables").names("*")
-        return [folder for name in names for folder in self.table(name).superseded_folders()]
+        return [folder for owner in (*map(self.table, names), self.charts) for folder in owner.superseded_folders()]
