@@ -2,44 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campusmeter.operators.joins import spread_join
+from campusmeter.operators.ranking import top_k
 from campusmeter.plans.hpc.newer_cluster import hpc_committee_report
-from campusmeter.session import run_together
 from campusmeter.settings import DEFAULTS, Settings
-from campusmeter.sinks.scratch import materialise
 from campusmeter.sinks.store import Store
-from campusmeter.sources.saved_files import list_exports, with_bodies
+from campusmeter.sources.export_files import list_exports, with_bodies
 from campusmeter.sources.schemas import declared_schema
 from campusmeter.sources.tables import with_stored_files
 
 SKIPPED = "skipped_export_files"
+# What is kept with each body about the file that it came from.
+_ORIGIN = ("path", "size", "modified_ns", "repaired")
 
 
 def load_exports(store: Store, folder: str) -> DataFrame:
     """Add the files whose id the store lacks to its ``saved_files``, under the number of this ``run``.
 
-    Files whose path cannot be understood, and all but the first of new ones that claim the same id,
-    are listed instead. Returns the whole table.
+    The folder is listed into a table, and only the bodies of new files are read. Of files that claim one
+    id, the first by path is taken. Every file that the store does not hold exactly as it lies in the
+    folder is listed in ``skipped_export_files``, with the reason. Returns the whole table.
     """
     table, listed = store.table("saved_files"), list_exports(store.spark, folder)
     new = listed.where("reason IS NULL")
     if table.version:
         new = new.join(table.read(), "file_id", "left_anti")
-    is_second = F.row_number().over(Window.partitionBy("file_id").orderBy("path")) > 1
-    new = materialise(new.withColumn("reason", F.when(is_second, "another file has the same id")))
-    files = with_bodies(new.where("reason IS NULL")).select(*declared_schema("saved_files").names)
-    # Sorted by kind, the stored files let a report skip the kinds that it does not read.
-    arrivals = files.withColumn("run", F.lit(table.version + 1)).sortWithinPartitions("kind")
-    run_together(
-        store.spark,
-        lambda: table.append(arrivals),
-        lambda: store.save(SKIPPED, listed.unionByName(new).where("reason IS NOT NULL").select("path", "reason")),
-    )
+    files = with_bodies(top_k(new, ["file_id"], [F.asc("path")], 1), folder).where("body IS NOT NULL")
+    arrivals = files.select(*declared_schema("saved_files").names, F.struct(*_ORIGIN).alias("origin"))
+    table.append(arrivals.withColumn("run", F.lit(table.version + 1)))
+    store.save(SKIPPED, _not_held(listed, table.read()))
     return table.read()
 
 
+def _not_held(listed: DataFrame, stored: DataFrame) -> DataFrame:
+    mismatch = """CASE WHEN run IS NULL THEN 'the file could not be read'
+                       WHEN origin.path <> path THEN 'another file has the same id'
+                       WHEN origin.size <> size OR origin.modified_ns <> modified_ns
+                           THEN 'the file has changed since it was loaded'
+                       WHEN origin.repaired THEN 'bytes that are not UTF-8 were stored as U+FFFD' END AS reason"""
+    understood = spread_join(listed.where("reason IS NULL"), stored.select("file_id", "origin", "run"), "file_id")
+    return understood.selectExpr("path", mismatch).union(listed.select("path", "reason")).where("reason IS NOT NULL")
+
+
 def harvest_exports(
     spark: SparkSession, source: str, *, folder: str, store: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Saved text files: loading them from folders and cutting them into numbered lines.
+"""Cutting saved text files into numbered lines.
 
 Parsers give a line that they cannot use a ``reason`` instead of dropping it, so a job can publish
 the ``accepted`` lines and set the ``rejected`` ones aside.
@@ -6,90 +6,11 @@ the ``accepted`` lines and set the ``rejected`` ones aside.
 
 from __future__ import annotations
 
-import re
-from urllib.parse import unquote
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campusmeter.functions.times import quarter_label
-
 LINE_END = r"\r?\n"
 
-# Kind, quarter, file id, and the year, month, day, hour, minute and second of saving.
-_EXPORT_PATH = (
-    r"/kind=([^/]*)/quarter=([^/]*)/(-?[0-9]+)_"
-    r"([0-9]{4})([0-9]{2})([0-9]{2})T([0-9]{2})([0-9]{2})([0-9]{2}(?:\.[0-9]{1,6})?)(?:\.[A-Za-z]\w*)?\z"
-)
-
-
-def load_files(spark: SparkSession, path: str, kind: str, quarter: str | None = None) -> DataFrame:
-    """Text files in a folder as rows of ``saved_files``.
-
-    A file's name starts with its ``file_id``, as in ``1042-users.csv``; later files have higher
-    numbers. ``quarter`` is the quarter that the files cover, by default the one they were saved in.
-    """
-    number = F.regexp_extract("path", r"/([0-9]+)[^/]*\z", 1).try_cast("long")
-    unnumbered = F.raise_error(F.concat(F.lit("the name of a saved file must start with its number: "), "path"))
-    saved_at = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
-    return (
-        spark.read.format("binaryFile")
-        .load(path)
-        .select(
-            F.coalesce(number, unnumbered).alias("file_id"),
-            F.lit(kind).alias("kind"),
-            (F.lit(quarter) if quarter else quarter_label(saved_at.cast("date"))).alias("quarter_label"),
-            saved_at.alias("saved_at"),
-            F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-        )
-    )
-
-
-def list_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under an export folder: its ``path`` and what that says of it, or the ``reason`` why it says nothing.
-
-    A path ends like ``kind=usage/quarter=2018Q1/1042_20180401T093000.txt``: the file's id, then the
-    wall-clock time at which it was saved. Odd characters in the two labels are percent-encoded.
-    """
-    listing = pa.array(_binary_files(spark, [folder]).inputFiles(), pa.string())
-    paths = spark.createDataFrame(pa.table({"path": listing}))
-    # Spark lists addresses, in which the names on disk are percent-encoded once more.
-    kind, quarter, file_id, *time = (F.regexp_extract(_decoded("path"), _EXPORT_PATH, group) for group in range(1, 10))
-    facts = {
-        "file_id": file_id.try_cast("long"),
-        "kind": _decoded(kind),
-        "quarter_label": _decoded(quarter),
-        "saved_at": F.format_string("%s-%s-%s %s:%s:%s", *time).try_cast("timestamp_ntz"),
-    }
-    unclear = F.expr(" OR ".join(f"{name} IS NULL" for name in facts))
-    reason = F.when(unclear, "the path does not end in kind=KIND/quarter=QUARTER/ID_yyyyMMddTHHmmss.EXTENSION")
-    return paths.withColumns(facts).withColumn("reason", reason)
-
-
-def with_bodies(listed: DataFrame) -> DataFrame:
-    """Add the ``body`` of each file of ``list_exports``. Only the folders of their kinds and quarters are read."""
-    folders = [unquote(row[0]) for row in listed.select(F.regexp_replace("path", r"/[^/]*\z", "")).distinct().collect()]
-    if not folders:
-        return listed.withColumn("body", F.lit(""))
-
-    def place(path: str) -> Column:
-        return F.regexp_replace(path, r"\A[^/]*/+", "").alias("place")
-
-    literal_folders = [re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) for folder in folders]
-    contents = _binary_files(listed.sparkSession, literal_folders).select(place("_metadata.file_path"), "content")
-    # Spark's reader passes over empty files.
-    body = F.coalesce(F.make_valid_utf8(F.col("content").cast("string")), F.lit(""))
-    return listed.select("*", place("path")).join(contents, "place", "left").select(*listed.columns, body.alias("body"))
-
-
-def _binary_files(spark: SparkSession, folders: list[str]) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders)
-
-
-def _decoded(text: Column | str) -> Column:
-    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
 
 def of_kind(files: DataFrame, kind: str) -> DataFrame:
     return files.where(F.col("kind") == kind)

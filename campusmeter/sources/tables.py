@@ -2,7 +2,8 @@
 
 A source is a folder of ``NAME.parquet`` tables, a ``jdbc:`` address, or ``landed:`` followed by the
 store into which ``scan_sources`` has copied another source. ``files:STORE|SOURCE`` is ``SOURCE``
-with the saved files that ``harvest_exports`` has loaded into ``STORE``.
+with the saved files that ``harvest_exports`` has loaded into ``STORE``, and ``replica:SOURCE`` is
+``SOURCE`` with its reporting replica in place of the machine table.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql.types import ArrayType, StringType
 
 from campusmeter.session import run_together
 from campusmeter.sinks.store import Store
-from campusmeter.sources.schemas import check_schema, declared_schema
+from campusmeter.sources.schemas import REPLICA, check_schema, declared_schema
 
 # More parallel reads than this would overload a source database rather than speed up the scan.
 DATABASE_CONNECTIONS = 16
@@ -55,7 +56,10 @@ def read_table(spark: SparkSession, source: str, name: str, *, allow_extra: bool
         store, _, other = source.removeprefix("files:").partition("|")
         if name != "saved_files":
             return read_table(spark, other, name, allow_extra=allow_extra)
-        table = Store(spark, store).read(name).drop("run")
+        table = Store(spark, store).read(name).drop("origin", "run")
+    elif source.startswith("replica:"):
+        stand_in = REPLICA if name == "instances" else name
+        return read_table(spark, source.removeprefix("replica:"), stand_in, allow_extra=allow_extra)
     elif source.startswith("jdbc:"):
         table = _with_lists(_read_database(spark, source, name), name)
     elif source.startswith("landed:"):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from datetime import datetime
 from html.parser import HTMLParser
 
@@ -11,10 +10,12 @@ from pyspark.sql import functions as F
 
 from campusmeter.plans.attribution.people import classify_departments
 from campusmeter.plans.monitoring.availability import extract_availability
+from campusmeter.plans.attribution.projects import with_research_faculty
+from campusmeter.plans.operations.export_folder import load_exports
 from campusmeter.plans.operations.landing import IncompleteCopy, scan_sources
 from campusmeter.sinks.tables import StoredTable
 from campusmeter.sources import cluster_exports, rules
-from campusmeter.sources.saved_files import accepted, load_files, rejected
+from campusmeter.sources.saved_files import accepted, rejected
 from campusmeter.sources.schemas import CONTROL_COLUMNS, REPLICA, SCHEMAS, SchemaMismatch, check_schema
 from campusmeter.sources.tables import read_table
 from tests.awkward import ROSTERS, USAGE
@@ -70,7 +71,8 @@ def test_rules_keep_their_order(spark):
     prefixes = {3: ("06", "FoS"), 2: ("06", "MSE"), 1: ("1", "VAS")}
     rows = [(number, "research_prefix", *rule) for number, rule in prefixes.items()]
     loaded = rules.Rules.load(frame(spark, "site_lookups", rows))
-    assert list(loaded.research_prefix.items()) == [("1", "VAS"), ("06", "MSE")]
+    labelled = with_research_faculty(frame(spark, "for_code string", [("0601",), ("106",), ("2",)]), loaded)
+    assert rows_of(labelled) == [("0601", "MSE"), ("106", "VAS"), ("2", "Unknown")]
 
 
 def test_any_number_of_aliases_classifies(spark, tmp_path):
@@ -81,12 +83,12 @@ def test_any_number_of_aliases_classifies(spark, tmp_path):
     assert rows_of(classified, "user_id", "text_faculty") == [(0, "VAS"), (1, "MSE"), (2, "Unknown")]
 
 
-def test_rosters_are_read_from_files_on_disk(spark, tmp_path):
+def test_rosters_are_read_from_files_on_disk(store, tmp_path):
+    folder = tmp_path / "inbox" / "kind=roster" / "quarter=2018Q1"
+    folder.mkdir(parents=True)
     for number, body in ((9, ROSTERS[0]), (10, ROSTERS[1])):
-        path = tmp_path / f"{number}-users.csv"
-        path.write_bytes(body.encode())
-        os.utime(path, (0, 1522540799))
-    files = load_files(spark, str(tmp_path), "roster")
+        (folder / f"{number}_20180331T235959.csv").write_bytes(body.encode())
+    files = load_exports(store, str(tmp_path / "inbox"))
     assert set(rows_of(files, "saved_at")) == {(datetime(2018, 3, 31, 23, 59, 59),)}
     assert rows_of(cluster_exports.parse_roster(files)) == [
         ("2018Q1", "ada", "Ada@unihome.example", "Åda", "none"),

@@ -11,12 +11,16 @@ from hashlib import sha256
 from pathlib import Path
 
 import pytest
+from pyarrow.fs import LocalFileSystem
 
 from campusmeter.cli import main
 from campusmeter.jobs import JOBS
+from campusmeter.operators.differences import row_changes
+from campusmeter.plans.operations.export_folder import load_exports
 from campusmeter.plans.operations.landing import IncompleteCopy
+from campusmeter.sinks.publications import Publication
 from campusmeter.sinks.tables import StoredTable, UnknownTable
-from tests.support import frame, rows_of, write_source
+from tests.support import data_files, frame, rows_of, rows_written, write_source
 from tests.test_small_site import FIVE_DAYS, HOME, SITE
 
 
@@ -89,13 +93,15 @@ def test_the_days_on_which_a_stale_replica_counts_differently(job_on):
 
 
 def test_a_sync_that_fails_its_check_changes_nothing_and_the_next_finishes(job_on, store, monkeypatch):
-    run, draft = job_on(instances_replica=STALE), StoredTable.draft
+    run, patch = job_on(instances_replica=STALE), StoredTable.patch
 
-    def lossy_draft(table, rows):
-        return draft(table, rows.where("id <> 'a'") if table.path.startswith(store.root) else rows)
+    def lossy_patch(table, keys, rows, removed=None, **options):
+        if table.path.startswith(store.root):
+            removed = removed.union(removed.selectExpr("'a'"))
+        return patch(table, keys, rows, removed, **options)
 
     with monkeypatch.context() as patched, pytest.raises(IncompleteCopy, match="machine a"):
-        patched.setattr(StoredTable, "draft", lossy_draft)
+        patched.setattr(StoredTable, "patch", lossy_patch)
         run("replica_sync")
     assert rows_of(store.read("instances_replica"), "id") == [("a",), ("b",), ("c",), ("z",)]
     assert rows_of(run("replica_sync"), "instance_id", "action", "changed_columns", "active", "vcpus") == [
@@ -108,6 +114,25 @@ def test_a_sync_that_fails_its_check_changes_nothing_and_the_next_finishes(job_o
     assert logged == [("c", True, False), ("d", None, False), ("z", False, None)]
 
 
+def test_a_sync_joins_and_writes_only_what_changed(job_on, store, monkeypatch):
+    machines = [(f"m{number}", "p", 1, None, None, "2018-01-01", None, True, 2) for number in range(20_000)]
+    run, joined = job_on(instances=machines[1:], instances_replica=[*machines[:-2], (*machines[-2][:-1], 4)]), []
+
+    def counting(source, copy, keys):
+        if any(store.root in path for path in copy.inputFiles()):
+            joined.append(source.count() + copy.count())
+        return row_changes(source, copy, keys)
+
+    monkeypatch.setattr("campusmeter.plans.operations.replica.row_changes", counting)
+    assert rows_of(run("replica_sync"), "action") == [("inserted",), ("removed",), ("updated",)]
+    copy, log = store.table("instances_replica"), store.table("replica_changes")
+    assert rows_written(copy) == 19_999 + 3 and 4 <= sum(joined) < 40
+
+    written = data_files(copy) | data_files(log)
+    assert rows_of(run("replica_sync")) == []
+    assert data_files(copy) | data_files(log) == written and len(joined) == 1
+
+
 def test_each_export_file_is_loaded_once_and_whole(job_on, store, tmp_path):
     run, folder = job_on(saved_files=[]), tmp_path / "in box+"
     usage = "\ufeffAccount|Login|Used\r\ncomp1|ada|120 \r\n"
@@ -132,19 +157,105 @@ def test_each_export_file_is_loaded_once_and_whole(job_on, store, tmp_path):
         (3, "a/b [c]", "", datetime(2018, 1, 2), 0, sha256().hexdigest(), 2),
     ]
     assert deliver(**later) == deliver() == expected
-    assert len(rows_of(store.read("skipped_export_files"))) == 2
+    assert rows_of(store.read("skipped_export_files"), "right(path, 21)", "substring_index(reason, ' ', 2)") == [
+        ("2_20180103T000000.txt", "another file"),
+        ("4_20181302T000000.txt", "the path"),
+        ("notes.txt", "the path"),
+    ]
     assert rows_of(store.read("hpc_committee_report").where("label = 'core_hours'"), "value") == [(4,)]
 
 
+def test_a_run_opens_only_new_files_and_reports_altered_and_hidden_ones(store, tmp_path, monkeypatch):
+    folder, opened = tmp_path / "inbox" / "kind=usage" / "quarter=2018Q1", tmp_path / "opened"
+    folder.mkdir(parents=True)
+
+    class Watched:
+        def get_file_info(self, selector):
+            return LocalFileSystem().get_file_info(selector)
+
+        def open_input_stream(self, path, **options):
+            with opened.open("a") as log:
+                log.write(f"{Path(path).name.split('_')[0]}\n")
+            if "locked" in path:
+                raise PermissionError
+            return LocalFileSystem().open_input_stream(path, **options)
+
+    def deliver(files: dict[str, bytes]) -> list[int]:
+        opened.write_text("")
+        for name, body in files.items():
+            (folder / name.replace("@", "_20180401T000000")).write_bytes(body)
+        load_exports(store, str(tmp_path / "inbox"))
+        return sorted(map(int, opened.read_text().split()))
+
+    monkeypatch.setattr("campusmeter.sources.export_files._file_system", lambda _, root: (Watched(), root))
+    assert deliver({}) == []
+    assert deliver({f"{number}@.txt": b"x" * number for number in range(40)}) == list(range(40))
+    assert deliver({"40@.gz": b"not compressed"}) == [40]
+    # The Latin-1 byte is deliberate.
+    assert deliver({"7@.txt": b"edited", "41@.txt": b"caf\xe9", "42@.locked": b"", "_odd.txt": b""}) == [41, 42]
+    assert rows_of(store.read("skipped_export_files"), "substring_index(path, '/', -1)", "reason") == [
+        ("41_20180401T000000.txt", "bytes that are not UTF-8 were stored as U+FFFD"),
+        ("42_20180401T000000.locked", "the file could not be read"),
+        ("7_20180401T000000.txt", "the file has changed since it was loaded"),
+        ("_odd.txt", "the file or its folder is hidden"),
+    ]
+    stored = rows_of(store.read("saved_files").where("file_id IN (0, 7, 40, 41, 42)"), "file_id", "body", "run")
+    assert stored == [(0, "", 2), (7, "x" * 7, 2), (40, "not compressed", 3), (41, "caf\ufffd", 4)]
+
+
+def charts_at(address: str) -> dict[tuple, list]:
+    """What a web page finds when it follows the index."""
+    index = Path(address.removeprefix("file:"))
+    return {
+        (table, scope, chart["key"]): chart["values"]
+        for table, entry in json.loads(index.read_text())["tables"].items()
+        for scope, files in entry["files"].items()
+        for file in files
+        for chart in map(json.loads, (index.parent / file).read_text().splitlines())
+    }
+
+
 def test_charts_are_published_per_scope_and_only_for_known_tables(spark, store, capsys):
     figures = [("2017-12-31", "all", 9, 9), ("2018-03-02", "all", "-2.70", 1), ("2018-03-01", "vault", 0, 5)]
     schema = "report_date date, scope string, foa decimal(5,2), services long"
     store.save("storage_used_by_faculty", frame(spark, schema, figures))
     main(["charts", store.root, "storage_used_by_faculty", "--duration", "oneMonth", "--today", "2018-03-02"])
-    files = Path(capsys.readouterr().out.strip().removeprefix("file:")).glob("scope=all/part-*")
-    charts = [json.loads(line) for file in files for line in file.read_text().splitlines()]
-    series = {chart["key"]: chart["values"] for chart in charts}
-    assert series == {"FoA": [[1519948800000, -2]], "Services": [[1519948800000, 1]]}
+    assert {series[1:]: values for series, values in charts_at(capsys.readouterr().out.strip()).items()} == {
+        ("all", "FoA"): [[1519948800000, -2]],
+        ("all", "Services"): [[1519948800000, 1]],
+        ("vault", "FoA"): [[1519862400000, 0]],
+        ("vault", "Services"): [[1519862400000, 5]],
+    }
     for name in ("cloud_top_projects", "cloud_used"):
         with pytest.raises(UnknownTable):
             JOBS["publish_charts"](spark, "unused", store=store.root, tables=[name])
+
+
+def test_a_rerun_replaces_all_that_the_chart_address_gives_or_nothing(spark, store, monkeypatch):
+    def publish(**values):
+        for name, value in values.items():
+            if value is not None:
+                store.save(name, frame(spark, "report_date date, abp long", [("2018-01-01", value)]))
+        return rows_of(JOBS["publish_charts"](spark, "unused", store=store.root, tables=list(values)), "value")
+
+    def shown():
+        return {table: value for (table, *_), [[_, value]] in charts_at(f"{store.root}/charts/index.json").items()}
+
+    def write_or_stop(publication, table, *rows, write=Publication.write, **options):
+        if table == "storage_used" and publication.path.startswith(store.root):
+            raise InterruptedError
+        return write(publication, table, *rows, **options)
+
+    assert publish(cloud_used=1, cloud_allocated=2, storage_used=3) == [(1,), (2,), (3,)]
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Publication, "write", write_or_stop)
+        publish(cloud_used=4, storage_used=5)
+    assert shown() == {"cloud_used": 1, "cloud_allocated": 2, "storage_used": 3}
+
+    unchanged = store.charts.index()["tables"]["cloud_allocated"]
+    assert publish(cloud_used=6, cloud_allocated=None) == [(2,), (6,)]
+    assert shown() == {"cloud_used": 6, "cloud_allocated": 2}
+    assert store.charts.index()["tables"]["cloud_allocated"] == unchanged
+    assert len(store.charts.superseded_folders()) == 3
+    assert JOBS["publish_charts"](spark, "unused", store=store.root, tables=["cloud_used"], duration="oneMonth").isEmpty()
+    assert shown() == {}
