@@ -27,6 +27,7 @@ from campusmeter.plans.cloud.quarterly import CLOUD_TABLES, quarterly_reports
 from campusmeter.plans.quality.checks import cell_changes, product_changes, record_freshness
 from campusmeter.plans.storage import capacity, gauges, ledger
 from campusmeter.plans.storage.common import by_faculty, by_family
+from campusmeter.plans.storage.month_ends import MonthEnds
 from campusmeter.plans.summaries import Summary, furthest_behind, refresh_all
 from campusmeter.session import run_together
 from campusmeter.settings import DEFAULTS, Settings
@@ -91,14 +92,16 @@ def _harvest_grants(sources: Mapping[str, DataFrame], store: Store, settings: Se
 
 
 def _harvest_gauges(sources: Mapping[str, DataFrame], days: Calendar, store: Store, settings: Settings) -> Tables:
-    """Four tables from one pass over the readings."""
+    """Four tables from one pass over the recent readings. The stored month ends stand for all older ones."""
     layouts = {
         gauges.USED: (by_family, "used"),
         gauges.UNUSED: (by_family, "unused"),
         gauges.USED_BY_FACULTY: (by_faculty, "used"),
         gauges.UNUSED_BY_FACULTY: (by_faculty, "unused"),
     }
-    readings, requests = sources["storage_readings"], sources["storage_requests"]
+    month_ends, requests = MonthEnds(store, settings), sources["storage_requests"]
+    month_ends.refresh(sources["storage_readings"])
+    readings = month_ends.readings_from(sources["storage_readings"], days.start)
     amounts = materialise(gauges.faculty_levels(readings, requests, ["used", "unused"], days, settings))
     reports = {summary: partial(layout, amounts, measure) for summary, (layout, measure) in layouts.items()}
     return refresh_all(store, settings, reports)

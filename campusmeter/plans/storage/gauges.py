@@ -37,7 +37,7 @@ UNUSED = Summary("storage_unused")
 UNUSED_BY_FACULTY = Summary("storage_unused_by_faculty")
 
 # What one reading says. Unused space comes from the reading alone, not from the ledger, and may be negative.
-_MEASURES = {
+MEASURES = {
     "provisioned": "allocated_capacity",
     "used": "used_capacity",
     "unused": "allocated_capacity - used_capacity",
@@ -53,10 +53,16 @@ def taken_before(readings: DataFrame, day: date) -> DataFrame:
     return readings.where(F.col("extraction_date") < moment(day))
 
 
+def measured(readings: DataFrame) -> DataFrame:
+    """The readings with measures in place of their amounts. A stored state has those already, and so can be one."""
+    missing = {name: F.expr(value) for name, value in MEASURES.items() if name not in readings.columns}
+    return readings.withColumns(missing).drop("allocated_capacity", "used_capacity")
+
+
 def latest_state(readings: DataFrame, measures: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
     """Per gauge, and per any further columns, the measures summed over the readings at the latest time."""
-    values = {name: F.expr(_MEASURES[name]) for name in measures}
-    return sums_at_latest(readings.where(is_placed()), GAUGE, "extraction_date", values, per)
+    values = {name: F.col(name) for name in measures}
+    return sums_at_latest(measured(readings).where(is_placed()), GAUGE, "extraction_date", values, per)
 
 
 def use_on_closing_days(readings: DataFrame, periods: Calendar) -> DataFrame:
@@ -163,5 +169,5 @@ def storage_collection_state(
         "as_of": rows_at_latest(by_then, GAUGE, "extraction_date"),
     }
     rows = union_all(view.withColumn("view_name", F.lit(name)) for name, view in views.items())
-    headroom = F.expr(_MEASURES["unused"]).alias("headroom")
+    headroom = F.expr(MEASURES["unused"]).alias("headroom")
     return with_holder(rows, requests, settings).select("view_name", *readings.columns, headroom, "faculty")
