@@ -100,6 +100,14 @@ def alive_spans(instances: DataFrame, calendar: Calendar, *rules: Rule) -> DataF
     return clip(marked.select(*instances.columns, F.expr(f"inline(array({spans}))")), calendar)
 
 
+def possible_spans(instances: DataFrame, calendar: Calendar) -> DataFrame:
+    """For each machine, one span of the calendar outside which it counts under no rule."""
+    times, grain = (F.col("created"), F.col("deleted")), calendar.grain
+    last = F.when(F.col("active") | F.isnull("deleted"), calendar.last).otherwise(grain.period(F.greatest(*times)))
+    bounds = {"first_period": grain.earliest_period(F.least(*times)), "last_period": last}
+    return clip(instances.withColumns(bounds), calendar)
+
+
 def may_count(calendar: Calendar) -> Column:
     """A plain condition that every rule implies. It reaches the scan, so a short report skips old files."""
     created, deleted = F.col("created"), F.col("deleted")

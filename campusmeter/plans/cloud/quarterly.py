@@ -90,6 +90,20 @@ def users_by_faculty(
     return quarters.dated(pivot_totals(users, quarters, "faculty", FACULTIES, "users"), "quarter_end")
 
 
+def attributed_hours(
+    instances: DataFrame, projects: DataFrame, requests: DataFrame, quarters: Calendar, settings: Settings
+) -> DataFrame:
+    """The rounded ``vcpu_hours`` of each allocated project per ``period``, with its faculty."""
+    charged = project_hours(instances, allocated_projects(projects, requests, settings), quarters, settings)
+    return charged.select("period", "project_id", "project_name", "assigned_faculty", "vcpu_hours")
+
+
+def hours_left_out(hours: DataFrame, quarters: Calendar) -> DataFrame:
+    """The hours that no faculty's column takes."""
+    unplaced = F.isnull("assigned_faculty") | ~F.col("assigned_faculty").isin(*FACULTIES)
+    return quarters.dated(hours.where(unplaced), "quarter_end")
+
+
 def hours_by_faculty(hours: DataFrame, quarters: Calendar) -> DataFrame:
     """Per quarter, the projects' rounded hours in one column per faculty. A project without one is left out."""
     return quarters.dated(pivot_totals(hours, quarters, "assigned_faculty", FACULTIES, "vcpu_hours"), "quarter_end")
@@ -99,11 +113,9 @@ def hours_report(instances: DataFrame, projects: DataFrame, requests: DataFrame,
     """The report for ``HOURS``. It first stores the projects left out, so no published quarter lacks them."""
 
     def report(quarters: Calendar, settings: Settings) -> DataFrame:
-        allocated = allocated_projects(with_assignments(projects, store), requests, settings)
-        charged = project_hours(instances, allocated, quarters, settings)
-        hours = materialise(charged.select("period", "project_id", "project_name", "assigned_faculty", "vcpu_hours"))
-        left_out = hours.where(F.isnull("assigned_faculty") | ~F.col("assigned_faculty").isin(*FACULTIES))
-        HOURS_LEFT_OUT.table(store).replace_periods(quarters.dated(left_out, "quarter_end"), "quarter_end", quarters)
+        attributed = with_assignments(projects, store)
+        hours = materialise(attributed_hours(instances, attributed, requests, quarters, settings))
+        HOURS_LEFT_OUT.table(store).replace_periods(hours_left_out(hours, quarters), "quarter_end", quarters)
         return hours_by_faculty(hours, quarters)
 
     return report
