@@ -1,6 +1,6 @@
 """Every job by name, for the command line and for schedulers. Each takes ``(spark, source)``."""
 
-from campusmeter.plans.attribution import corrections, people, projects, suggestions
+from campusmeter.plans.attribution import corrections, organisations, people, projects, suggestions
 from campusmeter.plans.cloud import (
     allocations,
     communities,
@@ -15,9 +15,18 @@ from campusmeter.plans.cloud import (
 )
 from campusmeter.plans.hpc import newer_cluster, older_cluster
 from campusmeter.plans.monitoring import availability, free_capacity
-from campusmeter.plans.operations import downloads, export_folder, faculty_statement, harvest, landing, replica
+from campusmeter.plans.operations import (
+    downloads,
+    export_folder,
+    faculty_statement,
+    harvest,
+    landing,
+    people_served,
+    replica,
+    restatement,
+)
 from campusmeter.plans.quality import checks, links, profile
-from campusmeter.plans.storage import capacity, gauges, growth, ledger, statements
+from campusmeter.plans.storage import capacity, gaps, gauges, growth, ledger, month_ends, statements
 from campusmeter.streaming import cloud, hpc, metrics, storage
 
 _ALL = (
@@ -29,6 +38,7 @@ _ALL = (
     corrections.apply_faculty_corrections,
     suggestions.department_alias_suggestions,
     suggestions.learn_project_faculty,
+    organisations.organisation_suggestions,
     allocations.allocation_sync,
     allocations.allocation_daily_changes,
     allocations.cloud_allocation_history,
@@ -94,12 +104,14 @@ _ALL = (
     downloads.report_chart_series,
     downloads.publish_charts,
     faculty_statement.faculty_service_statement,
+    people_served.people_across_services,
     harvest.harvest_cloud,
     harvest.harvest_storage,
     landing.scan_sources,
     export_folder.harvest_exports,
     replica.reconcile_copies,
     replica.replica_sync,
+    restatement.restate_cloud_history,
     checks.check_freshness,
     checks.check_domain,
     checks.check_categories,
@@ -118,6 +130,8 @@ _ALL = (
     gauges.storage_unused_by_faculty,
     gauges.storage_used_snapshot,
     gauges.storage_collection_state,
+    month_ends.storage_month_end_state,
+    gaps.storage_reading_gaps,
     growth.storage_growth_forecast,
     ledger.storage_allocated,
     ledger.storage_allocated_by_faculty,

@@ -43,6 +43,13 @@ def merge_masks(rows: DataFrame, keys: Sequence[str], /, **masks: Column) -> Dat
     return rows.groupBy(*keys, "block").agg(*merged)
 
 
+def each_present(members: DataFrame, masks: Sequence[str]) -> DataFrame:
+    """One row for each ``period`` in any of a member's named masks, with a flag in place of each mask."""
+    others = [name for name in members.columns if name not in ("block", *masks)]
+    bits = members.selectExpr("*", "explode(sequence(0, 63)) AS bit").where(f"getbit({' | '.join(masks)}, bit) = 1")
+    return bits.selectExpr("block + bit AS period", *others, *(f"getbit({name}, bit) = 1 AS {name}" for name in masks))
+
+
 def count_present(members: DataFrame, keys: Sequence[str], /, **masks: Column) -> DataFrame:
     """Per key and ``period``, the number of rows present under each named mask. Idle periods may be missing.
 

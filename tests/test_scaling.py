@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campusmeter.jobs import JOBS
-from campusmeter.operators.joins import spread_join
+from campusmeter.operators.joins import fits_broadcast, spread_join
 from campusmeter.plans.attribution.people import read_with_directory
 from campusmeter.plans.cloud import daily
 from campusmeter.plans.storage import gauges
@@ -42,11 +42,13 @@ def plan_of(capsys):
         "cloud_peak_vcpus",
         "cloud_quota_breaches",
         "hpc_quarterly_users",
+        "organisation_suggestions",
         "resolve_people",
         "service_monthly_availability",
         "storage_collection_state",
         "storage_growth_forecast",
         "storage_home_totals",
+        "storage_reading_gaps",
     ],
 )
 def test_no_nested_loop_python_worker_or_single_partition(spark, awkward, plan_of, job):
@@ -100,6 +102,13 @@ def test_a_spread_join_returns_what_a_plain_one_does(unaided, how):
     assert rows_of(spread_join(facts, dimension, "key", how)) == rows_of(facts.join(dimension, "key", how))
 
 
+def test_only_a_table_that_the_planner_finds_small_is_broadcast(spark, unaided):
+    small, large = spark.range(1_000), spark.range(10**10)
+    assert fits_broadcast(small, ["id"]) and fits_broadcast(small.limit(0), ["id"])
+    assert not fits_broadcast(large, ["id"]) and not fits_broadcast(large.join(small, "id", "left"), ["id"])
+    assert not fits_broadcast(unaided.range(1_000), ["id"])
+
+
 def test_identical_readings_of_a_hot_collection_are_spread(unaided):
     readings = unaided.range(60_000, numPartitions=24).selectExpr("if(id % 3 = 0, 0, id) AS collection_id")
     requests = unaided.range(1_000).selectExpr("id", "2 AS institution_code", "1 AS faculty_code")
