@@ -8,14 +8,16 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import accumulate, takewhile
 from typing import NamedTuple
 
 from campusmeter.llm.html_blocks import ARTICLE, LINKS, MAIN, PROSE, TITLE, UNMARKED, Block, Span
 
-# A place that is declared as content, or has the title, counts as this many more words, and this many times.
+# A place that is declared as content, or has a title, counts as this many more words, and this many times.
 _DECLARED_WORDS, _DECLARED_FACTOR = 3, 2
+# In the article element that has the page's own title, it counts this many times instead.
+_HEADLINE_FACTOR = 16
 # Inside what calls itself furniture, at most this many words count, and that many times less.
 _SUSPECT_WORDS, _SUSPECT_FACTOR = 80, 8
 # Fewer words than this are a mere line, too little to overrule the markup.
@@ -30,6 +32,20 @@ class Sharing(NamedTuple):
     pages: int
 
 
+class _Candidate(NamedTuple):
+    """The blocks of a place that may be the body, and what speaks for and against it."""
+
+    numbers: list[int]
+    own_words: float
+    factor: int
+    suspicions: int
+
+    def weight(self, shared_suspicions: int) -> float:
+        suspicions = self.suspicions - shared_suspicions
+        words = min(self.own_words, _SUSPECT_WORDS) if suspicions else self.own_words
+        return self.factor * (words + _DECLARED_WORDS * (self.factor > 1)) * _SUSPECT_FACTOR**-suspicions
+
+
 def choose_article(
     blocks: Sequence[Block], sharing: Sequence[Sharing], least: int, body_least: int
 ) -> tuple[list[int], int]:
@@ -37,90 +53,87 @@ def choose_article(
 
     That takes ``least`` pages, or ``body_least`` within the article, and more than the body itself is on.
     """
-    body = _body(blocks, sharing)
-    if not body:
+    candidates = list(_candidates(blocks, sharing))
+    if not candidates:
         return [], sum(each.pages >= least for each in sharing)
+    shared_suspicions = min(each.suspicions for each in candidates)
+    body = max(candidates, key=lambda each: each.weight(shared_suspicions)).numbers
 
     def beside_body(span: Span | None) -> bool:
         return bool(span) and bisect_left(body, span[0]) == bisect_left(body, span[1])
 
+    def in_menu(number: int) -> bool:
+        """Links are part of the text in an article element, and singly amid the body."""
+        amid_prose = body[0] < number < body[-1] and LINKS not in (blocks[number - 1].kind, blocks[number + 1].kind)
+        return zone != ARTICLE and not amid_prose
+
     zone, copies = blocks[body[0]].zone, _median_pages([sharing[number] for number in body])
     extents = {tuple(blocks[number].extent or (number, number + 1)) for number in body}
-    first, end = min(extents)[0], max(end for _, end in extents)
-    within = {number for extent in extents for number in range(*extent)} if zone == ARTICLE else range(first, end)
-    usable, trusted, repeats = [], [], 0
+    stretch = range(min(extents)[0], max(end for _, end in extents))
+    within = {number for extent in extents for number in range(*extent)} if zone == ARTICLE else stretch
+    usable, trusted, repeats = set(), set(), 0
     for number, (block, shared) in enumerate(zip(blocks, sharing)):
         doubtful = block.kind == LINKS or beside_body(block.hint)
-        repeated = shared.pages >= max(body_least if number in within and not doubtful else least, copies + 1)
-        is_menu = block.kind == LINKS and zone != ARTICLE
-        usable.append(not (repeated or is_menu or beside_body(block.furniture)) and block.zone >= zone)
-        trusted.append(usable[-1] and not doubtful and block.zone == zone)
-        repeats += repeated
-
-    kept = {number for number in within if usable[number]}
+        if shared.pages >= max(body_least if number in within and not doubtful else least, copies + 1):
+            repeats += 1
+        elif block.zone >= zone and not beside_body(block.furniture) and not (block.kind == LINKS and in_menu(number)):
+            usable.add(number)
+            if block.zone == zone and not doubtful:
+                trusted.add(number)
+
+    kept = usable.intersection(within)
     if zone != ARTICLE:
-        # A main element vouches for all that it holds. Elsewhere only the unbroken run around the body stays.
-        reach = filter if zone == MAIN else takewhile
         opening = next((number for number in body if blocks[number].kind == PROSE), body[0])
-        title = [number for number in range(opening + 1) if usable[number] and blocks[number].kind == TITLE][-1:]
-        kept.update(title, reach(trusted.__getitem__, reversed(range(*title, first))))
-        after = range(end, len(blocks))
-        if title and title[0] in within:
-            # After a container that has both title and body, a short line in the host's stock words is no sequel.
-            for number in after:
-                words, own_words, _ = sharing[number]
-                trusted[number] &= words >= _LINE_WORDS or round(own_words * copies) >= words
-            kept.update(number for number in after if trusted[number] and blocks[number].slot == blocks[opening].slot)
-        kept.update(reach(trusted.__getitem__, after))
+        title = max((number for number in usable if number <= opening and blocks[number].kind == TITLE), default=None)
+        after = range(stretch.stop, len(blocks))
+        if title in kept:
+            # After a container that has both title and body, its like continue the text, but no stock line does.
+            trusted -= {number for number in after if _is_stock_line(sharing[number], copies)}
+            kept |= {number for number in trusted.intersection(after) if blocks[number].slot == blocks[opening].slot}
+        # A main element vouches for all that it holds, and a title for all up to the body. Beyond
+        # that, only the unbroken run around the body stays.
+        reach = filter if zone == MAIN else takewhile
+        kept.update(reach(trusted.__contains__, after))
+        if title is None:
+            kept.update(reach(trusted.__contains__, reversed(range(stretch.start))))
+        else:
+            kept.update([title], trusted.intersection(range(title, stretch.start)))
     return sorted(kept), repeats
 
 
-def _body(blocks: Sequence[Block], sharing: Sequence[Sharing]) -> list[int]:
-    """The blocks of the weightiest slot, or of the first of several. Headings alone rank below any prose.
-
-    A container with a title stands for itself, apart from the others of its slot.
-    """
-    slots, titled = defaultdict(list), {tuple(block.extent or ()) for block in blocks if block.kind == TITLE}
+def _candidates(blocks: Sequence[Block], sharing: Sequence[Sharing]) -> Iterator[_Candidate]:
+    """The page's slots in order. A container with a title stands for itself, apart from the others of its slot."""
+    titles = [number for number, block in enumerate(blocks) if block.kind == TITLE]
+    headline = min(titles, key=lambda number: (sharing[number].pages, blocks[number].suspicions), default=None)
+    titled, places = {tuple(blocks[number].extent or ()) for number in titles}, defaultdict(list)
     for number, block in enumerate(blocks):
         if block.kind != LINKS or block.zone == ARTICLE:
             extent = tuple(block.extent or ())
-            slots[block.slot, extent if extent in titled else None].append(number)
+            places[block.slot, extent if extent in titled else None].append(number)
 
-    candidates, (wrapped, wrappers) = [], _page_wrappers(blocks, sharing)
-    for numbers in slots.values():
+    wrapped = _wrapped(blocks[headline], sharing) if titles else ()
+    for numbers in places.values():
         place, kinds = blocks[numbers[0]], {blocks[number].kind for number in numbers}
-        own = round(sum(sharing[number].own_words for number in numbers if blocks[number].kind != LINKS), 6)
-        is_declared = place.zone != UNMARKED or {TITLE, PROSE} <= kinds
-        suspicions = max(place.suspicions - wrappers * (numbers[0] in wrapped), 0)
-        if is_declared or not suspicions or own >= _LINE_WORDS:
-            candidates.append(_Candidate(numbers, own, is_declared, suspicions, PROSE in kinds))
-    candidates = [each for each in candidates if each.has_prose] or candidates
-    shared_suspicions = min((each.suspicions for each in candidates), default=0)
-    return max(candidates, key=lambda each: each.weight(shared_suspicions)).numbers if candidates else []
-
-
-def _page_wrappers(blocks: Sequence[Block], sharing: Sequence[Sharing]) -> tuple[range, int]:
-    """What holds the first title and most of the page's own text is no furniture: its blocks, and its suspicions."""
-    title = next((block for block in blocks if block.kind == TITLE), None)
-    if title and title.furniture:
-        held, whole = (sum(each.own_words for each in some) for some in (sharing[slice(*title.furniture)], sharing))
-        if held > whole / 2 and held >= _LINE_WORDS:
-            return range(*title.furniture), title.suspicions
-    return range(0), 0
-
-
-class _Candidate(NamedTuple):
-    numbers: list[int]
-    own_words: float
-    is_declared: bool
-    suspicions: int
-    has_prose: bool
-
-    def weight(self, shared_suspicions: int) -> float:
-        suspicions = self.suspicions - shared_suspicions
-        words = min(self.own_words, _SUSPECT_WORDS) if suspicions else self.own_words
-        credited = _DECLARED_FACTOR * (words + _DECLARED_WORDS) if self.is_declared else words
-        return credited * _SUSPECT_FACTOR**-suspicions
+        factor = _DECLARED_FACTOR if place.zone != UNMARKED or {TITLE, PROSE} <= kinds else 1
+        if titles and place.zone == ARTICLE and place.extent == blocks[headline].extent and PROSE in kinds:
+            factor = _HEADLINE_FACTOR
+        # Headings alone are the body only of a page that has nothing else.
+        own = sum(sharing[number].own_words for number in numbers if blocks[number].kind != LINKS and PROSE in kinds)
+        suspicions = max(place.suspicions - (blocks[headline].suspicions if numbers[0] in wrapped else 0), 0)
+        if factor > 1 or not suspicions or own >= _LINE_WORDS:
+            yield _Candidate(numbers, round(own, 6), factor, suspicions)
+
+
+def _wrapped(headline: Block, sharing: Sequence[Sharing]) -> range:
+    """The blocks of what calls itself furniture, but holds the page's title and most of its own text."""
+    inside = range(*headline.furniture or (0,))
+    held, whole = sum(sharing[number].own_words for number in inside), sum(each.own_words for each in sharing)
+    return inside if held > whole / 2 and held >= _LINE_WORDS else range(0)
+
+
+def _is_stock_line(shared: Sharing, copies: int) -> bool:
+    """Whether a block is short, and has words that are on more pages than the body is."""
+    return shared.words < _LINE_WORDS and round(shared.own_words * copies) < shared.words
 
 
 def _median_pages(sharing: list[Sharing]) -> int:

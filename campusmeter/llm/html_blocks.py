@@ -44,6 +44,8 @@ _FURNITURE_WORDS = frozenset(
     "newsletter notice pagination popup promo related replies reply share sidebar social sponsor sponsored "
     "subscribe widget".split()
 )
+# Those of them that also name plain parts of the layout, and so prove nothing within an article.
+_LAYOUT_WORDS = frozenset("banner masthead widget".split())
 # Words that only name a shape or a part, so that "comment-list" still names comments.
 _SHAPE_WORDS = frozenset(
     "area articles bar block body bottom box button buttons container content inner item items left links list "
@@ -126,7 +128,8 @@ class _Page:
     def end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
             _, holder, _, _, *place = self._holder
-            self.blocks.append(Block(text, LINKS if self._only_links else _HEADINGS.get(holder, PROSE), *place))
+            kind = LINKS if self._only_links and holder != "h1" else _HEADINGS.get(holder, PROSE)
+            self.blocks.append(Block(text, kind, *place))
         self._texts, self._only_links = [], True
 
     def finish(self) -> list[Block]:
@@ -165,6 +168,8 @@ def _opened(parent: _Element, tag: str, attributes: str, breaks: bool, span: Spa
     words, subjects = _label_words(f"{given.get('class', '')} {given.get('id', '')} {given.get('role', '')}")
     hidden |= tag in _TEXTLESS or "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
     is_header = tag == "header" or "header" in words
+    if zone == ARTICLE and words & _FURNITURE_WORDS <= _LAYOUT_WORDS:
+        subjects = set()
 
     if tag == "main" or given.get("role") == "main":
         zone, furniture, suspicions, hint = max(zone, MAIN), None, 0, None

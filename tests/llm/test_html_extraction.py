@@ -90,13 +90,18 @@ def test_a_short_article_is_told_from_long_boilerplate_and_unmarked_comments(spa
 LAYOUTS = [
     "<div class='content-sidebar-wrap'><article><h1>T</h1><p>L<p>B</article><div class=sidebar>C</div></div>",
     "<form><div><h1>T</h1><p>L<p>B</div><div id=comments><p>C<p>C</div></form>",
-    "<form><div class='content-sidebar-wrap'><div><h1>T</h1></div><div class=a>L</div><div class=b>B</div></div></form>",
+    "<form><div class='content-sidebar-wrap'><div><h1>T</h1></div><div class=a>L</div><div class=b>B</div></form>",
     "<article class='post comments-open'><h1>T</h1><p>L<p>B<ol class='comment-list'><li>C</ol></article>",
     "<article><h1>T</h1><div class=widget><p>L<p>B<div class='user-comments'>C</div></div></article>",
     "<article><h2 id='related-work'>T</h2><section id='social-history'>L</section><p>B</article>",
     "<div><h1>T</h1><p>L<p>B</div><article>X</article>",
     "<article><h1>T</h1><p>L<p>B</article><section id=comments><article>C C</article></section>",
     "<main><header>X</header><ul><li><a href=/>X</a></ul><h1>T</h1><div>L</div><aside>X</aside><p>B</main>X",
+    "<main><article><h1>T</h1><p>L<p>B</article><div class=responses><p>C<p>C<p>C</div></main>",
+    "<div><a href=/>X</a></div><div><h1><a href=/t>T</a></h1><p><a href=/l>L</a><p>B</div>",
+    "<header><h1>X</h1><p>X</header><div class='sidebar-wrap'><article><h1>T</h1><p>L<p>B</article></div><aside>C",
+    "<div><h1>T</h1><p>L</div><div class=ad>X</div><div><p>B</div>",
+    "<article><h1>T</h1><p>L<div class=widget><p>B</div><div class='ad-banner'>X</div></article>",
     "<main hidden>C</main><main><h1>T</h1><p>L<p>B<div class='share-us'>Tell all your friends</div></main>",
 ]
 
@@ -157,7 +162,8 @@ def test_random_hosts_equal_counting_every_window(spark, part_bytes):
         return f"{chance.choice(openings)}{' '.join(pieces)} {prose(chance.random(), chance.choice([0, 0, 1, 8]))}"
 
     def page() -> str:
-        return "".join(block() for _ in range(chance.randint(0, 8))) + f"<p>{prose('plea', 9)}" * (chance.random() < 0.9)
+        plea = f"<p>{prose('plea', 9)}" * (chance.random() < 0.9)
+        return "".join(block() for _ in range(chance.randint(0, 8))) + plea
 
     rows = [(number, f"http://{int(chance.paretovariate(1))}", page()) for number in range(400)]
     extracted = extract_main_text(frame(spark, PAGES, rows), part_bytes=part_bytes)

@@ -88,7 +88,7 @@ def test_work_on_templated_texts_grows_in_proportion(spark, monkeypatch):
         return sum(seats), survivors.value
 
     monkeypatch.setattr(jaccard_join, "CountTree", WatchedTree)
-    monkeypatch.setattr(jaccard_join, "_join_cells", lambda *given: seats.append(given[0].count()) or join_cells(*given))
+    monkeypatch.setattr(jaccard_join, "_join_cells", lambda *args: seats.append(args[0].count()) or join_cells(*args))
     assert sum(work(templated(6000), groups=6000)) < 60
     # The bare template is similar to each of them, so that none can be ruled out.
     few, many = (work(templated(count, lambda number: 24 * bool(number)), groups=1) for count in (1500, 6000))

@@ -85,7 +85,8 @@ def test_anagrams_are_dealt_over_cells(spark, monkeypatch):
 def test_very_long_words(spark):
     words = ["ab" * 100_000, "ab" * 100_000 + "c", "ba" * 100_000, "ab" * 99_999 + "ac", "ab" * 99_999 + "a"]
     pairs = near_words(frame(spark, WORDS, [(word, number) for number, word in enumerate(words)]))
-    assert rows_of(pairs, "least(n, other_n)", "greatest(n, other_n)") == [(0, 1), (0, 3), (0, 4), (1, 3), (2, 4), (3, 4)]
+    found = rows_of(pairs, "least(n, other_n)", "greatest(n, other_n)")
+    assert found == [(0, 1), (0, 3), (0, 4), (1, 3), (2, 4), (3, 4)]
 
 
 def test_broken_characters_end_a_word(spark):
