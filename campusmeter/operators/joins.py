@@ -40,10 +40,19 @@ def spread_join(rows: DataFrame, dimension: DataFrame, keys: str | Sequence[str]
     return dealt.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is among the others'. Null equals null."""
+    return _by_whole_key(rows, others, keys, "left_semi")
+
+
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is not among the others'. Null equals null."""
+    return _by_whole_key(rows, others, keys, "left_anti")
+
+
+def _by_whole_key(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     taken = others.select(F.struct(*keys).alias("taken_key"))
-    return rows.join(taken, F.struct(*keys) == F.col("taken_key"), "left_anti")
+    return rows.join(taken, F.struct(*keys) == F.col("taken_key"), how)
 
 
 def fits_broadcast(table: DataFrame, keys: Sequence[str]) -> bool:

@@ -69,7 +69,8 @@ def label_by_band(rows: DataFrame, number: str, rules: DataFrame, into: str) ->
     bands = reached.groupBy(F.lpad("digits", _BAND_DIGITS, "0").alias("_digits")).agg(
         F.max_by("label", F.struct(lowest, lowest_wins("lookup_id"))).alias(into)
     )
-    return rows.join(F.broadcast(bands), F.left(number, F.lit(_BAND_DIGITS)) == F.col("_digits"), "left").drop("_digits")
+    in_band = F.left(number, F.lit(_BAND_DIGITS)) == F.col("_digits")
+    return rows.join(F.broadcast(bands), in_band, "left").drop("_digits")
 
 
 def _distinct_texts(rows: DataFrame, text: str) -> DataFrame:

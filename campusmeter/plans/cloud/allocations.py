@@ -16,10 +16,11 @@ from campusmeter.functions.text import mentions
 from campusmeter.functions.times import moment
 from campusmeter.operators.calendars import Grain
 from campusmeter.operators.latest import last_per_key, lowest_wins, rows_at_latest
-from campusmeter.operators.shaping import union_all, zero_filled
+from campusmeter.operators.shaping import zero_filled
 from campusmeter.operators.sweep import levels, state_changes
 from campusmeter.plans.cloud.common import faculty_projects, is_home_project, keyed, with_assignments
 from campusmeter.settings import DEFAULTS, FACULTIES, Settings
+from campusmeter.sinks.scratch import materialise
 from campusmeter.sinks.store import Store
 from campusmeter.sinks.tables import StoredTable
 from campusmeter.sources.schemas import QUOTAS
@@ -54,7 +55,7 @@ def project_contacts(projects: DataFrame, requests: DataFrame, settings: Setting
 
 
 def merge_allocations(table: StoredTable, changes: DataFrame) -> None:
-    """Merge request versions into a table of one row per project. Merging them again alters nothing.
+    """Merge request versions into a table of one row per project, writing only the rows that change.
 
     ``action`` tells whether a row has been ``kept`` since the first load, or was ``inserted`` or
     ``updated`` by a later merge. Changes must be cut by modification time, so that the versions
@@ -66,18 +67,19 @@ def merge_allocations(table: StoredTable, changes: DataFrame) -> None:
         F.count("*").alias("tied_versions"),
     )
     columns = ["project_id", "request_id", "contact_email", "modified_time", "tied_versions"]
-    newest = last_per_key(at_each_time, ["project_id"], ["modified_time"]).selectExpr(*columns, "'kept' AS action")
+    # What arrives at a stored table has no action until it has won.
+    action = F.lit(None if table.version else "kept").cast("string").alias("action")
+    newest = last_per_key(at_each_time, ["project_id"], ["modified_time"]).select(*columns, action)
 
-    def combine(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-        rivals = union_all([stored.withColumn("stored", F.lit(True)), arriving.withColumn("stored", F.lit(False))])
-        standing = F.struct("modified_time", "tied_versions", lowest_wins("request_id"), "stored")
+    def winning_arrivals(rivals: DataFrame) -> DataFrame:
+        standing = F.struct("modified_time", "tied_versions", lowest_wins("request_id"), "action")
         contests = rivals.groupBy("project_id").agg(
-            F.max_by(F.struct(*rivals.columns), standing).alias("winner"), F.bool_or("stored").alias("known")
+            F.max_by(F.struct(*rivals.columns), standing).alias("winner"), F.count("action").alias("stored")
         )
-        action = "CASE WHEN winner.stored THEN winner.action WHEN known THEN 'updated' ELSE 'inserted' END AS action"
-        return contests.selectExpr(*(f"winner.{name}" for name in columns), action)
+        won = contests.where("winner.action IS NULL")
+        return won.selectExpr(*(f"winner.{name}" for name in columns), "if(stored > 0, 'updated', 'inserted') action")
 
-    table.merge(newest, combine)
+    table.merge_keys(materialise(newest), ["project_id"], winning_arrivals)
 
 
 def allocation_sync(

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from campusmeter.operators.calendars import Calendar, Grain
 from campusmeter.operators.differences import Selection, every_row
-from campusmeter.operators.joins import without_keys
+from campusmeter.operators.joins import with_keys, without_keys
 from campusmeter.operators.shaping import no_rows, union_all
 from campusmeter.sinks.folders import Folder, unique_name
 from campusmeter.sinks.patches import as_patch, newest, patch_schema, patched, worth_merging
@@ -228,9 +228,10 @@ class StoredTable:
     def merge_keys(
         self, rows: DataFrame, keys: Sequence[str], settle: Callable[[DataFrame], DataFrame], batch: int | None = None
     ) -> None:
-        """Patch the keys of ``rows`` with what ``settle`` makes of these and their stored rows: one row for each.
+        """Patch the keys of ``rows`` with what ``settle`` makes of these and their stored rows.
 
-        ``rows`` are read several times, so costly ones should be materialised. A new table gets them as they are.
+        That is one row for each key that changes. ``rows`` are read several times, so costly ones should be
+        materialised. A new table gets them as they are.
         """
         current = self._current()
         if current.includes(batch):
@@ -239,7 +240,7 @@ class StoredTable:
             self._publish(current, rows, (), batch)
             return
         parts = self._parts_holding(rows, current)
-        rivals = self._rows(current, parts, lambda stored: stored.join(rows, list(keys), "left_semi"))
+        rivals = self._rows(current, parts, lambda stored: with_keys(stored, rows, keys))
         self.patch(keys, settle(rivals.unionByName(rows)), batch=batch).publish()
         self.compact()
 
@@ -261,8 +262,8 @@ class StoredTable:
         return [f"{written.path}/{name}" for name in written.names("*") if name not in in_use]
 
     def _current(self) -> _Version:
-        newest = self._versions.last_path("*.json")
-        return _Version(**json.loads(self._versions.read_text(newest.rsplit("/", 1)[1]))) if newest else _Version()
+        path = self._versions.last_path("*.json")
+        return _Version(**json.loads(self._versions.read_text(path.rsplit("/", 1)[1]))) if path else _Version()
 
     def _existing(self) -> _Version:
         current = self._current()

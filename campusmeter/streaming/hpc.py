@@ -13,9 +13,11 @@ from campusmeter.sinks.store import Store
 from campusmeter.sinks.tables import Split
 from campusmeter.streaming.feed import CATCH_UP, Feed
 
+_KEY = ("month", "project_id")
+
 
 def _summed(usage: DataFrame) -> DataFrame:
-    return usage.groupBy("month", "project_id").agg(
+    return usage.groupBy(*_KEY).agg(
         F.sum("jobs").alias("jobs"), total("cpu_seconds").alias("cpu_seconds"), F.max("max_mem").alias("max_mem")
     )
 
@@ -41,7 +43,7 @@ def stream_hpc_monthly_usage(
             "trunc(job_date, 'month') AS month", "project_id", "1 AS jobs", "cpu_usage AS cpu_seconds", "mem AS max_mem"
         )
         # In this order, a batch that is replayed before its usage was stored finds the same records new.
-        usage.merge(_summed(additions), lambda stored, added: _summed(stored.unionByName(added)), batch)
+        usage.merge_keys(materialise(_summed(additions)), _KEY, _summed, batch)
         counted.append(new, batch)
 
     def update(jobs: DataFrame, batch: int) -> None:

@@ -20,7 +20,7 @@ from campusmeter.settings import DEFAULTS
 from campusmeter.sinks.folders import Folder
 from campusmeter.sources.schemas import SchemaMismatch
 from tests.awkward import LOOKUPS, awkward_tables
-from tests.support import assert_same_table, rows_of, write_source, write_table
+from tests.support import assert_same_table, rows_of, rows_written, write_source, write_table
 
 
 @pytest.fixture
@@ -72,7 +72,9 @@ def test_capacity_is_recorded_per_run_and_headroom_only_where_it_is_known(spark,
 
 def test_merging_the_same_allocation_changes_again_alters_nothing(spark, runs):
     first = runs("allocation_sync")
+    written = rows_written(first.store.table("current_allocations"))
     assert_same_table(allocation_sync(spark, first.source, store=first.store.root).toArrow(), first.result)
+    assert rows_written(first.store.table("current_allocations")) == written
 
 
 def test_assignments_stand_when_the_evidence_changes(spark, runs, tmp_path):
