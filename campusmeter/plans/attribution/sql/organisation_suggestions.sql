@@ -10,7 +10,8 @@ WITH members AS (
            (SELECT first("domain" ORDER BY n DESC, "domain") FROM members WHERE members.project_id = id) AS "domain"
     FROM projects
 ), pairs AS (
-    SELECT spelling, "domain", count(*) AS n FROM placed WHERE spelling IS NOT NULL AND "domain" IS NOT NULL GROUP BY ALL
+    SELECT spelling, "domain", count(*) AS n
+    FROM placed WHERE spelling IS NOT NULL AND "domain" IS NOT NULL GROUP BY ALL
 ), named AS (
     SELECT "domain" AS deciding, first(spelling ORDER BY n DESC, spelling) AS name FROM pairs GROUP BY ALL
 ), usual AS (

@@ -31,8 +31,10 @@ from campusmeter.session import run_together
 from campusmeter.settings import DEFAULTS, Settings
 from campusmeter.sinks.scratch import materialise
 from campusmeter.sinks.store import Store
+from campusmeter.sources.schemas import REPLICA
 
 FIGURE_LOG = "restated_figures"
+PROGRESS = "restated_versions"
 
 _LISTINGS = (daily.TOP_PROJECTS, daily.PRIVATE_CELL, quarterly.HOURS_LEFT_OUT)
 _FIGURE = ["table_name", "period", "project_id", "column_name"]
@@ -171,9 +173,11 @@ def _as_read_back(figures: DataFrame, summaries: Sequence[Summary], store: Store
             "published_value": F.col("value"),
         }
     )
+    moved = keyed(figures, "old_value")
+    # Unlike the outer join, this one can send a few figures to the tables instead of shuffling those.
+    stored = keyed(union_all(map(stored_figures, summaries)), "new_value").join(moved, "figure", "left_semi")
     return (
-        keyed(figures, "old_value")
-        .join(keyed(union_all(map(stored_figures, summaries)), "new_value"), "figure", "left")
+        moved.join(stored, "figure", "left")
         .join(keyed(published, "published_value"), "figure", "left")
         .select("figure.*", "old_value", "new_value", "published_value")
     )
@@ -186,12 +190,22 @@ def restate_cloud_history(
     store: str,
     settings: Settings = DEFAULTS,
     log: str = CHANGE_LOG,
-    after_version: int = 0,
+    after_version: int | None = None,
 ) -> DataFrame:
     """Carry changed machines into all stored cloud history, log each restated figure and republish the charts.
 
     ``log`` names the stored log of changed machines, by default the one that ``replica_sync`` writes.
-    Only its entries ``after_version`` of the replica are taken.
+    Only its entries ``after_version`` are taken; by default, those that no finished run has taken.
     """
     results = Store(spark, store)
-    return restate(source, results, results.read(log).where(F.col("version") > after_version), settings)
+    entries, progress = results.read(log), results.table(PROGRESS)
+    if after_version is None and progress.version:
+        (after_version,) = progress.read().where(F.col("log") == log).agg(F.max("version")).first()
+    entries = entries.where(F.col("version") > (after_version or 0))
+    if log == CHANGE_LOG:
+        # The entries of a sync that was stopped will be replaced under the same version.
+        entries = entries.where(F.col("version") <= results.table(REPLICA).version)
+    figures = restate(source, results, entries, settings)
+    if not entries.isEmpty():
+        progress.append(entries.agg(F.lit(log).alias("log"), F.max("version").alias("version")))
+    return figures

@@ -26,10 +26,9 @@ def reading_gaps(readings: DataFrame, longer_than_days: int, settings: Settings)
     """
     time = F.col("extraction_date")
     moments = taken_before(readings.where(is_placed()), settings.today).groupBy(*GAUGE, time)
-    blocks = (
-        moments.agg(total("used_capacity").cast(AMOUNT).alias("used"))
-        .groupBy(*GAUGE, F.floor(F.unix_date(time.cast("date")) / longer_than_days))
-        .agg(F.min(time).alias("first_read"), F.max(time).alias("last_read"), F.max_by("used", time).alias("carried_gb"))
+    sums = moments.agg(total("used_capacity").cast(AMOUNT).alias("used"))
+    blocks = sums.groupBy(*GAUGE, F.floor(F.unix_date(time.cast("date")) / longer_than_days)).agg(
+        F.min(time).alias("first_read"), F.max(time).alias("last_read"), F.max_by("used", time).alias("carried_gb")
     )
     next_read = F.lead("first_read").over(Window.partitionBy(*GAUGE).orderBy("last_read")).alias("next_read")
     silence = F.coalesce("next_read", moment(settings.today)) - F.col("last_read")

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from campusmeter.operators.shaping import union_all
 from campusmeter.sinks.folders import Folder
@@ -47,7 +48,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     levels, folders, count = [], spark.range(1, numPartitions=1).select(F.lit(root).alias("path")), 1
     while count:
         shared_out = folders.repartition(min(count, spark.sparkContext.defaultParallelism), "path")
-        level = materialise(shared_out.mapInArrow(entries, "path string, is_folder boolean, size long, modified_ns long"))
+        level = materialise(shared_out.mapInArrow(entries, from_arrow_schema(fields)))
         levels.append(level.where("NOT is_folder").drop("is_folder"))
         folders = level.where("is_folder").select("path")
         count = folders.count()

@@ -39,8 +39,8 @@ def test_only_changed_months_are_ranked_and_the_result_equals_a_rebuild(spark, s
     assert data_files(store.table("storage_month_ends")) == written
 
     # In February one reading is repeated, one is withdrawn and one arrives late. Meanwhile May has ended.
-    later, june = [*READINGS[:5], *READINGS[6:], READINGS[1], (2, 1, "2018-02-28 00:00", 20, 8)], MAY.on(date(2018, 6, 1))
-    readings, ranked = frame(spark, "storage_readings", later), []
+    later = [*READINGS[:5], *READINGS[6:], READINGS[1], (2, 1, "2018-02-28 00:00", 20, 8)]
+    readings, june, ranked = frame(spark, "storage_readings", later), MAY.on(date(2018, 6, 1)), []
     with monkeypatch.context() as patched:
         patched.setattr(month_ends, "latest_state", lambda *given: ranked.append(given[0]) or latest_state(*given))
         assert [month.month for month in refresh(later, june)] == [2, 5]

@@ -45,7 +45,9 @@ def test_a_stale_history_becomes_a_fresh_one_and_then_stays_as_it_is(spark, awkw
     assert set(rows_of(store.read(FIGURE_LOG).drop("version"))) == moved
 
     written, index = [data_files(store.table(name)) for name in (*TABLES, FIGURE_LOG)], store.charts.index()
-    assert JOBS["restate_cloud_history"](spark, awkward, store=store.root).isEmpty()
+    assert JOBS["restate_cloud_history"](spark, awkward, store=store.root, after_version=0).isEmpty()
+    # Nothing in the log is new, so the stale machines are not even looked at.
+    assert JOBS["restate_cloud_history"](spark, f"replica:{awkward}", store=store.root).isEmpty()
     assert [data_files(store.table(name)) for name in (*TABLES, FIGURE_LOG)] == written
     assert store.charts.index() == index
 

@@ -6,7 +6,6 @@ from operator import contains
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
 from campusmeter.operators.rule_joins import fragment_candidates, label_by_band, label_by_fragment, label_by_prefix
 from tests.support import frame, rows_of
@@ -59,6 +58,6 @@ def test_without_rules_nothing_is_labelled(classify, operator):
 
 
 def test_a_text_meets_few_of_thousands_of_rules_that_share_its_words(spark):
-    names = spark.range(20_000).select("id", F.concat(F.lit("school of "), F.md5(F.col("id").cast("string"))).alias("text"))
+    names = spark.range(20_000).selectExpr("id", "'school of ' || md5(string(id)) AS text")
     rules = names.selectExpr("id AS lookup_id", "text AS code", "'MSE' AS label")
     assert 1_000 <= fragment_candidates(names.limit(1_000).withColumnRenamed("id", "text_hash"), rules).count() < 10_000

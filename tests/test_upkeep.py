@@ -257,5 +257,5 @@ def test_a_rerun_replaces_all_that_the_chart_address_gives_or_nothing(spark, sto
     assert shown() == {"cloud_used": 6, "cloud_allocated": 2}
     assert store.charts.index()["tables"]["cloud_allocated"] == unchanged
     assert len(store.charts.superseded_folders()) == 3
-    assert JOBS["publish_charts"](spark, "unused", store=store.root, tables=["cloud_used"], duration="oneMonth").isEmpty()
-    assert shown() == {}
+    last_month = JOBS["publish_charts"](spark, "unused", store=store.root, tables=["cloud_used"], duration="oneMonth")
+    assert last_month.isEmpty() and shown() == {}

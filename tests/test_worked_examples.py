@@ -6,12 +6,15 @@ from dataclasses import replace
 from datetime import date, datetime
 
 from campusmeter.operators import lifetimes
+from campusmeter.plans.attribution.organisations import organisation_suggestions
 from campusmeter.plans.attribution.people import resolve_people
 from campusmeter.plans.attribution.projects import attribute_projects
 from campusmeter.plans.cloud.daily import cloud_allocated, largest_projects
 from campusmeter.plans.cloud.load import cloud_peak_vcpus, cloud_quota_breaches
 from campusmeter.plans.cloud.quarterly import activity_counts
 from campusmeter.plans.hpc.newer_cluster import hpc_committee_report
+from campusmeter.plans.operations.people_served import people_across_services
+from campusmeter.plans.storage.gaps import storage_reading_gaps
 from campusmeter.plans.storage.gauges import storage_used, with_holder
 from campusmeter.settings import DEFAULTS
 from campusmeter.sources.tables import read_tables
@@ -126,3 +129,53 @@ def test_two_faculties_with_ninety_minutes_have_an_hour_each_and_three_together(
     source = write_source(tmp_path, saved_files=saved("usage", "Account|Login|Used\ncomp1|ada|90\nproj1|gus|90"))
     hours = hpc_committee_report(spark, source).where("section <> 'projects' AND value > 0")
     assert rows_of(hours, "label", "value") == [("External", 1), ("MSE", 1), ("core_hours", 3)]
+
+
+def test_a_gap_exceeds_thirty_days_and_owns_the_hand_backs_up_to_its_end(spark, tmp_path):
+    times = ["2018-01-01 00:00", "2018-01-31 00:00", "2018-01-31 00:00", "2018-03-02 00:01", "2018-07-01 00:00"]
+    readings = [(1, 1, time, None, used) for time, used in zip(times, (1, 2, 3, None, 9))]
+    entries = [(100, None), (-1, times[1]), (-2, "2018-02-10 00:00"), (-4, times[3]), (8, times[3]), (-16, times[4])]
+    ledger = [(number, None, 1, 1, size, booked) for number, (size, booked) in enumerate(entries)]
+    gaps = storage_reading_gaps(spark, write_source(tmp_path, storage_readings=readings, storage_ledger=ledger))
+    assert [gap[2:] for gap in rows_of(gaps)] == [
+        (datetime(2018, 1, 31), datetime(2018, 3, 2, 0, 1), 5, 99, 101, 6),
+        (datetime(2018, 3, 2, 0, 1), None, 0, 101, 101, 0),
+    ]
+
+
+def test_spellings_follow_their_domain_but_a_project_of_guests_stays(spark, tmp_path):
+    cases = {
+        "a": ("Homevale", "x@unihome.example", "Homevale", False),
+        "b": (" Homevale\t", "y@z@UniHome.example ", "Homevale", False),
+        "guests": ("Homevale", "x@far.example", "Homevale", False),
+        "initials": ("HVU", "z@unihome.example", "Homevale", True),
+        "none": (None, "w@unihome.example", "Homevale", True),
+        "own": ("Farfield", "y@far.example", "Farfield", False),
+        "unknown": ("", "no address", None, False),
+    }
+    projects = [{"id": name, "organisation": case[0]} for name, case in cases.items()]
+    accounts = [dict(id=number, email=cases[name][1], default_project=name) for number, name in enumerate(cases)]
+    suggestions = organisation_suggestions(spark, write_source(tmp_path, projects=projects, user_accounts=accounts))
+    found = rows_of(suggestions, "project_id", "suggested_organisation", "changes_home")
+    assert found == [(name, *case[2:]) for name, case in cases.items()]
+
+
+def test_one_person_on_four_services_counts_once(spark, store, tmp_path):
+    roster = saved("roster", "username,email,full_name,department\nada,ADA@unihome.example,,\nidle,i@far.example,,")
+    source = write_source(
+        tmp_path / "source",
+        user_accounts=[(1, "cloud", "Ada@UniHome.example"), (2, "hpc", " ada@unihome.example\t")],
+        instances=[machine(1, "2017-12-31 00:00", "2018-01-02 00:00") | {"created_by": 1}],
+        hpc_jobs=[(1, 2, None, "2018-03-31")],
+        saved_files=[*roster, *saved("usage", "Account|Login|Used\nproj1|ada|5", first_id=2)],
+        storage_collections=[(1, "One", [(293, None, None, " ", "ada@unihome.example"), (1, None, None, "b@c", None)])],
+        storage_readings=[(1, 1, "2018-01-05", None, 7), (1, 1, "2018-03-31", None, 0)],
+        directory_entries=DIRECTORY,
+        site_lookups=LOOKUPS,
+    )
+    assert rows_of(people_across_services(spark, source, store=store.root).drop("faculty")) == [
+        ("2017Q4", "ada@unihome.example", True, False, False, False),
+        ("2018Q1", "ada@unihome.example", True, True, True, True),
+    ]
+    for heads in ("people_by_faculty", "people_by_services"):
+        assert rows_of(store.read(heads), "quarter_label", "people") == [("2017Q4", 1), ("2018Q1", 1)]
