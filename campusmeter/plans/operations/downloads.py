@@ -123,7 +123,7 @@ def published_points(store: Store) -> DataFrame:
     """Every point that the store's chart address gives now."""
     charts = store.charts.read("key string, values array<array<long>>", by="scope")
     points = charts.selectExpr("table_name", "scope", "key AS series_key", "posexplode(values) AS (position, point)")
-    return points.selectExpr("* EXCEPT (point)", "point[0] AS epoch_ms", "point[1] AS value")
+    return points.selectExpr("* EXCEPT (position, point)", "point[0] AS epoch_ms", "position", "point[1] AS value")
 
 
 def publish_charts(
