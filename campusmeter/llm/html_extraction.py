@@ -4,7 +4,9 @@ A page becomes a stream of tokens: the words of each block between two marks for
 markup. A *phrase* is a run of tokens of the least length that counts, so a longer repeat is a chain
 of repeated phrases. A host is dealt into parts of bounded size. In a part's suffix array, each
 distinct phrase is one interval, whose pages are counted. The parts pass these counts on to be added
-up, and get back those of the phrases on several pages. The result is the same however a host is divided.
+up, and get back those of the phrases on several pages. Most phrases are on one page only. To spare
+those the journey, the parts first compare a few bits of every phrase's hash, which shows for nearly
+all of them that no other part has them. The result is the same however a host is divided.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.types import StructType
 
 from campusmeter.llm.arrays import changes, offsets_of, owners, ranges, row_sums, scramble, window_hashes
@@ -41,6 +44,8 @@ _COUNTS = "host string, part long, bucket long, counts binary"
 _RESULT = "text string, n_blocks long, n_repeated long"
 # Between tasks, a phrase is known by its bucket and by this many more bits of its hash.
 _FINGERPRINT_BITS = 48
+# With this many cells for each byte of HTML, about one in thirty lone phrases shares its cell by chance.
+_CELLS_PER_BYTE = 4
 
 
 @dataclass(frozen=True)
@@ -85,16 +90,19 @@ def extract_main_text(
     """
     carried = Carried(pages)
     kept_columns = [name for name in carried.rows.columns if name != carried[html]]
-    # Both steps below read this one shuffle, so pages are parsed and moved once.
+    # The three steps on pages below read this one shuffle, so pages are parsed and moved once.
     parts = _parsed_parts(carried.rows, carried[url], carried[html], boilerplate, part_bytes).repartition(*_PART)
-    as_counts, as_result = batch_builder(_COUNTS), batch_builder(_RESULT)
+    as_counts, as_result, cells = batch_builder(_COUNTS), batch_builder(_RESULT), _CELLS_PER_BYTE * part_bytes
 
     def of_host(group: pa.Table, columns: Columns) -> pa.Table:
         host = pa.repeat(group["host"][0], len(columns["counts"]))
         return pa.Table.from_batches([as_counts({"host": host, **columns})])
 
-    def count(part: pa.Table) -> pa.Table:
-        return of_host(part, _count_phrases(part, boilerplate.min_tokens))
+    def sketch(part: pa.Table) -> pa.Table:
+        return of_host(part, _list_cells(part, boilerplate.min_tokens, cells))
+
+    def count(part: pa.Table, shared_cells: pa.Table) -> pa.Table:
+        return of_host(part, _count_phrases(part, shared_cells, boilerplate.min_tokens, cells))
 
     def add_up(bucket: pa.Table) -> pa.Table:
         return of_host(bucket, _add_up(bucket))
@@ -103,10 +111,13 @@ def extract_main_text(
         added = as_result(_strip(part, totals, boilerplate))
         return pa.table([*part.select(kept_columns).columns, *added.columns], [*kept_columns, *added.schema.names])
 
-    counts = parts.groupBy(*_PART).applyInArrow(count, _COUNTS)
-    totals = counts.groupBy("host", "bucket").applyInArrow(add_up, _COUNTS)
+    def with_totals(counts: DataFrame) -> PandasCogroupedOps:
+        totals = counts.groupBy("host", "bucket").applyInArrow(add_up, _COUNTS)
+        return parts.groupBy(*_PART).cogroup(totals.groupBy(*_PART))
+
+    sketches = parts.groupBy(*_PART).applyInArrow(sketch, _COUNTS)
     schema = StructType([*parts.select(*kept_columns).schema, *StructType.fromDDL(_RESULT)])
-    stripped = parts.groupBy(*_PART).cogroup(totals.groupBy(*_PART)).applyInArrow(strip, schema)
+    stripped = with_totals(with_totals(sketches).applyInArrow(count, _COUNTS)).applyInArrow(strip, schema)
     return carried.restore(stripped, *column_names(_RESULT))
 
 
@@ -182,7 +193,7 @@ class _Counts(NamedTuple):
     pages: np.ndarray
 
     def pack(self) -> bytes:
-        """As differences, and grouped by the place of a byte in its number, a phrase takes under five bytes."""
+        """As differences, and grouped by the place of a byte in its number, the phrases compress well."""
         numbers = np.column_stack([np.diff(self.phrases, prepend=0), self.pages])
         return zstandard.compress(numbers.view(np.uint8).T.tobytes())
 
@@ -192,17 +203,44 @@ class _Counts(NamedTuple):
         return cls(np.cumsum(numbers[:, 0]), numbers[:, 1])
 
     @classmethod
-    def joined(cls, many: list[_Counts]) -> _Counts:
-        return cls(*map(np.concatenate, zip(np.zeros((2, 0), np.int64), *many)))
+    def read(cls, rows: pa.Table) -> tuple[_Counts, np.ndarray]:
+        """The counts of all the rows together, and the row of each."""
+        many = [cls.unpack(packed) for packed in as_bytes(rows["counts"])]
+        joined = cls(*map(np.concatenate, zip(np.zeros((2, 0), np.int64), *many)))
+        return joined, owners(offsets_of([len(counts.phrases) for counts in many]))
+
+    def packed_by(self, groups: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+        """Each of the phrases' ascending groups, and its packed counts."""
+        firsts = np.flatnonzero(changes(groups))
+        pieces = zip(*(np.split(column, firsts)[1:] for column in self))
+        return groups[firsts], [_Counts(*piece).pack() for piece in pieces]
 
 
 def _fingerprints(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - _FINGERPRINT_BITS)).view(np.int64)
 
 
-def _count_phrases(part: pa.Table, width: int) -> Columns:
-    """The part's distinct phrases with the number of its pages that have them, by bucket."""
-    stream, buckets = _Stream.of(part), part["parts"][0].as_py()
+def _cells(part: pa.Table, hashes: np.ndarray, per_bucket: int) -> np.ndarray:
+    """The few bits of each hash that the parts of a host compare."""
+    return (hashes % np.uint64(part["parts"][0].as_py() * per_bucket)).view(np.int64)
+
+
+def _sent(part: pa.Table, counts: _Counts, buckets: np.ndarray) -> Columns:
+    buckets, packed = counts.packed_by(buckets)
+    return {"part": np.full(len(buckets), part["part"][0].as_py()), "bucket": buckets, "counts": packed}
+
+
+def _list_cells(part: pa.Table, width: int, per_bucket: int) -> Columns:
+    """The cells of the part's phrases, each counted once. A host's only part has none to compare with."""
+    hashes, whole = _Stream.of(part if part["parts"][0].as_py() > 1 else part[:0]).phrases(width)
+    cells = np.sort(_cells(part, hashes[whole], per_bucket))
+    cells = cells[changes(cells)]
+    return _sent(part, _Counts(cells, np.ones_like(cells)), cells // per_bucket)
+
+
+def _count_phrases(part: pa.Table, shared_cells: pa.Table, width: int, per_bucket: int) -> Columns:
+    """The part's distinct phrases that may be on several pages, with the number of its own that have them."""
+    stream = _Stream.of(part)
     # The end of the part is a symbol of its own, which sorts first.
     symbols = np.append(pa.array(stream.tokens).dictionary_encode().indices.to_numpy(), -1)
     order, shared = (each[1:] for each in sort_by_doubling(symbols))
@@ -210,33 +248,26 @@ def _count_phrases(part: pa.Table, width: int) -> Columns:
     hashes, whole = stream.phrases(width)
     sightings = np.sort(((np.cumsum(opens) - 1) * len(part) + stream.page[order])[whole[order]])
     pages = np.bincount(sightings[changes(sightings)] // len(part), minlength=opens.sum())
-    # What a host's only part has on one page has nothing to be added to.
-    passed_on = pages > (buckets == 1)
-    hashes, pages = hashes[order[opens][passed_on]], pages[passed_on]
+    hashes = hashes[order[opens]]
+    elsewhere = pc.is_in(_cells(part, hashes, per_bucket), pa.array(_Counts.read(shared_cells)[0].phrases))
+    passed_on = pages + elsewhere.to_numpy(zero_copy_only=False) > 1
 
-    bucket, phrases = (hashes % np.uint64(buckets)).view(np.int64), _fingerprints(hashes)
-    dealt = np.lexsort((phrases, bucket))
-    firsts = np.flatnonzero(changes(bucket[dealt]))
-    counts = [_Counts(phrases[some], pages[some]).pack() for some in np.split(dealt, firsts)[1:]]
-    return {"part": np.full(len(firsts), part["part"][0].as_py()), "bucket": bucket[dealt[firsts]], "counts": counts}
+    buckets, phrases = _cells(part, hashes[passed_on], 1), _fingerprints(hashes[passed_on])
+    dealt = np.lexsort((phrases, buckets))
+    return _sent(part, _Counts(phrases[dealt], pages[passed_on][dealt]), buckets[dealt])
 
 
 def _add_up(bucket: pa.Table) -> Columns:
-    """For each part that has phrases of this bucket which are on several pages, their totals over the host."""
-    by_part = [_Counts.unpack(packed) for packed in as_bytes(bucket["counts"])]
-    phrases, pages = _Counts.joined(by_part)
-    numbers = pa.array(phrases).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(numbers, pages).astype(np.int64)[numbers]
-    repeated = np.flatnonzero(totals > 1)
-    sender = owners(offsets_of([len(counts.phrases) for counts in by_part]))[repeated]
-    firsts = np.flatnonzero(changes(sender))
-    counts = [_Counts(phrases[some], totals[some]).pack() for some in np.split(repeated, firsts)[1:]]
-    return {"part": bucket["part"].take(sender[firsts]), "counts": counts}
+    """For each part, the totals over the host of what it has counted in this bucket, where they exceed one."""
+    counts, sender = _Counts.read(bucket)
+    numbers = pa.array(counts.phrases).dictionary_encode().indices.to_numpy()
+    totals = np.bincount(numbers, counts.pages).astype(np.int64)[numbers]
+    senders, packed = _Counts(counts.phrases[totals > 1], totals[totals > 1]).packed_by(sender[totals > 1])
+    return {"part": bucket["part"].take(senders), "counts": packed}
 
 
 def _strip(part: pa.Table, totals: pa.Table, boilerplate: Boilerplate) -> Columns:
-    stream = _Stream.of(part)
-    repeated = _Counts.joined([_Counts.unpack(packed) for packed in as_bytes(totals["counts"])])
+    stream, (repeated, _) = _Stream.of(part), _Counts.read(totals)
     blocks, sharing = iter(stream.blocks), _sharing(stream, repeated, boilerplate)
     sizes, texts, repeats = np.diff(stream.block_offsets).tolist(), [], []
     for size, *limits in zip(sizes, part["least"].to_pylist(), part["body_least"].to_pylist()):
