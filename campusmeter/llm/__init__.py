@@ -8,4 +8,5 @@ import sys
 from pyspark import cloudpickle
 
 # Tasks carry the few functions they need with them, so executors need no copy of the library.
+# Broadcasts are pickled the plain way, and so must hold none of its classes.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

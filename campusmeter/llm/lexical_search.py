@@ -106,11 +106,11 @@ def _search_block(corpus: DataFrame, queries: DataFrame, k: int, scoring: Bm25)
     weights = scoring.weights(_holders(counted, len(vocabulary)), documents)
     repeats = _term_counts(words, vocabulary)
     weighted = repeats._replace(values=repeats.values * weights[repeats.axes]).heaviest_first()
-    shared = corpus.sparkSession.sparkContext.broadcast((weighted, block.drop_columns("text")))
+    shared = corpus.sparkSession.sparkContext.broadcast((*weighted, block.drop_columns("text")))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        query_vectors, names = shared.value
-        floors = np.ones(len(names), np.int64)
+        *columns, names = shared.value
+        query_vectors, floors = SparseVectors(*columns), np.ones(len(names), np.int64)
         for held in gathered(batches, _SEARCH_BYTES):
             held = held.sort_by("doc_id")
             axes, counts = Texts.of(held["axes"]), Texts.of(held["counts"])

@@ -120,14 +120,16 @@ def near_words(words: DataFrame, *, cell_words: int = 1 << 15, sample_size: int
     about ``cell_words``, as estimated from at most ``sample_size`` words; neither changes the result.
     """
     words = words.select("word", "n")
-    tops = words.sparkSession.sparkContext.broadcast(_fit_tops(words.select("word"), cell_words, sample_size))
+    fitted = _fit_tops(words.select("word"), cell_words, sample_size)
+    shared = words.sparkSession.sparkContext.broadcast([(size, top.cells, *top.tree) for size, top in fitted.items()])
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        tops = {length: _Top(KdTree(*tree), cells) for length, cells, *tree in shared.value}
         for batch in batches:
             lengths, counts = _letter_counts(batch["word"])
             for length in np.unique(lengths).tolist():
                 rows = np.flatnonzero(lengths == length)
-                for row, cell, visitor in _seats(tops.value, length, counts[rows], batch["lot"].to_numpy()[rows]):
+                for row, cell, visitor in _seats(tops, length, counts[rows], batch["lot"].to_numpy()[rows]):
                     seated = {name: batch[name].take(rows[row]) for name in ("word", "n")}
                     yield {**seated, "cell": cell, "visitor": np.full(len(cell), visitor)}
 

@@ -144,7 +144,7 @@ def nearest_neighbours(
     spark = queries.sparkSession
     even_share = math.ceil(starts[-1] / spark.sparkContext.defaultParallelism)
     capacity = max(min(index.layout.cell_numbers // width, even_share), 1)
-    shared = spark.sparkContext.broadcast((index.graph, starts))
+    shared = spark.sparkContext.broadcast((tuple(index.graph), starts))
 
     def house(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         _, starts = shared.value
@@ -154,7 +154,7 @@ def nearest_neighbours(
             yield _seated(batch, row, filed, (starts[filed] + lots[row] % np.diff(starts)[filed]) // capacity)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        graph, starts = shared.value
+        graph, starts = CentroidGraph(*shared.value[0]), shared.value[1]
         for batch in batches:
             for near in graph.search(_as_queries(_matrix(batch["query"], width)), k + 1, probing.reach):
                 row, wanted, _ = near.take((near.distance <= probing.ratio) & (np.diff(starts)[near.centroid] > 0))
