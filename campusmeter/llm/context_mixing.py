@@ -1,8 +1,9 @@
 """A byte-level language model by logistic context mixing (Mahoney, "Adaptive weighing of context models", 2005).
 
 A byte is coded as eight bits. For each bit, several contexts of different lengths give exact
-counts of the zeros and ones that followed them. Their log-odds are mixed by a set of weights that a
-gate chooses, and an adaptive map then refines the result.
+counts of the zeros and ones that followed them. Where a text repeats its own words, a *match* also
+expects the bit that came next the last time. Two gates each choose a set of weights, whose sum
+mixes these opinions, and an adaptive map then refines the result.
 
 Everything about a byte depends only on its *event*: the byte and the context it may see, packed
 into 64 bits. So Spark can count events over the whole corpus, and each distinct one is worked out once.
@@ -16,10 +17,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campusmeter.llm.arrays import GOLDEN, offsets_of, owners, owners_at, row_sums, scramble
+from campusmeter.llm.arrays import GOLDEN, offsets_of, owners, owners_at, ranges, row_sums, scramble
 from campusmeter.llm.texts import Words
 
 # An event's lowest byte is the one to code, and the next six are its history. Beyond the first few,
@@ -27,6 +29,12 @@ from campusmeter.llm.texts import Words
 _HISTORY = 6
 _ACROSS_WORDS = 3
 
+# A word that follows the same bytes as an earlier word of its text, this many, is expected to be that word.
+# While it is, the two oldest bytes of history give way to a mark, which is no UTF-8, and the expected byte.
+_MATCH_BYTES = 16
+_MATCH_MARK = 0xFF
+_MATCH_LOG_ODDS = 4
+
 # Each predictor's bytes of history, and whether it sees the alphabet.
 _PREDICTORS = ((1, False), (2, True), (3, True), (4, True), (6, False))
 
@@ -36,16 +44,17 @@ _CONTEXT_MASKS = np.array([256 ** (order + 1) - 256 | 255 * sees << 56 for order
 # Events that agree in these four bytes of history go to one share, so that the longer contexts are sent only once.
 _SHARE_MASK = 0xFFFFFFFF00
 
-# The gate is the bit's number and how often each of the last two contexts was seen, in these steps.
+# The steps in which a gate sees how often a context occurred, and the most sets of weights that a gate chooses from.
 _EVIDENCE_STEPS = (1, 2, 4, 16, 128)
-_GATES = 8 * (len(_EVIDENCE_STEPS) + 1) ** 2
+_CHOICES = 8 + 8 * (len(_EVIDENCE_STEPS) + 1) ** 2
 
 # Log-odds stay within this distance of 0. The refining map has a knot at every whole number between.
 _MAX_LOG_ODDS = 12
 _KNOTS = 2 * _MAX_LOG_ODDS + 2
 
 _PRIOR_COUNT = np.float32(0.2)
-_LEARNING_RATE = 0.06
+_WEIGHT_RATE = 0.03
+_REFINEMENT_RATE = 0.06
 _EVENTS_PER_STEP = 256
 _EVENTS_PER_SHARE = 1 << 17
 _EVENTS_AT_ONCE = 4096
@@ -60,9 +69,9 @@ class Mixer(NamedTuple):
 
     @classmethod
     def untrained(cls) -> Mixer:
-        """With equal weights for the predictors, no bias and no refinement."""
-        weights = np.zeros((_GATES, len(_PREDICTORS) + 1), np.float32)
-        weights[:, :-1] = 1 / len(_PREDICTORS)
+        """With equal weights for the predictors, none for the bias and the match, and no refinement."""
+        weights = np.zeros((2 * _CHOICES, len(_PREDICTORS) + 2), np.float32)
+        weights[:_CHOICES, :-2] = 1 / len(_PREDICTORS)
         return cls(weights, np.zeros(256 * _KNOTS, np.float32))
 
 
@@ -99,7 +108,39 @@ def events_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
     masks = np.array([2 ** (8 * (count + 1)) - 1 for count in range(8)], np.uint64)
     events = np.ndarray(size, ">u8", stream, strides=1) & masks[seen]
     events.view(np.uint8)[7::8] = _alphabets(stream, ends)[6:-1]
-    return np.delete(events, padding - 7), offsets_of(coded)
+    events, offsets = np.delete(events, padding - 7), offsets_of(coded)
+
+    fields, tokens = events.view(np.uint8).reshape(-1, 8), offsets_of(np.insert(lengths, words.offsets[1:], 1))
+    matched, expected = _matches(fields[:, 0], tokens, offsets)
+    fields[matched, 6], fields[matched, 5] = _MATCH_MARK, expected
+    return events, offsets
+
+
+def _matches(coded: np.ndarray, tokens: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places at which a match expects a byte, and those bytes, given the offsets of tokens and of texts.
+
+    Only what comes before a place in its own text decides, so the next byte's probabilities still add up to one.
+    """
+    stream = np.append(coded, np.zeros(8, np.uint8))
+    text = owners(np.searchsorted(tokens, texts))
+    token = np.flatnonzero(tokens[:-1] - texts[text] >= _MATCH_BYTES)
+    starts, eights = tokens[token], np.ndarray(len(coded), np.uint64, stream, strides=1)
+    keys = text[token].view(np.uint64)
+    for back in range(8, _MATCH_BYTES + 1, 8):
+        keys = scramble(keys) + eights[starts - back]
+
+    # Few keys recur, and only those need a stable sort.
+    ordered = np.sort(keys)
+    recurring = np.flatnonzero(pc.is_in(keys, pa.array(ordered[1:][ordered[1:] == ordered[:-1]])))
+    recurring = recurring[np.argsort(keys[recurring], kind="stable")]
+    again = np.flatnonzero(keys[recurring[1:]] == keys[recurring[:-1]])
+    earlier, later = recurring[again], recurring[again + 1]
+
+    lengths = tokens[token[later] + 1] - starts[later]
+    places, expected = ranges(starts[later], lengths), stream[ranges(starts[earlier], lengths)]
+    misses = offsets_of(stream[places] != expected)
+    holding = misses[:-1] == np.repeat(misses[offsets_of(lengths)[:-1]], lengths)
+    return places[holding], expected[holding]
 
 
 def _alphabets(stream: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -244,14 +285,14 @@ def _predict(model: Mixer, events: np.ndarray, counts: np.ndarray, *, unseen: bo
     zeros, ones = np.moveaxis(counts.reshape(-1, len(_PREDICTORS), 2), -1, 0)
     if unseen:
         zeros, ones = zeros - ~bits[:, None], ones - bits[:, None]
-    inputs = np.ones((len(bits), len(_PREDICTORS) + 1), np.float32)
-    inputs[:, :-1] = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT))
+    inputs = np.zeros((len(bits), len(_PREDICTORS) + 2), np.float32)
+    inputs[:, :-2], inputs[:, -2] = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)), 1
+    matched, expected = _expected_bits(events)
+    inputs[matched, -1] = np.where(expected, _MATCH_LOG_ODDS, -_MATCH_LOG_ODDS)
 
-    gates = np.arange(len(bits)) % 8
-    for predictor in (-1, -2):
-        evidence = zeros[:, predictor] + ones[:, predictor]
-        gates = gates * (len(_EVIDENCE_STEPS) + 1) + sum((evidence >= step).view(np.uint8) for step in _EVIDENCE_STEPS)
-    mixed = np.einsum("ij,ij->i", inputs, model.weights.take(gates, axis=0)).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
+    gates = _gates(events, zeros, ones, matched)
+    weights = model.weights.take(gates, axis=0).sum(axis=0)
+    mixed = np.einsum("ij,ij->i", inputs, weights).clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS)
 
     below = np.floor(mixed)
     knots, beyond = partial * _KNOTS + below.astype(np.int64) + _MAX_LOG_ODDS, mixed - below
@@ -259,24 +300,75 @@ def _predict(model: Mixer, events: np.ndarray, counts: np.ndarray, *, unseen: bo
     return _Prediction(bits, inputs, gates, mixed, knots, beyond, refined)
 
 
+def _gates(events: np.ndarray, zeros: np.ndarray, ones: np.ndarray, matched: np.ndarray) -> np.ndarray:
+    """The two sets of weights for each bit. For a bit that a match expects, its number alone chooses both.
+
+    The first gate sees the bit's number and how often each of the two longest contexts occurred. The second
+    sees how many predictors know anything, how many have met both values, and how far the word has got.
+    """
+    known, torn = np.zeros((2, len(zeros)), np.uint8)
+    for own_zeros, own_ones in zip((zeros > 0).T, (ones > 0).T):
+        known += own_zeros | own_ones
+        torn += own_zeros & own_ones
+    in_word, letters = np.ones(len(events), bool), np.zeros(len(events), np.int64)
+    for back in range(1, _HISTORY + 1):
+        byte = events.view(np.int64) >> 8 * back & 255
+        in_word &= (byte != ord(" ")) & (byte != ord("\n"))
+        letters += in_word
+    by_agreement = (np.repeat(letters, 8) * (len(_PREDICTORS) + 1) + known) * (len(_PREDICTORS) + 1) + torn
+
+    by_evidence = np.arange(len(zeros)) & 7
+    for predictor in (-1, -2):
+        evidence = zeros[:, predictor] + ones[:, predictor]
+        steps = sum((evidence >= step).view(np.uint8) for step in _EVIDENCE_STEPS)
+        by_evidence = by_evidence * (len(_EVIDENCE_STEPS) + 1) + steps
+    gates = 8 + np.stack([by_evidence, by_agreement])
+    gates[:, matched] = matched & 7
+    gates[1] += _CHOICES
+    return gates
+
+
+def _expected_bits(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the bits that a match expects, and its bits. It falls silent once it has been wrong."""
+    matched = np.flatnonzero(events.view(np.int64) >> 48 & 255 == _MATCH_MARK)
+    own, shifts = events.view(np.int64)[matched, None], np.arange(7, -1, -1)
+    so_far, expected = (own & 255) >> shifts, (own >> 40 & 255) >> shifts
+    holding = so_far >> 1 == expected >> 1
+    return (8 * matched[:, None] + np.arange(8))[holding], expected[holding] & 1
+
+
 def _learn_online(counts: np.ndarray, events: np.ndarray, occurrences: np.ndarray) -> Mixer:
-    """One pass of gradient descent on the coding cost, with a step size that adapts to each parameter."""
+    """One pass of gradient descent on the coding cost, with a step size that adapts to each parameter.
+
+    An event of more than the mean count comes several times with a part of it, so that none swamps its step.
+    """
     model = Mixer.untrained()
     weights, width = model.weights.ravel(), model.weights.shape[1]
-    weight_history, refinement_history = np.ones(len(weights)), np.ones(len(model.refinements))
-
-    def descend(parameters: np.ndarray, history: np.ndarray, places: np.ndarray, pulls: np.ndarray) -> None:
-        gradient = np.bincount(places.ravel(), pulls.ravel(), len(parameters))
-        history += gradient * gradient
-        parameters += _LEARNING_RATE * gradient / np.sqrt(history)
+    correct_weights = _descent(weights, _WEIGHT_RATE)
+    correct_refinements = _descent(model.refinements, _REFINEMENT_RATE)
 
-    order = np.argsort(scramble(events))
+    turns = np.ceil(occurrences / occurrences.mean()).astype(np.int64)
+    drawn = scramble(ranges(scramble(events).view(np.int64), turns).view(np.uint64))
+    order, each_turn = owners(offsets_of(turns))[np.argsort(drawn)], occurrences / turns
     for start in range(0, len(order), _EVENTS_PER_STEP):
         step = order[start : start + _EVENTS_PER_STEP]
-        made, times = _predict(model, events[step], counts[step], unseen=True), np.repeat(occurrences[step], 8)
+        made, times = _predict(model, events[step], counts[step], unseen=True), np.repeat(each_turn[step], 8)
         error = times * (made.bits - 1 / (1 + np.exp(-made.mixed)))
-        descend(weights, weight_history, made.gates[:, None] * width + np.arange(width), error[:, None] * made.inputs)
+        pulls = error * made.inputs.T
+        correct_weights(made.gates[:, None] * width + np.arange(width)[:, None], np.stack([pulls, pulls]))
         error = times * (made.bits - 1 / (1 + np.exp(-made.refined)))
         pulls = np.stack([error * (1 - made.beyond_knot), error * made.beyond_knot])
-        descend(model.refinements, refinement_history, np.stack([made.knots, made.knots + 1]), pulls)
+        correct_refinements(np.stack([made.knots, made.knots + 1]), pulls)
     return model
+
+
+def _descent(parameters: np.ndarray, rate: float) -> Callable[[np.ndarray, np.ndarray], None]:
+    """A function that moves the parameters by the pulls on some places, the less the more they were pulled before."""
+    history = np.ones(len(parameters))
+
+    def descend(places: np.ndarray, pulls: np.ndarray) -> None:
+        gradient = np.bincount(places.ravel(), pulls.ravel(), len(parameters))
+        history[:] += gradient * gradient
+        parameters[:] += rate * gradient / np.sqrt(history)
+
+    return descend

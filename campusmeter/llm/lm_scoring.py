@@ -80,7 +80,8 @@ def score_documents(
     """For every row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``bits_per_byte``.
 
     ``score`` is the mixer's log10 probability of the text's tokens, coded as bytes with one separator
-    each, and ``bits_per_byte`` the same per coded byte: the lower, the more like the training texts.
+    each, and ``bits_per_byte`` the same per coded byte: the lower, the more like the training texts,
+    or like the text's own earlier passages.
     ``base_score`` is the log10 probability under add-one smoothed token counts, with one more count
     for the unknown token, and ``n_known`` counts the tokens seen in training.
 

@@ -1,8 +1,9 @@
 """Scoring: the baseline against counting by hand, and the mixer on held-out text."""
 
+import re
 from collections import Counter
 from dataclasses import replace
-from math import exp, floor, log, log2, log10
+from math import ceil, exp, floor, log, log2, log10
 from random import Random
 from zlib import crc32
 
@@ -15,7 +16,7 @@ from campusmeter.llm.context_mixing import Mixer, _learn_online, event_bits, eve
 from campusmeter.llm.lm_scoring import score_documents, train_language_model
 from campusmeter.llm.queries import language_model_scores
 from campusmeter.llm.texts import NON_BLANK, Texts, Words
-from tests.llm.corpus import documents, in_order, lower, odd_documents, sample_documents, words_of
+from tests.llm.corpus import documents, in_order, lower, odd_documents, prose, sample_documents, words_of
 from tests.support import frame, rows_of, sample_source
 
 BASE = ("doc_id", "n_tokens", "n_known", "base_score")
@@ -83,6 +84,34 @@ def test_the_alphabet_follows_the_highest_character_already_coded_in_the_same_te
     assert (events("aéüé", "b") >> np.uint64(56)).tolist() == [0, 0, 0, e_acute, e_acute, *[u_umlaut] * 4, 0, 0, 0]
 
 
+def test_a_match_expects_the_word_that_last_followed_the_same_sixteen_bytes_of_the_same_text():
+    # The texts are made up from few words, so that they often repeat themselves and each other.
+    chance = Random(4)
+    texts = [" ".join(chance.choices(["alpha", "alphabet", "alé", "b"], k=size)) for size in (3000, 0, 3, 40, 3000)]
+    texts += ["x " * 30, texts[0]]
+
+    def by_hand(text: str) -> list[int | None]:
+        coded = "".join(f"{word} " for word in words_of(text)).encode() + b"\n"
+        expected, last = [None] * len(coded), {}
+        for start, end in (token.span() for token in re.finditer(rb"[^ ]+ ?", coded) if token.start() >= 16):
+            earlier = last.get(coded[start - 16 : start])
+            for place in range(start, end):
+                if earlier and coded.startswith(coded[start:place], earlier):
+                    expected[place] = coded[earlier + place - start]
+            last[coded[start - 16 : start]] = start
+        return expected
+
+    spelt = [event.to_bytes(8, "big") for event in events(*texts).tolist()]
+    found = [event[2] if event[1] == 0xFF else None for event in spelt]
+    assert found == [byte for text in texts for byte in by_hand(text)] and 0 < found.count(None) < len(found) / 2
+
+
+def test_a_text_that_repeats_itself_pays_little_for_the_repeat(spark, model):
+    text = prose("said twice", 200)
+    once, twice = (bits_of(spark, model, events(own)).sum() for own in (text, f"{text} {text}"))
+    assert once < twice < 1.2 * once
+
+
 @pytest.mark.parametrize("common_events", [0, 1000, 1 << 21])
 def test_every_context_has_counts_of_its_own_however_few_events_are_broadcast(spark, model, training, common_events):
     # The last text is made up, so that training has seen almost none of its contexts.
@@ -112,38 +141,48 @@ def test_unseen_contexts_borrow_no_counts(spark, model):
 
 
 def test_the_next_bytes_probabilities_add_up_to_one(spark, model):
-    histories = events(sample_documents()[0][1])[:40] >> np.uint64(8) << np.uint64(8)
+    plain, matched = events(sample_documents()[0][1])[:40], events("over and " * 9)[-10:]
+    histories = np.append(plain, matched) >> np.uint64(8) << np.uint64(8)
     for bits in bits_of(spark, model, histories[:, None] + np.arange(256, dtype=np.uint64)):
         assert np.exp2(-bits.astype(float)).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_learning_follows_the_gradient_bit_by_bit(monkeypatch):
     monkeypatch.setattr("campusmeter.llm.context_mixing._EVENTS_PER_STEP", 16)
-    coded, times = np.unique(events(sample_documents()[0][1][:400]), return_counts=True)
+    text = sample_documents()[0][1]
+    coded, times = np.unique(events(f"{text[:400]} {text[:90]} {text[200:290]}"), return_counts=True)
     counts = Counter()
     for event, repeats in zip(coded.tolist(), times.tolist()):
         counts.update({(context, bit): repeats for bit, contexts in bit_contexts(event) for context in contexts})
 
     change, history = Counter(), Counter()
-    order = np.argsort(scramble(coded))
+    turns = np.array([ceil(repeats / times.mean()) for repeats in times])
+    which, turn = np.array([(number, turn) for number, own in enumerate(turns) for turn in range(own)]).T
+    order = which[np.argsort(scramble(scramble(coded[which]) + turn.astype(np.uint64)))]
     for step in np.split(order, range(16, len(order), 16)):
         pulls = Counter()
-        for event, repeats in zip(coded[step].tolist(), times[step].tolist()):
+        for event, repeats in zip(coded[step].tolist(), (times / turns)[step].tolist()):
+            spelt = event.to_bytes(8, "big")
+            letters, match = len(re.split(rb"[ \n]", spelt[1:7])[-1]), f"{spelt[2]:08b}"
             for place, (bit, contexts) in enumerate(bit_contexts(event)):
                 others = [[counts[context, value] - (value == bit) for value in "01"] for context in contexts]
-                inputs = [*(log((ones + 0.2) / (zeros + 0.2)) for zeros, ones in others), 1]
+                inputs = [*(log((ones + 0.2) / (zeros + 0.2)) for zeros, ones in others), 1, 0]
                 longest, second = (sum(sum(seen) >= least for least in (1, 2, 4, 16, 128)) for seen in others[:-3:-1])
-                weights = [((place * 6 + longest) * 6 + second, number) for number in range(6)]
-                mixed = sum(inputs[:5]) / 5 + sum(change[weight] * value for weight, value in zip(weights, inputs))
+                known, torn = sum(map(any, others)), sum(map(all, others))
+                gates = 8 + (place * 6 + longest) * 6 + second, 304 + (letters * 6 + known) * 6 + torn
+                if spelt[1] == 0xFF and match.startswith(contexts[0][1]):
+                    gates, inputs[6] = (place, 296 + place), 4 if match[place] == "1" else -4
+                weights = {(gate, number): value for gate in gates for number, value in enumerate(inputs)}
+                mixed = sum(inputs[:5]) / 5 + sum(change[weight] * value for weight, value in weights.items())
                 below = int("1" + contexts[0][1], 2) * 26 + floor(mixed) + 12
                 knots = {below: 1 - mixed % 1, below + 1: mixed % 1}
                 refined = mixed + sum(change[knot] * share for knot, share in knots.items())
-                for log_odds, shares in ((mixed, dict(zip(weights, inputs))), (refined, knots)):
+                for log_odds, shares in ((mixed, weights), (refined, knots)):
                     error = repeats * (int(bit) - 1 / (1 + exp(-log_odds)))
                     pulls.update({name: error * share for name, share in shares.items()})
         for name, pull in pulls.items():
             history[name] += pull**2
-            change[name] += 0.06 * pull / (1 + history[name]) ** 0.5
+            change[name] += (0.03 if isinstance(name, tuple) else 0.06) * pull / (1 + history[name]) ** 0.5
 
     contexts = [context for event in coded.tolist() for _, own in bit_contexts(event) for context in own]
     seen = [counts[context, bit] for context in contexts for bit in "01"]
