@@ -12,7 +12,7 @@ The counts are a Spark table that grows with the corpus. A task is sent only the
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campusmeter.llm.arrays import GOLDEN, offsets_of, owners, owners_at, ranges, row_sums, scramble
+from campusmeter.llm.arrays import GOLDEN, changes, offsets_of, owners, owners_at, ranges, row_sums, scramble
+from campusmeter.llm.frames import Columns, gathered, lists, map_batches, parcels, unlisted
 from campusmeter.llm.texts import Words
 
 # An event's lowest byte is the one to code, and the next six are its history. Beyond the first few,
@@ -60,6 +61,9 @@ _EVENTS_PER_SHARE = 1 << 17
 _EVENTS_AT_ONCE = 4096
 _MEMO_BITS = 21
 
+# Texts ask for the bits of their events in blocks of about this many events.
+BLOCK_EVENTS = 1 << 19
+
 
 class Mixer(NamedTuple):
     """What turns the counts of a bit's contexts into its probability: gated weights and the refining map."""
@@ -190,17 +194,48 @@ def event_bits(events: DataFrame, contexts: DataFrame, model: Mixer) -> DataFram
     """Each ``event`` with the ``bits`` that the model needs for it. The events are read several times."""
 
     def code(share: pa.Table, counts: np.ndarray) -> pa.Table:
-        own, needed = share["event"].to_numpy().view(np.uint64), np.empty(len(share), np.float32)
-        for start in range(0, len(own), _EVENTS_AT_ONCE):
-            some = slice(start, start + _EVENTS_AT_ONCE)
-            made = _predict(model, own[some], counts[some])
-            nats = np.log1p(np.exp(np.where(made.bits, -made.refined, made.refined)))
-            needed[some] = nats.reshape(-1, 8).sum(axis=1) / np.log(2)
+        needed = _needed_bits(model, share["event"].to_numpy().view(np.uint64), counts)
         return pa.table({"event": share["event"], "bits": needed})
 
     return _map_shares(events.select("event"), contexts, code, "event long, bits float")
 
 
+def block_bits(texts: DataFrame, contexts: DataFrame, model: Mixer) -> DataFrame:
+    """Lists of ``events`` and their ``bits`` that cover, for each ``block``, all the ``events`` of its texts.
+
+    A block asks once for an event, however many of its texts have it, so no event is a hot key. The texts are
+    read several times.
+    """
+    (asked,) = texts.selectExpr("sum(size(events))").first()
+    shares = (asked or 0) // (2 * _EVENTS_PER_SHARE) + 1
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for rows in gathered(batches, 8 * BLOCK_EVENTS):
+            for block in pc.unique(rows["block"]).to_pylist():
+                events = _distinct(unlisted(rows["events"].filter(pc.equal(rows["block"], block))))
+                sent = parcels(scramble((events & _SHARE_MASK).view(np.uint64)) % np.uint64(shares), events=events)
+                yield {**sent, "block": np.full(len(sent["address"]), block)}
+
+    def list_contexts(share: pa.Table) -> pa.Table:
+        events = _distinct(unlisted(share["events"]))
+        masks = enumerate(_CONTEXT_MASKS.view(np.int64))
+        needed = np.concatenate([_distinct(events & mask) + number for number, mask in masks])
+        return pa.table({"share": pa.repeat(share["address"][0], len(needed)), "context": needed})
+
+    def answer(share: pa.Table, known: pa.Table) -> pa.Table:
+        events, number = np.unique(unlisted(share["events"]).view(np.uint64), return_inverse=True)
+        needed = _needed_bits(model, events, _bit_counts(events, known))[number]
+        bits = lists(needed, offsets_of(pc.list_value_length(share["events"]).to_numpy()))
+        _release_memory()
+        return pa.table({"block": share["block"], "events": share["events"], "bits": bits})
+
+    questions = map_batches(texts.select("block", "events"), ask, "address long, block long, events array<long>")
+    by_share = questions.groupBy("address")
+    fetched = by_share.applyInArrow(list_contexts, "share long, context long").join(contexts, "context")
+    together = by_share.cogroup(fetched.groupBy("share"))
+    return together.applyInArrow(answer, "block long, events array<long>, bits array<float>")
+
+
 class Coder:
     """Looks events up in a sorted table of their bits, remembering those it has met. An event not in it gets NaN."""
 
@@ -229,6 +264,16 @@ class Coder:
         return (events * GOLDEN >> np.uint64(64 - _MEMO_BITS)).view(np.int64)
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    return ordered[changes(ordered)]
+
+
+def _release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _contexts() -> Column:
     """A row for each predictor's ``context`` of the ``event``."""
     masks = enumerate(_CONTEXT_MASKS.view(np.int64).tolist())
@@ -245,8 +290,7 @@ def _map_shares(
 
     def work_and_release(share: pa.Table, known: pa.Table) -> pa.Table:
         result = work(share, _bit_counts(share["event"].to_numpy().view(np.uint64), known))
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+        _release_memory()
         return result
 
     together = dealt.groupBy("share").cogroup(fetched.toDF(*fetched.columns).groupBy("share"))
@@ -278,6 +322,16 @@ def _bit_counts(events: np.ndarray, contexts: pa.Table) -> np.ndarray:
     return counts
 
 
+def _needed_bits(model: Mixer, events: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    needed = np.empty(len(events), np.float32)
+    for start in range(0, len(events), _EVENTS_AT_ONCE):
+        some = slice(start, start + _EVENTS_AT_ONCE)
+        made = _predict(model, events[some], counts[some])
+        nats = np.log1p(np.exp(np.where(made.bits, -made.refined, made.refined)))
+        needed[some] = nats.reshape(-1, 8).sum(axis=1) / np.log(2)
+    return needed
+
+
 def _predict(model: Mixer, events: np.ndarray, counts: np.ndarray, *, unseen: bool = False) -> _Prediction:
     """The log-odds of a 1 for each bit. ``unseen`` takes the bit itself out of the counts, as if it were new."""
     so_far = ((events.view(np.int64) & 255 | 256)[:, None] >> np.arange(7, -1, -1)).ravel()

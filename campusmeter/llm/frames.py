@@ -99,6 +99,19 @@ def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
 
+def parcels(addresses: np.ndarray, **columns: np.ndarray | pa.Array) -> Columns:
+    """One row for each ``address``, with its values in lists. Spark moves these far faster than a row for each."""
+    order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
+    starts = np.flatnonzero(changes(addresses[order]))
+    listed = {name: lists(values.take(order), np.append(starts, len(order))) for name, values in columns.items()}
+    return {"address": addresses[order[starts]], **listed}
+
+
+def unlisted(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The numbers in a column of lists, one list after the other."""
+    return pc.list_flatten(column).to_numpy()
+
+
 def batch_builder(schema: str) -> Callable[[Columns], pa.RecordBatch]:
     """A function for tasks that turns named columns into a batch of this schema. Columns left out are null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))

@@ -14,8 +14,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campusmeter.llm.arrays import offsets_of, row_sums
-from campusmeter.llm.context_mixing import Coder, Mixer, count_contexts, event_bits, events_of, fit_mixer
-from campusmeter.llm.frames import SLAB_BYTES, Carried, Columns, declared, lists, map_batches, slabs
+from campusmeter.llm.context_mixing import (
+    BLOCK_EVENTS,
+    Coder,
+    Mixer,
+    block_bits,
+    count_contexts,
+    event_bits,
+    events_of,
+    fit_mixer,
+)
+from campusmeter.llm.frames import (
+    SLAB_BYTES,
+    Carried,
+    Columns,
+    declared,
+    lists,
+    map_batches,
+    map_cells,
+    slabs,
+    unlisted,
+)
 from campusmeter.llm.texts import NON_BLANK, Texts, Words, as_bytes, numbered
 from campusmeter.operators.joins import spread_join
 from campusmeter.sinks.scratch import materialise
@@ -28,7 +47,7 @@ _SCORED_BYTES = SLAB_BYTES // 4
 
 _PARTIAL_SCORES = (
     "n_words long, n_common long, log_counts double, rare array<binary>, "
-    "bits double, rare_events array<long>, n_bytes long"
+    "bits double, events array<long>, block long, n_bytes long"
 )
 
 
@@ -99,7 +118,7 @@ def score_documents(
     common_bits = context.broadcast(_common_bits(model, common_events))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        coder = Coder(*common_bits.value)
+        coder, left_open = Coder(*common_bits.value), 0
         known = dict(zip(as_bytes(common.value["word"]), common.value["count"].to_numpy().tolist()))
         for slab in slabs(batches, "text", _SCORED_BYTES):
             words = _words(slab)
@@ -109,8 +128,8 @@ def score_documents(
             n_rare = row_sums(rare, words.offsets)
             events, offsets = events_of(words)
             bits = coder.bits(events)
-            unlisted = np.flatnonzero(np.isnan(bits))
-            bits[unlisted] = 0
+            uncoded = np.flatnonzero(np.isnan(bits))
+            bits[uncoded] = 0
             yield {
                 "doc_id": slab["doc_id"],
                 "n_words": words.counts,
@@ -118,18 +137,19 @@ def score_documents(
                 "log_counts": row_sums(np.log10(counts + 1)[numbers], words.offsets, np.float64),
                 "rare": lists(vocabulary.take(numbers[rare]), offsets_of(n_rare)),
                 "bits": row_sums(bits, offsets, np.float64),
-                "rare_events": lists(events[unlisted].view(np.int64), np.searchsorted(unlisted, offsets)),
+                "events": lists(events[uncoded].view(np.int64), np.searchsorted(uncoded, offsets)),
+                "block": np.full(len(slab), left_open // BLOCK_EVENTS),
                 "n_bytes": np.diff(offsets),
             }
+            left_open += len(uncoded)
 
     texts = carried.pick(doc_id=doc_id, text=text)
     scored = map_batches(texts, score, f"{declared(texts, 'doc_id')}, {_PARTIAL_SCORES}")
-    partial = materialise(scored.withColumn("row", F.monotonically_increasing_id()))
+    block = F.expr("shiftleft(bigint(spark_partition_id()), 32) + block")
+    partial = materialise(scored.withColumns({"row": F.monotonically_increasing_id(), "block": block}))
     fetched = spread_join(partial.select("row", F.explode("rare").alias("word")), model.vocabulary, "word", "inner")
     rest = fetched.groupBy("row").agg(F.expr("count(*) AS n_rare"), F.expr("sum(log10(count + 1)) AS log_rare"))
-    rare_events = partial.select("row", F.explode("rare_events").alias("event"))
-    coded = materialise(event_bits(materialise(rare_events.select("event").distinct()), model.contexts, model.mixer))
-    rare_bits = spread_join(rare_events, coded, "event", "inner").groupBy("row").agg(F.expr("sum(bits) AS rare_bits"))
+    rare_bits = _rare_bits(partial.where("size(events) > 0").select("row", "block", "events"), model)
 
     all_bits = F.col("bits") + F.coalesce("rare_bits", F.lit(0.0))
     n_tokens = F.col("n_words") + 1
@@ -153,6 +173,22 @@ def _common_bits(model: LanguageModel, most: int) -> tuple[np.ndarray, np.ndarra
     return coded["event"].to_numpy(), coded["bits"].to_numpy()
 
 
+def _rare_bits(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """The ``rare_bits`` that the ``events`` of each ``row`` need. They are added up where its ``block`` is answered."""
+
+    def add_up(answers: pa.Table, visitors: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        events, first = np.unique(unlisted(answers["events"]), return_index=True)
+        bits = unlisted(answers["bits"])[first]
+        for rows in visitors:
+            asked, number = np.unique(unlisted(rows["events"]), return_inverse=True)
+            needed, sizes = bits[np.searchsorted(events, asked)][number], pc.list_value_length(rows["events"])
+            yield {"row": rows["row"], "rare_bits": row_sums(needed, offsets_of(sizes.to_numpy()), np.float64)}
+
+    answers = block_bits(texts, model.contexts, model.mixer).withColumn("visitor", F.lit(False))
+    together = answers.unionByName(texts.withColumn("visitor", F.lit(True)), allowMissingColumns=True)
+    return map_cells(together.withColumnRenamed("block", "cell"), add_up, "row long, rare_bits double")
+
+
 def _words(slab: pa.RecordBatch) -> Words:
     return Words.of(Texts.of(slab["text"]).lower(), NON_BLANK)
 

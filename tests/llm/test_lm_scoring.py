@@ -133,6 +133,18 @@ def test_every_context_has_counts_of_its_own_however_few_events_are_broadcast(sp
     assert [row[1:] for row in rows_of(scores, "doc_id", "bits_per_byte")] == expected
 
 
+def test_scores_do_not_depend_on_blocks_and_shares(spark, model, monkeypatch):
+    monkeypatch.setattr("campusmeter.llm.lm_scoring._SCORED_BYTES", 2000)
+    monkeypatch.setattr("campusmeter.llm.lm_scoring.BLOCK_EVENTS", 3000)
+    monkeypatch.setattr("campusmeter.llm.context_mixing._EVENTS_PER_SHARE", 3000)
+    # A third of the rows are one made-up text, which training has not seen.
+    texts = [text for _, text in sample_documents()[160:]] + [prose("hot", 50)] * 20
+    bits = np.split(bits_of(spark, model, events(*texts)), np.cumsum([len(events(text)) for text in texts])[:-1])
+    scores = score_documents(documents(spark, list(enumerate(texts))), model, common_events=1000)
+    expected = [(doc_id, pytest.approx(own.mean(dtype=float))) for doc_id, own in enumerate(bits)]
+    assert rows_of(scores, "doc_id", "bits_per_byte") == expected
+
+
 def test_unseen_contexts_borrow_no_counts(spark, model):
     # Made-up texts that differ only in the order of three characters, none of which training has seen.
     texts = [f"\1\1\1\1\1\1{middle}\1" for middle in ("\2\3\4", "\4\3\2", "\3\2\4")]
