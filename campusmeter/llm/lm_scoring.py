@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import repeat
@@ -10,10 +11,11 @@ from math import log10
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campusmeter.llm.arrays import offsets_of, row_sums
+from campusmeter.llm.arrays import changes, offsets_of, row_sums, scramble
 from campusmeter.llm.context_mixing import (
     BLOCK_EVENTS,
     Coder,
@@ -32,6 +34,7 @@ from campusmeter.llm.frames import (
     lists,
     map_batches,
     map_cells,
+    parcels,
     slabs,
     unlisted,
 )
@@ -39,12 +42,16 @@ from campusmeter.llm.texts import NON_BLANK, Texts, Words, as_bytes, numbered
 from campusmeter.operators.joins import spread_join
 from campusmeter.sinks.scratch import materialise
 
-# A task sums its counts until this many rows have gathered, and then hands them on.
-_PENDING_ROWS = 1 << 20
+# A task sums its counts whenever this many have gathered, and hands them on if over half are distinct.
+_PENDING_COUNTS = 1 << 21
 
 # Scoring keeps several 64-bit values for every byte, so it takes less text at a time than other work does.
 _SCORED_BYTES = SLAB_BYTES // 4
 
+# Whether they are of a word or of an event, some values, and their counts.
+_Counts = tuple[str, pa.Array, np.ndarray]
+
+_PARCELS = "address long, word array<binary>, event array<long>, count array<long>"
 _PARTIAL_SCORES = (
     "n_words long, n_common long, log_counts double, rare array<binary>, "
     "bits double, events array<long>, block long, n_bytes long"
@@ -76,14 +83,15 @@ def train_language_model(docs: DataFrame, *, text: str = "text") -> LanguageMode
     """
     carried = Carried(docs)
     texts = carried.rows.selectExpr(f"{carried[text]} AS text")
-    tallies = map_batches(texts, _tally, "word binary, event long, count long")
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sent = map_batches(texts, lambda batches: _send_counts(batches, tasks), _PARCELS).repartition(tasks, "address")
+    tallies = map_batches(sent, _receive_counts, "word binary, event long, count long")
     counts = materialise(tallies.groupBy("word", "event").agg(F.sum("count").alias("count")))
-    # The row with neither a word nor an event counts the end tokens.
     tokens = counts.where("event IS NULL")
-    totals = tokens.selectExpr("sum(if(word IS NULL, count, 0))", "sum(count)", "count(*)").first()
+    totals = tokens.selectExpr("sum(if(length(word) = 0, count, 0))", "sum(count)", "count(*)").first()
     events = counts.where("event IS NOT NULL").select("event", "count")
     contexts = materialise(count_contexts(events))
-    vocabulary = tokens.where("word IS NOT NULL").select("word", "count")
+    vocabulary = tokens.where("length(word) > 0").select("word", "count")
     return LanguageModel(fit_mixer(events, contexts), contexts, events, vocabulary, *(total or 0 for total in totals))
 
 
@@ -193,20 +201,62 @@ def _words(slab: pa.RecordBatch) -> Words:
     return Words.of(Texts.of(slab["text"]).lower(), NON_BLANK)
 
 
-def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-    """Counts of words, of events and of documents, summed over many slabs before they are shuffled."""
-    pending: dict[str, list[pa.StructArray]] = {"word": [], "event": []}
-
-    def summed(name: str) -> Columns:
-        gathered = pa.Table.from_struct_array(pa.chunked_array(pending[name]))
-        pending[name] = []
-        totals = gathered.group_by("values", use_threads=False).aggregate([("counts", "sum")])
-        return {name: totals["values"], "count": totals["counts_sum"]}
+def _send_counts(batches: Iterable[pa.RecordBatch], tasks: int) -> Iterator[Columns]:
+    """The counts of a task's words and events, in parcels for the tasks that add them up. The end token is empty."""
 
-    for slab in slabs(batches, "text"):
-        words = _words(slab)
-        yield {"count": [len(slab)]}
-        pending["word"].append(pc.value_counts(words.spellings.arrow().cast(pa.binary())))
-        pending["event"].append(pc.value_counts(pa.array(events_of(words)[0].view(np.int64))))
-        yield from [summed(name) for name in pending if sum(map(len, pending[name])) >= _PENDING_ROWS]
-    yield from [summed(name) for name in pending if pending[name]]
+    def counted() -> Iterator[_Counts]:
+        for slab in slabs(batches, "text"):
+            words = _words(slab)
+            numbers, vocabulary = numbered(words.spellings)
+            events, counts = np.unique(events_of(words)[0].view(np.int64), return_counts=True)
+            yield "word", pa.array([b""]), np.array([len(slab)])
+            yield "word", vocabulary.cast(pa.binary()), np.bincount(numbers)
+            yield "event", pa.array(events), counts
+
+    for kind, values, counts in _summed(counted()):
+        if kind == "word":
+            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(values)), np.uint64, len(values))
+        else:
+            hashes = scramble(values.to_numpy().view(np.uint64))
+        # Addresses are hashed to tasks, so it takes several for each to load them evenly.
+        yield parcels(hashes % np.uint64(8 * tasks), **{kind: values, "count": counts})
+
+
+def _receive_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+    def received() -> Iterator[_Counts]:
+        for batch in batches:
+            for kind in ("word", "event"):
+                own = batch.filter(batch[kind].is_valid())
+                yield kind, own[kind].flatten(), unlisted(own["count"])
+
+    return ({kind: values, "count": counts} for kind, values, counts in _summed(received()))
+
+
+def _summed(pieces: Iterable[_Counts]) -> Iterator[_Counts]:
+    """The same counts in fewer pieces, with those of equal values added up as far as bounded memory allows."""
+    pending, held = defaultdict(list), Counter()
+    for piece in pieces:
+        kind, values, _ = piece
+        pending[kind].append(piece)
+        held[kind] += len(values)
+        if held[kind] >= _PENDING_COUNTS:
+            pending[kind] = [_merged(pending[kind])]
+            held[kind] = len(pending[kind][0][1])
+            if 2 * held[kind] > _PENDING_COUNTS:
+                held[kind] = 0
+                yield from pending.pop(kind)
+    yield from map(_merged, pending.values())
+
+
+def _merged(pieces: list[_Counts]) -> _Counts:
+    (kind, *_), values, counts = zip(*pieces)
+    values, counts = pa.concat_arrays(values), np.concatenate(counts)
+    if kind == "word":
+        encoded = values.dictionary_encode()
+        totals = np.zeros(len(encoded.dictionary), np.int64)
+        np.add.at(totals, encoded.indices.to_numpy(), counts)
+        return kind, encoded.dictionary, totals
+    # Events come in sorted runs, which a stable sort only has to merge.
+    order = np.argsort(values.to_numpy(), kind="stable")
+    starts = np.flatnonzero(changes(values.to_numpy()[order]))
+    return kind, values.take(order[starts]), np.add.reduceat(counts[order], starts)

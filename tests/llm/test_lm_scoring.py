@@ -72,6 +72,16 @@ def test_rare_and_common_words_both_count_in_odd_rows(spark, model, training):
     assert all(-np.inf < score < 0 for (score,) in rows_of(scores, "score"))
 
 
+def test_counts_stay_exact_when_tasks_hand_them_on_early(spark, training, monkeypatch):
+    monkeypatch.setattr("campusmeter.llm.lm_scoring._PENDING_COUNTS", 500)
+    rows = training[-40:]
+    model = train_language_model(documents(spark, rows))
+    assert dict(model.events.collect()) == Counter(events(*(text for _, text in rows)).view(np.int64).tolist())
+    words = Counter(word.encode() for _, text in rows for word in tokens(text)[:-1])
+    assert {bytes(word): count for word, count in model.vocabulary.collect()} == words
+    assert (model.documents, model.tokens, model.distinct_tokens) == (40, words.total() + 40, len(words) + 1)
+
+
 def test_an_event_is_a_byte_with_the_history_it_may_see():
     spelt = [int(event).to_bytes(8, "big").lstrip(b"\0") for event in events("Abcdefghi\t jk", "", "l")]
     assert spelt[:5] == [b"\n\n\na", b"\n\nab", b"\nabc", b"\nabcd", b"\nabcde"]
