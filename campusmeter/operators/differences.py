@@ -19,6 +19,8 @@ Selection = Callable[[DataFrame], DataFrame]
 # A hash is summed in pieces of this many bits, which cannot overflow in two million million rows.
 _PIECE_BITS = 22
 _DIGEST = ["row_count", "sum0", "sum1", "sum2"]
+# A task sorts this many rows of each of two tables without spilling.
+_ROWS_PER_TASK = 500_000
 
 
 def digests(rows: DataFrame, group: Column) -> DataFrame:
@@ -34,6 +36,7 @@ class Original:
 
     There are ``buckets`` of them at first. While those that differ still hold more than ``leaf_rows``
     on average, they alone are divided further, so a few changes cost little in a table of any size.
+    If all of them differ, picking rows by finer buckets would take a shuffle of its own, so none is picked out.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], buckets: int = 1 << 14, leaf_rows: int = 256):
@@ -42,19 +45,32 @@ class Original:
         self._digests = materialise(digests(rows, self._bucket(buckets)))
 
     def suspects(self, read_copy: Callable[[Selection], DataFrame]) -> Selection | None:
-        """Selects the buckets in which a copy differs; None if it is equal. ``read_copy`` applies a selection."""
+        """Selects the buckets in which a copy differs: None if it is equal, ``every_row`` if all do.
+
+        ``read_copy`` applies a selection.
+        """
         buckets, expected, selection = self._buckets, self._digests, every_row
         while True:
             differing = materialise(_differing(expected, digests(read_copy(selection), self._bucket(buckets))))
             count, rows = differing.selectExpr("count(*)", "sum(row_count)").first()
             if not count:
                 return None
+            if count == buckets:
+                return every_row
             selection = _in_groups(differing, self._bucket(buckets))
             if rows <= count * self._leaf_rows or buckets * self._buckets >= 1 << 63:
                 return selection
             buckets *= self._buckets
             expected = digests(selection(self.rows), self._bucket(buckets))
 
+    def paired_with(self, copy: DataFrame) -> DataFrame:
+        """The ``row_pairs`` of the whole table and a copy, in as many tasks as the table's size needs."""
+        (rows,) = self._digests.selectExpr("coalesce(sum(row_count), 0)").first()
+        sides, tasks = [self.rows, copy], rows // _ROWS_PER_TASK
+        if tasks > int(copy.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+            sides = [side.repartition(tasks, *self._keys) for side in sides]
+        return row_pairs(*sides, self._keys)
+
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(*self._keys), F.lit(buckets))
 
@@ -78,15 +94,37 @@ def _in_groups(groups: DataFrame, group: Column) -> Selection:
 
 def row_changes(source: DataFrame, copy: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key whose rows differ, with the ``action`` that mends the copy and the ``old`` and ``new`` values."""
+    return changed_pairs(row_pairs(source, copy, keys), keys)
+
+
+def row_pairs(source: DataFrame, copy: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key with its ``new`` values in the source and its ``old`` ones in the copy; null where a side lacks it."""
+    new, old = _sides(source, copy, keys)
+    return new.join(old, list(keys), "full")
+
+
+def _sides(source: DataFrame, copy: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
     values = [name for name in source.columns if name not in keys]
-    new, old = (side.select(*keys, F.struct(*values).alias(name)) for side, name in ((source, "new"), (copy, "old")))
+    return [side.select(*keys, F.struct(*values).alias(name)) for side, name in ((source, "new"), (copy, "old"))]
+
+
+def changed_pairs(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``row_pairs`` as ``row_changes``."""
+    values = pairs.schema["new"].dataType.names
     differing = (F.when(~F.col("old")[name].eqNullSafe(F.col("new")[name]), name) for name in sorted(values))
     action = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "removed").otherwise("updated")
     changed_columns = F.when(action == "updated", F.concat_ws(",", *differing))
-    unequal = new.join(old, list(keys), "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    unequal = pairs.where(~F.col("old").eqNullSafe(F.col("new")))
     return unequal.select(*keys, action.alias("action"), changed_columns.alias("changed_columns"), "old", "new")
 
 
+def kept_and_changed(pairs: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """``row_pairs``, computed once, as the copy's rows that stay as they are and the ``row_changes`` of the rest."""
+    equal = F.col("old").eqNullSafe(F.col("new"))
+    judged = materialise(pairs.withColumns({"_kept": equal, "new": F.when(~equal, F.col("new"))}), compression="zstd")
+    return judged.where("_kept").select(*keys, "old.*"), changed_pairs(judged.where("NOT _kept"), keys)
+
+
 def arrivals_and_removals(changes: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """``row_changes`` as the rows to write and the keys to remove."""
     return changes.where("new IS NOT NULL").select(*keys, "new.*"), changes.where("new IS NULL").select(*keys)

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from campusmeter.functions.numbers import total
 from campusmeter.operators.calendars import Calendar
-from campusmeter.operators.differences import Original, arrivals_and_removals, row_changes
+from campusmeter.operators.differences import (
+    Original,
+    Selection,
+    arrivals_and_removals,
+    every_row,
+    kept_and_changed,
+    row_changes,
+)
 from campusmeter.operators.lifetimes import TOUCHES_DAY_BY_END_TIME, alive_spans
 from campusmeter.operators.shaping import union_all
 from campusmeter.operators.sweep import levels, span_changes
@@ -16,7 +23,7 @@ from campusmeter.plans.operations.landing import IncompleteCopy
 from campusmeter.settings import DEFAULTS, Settings
 from campusmeter.sinks.scratch import materialise
 from campusmeter.sinks.store import Store
-from campusmeter.sinks.tables import Draft
+from campusmeter.sinks.tables import Draft, StoredTable
 from campusmeter.sources.schemas import REPLICA
 from campusmeter.sources.tables import read_table
 
@@ -65,18 +72,19 @@ def replica_sync(spark: SparkSession, source: str, *, store: str | None = None)
     """Merge every inserted, changed and purged machine into the store's copy of the replica, and log the changes.
 
     The first run starts from the source's replica. The two are compared by the digests of buckets of
-    machines; only the rows of differing buckets are joined, and only the changed ones are written. The
+    machines; only the rows of differing buckets are joined, and only the changed ones are written. If
+    every bucket differs, one join gives both the changes and the rows to keep beside them. The
     merged copy is published once it has been read back and all its digests match; otherwise
     ``IncompleteCopy`` is raised. Returns this run's changes with each machine's new values, or for a
     removed one its last.
     """
     machines, results = Original(read_table(spark, source, "instances"), _KEY), Store(spark, store)
-    table = results.table(REPLICA)
+    # Unlike the default codec, this one also shrinks text that never repeats, such as ids.
+    table = results.table(REPLICA, compression="zstd")
     if not table.version:
         table.replace(read_table(spark, source, REPLICA))
     if suspects := machines.suspects(table.read):
-        changes = materialise(row_changes(suspects(machines.rows), table.read(suspects), _KEY))
-        merged = table.patch(_KEY, *arrivals_and_removals(changes, _KEY))
+        changes, merged = _merge(machines, table, suspects)
         _verify(machines, merged)
         results.log_changes(CHANGE_LOG, changes, table)
         merged.publish()
@@ -89,6 +97,17 @@ def replica_sync(spark: SparkSession, source: str, *, store: str | None = None)
     return latest.selectExpr("id AS instance_id", "action", "changed_columns", "latest.*")
 
 
+def _merge(machines: Original, table: StoredTable, suspects: Selection) -> tuple[DataFrame, Draft]:
+    """The changes that the stored copy needs, and the copy with them merged in."""
+    if suspects is not every_row:
+        changes = materialise(row_changes(suspects(machines.rows), table.read(suspects), _KEY))
+        return changes, table.patch(_KEY, *arrivals_and_removals(changes, _KEY))
+    # A patch of so many keys is too large to broadcast, so checking it and every later read would shuffle the table.
+    kept, changes = kept_and_changed(machines.paired_with(table.read()), _KEY)
+    arrivals, _ = arrivals_and_removals(changes, _KEY)
+    return changes, table.draft(kept.unionByName(arrivals))
+
+
 def _verify(machines: Original, merged: Draft) -> None:
     if suspects := machines.suspects(merged.read):
         leftover = row_changes(suspects(machines.rows), merged.read(suspects), _KEY).first()

@@ -31,10 +31,10 @@ class Store:
         self.exports = Exports(spark, f"{self.root}/exports")
         self.charts = Publication(spark, f"{self.root}/charts")
 
-    def table(self, name: str, split: Split | Buckets | None = None) -> StoredTable:
+    def table(self, name: str, split: Split | Buckets | None = None, compression: str | None = None) -> StoredTable:
         if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
             raise UnknownTable(f"{name!r} is not the name of a table")
-        return StoredTable(self.spark, f"{self.root}/tables/{name}", split)
+        return StoredTable(self.spark, f"{self.root}/tables/{name}", split, compression)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -54,7 +54,8 @@ class Store:
 
         If a run stops before publishing that version, the next run's entries replace its own.
         """
-        self.add_to_log(name, changes.withColumn("version", F.lit(table.version + 1)), ["version"])
+        log = self.table(name, Buckets(["version"], _LOG_PARTS), compression="zstd")
+        log.replace_group(changes, "version", table.version + 1)
 
     def add_to_log(self, name: str, entries: DataFrame, occasion: Sequence[str]) -> None:
         """Add entries to a log, in place of any that have the same values in the ``occasion`` columns."""

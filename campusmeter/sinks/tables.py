@@ -106,10 +106,13 @@ class StoredTable:
     includes that batch, so a batch replayed after a failure is counted once.
     """
 
-    def __init__(self, spark: SparkSession, path: str, split: Split | Buckets | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, split: Split | Buckets | None = None, compression: str | None = None
+    ):
         self.spark = spark
         self.path = path
         self.split = split
+        self.compression = compression
         self._versions = Folder(spark, f"{path}/versions")
 
     @property
@@ -209,6 +212,18 @@ class StoredTable:
         """Add the rows, replacing the stored ones that have the same key."""
         self.merge(rows, lambda stored, new: union_all([new, without_keys(stored, new, keys)]))
 
+    def replace_group(self, rows: DataFrame, column: str, value: int) -> None:
+        """Store ``rows`` under one value of the column that decides a row's part, in place of those that have it.
+
+        They all fall in one part, so they are written without a shuffle. Without rows, nothing is replaced.
+        """
+        current, rows = self._current(), rows.withColumn(column, F.lit(value))
+        touched = self._parts_holding(rows.limit(1), current)
+        if touched:
+            rows = union_all([rows, self._rows(current, touched).where(~F.col(column).eqNullSafe(value))])
+        gather = bool(touched) and current.layout != repr(self.split)
+        self._record(self._next_version(current, rows, touched, gather=gather))
+
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: int | None = None
     ) -> None:
@@ -305,11 +320,16 @@ class StoredTable:
         self._record(self._next_version(current, rows, replaced, batch))
 
     def _next_version(
-        self, current: _Version, rows: DataFrame, replaced: Collection[str], batch: int | None = None
+        self,
+        current: _Version,
+        rows: DataFrame,
+        replaced: Collection[str],
+        batch: int | None = None,
+        gather: bool = True,
     ) -> _Version:
         parts = {part: list(folders) for part, folders in current.parts.items() if part not in replaced}
         layout = current.layout if parts else repr(self.split)
-        for part, folder in self._write(rows).items():
+        for part, folder in self._write(rows, gather).items():
             parts.setdefault(part, []).append(folder)
         last_batch = current.batch if batch is None else batch
         remaining = ({part: patch[part] for part in patch if part not in replaced} for patch in current.patches)
@@ -319,14 +339,15 @@ class StoredTable:
     def _record(self, version: _Version) -> None:
         self._versions.publish_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, gather: bool = True) -> dict[str, str]:
         """Write to a new folder, and return the folder of each part."""
         folder = f"data/{unique_name()}"
         if not self.split:
-            rows.write.parquet(f"{self.path}/{folder}")
+            rows.write.parquet(f"{self.path}/{folder}", compression=self.compression)
             return {_UNDATED: folder}
+        placed = rows.select("*", self.split.part())
         # Rebalancing gathers each part, so that not every task writes a file to it, yet still divides a large one.
-        gathered = rows.select("*", self.split.part()).hint("rebalance", "part")
-        gathered.write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        gathered = placed.hint("rebalance", "part") if gather else placed
+        gathered.write.partitionBy("part").parquet(f"{self.path}/{folder}", compression=self.compression)
         written = Folder(self.spark, f"{self.path}/{folder}").names("part=*")
         return {name.removeprefix("part="): f"{folder}/{name}" for name in written}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from campusmeter.operators.differences import Original, digests, row_changes
+from campusmeter.operators.differences import Original, digests, every_row, row_changes
 from campusmeter.operators.shaping import union_all
 from tests.support import frame, rows_of
 
@@ -36,3 +36,8 @@ def test_only_the_rows_near_a_change_stay_suspect(spark, buckets):
     changes = row_changes(suspects(source), suspects(copy), ["id"])
     assert rows_of(changes, "id", "action") == [(0, "inserted"), (500, "updated"), (100_000, "removed")]
     assert suspects(source).count() < 400
+
+
+def test_buckets_are_not_divided_when_all_of_them_differ(spark):
+    source = spark.range(5_000).withColumn("value", F.col("id") % 7)
+    assert Original(source, ["id"], buckets=8).suspects(source.where("value > 2").transform) is every_row

@@ -15,7 +15,7 @@ from pyarrow.fs import LocalFileSystem
 
 from campusmeter.cli import main
 from campusmeter.jobs import JOBS
-from campusmeter.operators.differences import row_changes
+from campusmeter.operators.differences import Original, row_changes
 from campusmeter.plans.operations.export_folder import load_exports
 from campusmeter.plans.operations.landing import IncompleteCopy
 from campusmeter.sinks.publications import Publication
@@ -133,6 +133,20 @@ def test_a_sync_joins_and_writes_only_what_changed(job_on, store, monkeypatch):
     assert data_files(copy) | data_files(log) == written and len(joined) == 1
 
 
+def test_a_sync_that_changes_every_bucket_leaves_a_copy_that_is_read_without_a_join(job_on, store, monkeypatch):
+    machines = [(f"m{number}", "p", 1, None, None, "2018-01-01", None, True, 2) for number in range(400)]
+    resized = [(*machine[:-1], None) for machine in machines[100:150]]
+    run = job_on(instances=machines[10:], instances_replica=[*machines[:100], *resized])
+    monkeypatch.setattr("campusmeter.plans.operations.replica.Original", lambda rows, keys: Original(rows, keys, 8))
+    changes = rows_of(run("replica_sync").groupBy("action", "changed_columns").count())
+    assert changes == [("inserted", None, 250), ("removed", None, 10), ("updated", "vcpus", 50)]
+    copy = store.read("instances_replica")
+    assert rows_of(copy, "id", "vcpus") == sorted((machine[0], 2) for machine in machines[10:])
+    assert len({path.rpartition("/")[0] for path in copy.inputFiles()}) == 1
+    logged = rows_of(store.read("replica_changes"), "old.vcpus AS was", "new.vcpus", "version")
+    assert logged == [(None, 2, 2)] * 300 + [(2, None, 2)] * 10
+
+
 def test_each_export_file_is_loaded_once_and_whole(job_on, store, tmp_path):
     run, folder = job_on(saved_files=[]), tmp_path / "in box+"
     usage = "\ufeffAccount|Login|Used\r\ncomp1|ada|120 \r\n"
