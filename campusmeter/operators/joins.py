@@ -12,18 +12,23 @@ from campusmeter.sinks.scratch import materialise
 
 # A hot key is cut into slices this many times smaller than an even task, so that they spread evenly.
 _SLICES_PER_TASK = 8
+# Broadcast rows can take this many times the planner's estimate, which is their columns' share of compressed files.
+_ESTIMATE_MARGIN = 32
 
 
-def spread_join(rows: DataFrame, dimension: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
+def spread_join(
+    rows: DataFrame, dimension: DataFrame, keys: str | Sequence[str], how: str = "left", *, grows: bool = False
+) -> DataFrame:
     """An inner, left, semi or anti join in which no key of ``rows``, null included, overloads a task.
 
     A dimension within the session's broadcast threshold is broadcast, and ``rows`` stay where they
     are. Beyond it, the keys of ``rows`` are counted at once. The rows of each hot key are dealt over
     as many salts as its share needs, and only that key's dimension rows are repeated for each salt.
     The keys are then computed twice, so materialise ``rows`` if they are costly.
+    A dimension that ``grows`` with the site is broadcast only as far as ``growing`` allows.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    if fits_broadcast(dimension, keys):
+    if _surely_small(dimension) if grows else fits_broadcast(dimension, keys):
         return rows.join(dimension, keys, how)
 
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
@@ -37,9 +42,26 @@ def spread_join(rows: DataFrame, dimension: DataFrame, keys: str | Sequence[str]
     drawn = F.pmod(F.xxhash64(F.spark_partition_id(), *content), F.col("_salts"))
     dealt = with_salts(rows).withColumn("_salt", F.when(F.col("_salts").isNull(), 0).otherwise(drawn))
     repeated = with_salts(dimension).withColumn("_salt", F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))"))
+    if grows:
+        repeated = repeated.hint("shuffle_hash")
     return dealt.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def growing(dimension: DataFrame) -> DataFrame:
+    """Mark the side of a join that grows with the site, such as its projects, so that neither side is broadcast.
+
+    Left to itself, the planner would pass millions of such rows through one process, and do so again for
+    every report. A dimension that is small whatever the error of the estimate is left as it is.
+    """
+    return dimension if _surely_small(dimension) else dimension.hint("shuffle_hash")
+
+
+def _surely_small(dimension: DataFrame) -> bool:
+    # A cross join is estimated as the product of its sides, and a range at eight bytes a row.
+    margin = dimension.sparkSession.range(_ESTIMATE_MARGIN // 8).toDF("_margin")
+    return fits_broadcast(dimension.crossJoin(margin), ["_margin"])
+
+
 def with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is among the others'. Null equals null."""
     return _by_whole_key(rows, others, keys, "left_semi")
@@ -56,7 +78,7 @@ def _by_whole_key(rows: DataFrame, others: DataFrame, keys: Sequence[str], how:
 
 
 def fits_broadcast(table: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether the planner would broadcast a table, by its own estimate of the size, which errs on the large side.
+    """Whether the planner would broadcast a table, by its own estimate of the size and any hint.
 
     It is asked to explain a left join to the table, in which no other side can be broadcast. Nothing is read.
     """

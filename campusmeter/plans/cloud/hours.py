@@ -13,7 +13,7 @@ from campusmeter.functions.numbers import nearest_hour, or_zero, total
 from campusmeter.functions.text import label_of, mentions, or_empty
 from campusmeter.functions.times import clock_text, moment
 from campusmeter.operators.calendars import Calendar
-from campusmeter.operators.joins import spread_join
+from campusmeter.operators.joins import growing, spread_join
 from campusmeter.operators.lifetimes import seconds_within, vcpu_seconds
 from campusmeter.operators.ordered import join_pages, ordered_pages
 from campusmeter.plans.cloud.allocations import CONTACTS, current_allocations, research_code
@@ -44,15 +44,16 @@ def charged_hours(instances: DataFrame, periods: Calendar, settings: Settings, b
 def allocated_projects(projects: DataFrame, requests: DataFrame, settings: Settings) -> DataFrame:
     """The home projects that have an allocation, with its name, people and research code."""
     ours = home_projects(projects, settings).select("project_id", "assigned_faculty")
-    relevant = spread_join(requests, ours, "project_id", "left_semi")
-    return current_allocations(relevant, *PROJECT_DETAILS, research_code().alias("for_code")).join(ours, "project_id")
+    relevant = spread_join(requests, ours, "project_id", "left_semi", grows=True)
+    allocations = current_allocations(relevant, *PROJECT_DETAILS, research_code().alias("for_code"))
+    return allocations.join(growing(ours), "project_id")
 
 
 def project_hours(
     instances: DataFrame, allocated: DataFrame, periods: Calendar, settings: Settings, by: Sequence[str] = ()
 ) -> DataFrame:
     """The ``charged_hours`` of the ``allocated`` projects, with their details. A missing investigator is blank."""
-    hours = charged_hours(instances, periods, settings, by).join(allocated, "project_id")
+    hours = charged_hours(instances, periods, settings, by).join(growing(allocated), "project_id")
     return hours.withColumn("chief_investigator", or_empty("chief_investigator"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from campusmeter.functions.text import mentions
 from campusmeter.functions.times import quarter_label
 from campusmeter.operators.calendars import Calendar, Grain
-from campusmeter.operators.joins import spread_join
+from campusmeter.operators.joins import growing, spread_join
 from campusmeter.operators.lifetimes import ACTIVE_IN_PERIOD, CHANGED_OR_RUNNING, Rule, alive_spans
 from campusmeter.operators.presence import count_present, mask_where, merge_masks, with_masks
 from campusmeter.operators.shaping import pivot_totals, union_all, unpivot_labels, with_percent, zero_filled
@@ -60,11 +60,13 @@ def activity_counts(
         listed=mask_where(F.col("rule") == all_projects_rule.name),
         mask=mask_where(F.col("rule") == ACTIVE_IN_PERIOD.name),
     )
-    memberships = materialise(spread_join(pairs, _creators(accounts), "created_by"))
+    addressed = spread_join(materialise(pairs, compression="zstd"), _creators(accounts), "created_by", grows=True)
+    memberships = materialise(addressed, compression="zstd")
     active, by_home_user = F.col("mask"), mask_where(mentions("address", settings.home_marker))
     per_project = merge_masks(memberships, ["project_id"], listed=F.col("listed"), mask=active, ours=by_home_user)
+    owners = growing(keyed(projects).select("project_id", "organisation", "personal"))
     project_counts = count_present(
-        per_project.where("project_id IS NOT NULL").join(keyed(projects), "project_id", "left"),
+        per_project.where("project_id IS NOT NULL").join(owners, "project_id", "left"),
         [],
         projects_active=F.col("listed"),
         home_projects_active=mask_where(is_home_project(settings) & ~F.col("personal")),
@@ -84,7 +86,7 @@ def users_by_faculty(
     """Per quarter, the distinct home addresses that had a machine, in one column per faculty."""
     creators = merge_masks(with_masks(alive_spans(instances, quarters, ACTIVE_IN_PERIOD), quarters), ["created_by"])
     home_accounts = _creators(accounts).where(mentions("address", settings.home_marker))
-    addresses = merge_masks(creators.join(home_accounts, "created_by"), ["address"])
+    addresses = merge_masks(creators.join(growing(home_accounts), "created_by"), ["address"])
     placed = directory.resolve(addresses, "address").select("person.faculty", "block", "mask")
     users = count_present(placed, ["faculty"], users=F.col("mask"))
     return quarters.dated(pivot_totals(users, quarters, "faculty", FACULTIES, "users"), "quarter_end")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from dataclasses import replace
 from datetime import date
@@ -11,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campusmeter.jobs import JOBS
-from campusmeter.operators.joins import fits_broadcast, spread_join
+from campusmeter.operators.joins import fits_broadcast, growing, spread_join
 from campusmeter.plans.attribution.people import read_with_directory
-from campusmeter.plans.cloud import daily
+from campusmeter.plans.cloud import daily, quarterly
 from campusmeter.plans.storage import gauges
 from campusmeter.settings import DEFAULTS
 from campusmeter.sources.responses import parse_metric_csv, parse_metric_json
@@ -120,3 +121,31 @@ def test_outside_addresses_are_spread(unaided, awkward):
     (directory,) = read_with_directory(unaided, awkward, DEFAULTS)
     resolved = directory.resolve(unaided.range(60_000, numPartitions=2).selectExpr(address), "email")
     assert largest_share(resolved, "person.faculty") < 0.15
+
+
+def test_a_growing_table_is_broadcast_only_while_it_is_far_below_the_threshold(spark):
+    small, middling = spark.range(1_000), spark.range(500_000)
+    assert fits_broadcast(growing(small), ["id"])
+    assert fits_broadcast(middling, ["id"]) and not fits_broadcast(growing(middling), ["id"])
+
+
+@pytest.fixture(scope="module")
+def large_site(spark, awkward):
+    """The cloud tables and the directory, where the planner estimates projects and accounts as just broadcastable."""
+    session = spark.newSession()
+    sizes = (os.path.getsize(f"{awkward}/{name}.parquet") for name in ("projects", "user_accounts"))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", max(sizes))
+    return read_with_directory(session, awkward, DEFAULTS, *quarterly.CLOUD_TABLES)
+
+
+BROADCAST_BY_OWNER = r"BroadcastHashJoin \[(project_id|created_by|id)#"
+
+
+def test_quarterly_reports_broadcast_neither_projects_nor_accounts(large_site, plan_of):
+    instances, projects, requests, accounts, directory = large_site
+    for report in (
+        quarterly.activity_counts(instances, projects, accounts, DEFAULTS.quarters, DEFAULTS),
+        quarterly.users_by_faculty(instances, accounts, directory, DEFAULTS.quarters, DEFAULTS),
+        quarterly.attributed_hours(instances, projects, requests, DEFAULTS.quarters, DEFAULTS),
+    ):
+        assert not re.search(BROADCAST_BY_OWNER, plan_of(report, "simple"))
