@@ -15,6 +15,7 @@ from campusmeter.functions.numbers import or_zero
 from campusmeter.functions.text import mentions
 from campusmeter.functions.times import moment
 from campusmeter.operators.calendars import Grain
+from campusmeter.operators.joins import growing
 from campusmeter.operators.latest import last_per_key, lowest_wins, rows_at_latest
 from campusmeter.operators.shaping import zero_filled
 from campusmeter.operators.sweep import levels, state_changes
@@ -51,7 +52,7 @@ def project_contacts(projects: DataFrame, requests: DataFrame, settings: Setting
     """The home projects that may run machines and have a contact, with their current allocation."""
     allocations = current_allocations(requests, *CONTACTS, research_code().alias("for_code"), "end_date")
     usable = faculty_projects(projects, settings).where("quota_instances > 0")
-    return usable.join(allocations.where("contact_email IS NOT NULL"), "project_id")
+    return usable.join(growing(allocations.where("contact_email IS NOT NULL")), "project_id")
 
 
 def merge_allocations(table: StoredTable, changes: DataFrame) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campusmeter.functions.text import mentions
+from campusmeter.operators.joins import growing
 from campusmeter.settings import FACULTIES, UNKNOWN, Settings
 from campusmeter.sinks.store import Store
 
@@ -48,7 +49,7 @@ def with_assignments(projects: DataFrame, store: Store) -> DataFrame:
     assignments = store.table(ASSIGNMENTS)
     if not assignments.version:
         return projects
-    stored = assignments.read().selectExpr("project_id AS id", "allocated_faculty")
+    stored = growing(assignments.read().selectExpr("project_id AS id", "allocated_faculty"))
     faculty = F.coalesce("allocated_faculty", "assigned_faculty")
     return projects.join(stored, "id", "left").withColumn("assigned_faculty", faculty).drop("allocated_faculty")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusmeter.operators.calendars import Calendar, Grain, each_period
-from campusmeter.operators.joins import spread_join
+from campusmeter.operators.joins import growing, spread_join
 from campusmeter.operators.lifetimes import (
     HELD_ON_DAY,
     RAN_WHOLE_DAY,
@@ -48,7 +48,7 @@ CAPACITY = Summary("cloud_capacity")
 def faculty_changes(instances: DataFrame, projects: DataFrame, days: Calendar, settings: Settings) -> DataFrame:
     """By how many ``instances`` and ``vcpus`` each faculty's holdings rose or fell in each ``period``."""
     changes = span_changes(alive_spans(instances, days, HELD_ON_DAY), ["project_id"], machine_load())
-    return net_changes(changes.join(faculty_projects(projects, settings), "project_id"), ["faculty"], LOAD)
+    return net_changes(changes.join(growing(faculty_projects(projects, settings)), "project_id"), ["faculty"], LOAD)
 
 
 def faculty_load(instances: DataFrame, projects: DataFrame, days: Calendar, settings: Settings) -> DataFrame:
@@ -62,7 +62,7 @@ def faculty_quota(projects: DataFrame, requests: DataFrame, days: Calendar, sett
     The source keeps only a project's present quota, so it counts from the last change to its requests.
     """
     last_changes = requests.groupBy("project_id").agg(F.max("modified_time").alias("changed"))
-    quotas = faculty_projects(projects, settings).join(last_changes, "project_id", "left")
+    quotas = faculty_projects(projects, settings).join(growing(last_changes), "project_id", "left")
     counted = quotas.where(F.col("enabled") | settings.disabled_quota_counts)
     filled = counted.fillna({"quota_vcpus": settings.missing_quota_vcpus})
     granted = days.from_period(filled, days.grain.earliest_period(F.col("changed")))
@@ -91,7 +91,7 @@ def users_by_location(instances: DataFrame, projects: DataFrame, days: Calendar,
     owners = home_projects(projects, settings).selectExpr("project_id", "true AS home_project")
     ours, in_home_cell = F.isnotnull("home_project"), F.col("in_home_cell")
     users = merge_masks(
-        spread_join(memberships, owners, "project_id"),
+        spread_join(memberships, owners, "project_id", grows=True),
         ["created_by"],
         at_home=mask_where(ours & in_home_cell),
         elsewhere=mask_where(ours & ~in_home_cell),
@@ -117,7 +117,7 @@ def largest_projects(
 ) -> DataFrame:
     """Each day's ``count`` home projects with the most vCPUs; ties go to the lower project id."""
     changes = span_changes(alive_spans(instances, days, rule), ["project_id"], machine_load())
-    names = home_projects(projects, settings).selectExpr("project_id", "display_name AS tenant_name")
+    names = growing(home_projects(projects, settings).selectExpr("project_id", "display_name AS tenant_name"))
     loads = steps(changes.join(names, "project_id", "left_semi"), ["project_id"], LOAD, days).where("instances > 0")
     largest = top_k_per_period(loads, [F.desc("vcpus"), F.asc("project_id")], count)
     named = largest.join(names, "project_id").select("period", "project_id", "vcpus", "tenant_name")
@@ -130,7 +130,8 @@ def private_cell_load(instances: DataFrame, projects: DataFrame, days: Calendar,
     changes = span_changes(alive_spans(private, days, RAN_WHOLE_DAY), ["project_id"], machine_load())
     loads = steps(changes, ["project_id"], LOAD, days).where("instances > 0")
     organisation = F.coalesce("organisation", F.lit(UNKNOWN)).alias("organisation")
-    daily = each_period(loads.join(keyed(projects), "project_id", "left"))
+    owners = growing(keyed(projects).select("project_id", "display_name", "organisation", "assigned_faculty"))
+    daily = each_period(loads.join(owners, "project_id", "left"))
     return days.dated(
         daily.select("period", "project_id", *LOAD, "display_name", organisation, reported_faculty()), "report_date"
     )

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from campusmeter.operators.calendars import Calendar, Grain
 from campusmeter.operators.differences import Selection, every_row
-from campusmeter.operators.joins import with_keys, without_keys
+from campusmeter.operators.joins import growing, with_keys, without_keys
 from campusmeter.operators.shaping import no_rows, union_all
 from campusmeter.sinks.folders import Folder, unique_name
 from campusmeter.sinks.patches import as_patch, newest, patch_schema, patched, worth_merging
@@ -206,7 +206,7 @@ class StoredTable:
 
     def insert_absent(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key is not stored. A stored row is never changed."""
-        self.append(without_keys(rows, self.read(), keys) if self.version else rows)
+        self.append(without_keys(rows, growing(self.read()), keys) if self.version else rows)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows, replacing the stored ones that have the same key."""

@@ -15,6 +15,7 @@ from campusmeter.jobs import JOBS
 from campusmeter.operators.joins import fits_broadcast, growing, spread_join
 from campusmeter.plans.attribution.people import read_with_directory
 from campusmeter.plans.cloud import daily, quarterly
+from campusmeter.plans.cloud.allocations import project_contacts
 from campusmeter.plans.storage import gauges
 from campusmeter.settings import DEFAULTS
 from campusmeter.sources.responses import parse_metric_csv, parse_metric_json
@@ -149,3 +150,14 @@ def test_quarterly_reports_broadcast_neither_projects_nor_accounts(large_site, p
         quarterly.attributed_hours(instances, projects, requests, DEFAULTS.quarters, DEFAULTS),
     ):
         assert not re.search(BROADCAST_BY_OWNER, plan_of(report, "simple"))
+
+
+def test_daily_reports_and_contacts_broadcast_neither_projects_nor_requests(large_site, plan_of):
+    instances, projects, requests, *_ = large_site
+    of_machines = (daily.vcpus_in_use, daily.users_by_location, daily.largest_projects, daily.private_cell_load)
+    for report in (
+        *(build(instances, projects, DEFAULTS.days, DEFAULTS) for build in of_machines),
+        daily.vcpus_granted(projects, requests, DEFAULTS.days, DEFAULTS),
+        project_contacts(projects, requests, DEFAULTS),
+    ):
+        assert not re.search(BROADCAST_BY_OWNER, plan_of(report, "simple"))
