@@ -103,6 +103,16 @@ def row_pairs(source: DataFrame, copy: DataFrame, keys: Sequence[str]) -> DataFr
     return new.join(old, list(keys), "full")
 
 
+def series_pairs(source: DataFrame, copy: DataFrame, keys: Sequence[str], subject: str) -> DataFrame:
+    """``row_pairs`` of tables that list a ``subject``, one of the keys, once in each of a bounded number of periods.
+
+    A subject's rows are much alike. They travel together here, so they compress to a fraction of their size.
+    """
+    new, old = _sides(source, copy, keys)
+    together = new.unionByName(old, allowMissingColumns=True).repartition(subject)
+    return together.groupBy(*keys).agg(*(F.first(side, ignorenulls=True).alias(side) for side in ("new", "old")))
+
+
 def _sides(source: DataFrame, copy: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
     values = [name for name in source.columns if name not in keys]
     return [side.select(*keys, F.struct(*values).alias(name)) for side, name in ((source, "new"), (copy, "old"))]

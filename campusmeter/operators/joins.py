@@ -17,14 +17,21 @@ _ESTIMATE_MARGIN = 32
 
 
 def spread_join(
-    rows: DataFrame, dimension: DataFrame, keys: str | Sequence[str], how: str = "left", *, grows: bool = False
+    rows: DataFrame,
+    dimension: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "left",
+    *,
+    grows: bool = False,
+    presort: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which no key of ``rows``, null included, overloads a task.
 
     A dimension within the session's broadcast threshold is broadcast, and ``rows`` stay where they
     are. Beyond it, the keys of ``rows`` are counted at once. The rows of each hot key are dealt over
     as many salts as its share needs, and only that key's dimension rows are repeated for each salt.
-    The keys are then computed twice, so materialise ``rows`` if they are costly.
+    The keys are then computed twice, so materialise ``rows`` if they are costly. Where the key is most
+    of a row, ``presort`` has each task put equal keys side by side, so that the shuffle compresses well.
     A dimension that ``grows`` with the site is broadcast only as far as ``growing`` allows.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
@@ -40,7 +47,8 @@ def spread_join(
     # The partition number separates identical rows; unlike a random number, it is the same on a retry.
     content = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
     drawn = F.pmod(F.xxhash64(F.spark_partition_id(), *content), F.col("_salts"))
-    dealt = with_salts(rows).withColumn("_salt", F.when(F.col("_salts").isNull(), 0).otherwise(drawn))
+    ordered = with_salts(rows).sortWithinPartitions(*keys) if presort else with_salts(rows)
+    dealt = ordered.withColumn("_salt", F.when(F.col("_salts").isNull(), 0).otherwise(drawn))
     repeated = with_salts(dimension).withColumn("_salt", F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))"))
     if grows:
         repeated = repeated.hint("shuffle_hash")

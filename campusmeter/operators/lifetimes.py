@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campusmeter.functions import alive
-from campusmeter.functions.numbers import total
+from campusmeter.functions.numbers import or_zero
 from campusmeter.functions.times import moment, seconds_between
 from campusmeter.operators.calendars import Calendar, clip, each_period
 
@@ -122,11 +122,21 @@ def seconds_within(start: Column, end: Column, now: datetime) -> Column:
 
 
 def vcpu_seconds(instances: DataFrame, keys: Sequence[str], calendar: Calendar, now: datetime) -> DataFrame:
-    """Exact ``vcpu_seconds`` per key and period. A reversed lifetime adds a negative amount."""
+    """Exact ``vcpu_seconds`` per key and period. A reversed lifetime adds a negative amount.
+
+    The periods, quarters or years, are summed side by side. A key is then shuffled once for all of them,
+    and a join on the key needs no second shuffle.
+    """
     period = F.col("period")
     seconds = seconds_within(calendar.opening(period), calendar.opening(period + 1), now)
+    offsets = range(max(len(calendar), 1))
+    sums = ", ".join(f"sum(if(period = {calendar.first + offset}, amount, NULL))" for offset in offsets)
     return (
         each_period(alive_spans(instances, calendar, OVERLAPS_PERIOD))
-        .groupBy(*keys, "period")
-        .agg(total(F.col("vcpus") * seconds).alias("vcpu_seconds"))
+        .withColumn("amount", or_zero(F.col("vcpus") * seconds))
+        .groupBy(*keys)
+        .agg(F.expr(f"array({sums}) AS sums"))
+        .select(*keys, F.posexplode("sums").alias("period", "vcpu_seconds"))
+        .where("vcpu_seconds IS NOT NULL")
+        .withColumn("period", period + calendar.first)
     )

@@ -20,7 +20,7 @@ from campusmeter.operators.lifetimes import (
 from campusmeter.operators.presence import count_present, mask_where, merge_masks, only_in, with_masks
 from campusmeter.operators.ranking import top_k_per_period
 from campusmeter.operators.shaping import pivot_totals, zero_filled
-from campusmeter.operators.sweep import levels, net_changes, span_changes, steps
+from campusmeter.operators.sweep import levels, span_changes, steps
 from campusmeter.plans.cloud.common import (
     LOAD,
     faculty_projects,
@@ -33,6 +33,7 @@ from campusmeter.plans.cloud.common import (
 from campusmeter.plans.summaries import Summary
 from campusmeter.settings import DEFAULTS, FACULTIES, UNKNOWN, Settings
 from campusmeter.sinks.parsed import save_parsed
+from campusmeter.sinks.scratch import materialise
 from campusmeter.sinks.store import Store
 from campusmeter.sources.responses import FUNDING_SOURCES, parse_capacity_returns
 from campusmeter.sources.tables import read_table, read_tables
@@ -45,10 +46,20 @@ PRIVATE_CELL = Summary("cloud_private_cell", split=Grain.MONTH)
 CAPACITY = Summary("cloud_capacity")
 
 
+def _with_project(spans: DataFrame, details: DataFrame, how: str, *carried: str) -> DataFrame:
+    """Spans and their ``carried`` columns, with their project's details in place of its long id.
+
+    Few spans of a project share a day, so adding them up before the join would only shuffle the ids twice.
+    """
+    narrow = spans.select("project_id", "first_period", "last_period", *carried)
+    return spread_join(narrow, details, "project_id", how, grows=True, presort=True).drop("project_id")
+
+
 def faculty_changes(instances: DataFrame, projects: DataFrame, days: Calendar, settings: Settings) -> DataFrame:
     """By how many ``instances`` and ``vcpus`` each faculty's holdings rose or fell in each ``period``."""
-    changes = span_changes(alive_spans(instances, days, HELD_ON_DAY), ["project_id"], machine_load())
-    return net_changes(changes.join(growing(faculty_projects(projects, settings)), "project_id"), ["faculty"], LOAD)
+    faculties = faculty_projects(projects, settings).select("project_id", "faculty")
+    spans = _with_project(alive_spans(instances, days, HELD_ON_DAY), faculties, "inner", "vcpus")
+    return span_changes(spans, ["faculty"], machine_load())
 
 
 def faculty_load(instances: DataFrame, projects: DataFrame, days: Calendar, settings: Settings) -> DataFrame:
@@ -86,12 +97,11 @@ def users_by_location(instances: DataFrame, projects: DataFrame, days: Calendar,
     located = instances.dropna(subset=["created_by", "project_id", "cell_name"]).withColumn(
         "in_home_cell", F.col("cell_name").isin(*settings.home_cells)
     )
-    machines = with_masks(alive_spans(located, days, TOUCHES_DAY), days)
-    memberships = merge_masks(machines, ["project_id", "created_by", "in_home_cell"])
     owners = home_projects(projects, settings).selectExpr("project_id", "true AS home_project")
+    spans = _with_project(alive_spans(located, days, TOUCHES_DAY), owners, "left", "created_by", "in_home_cell")
     ours, in_home_cell = F.isnotnull("home_project"), F.col("in_home_cell")
     users = merge_masks(
-        spread_join(memberships, owners, "project_id", grows=True),
+        with_masks(spans, days),
         ["created_by"],
         at_home=mask_where(ours & in_home_cell),
         elsewhere=mask_where(ours & ~in_home_cell),
@@ -116,11 +126,14 @@ def largest_projects(
     rule: Rule = TOUCHES_DAY_LASTING,
 ) -> DataFrame:
     """Each day's ``count`` home projects with the most vCPUs; ties go to the lower project id."""
-    changes = span_changes(alive_spans(instances, days, rule), ["project_id"], machine_load())
-    names = growing(home_projects(projects, settings).selectExpr("project_id", "display_name AS tenant_name"))
-    loads = steps(changes.join(names, "project_id", "left_semi"), ["project_id"], LOAD, days).where("instances > 0")
-    largest = top_k_per_period(loads, [F.desc("vcpus"), F.asc("project_id")], count)
-    named = largest.join(names, "project_id").select("period", "project_id", "vcpus", "tenant_name")
+    names = F.collect_list(F.struct(F.col("display_name").alias("tenant_name"))).alias("names")
+    in_order = home_projects(projects, settings).groupBy("project_id").agg(names).orderBy("project_id")
+    # These numbers sort like the ids, and stand for them in the four shuffles that follow.
+    numbered = materialise(in_order.withColumn("number", F.monotonically_increasing_id()))
+    spans = _with_project(alive_spans(instances, days, rule), numbered.drop("names"), "inner", "vcpus")
+    loads = steps(span_changes(spans, ["number"], machine_load()), ["number"], LOAD, days).where("instances > 0")
+    largest = top_k_per_period(loads, [F.desc("vcpus"), F.asc("number")], count)
+    named = largest.join(growing(numbered), "number").select("period", "project_id", "vcpus", F.inline("names"))
     return days.dated(named, "report_date")
 
 

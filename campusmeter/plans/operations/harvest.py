@@ -66,7 +66,7 @@ def _harvest_cloud(sources: Mapping[str, DataFrame], days: Calendar, store: Stor
 
 def _machines_for(instances: DataFrame, days: Calendar) -> DataFrame:
     """The machines that matter to the pending days lie all over the table, so pick them out once for all reports."""
-    return materialise(instances.where(may_count(days)).drop("id", "availability_zone"))
+    return materialise(instances.where(may_count(days)).drop("id", "availability_zone"), compression="zstd")
 
 
 def _harvest_storage(sources: Mapping[str, DataFrame], days: Calendar, store: Store, settings: Settings) -> Tables:

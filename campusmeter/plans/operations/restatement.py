@@ -8,15 +8,23 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
-from functools import partial
+from functools import cache, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusmeter.functions.times import MILLIS_PER_DAY, utc_day
 from campusmeter.operators.calendars import Calendar
-from campusmeter.operators.differences import arrivals_and_removals, row_changes
-from campusmeter.operators.joins import spread_join
+from campusmeter.operators.differences import (
+    Selection,
+    arrivals_and_removals,
+    changed_pairs,
+    every_row,
+    row_changes,
+    series_pairs,
+)
+from campusmeter.operators.joins import growing, spread_join
 from campusmeter.operators.lifetimes import possible_spans
 from campusmeter.operators.presence import merge_masks, with_masks
 from campusmeter.operators.shaping import union_all
@@ -48,8 +56,9 @@ def restate(source: str, store: Store, changes: DataFrame, settings: Settings =
     logged before any table changes and the charts are switched last, so a run that was stopped is
     finished by running it again. Raises ``UnknownTable`` if the cloud has not been harvested.
     """
-    touched = materialise(_both_versions(changes))
-    projects = materialise(touched.select("project_id").distinct())
+    machines = _both_versions(changes)
+    touched = materialise(machines.drop("project_id"), compression="zstd")
+    projects = materialise(machines.select("project_id").distinct())
     reports = _reports(source, store, projects, settings)
     harvested = {summary.grain: _harvested(summary, store) for summary in (daily.USED, quarterly.HOURS)}
 
@@ -60,11 +69,12 @@ def restate(source: str, store: Store, changes: DataFrame, settings: Settings =
             return row_changes(table.read().limit(0), table.read().limit(0), _keys(summary))
         calendar = Calendar(summary.grain, min(wanted), max(wanted))
         is_wanted = summary.grain.period(F.col(summary.date_column)).isin(wanted)
-        stored = table.read_periods(summary.date_column, calendar)
-        if summary is daily.PRIVATE_CELL:
-            stored = stored.join(projects, "project_id", "left_semi")
-        recomputed = reports[summary](calendar, settings)
-        return materialise(row_changes(recomputed.where(is_wanted), stored.where(is_wanted), _keys(summary)))
+        stored = table.read_periods(summary.date_column, calendar).where(is_wanted)
+        recomputed, keys = reports[summary](calendar, settings).where(is_wanted), _keys(summary)
+        if summary is not daily.PRIVATE_CELL:
+            return materialise(row_changes(recomputed, stored, keys))
+        pairs = series_pairs(recomputed, stored, keys, "project_id")
+        return materialise(changed_pairs(pairs.join(growing(projects), "project_id", "left_semi"), keys))
 
     differences = _for_each(store, list(reports), compare)
     changed = [summary for summary, rows in differences.items() if not rows.isEmpty()]
@@ -74,7 +84,7 @@ def restate(source: str, store: Store, changes: DataFrame, settings: Settings =
         store.add_to_log(FIGURE_LOG, figures, ["table_name", "version"])
         _for_each(store, changed, lambda summary: _apply(summary, differences[summary], store))
     republish_charts(store)
-    return _as_read_back(figures, list(logged), store)
+    return _as_read_back(figures, logged, store)
 
 
 def _both_versions(changes: DataFrame) -> DataFrame:
@@ -89,8 +99,19 @@ def _reports(source: str, store: Store, changed_projects: DataFrame, settings: S
         store.spark, source, settings, *quarterly.CLOUD_TABLES
     )
     attributed = with_assignments(projects, store)
-    of_changed_projects = spread_join(instances, changed_projects, "project_id", "left_semi")
-    hours = partial(quarterly.attributed_hours, instances, attributed, requests)
+    private = instances.where(F.col("cell_name") == settings.private_cell).drop("id", "created_by", "availability_zone")
+    of_changed_projects = spread_join(private, changed_projects, "project_id", "left_semi", grows=True, presort=True)
+    charging = Lock()
+
+    @cache
+    def charged(quarters: Calendar) -> DataFrame:
+        return materialise(quarterly.attributed_hours(instances, attributed, requests, quarters, settings))
+
+    def hours(quarters: Calendar) -> DataFrame:
+        """Two tables, compared side by side, share these."""
+        with charging:
+            return charged(quarters)
+
     return {
         daily.PRIVATE_CELL: partial(daily.private_cell_load, of_changed_projects, attributed),
         daily.TOP_PROJECTS: partial(daily.largest_projects, instances, projects),
@@ -98,8 +119,8 @@ def _reports(source: str, store: Store, changed_projects: DataFrame, settings: S
         daily.USED: partial(daily.vcpus_in_use, instances, attributed),
         quarterly.ACTIVITY: partial(quarterly.activity_counts, instances, projects, accounts),
         quarterly.USERS: partial(quarterly.users_by_faculty, instances, accounts, directory),
-        quarterly.HOURS: lambda quarters, _: quarterly.hours_by_faculty(hours(quarters, settings), quarters),
-        quarterly.HOURS_LEFT_OUT: lambda quarters, _: quarterly.hours_left_out(hours(quarters, settings), quarters),
+        quarterly.HOURS: lambda quarters, _: quarterly.hours_by_faculty(hours(quarters), quarters),
+        quarterly.HOURS_LEFT_OUT: lambda quarters, _: quarterly.hours_left_out(hours(quarters), quarters),
     }
 
 
@@ -154,11 +175,20 @@ def _moved_figures(summary: Summary, differences: DataFrame, store: Store) -> Da
     return moved.withColumn("version", F.lit(summary.table(store).version + 1))
 
 
-def _as_read_back(figures: DataFrame, summaries: Sequence[Summary], store: Store) -> DataFrame:
+def _restated_days(differences: DataFrame) -> Selection:
+    """Selects the differing rows of a daily listing. Joined by project alone, its like rows travel together."""
+    by_project = differences.groupBy(F.col("project_id").alias("project"))
+    days = growing(by_project.agg(F.collect_set("report_date").alias("days")))
+    restated = F.expr("project_id = project AND array_contains(days, report_date)")
+    return lambda rows: rows.join(days, restated).select(*rows.columns)
+
+
+def _as_read_back(figures: DataFrame, differences: Mapping[Summary, DataFrame], store: Store) -> DataFrame:
     """The figures with the values that the tables and the charts' address give now."""
 
     def stored_figures(summary: Summary) -> DataFrame:
-        rows = summary.table(store).read()
+        selection = _restated_days(differences[summary]) if summary is daily.PRIVATE_CELL else every_row
+        rows = summary.table(store).read(selection)
         listed = ", ".join(f"struct('{name}' AS column_name, {name} AS new_value)" for name in measure_columns(rows))
         return _placed(summary, rows, listed)
 
@@ -174,10 +204,11 @@ def _as_read_back(figures: DataFrame, summaries: Sequence[Summary], store: Store
         }
     )
     moved = keyed(figures, "old_value")
+    stored = keyed(union_all(map(stored_figures, differences)), "new_value")
     # Unlike the outer join, this one can send a few figures to the tables instead of shuffling those.
-    stored = keyed(union_all(map(stored_figures, summaries)), "new_value").join(moved, "figure", "left_semi")
+    read_back = stored.join(growing(moved), "figure", "left_semi")
     return (
-        moved.join(stored, "figure", "left")
+        moved.join(growing(read_back), "figure", "left")
         .join(keyed(published, "published_value"), "figure", "left")
         .select("figure.*", "old_value", "new_value", "published_value")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from campusmeter.operators.differences import Original, digests, every_row, row_changes
+from campusmeter.operators.differences import Original, digests, every_row, row_changes, row_pairs, series_pairs
 from campusmeter.operators.shaping import union_all
 from tests.support import frame, rows_of
 
@@ -41,3 +41,15 @@ def test_only_the_rows_near_a_change_stay_suspect(spark, buckets):
 def test_buckets_are_not_divided_when_all_of_them_differ(spark):
     source = spark.range(5_000).withColumn("value", F.col("id") % 7)
     assert Original(source, ["id"], buckets=8).suspects(source.where("value > 2").transform) is every_row
+
+
+def test_series_are_paired_like_any_rows_but_shuffled_by_subject_alone(spark, capsys):
+    schema, keys = "day int, project string, size int", ["day", "project"]
+    source = frame(spark, schema, [(1, "a", 1), (2, "a", None), (3, "a", None), (1, "b", 4)])
+    copy = frame(spark, schema, [(1, "a", 1), (2, "a", 0), (1, "c", None)])
+    pairs = series_pairs(source, copy, keys, "project")
+    pairs.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("Exchange hashpartitioning(project#") == 1
+    shown = (*keys, "to_json(new) AS new", "to_json(old) AS old")
+    assert rows_of(pairs, *shown) == rows_of(row_pairs(source, copy, keys), *shown)

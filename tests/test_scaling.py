@@ -161,3 +161,13 @@ def test_daily_reports_and_contacts_broadcast_neither_projects_nor_requests(larg
         project_contacts(projects, requests, DEFAULTS),
     ):
         assert not re.search(BROADCAST_BY_OWNER, plan_of(report, "simple"))
+
+
+def test_project_ids_are_not_shuffled_once_for_every_period(large_site, plan_of):
+    instances, projects, requests, *_ = large_site
+    of_machines = (daily.vcpus_in_use, daily.users_by_location, daily.largest_projects)
+    for report in (
+        *(build(instances, projects, DEFAULTS.days, DEFAULTS) for build in of_machines),
+        quarterly.attributed_hours(instances, projects, requests, DEFAULTS.quarters, DEFAULTS),
+    ):
+        assert not re.search(r"hashpartitioning\(project_id#.*(period|block)#", plan_of(report, "simple"))
