@@ -115,15 +115,18 @@ def repeated_substrings(spark: SparkSession, source: str) -> DataFrame:
     """What each document loses to repeats of 400 bytes, and the ``text`` that it keeps.
 
     The digest is of the remaining bytes. In the text, what is left of a character that was cut reads U+FFFD.
+    A repeated passage of over 50 words can be too short to be cut. ``n_passage_words`` counts the words in
+    all such passages, cut or not, and a document ``has_repeats`` if it holds one or loses any byte.
     """
-    return cut_repeats(_texts(spark, source)).selectExpr(
+    return cut_repeats(_texts(spark, source), passage_words=51).selectExpr(
         "doc_id",
         "n_bytes",
         "n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(remainder, 256) AS kept_sha256",
-        "n_removed > 0 AS has_repeats",
+        "n_removed > 0 OR n_passage_words > 0 AS has_repeats",
         "make_valid_utf8(string(remainder)) AS text",
+        "n_passage_words",
     )
 
 

@@ -10,7 +10,7 @@ import pytest
 from campusmeter.llm.frames import SLAB_BYTES
 from campusmeter.llm.queries import repeated_substrings
 from campusmeter.llm.substring_dedup import Quotation, _search_pass, cut_repeats, drop_repeats
-from tests.llm.corpus import SAMPLE, documents, in_order, odd_documents, prose, sample_documents
+from tests.llm.corpus import SAMPLE, documents, in_order, odd_documents, prose, sample_documents, words_of
 from tests.support import rows_of, sample_source
 
 DIGEST = ("doc_id", "n_bytes", "n_removed", "size(spans)", "sha2(remainder, 256)")
@@ -30,6 +30,16 @@ def cut_by_hand(rows: list[tuple], width: int) -> list[tuple]:
     return in_order(results)
 
 
+def passage_words_by_hand(rows: list[tuple], width: int) -> list[tuple]:
+    texts = [(doc_id, tuple(words_of(text))) for doc_id, text in rows]
+    counts = Counter(words[at : at + width] for _, words in texts for at in range(len(words) - width + 1))
+    results = []
+    for doc_id, words in texts:
+        starts = [at for at in range(len(words) - width + 1) if counts[words[at : at + width]] > 1]
+        results.append((doc_id, len({word for at in starts for word in range(at, at + width)})))
+    return in_order(results)
+
+
 def patchwork(width: int) -> list[tuple[int, str]]:
     """Texts that borrow stretches of about the critical length from one source, among periodic runs."""
     chance, source = Random(width), prose("source", 3 * width)
@@ -89,8 +99,48 @@ def test_an_empty_table_stays_empty(spark):
 def test_the_sample(spark):
     found = rows_of(repeated_substrings(spark, sample_source(SAMPLE)))
     assert [row[:5] for row in found] == cut_by_hand(sample_documents(), 400)
-    for _, _, n_removed, _, digest, has_repeats, text in found:
-        assert has_repeats == (n_removed > 0) and ("\ufffd" in text or sha256(text.encode()).hexdigest() == digest)
+    assert [(row[0], row[7]) for row in found] == passage_words_by_hand(sample_documents(), 51)
+    for _, _, n_removed, _, digest, has_repeats, text, n_passage_words in found:
+        assert has_repeats == (n_removed > 0 or n_passage_words > 0)
+        assert "\ufffd" in text or sha256(text.encode()).hexdigest() == digest
+
+
+def test_a_passage_of_over_50_words_is_flagged_even_if_too_short_to_cut(spark, tmp_path):
+    # These texts are made up for the test.
+    passage, quotation = (" ".join(f"{words}.{number}" for number in range(words)) for words in (51, 50))
+    texts = [f"a {passage} b", f"c {passage} d", f"e {quotation} f", f"g {quotation} h", "z" * 401]
+    documents(spark, list(enumerate(texts))).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    found = repeated_substrings(spark, str(tmp_path))
+    assert rows_of(found, "doc_id", "has_repeats") == list(enumerate([True, True, False, False, True]))
+    assert rows_of(found, "doc_id", "n_passage_words") == list(enumerate([51, 51, 0, 0, 0]))
+    assert rows_of(found, "doc_id", "text") == list(enumerate([*texts[:4], ""]))
+
+
+@pytest.mark.parametrize(("width", "max_segments"), [(1, 4096), (9, 12), (51, 4096)])
+def test_every_word_of_a_repeated_passage_is_counted_and_no_other(spark, width, max_segments):
+    chance, source = Random(width), prose("source", 1500).split()
+
+    def borrowed() -> str:
+        start = chance.randrange(len(source))
+        return chance.choice([" ", "\n", " \t"]).join(source[start : start + chance.randint(width // 2, 2 * width)])
+
+    cut_at = SLAB_BYTES // 8
+    rows = [
+        *odd_documents(),
+        *((number, " ".join(borrowed() for _ in range(number % 4))) for number in range(30)),
+        *((number, f"{number} {prose('common', width)} {number}!") for number in range(30, 70)),
+        (70, " ".join(words_of(dict(odd_documents())[904])[cut_at - 25 : cut_at + 26])),
+        (71, "once " * width),
+        (72, "overlapping " * (width + 1)),
+    ]
+    docs = documents(spark, rows, "passages", "n_passage_words")
+    found = rows_of(cut_repeats(docs, passage_words=width, max_segments=max_segments), *DIGEST, "n_passage_words")
+    assert [row[:5] for row in found] == cut_by_hand(rows, 400)
+    assert in_order((row[0], row[5]) for row in found) == passage_words_by_hand(rows, width)
+
+
+def test_an_empty_table_has_no_passages(spark):
+    assert cut_repeats(documents(spark, []), passage_words=51).collect() == []
 
 
 def test_a_passage_in_most_documents_sends_only_its_distinct_windows_to_the_second_pass(spark, monkeypatch):
